@@ -34,7 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
-    bucket = F.pmod(F.hash(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(_KEY_BUCKETS))
+    same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
     counted = rows.groupBy(bucket).count().toArrow()
     sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -58,7 +58,7 @@ def build_lines(elements: DataFrame, transit_cities: DataFrame, line_facts: Data
     track = """flatten(transform(
         filter(members, member -> member.type = 'way' and member.geometry is not null),
         way -> transform(
-            filter(way.geometry, point -> point.lat is not null and point.lon is not null),
+            filter(way.geometry, point -> abs(point.lat + point.lon) < double('inf')),
             point -> array(point.lon, point.lat)
         )
     )) as coordinates"""

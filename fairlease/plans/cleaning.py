@@ -37,11 +37,6 @@ def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("listing_id", "reason", "url", "price", "area_sqft", "rent_per_sqft")
 
 
-def refresh_metro_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, then update the stored metro distances from the map extract; old and new side by side."""
-    return cleaning_jobs.refresh_metro_distance(spark, data_dir, cleaned_folder(spark, data_dir))
-
-
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, export as CSV and load the SQL tables ``listings`` and ``localities``; returns the listings."""
     export_dir = scratch_path(spark, "exports")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairlease.jobs import maps
+from fairlease.jobs import cleaning, maps
 from fairlease.operators import proximity, transit, wards
 from fairlease.operators.cleaning import screen
+from fairlease.plans.cleaning import cleaned_folder
 from fairlease.sources.scratch import scratch_path
 from fairlease.sources.tables import read_input, spread
 
@@ -48,6 +49,11 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.nearest_stations(raw, stations)
 
 
+def refresh_metro_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, then update the stored metro distances from the map extract; old and new side by side."""
+    return cleaning.refresh_metro_distance(spark, data_dir, cleaned_folder(spark, data_dir))
+
+
 def station_catchment_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent level within 1.5 km of each metro station."""
     raw, stations = read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "metro_stations")
