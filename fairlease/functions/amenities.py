@@ -14,12 +14,18 @@ PARKING = r"parking|car\s*(?:parks?|ports?)|garages?"
 
 # Words that deny the amenity which follows them, and words that deny the one before them.
 _DENIAL_BEFORE = r"no|not|without|lacks?|lacking|neither|nor"
-_DENIAL_AFTER = r"[:-]\s*(?:no|none|nil)\s*(?:[.,;\n]|\z)|(?:is\s+|are\s+)?(?:not\s+(?:available|included|provided)|unavailable)"
+_DENIAL_AFTER = (
+    r"[:-]\s*(?:no|none|nil)\s*(?:[.,;\n]|\z)"
+    r"|(?:is\s+|are\s+)?(?:not\s+(?:available|included|provided)|unavailable)"
+)
 # Words that may stand between a denial and its amenity, as in "no covered parking" or "no lift or balcony".
 _FILLER = rf"an?|any|have|own|car|covered|reserved|private|separate|working|(?:{LIFT}|{BALCONY}|{PARKING}),?\s+n?or"
 
 _COVERED_PARKING = rf"(?:covered|stilt|basement|underground|podium)\s+(?:car\s+)?(?:{PARKING})|garages?|car\s*ports?"
-_STREET_PARKING = rf"(?<!off[- ])(?:street|road\s*side)\s+(?:{PARKING})|(?:{PARKING})\s+(?:is\s+)?(?:only\s+)?on\s+the\s+(?:street|road)"
+_STREET_PARKING = (
+    rf"(?<!off[- ])(?:street|road\s*side)\s+(?:{PARKING})"
+    rf"|(?:{PARKING})\s+(?:is\s+)?(?:only\s+)?on\s+the\s+(?:street|road)"
+)
 
 _YEARS = r"(?:years?|yrs?)"
 _AGE = (

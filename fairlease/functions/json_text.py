@@ -9,6 +9,8 @@ character: the mark for text, a brace for an object, a bracket for an array.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fairlease.functions.binding import let
+
 _MARK = "_"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,7 +31,7 @@ def strict(marked: Column) -> Column:
     # from_json stops after the first value. Requiring an unmarked end token, which the document
     # itself cannot contain, right after that value exposes anything that trails it.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
-    return F.get(values, F.when(F.array_position(values, "end") == 2, 0))
+    return let(values, lambda parsed: F.when(F.array_position(parsed, "end") == 2, F.get(parsed, 0)))
 
 
 def elements(marked: Column) -> Column:

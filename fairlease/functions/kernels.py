@@ -1,49 +1,75 @@
 """The NumPy steps that run inside tasks, on one Arrow batch or one size-checked table at a time."""
 
+import math
+
 import numpy as np
 
 from fairlease.functions.geo import EARTH_RADIUS_KM
 
 # A station is ruled out only if it loses by more than the rounding error of a dot product.
 RIVAL_SLACK = 1e-14
-
-_PAIRS_PER_STEP = 4096
+# A chord computed from a dot product is less precise than the product itself.
+_CHORD_SLACK = 1e-6
 
 
 class StationFinder:
-    """Exact nearest-station search over an array of (lat, lng) rows; ties go to the earlier row."""
+    """Exact nearest-station search over an array of (lat, lng) rows; ties go to the earlier row.
+
+    The stations are split into compact tiles. A point looks at its closest tile first, and then only
+    at tiles whose bounding ball reaches nearer than what it found there. On the unit sphere the
+    nearest station has the greatest dot product, so looking at a tile is one matrix product.
+    """
 
     def __init__(self, stations: np.ndarray):
         self._stations = stations
         self._vectors = _unit_vectors(stations)
+        _, distinct = np.unique(stations, axis=0, return_index=True)
+        self._tiles = self._split(distinct, max(16, math.isqrt(2 * len(distinct))))
+        members = [self._vectors[tile] for tile in self._tiles]
+        self._centres = np.array([held[(held @ held.mean(axis=0)).argmax()] for held in members])
+        self._radii = np.array(
+            [np.linalg.norm(held - centre, axis=1).max() for held, centre in zip(members, self._centres)]
+        )
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each point's nearest station, and its distance in kilometres.
-
-        The points are halved into ever smaller boxes. A box forgets the stations that lose, all over
-        the box, to the one nearest its centre, so few distances are left to compute.
-        """
-        vectors = _unit_vectors(points)
-        winners, distances = np.empty(len(points), dtype=np.int64), np.empty(len(points))
-        boxes = [(np.arange(len(points)), np.arange(len(self._stations)))]
-        while boxes:
-            inside, rivals = boxes.pop()
-            held = vectors.take(inside, axis=1)
-            low, high = held.min(axis=1), held.max(axis=1)
-            rivals = self._unbeaten(rivals, (low + high) / 2, (high - low) / 2)
-            if len(inside) * (len(rivals) - 1) <= _PAIRS_PER_STEP or len(inside) == 1:
-                km = _haversine_km(points[inside], self._stations[rivals])
-                winners[inside], distances[inside] = rivals[km.argmin(axis=1)], km.min(axis=1)
-            else:
-                half = len(inside) // 2
-                ordered = inside[np.argpartition(held[(high - low).argmax()], half)]
-                boxes += [(ordered[:half], rivals), (ordered[half:], rivals)]
-        return winners, distances
-
-    def _unbeaten(self, rivals: np.ndarray, centre: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        vectors = self._vectors.take(rivals, axis=1)
-        lead = vectors - vectors[:, [(centre @ vectors).argmax()]]
-        return rivals[centre @ lead + reach @ np.abs(lead) >= -RIVAL_SLACK]
+        """The row of each point's nearest station, and its distance in kilometres."""
+        point, station = self._finalists(_unit_vectors(points))
+        km = _haversine_km(points[point], self._stations[station])
+        least_km, winners = np.full(len(points), np.inf), np.full(len(points), len(self._stations))
+        np.minimum.at(least_km, point, km)
+        tied = km == least_km[point]
+        np.minimum.at(winners, point[tied], station[tied])
+        return winners, least_km
+
+    def _split(self, rows: np.ndarray, size: int) -> list[np.ndarray]:
+        """Cut at the middle of the longest side until no tile has more than ``size`` stations."""
+        held = self._vectors[rows]
+        side = held[:, np.ptp(held, axis=0).argmax()]
+        lower = side <= (side.min() + side.max()) / 2
+        if len(rows) <= size or lower.all():
+            return [rows]
+        return self._split(rows[lower], size) + self._split(rows[~lower], size)
+
+    def _finalists(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (point, station) pairs that are nearest to within rounding error: nearly always one per point."""
+        to_centres = vectors @ self._centres.T
+        home = to_centres.argmax(axis=1)
+        best = np.empty(len(vectors))
+        for number in np.unique(home):
+            rows = np.flatnonzero(home == number)
+            best[rows] = (self._vectors[self._tiles[number]] @ vectors[rows].T).max(axis=0)
+
+        reach = np.sqrt(np.abs(2 - 2 * best)) + _CHORD_SLACK
+        found = []
+        for tile, centre, radius in zip(self._tiles, self._centres, self._radii):
+            rows = np.flatnonzero(2 - 2 * (vectors @ centre) <= (reach + radius) ** 2)
+            closeness = self._vectors[tile] @ vectors[rows].T
+            best[rows] = np.maximum(best[rows], closeness.max(axis=0))
+            member, row = np.unravel_index(np.flatnonzero(closeness >= best[rows] - RIVAL_SLACK), closeness.shape)
+            found.append((rows[row], tile[member], closeness[member, row]))
+        point, station, closeness = map(np.concatenate, zip(*found))
+        unbeaten = closeness >= best[point] - RIVAL_SLACK
+        return point[unbeaten], station[unbeaten]
 
 
 def component_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +88,11 @@ def component_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 def _unit_vectors(places: np.ndarray) -> np.ndarray:
     lat, lng = np.radians(places).T
-    return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+    across = np.cos(lat)
+    return np.column_stack([across * np.cos(lng), across * np.sin(lng), np.sin(lat)])
 
 
-def _haversine_km(points: np.ndarray, stations: np.ndarray) -> np.ndarray:
-    """The matrix of distances from points (rows) to stations (columns)."""
-    north, east = np.sin(np.radians(stations.T[:, None, :] - points.T[:, :, None]) / 2) ** 2
-    narrowing = np.outer(np.cos(np.radians(points[:, 0])), np.cos(np.radians(stations[:, 0])))
+def _haversine_km(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    north, east = np.sin(np.radians(there - here).T / 2) ** 2
+    narrowing = np.cos(np.radians(here[:, 0])) * np.cos(np.radians(there[:, 0]))
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(north + narrowing * east, 0, 1)))

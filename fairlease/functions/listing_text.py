@@ -7,7 +7,8 @@ in the length of the text. The leftmost match counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairlease.functions.text import strip
+from fairlease.functions.binding import let
+from fairlease.functions.text import empty_to_null, first_match, strip
 
 THOUSAND = 1_000
 LAKH = 100_000
@@ -23,44 +24,50 @@ _STOREYS = f"(?i){_NUMBER}-stor"
 
 
 def price(text: Column | str) -> Column:
-    """Whole rupees from text such as "₹45,000", "45k", "1.2 Lakh" or "2 Cr"; null if unreadable."""
-    plain = _plain_price(text)
-    lakhs = plain.contains("lakh") | (plain.contains(" l") & ~plain.contains("floor"))
-    factor = F.when(plain.contains("cr"), CRORE).when(lakhs, LAKH).when(plain.contains("k"), THOUSAND).otherwise(1)
-    rupees = F.regexp_extract(plain, "[0-9.]+", 0).try_cast("double") * factor
-    return F.when(rupees < 2.0**63, rupees.try_cast("bigint"))
+    """A struct of ``price`` and ``price_unit`` from text such as "₹45,000", "45k", "1.2 Lakh" or "2 Cr".
 
+    The price is whole rupees, or null if unreadable. One given in crores is a sale total.
+    """
 
-def price_unit(text: Column | str, rupees: Column) -> Column:
-    """A price given in crores is a sale total; any other is a monthly rent."""
-    return F.when(rupees.isNotNull() & _plain_price(text).contains("cr"), "total").otherwise("per_month")
+    def scaled(plain: Column) -> Column:
+        lakhs = plain.contains("lakh") | (plain.contains(" l") & ~plain.contains("floor"))
+        factor = F.when(plain.contains("cr"), CRORE).when(lakhs, LAKH).when(plain.contains("k"), THOUSAND).otherwise(1)
+        amount = first_match(plain, "[0-9.]+", 0).try_cast("double") * factor
+        return let(amount, lambda rupees: with_unit(rupees, plain.contains("cr")))
+
+    def with_unit(rupees: Column, in_crores: Column) -> Column:
+        fits = rupees < 2.0**63
+        unit = F.when(fits & in_crores, "total").otherwise("per_month")
+        return F.struct(F.when(fits, rupees).cast("bigint").alias("price"), unit.alias("price_unit"))
+
+    return let(F.lower(strip(F.translate(text, ",₹", ""))), scaled)
 
 
 def bedrooms(text: Column | str) -> Column:
     """The number before "BHK", "bhk" or "bed"."""
-    return F.regexp_extract(text, _BEDROOMS, 1).try_cast("int")
+    return first_match(text, _BEDROOMS).try_cast("int")
 
 
 def area_sqft(text: Column | str) -> Column:
     """The number before "sq ft", "sq. ft", "sqft" or "square feet"."""
-    area = F.translate(F.regexp_extract(text, _AREA, 1), ",", "").try_cast("double")
-    return F.nullif(area, F.lit(float("inf")))
+    digits = F.replace(first_match(text, _AREA), F.lit(","))
+    return let(digits.try_cast("double"), lambda area: F.when(area < float("inf"), area))
 
 
 def floor(text: Column | str) -> Column:
     """The floor in "5 of 12" or "5/12", and failing that in "5th floor"."""
     either = rf"(?s)\A(?:.*?{_FLOOR_OF_TOTAL}|.*?{_NTH_FLOOR})?.*+"
-    return F.regexp_replace(text, either, "$1$3").try_cast("int")
+    return empty_to_null(F.regexp_replace(text, either, "$1$3")).try_cast("int")
 
 
 def total_floors(text: Column | str) -> Column:
     """The building's height in "5 of 12" or "5/12"."""
-    return F.regexp_extract(text, _FLOOR_OF_TOTAL, 2).try_cast("int")
+    return first_match(text, _FLOOR_OF_TOTAL, 2).try_cast("int")
 
 
 def storeys(text: Column | str) -> Column:
     """The building's height in "a 39-storey tower"."""
-    return F.regexp_extract(text, _STOREYS, 1).try_cast("int")
+    return first_match(text, _STOREYS).try_cast("int")
 
 
 def furnishing(text: Column) -> Column:
@@ -70,7 +77,3 @@ def furnishing(text: Column) -> Column:
         .when(text.rlike("(?i)unfurnished"), "unfurnished")
         .when(text.rlike("(?i)furnished"), "furnished")
     )
-
-
-def _plain_price(text: Column | str) -> Column:
-    return F.lower(strip(F.translate(text, ",₹", "")))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal with optional sign and exponent. Groups: whole digits, fraction digits, exponent.
-_DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))?\z"
+DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))?\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
 
 
@@ -43,7 +43,7 @@ def divide_down(total: str, count: str) -> Column:
 def parse_double(text: str) -> Column:
     """A finite double, or null. Unlike a cast it accepts no padding, "NaN", "1d" or hexadecimal."""
     value = f"try_cast({text} as double)"
-    return F.expr(f"if({text} rlike r'{_DECIMAL}' and abs({value}) < double('inf'), {value}, null)")
+    return F.expr(f"if({text} rlike r'{DECIMAL}' and abs({value}) < double('inf'), {value}, null)")
 
 
 def parse_whole(text: str) -> Column:
@@ -51,15 +51,19 @@ def parse_whole(text: str) -> Column:
 
     Wholeness is read off the digits, because a double cannot tell 2**53 + 0.5 from 2**53.
     """
-    whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3))
+    whole, fraction, exponent = (f"regexp_extract(written, r'{DECIMAL}', {group})" for group in (1, 2, 3))
     significant = f"length(trim(trailing '0' from concat({whole}, {fraction})))"
     before_point = f"length({whole}) + coalesce(try_cast({exponent} as double), 0)"
+    by_digits = f"""case
+        when written not rlike r'{DECIMAL}' then null
+        when {significant} = 0 then 0
+        when {before_point} < {significant} or {before_point} > length(written) + 19 then null
+        else try_cast(try_cast(written as decimal(38)) as bigint)
+    end"""
+    # Inside a lambda the rare case generates no code, which would otherwise outgrow what the JVM compiles.
     return F.expr(
         f"""case
             when {text} rlike r'{_PLAIN_INTEGER}' then try_cast(substring_index({text}, '.', 1) as bigint)
-            when {text} not rlike r'{_DECIMAL}' then null
-            when {significant} = 0 then 0
-            when {before_point} < {significant} or {before_point} > length({text}) + 19 then null
-            else try_cast(try_cast({text} as decimal(38)) as bigint)
+            when {text} != '' then transform(array({text}), written -> {by_digits})[0]
         end"""
     )

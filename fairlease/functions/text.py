@@ -21,7 +21,13 @@ def strip(text: Column | str) -> Column:
 
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+    # Unlike nullif, this computes the text only once wherever it stands.
+    return F.get(F.array_remove(F.array(text), ""), 0)
+
+
+def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of the leftmost match. No match gives null, which is far cheaper to cast than empty text."""
+    return empty_to_null(F.regexp_extract(text, pattern, group))
 
 
 def title_case(text: Column | str) -> Column:

@@ -33,7 +33,8 @@ class CityTables(NamedTuple):
 
 def clean(spark: SparkSession, input_dir: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES) -> CleanTables:
     """Write the clean listings, the locality table and the cleaning log, with all cities as one market."""
-    return store_clean_tables(*read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations"), output_dir, rules)
+    raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
+    return store_clean_tables(raw, stations, output_dir, rules)
 
 
 def store_clean_tables(
@@ -106,7 +107,8 @@ def refresh_metro_distance(spark: SparkSession, input_dir: str, clean_dir: str)
     is replaced, so a run that stops half-way loses nothing: the next one picks them up from there.
     """
     elements, cities = read_checked_inputs(spark, input_dir, "osm_elements", "transit_cities")
-    table, refreshed, progress = (f"{clean_dir}/{name}" for name in ("listings", "metro_refresh", "_metro_refresh_step"))
+    table, refreshed = f"{clean_dir}/listings", f"{clean_dir}/metro_refresh"
+    progress = f"{clean_dir}/_metro_refresh_step"
     if files.read_note(spark, progress) == "replacing":
         replace_table(read_table(spark, refreshed, CLEAN_LISTINGS), table)
     files.write_note(spark, progress, "measuring")

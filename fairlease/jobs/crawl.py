@@ -9,7 +9,7 @@ from fairlease.operators import dedupe, extraction, profiling
 from fairlease.schemas import LISTING, LONG, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources.batch_table import BatchTable
-from fairlease.sources.csv_files import parse_lines, write_csv
+from fairlease.sources.csv_files import parse_lines, write_csv_partitions
 from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import read_checked_inputs, replace_table, spread
 
@@ -49,7 +49,7 @@ def extract(spark: SparkSession, input_dir: str, output_dir: str, city_slug: str
     if city_slug is not None:
         pages = pages.where(F.col("city_slug") == city_slug)
     listings = materialize(extraction.extract_listings(spread(pages), cities), "extracted")
-    write_csv(listings.drop("page_id"), output_dir, ["city_slug"], keep_other_partitions=city_slug is not None)
+    write_csv_partitions(listings.drop("page_id"), output_dir, "city_slug", city_slug)
     prices = listings.groupBy("city_slug").agg(F.expr("count(*) as n_listings"), *profiling.price_figures())
     return Extraction(listings, prices.orderBy("city_slug"), profiling.bedroom_mix(listings, "city_slug"))
 
@@ -57,7 +57,7 @@ def extract(spark: SparkSession, input_dir: str, output_dir: str, city_slug: str
 def import_csv(spark: SparkSession, input_dir: str, output_dir: str) -> CsvImport:
     """Store the lines of crawl CSV exports as typed ``listings``, and those that do not fit in ``quarantine``."""
     (lines,) = read_checked_inputs(spark, input_dir, "listing_csv_lines")
-    parsed = materialize(parse_lines(lines.distinct()), "csv_lines")
+    parsed = materialize(parse_lines(spread(lines).distinct()), "csv_lines")
     good = parsed.where("status = 'ok'").select("line_id", "file_name", *LISTING.names)
     bad = parsed.where("status != 'ok'").select("line_id", "file_name", "line_no", "line", "status")
     stored = side_by_side(
@@ -86,7 +86,8 @@ def merge_crawl(spark: SparkSession, input_dir: str, table_dir: str) -> Merge:
         spark, lambda: materialize(extraction.extract_listings(spread(pages), cities), "crawl"), start_table
     )
     unseen = crawl.join(table.read().where(dedupe.HAS_URL), "url", "left_anti")
-    inserted = table.add(table.next_batch_id(), unseen.selectExpr("'crawl' as origin", "bigint(null) as listing_id", "*"))
+    marked = unseen.selectExpr("'crawl' as origin", "bigint(null) as listing_id", "*")
+    inserted = table.add(table.next_batch_id(), marked)
     n_inserted, n_crawled = side_by_side(spark, inserted.count, crawl.count)
     return Merge(table.read(), n_inserted, n_crawled - n_inserted)
 

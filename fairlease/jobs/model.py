@@ -7,7 +7,7 @@ from fairlease.operators import extraction, scoring
 from fairlease.operators.dedupe import HAS_URL
 from fairlease.operators.features import TrainingSet, training_set, training_set_from_raw
 from fairlease.operators.joins import settle
-from fairlease.operators.localities import with_middle_rates
+from fairlease.operators.localities import with_medians_of_others
 from fairlease.operators.scoring import RentModel
 from fairlease.schemas import MODEL_LOCALITIES, MODEL_TERMS
 from fairlease.session import side_by_side
@@ -46,10 +46,8 @@ def train_by_city(spark: SparkSession, input_dir: str, model_dir: str, city: str
 def stored_training_set(tables: CleanTables) -> TrainingSet:
     """The features of stored clean listings. The floor fill comes from the cleaning log."""
     floors = tables.log.where("step = 'floor'").selectExpr("fill_value as floor_fill")
-    profile, floors = side_by_side(
-        floors.sparkSession, lambda: with_middle_rates(tables.localities, tables.listings), lambda: settle(floors, ())
-    )
-    return training_set(tables.listings, profile, floors)
+    profile = with_medians_of_others(tables.localities, tables.listings)
+    return training_set(tables.listings, profile, settle(floors, ()))
 
 
 def save_model(model: RentModel, model_dir: str) -> RentModel:
@@ -90,4 +88,5 @@ def judge_crawl(spark: SparkSession, input_dir: str, model_dir: str, output_dir:
     known = raw.where(HAS_URL).select("url").distinct()
     unseen = extraction.extract_listings(spread(pages), cities).join(known, "url", "left_anti")
     unseen, model = side_by_side(spark, lambda: materialize(unseen, "unseen"), lambda: load_model(spark, model_dir))
-    return replace_table(scoring.judge_new_listings(unseen, stations, model, _VERDICT_COLUMNS), f"{output_dir}/verdicts")
+    verdicts = scoring.judge_new_listings(unseen, stations, model, _VERDICT_COLUMNS)
+    return replace_table(verdicts, f"{output_dir}/verdicts")

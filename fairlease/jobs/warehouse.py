@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs.cleaning import read_clean_tables
 from fairlease.operators import market, profiling
-from fairlease.operators.ordering import with_row_number
+from fairlease.operators.ordering import with_running_total
 from fairlease.schemas import CLEAN_LISTINGS, LOCALITIES, LONG, record
 from fairlease.session import side_by_side
 from fairlease.sources.csv_files import read_csv, write_csv
-from fairlease.sources.files import OwnFolder, qualified
-from fairlease.sources.scratch import materialize, scratch_path
+from fairlease.sources.files import qualified
+from fairlease.sources.scratch import materialize, scratch_scope
 from fairlease.sources.tables import InputError, read_checked, read_table, replace_table
 
 WAREHOUSE_LISTINGS = record(record(id=LONG), CLEAN_LISTINGS)
@@ -50,21 +50,17 @@ def load(spark: SparkSession, export_dir: str, warehouse_dir: str, database: str
     """
     listings = read_csv(spark, f"{export_dir}/listings", CLEAN_LISTINGS)
     localities = read_csv(spark, f"{export_dir}/localities", LOCALITIES)
-    staging = OwnFolder(spark, scratch_path(spark, "staging"))
-    try:
-        numbered, typed = side_by_side(
-            spark,
-            lambda: with_row_number(listings, ["listing_id"], "id", staging.path).select(WAREHOUSE_LISTINGS.names),
-            lambda: materialize(localities, "localities", staging.path),
+    with scratch_scope(spark):
+        staged_listings, staged_localities = side_by_side(
+            spark, lambda: materialize(listings, "listings"), lambda: materialize(localities, "localities")
         )
-        _require_sound(numbered, typed)
+        _require_sound(staged_listings, staged_localities)
+        numbered = with_running_total(staged_listings, "listing_id", "1", "id").select(WAREHOUSE_LISTINGS.names)
         loaded = side_by_side(
             spark,
             lambda: _publish(numbered, "listings", warehouse_dir, database),
-            lambda: _publish(typed, "localities", warehouse_dir, database),
+            lambda: _publish(staged_localities, "localities", warehouse_dir, database),
         )
-    finally:
-        staging.remove()
     return Warehouse(*loaded, profiling.table_counts({"localities": loaded[1], "listings": loaded[0]}))
 
 
@@ -72,10 +68,11 @@ def analyze(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Analyse
     """Write rent by tier and bedrooms, the locality ranking with gaps, and the metro premium."""
     listings = read_checked(spark, f"{warehouse_dir}/listings", WAREHOUSE_LISTINGS)
     localities = read_checked(spark, f"{warehouse_dir}/localities", LOCALITIES)
+    by_tier = market.rent_by_tier_and_bedrooms(listings, localities)
     return Analyses(
         *side_by_side(
             spark,
-            lambda: replace_table(market.rent_by_tier_and_bedrooms(listings, localities), f"{output_dir}/rent_by_tier_bhk"),
+            lambda: replace_table(by_tier, f"{output_dir}/rent_by_tier_bhk"),
             lambda: replace_table(market.rank_and_gap(localities), f"{output_dir}/locality_rank_gap"),
             lambda: replace_table(market.metro_premium(localities), f"{output_dir}/metro_premium"),
         )
@@ -84,7 +81,8 @@ def analyze(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Analyse
 
 def _require_sound(listings: DataFrame, localities: DataFrame) -> None:
     checks = profiling.check_listings(listings, localities, "listings").union(profiling.check_localities(localities))
-    broken = [f"{check.dataset}.{check.rule} ({check.n_violations})" for check in checks.collect() if check.n_violations]
+    failed = checks.where("n_violations > 0").collect()
+    broken = [f"{check.dataset}.{check.rule} ({check.n_violations})" for check in failed]
     if broken:
         raise InputError(f"The exports break these rules, so nothing was loaded: {', '.join(broken)}.")
 

@@ -11,8 +11,9 @@ from fairlease.functions.numbers import finite, round_half_even
 from fairlease.functions.text import label, place_name
 from fairlease.operators.joins import attach, settle
 from fairlease.operators.proximity import with_metro_km
-from fairlease.operators.quantiles import medians
+from fairlease.operators.quantiles import unbounded_median
 from fairlease.schemas import CLEAN_LISTINGS, CLEANING_LOG
+from fairlease.sources.tables import spread
 
 
 class Band(NamedTuple):
@@ -86,7 +87,7 @@ def screen(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
 def floor_fills(raw: DataFrame, by: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """``floor_fill`` per market: the exact median floor, taken before the rent-per-square-foot band."""
     floors = filter_price_and_area(raw, rules).select(*by, finite("floor").alias("floor_fill"))
-    return settle(medians(floors, by, ["floor_fill"]), by)
+    return settle(unbounded_median(floors, by, "floor_fill"), by)
 
 
 def fill_floor(listings: DataFrame, fills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +108,7 @@ def clean_listings(
     themselves are never shuffled. Pass ``fills`` if the ``floor_fills`` are already known.
     """
     by = [within] if within else []
-    filled = fill_floor(screen(raw, rules), fills or floor_fills(raw, by, rules), by)
+    filled = fill_floor(screen(spread(raw), rules), fills or floor_fills(raw, by, rules), by)
     return with_metro_km(filled, stations, within).select(CLEAN_LISTINGS.names)
 
 

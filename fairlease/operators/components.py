@@ -66,4 +66,5 @@ def _rename(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         edges = pa.Table.from_batches(held)
-        yield pa.record_batch(list(component_roots(edges["a"].to_numpy(), edges["b"].to_numpy())), ["node", "component"])
+        nodes, roots = component_roots(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": roots})

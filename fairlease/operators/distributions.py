@@ -17,7 +17,7 @@ from fairlease.operators.joins import lookup
 from fairlease.operators.quantiles import value_at, value_counts, with_places
 from fairlease.schemas import DOUBLE, INT, LONG, TEXT, record
 from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import small_table
+from fairlease.sources.tables import small_table, spread
 
 
 class Histogram(NamedTuple):
@@ -63,7 +63,8 @@ def rent_density(listings: DataFrame, points: int = 200) -> DataFrame:
         .selectExpr("stack(2, 'rent', double(price), 'log_rent', log1p(price)) as (series, value)", "n")
     )
     values = materialize(values, "price_counts")
-    centred = values.selectExpr("*", "value - sum(value * n) over (partition by series) / sum(n) over (partition by series) as gap")
+    mean = "sum(value * n) over (partition by series) / sum(n) over (partition by series)"
+    centred = values.selectExpr("*", f"value - {mean} as gap")
     shapes = centred.groupBy("series").agg(
         F.expr("sum(n) as total"),
         F.expr("min(value) as low"),
@@ -71,7 +72,7 @@ def rent_density(listings: DataFrame, points: int = 200) -> DataFrame:
         F.expr(f"(max(value) - min(value)) / {points - 1} as step"),
         F.expr("sqrt(try_divide(sum(n * gap * gap), sum(n) - 1)) * pow(sum(n), -0.2d) as bandwidth"),
     )
-    grid = lookup(values.repartition(_cores(values)), shapes.where("high > low"), ["series"], "inner")
+    grid = lookup(spread(values.select("value", "series", "n")), shapes.where("high > low"), ["series"], "inner")
     terms = grid.selectExpr("*", f"explode(sequence(1, {points})) as point_no").withColumn(
         "x", F.expr(f"if(point_no = {points}, high, low + (point_no - 1) * step)")
     )
@@ -132,10 +133,6 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED) ->
     return rows.select(*columns).dropna().selectExpr(f"array({cells}) as cells").selectExpr("inline(cells)")
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _bins(series: Histogram, low: int, high: int) -> list[tuple]:
     """Each bin's edges and the least whole rent that reaches it, found in exact integer arithmetic."""
     bins = series.bins

@@ -1,17 +1,13 @@
 """From stored result pages and free text to listings.
 
-A page shows an ad as a *card* (a div whose ``data-`` attributes carry the price), as a structured-data
-*item* (JSON-LD with the position and floor), or as both. Pages are read once and never shuffled:
-only the few fields found in them are. A page that is stored twice collapses along the way.
+Pages are read once and never shuffled: only the few fields found in them are. A page or text that
+is stored twice collapses along the way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlease.functions import amenities, json_text, listing_text
-from fairlease.functions.json_text import as_text
-from fairlease.functions.numbers import parse_double
-from fairlease.functions.text import before_comma, empty_to_null, strip
+from fairlease.functions import amenities, json_text, listing_text, markup
 from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import first_per_key, with_running_total
 from fairlease.schemas import EXTRACTED_LISTINGS
@@ -19,24 +15,10 @@ from fairlease.sources.scratch import materialize
 
 DEFAULT_SOURCE = "portal_a"
 
-# The portal's markup: a card's attribute text, one attribute, and a structured-data block. A tag
-# that is never closed consumes the rest of the page, so that it is not searched again and again.
-_CARD = r'(?is)<div class="favorite-btn[^"]*+(?:"([^>]*+)>|.*+)'
-_ATTRIBUTE = r'(?U)data-([\w-]++)="([^"]*+)"'
-_BLOCK = r"""(?is)<script[^>]+?type=["']application/ld\+json["'][^>]*+>(?:((?:[^<]++|<(?!/script>))*+)</script>|.*+)"""
-# Structured-data types that describe a home.
-_HOME_TYPES = "Apartment|Residence|House|RealEstate"
-
-_ITEM_KEYS = ("@type", "url", "name", "description", "floorlevel", "floorSize", "address", "geo")
-_CARD_FIELDS = ("price", "locality", "bhk", "area_sqft", "furnishing")
-_ENTITY_FIELDS = ("lat", "lng", "floor", "total_floors", "area_sqft", "bhk", "furnishing", "locality")
-
 
 def parse_prices(texts: DataFrame) -> DataFrame:
     """``price`` and ``price_unit`` from the ``price_text`` of every ad."""
-    priced = texts.withColumn("price", listing_text.price("price_text"))
-    unit = listing_text.price_unit("price_text", F.col("price"))
-    return priced.select("text_id", "price", unit.alias("price_unit")).distinct()
+    return texts.select("text_id", F.inline(F.array(listing_text.price("price_text")))).distinct()
 
 
 def parse_descriptions(texts: DataFrame) -> DataFrame:
@@ -67,49 +49,45 @@ def parse_amenities(texts: DataFrame) -> DataFrame:
 
 def extract_cards(pages: DataFrame) -> DataFrame:
     """The fields of each page's last card per URL."""
-    found = pages.select("page_id", F.posexplode(_find(_CARD)).alias("place", "card_text"))
-    cards = _with_card(found).select("page_id", "place", F.inline(F.array("card"))).where("url != ''")
-    return first_per_key(cards, ["page_id", "url"], "-place").select("page_id", "url", *_CARD_FIELDS)
+    return _last_per_url(pages, markup.cards("html"))
 
 
 def extract_items(pages: DataFrame) -> DataFrame:
     """The structured-data items that describe a home, with their places in the page."""
-    homes = _page_items(pages).select("page_id", "place", "item_place", "item", _generate(_home_members(), "home"))
-    homes = homes.where(_is_home()).select(
+    homes = pages.select("page_id", _listed(markup.homes("html"), "home")).select("page_id", "place", "home.*")
+    items = homes.where("place is not null").select(
         "page_id",
-        F.expr("place + 1 as block_no"),
-        F.expr("item_place + 1 as item_no"),
-        as_text(F.col("home.url")).alias("url"),
-        as_text(F.col("home.name")).alias("name"),
-        json_text.unmark("item").alias("item_json"),
+        "block_no",
+        "item_no",
+        json_text.as_text(F.col("members.url")).alias("url"),
+        json_text.as_text(F.col("members.name")).alias("name"),
+        json_text.unmark("json").alias("item_json"),
     )
-    return homes.distinct()
+    return items.distinct()
 
 
 def extract_entities(pages: DataFrame) -> DataFrame:
     """The typed fields of each page's last valid item per URL."""
-    entities = _with_entity(_page_items(pages)).select("page_id", "place", "item_place", F.inline(F.array("entity")))
-    lasts = first_per_key(entities.where("url != ''"), ["page_id", "url"], "struct(-place, -item_place)")
-    return lasts.select("page_id", "url", *_ENTITY_FIELDS)
+    return _last_per_url(pages, markup.entities("html"))
 
 
 def page_listings(pages: DataFrame) -> DataFrame:
     """One row per page and URL, from its card, its entity or both; the card wins where they overlap.
 
-    Cards and items flow through one scan as rows of one table, and one aggregate both keeps the
-    last of each kind and pairs them up.
+    Cards and entities leave the scan as rows of one table, so that a single aggregate both keeps
+    the last of each kind and pairs them up.
     """
-    kinds = F.array(F.struct(F.lit(True), _find(_CARD)), F.struct(F.lit(False), _find(_BLOCK)))
-    fragments = pages.select("page_id", "city_slug", F.inline(kinds).alias("is_card", "texts"))
-    fragments = fragments.select("page_id", "city_slug", "is_card", F.posexplode("texts").alias("place", "text"))
-    fragments = fragments.selectExpr(
-        "page_id", "city_slug", "place", "if(is_card, text, null) as card_text", "if(is_card, null, text) as block"
-    )
-    sightings = _with_entity(_with_card(_with_items(fragments))).selectExpr(
-        "page_id", "city_slug", "struct(place, item_place) as place", "inline(array(struct(card, entity)))"
+
+    def sighting(card: Column | None = None, entity: Column | None = None) -> Column:
+        return F.struct(F.lit(card).alias("card"), F.lit(entity).alias("entity"))
+
+    sightings = F.concat(
+        F.transform(markup.cards("html"), lambda card: sighting(card=card)),
+        F.transform(markup.entities("html"), lambda entity: sighting(entity=entity)),
     )
     paired = (
-        sightings.withColumn("url", F.expr("coalesce(card.url, entity.url)"))
+        pages.select("page_id", "city_slug", _listed(sightings, "seen"))
+        .selectExpr("page_id", "city_slug", "place", "seen.*", "coalesce(seen.card.url, seen.entity.url) as url")
         .where("url != ''")
         .groupBy("page_id", "url", "city_slug")
         .agg(
@@ -173,120 +151,16 @@ def crawl_progress(pages: DataFrame) -> DataFrame:
         .agg(F.expr("sum(found) as n_found"), F.expr("sum(new) as n_new"))
     )
     progress = facts.distinct().join(counts, "page_id", "left").select("page_id", "page.*", "n_found", "n_new")
-    return with_running_total(progress.fillna(0, ["n_found", "n_new"]), ["page_id"], "n_new", "n_total")
-
-
-def _find(pattern: str) -> Column:
-    return F.regexp_extract_all("html", F.lit(pattern), 1)
-
-
-def _generate(value: Column, name: str) -> Column:
-    """``value`` as a generated column, which Spark computes once instead of copying it into later filters."""
-    return F.explode(F.array(value)).alias(name)
-
-
-def _with_card(fragments: DataFrame) -> DataFrame:
-    """Add the struct ``card`` to rows that have a ``card_text``."""
-    names, values = (F.reverse(F.regexp_extract_all("card_text", F.lit(_ATTRIBUTE), group)) for group in (1, 2))
-
-    def attribute(name: str) -> Column:
-        return F.expr(f"get(attribute_values, int(array_position(attribute_names, '{name}')) - 1)")
-
-    card = F.struct(
-        strip(attribute("url")).alias("url"),
-        F.regexp_extract(attribute("price"), r"\A[0-9]++\z", 0).try_cast("bigint").alias("price"),
-        before_comma(attribute("sublocalityname")).alias("locality"),
-        listing_text.bedrooms(attribute("unittype")).alias("bhk"),
-        listing_text.area_sqft(attribute("area")).alias("area_sqft"),
-        listing_text.furnishing(attribute("propstatus")).alias("furnishing"),
-    )
-    listed = fragments.withColumns({"attribute_names": names, "attribute_values": values})
-    return listed.select(*fragments.columns, F.when(F.expr("card_text is not null"), card).alias("card"))
-
-
-def _page_items(pages: DataFrame) -> DataFrame:
-    return _with_items(pages.select("page_id", F.posexplode(_find(_BLOCK)).alias("place", "block")))
-
-
-def _with_items(fragments: DataFrame) -> DataFrame:
-    """Replace ``block`` by one row per ``item`` (marked JSON) and ``item_place``; null if it has none."""
-    others = [name for name in fragments.columns if name != "block"]
-    document = F.col("document")
-    graph = json_text.members(document, "@graph")["@graph"]
-    items = (
-        F.when(json_text.is_array(document), json_text.elements(document))
-        .when(json_text.has_key(document, "@graph"), json_text.elements(graph))
-        .otherwise(F.array(document))
-    )
-    documents = fragments.select(*others, json_text.strict(json_text.mark("block")).alias("document"))
-    return documents.select(*others, F.posexplode_outer(items).alias("item_place", "item"))
-
-
-def _home_members() -> Column:
-    return json_text.members(F.col("item"), *_ITEM_KEYS)
-
-
-def _is_home() -> Column:
-    kind = F.col("home.`@type`")
-    return ~json_text.is_object(kind) & kind.rlike(_HOME_TYPES)
-
-
-def _with_entity(items: DataFrame) -> DataFrame:
-    """Add the struct ``entity`` to rows whose ``item`` is a home with usable values."""
-    level, description = F.col("home.floorlevel"), F.col("description")
-    parts = items.select("*", _generate(_home_members(), "home")).select(
-        "*",
-        as_text(F.col("home.name")).alias("name"),
-        as_text(F.col("home.description")).alias("description"),
-        _generate(
-            F.struct(
-                json_text.members(F.col("home.address"), "streetAddress", "addressLocality").alias("address"),
-                json_text.members(F.col("home.geo"), "latitude", "longitude").alias("geo"),
-            ),
-            "nested",
-        ),
-    )
-    numbers = parts.withColumns(
-        {
-            "lat": _coordinate_text(F.col("nested.geo.latitude")),
-            "lng": _coordinate_text(F.col("nested.geo.longitude")),
-            "level": _floor_level(level),
-        }
-    ).withColumns({"lat": parse_double("lat"), "lng": parse_double("lng")})
-    valid = (
-        _is_home()
-        & _object_or_absent("address")
-        & _object_or_absent("geo")
-        & F.expr("lat is not null and lng is not null and (home.floorlevel is null or level is not null)")
-    )
-    street, town = (as_text(F.col(f"nested.address.{key}")) for key in ("streetAddress", "addressLocality"))
-    stated_area = listing_text.area_sqft(as_text(F.col("home.floorSize")))
-    height = F.when(level.isNull(), listing_text.total_floors(description)).otherwise(listing_text.storeys(description))
-    entity = F.struct(
-        as_text(F.col("home.url")).alias("url"),
-        F.nullifzero("lat").alias("lat"),
-        F.nullifzero("lng").alias("lng"),
-        F.coalesce("level", listing_text.floor(description)).alias("floor"),
-        height.alias("total_floors"),
-        F.coalesce(F.nullifzero(stated_area), listing_text.area_sqft(description)).alias("area_sqft"),
-        F.coalesce(F.nullifzero(listing_text.bedrooms("name")), listing_text.bedrooms(description)).alias("bhk"),
-        F.coalesce(listing_text.furnishing(description), listing_text.furnishing(F.col("name"))).alias("furnishing"),
-        before_comma(F.coalesce(empty_to_null(street), town)).alias("locality"),
-    )
-    return numbers.select(*items.columns, F.when(valid, entity).alias("entity"))
-
-
-def _object_or_absent(key: str) -> Column:
-    return F.coalesce(json_text.is_object(F.col(f"home.{key}")), ~json_text.has_key(F.col("item"), key))
+    progress = materialize(progress.fillna(0, ["n_found", "n_new"]), "progress")
+    return with_running_total(progress, "page_id", "n_new", "n_total")
 
 
-def _coordinate_text(value: Column) -> Column:
-    """A coordinate as it was written, whether as a number or as text; "0" if it is missing or empty."""
-    written = F.coalesce(as_text(value), value, F.lit(""))
-    return F.when((written == "") | value.isin("[]", "{}", "false"), "0").otherwise(strip(written))
+def _listed(found: Column, name: str) -> Column:
+    """One row per element with its ``place``; a page without any gives a row of nulls."""
+    # The outer form keeps Spark from evaluating the array a second time to filter out empty ones.
+    return F.posexplode_outer(found).alias("place", name)
 
 
-def _floor_level(value: Column) -> Column:
-    """A number, truncated, or integer text; null for anything else."""
-    integer_text = F.regexp_extract(strip(as_text(value)), r"\A[+-]?[0-9]++\z", 0)
-    return F.coalesce(integer_text, value).try_cast("double").try_cast("int")
+def _last_per_url(pages: DataFrame, ads: Column) -> DataFrame:
+    rows = pages.select("page_id", _listed(ads, "ad")).select("page_id", "place", "ad.*")
+    return first_per_key(rows.where("url != ''"), ["page_id", "url"], "-place").drop("place")

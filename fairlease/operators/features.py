@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from fairlease.operators.cleaning import DEFAULT_RULES, CleaningRules, floor_fills, screen
 from fairlease.operators.joins import attach, settle
-from fairlease.operators.localities import RATE, leave_one_out_rate, profile_localities, with_locality
+from fairlease.operators.localities import RATE, profile_localities, with_leave_one_out_rate, with_locality
 from fairlease.operators.market import UNKNOWN
 from fairlease.operators.proximity import with_metro_km
 from fairlease.operators.quantiles import medians
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
+from fairlease.sources.tables import spread
 
 # The numeric features that can be missing; a market's value for each is called ``<feature>_fill``.
 FILLED = ("floor", "metro_km", "median_rps_loo")
@@ -57,7 +58,7 @@ def model_listings(
     raw: DataFrame, stations: DataFrame, within: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean listings' narrow columns, stored for the passes that follow. Floors are not yet filled."""
-    narrow = screen(raw, rules).select(*filter(None, [within]), *_MODEL_COLUMNS)
+    narrow = screen(spread(raw), rules).select(*filter(None, [within]), *_MODEL_COLUMNS)
     return materialize(with_metro_km(narrow, stations, within), "listings")
 
 
@@ -81,8 +82,7 @@ def training_set(listings: DataFrame, profile: DataFrame, floors: DataFrame, by:
     The locality's rent level enters as a leave-one-out median, so that no listing's own price is
     echoed back through it. Gaps take the exact median of the feature.
     """
-    placed = with_locality(listings, profile, "tier", "n_listings", "median_rent", "median_rent_per_sqft", "middle_rates", by=by)
-    rated = placed.withColumn("median_rps_loo", leave_one_out_rate()).drop("middle_rates")
+    rated = with_leave_one_out_rate(listings, profile, "tier", "median_rent", by=by)
     gaps = rated.selectExpr(*by, "metro_km as metro_km_fill", "median_rps_loo as median_rps_loo_fill")
     fills = medians(gaps, by, ["metro_km_fill", "median_rps_loo_fill"])
     fills = fills.join(floors, list(by), "full") if by else attach(fills, floors, by)

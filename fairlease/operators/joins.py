@@ -15,10 +15,11 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 _KEY_BUCKETS = 65_536
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table, or a selection or summary of one, is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def is_small(table: DataFrame) -> bool:
+    """Whether all the files behind a stored table, or behind a selection or summary of one, fit the broadcast limit."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+    return stored_bytes <= _broadcast_limit(table)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,29 +28,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is broadcast if its files are small. Otherwise both sides are shuffled, with the rows
     of hot keys dealt out over several tasks. ``how`` is left, inner, left_semi or left_anti.
     """
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
-    same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
-    counted = rows.groupBy(bucket).count().toArrow()
-    sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(sizes.values()) // min(4 * tasks, _KEY_BUCKETS // 16) + 1
-    hot = ", ".join(f"{number}, {size // share + 1}" for number, size in sizes.items() if size > share)
-    if not hot:
-        return rows.join(table, keys, how)
+def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Discard rows of a large ``history`` whose key is not in a stored ``batch``, ahead of joining the two.
 
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({hot})"), bucket), F.lit(1))
-    # The salt comes from the row's content, so a retried task sends every row where it went before.
-    content = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-    dealt = rows.withColumn("_salt", F.pmod(content, salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    Only 8-byte hashes of the batch's keys are broadcast, and only if they fit the limit. The
+    history is then scanned but hardly shuffled. Rows that could match are always kept.
+    """
+    if 8 * batch.count() > _broadcast_limit(batch):
+        return history
+    hashes = batch.select(F.xxhash64(key).alias("_hash"))
+    return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
 def settle(figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,3 +66,27 @@ def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise InputError(f"Expected at most {limit} {what}.")
     return rows
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
+    same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
+    counted = rows.groupBy(bucket).count().toArrow()
+    sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = sum(sizes.values()) // min(4 * tasks, _KEY_BUCKETS // 16) + 1
+    hot = ", ".join(f"{number}, {size // share + 1}" for number, size in sizes.items() if size > share)
+    if not hot:
+        return rows.join(table, keys, how)
+
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({hot})"), bucket), F.lit(1))
+    # The salt comes from the row's content, so a retried task sends every row where it went before.
+    content = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
+    dealt = rows.withColumn("_salt", F.pmod(content, salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -22,31 +22,41 @@ RATE = ("rent_per_sqft",)
 RENTS = (*RATE, "price")
 RENTS_AND_METRO = (*RENTS, "metro_km")
 
+# A locality's median rate without one listing that lies below, at or above the median.
+MEDIANS_OF_OTHERS = ("without_one_below", "without_one_at", "without_one_above")
+
 # Rank error of the approximate medians is at most one part in this many.
 _SKETCH_ACCURACY = 1_000
 
 
-def locality_counts(listings: DataFrame, measures: Sequence[str] = RENTS_AND_METRO, by: Sequence[str] = ()) -> DataFrame:
+def locality_counts(
+    listings: DataFrame, measures: Sequence[str] = RENTS_AND_METRO, by: Sequence[str] = ()
+) -> DataFrame:
     """Value counts per locality: all that a profile needs, and additive over batches of listings."""
-    return value_counts(listings.where("locality is not null"), [*by, "locality"], measures)
+    return value_counts(listings, [*by, "locality"], measures)
 
 
 def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row of figures per locality. ``middle_rates`` holds the three rates around the median."""
+    """One row of figures per named locality, including its ``MEDIANS_OF_OTHERS``."""
     keys = [*by, "locality"]
+    # The others' two middle rates sit at these places, or one higher if the listing left out is not above them.
+    low, low_moved = (value_at("rent_per_sqft", f"total div 2 + {moved}") for moved in (0, 1))
+    high, high_moved = (value_at("rent_per_sqft", f"(total + 1) div 2 + {moved}") for moved in (0, 1))
+    middles = [f"{low_moved} + {high_moved}", f"{low} + {high_moved}", f"{low} + {high}"]
     metro_hundredths = "sum(if(measure = 'metro_km', bigint(rint(value * 100)) * n, null))"
-    middle_rates = ", ".join(value_at("rent_per_sqft", f"total div 2 + {step}") for step in range(3))
-    return (
+    figures = (
         with_places(counts, keys)
         .groupBy(*keys)
         .agg(
-            F.expr(f"{count_of('rent_per_sqft')} as n_listings"),
+            F.expr("sum(if(measure = 'rent_per_sqft' and locality is not null, n, 0)) as n_listings"),
             F.expr(f"{median_of('price')} as median_rent"),
             exact_rate(median_of("rent_per_sqft")).alias("median_rent_per_sqft"),
             (divide_half_even(metro_hundredths, count_of("metro_km")) / 100).alias("avg_metro_km"),
-            F.expr(f"array({middle_rates}) as middle_rates"),
+            *[exact_rate(f"({pair}) * 0.5d").alias(name) for name, pair in zip(MEDIANS_OF_OTHERS, middles)],
         )
     )
+    # A filter on the name itself would be pushed down to the scan and normalise every name twice.
+    return figures.where("n_listings > 0")
 
 
 def exact_rate(mean_of_two: str) -> Column:
@@ -84,10 +94,10 @@ def build_localities(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return profile_localities(listings, by=by).select(*by, *LOCALITIES.names)
 
 
-def with_middle_rates(localities: DataFrame, listings: DataFrame) -> DataFrame:
+def with_medians_of_others(localities: DataFrame, listings: DataFrame) -> DataFrame:
     """Turn a published locality table back into a profile."""
-    middles = summarize_counts(locality_counts(listings, RATE)).select("locality", "middle_rates")
-    return materialize(localities.join(middles, "locality", "left"), "localities")
+    others = summarize_counts(locality_counts(listings, RATE)).select("locality", *MEDIANS_OF_OTHERS)
+    return materialize(localities.join(others, "locality", "left"), "localities")
 
 
 def approximate_localities(listings: DataFrame) -> DataFrame:
@@ -110,25 +120,26 @@ def with_locality(listings: DataFrame, localities: DataFrame, *columns: str, by:
     return lookup(listings, localities.select(*keys, *columns), keys)
 
 
-def leave_one_out_rate() -> Column:
-    """The median rate of the *other* listings of a locality; null if there are none.
+def with_leave_one_out_rate(
+    listings: DataFrame, profile: DataFrame, *columns: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``median_rps_loo``, the median rate of the *other* listings of the locality; null if there are none.
 
-    It needs the listing's ``rent_per_sqft`` and the profile's ``n_listings`` and ``middle_rates``:
-    taking a listing out moves a middle place up by one unless the listing lies above that place.
+    ``n_listings``, ``median_rent_per_sqft`` and any further ``columns`` of the profile come along.
     """
-
-    def middle(step: str) -> str:
-        return f"if(rent_per_sqft > middle_rates[{step}], middle_rates[{step}], middle_rates[{step} + 1])"
-
-    return exact_rate(f"if(n_listings > 1, ({middle('0')} + {middle('int(n_listings % 2)')}) / 2, null)")
+    median_of_others = """case
+        when n_listings = 1 then null
+        when rent_per_sqft < median_rent_per_sqft then without_one_below
+        when rent_per_sqft > median_rent_per_sqft then without_one_above
+        else without_one_at
+    end as median_rps_loo"""
+    kept = ("n_listings", "median_rent_per_sqft", *columns)
+    placed = with_locality(listings, profile, *kept, *MEDIANS_OF_OTHERS, by=by)
+    return placed.selectExpr(*listings.columns, *kept, median_of_others)
 
 
 def leave_one_out_medians(listings: DataFrame, profile: DataFrame) -> DataFrame:
     """Every listing with the number and the median rate of the others in its locality."""
-    return with_locality(listings, profile, "n_listings", "middle_rates").select(
-        "listing_id",
-        "locality",
-        "rent_per_sqft",
-        F.expr("coalesce(n_listings - 1, 0) as n_others"),
-        leave_one_out_rate().alias("median_rps_loo"),
-    )
+    rates = listings.select("listing_id", "locality", "rent_per_sqft")
+    rated = with_leave_one_out_rate(rates, profile)
+    return rated.selectExpr(*rates.columns, "coalesce(n_listings - 1, 0) as n_others", "median_rps_loo")

@@ -106,8 +106,7 @@ def source_cross_check(listings: DataFrame) -> DataFrame:
     value counts however many sources there are.
     """
     keys = ["locality", "source"]
-    counts = value_counts(listings.where("locality is not null"), keys, ["rent_per_sqft"])
-    counts = materialize(counts, "source_counts")
+    counts = materialize(value_counts(listings, keys, ["rent_per_sqft"]), "source_counts")
     pooled = with_places(counts.groupBy("locality", "measure", "value").agg(F.expr("sum(n) as n")), ["locality"])
     pooled = materialize(pooled, "pooled_counts")
     own = with_places(
@@ -117,14 +116,17 @@ def source_cross_check(listings: DataFrame) -> DataFrame:
         ),
         keys,
     ).selectExpr("*", "pooled_below - (upto - n) as others_below", "pooled_total - total as n_other")
-    middle_places = ", ".join(
-        f"max({place}) + sum(if(others_below < {place}, n, 0))" for place in ("(n_other + 1) div 2", "n_other div 2 + 1")
-    )
-    sources = own.where("n_other > 0").groupBy(*keys).agg(
-        F.expr("max(total) as n_listings"),
-        exact_rate(median_of("rent_per_sqft")).alias("median_rent_per_sqft"),
-        F.expr("max(n_other) as n_other"),
-        F.expr(f"array({middle_places}) as middle_places"),
+    among_others = ("(n_other + 1) div 2", "n_other div 2 + 1")
+    among_all = [f"max({place}) + sum(if(others_below < {place}, n, 0))" for place in among_others]
+    sources = (
+        own.where("n_other > 0")
+        .groupBy(*keys)
+        .agg(
+            F.expr("max(total) as n_listings"),
+            exact_rate(median_of("rent_per_sqft")).alias("median_rent_per_sqft"),
+            F.expr("max(n_other) as n_other"),
+            F.expr(f"array({', '.join(among_all)}) as middle_places"),
+        )
     )
     # A ladder has one step per distinct rate, which the cleaning band bounds.
     ladders = pooled.groupBy("locality").agg(F.expr("sort_array(collect_list(struct(upto, value))) as ladder"))

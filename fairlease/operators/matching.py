@@ -10,16 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairlease.functions.binding import let
 from fairlease.functions.geo import EARTH_RADIUS_KM
 from fairlease.functions.text import label
 from fairlease.operators.components import connected_components
 from fairlease.operators.joins import lookup
-from fairlease.operators.proximity import HAS_POSITION
+from fairlease.operators.proximity import HAS_POSITION, IS_PINNED
 from fairlease.operators.spellings import plain_name
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 
 _AXES = ("north", "east", "size", "rent")
+_CELL = ("kind", *(f"cell_{axis}" for axis in _AXES))
 # Neighbouring cells meet in blocks of this many cells a side, along all axes but the rent.
 _BLOCK = 3
 
@@ -38,13 +40,14 @@ DEFAULT_TOLERANCE = Tolerance()
 
 def same_flat_clusters(raw: DataFrame) -> DataFrame:
     """Group the rows that are linked, over any number of steps, by URL or by equal position and price."""
-    rows = raw.selectExpr(
-        "listing_id",
-        "nullif(url, '') as ad",
-        f"if({HAS_POSITION} and price is not null, struct(lat, lng, price), null) as offer",
+    rows = raw.selectExpr("listing_id", "nullif(url, '') as url", "lat", "lng", "price")
+    ads, offers = side_by_side(
+        raw.sparkSession,
+        lambda: _heads(rows, ["url"], "ad_head"),
+        lambda: _heads(rows.where(HAS_POSITION), ["lat", "lng", "price"], "offer_head"),
     )
-    ads, offers = side_by_side(raw.sparkSession, lambda: _heads(rows, "ad"), lambda: _heads(rows, "offer"))
-    clustered = _with_cluster(rows, ads, offers)
+    headed = lookup(lookup(rows, ads, ["url"]).drop("url"), offers, ["lat", "lng", "price"])
+    clustered = _with_cluster(headed.drop("lat", "lng", "price"))
     sizes = clustered.groupBy("cluster_id").agg(F.expr("count(*) as cluster_size")).where("cluster_size > 1")
     sized = lookup(clustered, materialize(sizes, "cluster_sizes"), ["cluster_id"])
     return sized.selectExpr("listing_id", "cluster_id", "coalesce(cluster_size, 1) as cluster_size")
@@ -61,11 +64,14 @@ def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Dat
     Neighbouring cells are joined if the ranges of their members come within the tolerance. No
     match is missed, and a crowded building costs one cell per kind of flat, not a pair per ad.
     """
-    rows = _grid_rows(raw, tolerance)
+    raw = raw.withColumn("url", F.expr("nullif(url, '')"))
+    rows = materialize(_grid_rows(lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"]), tolerance), "sightings")
+    rows = rows.selectExpr("*", *[f"coalesce(floor({axis}), 0) as cell_{axis}" for axis in _AXES])
     ranges = [F.expr(f"{end}({axis}) as {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cells = rows.where("offer is not null").groupBy("offer").agg(F.expr("min(listing_id) as offer_head"), *ranges)
-    ads, cells = side_by_side(raw.sparkSession, lambda: _heads(rows, "ad"), lambda: materialize(cells, "cells"))
-    clustered = _with_cluster(rows.drop(*_AXES), ads, cells.select("offer", "offer_head"), _touching_cells(cells))
+    cells = rows.where("kind is not null").groupBy(*_CELL).agg(F.expr("min(listing_id) as offer_head"), *ranges)
+    cells = materialize(cells, "cells")
+    headed = lookup(rows.drop(*_AXES), cells.select(*_CELL, "offer_head"), _CELL)
+    clustered = _with_cluster(headed.drop(*_CELL), _touching_cells(cells))
 
     flats = clustered.groupBy("cluster_id").agg(
         F.expr("count(*) as n_sightings"),
@@ -77,17 +83,17 @@ def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Dat
     return described.selectExpr("listing_id", "source", "price", "cluster_id as flat_id", *flats.columns[1:])
 
 
-def _heads(rows: DataFrame, key: str) -> DataFrame:
-    """``<key>_head``, the lowest id, for the keys that several rows share."""
-    groups = rows.where(f"{key} is not null").groupBy(key)
-    shared = groups.agg(F.expr(f"min(listing_id) as {key}_head"), F.expr("count(*) as n")).where("n > 1")
-    return materialize(shared.drop("n"), f"{key}_heads")
+def _heads(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The lowest id, under ``name``, of every complete key that several rows share."""
+    groups = rows.dropna(subset=keys).groupBy(*keys)
+    shared = groups.agg(F.expr(f"min(listing_id) as {name}"), F.expr("count(*) as n")).where("n > 1")
+    return materialize(shared.drop("n"), "heads")
 
 
-def _with_cluster(rows: DataFrame, ads: DataFrame, offers: DataFrame, further_edges: DataFrame | None = None) -> DataFrame:
-    """Replace ``ad`` and ``offer`` by ``cluster_id``, the lowest id among the rows they connect."""
-    kept = rows.drop("ad", "offer").columns
-    linked = lookup(lookup(rows, ads, ["ad"]).drop("ad"), offers, ["offer"]).selectExpr(
+def _with_cluster(rows: DataFrame, further_edges: DataFrame | None = None) -> DataFrame:
+    """Replace ``ad_head`` and ``offer_head`` by ``cluster_id``, the lowest id among the rows they connect."""
+    kept = rows.drop("ad_head", "offer_head").columns
+    linked = rows.selectExpr(
         *kept, "coalesce(ad_head, listing_id) as node", "coalesce(offer_head, ad_head, listing_id) as other"
     )
     linked = materialize(linked, "linked")
@@ -97,42 +103,43 @@ def _with_cluster(rows: DataFrame, ads: DataFrame, offers: DataFrame, further_ed
 
 
 def _grid_rows(raw: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each sighting's place on the four axes, in tolerances, and its cell as ``offer``."""
+    """Each sighting's place on the four axes, in tolerances, and its ``kind``, a hash of what must agree exactly."""
     steps_per_degree = math.radians(1) * EARTH_RADIUS_KM * 1000 / tolerance.metres
     comparable = "price > 0 and area_sqft > 0 and area_sqft < double('inf')"
-    pinned = "abs(lat) <= 90 and abs(lng) <= 180 and lat != 0 and lng != 0"
     places = (
         f"lat * {steps_per_degree}d",
         f"lng * {steps_per_degree}d",
-        f"ln(area_sqft) / {math.log(tolerance.area_factor)}d",
-        f"ln(price) / {math.log(tolerance.price_factor)}d",
+        f"ln(area_sqft) * {1 / math.log(tolerance.area_factor)}d",
+        f"ln(price) * {1 / math.log(tolerance.price_factor)}d",
+    )
+    # The hash skips nulls, so the flags keep a value from passing for that of the next column.
+    rooms = F.expr("struct(bhk is null, bhk, floor is null, floor, total_floors)")
+    flat = F.xxhash64("city", label("furnishing"), rooms)
+    unpinned = let(
+        plain_name("locality"), lambda name: F.when(name != "", F.xxhash64(flat, name, "area_sqft", "price"))
     )
-    placed = raw.withColumns(
-        {axis: F.expr(f"if({comparable} and {pinned}, {place}, null)") for axis, place in zip(_AXES, places)}
-        | {"furnishing": label("furnishing")}
-    ).withColumn("locality", F.when(F.expr("north is null"), plain_name("locality")))
-    offer = f"""struct(
-        struct(city, bhk, floor, total_floors, furnishing) as kind,
-        {", ".join(f"floor({axis}) as {axis}" for axis in _AXES)},
-        if(north is null, struct(locality, area_sqft, price), null) as unpinned
-    )"""
-    return placed.selectExpr(
+    return raw.select(
         "listing_id",
         "source",
         "price",
-        "nullif(url, '') as ad",
-        f"if({comparable} and (north is not null or locality != ''), {offer}, null) as offer",
-        *_AXES,
+        "ad_head",
+        F.when(F.expr(comparable), F.when(F.expr(IS_PINNED), flat).otherwise(unpinned)).alias("kind"),
+        *[F.expr(f"if({comparable} and {IS_PINNED}, {place}, null) as {axis}") for axis, place in zip(_AXES, places)],
     )
 
 
 def _touching_cells(cells: DataFrame) -> DataFrame:
-    """Edges between cells whose members' ranges are within one tolerance on every axis."""
-    blocks = cells.where("min_north is not null").selectExpr("offer.kind", *cells.columns[1:])
+    """Edges between cells whose members' ranges are within one tolerance on every axis.
+
+    A block has room for a fixed number of cells, however many sightings they stand for.
+    """
+    blocks = cells.where("min_north is not null")
     for axis in _AXES[:-1]:
         reached = f"sequence(floor((min_{axis} - 0.5d) / {_BLOCK}), floor((max_{axis} + 0.5d) / {_BLOCK}))"
         blocks = blocks.withColumn(axis, F.explode(F.expr(reached)))
-    close = " and ".join(f"one.min_{axis} - two.max_{axis} <= 1 and two.min_{axis} - one.max_{axis} <= 1" for axis in _AXES)
+    close = " and ".join(
+        f"one.min_{axis} - two.max_{axis} <= 1 and two.min_{axis} - one.max_{axis} <= 1" for axis in _AXES
+    )
     return (
         blocks.alias("one")
         .join(blocks.alias("two"), ["kind", *_AXES[:-1]])

@@ -1,33 +1,42 @@
-"""Numbering and running totals over a whole table, without moving it into one partition.
+"""Numbering, running totals and firsts over a whole table, without moving it into one partition.
 
-The table is cut into sorted ranges, every range is handled by its own task, and one total per
-range tells it where to start.
+For numbers and totals the table is cut into ranges of its sort order. Every range is handled by its
+own task, and one total per range tells it where to start.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlease.sources.scratch import materialize
 
-# monotonically_increasing_id() is the partition number times 2**33 plus the place in the partition.
-_RANGE = f"int(_place div {2**33})"
-_PLACE_IN_RANGE = f"_place % {2**33}"
+_MAX_RANGES = 10_000
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, folder: str | None = None) -> DataFrame:
-    """Number the rows 1 to n. ``order`` must leave no ties; ``folder`` may hold the sorted copy."""
-    ranges = _sorted_ranges(rows, order, folder)
-    return ranges.withColumn(name, F.expr(f"{_range_start(ranges, '1')} + {_PLACE_IN_RANGE} + 1")).drop("_place")
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows 1 to n by any ``order`` that leaves no ties."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # This id is the partition number times 2**33 plus the row's place in the partition.
+    stored = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "ranges")
+    ranged = stored.withColumn("_range", F.expr(f"int(_id div {2**33})"))
+    return ranged.withColumn(name, F.expr(f"{_range_start(ranged, '1')} + _id % {2**33} + 1")).drop("_id", "_range")
+
 
+def with_running_total(table: DataFrame, key: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number SQL ``amount`` up to each row of a stored table, by its unique numeric ``key``.
 
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
-    """Add the sum of the whole number ``amount`` up to and including each row."""
-    ranges = _sorted_ranges(rows, order)
-    so_far = Window.partitionBy(F.expr(_RANGE)).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.withColumn(name, F.expr(_range_start(ranges, amount)) + F.sum(amount).over(so_far)).drop("_place")
+    The ranges come from the key column alone, so the whole rows are read and shuffled only once.
+    """
+    count = min(4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    cuts = table.approxQuantile(key, [step / count for step in range(1, count)], 0.25 / count)
+    cutter = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=key, outputCol="_range")
+    ranged = cutter.transform(table).withColumn("_range", F.expr("int(_range)"))
+    so_far = f"sum({amount}) over (partition by _range order by {key} rows unbounded preceding)"
+    return ranged.withColumn(name, F.expr(f"{_range_start(ranged, amount)} + {so_far}")).drop("_range")
 
 
 def top(rows: DataFrame, ascending: Sequence[str], count: int, name: str = "place") -> DataFrame:
@@ -55,13 +64,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *figures: Co
     return firsts.select(*[name if name != "_first" else "_first.*" for name in firsts.columns])
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], folder: str | None = None) -> DataFrame:
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumn("_place", F.monotonically_increasing_id()), "ranges", folder)
-
-
-def _range_start(ranges: DataFrame, amount: str) -> str:
-    """SQL for the sum of ``amount`` over all earlier ranges; there is one total per shuffle partition."""
-    totals = dict(ranges.groupBy(F.expr(_RANGE)).agg(F.expr(f"sum({amount})")).collect())
+def _range_start(ranged: DataFrame, amount: str) -> str:
+    """SQL for the sum of ``amount`` over all earlier values of ``_range``, of which there are a few per task."""
+    totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
     starts = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
-    return f"array({', '.join(f'{start}L' for start in starts)})[{_RANGE}]"
+    return f"array({', '.join(f'{start}L' for start in starts)})[_range]"

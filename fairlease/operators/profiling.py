@@ -75,7 +75,11 @@ def dataset_summary(raw: DataFrame, stations: DataFrame, rules: CleaningRules =
     spellings = (
         with_reject_reason(raw, rules)
         .groupBy("locality")
-        .agg(F.expr("count(*) as raw"), F.expr("count(rent_per_sqft) as rated"), F.expr("count_if(reason is null) as clean"))
+        .agg(
+            F.expr("count(*) as raw"),
+            F.expr("count(rent_per_sqft) as rated"),
+            F.expr("count_if(reason is null) as clean"),
+        )
     )
     names = spellings.groupBy(place_name(F.col("locality")).alias("locality")).agg(
         *[F.expr(f"sum({stage}) as {stage}") for stage in ("raw", "rated", "clean")]

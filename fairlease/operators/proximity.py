@@ -21,6 +21,7 @@ BROADCAST_STATIONS = 100_000
 WALKING_KM = 1.5
 
 HAS_POSITION = "abs(lat) < double('inf') and abs(lng) < double('inf')"
+IS_PINNED = "abs(lat) <= 90 and abs(lng) <= 180 and lat != 0 and lng != 0"
 
 # Cells per unit of the sphere's radius: from about 1,600 km across down to 10 cm.
 _GRID_STEPS = [4 * 8**level for level in range(9)]

@@ -11,6 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairlease.operators.joins import attach, is_small, settle
+from fairlease.sources.scratch import materialize
+
+# The sketch that brackets a median misplaces it by at most one row in this many.
+_BRACKET_ACCURACY = 100_000
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """``n`` per group, ``measure`` (a column name) and non-null ``value``."""
@@ -43,7 +49,7 @@ def value_at(measure: str, place: str) -> str:
 
 def median_of(measure: str) -> str:
     """SQL aggregate over ``with_places``: the middle value, or the mean of the middle two."""
-    return f"({value_at(measure, '(total + 1) div 2')} / 2 + {value_at(measure, 'total div 2 + 1')} / 2)"
+    return f"({value_at(measure, '(total + 1) div 2')} * 0.5d + {value_at(measure, 'total div 2 + 1')} * 0.5d)"
 
 
 def count_of(measure: str) -> str:
@@ -53,5 +59,24 @@ def count_of(measure: str) -> str:
 
 def medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The exact median of each measure per group, under the measure's own name."""
-    places = with_places(value_counts(rows, keys, measures), keys)
-    return places.groupBy(*keys).agg(*[F.expr(f"{median_of(name)} as {name}") for name in measures])
+    return _medians_of_counts(value_counts(rows, keys, measures), keys, measures)
+
+
+def unbounded_median(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """``medians`` for one measure whose number of distinct values nothing bounds.
+
+    If they turn out to be many, a sketch brackets the median, and values outside the bracket are
+    moved onto its ends. That keeps the median exact and leaves few distinct values to sort.
+    """
+    counts = materialize(value_counts(rows, keys, [measure]), "value_counts")
+    if is_small(counts):
+        return _medians_of_counts(counts, keys, [measure])
+    margin = 3 / _BRACKET_ACCURACY
+    bracket = F.percentile_approx(measure, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
+    brackets = settle(rows.groupBy(*keys).agg(bracket[0].alias("_low"), bracket[1].alias("_high")), keys)
+    bracketed = attach(rows.where(f"{measure} is not null"), brackets, keys)
+    return medians(bracketed.withColumn(measure, F.expr(f"least(greatest({measure}, _low), _high)")), keys, [measure])
+
+
+def _medians_of_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return with_places(counts, keys).groupBy(*keys).agg(*[F.expr(f"{median_of(name)} as {name}") for name in measures])

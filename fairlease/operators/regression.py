@@ -58,6 +58,11 @@ class LinearModel:
         """The coefficient of every level seen in training."""
         return {term.level: term.coef_log for term in self.terms if term.variable == category}
 
+    def score_at_zero(self) -> float | None:
+        """The intercept in terms of the raw instead of the standardised variables."""
+        parts = [term.coef_log * (-term.mean / term.scale if term.variable else 1) for term in self.terms]
+        return sum(parts) if parts else None
+
     def numeric_terms(self) -> list[Term]:
         """The terms of the standardised variables."""
         return [term for term in self.terms if term.variable and term.variable not in CATEGORIES]
@@ -100,7 +105,9 @@ def fit_each(features: DataFrame, key: str) -> DataFrame:
     return cell_sums(features, [key]).groupBy(key).applyInArrow(solve_group, schema)
 
 
-def solve(cells: Sequence[Cell], variables: Sequence[str] = NUMERIC, chosen: Sequence[str] | None = None) -> LinearModel:
+def solve(
+    cells: Sequence[Cell], variables: Sequence[str] = NUMERIC, chosen: Sequence[str] | None = None
+) -> LinearModel:
     """Least squares from the ``cell_sums`` over ``variables``, using the ``chosen`` ones or else all.
 
     Every level gets an indicator, which makes the design collinear. Of the equally good fits the
@@ -133,12 +140,22 @@ def solve(cells: Sequence[Cell], variables: Sequence[str] = NUMERIC, chosen: Seq
 
 
 def with_score(features: DataFrame, models: LinearModel | Mapping[int, LinearModel], key: str = "0") -> DataFrame:
-    """Add ``predicted_log``, by one model or by the model that each row's ``key`` names; null without one."""
+    """Add ``predicted_log``, by one model or by the model that each row's small whole ``key`` names.
+
+    It is null for a row without a model. The coefficients become constants of the plan.
+    """
     models = {0: models} if isinstance(models, LinearModel) else models
-    levels = _all_levels(models.values())
-    cases = " ".join(f"when {number} then {_score(model, levels)}" for number, model in models.items() if model.terms)
-    score = f"case {key} {cases} end" if cases else "double(null)"
-    return _with_level_numbers(features, levels).selectExpr(*features.columns, f"{score} as predicted_log")
+    numbered = [models.get(number, LinearModel()) for number in range(max(models, default=0) + 1)]
+    levels = _all_levels(numbered)
+    slopes = [{term.variable: term.coef_log / term.scale for term in model.numeric_terms()} for model in numbered]
+
+    parts = [_pick([model.score_at_zero() for model in numbered], key)]
+    parts += [f"{_pick([each.get(name) for each in slopes], key)} * {name}" for name in sorted(set().union(*slopes))]
+    for name, known in levels.items():
+        effects = [model.levels(name).get(level, 0.0) for model in numbered for level in [None, *known]]
+        parts.append(_pick(effects, f"{key} * {len(known) + 1} + _{name}_no"))
+    score = f"{' + '.join(parts)} as predicted_log"
+    return _with_level_numbers(features, levels).selectExpr(*features.columns, score)
 
 
 def design_matrix(features: DataFrame, model: LinearModel) -> DataFrame:
@@ -201,7 +218,8 @@ def _all_levels(models: Iterable[LinearModel]) -> dict[str, list[str]]:
 def _with_level_numbers(features: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
     """Add ``_<category>_no``: the place of the row's level in the list from 1, or 0 if it is not listed."""
     numbers = {
-        f"_{name}_no": F.array_position(F.lit(known).cast("array<string>"), F.col(name)) for name, known in levels.items()
+        f"_{name}_no": F.array_position(F.lit(known).cast("array<string>"), F.col(name)).cast("int")
+        for name, known in levels.items()
     }
     return features.withColumns(numbers)
 
@@ -210,10 +228,6 @@ def _z_score(term: Term) -> str:
     return f"({term.variable} - ({term.mean!r}d)) / {term.scale!r}d"
 
 
-def _score(model: LinearModel, levels: Mapping[str, list[str]]) -> str:
-    parts = [f"({term.coef_log!r}d)" for term in model.terms if term.variable is None]
-    parts += [f"({term.coef_log!r}d) * {_z_score(term)}" for term in sorted(model.numeric_terms())]
-    for name, known in levels.items():
-        effects = model.levels(name)
-        parts.append(f"array({', '.join(f'{effects.get(level, 0.0)!r}d' for level in [None, *known])})[_{name}_no]")
-    return " + ".join(parts)
+def _pick(values: Sequence[float | None], place: str) -> str:
+    """SQL for one of the constants, counted from 0; null beyond the last."""
+    return f"get(array({', '.join('double(null)' if value is None else f'{value!r}d' for value in values)}), {place})"

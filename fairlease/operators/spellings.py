@@ -9,6 +9,7 @@ from fairlease.functions.geo import haversine_km
 from fairlease.functions.text import place_name
 from fairlease.operators.components import connected_components
 from fairlease.operators.joins import lookup
+from fairlease.operators.proximity import IS_PINNED
 from fairlease.sources.scratch import materialize
 
 # Short forms of words in place names. Single letters count only at the end of a name.
@@ -27,8 +28,7 @@ COMPASS_POINTS = {"e": "east", "w": "west", "n": "north", "s": "south"}
 LANDMARK_WORDS = ("behind", "beside", "near", "next to", "opp", "opposite")
 
 # Latin letters with an accent, and the same letters without.
-_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if unicodedata.normalize("NFD", letter)[0].isascii())
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_BASE_LETTERS = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xE0, 0x180))}
 # The parts that tell sister localities apart, as in Sector 5A, Block B and Phase II.
 _DESIGNATION = r"[0-9]+(?:[a-z]\b)?|\b(?:[a-z]|[ivx]+)\b"
 # In a shorter name one letter is more likely another name than a slip.
@@ -37,7 +37,7 @@ _SHORTEST_MISSPELLING = 5
 
 def plain_name(text: Column | str) -> Column:
     """A name without case, accents, punctuation, abbreviations or trailing directions."""
-    name = F.translate(F.lower(text), _ACCENTED + "'’", _UNACCENTED)
+    name = F.translate(F.lower(text), "".join(_BASE_LETTERS) + "'’", "".join(_BASE_LETTERS.values()))
     name = F.regexp_replace(name, rf"(?sU)(?<=\S)(?:\s*+,|\s*?\n|\s++(?:{'|'.join(LANDMARK_WORDS)})\b).*", "")
     name = F.trim(F.regexp_replace(F.replace(name, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}]++", " "))
     for short, word in ABBREVIATIONS.items():
@@ -65,32 +65,38 @@ def merge_spellings(raw: DataFrame, max_km: float = 3.0, rarity: float = 5.0) ->
     )
     names = materialize(names, "names")
     groups = names.join(connected_components(_slips(names, max_km, rarity)), "node", "left")
-    grouped = lookup(spellings, materialize(groups.selectExpr("city", "name", "coalesce(component, node) as merged"), "groups"), ["city", "name"])
+    groups = materialize(groups.selectExpr("city", "name", "coalesce(component, node) as merged"), "groups")
+    grouped = lookup(spellings, groups, ["city", "name"])
+    preference = "struct(-n_listings, -length(name), length(locality), locality)"
     leaders = grouped.groupBy("merged").agg(
-        F.expr("min_by(struct(locality, name), struct(-n_listings, -length(name), length(locality), locality)) as leader"),
+        F.expr(f"min_by(struct(locality, name), {preference}) as leader"),
         F.expr("sum(n_listings) as canonical_n_listings"),
     )
     rule = "case when locality = leader.locality then 'kept' when name = leader.name then 'format' else 'typo' end"
     return lookup(grouped, materialize(leaders, "leaders"), ["merged"]).selectExpr(
-        "city", "locality", "n_listings", "leader.locality as canonical_locality", "canonical_n_listings", f"{rule} as rule"
+        "city",
+        "locality",
+        "n_listings",
+        "leader.locality as canonical_locality",
+        "canonical_n_listings",
+        f"{rule} as rule",
     )
 
 
 def with_merged_locality(listings: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace the ``locality`` of normalised listings by its canonical spelling from ``merge_spellings``."""
-    changes = materialize(merged.where("rule != 'kept'").select("city", "locality", "canonical_locality"), "respellings")
-    respelt = lookup(listings, changes, ["city", "locality"])
+    changes = merged.where("rule != 'kept'").select("city", "locality", "canonical_locality")
+    respelt = lookup(listings, materialize(changes, "respellings"), ["city", "locality"])
     return respelt.withColumn("locality", F.coalesce("canonical_locality", "locality")).select(listings.columns)
 
 
 def _spellings(raw: DataFrame) -> DataFrame:
-    pinned = "abs(lat) <= 90 and abs(lng) <= 180 and lat != 0 and lng != 0"
     counted = raw.groupBy("city", place_name(F.col("locality")).alias("locality")).agg(
         F.expr("min(listing_id) as first_id"),
         F.expr("count(*) as n_listings"),
-        F.expr(f"count_if({pinned}) as n_pins"),
-        F.expr(f"sum(if({pinned}, lat, null)) as lat_sum"),
-        F.expr(f"sum(if({pinned}, lng, null)) as lng_sum"),
+        F.expr(f"count_if({IS_PINNED}) as n_pins"),
+        F.expr(f"sum(if({IS_PINNED}, lat, null)) as lat_sum"),
+        F.expr(f"sum(if({IS_PINNED}, lng, null)) as lng_sum"),
     )
     name = F.coalesce(F.nullif(plain_name("locality"), F.lit("")), "locality")
     return counted.where("locality is not null").withColumn("name", name)
@@ -106,7 +112,9 @@ def _slips(names: DataFrame, max_km: float, rarity: float) -> DataFrame:
     forms = (
         names.where(f"length(name) >= {_SHORTEST_MISSPELLING}")
         .withColumn("designation", F.regexp_extract_all("name", F.lit(_DESIGNATION), 0))
-        .selectExpr("city", f"explode({shortened}) as form", "struct(n, length(name) as letters, name, node, lat, lng) as own")
+        .selectExpr(
+            "city", f"explode({shortened}) as form", "struct(n, length(name) as letters, name, node, lat, lng) as own"
+        )
     )
     nominees = forms.groupBy("city", "form").agg(F.expr("max(own) as rival"), F.expr("count(*) as n")).where("n > 1")
     swapped = "sort_array(split(own.name, '')) = sort_array(split(rival.name, ''))"

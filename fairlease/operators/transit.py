@@ -41,7 +41,8 @@ def build_stations(elements: DataFrame, transit_cities: DataFrame) -> DataFrame:
         F.expr("coalesce(tags['line'], tags['lines'], '') as lines"),
     )
     firsts = first_per_key(named, ["city_slug", "key"], "pos").drop("key")
-    listed = firsts.withColumn("lines", F.array_remove(F.transform(F.split("lines", ";"), lambda line: strip(line)), ""))
+    pieces = F.transform(F.split("lines", ";"), lambda piece: strip(piece))
+    listed = firsts.withColumn("lines", F.array_remove(pieces, ""))
     return listed.withColumn("is_interchange", F.size("lines") > 1)
 
 

@@ -102,7 +102,7 @@ def kpi_table(validation: Validation, localities: DataFrame) -> DataFrame:
 def compare_feature_sets(features: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS) -> DataFrame:
     """Validate several choices of numeric features on the same folds: one pass to fit, one to score."""
     fill = settle(medians(features.selectExpr("median_rent_per_sqft as plain_fill"), (), ["plain_fill"]), ())
-    filled = attach(features, fill, ()).withColumn("plain_median", F.expr("coalesce(median_rent_per_sqft, plain_fill, 0)"))
+    filled = attach(features, fill, ()).selectExpr("*", "coalesce(median_rent_per_sqft, plain_fill, 0) as plain_median")
     scored = with_fold(filled)
     variables = sorted({name for chosen in feature_sets.values() for name in chosen})
     cells = collect_cells(scored, ["fold"], variables)
@@ -162,7 +162,8 @@ def learning_curve(listings: DataFrame, percents: Sequence[int] = TRAINING_PERCE
     accuracy = _error_sums(scored, ["trial"], "avg(int(n_listings > 0)) as known_locality_share")
     for figures in (sizes, density, accuracy):
         curve = curve.join(figures, "trial", "left")
-    return curve.fillna(0, ["n_train", "n_localities", "n_solo", "n"]).orderBy("trial").selectExpr(
+    curve = curve.fillna(0, ["n_train", "n_localities", "n_solo", "n"]).orderBy("trial")
+    return curve.selectExpr(
         "trial / 100 as share",
         "n_train",
         "n_localities",

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from fairlease.functions.json_text import object_or_null
 from fairlease.functions.text import strip
-from fairlease.operators.joins import lookup
+from fairlease.operators.joins import collect_bounded, lookup
+from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 
 DEFAULT_RISK = "medium"
 NAMELESS_CODE = "NONE"
 
+_MAX_RISK_LEVELS = 1_000
 _RINGS = "array<array<array<double>>>"
-# A typical polygon is cut into about this many grid cells a side, and none into more than the second figure.
-_CELLS_PER_TYPICAL_SIDE = 4
-_MAX_CELLS_PER_SIDE = 256
+# The grid gives a typical polygon this many rows and columns. Thin rows leave few edges to a cell.
+_TYPICAL_ROWS, _TYPICAL_COLUMNS = 32, 2
+# If a polygon is more than this many times the typical size, the grid is made coarser to match.
+_MAX_SIZE_RATIO = 32
 
 
 def match_ward_risk(wards: DataFrame, ward_risk: DataFrame) -> DataFrame:
@@ -37,9 +40,11 @@ def match_ward_risk(wards: DataFrame, ward_risk: DataFrame) -> DataFrame:
         .withColumn("prefix", F.expr("left(code, size)"))
     )
     best = "coalesce(min(if(prefix = code, equal, null)), min(if(prefix = code, extending, equal))) as best"
-    matched = probes.join(index, ["city_slug", "prefix"], "left").groupBy("ward_id", "code").agg(F.expr(best))
+    candidates = probes.join(index, ["city_slug", "prefix"], "left")
+    matched = candidates.groupBy("ward_id", "city_slug", "code").agg(F.expr(best))
     return matched.selectExpr(
         "ward_id",
+        "city_slug",
         f"coalesce(best.risk, '{DEFAULT_RISK}') as flood_risk",
         "coalesce(best.label, code) as ward_label",
         "coalesce(best.notes, '') as flood_notes",
@@ -49,25 +54,20 @@ def match_ward_risk(wards: DataFrame, ward_risk: DataFrame) -> DataFrame:
 def annotate_wards(wards: DataFrame, ward_risk: DataFrame, risk_levels: DataFrame) -> DataFrame:
     """Every ward boundary with its flood risk, map colour, labels and notes."""
     legend = risk_levels.selectExpr("risk as flood_risk", "color as flood_color", "label as flood_label")
-    annotated = lookup(wards.join(match_ward_risk(wards, ward_risk), "ward_id"), legend, ["flood_risk"])
+    annotated = lookup(wards.join(match_ward_risk(wards, ward_risk), ["ward_id", "city_slug"]), legend, ["flood_risk"])
     return annotated.select(*wards.columns, "flood_risk", "flood_color", "flood_label", "ward_label", "flood_notes")
 
 
 def risk_counts(annotated: DataFrame, risk_levels: DataFrame) -> DataFrame:
     """Wards per city and risk level, most severe first, including levels that no ward has."""
-    # The legend is a handful of rows by nature; listing it per city supplies the zero counts.
-    legend = risk_levels.selectExpr("collect_list(struct(risk, severity_order, label))").scalar()
-    counts = (
-        annotated.groupBy("city_slug", "flood_risk")
-        .count()
-        .groupBy("city_slug")
-        .agg(F.expr("map_from_entries(collect_list(struct(flood_risk, count))) as counts"))
+    levels = [level.risk for level in collect_bounded(risk_levels, _MAX_RISK_LEVELS, "risk levels")]
+    tallies = [F.struct(F.lit(risk), F.count_if(F.col("flood_risk") == risk)) for risk in levels]
+    counts = annotated.groupBy("city_slug").agg(
+        F.array(*tallies).cast("array<struct<risk: string, n_wards: bigint>>").alias("tallies")
     )
-    return (
-        counts.withColumn("legend", legend)
-        .selectExpr("city_slug", "counts", "inline(legend)")
-        .selectExpr("city_slug", "risk", "severity_order", "label", "coalesce(counts[risk], 0) as n_wards")
-        .orderBy("city_slug", "severity_order", "risk")
+    described = lookup(counts.selectExpr("city_slug", "inline(tallies)"), risk_levels, ["risk"])
+    return described.select("city_slug", "risk", "severity_order", "label", "n_wards").orderBy(
+        "city_slug", "severity_order", "risk"
     )
 
 
@@ -81,31 +81,28 @@ def with_ward(points: DataFrame, wards: DataFrame) -> DataFrame:
     polygons = materialize(_polygons(wards), "polygons")
     extent = "greatest(north - south, east - west)"
     typical, widest = polygons.selectExpr(f"percentile_approx({extent}, 0.5)", f"max({extent})").first()
-    side = f"{max(typical / _CELLS_PER_TYPICAL_SIDE, widest / _MAX_CELLS_PER_SIDE) if widest else 1.0}d"
+    size = max(typical, widest / _MAX_SIZE_RATIO) if widest else 1.0
+    height, width = f"{size / _TYPICAL_ROWS}d", f"{size / _TYPICAL_COLUMNS}d"
 
-    strips = polygons.selectExpr("*", f"explode(sequence(floor(south / {side}), floor(north / {side}))) as cell_y")
-    in_strip = f"floor(least(edge.y1, edge.y2) / {side}) <= cell_y and floor(greatest(edge.y1, edge.y2) / {side}) >= cell_y"
-    cells = (
-        strips.withColumn("rings", F.expr(f"transform(rings, ring -> filter(ring, edge -> {in_strip}))"))
-        .selectExpr("*", f"explode(sequence(floor(west / {side}), floor(east / {side}))) as cell_x")
-        .groupBy("cell_x", "cell_y")
-        .agg(F.expr("collect_list(struct(ward_id, rings)) as shapes"))
-    )
-    placed = points.selectExpr("*", f"floor(lng / {side}) as cell_x", f"floor(lat / {side}) as cell_y")
-    shaped = lookup(placed, materialize(cells, "ward_cells"), ["cell_x", "cell_y"])
-    containing = f"array_min(transform(shapes, shape -> if({_contains('shape.rings')}, shape.ward_id, null)))"
-    return shaped.selectExpr(*points.columns, f"if(isnan(lat + lng), null, {containing}) as ward_id")
+    placed = points.selectExpr("*", f"floor(lng / {width}) as cell_x", f"floor(lat / {height}) as cell_y")
+    shaped = lookup(placed, materialize(_cells(polygons, height, width), "ward_cells"), ["cell_x", "cell_y"])
+    inside = f"lng >= shape.west and lng <= shape.east and {_contains('shape.rings')}"
+    containing = f"array_min(transform(shapes, shape -> if({inside}, shape.ward_id, null)))"
+    return shaped.selectExpr(*points.columns, f"{containing} as ward_id")
 
 
 def listing_flood_risk(listings: DataFrame, wards: DataFrame, ward_risk: DataFrame) -> DataFrame:
     """Every listing's ward with its label and flood risk; null outside all wards."""
-    placed = with_ward(listings.select("listing_id", "lat", "lng"), wards)
-    risks = materialize(match_ward_risk(wards, ward_risk), "ward_risks")
+    placed, risks = side_by_side(
+        wards.sparkSession,
+        lambda: with_ward(listings.select("listing_id", "lat", "lng"), wards),
+        lambda: materialize(match_ward_risk(wards, ward_risk), "ward_risks"),
+    )
     return lookup(placed, risks, ["ward_id"]).select("listing_id", "ward_id", "ward_label", "flood_risk")
 
 
 def _polygons(wards: DataFrame) -> DataFrame:
-    """One row per polygon of every readable geometry: its bounds and its ``rings`` of edges, outer ring first."""
+    """One row per polygon of every readable geometry: its ``rings``, outer ring first, and its bounds."""
     parsed = wards.select(
         "ward_id", F.from_json(object_or_null(F.col("geometry")), "type string, coordinates string").alias("shape")
     )
@@ -114,31 +111,51 @@ def _polygons(wards: DataFrame) -> DataFrame:
         when 'MultiPolygon' then from_json(shape.coordinates, 'array<{_RINGS}>')
     end"""
     is_point = "coalesce(abs(get(point, 0)) + abs(get(point, 1)) < double('inf'), false)"
-    following = "ring[(index + 1) % size(ring)]"
-    edge = f"struct(point[0] as x1, point[1] as y1, {following}[0] as x2, {following}[1] as y2)"
+    xs, ys = (f"transform(rings[0], point -> point[{axis}])" for axis in (0, 1))
     return (
-        parsed.selectExpr("ward_id", f"explode({polygons}) as points")
-        .where(f"size(get(points, 0)) > 0 and forall(points, ring -> forall(ring, point -> {is_point}))")
-        .selectExpr("ward_id", f"transform(points, ring -> transform(ring, (point, index) -> {edge})) as rings")
+        parsed.selectExpr("ward_id", f"posexplode({polygons}) as (polygon_no, rings)")
+        .where(f"size(get(rings, 0)) > 0 and forall(rings, ring -> forall(ring, point -> {is_point}))")
         .selectExpr(
             "*",
-            "array_min(rings[0].x1) as west",
-            "array_max(rings[0].x1) as east",
-            "array_min(rings[0].y1) as south",
-            "array_max(rings[0].y1) as north",
+            f"array_min({xs}) as west",
+            f"array_max({xs}) as east",
+            f"array_min({ys}) as south",
+            f"array_max({ys}) as north",
         )
     )
 
 
+def _cells(polygons: DataFrame, height: str, width: str) -> DataFrame:
+    """Per grid cell the ``shapes`` that reach into it, their rings cut down to the edges in the cell's row."""
+    polygon = ["ward_id", "polygon_no", "west", "east"]
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    edges = (
+        polygons.selectExpr(*polygon, "south", "north", "posexplode(rings) as (ring_no, ring)")
+        .selectExpr(*polygon, "south", "north", "ring_no", f"inline(arrays_zip(ring, {following})) as (start, end)")
+        .selectExpr("*", f"explode(sequence(floor(start[1] / {height}), floor(end[1] / {height}))) as cell_y")
+        .where(f"cell_y >= floor(south / {height}) and cell_y <= floor(north / {height})")
+    )
+    return (
+        edges.repartition("ward_id", "cell_y")
+        .groupBy(*polygon, "cell_y", "ring_no")
+        .agg(F.expr("collect_list(struct(start[0] as x1, start[1] as y1, end[0] as x2, end[1] as y2)) as edges"))
+        .groupBy(*polygon, "cell_y")
+        .agg(F.expr("collect_list(struct(if(ring_no = 0, -1, 1) as excluded_side, edges)) as rings"))
+        .selectExpr("*", f"explode(sequence(floor(west / {width}), floor(east / {width}))) as cell_x")
+        .groupBy("cell_x", "cell_y")
+        .agg(F.expr("collect_list(struct(ward_id, west, east, rings)) as shapes"))
+    )
+
+
 def _contains(rings: str) -> str:
-    """SQL test that (lng, lat) is on or inside the first ring and strictly inside no other."""
+    """SQL test that (lng, lat) is on no ring's excluded side: outside the outer ring, or inside a hole."""
     turn = "((edge.x2 - edge.x1) * (lat - edge.y1) - (edge.y2 - edge.y1) * (lng - edge.x1))"
     # Each edge east of the point flips the sign and an edge through it makes it 0 for good,
     # which leaves 1 for inside, 0 for on the border and -1 for outside.
-    side = f"""aggregate(ring, -1, (side, edge) -> case
+    side = f"""aggregate(ring.edges, -1, (side, edge) -> case
         when lat < least(edge.y1, edge.y2) or lat > greatest(edge.y1, edge.y2) then side
         when {turn} = 0 then if(lng >= least(edge.x1, edge.x2) and lng <= greatest(edge.x1, edge.x2), 0, side)
         when (edge.y1 > lat) != (edge.y2 > lat) and ({turn} > 0) = (edge.y2 > edge.y1) then -side
         else side
     end)"""
-    return f"not array_contains(transform({rings}, (ring, index) -> {side} * if(index = 0, 1, -1)), -1)"
+    return f"forall({rings}, ring -> {side} != ring.excluded_side)"

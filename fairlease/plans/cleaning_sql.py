@@ -69,7 +69,8 @@ def clean_tables(listing_market: str = "''", station_market: str = "''") -> str:
 def _audit_step(number: int, column: str, rows_in: str, rows_out: str, out_of_band: str = "") -> str:
     outside = f"count(*) FILTER ({out_of_band})" if out_of_band else "NULL::BIGINT"
     return f"""
-        SELECT {number} AS step_no, '{column}' AS step, count(*) AS rows_in, (SELECT count(*) FROM {rows_out}) AS rows_out,
+        SELECT {number} AS step_no, '{column}' AS step, count(*) AS rows_in,
+            (SELECT count(*) FROM {rows_out}) AS rows_out,
             count(*) - count({column}) AS n_null, {outside} AS n_out_of_band,
             min({column})::DOUBLE AS min_value, max({column})::DOUBLE AS max_value,
             if('{column}' = 'floor', median(floor), NULL) AS fill_value
@@ -77,7 +78,9 @@ def _audit_step(number: int, column: str, rows_in: str, rows_out: str, out_of_ba
 
 
 def _rule(dataset: str, table: str, rule: str, violations: str) -> str:
-    return f"SELECT '{dataset}' AS dataset, '{rule}' AS rule, count(*) AS n_rows, {violations} AS n_violations FROM {table}"
+    return f"""
+        SELECT '{dataset}' AS dataset, '{rule}' AS rule, count(*) AS n_rows, {violations} AS n_violations
+        FROM {table}"""
 
 
 WITH_CLEAN = clean_tables()
@@ -155,7 +158,8 @@ PRICE_SUMMARY_SQL = """
 BEDROOM_MIX_SQL = """
     SELECT city, if(bhk <> 0, bhk::VARCHAR, '?') AS bhk_label, count(*) AS n FROM raw_listings GROUP BY ALL"""
 
-FURNISHING_COUNTS_SQL = f"{WITH_CLEAN} SELECT furnishing, count(*) AS n FROM sized WHERE furnishing IS NOT NULL GROUP BY ALL"
+FURNISHING_COUNTS_SQL = f"""{WITH_CLEAN}
+    SELECT furnishing, count(*) AS n FROM sized WHERE furnishing IS NOT NULL GROUP BY ALL"""
 
 DATASET_SUMMARY_SQL = f"""{WITH_CLEAN}
     SELECT (SELECT count(*) FROM raw) AS n_raw, (SELECT count(*) FROM clean) AS n_listings,

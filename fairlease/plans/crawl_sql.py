@@ -54,6 +54,9 @@ CARDS_SQL = rf"""
     FROM (
         SELECT page_id, generate_subscripts(cards, 1) AS place,
             regexp_extract_all(unnest(cards), 'data-[\pL\pN_-]+="[^"]*"') AS pairs
-        FROM (SELECT page_id, regexp_extract_all(html, '(?i)<div class="favorite-btn[^"]*"([^>]*)>', 1) AS cards FROM listing_pages)
+        FROM (
+            SELECT page_id, regexp_extract_all(html, '(?i)<div class="favorite-btn[^"]*"([^>]*)>', 1) AS cards
+            FROM listing_pages
+        )
     ) WHERE url <> ''
     QUALIFY row_number() OVER (PARTITION BY page_id, url ORDER BY place DESC) = 1"""

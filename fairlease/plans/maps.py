@@ -34,7 +34,7 @@ def annotate_ward_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's wards per flood-risk level, most severe first."""
     boundaries, risks, levels = (read_input(spark, data_dir, name) for name in ("wards", "ward_risk", "risk_levels"))
-    return wards.risk_counts(wards.annotate_wards(boundaries, risks, levels), levels)
+    return wards.risk_counts(wards.match_ward_risk(boundaries, risks), levels)
 
 
 def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ METRO_STATIONS_SQL = f"""
 
 METRO_LINES_SQL = f"""
     SELECT city_slug, ref, pos, coalesce(name, tags['name'], 'Line ' || ref) AS name,
-        coalesce(color, tags['colour'], '#6366f1') AS color, coalesce(status, 'unknown') AS status, open_year, coordinates
+        coalesce(color, tags['colour'], '#6366f1') AS color, coalesce(status, 'unknown') AS status,
+        open_year, coordinates
     FROM (
         SELECT *, coalesce(tags['ref'], tags['colour'], '?') AS ref, [
             [spot.lon, spot.lat] FOR spot IN flatten([part.geometry FOR part IN members IF part.type = 'way'])
@@ -44,7 +45,8 @@ ANNOTATED_WARDS_SQL = f"""
         legend.color AS flood_color, legend.label AS flood_label,
         coalesce(entry.label, code) AS ward_label, coalesce(notes, '') AS flood_notes
     FROM (SELECT *, coalesce(upper({stripped("name")}), 'NONE') AS code FROM wards) AS coded
-    LEFT JOIN ward_risk AS entry ON entry.city_slug = coded.city_slug AND (starts_with(code, ward) OR starts_with(ward, code))
+    LEFT JOIN ward_risk AS entry ON entry.city_slug = coded.city_slug
+        AND (starts_with(code, ward) OR starts_with(ward, code))
     LEFT JOIN risk_levels AS legend ON legend.risk = coalesce(entry.risk, 'medium')
     QUALIFY row_number() OVER (PARTITION BY ward_id ORDER BY ward <> code, lookup_order) = 1"""
 
@@ -52,7 +54,8 @@ WARD_RISK_COUNTS_SQL = f"""
     WITH annotated AS MATERIALIZED ({ANNOTATED_WARDS_SQL})
     SELECT *, (SELECT count(*) FROM annotated WHERE city_slug = cell.city_slug AND flood_risk = risk) AS n_wards
     FROM (
-        SELECT city_slug, unnest((SELECT list(struct_pack(risk, severity_order, label)) FROM risk_levels), recursive := true)
+        SELECT city_slug,
+            unnest((SELECT list(struct_pack(risk, severity_order, label)) FROM risk_levels), recursive := true)
         FROM (SELECT DISTINCT city_slug FROM wards)
     ) AS cell"""
 

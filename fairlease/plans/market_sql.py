@@ -3,6 +3,7 @@
 from fairlease.plans.cleaning_sql import WITH_CLEAN
 
 _VARIABLES = "price, area_sqft, bhk, floor, metro_km, median_rent_per_sqft"
+_NAMES = _VARIABLES.split(", ")
 
 RENT_BY_TIER_AND_BEDROOMS_SQL = f"""{WITH_CLEAN}
     SELECT tier, bhk, count(*) AS n, round(sum(price) / count(*))::BIGINT AS avg_rent,
@@ -10,8 +11,10 @@ RENT_BY_TIER_AND_BEDROOMS_SQL = f"""{WITH_CLEAN}
     FROM clean JOIN localities USING (locality) GROUP BY ALL"""
 
 RANK_AND_GAP_SQL = f"""{WITH_CLEAN}
-    SELECT locality, tier, n_listings, median_rent_per_sqft, rank() OVER (ORDER BY median_rent_per_sqft DESC) AS psf_rank,
-        round((twentieths * count(*) OVER () - sum(twentieths) OVER ()) / (2 * count(*) OVER ())) / 10 AS gap_to_city_avg
+    SELECT locality, tier, n_listings, median_rent_per_sqft,
+        rank() OVER (ORDER BY median_rent_per_sqft DESC) AS psf_rank,
+        round((twentieths * count(*) OVER () - sum(twentieths) OVER ()) / (2 * count(*) OVER ())) / 10
+            AS gap_to_city_avg
     FROM (SELECT *, round(median_rent_per_sqft * 20) AS twentieths FROM localities WHERE n_listings >= 2)
     ORDER BY psf_rank, locality LIMIT 15"""
 
@@ -26,7 +29,8 @@ METRO_PREMIUM_SQL = f"""{WITH_CLEAN}
     FROM localities WHERE avg_metro_km IS NOT NULL GROUP BY ALL"""
 
 LOCALITY_RANKING_SQL = f"""{WITH_CLEAN}
-    SELECT * EXCLUDE market, row_number() OVER (ORDER BY median_rent_per_sqft DESC, locality) AS psf_rank FROM localities"""
+    SELECT * EXCLUDE market, row_number() OVER (ORDER BY median_rent_per_sqft DESC, locality) AS psf_rank
+    FROM localities"""
 
 WITH_LEAVE_ONE_OUT = f"""{WITH_CLEAN}, left_out AS (
         SELECT locality, rent_per_sqft, min(listing_id) AS listing_id FROM clean GROUP BY ALL
@@ -59,7 +63,8 @@ FURNISHING_CUTS_SQL = f"""{WITH_CLEAN}, cuts AS (
             FROM clean LEFT JOIN localities USING (locality)
         ) GROUP BY CUBE (tier, bhk, furnishing) HAVING n > 0
     )
-    SELECT tier, bhk, cuts.furnishing, cuts.n, cuts.n / whole.n AS share, cuts.total_rent, cuts.total_rent / cuts.n AS avg_rent
+    SELECT tier, bhk, cuts.furnishing, cuts.n, cuts.n / whole.n AS share, cuts.total_rent,
+        cuts.total_rent / cuts.n AS avg_rent
     FROM cuts JOIN cuts AS whole USING (tier, bhk) WHERE whole.furnishing = 'ALL'"""
 
 RENT_AREA_POINTS_SQL = f"""{WITH_CLEAN}
@@ -82,7 +87,8 @@ RENT_HISTOGRAMS_SQL = f"""{WITH_CLEAN}, observed AS (
     FROM (SELECT *, unnest(range(1, bins + 1)) AS bin_no FROM spans) LEFT JOIN counted USING (series, bin_no)"""
 
 RENT_DENSITY_SQL = f"""{WITH_CLEAN}, observed AS (
-        SELECT 'rent' AS series, price::DOUBLE AS centre FROM clean UNION ALL SELECT 'log_rent', ln(1 + price) FROM clean
+        SELECT 'rent' AS series, price::DOUBLE AS centre FROM clean
+        UNION ALL SELECT 'log_rent', ln(1 + price) FROM clean
     ), grid AS (
         SELECT series, unnest(range(1, 201))::INT AS point_no, low, high, h FROM (
             SELECT series, min(centre) AS low, max(centre) AS high, stddev_samp(centre) * count(*) ** -0.2 AS h
@@ -90,7 +96,8 @@ RENT_DENSITY_SQL = f"""{WITH_CLEAN}, observed AS (
         )
     )
     SELECT series, point_no, x, avg(exp(-(((x - centre) / h) ** 2) / 2) / (h * sqrt(2 * pi()))) AS density
-    FROM (SELECT *, low + (point_no - 1) * (high - low) / 199 AS x FROM grid) JOIN observed USING (series) GROUP BY ALL"""
+    FROM (SELECT *, low + (point_no - 1) * (high - low) / 199 AS x FROM grid)
+    JOIN observed USING (series) GROUP BY ALL"""
 
 RENT_BOXES_SQL = f"""{WITH_CLEAN}, quartiles AS (
         SELECT bhk, count(*) AS n, quantile_cont(price, 0.25) AS q1, median(price) AS median_rent,
@@ -108,11 +115,11 @@ CORRELATION_MATRIX_SQL = f"""{WITH_CLEAN}, complete AS (
         SELECT * FROM (SELECT listing_id, {_VARIABLES} FROM clean JOIN localities USING (locality))
         WHERE COLUMNS(*) IS NOT NULL
     ), observed AS (
-        SELECT listing_id, unnest(split('{_VARIABLES}', ', ')) AS name, unnest([{_VARIABLES}]) AS x FROM complete
+        SELECT listing_id, unnest({_NAMES}) AS name, unnest([{_VARIABLES}]) AS x FROM complete
     ), paired AS (
         SELECT one.name AS var_a, two.name AS var_b, count(*) AS n, nullif(corr(one.x, two.x), 'nan') AS r
         FROM observed AS one JOIN observed AS two USING (listing_id) GROUP BY ALL
     )
     SELECT var_a, var_b, coalesce(n, 0) AS n, r
-    FROM (SELECT *, unnest(split('{_VARIABLES}', ', ')) AS var_b FROM (SELECT unnest(split('{_VARIABLES}', ', ')) AS var_a))
+    FROM (SELECT *, unnest({_NAMES}) AS var_b FROM (SELECT unnest({_NAMES}) AS var_a))
     LEFT JOIN paired USING (var_a, var_b)"""

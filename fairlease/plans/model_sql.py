@@ -11,7 +11,8 @@ MODEL_FEATURES_SQL = f"""{WITH_LEAVE_ONE_OUT}
     FROM clean LEFT JOIN others USING (locality, rent_per_sqft) LEFT JOIN localities USING (locality)"""
 
 _Z_SCORES = ", ".join(
-    f"({name} - avg({name}) OVER ()) / coalesce(nullif(stddev_pop({name}) OVER (), 0), 1) AS z_{name}" for name in NUMERIC
+    f"({name} - avg({name}) OVER ()) / coalesce(nullif(stddev_pop({name}) OVER (), 0), 1) AS z_{name}"
+    for name in NUMERIC
 )
 DESIGN_MATRIX_SQL = f"""
     WITH features AS MATERIALIZED ({MODEL_FEATURES_SQL})

@@ -1,14 +1,13 @@
 """Headered UTF-8 CSV: exports that survive a round trip, and crawl files that may be damaged."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fairlease.functions.numbers import parse_double, parse_whole
 from fairlease.schemas import BOOLEAN, DOUBLE, LISTING, TEXT, record
-from fairlease.sources.tables import require_path
+from fairlease.sources import files
+from fairlease.sources.tables import partition_path, partition_writer, require_path
 
 # RFC 4180 quoting, with values kept exactly as they are.
 _DIALECT = {
@@ -22,17 +21,28 @@ _DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def write_csv(rows: DataFrame, path: str, by: Sequence[str] = (), keep_other_partitions: bool = False) -> None:
-    """Replace the export at ``path``, with a folder per value of ``by`` if given."""
-    replaced = "dynamic" if keep_other_partitions else "static"
-    rows.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode=replaced).partitionBy(*by).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace the export at ``path``."""
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+
+
+def write_csv_partitions(rows: DataFrame, path: str, column: str, only: str | None = None) -> None:
+    """Replace an export that has a folder per value of ``column``, or ``only`` the folder of one value.
+
+    A value without rows is left without files.
+    """
+    if only is None or not rows.isEmpty():
+        partition_writer(rows, path, [column], only).options(**_DIALECT).format("csv").save()
+    elif files.exists(rows.sparkSession, folder := partition_path(path, column, only)):
+        write_csv_partitions(rows, folder, column)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export as text and convert it. Empty fields are null; a wrong header or value is an error."""
     require_path(spark, path)
     as_text = record(**dict.fromkeys(schema.names, TEXT))
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(as_text).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    text = reader.schema(as_text).csv(path)
 
     def checked(name: str, kind: DataType) -> Column:
         complaint = f"if({name} != '', raise_error(concat('Column {name} cannot hold ', {name})), null)"
@@ -73,7 +83,9 @@ def parse_lines(lines: DataFrame, schema: StructType = LISTING) -> DataFrame:
         .withColumn("quoted", F.when(F.col("line").rlike(whole_line), quoted))
         .selectExpr(*lines.columns, fields)
     )
-    typed = split.withColumns({field.name: convert(f"fields[{place}]", field.dataType) for place, field in enumerate(schema)})
+    typed = split.withColumns(
+        {field.name: convert(f"fields[{place}]", field.dataType) for place, field in enumerate(schema)}
+    )
     unconverted = " or ".join(f"{name} is null and fields[{place}] != ''" for place, name in enumerate(schema.names))
     status = f"case when fields is null then 'malformed' when {unconverted} then 'bad_value' else 'ok' end"
     return typed.withColumn("status", F.expr(status)).selectExpr(

@@ -139,7 +139,7 @@ def _read_documents(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Documents with the ``city_slug`` of their folder, or else the end of a file name like ``wards_<slug>.geojson``."""
+    """Documents with the ``city_slug`` of their folder, or else of a file name like ``wards_<slug>.geojson``."""
     documents = _read_documents(spark, folder, record(schema, city_slug=TEXT))
     from_name = F.regexp_extract("_metadata.file_name", r"([^_.]+)\.", 1)
     return documents.withColumn("city_slug", F.coalesce("city_slug", from_name))

@@ -8,6 +8,9 @@ is what decides whether it may be broadcast.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,17 +35,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts as long as the application."""
-    shared = shared_folder(spark)
-    with _lock:
-        if shared not in _own_folders:
-            _own_folders[shared] = OwnFolder(spark, f"{shared}/fairlease-{uuid.uuid4().hex}")
-    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet. It lasts as long as the application, or the enclosing ``scratch_scope``."""
+    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends."""
+    folder = OwnFolder(spark, scratch_path(spark, "staging"))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, or into ``folder``, and read that instead."""
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that instead."""
     spark = rows.sparkSession
-    path = f"{folder}/{label}" if folder else scratch_path(spark, label)
+    path = scratch_path(spark, label)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = OwnFolder(spark, f"{shared}/fairlease-{uuid.uuid4().hex}")
+        return _own_folders[shared]

@@ -40,10 +40,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is small on disk but costly per row.
 
-    An input that already has enough partitions, as any large one does, is not shuffled.
+    Rows are dealt out by their first column, the id. An input that already has enough partitions,
+    as any large one does, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairlease.sources.scratch import scratch_scope
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,9 +31,14 @@ class Feed:
         self, stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand every batch of the stream to ``store``, which may be given the last one again after a stop."""
+
+        def store_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                store(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint").outputMode(mode)
-        return writer.trigger(**trigger).foreachBatch(store).start()
+        return writer.trigger(**trigger).foreachBatch(store_and_tidy_up).start()
 
 
 class LiveTable(NamedTuple):

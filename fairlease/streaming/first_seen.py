@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlease.operators.joins import fits_broadcast
+from fairlease.operators.joins import narrow_to
 from fairlease.operators.ordering import first_per_key
 from fairlease.schemas import BOOLEAN, LONG, record
 from fairlease.sources.batch_table import BatchTable
@@ -36,11 +37,7 @@ class FirstSeenTable:
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Merge in a batch that has one row per key. Returns the rows stored for it, marked ``is_new``."""
         batch = materialize(rows.select(self.schema.names), "batch")
-        stored = self._rows().read_uncombined(before=batch_id)
-        keys = batch.select(self.key)
-        if fits_broadcast(keys):
-            # The stored keys are then only scanned, and just the batch's own are shuffled.
-            stored = stored.join(F.broadcast(keys), self.key, "left_semi")
+        stored = narrow_to(self._rows().read_uncombined(before=batch_id), batch, self.key)
         known = stored.groupBy(self.key).agg(F.min(self.order).alias("known_order"))
         changes = batch.join(known, self.key, "left").withColumn("is_new", F.expr("known_order is null"))
         return self._rows().add(batch_id, changes.where(f"is_new or {self.order} < known_order"))
@@ -63,7 +60,8 @@ class FirstSeenTable:
 
     def _rows(self) -> BatchTable:
         schema = record(self.schema, is_new=BOOLEAN)
-        return BatchTable(self.spark, f"{self.path}/rows", schema, lambda rows: first_per_key(rows, [self.key], self.order))
+        earliest = partial(first_per_key, keys=[self.key], order=self.order)
+        return BatchTable(self.spark, f"{self.path}/rows", schema, earliest)
 
     def _progress(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/progress", PROGRESS, DataFrame.distinct)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from fairlease.operators import cleaning, dedupe, localities, profiling
-from fairlease.operators.joins import fits_broadcast
+from fairlease.operators.joins import narrow_to
 from fairlease.operators.ordering import first_per_key
 from fairlease.operators.proximity import with_metro_km
 from fairlease.schemas import CLEAN_LISTINGS, DOUBLE, LOCALITIES, LONG, RAW_LISTINGS, TEXT, TIME, record, without
@@ -30,7 +30,14 @@ _AD_STATES = record(
     n_sightings=LONG,
 )
 _DAY_VERSIONS = record(
-    city=TEXT, crawl_day=DateType(), n_rows=LONG, n_rejected=LONG, min_price=LONG, max_price=LONG, avg_price=LONG, batch_id=LONG
+    city=TEXT,
+    crawl_day=DateType(),
+    n_rows=LONG,
+    n_rejected=LONG,
+    min_price=LONG,
+    max_price=LONG,
+    avg_price=LONG,
+    batch_id=LONG,
 )
 
 
@@ -69,7 +76,8 @@ def clean(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> L
 
 def cleaned_tables(spark: SparkSession, output_dir: str) -> tuple[BatchTable, BatchTable]:
     """The listings and the quarantine that ``clean`` keeps."""
-    return BatchTable(spark, f"{output_dir}/listings", CLEAN_LISTINGS), BatchTable(spark, f"{output_dir}/rejected", _REJECTED)
+    listings = BatchTable(spark, f"{output_dir}/listings", CLEAN_LISTINGS)
+    return listings, BatchTable(spark, f"{output_dir}/rejected", _REJECTED)
 
 
 def refresh_localities(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> LiveTable:
@@ -133,11 +141,8 @@ class AdHistory:
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Insert the batch's new ads and update its known ones. After a stop, apply it again under the same id."""
-        batch = materialize(raw.dropDuplicates(["listing_id"]), "batch")
-        applied, ids = self._ledger.read_uncombined(before=batch_id), batch.select("listing_id")
-        if fits_broadcast(ids):
-            applied = F.broadcast(applied.join(F.broadcast(ids), "listing_id", "left_semi"))
-        unseen = batch.join(applied, "listing_id", "left_anti")
+        applied = narrow_to(self._ledger.read_uncombined(before=batch_id), raw, "listing_id")
+        unseen = materialize(raw.dropDuplicates(["listing_id"]).join(applied, "listing_id", "left_anti"), "unseen")
         side_by_side(
             raw.sparkSession,
             lambda: self._states.add(batch_id, dedupe.ad_states(unseen)),

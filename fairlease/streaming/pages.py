@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs.model import load_model
 from fairlease.operators import extraction, scoring
-from fairlease.operators.joins import lookup
+from fairlease.operators.joins import narrow_to
 from fairlease.schemas import DOUBLE, EXTRACTED_LISTINGS, INT, LONG, PAGES, TEXT, record
 from fairlease.sources.batch_table import BatchTable
 from fairlease.sources.scratch import materialize
@@ -13,7 +13,14 @@ from fairlease.streaming.feed import Feed, LiveTable
 from fairlease.streaming.first_seen import FirstSeenTable
 
 TRIAGED = record(
-    page_id=LONG, url=TEXT, locality=TEXT, bhk=INT, n_listings=LONG, actual_rent=LONG, predicted_rent=DOUBLE, action=TEXT
+    page_id=LONG,
+    url=TEXT,
+    locality=TEXT,
+    bhk=INT,
+    n_listings=LONG,
+    actual_rent=LONG,
+    predicted_rent=DOUBLE,
+    action=TEXT,
 )
 
 
@@ -41,10 +48,10 @@ def triage(spark: SparkSession, feed: Feed, input_dir: str, model_dir: str, outp
 
     def store(pages: DataFrame, batch_id: int) -> None:
         listings = materialize(extraction.page_listings(spread(pages)), "page_listings")
-        delivered = listings.select("page_id").distinct()
-        repeats = lookup(table.read(before=batch_id).select("page_id"), delivered, ["page_id"], "left_semi").distinct()
+        repeats = narrow_to(table.read(before=batch_id), listings, "page_id").select("page_id").distinct()
         unseen = extraction.with_city(listings.join(repeats, "page_id", "left_anti"), cities)
-        table.add(batch_id, scoring.judge_new_listings(extraction.as_raw_listings(unseen), stations, model, TRIAGED.names))
+        raw = extraction.as_raw_listings(unseen)
+        table.add(batch_id, scoring.judge_new_listings(raw, stations, model, TRIAGED.names))
 
     return LiveTable(feed.start(feed.read(spark, PAGES), output_dir, store), table.read)
 

@@ -19,7 +19,8 @@ LOCALITIES = [
 ]
 DESCRIPTIONS = [
     *["", "2.5 BHK, 650.5 sqft", "3 Bedroom then 4 bedroom", f"2{NO_BREAK}bhk with 1,250{EM_SPACE}Sq.\nFt.", "1 RK"],
-    *["0 BHK, 0 sqft", ",,5 SQUARE FEET", "1,,2, sq ft", "60 sq m", "24/7 security, 3rd floor", "12TH Floor", "5 OF 12"],
+    *["0 BHK, 0 sqft", ",,5 SQUARE FEET", "1,,2, sq ft", "60 sq m"],
+    *["24/7 security, 3rd floor", "12TH Floor", "5 OF 12"],
     *["5 of 12 in a 39-Storey block", "Ground floor", "99999999999 BHK on 99999999999/12", "7 / 99999999999", "٣ BHK"],
     *["semi-detached", "UNFURNISHED 🌿", "well Furnished", "bare", "9" * 400 + " sqft", "x " * 9_000 + "4 bed, 8 floor"],
 ]
@@ -60,7 +61,9 @@ def page(page_id: int, html: str | None, city_slug: str = "alder") -> dict:
 
 
 def card(**attributes: str) -> str:
-    return '<div class="favorite-btn" ' + " ".join(f'data-{name}="{value}"' for name, value in attributes.items()) + "></div>"
+    return '<div class="favorite-btn" ' + " ".join(
+        f'data-{name}="{value}"' for name, value in attributes.items()
+    ) + "></div>"
 
 
 def block(content: object) -> str:
@@ -92,12 +95,26 @@ def tables() -> dict[str, list[dict]]:
             ]
         ],
         "line_meta": [
-            {"city_slug": slug, "ref": "1", "name": f"{slug} one", "color": "#123456", "status": "open", "open_year": 2014}
+            {
+                "city_slug": slug,
+                "ref": "1",
+                "name": f"{slug} one",
+                "color": "#123456",
+                "status": "open",
+                "open_year": 2014,
+            }
             for slug in ("alder", "cedar")
         ],
         "wards": _wards(),
         "ward_risk": [
-            {"lookup_order": order, "city_slug": "alder", "ward": ward, "risk": risk, "label": f"Area {order}", "notes": notes}
+            {
+                "lookup_order": order,
+                "city_slug": "alder",
+                "ward": ward,
+                "risk": risk,
+                "label": f"Area {order}",
+                "notes": notes,
+            }
             for order, ward, risk, notes in [
                 (9, "K", "low", ""),
                 (4, "K/E", "very_high", 'by the "river"'),
@@ -139,7 +156,9 @@ def _raw_listings(luck: random.Random) -> list[dict]:
                 floor=_mostly(luck, luck.randrange(30), -1, 2.5, nan, -inf, None, None),
                 total_floors=_mostly(luck, None, 30, 40),
                 furnishing=_mostly(luck, luck.choice(["furnished", " Semi-Furnished"]), "it's ${bare}\\", " ", None),
-                url=_mostly(luck, f"https://ads.example/{luck.randrange(800)}", "", None, "https://ads.example/1/", " "),
+                url=_mostly(
+                    luck, f"https://ads.example/{luck.randrange(800)}", "", None, "https://ads.example/1/", " "
+                ),
                 lat=_mostly(luck, 10 + north, None, nan, inf, 0.0, -0.0, 95.0, -10.001),
                 lng=_mostly(luck, 70 + east, None, nan, 0.0, -179.999, 200.0),
                 location_exact=luck.choice([True, False, None]),
@@ -154,7 +173,12 @@ def _usable(area: float | None) -> float:
 
 def _stations(luck: random.Random) -> list[dict]:
     spread = [
-        station(number, luck.uniform(9.93, 10.07), luck.uniform(69.93, 70.07), city_slug=luck.choice(["alder", "new-alder", "birch"]))
+        station(
+            number,
+            luck.uniform(9.93, 10.07),
+            luck.uniform(69.93, 70.07),
+            city_slug=luck.choice(["alder", "new-alder", "birch"]),
+        )
         for number in range(20, 50)
     ]
     return [
@@ -162,22 +186,32 @@ def _stations(luck: random.Random) -> list[dict]:
         station(2, 10.0, 70.0, name=" मध्य ", lines=["2", "1"], is_interchange=True),
         station(1, 10.0, 70.0, city_slug="unlisted"),
         station(3, 10.0, 179.999),
-        *[station(number, *position) for number, position in enumerate([(0.0, 70.0), (10.0, None), (nan, 70.0)], start=4)],
+        *[
+            station(number, *position)
+            for number, position in enumerate([(0.0, 70.0), (10.0, None), (nan, 70.0)], start=4)
+        ],
     ]
 
 
 def _item(luck: random.Random, url: str) -> dict:
     odd_numbers = ["", " 10.01 ", "0", 0, 0.0, "n/a", "NaN", " ", None, True, [1], "1e1", "0x10", "10d"]
     item = {
-        "@type": _mostly(luck, "Apartment", ["Product", "House"], "SingleFamilyResidence", "apartment", {"is": "House"}, 5),
+        "@type": _mostly(
+            luck, "Apartment", ["Product", "House"], "SingleFamilyResidence", "apartment", {"is": "House"}, 5
+        ),
         "url": _mostly(luck, url, f" {url}", "", 17, None, share=0.08),
         "name": luck.choice(["2 BHK flat", "0 BHK", 'Unfurnished "3 bhk" \\ ☂', 3, None, {"text": "2 BHK"}]),
         "description": luck.choice([*DESCRIPTIONS[:-1], None, ["3 BHK"]]),
-        "floorlevel": _mostly(luck, "7", None, None, 7.9, -2.5, 1e3, f" +3{NO_BREAK}", "3.0", "", "Ground", 2**31, True, share=0.4),
+        "floorlevel": _mostly(
+            luck, "7", None, None, 7.9, -2.5, 1e3, f" +3{NO_BREAK}", "3.0", "", "Ground", 2**31, True, share=0.4
+        ),
         "floorSize": luck.choice(["1,050 sqft", "600 sq ft", "0 sqft", 900, {"value": "900 sqft"}, None]),
         "address": _mostly(
             luck,
-            {"streetAddress": luck.choice(["Lake Side, Alder", "", " , Alder", 12, None]), "addressLocality": " Mill &amp; Dock "},
+            {
+                "streetAddress": luck.choice(["Lake Side, Alder", "", " , Alder", 12, None]),
+                "addressLocality": " Mill &amp; Dock ",
+            },
             None,
             '{"streetAddress": "text"}',
             {},
@@ -195,7 +229,10 @@ def _item(luck: random.Random, url: str) -> dict:
 
 
 def _block(luck: random.Random, urls: list[str]) -> str:
-    items = [json.dumps(_item(luck, luck.choice(urls)), ensure_ascii=luck.random() < 0.5, indent=luck.choice([None, 1])) for _ in range(3)]
+    items = [
+        json.dumps(_item(luck, luck.choice(urls)), ensure_ascii=luck.random() < 0.5, indent=luck.choice([None, 1]))
+        for _ in range(3)
+    ]
     one, listed = items[0], f'[{items[0]}, null, "{{}}", [{items[1]}], 5, {items[2]}]'
     forms = [
         *[one] * 8,
@@ -203,7 +240,8 @@ def _block(luck: random.Random, urls: list[str]) -> str:
         *[f'{one[:-1]}, "@graph": null}}', f'{{"@graph": {one}}}', json.dumps(one), f"\n {one}\t"],
         f'{{"url": "first", "geo": null, "floorlevel": "x", {one[1:]}',
         f'{one[:-1]}, "geo": {{"latitude": "bad", "latitude": 10.04, "longitude": 70}}, "floorlevel": null}}',
-        *[f"{one[:-1]},}}", one[:-9], f"{one} x", f"{one}{one}", f"{one},{one}", f'{one},"end"]', one.replace('"', "'"), ""],
+        *[f"{one[:-1]},}}", one[:-9], f"{one} x", f"{one}{one}", f"{one},{one}"],
+        *[f'{one},"end"]', one.replace('"', "'"), ""],
         *[f'{one[:-1]}, "x": NaN}}', f'{one[:-1]}, "x": 01}}', f'{one[:-1]}, "x": "a\nb"}}', f"/* note */{one}"],
     ]
     opening = _mostly(
@@ -219,7 +257,9 @@ def _card(luck: random.Random, urls: list[str]) -> str:
     attributes = {
         "url": _mostly(luck, luck.choice(urls), f"{NO_BREAK}{urls[0]} ", " ", ""),
         "price": _mostly(luck, str(luck.randrange(20, 200) * 1_000), "0", "45,000", "-5", " 5", "9" * 19, "٥٠٠", "007"),
-        "sublocalityname": luck.choice(["Lake Side, Alder", " quarter 3 ", "Quarter 4", "Nowhere Known", ", Alder", "a > b"]),
+        "sublocalityname": luck.choice(
+            ["Lake Side, Alder", " quarter 3 ", "Quarter 4", "Nowhere Known", ", Alder", "a > b"]
+        ),
         "unittype": luck.choice(["1 BHK", "2 BHK", "4 BHK", "0 BHK", "1 RK"]),
         "area": luck.choice(["1,050 Sq.Ft.", "700 sqft", "0 sqft", "90 sq m"]),
         "propstatus": luck.choice(["Semi-Furnished", "FURNISHED", "Ready"]),
@@ -238,9 +278,13 @@ def _card(luck: random.Random, urls: list[str]) -> str:
 def _pages(luck: random.Random) -> list[dict]:
     pages = []
     for number in luck.sample(range(1, 200), 70):
-        urls = [f"https://ads.example/{luck.randrange(700, 1_300)}" for _ in range(9)] + ["https://ads.example/promoted"]
+        urls = [f"https://ads.example/{luck.randrange(700, 1_300)}" for _ in range(9)] + [
+            "https://ads.example/promoted"
+        ]
         html = "\n".join(luck.choice([_card, _block])(luck, urls) for _ in range(26))
-        damaged = _mostly(luck, html, None, "", "Access denied", html[: luck.randrange(len(html))], html[:-3], share=0.25)
+        damaged = _mostly(
+            luck, html, None, "", "Access denied", html[: luck.randrange(len(html))], html[:-3], share=0.25
+        )
         pages.append(page(number, damaged, luck.choice(["alder", "new-alder", "birch", "Alder"])))
     return pages + pages[:6]
 
@@ -258,11 +302,14 @@ def _texts(luck: random.Random) -> list[dict]:
 
 
 def _csv_lines(luck: random.Random) -> list[dict]:
-    sound = "portal_a,Lake Side,Alder,2,75000,per_month,,900,3,12,furnished,https://ads.example/1,Lake Side,10.5,70.25,True"
+    sound = "portal_a,Lake Side,Alder,2,75000,per_month,,900,3,12,furnished,ads.example/1,Lake Side,10.5,70.25,True"
     odd_fields = [
-        *["", '""', '"a,b"', '"say ""hi"""', '""""', "back\\", '"7"', " 7", "7 ", "7.0", "7.", ".0", "+7", "-7", "7.5", "75e-1"],
-        *["7.5e1", "70E-1", "1e9", "1e10", "1e19", "0e999999999999", "1e-999999999", "1e999", "9223372036854775807", "."],
-        *["9223372036854775808", "9007199254740993.0", "1.00000000000000000000000001", "NaN", "0x10", "7d", "٧", "FALSE", "t"],
+        *["", '""', '"a,b"', '"say ""hi"""', '""""', "back\\", '"7"', " 7", "7 "],
+        *["7.0", "7.", ".0", "+7", "-7", "7.5", "75e-1"],
+        *["7.5e1", "70E-1", "1e9", "1e10", "1e19"],
+        *["0e999999999999", "1e-999999999", "1e999", "9223372036854775807", "."],
+        *["9223372036854775808", "9007199254740993.0", "1.00000000000000000000000001"],
+        *["NaN", "0x10", "7d", "٧", "FALSE", "t"],
         *['"open', 'stray"', '"a"b', "a,b", "two\nlines"],
     ]
     rows = []
@@ -271,7 +318,9 @@ def _csv_lines(luck: random.Random) -> list[dict]:
         fields[luck.randrange(len(fields))] = luck.choice(odd_fields)
         header = ",".join(LISTING.names)
         line = _mostly(luck, ",".join(fields), None, "", " ", header, header.upper(), "," * 15, sound[9:], share=0.06)
-        rows.append({"line_id": number, "file_name": f"crawl_{number % 3}.csv", "line_no": number // 3 + 1, "line": line})
+        rows.append(
+            {"line_id": number, "file_name": f"crawl_{number % 3}.csv", "line_no": number // 3 + 1, "line": line}
+        )
     long_line = sound.replace("Lake Side", '"' + 'a"",' * 30_000 + '"', 1)
     return [*rows, *rows[:9], {"line_id": 900, "file_name": "long.csv", "line_no": 1, "line": long_line}]
 
@@ -283,7 +332,9 @@ def _elements(luck: random.Random) -> list[dict]:
 
     def member() -> dict | None:
         geometry = _mostly(luck, [_mostly(luck, point(), None) for _ in range(luck.randrange(4))], None)
-        return _mostly(luck, {"type": luck.choice(["way", "way", "node", None]), "geometry": geometry}, None, share=0.05)
+        return _mostly(
+            luck, {"type": luck.choice(["way", "way", "node", None]), "geometry": geometry}, None, share=0.05
+        )
 
     rows = []
     for pos in luck.sample(range(5_000), 700):
@@ -302,7 +353,11 @@ def _elements(luck: random.Random) -> list[dict]:
         }
         tags = _mostly(luck, [pair for pair in tags.items() if luck.random() > 0.1], None, [], share=0.05)
         members = _mostly(luck, [member() for _ in range(luck.randrange(4))], None)
-        rows.append({"pos": pos, "type": luck.choice(["node", "node", "relation", "way"]), "tags": tags, "members": members} | point())
+        rows.append(
+            {
+                "pos": pos, "type": luck.choice(["node", "node", "relation", "way"]), "tags": tags, "members": members
+            } | point()
+        )
     return rows
 
 
@@ -310,7 +365,10 @@ def _wards() -> list[dict]:
     diamond = [[70.0, 9.9375], [70.0625, 10.0], [70.0, 10.0625], [69.9375, 10.0], [70.0, 9.9375]]
     shapes = [
         {"type": "Polygon", "coordinates": [square(70, 10, 1 / 16), square(70 + 1 / 64, 10 + 1 / 64, 1 / 32)]},
-        {"type": "MultiPolygon", "coordinates": [[square(69.9375, 9.9375, 1 / 32)], [square(69.953125, 9.953125, 1 / 32)]]},
+        {
+            "type": "MultiPolygon",
+            "coordinates": [[square(69.9375, 9.9375, 1 / 32)], [square(69.953125, 9.953125, 1 / 32)]],
+        },
         {"coordinates": [[[*corner, 12.5] for corner in diamond]], "type": "Polygon"},
         {"type": "Polygon", "coordinates": [square(-200, -50, 201)]},
         {"type": "Point", "coordinates": [70, 10]},
@@ -319,7 +377,13 @@ def _wards() -> list[dict]:
         {"type": "MultiPolygon", "coordinates": [square(60, 0, 20)]},
         {"coordinates": None},
     ]
-    geometries = [*map(json.dumps, shapes), None, "[1, 2]", '{"type": "Polygon", "coordinates": [[[60, 0], [80', json.dumps(shapes[0])]
+    geometries = [
+        *map(json.dumps, shapes),
+        None,
+        "[1, 2]",
+        '{"type": "Polygon", "coordinates": [[[60, 0], [80',
+        json.dumps(shapes[0]),
+    ]
     names = [f" k/e{NO_BREAK}", "K", "F", "K/", "K/W 2", "", None, "Z", "Q", " ", "N", "k/e", "K/E"]
     return [
         {"ward_id": 10 + number, "city_slug": "alder" if number < 12 else "birch", "name": name, "geometry": geometry}

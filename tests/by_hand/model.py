@@ -59,11 +59,18 @@ class Fit:
         return fit
 
     def score(self, rows: pd.DataFrame) -> pd.Series:
-        return self.intercept + self._design(rows).reindex(columns=self.coefficients.index, fill_value=0.0) @ self.coefficients
+        return self.intercept + self._design(rows).reindex(
+            columns=self.coefficients.index, fill_value=0.0
+        ) @ self.coefficients
 
     def terms(self) -> list[dict]:
         return [
-            {"feature": name, "mean": float(self.means.get(name, 0)), "scale": float(self.scales.get(name, 1)), "coef_log": value}
+            {
+                "feature": name,
+                "mean": float(self.means.get(name, 0)),
+                "scale": float(self.scales.get(name, 1)),
+                "coef_log": value,
+            }
             for name, value in [*self.coefficients.items(), ("intercept", self.intercept)]
         ]
 
@@ -81,12 +88,19 @@ class Study:
         rows = plausible(flats)
         groups = rows.groupby("locality")
         self.localities = pd.DataFrame(
-            {"n_listings": groups.size(), "median_rent": groups.price.median(), "median_rent_per_sqft": groups.rate.median() / 10}
+            {
+                "n_listings": groups.size(),
+                "median_rent": groups.price.median(),
+                "median_rent_per_sqft": groups.rate.median() / 10,
+            }
         )
         cheaper, last = self.localities.median_rent_per_sqft.rank(method="min") - 1, len(self.localities) - 1
-        self.localities["tier"] = np.select([3 * cheaper <= last, 3 * cheaper <= 2 * last], ["budget", "mid"], "premium")
+        self.localities["tier"] = np.select(
+            [3 * cheaper <= last, 3 * cheaper <= 2 * last], ["budget", "mid"], "premium"
+        )
         rows["median_rps_loo"] = pd.Series(
-            {own: rates[rates.index != own].median() / 10 for _, rates in groups.rate for own in rates.index}, dtype=float
+            {own: rates[rates.index != own].median() / 10 for _, rates in groups.rate for own in rates.index},
+            dtype=float,
         )
         sources = {"floor": flats.query("5000 <= price <= 1000000"), "metro_km": rows, "median_rps_loo": rows}
         self.fills = {name: np.nan_to_num(source[name].dropna().median()) for name, source in sources.items()}
@@ -135,7 +149,10 @@ def accuracy(rows: pd.DataFrame, scores: pd.Series | None = None) -> dict[str, f
 
 def records(rows: pd.DataFrame, columns: list[str]) -> list[dict]:
     """Plain Python rows, with None for whatever is missing."""
-    return [{name: None if pd.isna(value) else value for name, value in row.items()} for row in rows[columns].to_dict("records")]
+    return [
+        {name: None if pd.isna(value) else value for name, value in row.items()}
+        for row in rows[columns].to_dict("records")
+    ]
 
 
 def _vectors(places: np.ndarray) -> np.ndarray:

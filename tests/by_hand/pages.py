@@ -34,13 +34,17 @@ def entities(data_dir: str) -> list[dict]:
     for page_id, item in usable:
         name, description, size = (said[text(item, key)] for key in ("name", "description", "floorSize"))
         row = {"page_id": page_id, "url": item["url"]} | description
-        for field, first, second in [("area_sqft", size, description), ("bhk", name, description), ("furnishing", description, name)]:
+        for field, first, second in [
+            ("area_sqft", size, description), ("bhk", name, description), ("furnishing", description, name)
+        ]:
             row[field] = first[field] or second[field]
         for field, key in [("lat", "latitude"), ("lng", "longitude")]:
             row[field] = _number(item.get("geo", {}).get(key) or 0) or None
         if item.get("floorlevel") is not None:
             heights = re.findall("([0-9]+)-stor", (text(item, "description") or "").lower())
-            row |= {"floor": math.trunc(_number(item["floorlevel"])), "total_floors": int(heights[0]) if heights else None}
+            row |= {
+                "floor": math.trunc(_number(item["floorlevel"])), "total_floors": int(heights[0]) if heights else None
+            }
         lines = [text(item.get("address", {}), key) for key in ("streetAddress", "addressLocality")]
         row["locality"] = next(filter(None, lines), "").partition(",")[0].strip(WHITE_SPACE) or None
         last[page_id, row["url"]] = row
@@ -55,7 +59,9 @@ def page_listings(data_dir: str) -> list[dict]:
     rows = {(entity["page_id"], entity["url"]): blank | entity | {"has_entity": True} for entity in entities(data_dir)}
     for card in sql_rows(data_dir, CARDS_SQL):
         stated = {name: value for name, value in card.items() if value or name in ("page_id", "price")}
-        rows[card["page_id"], card["url"]] = rows.get((card["page_id"], card["url"]), blank) | stated | {"has_card": True}
+        rows[card["page_id"], card["url"]] = rows.get(
+            (card["page_id"], card["url"]), blank
+        ) | stated | {"has_card": True}
     for row in rows.values():
         row["city"] = city_of.get(pages[row["page_id"]]["city_slug"])
         row["locality"] = row["locality"] or row["city"]

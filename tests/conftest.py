@@ -16,7 +16,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # The rest only shortens the many tiny jobs of a test run.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

@@ -68,13 +68,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the SQL's columns, types and rows."""
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
-    assert [_kind(field.type) for field in to_arrow_schema(result.schema)] == [_kind(kind) for kind in expected.schema.types]
+    assert [_kind(field.type) for field in to_arrow_schema(result.schema)] == [
+        _kind(kind) for kind in expected.schema.types
+    ]
     assert_same_rows(result, expected.to_pylist())
 
 
 def assert_same_rows(result: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal rows in any order; doubles may differ from the tenth digit on."""
-    result, expected = (sorted(dicts(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (result, expected))
+    result, expected = (
+        sorted(dicts(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (result, expected)
+    )
     for found, wanted in zip(result, expected):
         assert found.keys() == wanted.keys()
         differing = {name: (found[name], wanted[name]) for name in found if not _close(found[name], wanted[name])}

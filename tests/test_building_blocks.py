@@ -17,12 +17,13 @@ from fairlease.operators import joins, ordering, quantiles
 from fairlease.operators.components import FINISH_EDGES_SETTING, connected_components
 from fairlease.plans import maps, maps_sql
 from fairlease.schemas import DOUBLE, LONG, TEXT, record
-from fairlease.sources import scratch
+from fairlease.session import side_by_side
+from fairlease.sources import files, scratch
 from fairlease.sources.batch_table import BatchTable
 from fairlease.sources.tables import InputError, small_table
 from tests.awkward import NO_BREAK, listing, station
 from tests.by_hand.graphs import lowest_connected
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_same_rows, column, write_tables
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, column, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,9 @@ def skewed(spark):
 def test_salted_lookup_equals_a_plain_join(spark, skewed, settings, how):
     settings(NOTHING_IS_SMALL)
     table = spark.range(0, 9_000).selectExpr("int(id div 2) as key", "id as value")
-    assert Counter(joins.lookup(skewed, table, ["key"], how).collect()) == Counter(skewed.join(table, "key", how).collect())
+    assert Counter(joins.lookup(skewed, table, ["key"], how).collect()) == Counter(
+        skewed.join(table, "key", how).collect()
+    )
 
 
 def test_salted_lookup_spreads_hot_keys(spark, skewed, settings):
@@ -59,13 +62,24 @@ def test_medians_equal_those_of_the_sorted_values(spark):
     assert dict(found.collect()) == {size: statistics.median(values) for size, values in groups.items()}
 
 
+@pytest.mark.parametrize("keys", [[], ["size"]])
+def test_median_of_values_that_are_all_different_stays_exact(spark, settings, keys):
+    settings(NOTHING_IS_SMALL)
+    luck = np.random.default_rng(1)
+    groups = {size: luck.normal(size=size).tolist() for size in (1, 2, 3, 4, 30_000, 100_001, 250_000)}
+    rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
+    found = quantiles.unbounded_median(small_table(spark, rows, record(size=LONG, x=DOUBLE)), keys, "x")
+    expected = groups.values() if keys else [[value for values in groups.values() for value in values]]
+    assert sorted(row.x for row in found.collect()) == sorted(map(statistics.median, expected))
+
+
 def test_numbering_and_totals_run_on_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(5_000).selectExpr("id", "id % 3 as rate", "id % 7 as amount")
     expected = sorted(range(5_000), key=lambda number: (-(number % 3), number))
     numbered = ordering.with_row_number(rows, [F.desc("rate"), "id"], "number")
     assert [(row.number, row.id) for row in numbered.orderBy("number").collect()] == list(enumerate(expected, start=1))
-    totalled = ordering.with_running_total(rows, ["id"], "amount", "so_far")
+    totalled = ordering.with_running_total(rows, "id", "amount", "so_far")
     assert column(totalled, "so_far", "id") == list(accumulate(number % 7 for number in range(5_000)))
 
 
@@ -78,7 +92,9 @@ def test_components_of_chains_hubs_and_tangles(spark, settings, finish_edges):
     tangle = [(-luck.randrange(1, 900), -luck.randrange(900, 1_800)) for _ in range(800)]
     edges = chain + hub + tangle + chain[:9]
     found = connected_components(small_table(spark, [*edges, (9_999, 9_999)], record(a=LONG, b=LONG))).collect()
-    assert sorted(map(tuple, found)) == sorted(lowest_connected({node for edge in edges for node in edge}, edges).items())
+    assert sorted(map(tuple, found)) == sorted(
+        lowest_connected({node for edge in edges for node in edge}, edges).items()
+    )
 
 
 @pytest.mark.parametrize("changes", [{}, NOTHING_IS_SMALL], ids=["in tasks", "with joins"])
@@ -99,11 +115,17 @@ def test_nearest_station_all_over_the_globe(spark, tmp_path, settings, changes):
 def test_whole_number_division_rounds_exactly(spark):
     pairs = [(total, count) for total in [*range(-13, 14), 2**61 + 1] for count in range(1, 7)]
     results = small_table(spark, pairs, record(a=LONG, b=LONG)).select(
-        "a", "b", numbers.divide_half_even("abs(a)", "b"), numbers.divide_half_away("a", "b"), numbers.divide_down("a", "b")
+        "a",
+        "b",
+        numbers.divide_half_even("abs(a)", "b"),
+        numbers.divide_half_away("a", "b"),
+        numbers.divide_down("a", "b"),
     )
     for total, count, to_even, away, down in results.collect():
         exact = Fraction(total, count)
-        assert (to_even, away, down) == (round(abs(exact)), floor(abs(exact) + Fraction(1, 2)) * (-1) ** (total < 0), floor(exact))
+        assert (to_even, away, down) == (
+            round(abs(exact)), floor(abs(exact) + Fraction(1, 2)) * (-1) ** (total < 0), floor(exact)
+        )
 
 
 def test_place_names_are_cased_as_python_does(spark):
@@ -115,7 +137,9 @@ def test_place_names_are_cased_as_python_does(spark):
 
 def test_batch_table_ignores_unfinished_batches_and_compacts(spark, tmp_path):
     schema = record(key=LONG, n=LONG)
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2)
+    table = BatchTable(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2
+    )
     one = small_table(spark, [(1, 1)], schema)
     assert table.read().collect() == []
     small_table(spark, [(1, 100)], schema).write.parquet(f"{tmp_path}/1-batch")
@@ -131,6 +155,17 @@ def test_intermediate_tables_go_to_the_named_shared_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return scratch.materialize(spark.range(3).coalesce(1), "numbers").inputFiles()[0]
+
+    outside = stored_file()
+    with scratch.scratch_scope(spark):
+        inside = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(files.exists(spark, file) for file in inside)
+    assert [files.exists(spark, file) for file in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -26,7 +26,9 @@ def split_fields(line: str) -> list[str] | None:
             fields.append(open_field)
             open_field = None
     quoted = [field for field in fields if '"' in field]
-    if open_field is not None or any(field[0] + field[-1] != '""' or '"' in field[1:-1].replace('""', "") for field in quoted):
+    if open_field is not None or any(
+        field[0] + field[-1] != '""' or '"' in field[1:-1].replace('""', "") for field in quoted
+    ):
         return None
     return [field[1:-1].replace('""', '"') if '"' in field else field for field in fields]
 
@@ -51,7 +53,9 @@ def parse_by_hand(line: str) -> dict:
     if fields is None or len(fields) != len(LISTING):
         return dict.fromkeys(LISTING.names) | {"status": "malformed"}
     try:
-        return {column.name: convert(field, column.dataType) for field, column in zip(fields, LISTING)} | {"status": "ok"}
+        return {
+            column.name: convert(field, column.dataType) for field, column in zip(fields, LISTING)
+        } | {"status": "ok"}
     except ValueError:
         return dict.fromkeys(LISTING.names) | {"status": "bad_value"}
 

@@ -21,7 +21,9 @@ def clean(data_dir):
 
 def within_one_percent_of_rank(estimate: float, values: pd.Series, share: float) -> bool:
     ordered, count = sorted(values), len(values)
-    return ordered[max(math.floor((share - 0.01) * count), 1) - 1] <= estimate <= ordered[math.ceil((share + 0.01) * count) - 1]
+    return ordered[max(math.floor((share - 0.01) * count), 1) - 1] <= estimate <= ordered[
+        math.ceil((share + 0.01) * count) - 1
+    ]
 
 
 def test_sketched_locality_medians(spark, data_dir, clean):
@@ -42,7 +44,10 @@ def test_sketched_quartiles(spark, data_dir, clean):
     for group, prices in clean.groupby(["city", "bhk"]).price:
         row = found[group]
         assert (row.n, row.min_rent, row.max_rent) == (len(prices), prices.min(), prices.max())
-        assert all(within_one_percent_of_rank(value, prices, share) for value, share in [(row.q1, 0.25), (row.median_rent, 0.5), (row.q3, 0.75)])
+        assert all(
+            within_one_percent_of_rank(value, prices, share)
+            for value, share in [(row.q1, 0.25), (row.median_rent, 0.5), (row.q3, 0.75)]
+        )
 
 
 def test_sketched_distinct_counts(spark, data_dir):
@@ -51,7 +56,9 @@ def test_sketched_distinct_counts(spark, data_dir):
     assert found.keys() == exact.keys()
     for group, counts in exact.items():
         assert found[group].n_rows == counts["n_rows"]
-        assert all(found[group][name] == pytest.approx(counts[name], rel=0.05, abs=2) for name in ("n_urls", "n_localities"))
+        assert all(
+            found[group][name] == pytest.approx(counts[name], rel=0.05, abs=2) for name in ("n_urls", "n_localities")
+        )
 
 
 def test_seeing_values_again_never_moves_a_distinct_count(spark):
@@ -68,13 +75,17 @@ def test_sample_is_fair_to_every_tier(spark, data_dir):
     points = run_sql(data_dir, market_sql.RENT_AREA_POINTS_SQL).to_pandas().fillna({"tier": "unknown"})
     sample = market.sample_scatter_points(spark, data_dir).toPandas()
     assert set(sample.tier) == set(points.tier)
-    assert len(sample.merge(points, on=["listing_id", "tier", "area_sqft", "price"])) == sample.listing_id.nunique() == len(sample)
+    assert len(
+        sample.merge(points, on=["listing_id", "tier", "area_sqft", "price"])
+    ) == sample.listing_id.nunique() == len(sample)
     for tier, drawn in sample.groupby("tier"):
         whole = points[points.tier == tier]
         assert list(drawn.sort_values("listing_id").sample_no) == list(range(1, min(len(whole), 1_000) + 1))
         assert set(drawn.weight) == {len(whole) / len(drawn)}
         for name in ("price", "listing_id"):
-            shares = [np.searchsorted(np.sort(rows[name]), whole[name], side="right") / len(rows) for rows in (drawn, whole)]
+            shares = [
+                np.searchsorted(np.sort(rows[name]), whole[name], side="right") / len(rows) for rows in (drawn, whole)
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.08
 
 
@@ -99,7 +110,9 @@ def test_folds_are_even_and_shuffled(spark, data_dir, clean):
 def test_learning_curve_rises_to_the_accuracy_of_a_leak_free_fold(spark, typical_dir):
     curve = model.learning_curve(spark, typical_dir).toPandas()
     assert list(curve.share) == [0.01, 0.03, 0.1, 0.3, 1.0]
-    assert all(curve[name].is_monotonic_increasing for name in ("n_train", "listings_per_locality", "known_locality_share"))
+    assert all(
+        curve[name].is_monotonic_increasing for name in ("n_train", "listings_per_locality", "known_locality_share")
+    )
     assert curve.n_held_out.nunique() == 1
     assert curve.held_out_r2.iloc[0] < curve.held_out_r2.iloc[-1]
 
@@ -108,4 +121,6 @@ def test_learning_curve_rises_to_the_accuracy_of_a_leak_free_fold(spark, typical
     study = Study(raw[fold > 0], station_places(typical_dir))
     expected = accuracy(study.price(tidy(raw[fold == 0], study.stations)))
     last = curve.iloc[-1]
-    assert (last.n_train, last.held_out_r2, last.mae_rupees, last.rmse_rupees) == pytest.approx((len(study.rows), *expected.values()))
+    assert (last.n_train, last.held_out_r2, last.mae_rupees, last.rmse_rupees) == pytest.approx(
+        (len(study.rows), *expected.values())
+    )

@@ -56,7 +56,9 @@ def test_amenities_tell_denial_from_silence(spark):
         "The building is 13 years old. Two lifts serve the wing. No balcony.": (13, True, False, None, None),
         "Built about 16 years ago. Sit-out and stilt car park.": (16, None, True, "covered", True),
         "No lift in the building. Parking is on the street only.": (None, False, None, "street", False),
-        "Elevator and power backup. The balcony faces a yard. Off-street parking.": (None, True, True, "unspecified", True),
+        "Elevator and power backup. The balcony faces a yard. Off-street parking.": (
+            None, True, True, "unspecified", True
+        ),
         "Newly built, without a lift or balcony; no covered parking": (0, False, False, "none", False),
         "Lift: no. Parking not available. Property age: 4": (4, False, None, "none", False),
         "A 2.5-year-old tower. No pets. Lift to all floors.": (2, True, None, None, None),
@@ -78,7 +80,9 @@ def test_items_equal_those_of_a_json_parser(spark, data_dir):
     assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
         item = expected[row[:3]]
-        assert (row.url, row.name, json.loads(row.item_json)) == (by_hand.text(item, "url"), by_hand.text(item, "name"), item)
+        assert (row.url, row.name, json.loads(row.item_json)) == (
+            by_hand.text(item, "url"), by_hand.text(item, "name"), item
+        )
 
 
 @pytest.mark.parametrize(
@@ -105,7 +109,9 @@ def test_crawl_progress_counts_each_url_on_its_first_page(spark, data_dir):
 
 
 def test_merging_a_crawl_adds_only_unknown_urls(spark, data_dir):
-    stored = sql_rows(data_dir, f"SELECT 'stored' AS origin, * EXCLUDE n_seen FROM ({duplicates_sql.FIRST_SIGHTINGS_SQL})")
+    stored = sql_rows(
+        data_dir, f"SELECT 'stored' AS origin, * EXCLUDE n_seen FROM ({duplicates_sql.FIRST_SIGHTINGS_SQL})"
+    )
     known = {row["url"] for row in stored}
     added = [
         {"origin": "crawl", "listing_id": None} | {name: row[name] for name in LISTING.names}
@@ -140,7 +146,9 @@ def test_extraction_job_writes_replaces_and_reports(spark, tmp_path):
         return [row.price for row in read_csv(spark, f"{tmp_path}/out/city_slug={slug}", LISTING).collect()]
 
     report = run("10000")
-    assert [tuple(row) for row in report.prices.collect()] == [(slug, 1, 10_000, 10_000, 10_000) for slug in ("alder", "birch")]
+    assert [tuple(row) for row in report.prices.collect()] == [
+        (slug, 1, 10_000, 10_000, 10_000) for slug in ("alder", "birch")
+    ]
     assert [tuple(row) for row in report.bedrooms.collect()] == [("alder", "2", 1), ("birch", "?", 1)]
     assert not (tmp_path / "out/city_slug=cedar").exists()
     (file,) = (tmp_path / "out/city_slug=alder").glob("*.csv")
@@ -150,6 +158,8 @@ def test_extraction_job_writes_replaces_and_reports(spark, tmp_path):
     assert (prices("alder"), prices("birch")) == ([10_000], [20_000])
     run("30000")
     assert (prices("alder"), prices("birch")) == ([30_000], [30_000])
+    run("unpriced", "birch")
+    assert (prices("alder"), list((tmp_path / "out/city_slug=birch").glob("*.csv"))) == ([30_000], [])
 
 
 def test_card_and_entity_complete_each_other(spark):
@@ -162,7 +172,9 @@ def test_card_and_entity_complete_each_other(spark):
         "geo": {"latitude": "19.10", "longitude": 72.85},
     }
     html = card(url="a", price="72000", unittype="0 BHK", area="1,050 Sq.Ft.") + block(item) + block("{broken")
-    (row,) = extraction.extract_listings(frame(spark, "listing_pages", [page(1, html)]), frame(spark, "cities", CITIES)).collect()
+    (row,) = extraction.extract_listings(
+        frame(spark, "listing_pages", [page(1, html)]), frame(spark, "cities", CITIES)
+    ).collect()
     assert (row.locality, row.bhk, row.price, row.area_sqft) == ("Alder", 2, 72_000, 1_050.0)
     assert (row.floor, row.total_floors, row.lat, row.lng, row.location_exact) == (7.0, 20, 19.1, 72.85, True)
 
@@ -181,7 +193,9 @@ def test_hostile_pages_are_read_in_linear_time(spark):
 
 
 def test_saved_html_files_become_the_page_table(spark, tmp_path):
-    for name, content in {"birch/page-1.html": b"b1", "alder/page-10.html": b"a10 \xff", "alder/page-2.html": "₹".encode()}.items():
+    for name, content in {
+        "birch/page-1.html": b"b1", "alder/page-10.html": b"a10 \xff", "alder/page-2.html": "₹".encode()
+    }.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     (tmp_path / "alder/notes.txt").write_text("not a page")

@@ -37,7 +37,11 @@ def polygons_of(geometry: str | None) -> list:
     try:
         shape = json.loads(geometry)
         polygons = {"Polygon": [shape["coordinates"]], "MultiPolygon": shape["coordinates"]}[shape["type"]]
-        return [[[(Fraction(spot[0]), Fraction(spot[1])) for spot in ring] for ring in polygon] for polygon in polygons if polygon]
+        return [
+            [[(Fraction(spot[0]), Fraction(spot[1])) for spot in ring] for ring in polygon]
+            for polygon in polygons
+            if polygon
+        ]
     except (TypeError, ValueError, LookupError):
         return []
 
@@ -74,7 +78,11 @@ def flood_risk_by_hand(data_dir: str) -> list[dict]:
             if all(side_of(hole, Fraction(x), Fraction(y)) != "inside" for hole in holes)
         )
         ward = next(containing, {})
-        placed.append({"listing_id": flat["listing_id"]} | {name: ward.get(name) for name in ("ward_id", "ward_label", "flood_risk")})
+        placed.append(
+            {"listing_id": flat["listing_id"]} | {
+                name: ward.get(name) for name in ("ward_id", "ward_label", "flood_risk")
+            }
+        )
     return placed
 
 
@@ -88,8 +96,20 @@ def test_wards_too_large_to_broadcast_give_the_same_places(spark, awkward_dir, s
 
 
 def test_borders_are_inside_and_holes_are_not(spark):
-    ring_ward = {"ward_id": 1, "geometry": json.dumps({"type": "Polygon", "coordinates": [square(0, 0, 4), square(1, 1, 2)]})}
-    places = {(0, 0): 1, (4, 2): 1, (0.5, 1): 1, (1, 2): 1, (3, 3): 1, (2, 2): None, (-1, 4): None, (2, 4.01): None, (2, None): None}
+    ring_ward = {
+        "ward_id": 1, "geometry": json.dumps({"type": "Polygon", "coordinates": [square(0, 0, 4), square(1, 1, 2)]})
+    }
+    places = {
+        (0, 0): 1,
+        (4, 2): 1,
+        (0.5, 1): 1,
+        (1, 2): 1,
+        (3, 3): 1,
+        (2, 2): None,
+        (-1, 4): None,
+        (2, 4.01): None,
+        (2, None): None,
+    }
     points = frame(spark, "raw_listings", [listing(number, lng=x, lat=y) for number, (x, y) in enumerate(places)])
     assert column(wards.with_ward(points, frame(spark, "wards", [ring_ward])), "ward_id") == list(places.values())
 
@@ -137,7 +157,10 @@ def test_ward_job_writes_geometry_untouched_and_reports_levels(spark, sample_dir
     given = sql_rows(sample_dir, f"{maps_sql.ANNOTATED_WARDS_SQL} ORDER BY ward_id")
     assert documents(tmp_path).keys() == {ward["city_slug"] for ward in given}
     for slug, (collection,) in documents(tmp_path).items():
-        assert [feature["properties"] | {"city_slug": slug, "geometry": feature["geometry"]} for feature in collection["features"]] == [
+        assert [
+            feature["properties"] | {"city_slug": slug, "geometry": feature["geometry"]}
+            for feature in collection["features"]
+        ] == [
             ward | {"geometry": json.loads(ward["geometry"] or "null")} for ward in given if ward["city_slug"] == slug
         ]
 
@@ -158,17 +181,30 @@ def test_files_named_after_their_city_are_read(spark, tmp_path):
 
 def test_responses_keep_their_order_and_get_positions(spark, tmp_path):
     track = [{"lat": 2.0, "lon": 1.0}, {"lat": 1.0, "lon": 2.0}]
-    relation = {"type": "relation", "id": 9, "tags": {"name:en": "Red", "a.b": "c"}, "members": [{"type": "way", "geometry": track}]}
+    relation = {
+        "type": "relation",
+        "id": 9,
+        "tags": {"name:en": "Red", "a.b": "c"},
+        "members": [{"type": "way", "geometry": track}],
+    }
     (tmp_path / "b.json").write_text(json.dumps({"version": 0.6, "elements": [{"type": "way"}]}))
-    (tmp_path / "a.json").write_text(json.dumps({"elements": [{"type": "node", "lat": 1, "lon": "NaN"}, relation]}, indent=1))
-    node, route, way = map_files.number_elements(map_files.read_map_responses(spark, str(tmp_path))).orderBy("pos").collect()
+    (tmp_path / "a.json").write_text(
+        json.dumps({"elements": [{"type": "node", "lat": 1, "lon": "NaN"}, relation]}, indent=1)
+    )
+    node, route, way = map_files.number_elements(
+        map_files.read_map_responses(spark, str(tmp_path))
+    ).orderBy("pos").collect()
     assert [(row.pos, row.type) for row in (node, route, way)] == [(1, "node"), (2, "relation"), (3, "way")]
     assert (node.lat, node.lon) == (1.0, None)
     assert (route.tags, route.asDict(recursive=True)["members"]) == (relation["tags"], relation["members"])
 
 
 def test_ward_files_may_mix_kinds_of_geometry(spark, tmp_path):
-    shapes = [{"type": "Polygon", "coordinates": [square(0.1, 0, 4)]}, {"coordinates": [[square(1, 1, 2)]], "type": "MultiPolygon"}, None]
+    shapes = [
+        {"type": "Polygon", "coordinates": [square(0.1, 0, 4)]},
+        {"coordinates": [[square(1, 1, 2)]], "type": "MultiPolygon"},
+        None,
+    ]
     features = [{"geometry": shape, "properties": {"name": name}} for shape, name in zip(shapes, ["é ", "", None])]
     (tmp_path / "alder.geojson").write_text(json.dumps({"features": features}, indent=1, ensure_ascii=False))
     found = map_files.read_wards(spark, str(tmp_path)).orderBy("feature_no").collect()

@@ -30,7 +30,11 @@ def test_planted_copies_on_other_portals_are_found(spark):
             pin = {"lat": lat + luck.uniform(-25, 25) * METRE, "lng": lng + luck.uniform(-25, 25) * METRE}
             size = {"area_sqft": area * luck.uniform(0.985, 1.015), "price": round(price * luck.uniform(0.95, 1.05))}
             truth[len(rows)] = flat
-            rows.append(listing(len(rows), source=source, floor=floor, locality=luck.choice(["Lake Side", "Lakesde"]), **pin, **size))
+            rows.append(
+                listing(
+                    len(rows), source=source, floor=floor, locality=luck.choice(["Lake Side", "Lakesde"]), **pin, **size
+                )
+            )
     matched = matching.match_flats(frame(spark, "raw_listings", rows))
     found, planted = pairs_within(dict(matched.select("listing_id", "flat_id").collect())), pairs_within(truth)
     assert planted <= found
@@ -57,7 +61,9 @@ def test_no_pair_within_the_tolerance_is_missed_in_a_crowd(spark):
         if abs(math.log(one["price"] / other["price"])) <= math.log(1.15)
     ]
     expected = pairs_within(lowest_connected(range(500), close))
-    found = pairs_within(dict(matching.match_flats(frame(spark, "raw_listings", rows)).select("listing_id", "flat_id").collect()))
+    found = pairs_within(
+        dict(matching.match_flats(frame(spark, "raw_listings", rows)).select("listing_id", "flat_id").collect())
+    )
     assert expected <= found
     assert len(expected) / len(found) > 0.9
 
@@ -79,7 +85,9 @@ def test_what_links_sightings_and_what_does_not(spark):
     assert matched.where("listing_id = 3").first()[-4:] == (3, 2, 50_000, 54_000)
 
 
-@pytest.mark.parametrize(("cluster", "size"), [(matching.same_flat_clusters, "cluster_size"), (matching.match_flats, "n_sightings")])
+@pytest.mark.parametrize(
+    ("cluster", "size"), [(matching.same_flat_clusters, "cluster_size"), (matching.match_flats, "n_sightings")]
+)
 def test_a_third_of_all_rows_may_be_copies_of_one_flat(spark, cluster, size):
     one = frame(spark, "raw_listings", [listing(0)]).drop("listing_id", "url", "lat")
     rows = one.selectExpr("*", "explode(sequence(0L, 149999)) as listing_id").selectExpr(
@@ -90,7 +98,9 @@ def test_a_third_of_all_rows_may_be_copies_of_one_flat(spark, cluster, size):
 
 def test_matching_keeps_every_row_and_ignores_the_plan(spark, data_dir, settings):
     matched = duplicates.match_flats_across_sources(spark, data_dir)
-    assert_matches_sql(matched.select("listing_id", "source", "price"), data_dir, "SELECT listing_id, source, price FROM raw_listings")
+    assert_matches_sql(
+        matched.select("listing_id", "source", "price"), data_dir, "SELECT listing_id, source, price FROM raw_listings"
+    )
     settings(NOTHING_IS_SMALL)
     assert_same_rows(duplicates.match_flats_across_sources(spark, data_dir), matched)
 
@@ -121,7 +131,9 @@ def test_spellings_merge_but_sister_localities_do_not(spark):
     rows = [listing(number, locality=name.lower(), lat=lat) for number, (name, lat) in enumerate(sightings)]
     rows += [listing(900, locality=None), listing(901, locality="Marnpur West", city="Birch")]
     merged = spellings.merge_spellings(frame(spark, "raw_listings", rows)).collect()
-    assert {row.locality: (row.n_listings, row.canonical_locality, row.rule) for row in merged if row.city == "Alder"} == {
+    assert {
+        row.locality: (row.n_listings, row.canonical_locality, row.rule) for row in merged if row.city == "Alder"
+    } == {
         name: (count, canonical, rule) for name, (count, _, canonical, rule) in names.items()
     }
     assert [row.rule for row in merged if row.city == "Birch"] == ["kept"]

@@ -44,8 +44,12 @@ def assert_equals_frame(result, expected: pd.DataFrame):
 
 def map_cells(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.query("abs(lat) <= 90 and abs(lng) <= 180")
-    rows = rows.assign(cell_lat=np.floor(rows.lat * 100).astype(int), cell_lng=np.floor(rows.lng * 100).astype(int), n=1)
-    rows = rows.assign(n_above=rows.pricing_flag == ABOVE, n_below=rows.pricing_flag == BELOW, n_in_line=rows.pricing_flag == IN_LINE)
+    rows = rows.assign(
+        cell_lat=np.floor(rows.lat * 100).astype(int), cell_lng=np.floor(rows.lng * 100).astype(int), n=1
+    )
+    rows = rows.assign(
+        n_above=rows.pricing_flag == ABOVE, n_below=rows.pricing_flag == BELOW, n_in_line=rows.pricing_flag == IN_LINE
+    )
     cells = rows.groupby(["cell_lat", "cell_lng"])[["n", "n_above", "n_below", "n_in_line", "abs_pct_error"]].sum()
     return cells.assign(avg_abs_pct_error=cells.abs_pct_error / cells.n)
 
@@ -54,7 +58,9 @@ def test_trained_model_is_the_smallest_least_squares_fit(spark, data_dir, study)
     terms = dicts(model.train_rent_model(spark, data_dir))
     assert_same_rows(terms, Fit.of(study.rows).terms())
     for category in ("tier_", "furnishing_"):
-        assert sum(term["coef_log"] for term in terms if term["feature"].startswith(category)) == pytest.approx(0, abs=1e-12)
+        assert sum(
+            term["coef_log"] for term in terms if term["feature"].startswith(category)
+        ) == pytest.approx(0, abs=1e-12)
 
 
 def test_every_city_gets_the_model_of_its_own_rows(spark, data_dir):
@@ -96,7 +102,9 @@ def test_paths_for_large_data_give_the_same_predictions(spark, data_dir, predict
 
 def test_pricing_decisions(spark, data_dir, predictions):
     half_hundredths = np.rint(predictions.metro_km * 200)
-    assert_equals_frame(pricing.pricing_decisions(spark, data_dir), predictions.assign(metro_km=np.rint(half_hundredths / 2) / 100))
+    assert_equals_frame(
+        pricing.pricing_decisions(spark, data_dir), predictions.assign(metro_km=np.rint(half_hundredths / 2) / 100)
+    )
 
 
 def test_trust_chart_has_every_listing_and_one_axis(spark, data_dir, predictions):
@@ -108,7 +116,10 @@ def test_trust_chart_has_every_listing_and_one_axis(spark, data_dir, predictions
 def test_fold_metrics(spark, data_dir, predictions):
     each = pd.DataFrame([{"fold": fold, "n": len(rows)} | accuracy(rows) for fold, rows in predictions.groupby("fold")])
     spreads = {"r2_std": each.r2.std(ddof=0), "mae_std": each.mae_rupees.std(ddof=0)}
-    assert_equals_frame(model.fold_metrics(spark, data_dir), each.assign(r2_mean=each.r2.mean(), mae_mean=each.mae_rupees.mean(), **spreads))
+    assert_equals_frame(
+        model.fold_metrics(spark, data_dir),
+        each.assign(r2_mean=each.r2.mean(), mae_mean=each.mae_rupees.mean(), **spreads),
+    )
 
 
 def test_pooled_metrics_of_every_feature_set(spark, data_dir, study, folds):
@@ -117,7 +128,9 @@ def test_pooled_metrics_of_every_feature_set(spark, data_dir, study, folds):
         rows = study.out_of_fold(folds, numeric)
         spread = statistics.pstdev(accuracy(fold)["r2"] for _, fold in rows.groupby("fold"))
         in_sample = accuracy(rows, Fit.of(rows, numeric).score(rows))["r2"]
-        figures.append({"spec": spec, "n_listings": len(rows), "in_sample_r2": in_sample, "cv_r2_std": spread} | accuracy(rows))
+        figures.append(
+            {"spec": spec, "n_listings": len(rows), "in_sample_r2": in_sample, "cv_r2_std": spread} | accuracy(rows)
+        )
     expected = pd.DataFrame(figures).rename(columns={"r2": "oof_r2"}).eval("overfit_gap = in_sample_r2 - oof_r2")
     assert_equals_frame(model.compare_feature_sets(spark, data_dir), expected)
     assert_equals_frame(model.model_metrics(spark, data_dir), expected.query("spec == 'final'"))
@@ -137,12 +150,18 @@ def test_headline_figures(spark, data_dir, study, predictions):
     }
     assert dict(model.kpi_table(spark, data_dir).collect()) == expected
     tiles = pricing.dashboard_tiles(spark, data_dir).collect()
-    assert [tile.value for tile in tiles] == [expected[name] for name in ("cv_r2", "mae_rupees", "n_listings", "n_solo")]
-    assert (tiles[1].headline, tiles[2].caption) == (f"Rs {expected['mae_rupees']:,}", f"{len(study.localities)} localities")
+    assert [tile.value for tile in tiles] == [
+        expected[name] for name in ("cv_r2", "mae_rupees", "n_listings", "n_solo")
+    ]
+    assert (tiles[1].headline, tiles[2].caption) == (
+        f"Rs {expected['mae_rupees']:,}", f"{len(study.localities)} localities"
+    )
 
 
 def test_worst_predictions(spark, data_dir, predictions):
-    misses = predictions.assign(predicted_rent=predictions.estimate, abs_error=abs(predictions.price - predictions.estimate))
+    misses = predictions.assign(
+        predicted_rent=predictions.estimate, abs_error=abs(predictions.price - predictions.estimate)
+    )
     worst = misses.sort_values(["abs_error", "listing_id"], ascending=[False, True])[:5].assign(place=range(1, 6))
     assert_equals_frame(pricing.worst_predictions(spark, data_dir), worst)
 
@@ -156,7 +175,10 @@ def test_error_by_segment(spark, data_dir, predictions):
     sizes = predictions.n_listings.map(lambda n: ["none", "solo", "thin", "thin", "thin", "solid"][min(n, 5)])
     segments = predictions.assign(locality_size=sizes, miss=predictions.error.abs()).groupby(["bhk", "locality_size"])
     expected = segments.agg(
-        n=("miss", "size"), mae_rupees=("miss", "mean"), mean_error=("error", "mean"), median_abs_pct_error=("abs_pct_error", "median")
+        n=("miss", "size"),
+        mae_rupees=("miss", "mean"),
+        mean_error=("error", "mean"),
+        median_abs_pct_error=("abs_pct_error", "median"),
     )
     assert_equals_frame(pricing.error_by_segment(spark, data_dir), expected.reset_index())
 
@@ -166,7 +188,9 @@ def test_mispricing_map(spark, data_dir, predictions):
 
 
 def test_hotspots_are_the_connected_cells_of_one_leaning(spark, data_dir, study):
-    cells = map_cells(judged(study.rows.assign(predicted_log=Fit.of(study.rows).score(study.rows)))).query("n_above != n_below")
+    cells = map_cells(
+        judged(study.rows.assign(predicted_log=Fit.of(study.rows).score(study.rows)))
+    ).query("n_above != n_below")
     leaning = dict(zip(cells.index, np.where(cells.n_above > cells.n_below, "above", "below").tolist()))
     steps = [((lat, lng), (lat + north, lng + east)) for lat, lng in leaning for north, east in [(0, 1), (1, 0)]]
     first = lowest_connected(leaning, [step for step in steps if leaning[step[0]] == leaning.get(step[1])])
@@ -182,7 +206,8 @@ def test_leak_free_predictions_learn_everything_from_the_other_folds(spark, data
     raw = table(data_dir, "raw_listings")
     raw = raw.assign(fold=raw.listing_id.map(folds)).dropna(subset="fold").astype({"fold": int})
     priced = pd.concat(
-        Study(raw[raw.fold != fold], study.stations).price(tidy(held_out, study.stations)) for fold, held_out in raw.groupby("fold")
+        Study(raw[raw.fold != fold], study.stations).price(tidy(held_out, study.stations))
+        for fold, held_out in raw.groupby("fold")
     )
     assert_equals_frame(model.leak_free_predictions(spark, data_dir), priced.assign(predicted_rent=priced.estimate))
 

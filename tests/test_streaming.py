@@ -1,7 +1,9 @@
 """The streaming jobs end with the batch answer, however the feed is cut up and wherever they are stopped."""
 
 import logging
+import os
 import random
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -25,7 +27,9 @@ def deliver(folder: Path, table: str, *batches: list[dict]) -> Feed:
     """Add one file per batch to the feed in the folder."""
     (folder / "feed").mkdir(exist_ok=True)
     for rows in batches:
-        write_rows(folder / "feed" / f"{len(list((folder / 'feed').iterdir()))}.parquet", table, rows)
+        number = len(list((folder / "feed").iterdir()))
+        write_rows(folder / f"feed/{number}.parquet", table, rows)
+        os.utime(folder / f"feed/{number}.parquet", (time.time() + number,) * 2)
     return Feed(f"{folder}/feed", files_per_batch=1)
 
 
@@ -35,24 +39,28 @@ def deliver_shuffled(folder: Path, data_dir: str, table: str, repeat_first: bool
     return deliver(folder, table, rows[::3], rows[1::3], [], rows[2::3], *[rows[::3]] * repeat_first)
 
 
-@pytest.fixture(params=["before its mark", "after its mark"])
-def interrupted(request, monkeypatch):
-    """A function that runs a job until it dies while committing its second batch, then runs it to the end."""
+@pytest.fixture
+def interrupted(monkeypatch):
+    """A function that runs a job to its end, killing it just before one batch is marked and just after another."""
     write_note = files.write_note
 
-    def dying(spark, path, text=""):
-        doomed = "/_finished/1-" in path
-        if not doomed or request.param == "after its mark":
-            write_note(spark, path, text)
-        if doomed:
-            raise OSError("stopped on purpose")
+    def dying_at(batch_id: int, after_marking: bool):
+        def write_or_die(spark, path, text=""):
+            doomed = f"/_finished/{batch_id}-" in path
+            if after_marking or not doomed:
+                write_note(spark, path, text)
+            if doomed:
+                raise OSError("stopped on purpose")
+
+        return write_or_die
 
     def run(start):
-        monkeypatch.setattr(files, "write_note", dying)
-        first = start()
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            first.wait()
-        first.read().collect()
+        for fate in (dying_at(1, after_marking=False), dying_at(3, after_marking=True)):
+            monkeypatch.setattr(files, "write_note", fate)
+            stopped = start()
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                stopped.wait()
+            stopped.read().collect()
         monkeypatch.undo()
         return start().wait()
 
@@ -78,7 +86,9 @@ def test_a_late_earlier_page_replaces_the_listing_without_counting_as_new(spark,
 
 
 def test_triage_judges_every_page_once(spark, awkward_dir, tmp_path, interrupted):
-    feed, model_dir = deliver_shuffled(tmp_path, awkward_dir, "listing_pages", repeat_first=True), model_folder(spark, awkward_dir)
+    feed, model_dir = deliver_shuffled(
+        tmp_path, awkward_dir, "listing_pages", repeat_first=True
+    ), model_folder(spark, awkward_dir)
     table = interrupted(lambda: pages.triage(spark, feed, awkward_dir, model_dir, f"{tmp_path}/out"))
     study = Study.of(awkward_dir)
     priced = study.price(plausible(tidy(pd.DataFrame(pages_by_hand.page_listings(awkward_dir)), study.stations)))
@@ -96,8 +106,8 @@ def test_deduplicated_feed_equals_the_first_sightings(spark, awkward_dir, tmp_pa
 def test_every_row_of_the_feed_is_cleaned_or_quarantined_once(spark, awkward_dir, tmp_path, interrupted):
     feed = deliver_shuffled(tmp_path, awkward_dir, "raw_listings")
     table = interrupted(lambda: listings.clean(spark, feed, awkward_dir, f"{tmp_path}/out"))
-    unfilled = f"SELECT * REPLACE (if(floor_missing = 1, NULL, floor) AS floor) FROM ({cleaning_sql.CLEAN_LISTINGS_SQL})"
-    assert_matches_sql(table, awkward_dir, unfilled)
+    unfilled = "* REPLACE (if(floor_missing = 1, NULL, floor) AS floor)"
+    assert_matches_sql(table, awkward_dir, f"SELECT {unfilled} FROM ({cleaning_sql.CLEAN_LISTINGS_SQL})")
     _, quarantine = listings.cleaned_tables(spark, f"{tmp_path}/out")
     rejected = quarantine.read().select("listing_id", "reason", "url", "price", "area_sqft", "rent_per_sqft")
     assert_matches_sql(rejected, awkward_dir, cleaning_sql.REJECTED_LISTINGS_SQL)
@@ -112,19 +122,25 @@ def test_refreshed_localities_equal_the_batch_table(spark, awkward_dir, tmp_path
 def test_a_locality_changes_tier_without_receiving_a_listing(spark, awkward_dir, tmp_path):
     tiers = []
     for batch in ([listing(1)], [listing(2, locality="Low", price=30_000), listing(3, locality="Lower", price=25_000)]):
-        table = listings.refresh_localities(spark, deliver(tmp_path, "raw_listings", batch), awkward_dir, f"{tmp_path}/out").wait()
+        table = listings.refresh_localities(
+            spark, deliver(tmp_path, "raw_listings", batch), awkward_dir, f"{tmp_path}/out"
+        ).wait()
         tiers.append(table.where("locality = 'Lake Side'").first().tier)
     assert tiers == ["budget", "premium"]
 
 
 def test_late_rows_count_in_their_own_day(spark, awkward_dir, tmp_path, interrupted):
     feed = deliver_shuffled(tmp_path, awkward_dir, "raw_listings")
-    assert_matches_sql(interrupted(lambda: listings.daily_stats(spark, feed, f"{tmp_path}/out")), awkward_dir, DAILY_STATS_SQL)
+    assert_matches_sql(
+        interrupted(lambda: listings.daily_stats(spark, feed, f"{tmp_path}/out")), awkward_dir, DAILY_STATS_SQL
+    )
 
 
 def test_ad_states_count_every_sighting_once(spark, awkward_dir, tmp_path, interrupted):
     feed = deliver_shuffled(tmp_path, awkward_dir, "raw_listings", repeat_first=True)
-    assert_matches_sql(interrupted(lambda: listings.track_ads(spark, feed, f"{tmp_path}/out")), awkward_dir, AD_STATES_SQL)
+    assert_matches_sql(
+        interrupted(lambda: listings.track_ads(spark, feed, f"{tmp_path}/out")), awkward_dir, AD_STATES_SQL
+    )
     set_aside = listings.AdHistory(spark, f"{tmp_path}/out").set_aside().select("listing_id")
     assert_matches_sql(set_aside, awkward_dir, "SELECT listing_id FROM raw_listings WHERE coalesce(url, '') = ''")
 
