@@ -12,13 +12,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fairlease.jobs import cleaning, crawl, maps, model, reporting, warehouse, workflows
+from fairlease.jobs import cleaning, crawl, importing, maps, model, reporting, warehouse, workflows
 from fairlease.session import build_session
 from fairlease.sources.tables import InputError
 from fairlease.streaming import listings, pages
 from fairlease.streaming.feed import Feed, LiveTable
 
 JOBS: dict[str, Callable] = {
+    "import-files": importing.import_files,
     "extract": crawl.extract,
     "import-csv": crawl.import_csv,
     "merge-crawl": crawl.merge_crawl,
@@ -59,6 +60,8 @@ _OPTION_HELP = {
     "warehouse_dir": "folder of the warehouse tables",
     "table_dir": "folder of the listing table",
     "work_dir": "folder for the outputs of all stages",
+    "source_dir": "folder of the files to read",
+    "table": "name of the input table to make",
     "city": "handle only this city",
     "city_slug": "handle only this city slug",
     "database": "catalog database for the tables",

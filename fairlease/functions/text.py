@@ -11,7 +11,8 @@ WHITE_SPACE = (
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_AND_GAP = f"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"
-_TIDY_ASCII_NAME = r"\A[A-Z][a-z]*+(?:[ -@]++(?:[A-Z][a-z]*+)?)*+(?<! )\z"
+_TIDY_LABEL = r"\A[a-z-]++\z"
+_TIDY_NAME = r"\A[A-Z][a-z]*+(?:[ -@]++(?:[A-Z][a-z]*+)?)*+(?<! )\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -41,15 +42,20 @@ def title_case(text: Column | str) -> Column:
 
 def label(text: Column | str) -> Column:
     """A category label: stripped and lower-cased, null if nothing is left."""
-    return F.lower(empty_to_null(strip(text)))
+    return _unless_tidy(text, _TIDY_LABEL, F.lower(empty_to_null(strip(text))))
 
 
-def place_name(text: Column) -> Column:
+def place_name(text: Column | str) -> Column:
     """A place name as a join key: stripped and title-cased, null if nothing is left."""
-    # Most names arrive tidy, and recognising that costs far less than rebuilding them.
-    return F.when(text.rlike(_TIDY_ASCII_NAME), text).otherwise(title_case(empty_to_null(strip(text))))
+    return _unless_tidy(text, _TIDY_NAME, title_case(empty_to_null(strip(text))))
 
 
 def before_comma(text: Column | str) -> Column:
     """The first part of an address, stripped; null if it is empty."""
     return empty_to_null(strip(F.substring_index(text, ",", 1)))
+
+
+def _unless_tidy(text: Column | str, tidy: str, rebuilt: Column) -> Column:
+    """Most text arrives tidy, and recognising that costs far less than rebuilding it."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(tidy), text).otherwise(rebuilt)

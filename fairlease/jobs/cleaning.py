@@ -15,6 +15,9 @@ from fairlease.session import side_by_side
 from fairlease.sources import files
 from fairlease.sources.tables import read_checked, read_checked_inputs, read_table, replace_partitions, replace_table
 
+# The note in a clean folder that says how far the last refresh of metro distances got.
+_REFRESH_STEP = "_metro_refresh_step"
+
 
 class CleanTables(NamedTuple):
     """The outputs of cleaning, stored in subfolders of these names."""
@@ -42,6 +45,7 @@ def store_clean_tables(
 ) -> CleanTables:
     """``clean`` for raw listings and stations from anywhere."""
     fills = cleaning.floor_fills(raw, rules=rules)
+    files.write_note(raw.sparkSession, f"{output_dir}/{_REFRESH_STEP}", "none")
 
     def store_listings_and_localities() -> tuple[DataFrame, DataFrame]:
         listings = replace_table(cleaning.clean_listings(raw, stations, None, rules, fills), f"{output_dir}/listings")
@@ -108,7 +112,7 @@ def refresh_metro_distance(spark: SparkSession, input_dir: str, clean_dir: str)
     """
     elements, cities = read_checked_inputs(spark, input_dir, "osm_elements", "transit_cities")
     table, refreshed = f"{clean_dir}/listings", f"{clean_dir}/metro_refresh"
-    progress = f"{clean_dir}/_metro_refresh_step"
+    progress = f"{clean_dir}/{_REFRESH_STEP}"
     if files.read_note(spark, progress) == "replacing":
         replace_table(read_table(spark, refreshed, CLEAN_LISTINGS), table)
     files.write_note(spark, progress, "measuring")

@@ -49,7 +49,7 @@ def extract(spark: SparkSession, input_dir: str, output_dir: str, city_slug: str
     if city_slug is not None:
         pages = pages.where(F.col("city_slug") == city_slug)
     listings = materialize(extraction.extract_listings(spread(pages), cities), "extracted")
-    write_csv_partitions(listings.drop("page_id"), output_dir, "city_slug", city_slug)
+    write_csv_partitions(listings.drop("page_id"), f"{output_dir}/raw_listings", "city_slug", city_slug)
     prices = listings.groupBy("city_slug").agg(F.expr("count(*) as n_listings"), *profiling.price_figures())
     return Extraction(listings, prices.orderBy("city_slug"), profiling.bedroom_mix(listings, "city_slug"))
 

@@ -23,7 +23,7 @@ def publish_stations(spark: SparkSession, input_dir: str, output_dir: str, city_
     elements, cities = read_checked_inputs(spark, input_dir, "osm_elements", "transit_cities")
     cities = _chosen(cities, city_slug)
     stations = materialize(transit.build_stations(elements, cities), "stations")
-    map_files.write_stations(stations, cities, output_dir, city_slug)
+    map_files.write_stations(stations, cities, f"{output_dir}/metro_stations", city_slug)
     return stations
 
 
@@ -32,7 +32,7 @@ def publish_lines(spark: SparkSession, input_dir: str, output_dir: str, city_slu
     elements, cities, facts = read_checked_inputs(spark, input_dir, "osm_elements", "transit_cities", "line_meta")
     cities = _chosen(cities, city_slug)
     lines = materialize(transit.build_lines(elements, cities, facts), "lines")
-    map_files.write_lines(lines, cities, output_dir, city_slug)
+    map_files.write_lines(lines, cities, f"{output_dir}/metro_lines", city_slug)
     return lines
 
 
@@ -40,7 +40,7 @@ def publish_wards(spark: SparkSession, input_dir: str, output_dir: str) -> WardL
     """Write a GeoJSON layer of ward boundaries with their flood risk for every city."""
     boundaries, risks, levels = read_checked_inputs(spark, input_dir, "wards", "ward_risk", "risk_levels")
     annotated = materialize(wards.annotate_wards(boundaries, risks, levels), "wards")
-    map_files.write_wards(annotated, output_dir)
+    map_files.write_wards(annotated, f"{output_dir}/ward_flood_risk")
     return WardLayer(annotated, wards.risk_counts(annotated, levels))
 
 

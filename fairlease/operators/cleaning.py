@@ -71,7 +71,7 @@ def normalize(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
             "floor": finite("floor"),
             "floor_missing": F.isnull(finite("floor")).cast("int"),
             "furnishing": label("furnishing"),
-            "locality": place_name(F.col("locality")),
+            "locality": place_name("locality"),
             "lat": finite("lat"),
             "lng": finite("lng"),
         }

@@ -81,7 +81,7 @@ def dataset_summary(raw: DataFrame, stations: DataFrame, rules: CleaningRules =
             F.expr("count_if(reason is null) as clean"),
         )
     )
-    names = spellings.groupBy(place_name(F.col("locality")).alias("locality")).agg(
+    names = spellings.groupBy(place_name("locality").alias("locality")).agg(
         *[F.expr(f"sum({stage}) as {stage}") for stage in ("raw", "rated", "clean")]
     )
     return names.selectExpr(
@@ -95,7 +95,7 @@ def dataset_summary(raw: DataFrame, stations: DataFrame, rules: CleaningRules =
 
 def source_coverage(raw: DataFrame) -> DataFrame:
     """Rows, and estimated distinct ads and localities, per city and source."""
-    named = raw.withColumns({"url": F.expr("nullif(url, '')"), "locality": place_name(F.col("locality"))})
+    named = raw.withColumns({"url": F.expr("nullif(url, '')"), "locality": place_name("locality")})
     return named.groupBy("city", "source").agg(
         F.expr("count(*) as n_rows"),
         _estimate_distinct("url").alias("n_urls"),

@@ -43,14 +43,15 @@ def with_nearest_station(points: DataFrame, stations: DataFrame, within: str | N
     list is searched with joins instead. Both ways are exact.
     """
     market = F.col(within) if within else F.lit("")
-    places = usable_stations(stations).select(market.alias("market"), "station_id", "lat", "lng").dropna()
+    places = usable_stations(stations).where(market.isNotNull())
+    places = places.select(market.alias("_market"), "station_id", "lat", "lng")
     limit = int(points.sparkSession.conf.get(BROADCAST_STATIONS_SETTING, str(BROADCAST_STATIONS)))
     listed = places.limit(limit + 1).toArrow()
     if len(listed) <= limit:
         found = points.withColumn("_nearest", _search_in_tasks(listed)(market, "lat", "lng"))
     else:
-        marked = points.withColumn("market", market)
-        found = lookup(marked, _search_with_joins(marked, places), ["market", "lat", "lng"])
+        marked = points.withColumn("_market", market)
+        found = lookup(marked, _search_with_joins(marked, places), ["_market", "lat", "lng"])
     return found.select(*points.columns, "_nearest.station_id", round_half_even("_nearest.km", 2).alias("metro_km"))
 
 
@@ -109,24 +110,25 @@ def catchment_rents(listings: DataFrame, stations: DataFrame, radius_km: float =
 def _search_in_tasks(stations: pa.Table):
     """An Arrow UDF from market, lat and lng to the nearest of the given stations."""
     stations = stations.sort_by("station_id")
-    markets = pc.unique(stations["market"]).to_pylist()
-    market_of = pc.index_in(stations["market"], pa.array(markets, pa.string())).to_numpy()
-    ids = stations["station_id"].to_numpy()
+    markets = pc.unique(stations["_market"]).to_pylist()
+    market_of = pc.index_in(stations["_market"], pa.array(markets, pa.string())).to_numpy()
+    ids = stations["station_id"].combine_chunks()
     places = np.column_stack([stations["lat"].to_numpy(), stations["lng"].to_numpy()])
-    finders = [(ids[market_of == number], StationFinder(places[market_of == number])) for number in range(len(markets))]
+    members = [np.flatnonzero(market_of == number) for number in range(len(markets))]
+    finders = [StationFinder(places[rows]) for rows in members]
 
     @F.arrow_udf(record(km=DOUBLE, station_id=LONG))
     def nearest_station(market: pa.Array, lat: pa.Array, lng: pa.Array) -> pa.Array:
         points = np.column_stack([lat.to_numpy(zero_copy_only=False), lng.to_numpy(zero_copy_only=False)])
         numbers = pc.index_in(market, pa.array(markets, market.type)).fill_null(-1).to_numpy()
         served = (numbers >= 0) & np.isfinite(points).all(axis=1)
-        km, station_id = np.zeros(len(points)), np.zeros(len(points), dtype=np.int64)
+        km, winner = np.zeros(len(points)), np.zeros(len(points), dtype=np.int64)
         for number in np.unique(numbers[served]):
             chosen = served & (numbers == number)
-            market_ids, finder = finders[number]
-            winners, km[chosen] = finder.nearest(points[chosen])
-            station_id[chosen] = market_ids[winners]
-        return pa.StructArray.from_arrays([km, station_id], ["km", "station_id"], mask=pa.array(~served))
+            nearest, km[chosen] = finders[number].nearest(points[chosen])
+            winner[chosen] = members[number][nearest]
+        found = [km, ids.take(pa.array(winner, mask=~served))]
+        return pa.StructArray.from_arrays(found, ["km", "station_id"], mask=pa.array(~served))
 
     return nearest_station
 
@@ -138,24 +140,24 @@ def _search_with_joins(points: DataFrame, stations: DataFrame) -> DataFrame:
     it, until all cells are down to a handful. Far-off points cost no more than near ones.
     """
     axes = unit_vector("lat", "lng")
-    pins = points.where(HAS_POSITION).select("market", "lat", "lng").distinct()
+    pins = points.where(HAS_POSITION).select("_market", "lat", "lng").distinct()
     pins = materialize(pins.selectExpr("*", *[f"{value} as {axis}" for axis, value in axes.items()]), "pins")
     vector = ", ".join(f"{value} as {axis}" for axis, value in axes.items())
     rivals = (
-        stations.groupBy("market", "lat", "lng")
+        stations.groupBy("_market", "lat", "lng")
         .agg(F.expr("min(station_id) as station_id"))
-        .selectExpr("market", "'' as cell", "station_id", f"struct(lat, lng, {vector}) as station")
+        .selectExpr("_market", "'' as cell", "station_id", f"struct(lat, lng, {vector}) as station")
     )
     cell = F.lit("")
     for steps in _GRID_STEPS:
         parent, cell = cell, F.expr(f"concat_ws(' ', floor(x * {steps}), floor(y * {steps}), floor(z * {steps}))")
         rivals = _hand_down(rivals, pins, parent, cell)
-        if rivals.groupBy("market", "cell").count().where(f"count > {_RIVALS_PER_CELL}").isEmpty():
+        if rivals.groupBy("_market", "cell").count().where(f"count > {_RIVALS_PER_CELL}").isEmpty():
             break
     nearest = (
-        lookup(pins.withColumn("cell", cell), rivals, ["market", "cell"], "inner")
+        lookup(pins.withColumn("cell", cell), rivals, ["_market", "cell"], "inner")
         .withColumn("km", haversine_km("lat", "lng", "station.lat", "station.lng"))
-        .groupBy("market", "lat", "lng")
+        .groupBy("_market", "lat", "lng")
         .agg(F.expr("min(struct(km, station_id)) as _nearest"))
     )
     return materialize(nearest, "nearest")
@@ -163,16 +165,16 @@ def _search_with_joins(points: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _hand_down(rivals: DataFrame, pins: DataFrame, parent: Column, cell: Column) -> DataFrame:
     """Each cell's share of its parent's stations: those that the one nearest its centre does not beat everywhere."""
-    boxes = pins.groupBy("market", parent.alias("parent"), cell.alias("cell")).agg(
+    boxes = pins.groupBy("_market", parent.alias("parent"), cell.alias("cell")).agg(
         *[F.expr(f"(max({axis}) + min({axis})) / 2 as centre_{axis}") for axis in "xyz"],
         *[F.expr(f"(max({axis}) - min({axis})) / 2 as reach_{axis}") for axis in "xyz"],
     )
     inherited = rivals.withColumnRenamed("cell", "parent")
-    offered = lookup(inherited, materialize(boxes, "boxes"), ["market", "parent"], "inner")
+    offered = lookup(inherited, materialize(boxes, "boxes"), ["_market", "parent"], "inner")
     closeness = " + ".join(f"station.{axis} * centre_{axis}" for axis in "xyz")
-    leaders = offered.groupBy("market", "cell").agg(F.expr(f"max_by(station, {closeness}) as leader"))
+    leaders = offered.groupBy("_market", "cell").agg(F.expr(f"max_by(station, {closeness}) as leader"))
     leads = {axis: f"(station.{axis} - leader.{axis})" for axis in "xyz"}
     best_lead = " + ".join(f"{lead} * centre_{axis} + abs({lead}) * reach_{axis}" for axis, lead in leads.items())
-    contest = lookup(offered, materialize(leaders, "leaders"), ["market", "cell"], "inner")
-    unbeaten = contest.where(f"{best_lead} >= -{RIVAL_SLACK}").select("market", "cell", "station_id", "station")
+    contest = lookup(offered, materialize(leaders, "leaders"), ["_market", "cell"], "inner")
+    unbeaten = contest.where(f"{best_lead} >= -{RIVAL_SLACK}").select("_market", "cell", "station_id", "station")
     return materialize(unbeaten, "rivals")

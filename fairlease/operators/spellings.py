@@ -91,7 +91,7 @@ def with_merged_locality(listings: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _spellings(raw: DataFrame) -> DataFrame:
-    counted = raw.groupBy("city", place_name(F.col("locality")).alias("locality")).agg(
+    counted = raw.groupBy("city", place_name("locality").alias("locality")).agg(
         F.expr("min(listing_id) as first_id"),
         F.expr("count(*) as n_listings"),
         F.expr(f"count_if({IS_PINNED}) as n_pins"),

@@ -19,7 +19,8 @@ class BatchTable:
     A batch costs what it holds, not what the table holds. One that was cut off is invisible and is
     written again; one that was finished is never written twice. ``combine`` reduces the rows of
     several batches to the table's rows, and must give the same result when applied in steps. After
-    ``compact_after`` batches the combined table is stored whole, and reading starts from there.
+    ``compact_after`` batches, and then whenever their number has doubled, the combined table is stored
+    whole and reading starts from there. Earlier folders are left for readers that still use them.
     """
 
     spark: SparkSession
@@ -31,7 +32,7 @@ class BatchTable:
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows as the given batch and return them as stored."""
         stored = self._commit(f"{batch_id}-{_ADDITION}", rows)
-        if self.combine and len(self._live_parts(batch_id + 1)) > self.compact_after:
+        if self.combine and len(self._live_parts(batch_id + 1)) > max(self.compact_after, batch_id // 2):
             self.replace(batch_id, self.read(batch_id + 1))
         return stored
 

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fairlease.functions.numbers import parse_double, parse_whole
+from fairlease.functions.times import utc_wall_time
+from fairlease.operators.joins import attach, settle
+from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import BOOLEAN, DOUBLE, LISTING, TEXT, record
 from fairlease.sources import files
+from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import partition_path, partition_writer, require_path
 
 # RFC 4180 quoting, with values kept exactly as they are.
@@ -19,6 +23,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FILE_TIME = "_metadata.file_modification_time"
+_PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) as place"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,18 +43,37 @@ def write_csv_partitions(rows: DataFrame, path: str, column: str, only: str | No
         write_csv_partitions(rows, folder, column)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export as text and convert it. Empty fields are null; a wrong header or value is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, *further: str) -> DataFrame:
+    """Read an export as text and convert it. Empty fields are null; a wrong header or value is an error.
+
+    ``further`` SQL expressions, for example over the file's ``_metadata``, become further columns.
+    """
     require_path(spark, path)
-    as_text = record(**dict.fromkeys(schema.names, TEXT))
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = reader.schema(as_text).csv(path)
+    text = reader.schema(record(**dict.fromkeys(schema.names, TEXT))).csv(path)
 
     def checked(name: str, kind: DataType) -> Column:
         complaint = f"if({name} != '', raise_error(concat('Column {name} cannot hold ', {name})), null)"
         return convert(name, kind) if kind == TEXT else F.coalesce(convert(name, kind), F.expr(complaint))
 
-    return text.select(*[checked(field.name, field.dataType).alias(field.name) for field in schema])
+    typed = [checked(field.name, field.dataType).alias(field.name) for field in schema]
+    return text.select(*typed, *map(F.expr, further))
+
+
+def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Sound crawl exports as raw listings, numbered by file and row, and dated by their file."""
+    listings = read_csv(spark, path, LISTING, _PLACE_IN_FILES, f"{utc_wall_time(_FILE_TIME)} as scraped_at")
+    return with_row_number(materialize(listings, "listings"), ["place"], "listing_id").drop("place")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of crawl exports that may be damaged, ready for ``parse_lines``."""
+    require_path(spark, path)
+    lines = spark.read.text(path).selectExpr("_metadata.file_path as file_name", "value as line", _PLACE_IN_FILES)
+    numbered = with_row_number(materialize(lines, "lines"), ["place"], "line_id")
+    starts = settle(numbered.groupBy("file_name").agg(F.expr("min(line_id) as start")), ["file_name"])
+    placed = attach(numbered, starts, ["file_name"])
+    return placed.selectExpr("line_id", "file_name", "int(line_id - start + 1) as line_no", "line")
 
 
 def convert(text: str, kind: DataType) -> Column:

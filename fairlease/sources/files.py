@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a path names: HDFS, an object store or a disk."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -59,13 +61,11 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 class OwnFolder:
-    """A folder that this application creates, and that is removed again when the application ends."""
+    """A new folder with a unique name, which is removed again when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 

@@ -62,11 +62,6 @@ def read_map_responses(spark: SparkSession, folder: str) -> DataFrame:
     return elements.select("element.*", "response", "place").withColumns({"lat": finite("lat"), "lon": finite("lon")})
 
 
-def number_elements(elements: DataFrame) -> DataFrame:
-    """Give elements of responses that carry no ``pos`` one, by file name and place in the file."""
-    return with_row_number(elements, ["response", "place"], "pos").select(MAP_ELEMENTS.names)
-
-
 def write_stations(stations: DataFrame, cities: DataFrame, folder: str, only: str | None = None) -> None:
     """One JSON array of stations per city, in extract order."""
     item = F.to_json(F.struct(F.col("pos").alias("station_id"), "name", "lat", "lng", "lines", "is_interchange"))

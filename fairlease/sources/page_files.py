@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlease.functions.times import utc_wall_time
 from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import PAGES
@@ -26,7 +27,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         "page_id",
         "substring_index(folder, '/', -1) as city_slug",
         "page_no",
-        "convert_timezone('UTC', cast(modificationTime as timestamp_ntz)) as fetched_at",
+        f"{utc_wall_time('modificationTime')} as fetched_at",
         "make_valid_utf8(string(content)) as html",
     )
     return pages.select(PAGES.names)

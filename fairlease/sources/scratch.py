@@ -36,13 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet. It lasts as long as the application, or the enclosing ``scratch_scope``."""
-    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends."""
-    folder = OwnFolder(spark, scratch_path(spark, "staging"))
+    folder = OwnFolder(spark, _current_folder(spark).path, "staging")
     token = _scope.set(folder)
     try:
         yield
@@ -59,9 +59,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    if scoped := _scope.get():
+        return scoped
     shared = shared_folder(spark)
     with _lock:
         if shared not in _own_folders:
-            _own_folders[shared] = OwnFolder(spark, f"{shared}/fairlease-{uuid.uuid4().hex}")
+            _own_folders[shared] = OwnFolder(spark, shared, "fairlease")
         return _own_folders[shared]

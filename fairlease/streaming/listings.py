@@ -6,7 +6,7 @@ for any batching and order of the feed.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from fairlease.operators import cleaning, dedupe, localities, profiling
 from fairlease.operators.joins import narrow_to
@@ -29,15 +29,8 @@ _AD_STATES = record(
     latest=record(scraped_at=TIME, listing_id=LONG, locality=TEXT, price=LONG, area_sqft=DOUBLE),
     n_sightings=LONG,
 )
-_DAY_VERSIONS = record(
-    city=TEXT,
-    crawl_day=DateType(),
-    n_rows=LONG,
-    n_rejected=LONG,
-    min_price=LONG,
-    max_price=LONG,
-    avg_price=LONG,
-    batch_id=LONG,
+_DAYS = record(
+    city=TEXT, crawl_day=DateType(), n_rows=LONG, n_rejected=LONG, min_price=LONG, max_price=LONG, avg_price=LONG
 )
 
 
@@ -84,7 +77,7 @@ def refresh_localities(spark: SparkSession, feed: Feed, input_dir: str, output_d
     """Keep the locality table current, with exact medians.
 
     Value counts are stored instead of listings. A batch adds its own, summarises the localities it
-    touched afresh, carries the others over, and cuts the tiers over all of them.
+    touched afresh, and cuts the tiers over all. Only touched and re-tiered localities are written.
     """
     (stations,) = read_checked_inputs(spark, input_dir, "metro_stations")
     counts = BatchTable(spark, f"{output_dir}/value_counts", _VALUE_COUNTS, _add_up_counts)
@@ -96,14 +89,17 @@ def refresh_localities(spark: SparkSession, feed: Feed, input_dir: str, output_d
         touched = added.select("locality").distinct()
         changed = localities.summarize_counts(counts.read(before=batch_id + 1).join(touched, "locality", "left_semi"))
         others = table.read(before=batch_id).join(touched, "locality", "left_anti")
-        table.replace(batch_id, localities.with_tiers(changed.select(figures).union(others.select(figures))))
+        current = others.selectExpr(*figures, "tier as old_tier").union(changed.selectExpr(*figures, "null"))
+        updates = localities.with_tiers(current).where("not tier <=> old_tier")
+        table.add(batch_id, _stamped(updates, batch_id))
 
-    return LiveTable(feed.start(feed.read(spark, RAW_LISTINGS), output_dir, store), table.read)
+    query = feed.start(feed.read(spark, RAW_LISTINGS), output_dir, store)
+    return LiveTable(query, lambda: table.read().drop("batch_id"))
 
 
 def locality_table(spark: SparkSession, output_dir: str) -> BatchTable:
-    """The table that ``refresh_localities`` keeps."""
-    return BatchTable(spark, f"{output_dir}/localities", LOCALITIES)
+    """The table that ``refresh_localities`` keeps; ``batch_id`` is the batch that last changed the locality."""
+    return _latest_versions(spark, f"{output_dir}/localities", LOCALITIES, ["locality"])
 
 
 def daily_stats(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -114,7 +110,7 @@ def daily_stats(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     table = daily_table(spark, output_dir)
 
     def store(changed_days: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, changed_days.withColumn("batch_id", F.expr(f"{batch_id}L")))
+        table.add(batch_id, _stamped(changed_days, batch_id))
 
     days = profiling.daily_crawl_stats(feed.read(spark, RAW_LISTINGS))
     return LiveTable(feed.start(days, output_dir, store, "update"), lambda: table.read().drop("batch_id"))
@@ -122,9 +118,7 @@ def daily_stats(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
 
 def daily_table(spark: SparkSession, output_dir: str) -> BatchTable:
     """The table that ``daily_stats`` keeps; ``batch_id`` is the batch that last changed the day."""
-    return BatchTable(
-        spark, f"{output_dir}/days", _DAY_VERSIONS, lambda days: first_per_key(days, ["city", "crawl_day"], "-batch_id")
-    )
+    return _latest_versions(spark, f"{output_dir}/days", _DAYS, ["city", "crawl_day"])
 
 
 class AdHistory:
@@ -165,5 +159,14 @@ def track_ads(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     return LiveTable(feed.start(feed.read(spark, RAW_LISTINGS), output_dir, history.apply), history.read)
 
 
+def _latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> BatchTable:
+    """A table in which a batch's ``_stamped`` rows replace earlier rows with the same keys."""
+    return BatchTable(spark, path, record(schema, batch_id=LONG), lambda rows: first_per_key(rows, keys, "-batch_id"))
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+
+
 def _add_up_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("locality", "measure", "value").agg(F.expr("sum(n) as n"))

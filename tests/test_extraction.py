@@ -143,15 +143,17 @@ def test_extraction_job_writes_replaces_and_reports(spark, tmp_path):
         return crawl_jobs.extract(spark, inputs, f"{tmp_path}/out", city_slug)
 
     def prices(slug: str) -> list[int]:
-        return [row.price for row in read_csv(spark, f"{tmp_path}/out/city_slug={slug}", LISTING).collect()]
+        return [
+            row.price for row in read_csv(spark, f"{tmp_path}/out/raw_listings/city_slug={slug}", LISTING).collect()
+        ]
 
     report = run("10000")
     assert [tuple(row) for row in report.prices.collect()] == [
         (slug, 1, 10_000, 10_000, 10_000) for slug in ("alder", "birch")
     ]
     assert [tuple(row) for row in report.bedrooms.collect()] == [("alder", "2", 1), ("birch", "?", 1)]
-    assert not (tmp_path / "out/city_slug=cedar").exists()
-    (file,) = (tmp_path / "out/city_slug=alder").glob("*.csv")
+    assert not (tmp_path / "out/raw_listings/city_slug=cedar").exists()
+    (file,) = (tmp_path / "out/raw_listings/city_slug=alder").glob("*.csv")
     assert next(csv.reader(file.open())) == LISTING.names
 
     run("20000", "birch")
@@ -159,7 +161,7 @@ def test_extraction_job_writes_replaces_and_reports(spark, tmp_path):
     run("30000")
     assert (prices("alder"), prices("birch")) == ([30_000], [30_000])
     run("unpriced", "birch")
-    assert (prices("alder"), list((tmp_path / "out/city_slug=birch").glob("*.csv"))) == ([30_000], [])
+    assert (prices("alder"), list((tmp_path / "out/raw_listings/city_slug=birch").glob("*.csv"))) == ([30_000], [])
 
 
 def test_card_and_entity_complete_each_other(spark):

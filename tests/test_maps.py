@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairlease.jobs import maps as map_jobs
+from fairlease.jobs.importing import import_files
 from fairlease.operators import transit, wards
 from fairlease.plans import cleaning_sql, maps, maps_sql
 from fairlease.sources import map_files
@@ -29,7 +30,7 @@ def documents(folder: Path) -> dict[str, list]:
     """The parsed documents of every city folder, in order."""
     return {
         city.name.removeprefix("city_slug="): [json.loads(file.read_text()) for file in sorted(city.glob("*/part-*"))]
-        for city in folder.glob("city_slug=*")
+        for city in folder.rglob("city_slug=*")
     }
 
 
@@ -121,7 +122,7 @@ def test_station_job_writes_one_ordered_array_per_configured_city(spark, awkward
     for slug, (array,) in written.items():
         assert [entry["name"] for entry in array] == column(stations.where(F.col("city_slug") == slug), "name", "pos")
     assert written["cedar"] == [[]]
-    assert_same_rows(map_files.read_stations(spark, str(tmp_path)), transit.as_station_table(stations))
+    assert_same_rows(map_files.read_stations(spark, f"{tmp_path}/metro_stations"), transit.as_station_table(stations))
 
 
 @pytest.mark.parametrize("publish", [map_jobs.publish_stations, map_jobs.publish_lines])
@@ -179,7 +180,7 @@ def test_files_named_after_their_city_are_read(spark, tmp_path):
     assert (found.city_slug, found.name, found.lat, found.lines) == ("new-alder", " मध्य", 10.0, [])
 
 
-def test_responses_keep_their_order_and_get_positions(spark, tmp_path):
+def test_responses_keep_their_order_and_get_positions(spark, tmp_path, tmp_path_factory):
     track = [{"lat": 2.0, "lon": 1.0}, {"lat": 1.0, "lon": 2.0}]
     relation = {
         "type": "relation",
@@ -191,9 +192,8 @@ def test_responses_keep_their_order_and_get_positions(spark, tmp_path):
     (tmp_path / "a.json").write_text(
         json.dumps({"elements": [{"type": "node", "lat": 1, "lon": "NaN"}, relation]}, indent=1)
     )
-    node, route, way = map_files.number_elements(
-        map_files.read_map_responses(spark, str(tmp_path))
-    ).orderBy("pos").collect()
+    imported = import_files(spark, "osm_elements", str(tmp_path), str(tmp_path_factory.mktemp("imported")))
+    node, route, way = imported.orderBy("pos").collect()
     assert [(row.pos, row.type) for row in (node, route, way)] == [(1, "node"), (2, "relation"), (3, "way")]
     assert (node.lat, node.lon) == (1.0, None)
     assert (route.tags, route.asDict(recursive=True)["members"]) == (relation["tags"], relation["members"])
