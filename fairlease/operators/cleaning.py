@@ -108,7 +108,7 @@ def clean_listings(
     themselves are never shuffled. Pass ``fills`` if the ``floor_fills`` are already known.
     """
     by = [within] if within else []
-    filled = fill_floor(screen(spread(raw), rules), fills or floor_fills(raw, by, rules), by)
+    filled = fill_floor(screen(spread(raw, "listing_id"), rules), fills or floor_fills(raw, by, rules), by)
     return with_metro_km(filled, stations, within).select(CLEAN_LISTINGS.names)
 
 

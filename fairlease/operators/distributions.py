@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlease.operators.joins import lookup
+from fairlease.operators.joins import attach, lookup, settle
 from fairlease.operators.quantiles import value_at, value_counts, with_places
 from fairlease.schemas import DOUBLE, INT, LONG, TEXT, record
 from fairlease.sources.scratch import materialize
@@ -32,6 +32,7 @@ HISTOGRAMS = (Histogram("rent_30", 30), Histogram("rent_40", 40), Histogram("log
 CORRELATED = ("price", "area_sqft", "bhk", "floor", "metro_km", "median_rent_per_sqft")
 
 _BINS = record(series=TEXT, bin_no=INT, bin_low=DOUBLE, bin_high=DOUBLE, least_price=LONG)
+_LOWER_FENCE, _UPPER_FENCE = "q1 - 1.5d * (q3 - q1)", "q3 + 1.5d * (q3 - q1)"
 # Beyond this many bandwidths the normal density is exactly 0 in double precision.
 _KERNEL_REACH = 39
 # Rank error of the approximate quartiles is at most one part in this many.
@@ -72,7 +73,7 @@ def rent_density(listings: DataFrame, points: int = 200) -> DataFrame:
         F.expr(f"(max(value) - min(value)) / {points - 1} as step"),
         F.expr("sqrt(try_divide(sum(n * gap * gap), sum(n) - 1)) * pow(sum(n), -0.2d) as bandwidth"),
     )
-    grid = lookup(spread(values.select("value", "series", "n")), shapes.where("high > low"), ["series"], "inner")
+    grid = lookup(spread(values), shapes.where("high > low"), ["series"], "inner")
     terms = grid.selectExpr("*", f"explode(sequence(1, {points})) as point_no").withColumn(
         "x", F.expr(f"if(point_no = {points}, high, low + (point_no - 1) * step)")
     )
@@ -94,7 +95,7 @@ def rent_boxes(listings: DataFrame, by: str = "bhk") -> DataFrame:
         return f"{below} + ({above} - {below}) * ({steps} % 4) / 4"
 
     fenced = places.selectExpr("*", f"{quartile(1)} as q1", f"{quartile(2)} as median_rent", f"{quartile(3)} as q3")
-    too_low, too_high = "value < q1 - 1.5d * (q3 - q1)", "value > q3 + 1.5d * (q3 - q1)"
+    too_low, too_high = f"value < {_LOWER_FENCE}", f"value > {_UPPER_FENCE}"
     return fenced.groupBy(by).agg(
         F.expr("sum(n) as n"),
         *[F.expr(f"max({name}) as {name}") for name in ("q1", "median_rent", "q3")],
@@ -105,6 +106,15 @@ def rent_boxes(listings: DataFrame, by: str = "bhk") -> DataFrame:
     )
 
 
+def rent_outliers(listings: DataFrame, by: str = "bhk") -> DataFrame:
+    """The listings that ``rent_boxes`` counts as outliers, with the ``side`` and the ``fence`` they lie beyond."""
+    fences = rent_boxes(listings, by).selectExpr(by, f"{_LOWER_FENCE} as low", f"{_UPPER_FENCE} as high")
+    beyond = attach(listings, settle(fences, [by]), [by]).where("price < low or price > high")
+    return beyond.selectExpr(
+        "listing_id", by, "price", "if(price < low, 'low', 'high') as side", "if(price < low, low, high) as fence"
+    )
+
+
 def approximate_quartiles(listings: DataFrame, by: Sequence[str] = ("city", "bhk")) -> DataFrame:
     """Exact count and extremes with sketched quartiles of rent, in a single shuffle."""
     sketched = listings.groupBy(*by).agg(

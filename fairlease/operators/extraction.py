@@ -1,6 +1,6 @@
 """From stored result pages and free text to listings.
 
-Pages are read once and never shuffled: only the few fields found in them are. A page or text that
+The operators never shuffle a page: only the few fields found in it are. A page or text that
 is stored twice collapses along the way.
 """
 

@@ -58,7 +58,7 @@ def model_listings(
     raw: DataFrame, stations: DataFrame, within: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean listings' narrow columns, stored for the passes that follow. Floors are not yet filled."""
-    narrow = screen(spread(raw), rules).select(*filter(None, [within]), *_MODEL_COLUMNS)
+    narrow = screen(spread(raw, "listing_id"), rules).select(*filter(None, [within]), *_MODEL_COLUMNS)
     return materialize(with_metro_km(narrow, stations, within), "listings")
 
 

@@ -103,7 +103,9 @@ def listing_flood_risk(listings: DataFrame, wards: DataFrame, ward_risk: DataFra
 
 def _polygons(wards: DataFrame) -> DataFrame:
     """One row per polygon of every readable geometry: its ``rings``, outer ring first, and its bounds."""
-    parsed = wards.select(
+    # Of wards with the same boundary only the lowest can win, so copies cannot crowd a cell.
+    distinct = wards.groupBy("geometry").agg(F.expr("min(ward_id) as ward_id"))
+    parsed = distinct.select(
         "ward_id", F.from_json(object_or_null(F.col("geometry")), "type string, coordinates string").alias("shape")
     )
     polygons = f"""case shape.type

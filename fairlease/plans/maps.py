@@ -40,7 +40,7 @@ def ward_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward that every clean listing lies in, and that ward's flood risk."""
     raw, boundaries, risks = (read_input(spark, data_dir, name) for name in ("raw_listings", "wards", "ward_risk"))
-    return wards.listing_flood_risk(screen(spread(raw)), boundaries, risks)
+    return wards.listing_flood_risk(screen(spread(raw, "listing_id")), boundaries, risks)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,11 @@ def rent_box_by_bhk(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.rent_boxes(_listings(spark, data_dir))
 
 
+def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that the box plot draws as single points beyond its whiskers."""
+    return distributions.rent_outliers(_listings(spark, data_dir))
+
+
 def approx_rent_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched rent quartiles per city and number of bedrooms."""
     return distributions.approximate_quartiles(_listings(spark, data_dir))

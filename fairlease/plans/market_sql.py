@@ -111,6 +111,11 @@ RENT_BOXES_SQL = f"""{WITH_CLEAN}, quartiles AS (
         count(*) FILTER (price > q3 + 1.5 * (q3 - q1)) AS n_high_outliers
     FROM quartiles JOIN clean USING (bhk) GROUP BY quartiles.bhk, n, q1, median_rent, q3"""
 
+RENT_OUTLIERS_SQL = f"""{WITH_CLEAN}
+    SELECT listing_id, bhk, price, if(price < q1, 'low', 'high') AS side,
+        if(price < q1, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) AS fence
+    FROM clean JOIN ({RENT_BOXES_SQL}) USING (bhk) WHERE price NOT BETWEEN whisker_low AND whisker_high"""
+
 CORRELATION_MATRIX_SQL = f"""{WITH_CLEAN}, complete AS (
         SELECT * FROM (SELECT listing_id, {_VARIABLES} FROM clean JOIN localities USING (locality))
         WHERE COLUMNS(*) IS NOT NULL

@@ -37,14 +37,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is small on disk but costly per row.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core an equal share of an input that is small on disk but costly per row.
 
-    Rows are dealt out by their first column, the id. An input that already has enough partitions,
-    as any large one does, is not shuffled.
+    An input that already has enough partitions, as any large one does, is not shuffled. Dealing by
+    a ``unique_key`` is cheaper, because it needs no sort to be repeatable.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fairlease.sources.scratch import scratch_scope
+from fairlease.sources.tables import require_path
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The delivered rows as a stream."""
+        require_path(spark, self.folder)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def start(

@@ -74,8 +74,8 @@ def square(west: float, south: float, side: float) -> list[list[float]]:
     return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
 
 
-def tables() -> dict[str, list[dict]]:
-    luck = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    luck = random.Random(seed)
     slugs = {"alder": "Alder", "new-alder": "Alder", "birch": "Birch", "cedar": "Cedar/Öst: 50%"}
     return {
         "raw_listings": _raw_listings(luck),

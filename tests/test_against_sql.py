@@ -56,6 +56,7 @@ SQL = {
     market.rent_histograms: market_sql.RENT_HISTOGRAMS_SQL,
     market.rent_density_curve: market_sql.RENT_DENSITY_SQL,
     market.rent_box_by_bhk: market_sql.RENT_BOXES_SQL,
+    market.rent_outliers: market_sql.RENT_OUTLIERS_SQL,
     market.correlation_matrix: market_sql.CORRELATION_MATRIX_SQL,
     model.model_features: model_sql.MODEL_FEATURES_SQL,
     model.encode_features: model_sql.DESIGN_MATRIX_SQL,

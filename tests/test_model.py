@@ -58,9 +58,8 @@ def test_trained_model_is_the_smallest_least_squares_fit(spark, data_dir, study)
     terms = dicts(model.train_rent_model(spark, data_dir))
     assert_same_rows(terms, Fit.of(study.rows).terms())
     for category in ("tier_", "furnishing_"):
-        assert sum(
-            term["coef_log"] for term in terms if term["feature"].startswith(category)
-        ) == pytest.approx(0, abs=1e-12)
+        effects = [term["coef_log"] for term in terms if term["feature"].startswith(category)]
+        assert sum(effects) == pytest.approx(0, abs=1e-12)
 
 
 def test_every_city_gets_the_model_of_its_own_rows(spark, data_dir):
