@@ -7,7 +7,11 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import RFormula
+from pyspark.ml.regression import LinearRegression
 
+from fairlease.operators import regression
 from fairlease.operators.decisions import ABOVE, BELOW, IN_LINE
 from fairlease.operators.validation import FEATURE_SETS
 from fairlease.plans import model, pricing
@@ -62,6 +66,14 @@ def test_trained_model_is_the_smallest_least_squares_fit(spark, data_dir, study)
         assert sum(effects) == pytest.approx(0, abs=1e-12)
 
 
+def test_scores_equal_those_of_mllib(spark, sample_dir):
+    features = model.training_set(spark, sample_dir).features
+    formula = RFormula(formula=f"label ~ {' + '.join([*regression.NUMERIC, *regression.CATEGORIES])}")
+    fitted = Pipeline(stages=[formula, LinearRegression(solver="normal")]).fit(features)
+    both = fitted.transform(regression.with_score(features, regression.fit(features)))
+    assert both.selectExpr("max(abs(prediction - predicted_log))").first()[0] < 1e-9
+
+
 def test_every_city_gets_the_model_of_its_own_rows(spark, data_dir):
     expected = []
     for city, raw in table(data_dir, "raw_listings").groupby("city"):
