@@ -85,7 +85,7 @@ def merge_crawl(spark: SparkSession, input_dir: str, table_dir: str) -> Merge:
     crawl, _ = side_by_side(
         spark, lambda: materialize(extraction.extract_listings(spread(pages), cities), "crawl"), start_table
     )
-    unseen = crawl.join(table.read().where(dedupe.HAS_URL), "url", "left_anti")
+    unseen = dedupe.unseen_listings(crawl, table.read())
     marked = unseen.selectExpr("'crawl' as origin", "bigint(null) as listing_id", "*")
     inserted = table.add(table.next_batch_id(), marked)
     n_inserted, n_crawled = side_by_side(spark, inserted.count, crawl.count)

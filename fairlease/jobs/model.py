@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs.cleaning import CleanTables, read_city_inputs, read_clean_tables
 from fairlease.operators import extraction, scoring
-from fairlease.operators.dedupe import HAS_URL
+from fairlease.operators.dedupe import unseen_listings
 from fairlease.operators.features import TrainingSet, training_set, training_set_from_raw
 from fairlease.operators.joins import settle
 from fairlease.operators.localities import with_medians_of_others
@@ -85,8 +85,7 @@ def judge_crawl(spark: SparkSession, input_dir: str, model_dir: str, output_dir:
     pages, cities, raw, stations = read_checked_inputs(
         spark, input_dir, "listing_pages", "cities", "raw_listings", "metro_stations"
     )
-    known = raw.where(HAS_URL).select("url").distinct()
-    unseen = extraction.extract_listings(spread(pages), cities).join(known, "url", "left_anti")
-    unseen, model = side_by_side(spark, lambda: materialize(unseen, "unseen"), lambda: load_model(spark, model_dir))
-    verdicts = scoring.judge_new_listings(unseen, stations, model, _VERDICT_COLUMNS)
+    model = load_model(spark, model_dir)
+    crawl = materialize(extraction.extract_listings(spread(pages), cities), "crawl")
+    verdicts = scoring.judge_new_listings(unseen_listings(crawl, raw), stations, model, _VERDICT_COLUMNS)
     return replace_table(verdicts, f"{output_dir}/verdicts")

@@ -10,7 +10,6 @@ from fairlease.operators import extraction, profiling, transit
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import LOCALITIES, RAW_LISTINGS, STATIONS, record, without
 from fairlease.sources import files
-from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import (
     InputError,
     input_path,
@@ -81,7 +80,7 @@ def pages_to_localities(spark: SparkSession, input_dir: str, work_dir: str) -> D
 
     def extract() -> None:
         pages, cities = read_checked_inputs(spark, input_dir, "listing_pages", "cities")
-        listings = materialize(extraction.extract_listings(spread(pages), cities), "extracted")
+        listings = extraction.extract_listings(spread(pages), cities)
         replace_table(with_row_number(listings, ["page_id", "url"], "listing_id"), raw_dir)
 
     def find_stations() -> None:

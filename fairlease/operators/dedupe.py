@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlease.operators.joins import narrow_to
 from fairlease.operators.ordering import first_per_key
 from fairlease.schemas import LISTING
 
@@ -22,6 +23,11 @@ def first_sightings(raw: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["key"], "listing_id", F.expr("count(*) as n_seen")).drop("key")
 
 
+def unseen_listings(crawl: DataFrame, known: DataFrame) -> DataFrame:
+    """The listings of a stored ``crawl`` whose URL is nowhere among the ``known`` listings."""
+    return crawl.join(narrow_to(known.select("url"), crawl, "url").distinct(), "url", "left_anti")
+
+
 def ad_states(sightings: DataFrame) -> DataFrame:
     """The state of every ad with a URL after the given sightings, each of which must occur once."""
     singles = sightings.where(HAS_URL).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlease.operators.cleaning import DEFAULT_RULES, CleaningRules, floor_fills, screen
-from fairlease.operators.joins import attach, settle
+from fairlease.operators.joins import attach, is_small, settle
 from fairlease.operators.localities import RATE, profile_localities, with_leave_one_out_rate, with_locality
 from fairlease.operators.market import UNKNOWN
 from fairlease.operators.proximity import with_metro_km
@@ -82,7 +82,11 @@ def training_set(listings: DataFrame, profile: DataFrame, floors: DataFrame, by:
     The locality's rent level enters as a leave-one-out median, so that no listing's own price is
     echoed back through it. Gaps take the exact median of the feature.
     """
-    rated = with_leave_one_out_rate(listings, profile, "tier", "median_rent", by=by)
+    narrow = listings.select(*by, *_MODEL_COLUMNS, "metro_km")
+    rated = with_leave_one_out_rate(narrow, profile, "tier", "median_rent", by=by)
+    if not is_small(profile):
+        # The join then shuffles the listings, which is worth doing only once for all the passes that follow.
+        rated = materialize(rated, "rated_listings")
     gaps = rated.selectExpr(*by, "metro_km as metro_km_fill", "median_rps_loo as median_rps_loo_fill")
     fills = medians(gaps, by, ["metro_km_fill", "median_rps_loo_fill"])
     fills = fills.join(floors, list(by), "full") if by else attach(fills, floors, by)

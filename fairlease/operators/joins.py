@@ -11,21 +11,29 @@ from fairlease.sources.tables import InputError, small_table
 
 BROADCAST_SETTING = "spark.fairlease.broadcastBytes"
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_ROWS = 2_000_000
 
+_TINY_BYTES = 1024 * 1024
 _KEY_BUCKETS = 65_536
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether all the files behind a stored table, or behind a selection or summary of one, fit the broadcast limit."""
+    """Whether a stored table, or a selection or summary of one, may be sent to every executor.
+
+    All the files behind it must fit the broadcast limit. Because Parquet can pack very many rows
+    into few bytes, the rows are counted too unless the files are tiny.
+    """
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
-    return stored_bytes <= _broadcast_limit(table)
+    if stored_bytes > _broadcast_limit(table):
+        return False
+    return stored_bytes <= _TINY_BYTES or table.count() <= BROADCAST_ROWS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a stored table that has few rows per key.
 
-    The table is broadcast if its files are small. Otherwise both sides are shuffled, with the rows
+    The table is broadcast if it ``is_small``. Otherwise both sides are shuffled, with the rows
     of hot keys dealt out over several tasks. ``how`` is left, inner, left_semi or left_anti.
     """
     if is_small(table):
@@ -36,10 +44,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Discard rows of a large ``history`` whose key is not in a stored ``batch``, ahead of joining the two.
 
-    Only 8-byte hashes of the batch's keys are broadcast, and only if they fit the limit. The
-    history is then scanned but hardly shuffled. Rows that could match are always kept.
+    The batch's range of keys lets the scan skip whole files when keys arrive roughly in order.
+    8-byte hashes of its keys are broadcast as well if they fit the limit, so that little of the
+    history is left to shuffle. Rows that could match are always kept.
     """
-    if 8 * batch.count() > _broadcast_limit(batch):
+    count, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+    history = history.where(F.col(key).between(lowest, highest))
+    if 8 * count > _broadcast_limit(batch):
         return history
     hashes = batch.select(F.xxhash64(key).alias("_hash"))
     return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -70,20 +70,19 @@ def nearest_stations(listings: DataFrame, stations: DataFrame) -> DataFrame:
 def within_radius(points: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """One row per point and ``station_id`` whose distance, to two decimals, is at most the radius.
 
-    A station is entered under the few grid cells that its circle touches, and a point meets only
-    the stations of its own cell.
+    Grid cells are one radius wide. A station is entered under its own cell and the neighbouring
+    ones, so a point meets only the stations entered under its cell.
     """
     reach = 2 * math.sin(min((radius_km + 0.006) / EARTH_RADIUS_KM, math.pi) / 2)
-    axes = unit_vector("lat", "lng")
+    cell = {axis: F.expr(f"floor({value} / {reach!r}d)") for axis, value in unit_vector("lat", "lng").items()}
     circles = usable_stations(stations)
-    for axis, value in axes.items():
-        circles = circles.withColumn(axis, F.expr("explode(sequence(-1, 1))")).withColumn(
-            axis, F.expr(f"floor({value} / {reach!r}d) + {axis}")
-        )
-    circles = circles.selectExpr(*axes, "station_id", "lat as station_lat", "lng as station_lng")
-    cells = {axis: F.expr(f"floor({value} / {reach!r}d)") for axis, value in axes.items()}
+    for axis, own in cell.items():
+        circles = circles.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
+    circles = materialize(
+        circles.selectExpr(*cell, "station_id", "lat as station_lat", "lng as station_lng"), "circles"
+    )
     return (
-        lookup(points.where(HAS_POSITION).withColumns(cells), materialize(circles, "circles"), list(axes), "inner")
+        lookup(points.where(HAS_POSITION).withColumns(cell), circles, list(cell), "inner")
         .withColumn("km", haversine_km("lat", "lng", "station_lat", "station_lng"))
         .where(round_half_even("km", 2) <= radius_km)
         .select(*points.columns, "station_id")

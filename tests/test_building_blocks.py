@@ -48,6 +48,14 @@ def test_salted_lookup_spreads_hot_keys(spark, skewed, settings):
     assert max(per_task.values()) < 30_000 / 20
 
 
+def test_a_table_is_small_only_by_both_bytes_and_rows(spark, settings):
+    packed = scratch.materialize(spark.range(joins.BROADCAST_ROWS + 1), "numbers")
+    assert not joins.is_small(packed)
+    assert joins.is_small(packed.where("id > 0"))
+    settings({joins.BROADCAST_SETTING: 1_000_000})
+    assert not joins.is_small(packed.where("id = 0"))
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(joins.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(InputError, match="at most 3 rows"):
