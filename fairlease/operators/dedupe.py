@@ -29,8 +29,9 @@ def unseen_listings(crawl: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def ad_states(sightings: DataFrame) -> DataFrame:
-    """The state of every ad with a URL after the given sightings, each of which must occur once."""
-    singles = sightings.where(HAS_URL).selectExpr(
+    """The state of every ad with a URL after the given sightings; copies of one count once."""
+    narrow = sightings.where(HAS_URL).select("listing_id", "scraped_at", "url", "locality", "price", "area_sqft")
+    singles = narrow.distinct().selectExpr(
         "url",
         "struct(scraped_at, listing_id, price) as earliest",
         "struct(scraped_at, listing_id, locality, price, area_sqft) as latest",

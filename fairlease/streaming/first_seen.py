@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlease.operators.joins import narrow_to
+from fairlease.operators.joins import lookup, narrow_to
 from fairlease.operators.ordering import first_per_key
 from fairlease.schemas import BOOLEAN, LONG, record
 from fairlease.sources.batch_table import BatchTable
@@ -34,12 +34,12 @@ class FirstSeenTable:
     key: str
     order: str
 
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Merge in a batch that has one row per key. Returns the rows stored for it, marked ``is_new``."""
-        batch = materialize(rows.select(self.schema.names), "batch")
+    def add(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """Merge in a stored batch. Returns the rows kept from it, marked ``is_new``."""
         stored = narrow_to(self._rows().read_uncombined(before=batch_id), batch, self.key)
-        known = stored.groupBy(self.key).agg(F.min(self.order).alias("known_order"))
-        changes = batch.join(known, self.key, "left").withColumn("is_new", F.expr("known_order is null"))
+        known = materialize(stored.groupBy(self.key).agg(F.min(self.order).alias("known_order")), "known")
+        firsts = first_per_key(batch.select(self.schema.names), [self.key], self.order)
+        changes = firsts.join(known, self.key, "left").withColumn("is_new", F.expr("known_order is null"))
         return self._rows().add(batch_id, changes.where(f"is_new or {self.order} < known_order"))
 
     def report(self, batch_id: int, added: DataFrame) -> None:
@@ -51,8 +51,11 @@ class FirstSeenTable:
         log.info("Batch %d: %d new listings, %d in total", batch_id, n_new, n_total)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows().read().drop("is_new")
+        """The current rows. Only late arrivals replace anything, and while they are few nothing is shuffled."""
+        rows = self._rows().read_uncombined()
+        late = rows.where("not is_new").groupBy(self.key).agg(F.min(self.order).alias("late_order"))
+        marked = lookup(rows, materialize(late, "late"), [self.key])
+        return marked.where(f"late_order is null or late_order = {self.order}").select(self.schema.names)
 
     def progress(self) -> DataFrame:
         """The ``report`` of every batch."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fairlease.operators import cleaning, dedupe, localities, profiling
-from fairlease.operators.joins import narrow_to
+from fairlease.operators.joins import lookup, narrow_to
 from fairlease.operators.ordering import first_per_key
 from fairlease.operators.proximity import with_metro_km
 from fairlease.schemas import CLEAN_LISTINGS, DOUBLE, LOCALITIES, LONG, RAW_LISTINGS, TEXT, TIME, record, without
@@ -39,7 +39,7 @@ def deduplicate(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     table = deduplicated_table(spark, output_dir)
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, first_per_key(raw.withColumn("key", dedupe.listing_key()), ["key"], "listing_id"))
+        table.add(batch_id, raw.withColumn("key", dedupe.listing_key()))
 
     return LiveTable(feed.start(feed.read(spark, RAW_LISTINGS), output_dir, store), lambda: table.read().drop("key"))
 
@@ -136,11 +136,11 @@ class AdHistory:
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Insert the batch's new ads and update its known ones. After a stop, apply it again under the same id."""
         applied = narrow_to(self._ledger.read_uncombined(before=batch_id), raw, "listing_id")
-        unseen = materialize(raw.dropDuplicates(["listing_id"]).join(applied, "listing_id", "left_anti"), "unseen")
+        unseen = lookup(raw, materialize(applied, "applied_ids"), ["listing_id"], "left_anti")
         side_by_side(
             raw.sparkSession,
             lambda: self._states.add(batch_id, dedupe.ad_states(unseen)),
-            lambda: self._without_url.add(batch_id, unseen.where(f"not ({dedupe.HAS_URL})")),
+            lambda: self._without_url.add(batch_id, unseen.where(f"not ({dedupe.HAS_URL})").distinct()),
             lambda: self._ledger.add(batch_id, unseen),
         )
 

@@ -30,7 +30,7 @@ def ingest(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) ->
     table = ingested_table(spark, output_dir)
 
     def store(pages: DataFrame, batch_id: int) -> None:
-        table.report(batch_id, table.add(batch_id, extraction.extract_listings(spread(pages), cities)))
+        table.report(batch_id, table.add(batch_id, _listings_on(pages, cities)))
 
     return LiveTable(feed.start(feed.read(spark, PAGES), output_dir, store), table.read)
 
@@ -47,11 +47,10 @@ def triage(spark: SparkSession, feed: Feed, input_dir: str, model_dir: str, outp
     table = triaged_table(spark, output_dir)
 
     def store(pages: DataFrame, batch_id: int) -> None:
-        listings = materialize(extraction.page_listings(spread(pages)), "page_listings")
+        listings = _listings_on(pages, cities)
         repeats = narrow_to(table.read(before=batch_id), listings, "page_id").select("page_id").distinct()
-        unseen = extraction.with_city(listings.join(repeats, "page_id", "left_anti"), cities)
-        raw = extraction.as_raw_listings(unseen)
-        table.add(batch_id, scoring.judge_new_listings(raw, stations, model, TRIAGED.names))
+        unseen = listings.join(repeats, "page_id", "left_anti")
+        table.add(batch_id, scoring.judge_new_listings(unseen, stations, model, TRIAGED.names))
 
     return LiveTable(feed.start(feed.read(spark, PAGES), output_dir, store), table.read)
 
@@ -59,3 +58,9 @@ def triage(spark: SparkSession, feed: Feed, input_dir: str, model_dir: str, outp
 def triaged_table(spark: SparkSession, output_dir: str) -> BatchTable:
     """The table that ``triage`` keeps."""
     return BatchTable(spark, f"{output_dir}/triaged", TRIAGED)
+
+
+def _listings_on(pages: DataFrame, cities: DataFrame) -> DataFrame:
+    """One raw listing per page and URL, stored so that the pages are parsed once."""
+    listings = materialize(extraction.page_listings(spread(pages)), "page_listings")
+    return extraction.as_raw_listings(extraction.with_city(listings, cities))
