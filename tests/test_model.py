@@ -95,7 +95,7 @@ def test_price_drivers_are_ranked_by_size(spark, data_dir, study):
         for place, (name, value) in enumerate(ranked, start=1)
     ]
     assert_same_rows(model.price_drivers(spark, data_dir), drivers)
-    bars = sorted((driver["effect_pct"], driver["feature"]) for driver in drivers[:10])
+    bars = sorted((row["effect_pct"], row["feature"]) for row in drivers[:10])
     assert [tuple(row) for row in model.top_price_drivers(spark, data_dir).collect()] == [
         (name, effect, number) for number, (effect, name) in enumerate(bars, start=1)
     ]
