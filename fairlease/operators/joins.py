@@ -17,17 +17,22 @@ _TINY_BYTES = 1024 * 1024
 _KEY_BUCKETS = 65_536
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of all the files behind a table."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table, or a selection or summary of one, may be sent to every executor.
 
     All the files behind it must fit the broadcast limit. Because Parquet can pack very many rows
     into few bytes, the rows are counted too unless the files are tiny.
     """
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
-    if stored_bytes > _broadcast_limit(table):
+    size = stored_bytes(table)
+    if size > _broadcast_limit(table):
         return False
-    return stored_bytes <= _TINY_BYTES or table.count() <= BROADCAST_ROWS
+    return size <= _TINY_BYTES or table.count() <= BROADCAST_ROWS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,7 +43,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, which are read twice, to a table with few rows per key, dealing hot keys out over many tasks."""
+    # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
+    same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
+    shares = min(4 * shuffle_partitions(rows), _KEY_BUCKETS // 16)
+    hot = (
+        rows.groupBy(bucket.alias("bucket"))
+        .count()
+        .selectExpr(f"sum(count) div {shares} + 1 as share", "collect_list(struct(bucket, count)) as sizes")
+        .selectExpr("transform(filter(sizes, s -> s.count > share), s -> s.bucket || ', ' || (s.count div share + 1))")
+        .first()[0]
+    )
+    if not hot:
+        return rows.join(table, list(keys), how)
+
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
+    # Content and partition stay the same when a task is retried, and the partition tells identical rows apart.
+    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session deals a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -81,23 +115,3 @@ def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
 
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
-    same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
-    counted = rows.groupBy(bucket).count().toArrow()
-    sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(sizes.values()) // min(4 * tasks, _KEY_BUCKETS // 16) + 1
-    hot = ", ".join(f"{number}, {size // share + 1}" for number, size in sizes.items() if size > share)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({hot})"), bucket), F.lit(1))
-    # The salt comes from the row's content, so a retried task sends every row where it went before.
-    content = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-    dealt = rows.withColumn("_salt", F.pmod(content, salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

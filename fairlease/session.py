@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library itself works with any session and changes no settings."""
+    """Start or join a session. The library itself works with any session and leaves its settings as they were."""
     builder = (
         SparkSession.builder.appName("fairlease")
         .config("spark.ui.enabled", "false")

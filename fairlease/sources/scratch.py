@@ -8,7 +8,7 @@ is what decides whether it may be broadcast.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlease.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
@@ -53,10 +54,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation of many steps, and keep nothing else of it on disk.
+
+    The intermediate tables go at the end. For the duration, Spark is told to release a step's shuffle
+    files once its table is written; it would otherwise hold them until some later garbage collection.
+    """
     path = scratch_path(spark, label)
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> OwnFolder:
