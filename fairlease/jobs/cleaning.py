@@ -5,14 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlease.operators import cleaning, transit
+from fairlease.operators import cleaning, spellings, transit
 from fairlease.operators.cleaning import DEFAULT_RULES, CleaningRules
 from fairlease.operators.joins import lookup
-from fairlease.operators.localities import build_localities
+from fairlease.operators.localities import PROFILES, build_localities, profile_localities
 from fairlease.operators.proximity import with_metro_km
 from fairlease.schemas import CLEAN_LISTINGS, CLEANING_LOG, LOCALITIES
 from fairlease.session import side_by_side
 from fairlease.sources import files
+from fairlease.sources.scratch import scratch_scope
 from fairlease.sources.tables import read_checked, read_checked_inputs, read_table, replace_partitions, replace_table
 
 # The note in a clean folder that says how far the last refresh of metro distances got.
@@ -20,10 +21,14 @@ _REFRESH_STEP = "_metro_refresh_step"
 
 
 class CleanTables(NamedTuple):
-    """The outputs of cleaning, stored in subfolders of these names."""
+    """The outputs of cleaning, stored in subfolders of these names.
+
+    ``profiles`` is the locality table with the medians that the model needs for leave-one-out rates.
+    """
 
     listings: DataFrame
     localities: DataFrame
+    profiles: DataFrame
     log: DataFrame
 
 
@@ -34,28 +39,45 @@ class CityTables(NamedTuple):
     localities: DataFrame
 
 
-def clean(spark: SparkSession, input_dir: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES) -> CleanTables:
-    """Write the clean listings, the locality table and the cleaning log, with all cities as one market."""
+def clean(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    merge_spellings: bool = False,
+) -> CleanTables:
+    """Write the clean listings, the locality table and the cleaning log, with all cities as one market.
+
+    With ``merge_spellings``, misspelt and abbreviated localities take their canonical name first.
+    """
     raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
-    return store_clean_tables(raw, stations, output_dir, rules)
+    return store_clean_tables(raw, stations, output_dir, rules, merge_spellings)
 
 
 def store_clean_tables(
-    raw: DataFrame, stations: DataFrame, output_dir: str, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    stations: DataFrame,
+    output_dir: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    merge_spellings: bool = False,
 ) -> CleanTables:
     """``clean`` for raw listings and stations from anywhere."""
-    fills = cleaning.floor_fills(raw, rules=rules)
-    files.write_note(raw.sparkSession, f"{output_dir}/{_REFRESH_STEP}", "none")
-
-    def store_listings_and_localities() -> tuple[DataFrame, DataFrame]:
-        listings = replace_table(cleaning.clean_listings(raw, stations, None, rules, fills), f"{output_dir}/listings")
-        return listings, replace_table(build_localities(listings), f"{output_dir}/localities")
 
-    tables, log = side_by_side(
-        raw.sparkSession,
-        store_listings_and_localities,
-        lambda: replace_table(cleaning.cleaning_log(raw, rules, fills), f"{output_dir}/log"),
-    )
+    def store_listings_and_localities() -> tuple[DataFrame, ...]:
+        cleaned = cleaning.clean_listings(raw, stations, None, rules, fills)
+        if merge_spellings:
+            cleaned = spellings.with_merged_locality(cleaned, spellings.merge_spellings(raw))
+        listings = replace_table(cleaned, f"{output_dir}/listings")
+        return listings, *_store_localities(listings, output_dir)
+
+    with scratch_scope(raw.sparkSession):
+        fills = cleaning.floor_fills(raw, rules=rules)
+        files.write_note(raw.sparkSession, f"{output_dir}/{_REFRESH_STEP}", "none")
+        tables, log = side_by_side(
+            raw.sparkSession,
+            store_listings_and_localities,
+            lambda: replace_table(cleaning.cleaning_log(raw, rules, fills), f"{output_dir}/log"),
+        )
     return CleanTables(*tables, log)
 
 
@@ -66,6 +88,7 @@ def read_clean_tables(spark: SparkSession, clean_dir: str) -> CleanTables:
             spark,
             lambda: read_checked(spark, f"{clean_dir}/listings", CLEAN_LISTINGS),
             lambda: read_checked(spark, f"{clean_dir}/localities", LOCALITIES),
+            lambda: read_checked(spark, f"{clean_dir}/profiles", PROFILES),
             lambda: read_checked(spark, f"{clean_dir}/log", CLEANING_LOG),
         )
     )
@@ -77,7 +100,8 @@ def rebuild_localities(
     """Write only the locality table, straight from the raw listings."""
     raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
     listings = with_metro_km(cleaning.screen(raw, rules), stations)
-    return replace_table(build_localities(listings), f"{output_dir}/localities")
+    with scratch_scope(spark):
+        return replace_table(build_localities(listings), f"{output_dir}/localities")
 
 
 def quarantine(spark: SparkSession, input_dir: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -125,9 +149,20 @@ def refresh_metro_distance(spark: SparkSession, input_dir: str, clean_dir: str)
     side_by_side(
         spark,
         lambda: replace_table(measured.select(CLEAN_LISTINGS.names), table),
-        lambda: replace_table(build_localities(measured), f"{clean_dir}/localities"),
+        lambda: _store_localities(measured, clean_dir),
     )
     files.write_note(spark, progress, "done")
     return measured.selectExpr(
         "listing_id", "old_metro_km", "metro_km as new_metro_km", "not old_metro_km <=> metro_km as changed"
     )
+
+
+def _store_localities(listings: DataFrame, clean_dir: str) -> list[DataFrame]:
+    """The locality table and the profiles, from one count of the listings' values."""
+    with scratch_scope(listings.sparkSession):
+        profiles = profile_localities(listings)
+        return side_by_side(
+            listings.sparkSession,
+            lambda: replace_table(profiles.select(LOCALITIES.names), f"{clean_dir}/localities"),
+            lambda: replace_table(profiles.select(PROFILES.names), f"{clean_dir}/profiles"),
+        )

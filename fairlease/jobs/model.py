@@ -7,11 +7,10 @@ from fairlease.operators import extraction, scoring
 from fairlease.operators.dedupe import unseen_listings
 from fairlease.operators.features import TrainingSet, training_set, training_set_from_raw
 from fairlease.operators.joins import settle
-from fairlease.operators.localities import with_medians_of_others
 from fairlease.operators.scoring import RentModel
 from fairlease.schemas import MODEL_LOCALITIES, MODEL_TERMS
 from fairlease.session import side_by_side
-from fairlease.sources.scratch import materialize
+from fairlease.sources.scratch import materialize, scratch_scope
 from fairlease.sources.tables import (
     partition_path,
     read_checked,
@@ -28,7 +27,8 @@ _VERDICT_COLUMNS = ("url", "locality", "tier", "bhk", "actual_rent", "predicted_
 
 def train(spark: SparkSession, clean_dir: str, model_dir: str) -> RentModel:
     """Fit the rent model on the stored clean tables and save it in place of the earlier one."""
-    return save_model(scoring.train(stored_training_set(read_clean_tables(spark, clean_dir))), model_dir)
+    with scratch_scope(spark):
+        return save_model(scoring.train(stored_training_set(read_clean_tables(spark, clean_dir))), model_dir)
 
 
 def train_by_city(spark: SparkSession, input_dir: str, model_dir: str, city: str | None = None) -> RentModel:
@@ -46,8 +46,7 @@ def train_by_city(spark: SparkSession, input_dir: str, model_dir: str, city: str
 def stored_training_set(tables: CleanTables) -> TrainingSet:
     """The features of stored clean listings. The floor fill comes from the cleaning log."""
     floors = tables.log.where("step = 'floor'").selectExpr("fill_value as floor_fill")
-    profile = with_medians_of_others(tables.localities, tables.listings)
-    return training_set(tables.listings, profile, settle(floors, ()))
+    return training_set(tables.listings, tables.profiles, settle(floors, ()))
 
 
 def save_model(model: RentModel, model_dir: str) -> RentModel:
@@ -55,7 +54,7 @@ def save_model(model: RentModel, model_dir: str) -> RentModel:
     return RentModel(
         *side_by_side(
             model.terms.sparkSession,
-            lambda: replace_table(model.terms.coalesce(1), f"{model_dir}/terms"),
+            lambda: replace_table(model.terms, f"{model_dir}/terms"),
             lambda: replace_table(model.localities, f"{model_dir}/localities"),
         )
     )

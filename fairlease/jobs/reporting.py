@@ -1,16 +1,18 @@
 """Jobs that export the model's verdicts and prepare the dashboard's tables."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs.cleaning import read_clean_tables
 from fairlease.jobs.model import stored_training_set
-from fairlease.operators import decisions, market, scoring, validation
+from fairlease.operators import decisions, market, validation
 from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy
 from fairlease.schemas import DECISIONS, KPIS, LOCALITY_RANKING, PRICE_DRIVERS
 from fairlease.session import side_by_side
 from fairlease.sources.csv_files import read_csv, write_csv
+from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import replace_table
 
 EXPORTS = {
@@ -40,16 +42,16 @@ def export_decisions(
     one validation. Returns the decisions.
     """
     tables = read_clean_tables(spark, clean_dir)
-    training = stored_training_set(tables)
-    validated = validation.cross_validate(training.features)
+    validated = validation.cross_validate(stored_training_set(tables).features)
+    # The listings are joined and scored once; each export then reads only the columns it needs.
+    validated = replace(validated, scored=materialize(validated.scored, "scored"))
     judged = decisions.judge(validated.scored, policy)
-    terms = scoring.as_rent_model(validated.full_model, training.market).terms
     side_by_side(
         spark,
         lambda: write_csv(decisions.decision_table(judged), f"{export_dir}/decisions"),
         lambda: write_csv(decisions.prediction_table(judged), f"{export_dir}/predictions"),
         lambda: write_csv(market.locality_ranking(tables.localities), f"{export_dir}/locality_ranking"),
-        lambda: write_csv(decisions.price_drivers(terms), f"{export_dir}/price_drivers"),
+        lambda: write_csv(decisions.price_drivers(validated.terms), f"{export_dir}/price_drivers"),
         lambda: write_csv(validation.kpi_table(validated, tables.localities).repartition(1), f"{export_dir}/kpis"),
     )
     return decisions.decision_table(judged)

@@ -10,6 +10,7 @@ from fairlease.operators import extraction, profiling, transit
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import LOCALITIES, RAW_LISTINGS, STATIONS, record, without
 from fairlease.sources import files
+from fairlease.sources.scratch import scratch_scope
 from fairlease.sources.tables import (
     InputError,
     input_path,
@@ -129,6 +130,7 @@ def run_stages(
             files.write_note(spark, mark)
     for name, mark in zip(names[start:end], marks[start:end]):
         log.info("Running stage %s", name)
-        stages[name]()
+        with scratch_scope(spark):
+            stages[name]()
         files.write_note(spark, mark, version)
     return names[start:end]

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import InputError, small_table
+from fairlease.sources.tables import small_table
 
 BROADCAST_SETTING = "spark.fairlease.broadcastBytes"
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -23,6 +23,11 @@ def stored_bytes(table: DataFrame) -> int:
     return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether a table comes from so few bytes that dealing it out would cost more than one task's work."""
+    return stored_bytes(table) <= min(_TINY_BYTES, _broadcast_limit(table))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table, or a selection or summary of one, may be sent to every executor.
 
@@ -105,13 +110,5 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in figures.schema})
 
 
-def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that is small by design, such as settings; an error if it is not."""
-    rows = table.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise InputError(f"Expected at most {limit} {what}.")
-    return rows
-
-
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

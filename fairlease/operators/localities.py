@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fairlease.functions.numbers import divide_half_even, round_half_even
 from fairlease.operators.joins import attach, lookup, settle
 from fairlease.operators.quantiles import count_of, median_of, value_at, value_counts, with_places
-from fairlease.schemas import LOCALITIES
+from fairlease.schemas import DOUBLE, LOCALITIES, record
 from fairlease.sources.scratch import materialize
 
 TIERS = ("budget", "mid", "premium")
@@ -24,6 +24,7 @@ RENTS_AND_METRO = (*RENTS, "metro_km")
 
 # A locality's median rate without one listing that lies below, at or above the median.
 MEDIANS_OF_OTHERS = ("without_one_below", "without_one_at", "without_one_above")
+PROFILES = record(LOCALITIES, **dict.fromkeys(MEDIANS_OF_OTHERS, DOUBLE))
 
 # Rank error of the approximate medians is at most one part in this many.
 _SKETCH_ACCURACY = 1_000
@@ -67,11 +68,20 @@ def exact_rate(mean_of_two: str) -> Column:
 def with_tiers(localities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cut the localities into thirds by median rate. Equal medians share a tier, so one may be empty."""
     localities = materialize(localities, "localities")
+    return apply_tier_cuts(localities, settle(tier_cuts(localities, by), by), by)
+
+
+def tier_cuts(localities: DataFrame, by: Sequence[str] = (), count: str = "1") -> DataFrame:
+    """``budget_cut`` and ``mid_cut`` of rows that each stand for ``count`` localities with their median rate."""
     # Medians are multiples of 0.05 inside the cleaning band, which bounds what the percentile holds.
-    cuts = localities.groupBy(*by).agg(
-        F.expr("percentile(median_rent_per_sqft, 1 / 3) as budget_cut"),
-        F.expr("percentile(median_rent_per_sqft, 2 / 3) as mid_cut"),
+    return localities.groupBy(*by).agg(
+        F.expr(f"percentile(median_rent_per_sqft, 1 / 3, {count}) as budget_cut"),
+        F.expr(f"percentile(median_rent_per_sqft, 2 / 3, {count}) as mid_cut"),
     )
+
+
+def apply_tier_cuts(localities: DataFrame, cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each locality's ``tier``, given settled ``tier_cuts``."""
     # A cut lies on a median or at least a third of a step below the next one. The margin is far
     # smaller than that and far larger than rounding error, so the comparison is exact.
     tier = """case
@@ -94,12 +104,6 @@ def build_localities(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return profile_localities(listings, by=by).select(*by, *LOCALITIES.names)
 
 
-def with_medians_of_others(localities: DataFrame, listings: DataFrame) -> DataFrame:
-    """Turn a published locality table back into a profile."""
-    others = summarize_counts(locality_counts(listings, RATE)).select("locality", *MEDIANS_OF_OTHERS)
-    return materialize(localities.join(others, "locality", "left"), "localities")
-
-
 def approximate_localities(listings: DataFrame) -> DataFrame:
     """Counts, sketched medians and tiers in a single shuffle, with bounded memory per locality."""
     sketched = (

@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlease.operators.joins import is_tiny
 from fairlease.sources.scratch import materialize
 
 _MAX_RANGES = 10_000
@@ -19,6 +20,8 @@ _MAX_RANGES = 10_000
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows 1 to n by any ``order`` that leaves no ties."""
+    if is_tiny(rows):
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # This id is the partition number times 2**33 plus the row's place in the partition.
     stored = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "ranges")

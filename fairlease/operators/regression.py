@@ -1,39 +1,51 @@
-"""Linear models of log rent, fitted from sums that Spark gathers in a single pass.
+"""Linear models of log rent, fitted from sums that Spark gathers in a single pass over the rows.
 
-Least squares needs only counts, sums and sums of products. They are additive, so one aggregate
-per fold, city or combination of category levels yields every model at once: the folds' models, the
-full model and models on fewer features. What remains is a matrix of about a dozen rows for NumPy.
+Least squares needs only counts, sums and sums of products. They are additive, so one aggregate per
+fold or city and category levels yields every model at once: the folds' models, the full model and
+models on fewer features. The furnishing levels, of which there may be any number, stay in a table
+throughout; see ``functions.least_squares``. Every level gets a coefficient and each category's sum
+to zero, so that an unseen level, which adds nothing, is priced like an average one.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-
-from fairlease.operators.joins import collect_bounded
-from fairlease.schemas import LONG, MODEL_TERMS, record, without
-from fairlease.sources.tables import InputError
+from pyspark.sql.types import ArrayType
+
+from fairlease.functions.least_squares import Moments, add_moments, level_moments, smallest_fit
+from fairlease.operators.joins import attach, lookup, settle
+from fairlease.operators.localities import TIERS
+from fairlease.operators.market import UNKNOWN
+from fairlease.operators.ordering import with_row_number
+from fairlease.schemas import DOUBLE, LONG, MODEL_TERMS, TEXT, record, without
+from fairlease.session import side_by_side
+from fairlease.sources.scratch import materialize
+from fairlease.sources.tables import small_table
 
 NUMERIC = ("log_area", "bhk", "floor", "floor_missing", "metro_km", "median_rps_loo")
 CATEGORIES = ("furnishing", "tier")
+TIER_LEVELS = tuple(sorted([*TIERS, UNKNOWN]))
 LABEL = "label"
 INTERCEPT = "intercept"
 
 # Sums are taken around these typical values, which keeps variances precise over billions of rows.
 _TYPICAL = {"log_area": 7.0, "area_sqft": 1_000.0, "median_rps_loo": 100.0, LABEL: 11.0}
-# Directions in which the features' correlation matrix is flatter than this count as collinear.
-_COLLINEAR = 1e-10
-# More levels than this mean that free text was passed as a category.
-_MAX_LEVELS = 2_000
-_MAX_CELLS = 50 * _MAX_LEVELS
-
-Cell = Mapping[str, object]
+_TERMS = without(MODEL_TERMS, "fill")
+_VECTOR = ArrayType(DOUBLE)
+_MATRIX = ArrayType(_VECTOR)
+_MOMENTS = record(total=_MATRIX, within=_MATRIX, between=_MATRIX, lows=_VECTOR, highs=_VECTOR)
+_TIER_NUMBER = f"int(array_position(array{TIER_LEVELS}, tier)) - 1"
+_EFFECT = "aggregate(transform(means, (mean, i) -> weights[i] * (mean - centre[i])), 0d, (sum, part) -> sum + part)"
 
 
 class Term(NamedTuple):
@@ -49,27 +61,152 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted model, with its R² on the training rows. Without training rows it has no terms."""
+    """The terms of a fitted model other than furnishing, and its R² on the training rows; empty without any.
+
+    A furnishing level's effect is the ``weights`` times how far its means lie from the ``centre`` of all levels.
+    """
 
     terms: tuple[Term, ...] = ()
     r2: float | None = None
-
-    def levels(self, category: str) -> dict[str, float]:
-        """The coefficient of every level seen in training."""
-        return {term.level: term.coef_log for term in self.terms if term.variable == category}
+    n_levels: int = 0
+    weights: Sequence[float] = ()
+    centre: Sequence[float] = ()
 
     def score_at_zero(self) -> float | None:
         """The intercept in terms of the raw instead of the standardised variables."""
         parts = [term.coef_log * (-term.mean / term.scale if term.variable else 1) for term in self.terms]
         return sum(parts) if parts else None
 
-    def numeric_terms(self) -> list[Term]:
-        """The terms of the standardised variables."""
-        return [term for term in self.terms if term.variable and term.variable not in CATEGORIES]
+    def slopes(self) -> dict[str, float]:
+        """The coefficient of each numeric variable in its own units."""
+        return {term.variable: term.coef_log / term.scale for term in self.terms if term.variable and not term.level}
+
+    def tier_effects(self) -> list[float]:
+        """The coefficient of each of the ``TIER_LEVELS``; 0 for one not seen in training."""
+        known = {term.level: term.coef_log for term in self.terms}
+        return [known.get(level, 0.0) for level in TIER_LEVELS]
+
+
+@dataclass(frozen=True)
+class Models:
+    """A few models by small whole numbers, and the stored table of their ``effect`` per ``model`` and ``furnishing``."""
+
+    fits: Mapping[int, LinearModel]
+    effects: DataFrame
+
+    def __getitem__(self, number: int) -> LinearModel:
+        return self.fits.get(number, LinearModel())
 
+    def terms(self, number: int = 0) -> DataFrame:
+        """All terms of one model."""
+        fixed = small_table(self.effects.sparkSession, self[number].terms, _TERMS)
+        return fixed.coalesce(1).union(_level_terms(self.effects.where(f"model = {number}")))
+
+
+class LevelSums:
+    """All that fitting needs to know of the features, stored per model and furnishing level.
+
+    ``models`` is SQL over the columns ``by`` for the array of the models that a row is a training row of.
+    """
+
+    def __init__(
+        self, features: DataFrame, by: Sequence[str] = (), models: str = "array(0)", variables: Sequence[str] = NUMERIC
+    ):
+        self._variables = list(variables)
+        cells = _cell_sums(features, by, variables).withColumn("model", F.explode(F.expr(models)))
+        cell = f"struct({_TIER_NUMBER} as tier, n, sums, products, lows, highs)"
+        levels = cells.groupBy("model", "furnishing").agg(F.expr(f"collect_list({cell}) as cells"))
+        schema = record(model=levels.schema["model"].dataType, furnishing=TEXT, means=_VECTOR, moments=_MOMENTS)
+        arrow_schema = to_arrow_schema(schema)
+        stored = materialize(levels.mapInArrow(lambda batches: _summarize(batches, arrow_schema), schema), "levels")
+        self.means = stored.where("furnishing is not null").drop("moments")
+        self.task_moments = stored.where("furnishing is null").select("model", "moments")
+
+    def solve(self, chosen: Sequence[str] | None = None) -> Models:
+        """The models on the ``chosen`` variables or else all, if they are a fixed number, such as one per fold."""
+        chosen = self._variables if chosen is None else chosen
+        fits = {number: _solve(moments, self._variables, chosen) for number, moments in self._moments.items()}
+        numbered = _numbered(fits)
+        rules = self.means.selectExpr(
+            "*",
+            f"{_pick([_array(fit.weights) for fit in numbered], 'model')} as weights",
+            f"{_pick([_array(fit.centre) for fit in numbered], 'model')} as centre",
+        )
+        return Models(fits, rules.selectExpr("model", "furnishing", f"{_EFFECT} as effect"))
+
+    @cached_property
+    def _moments(self) -> dict[int, Moments]:
+        parts = defaultdict(list)
+        for model, moments in self.task_moments.collect():
+            parts[model].append(moments)
+        return {model: add_moments(own) for model, own in parts.items()}
+
+
+def fit(features: DataFrame) -> Models:
+    """The model of all rows, as number 0."""
+    return LevelSums(features).solve()
+
+
+def fit_each(features: DataFrame, key: str) -> DataFrame:
+    """The terms of a separate model per ``key``, with its ``n_listings``, for any number of groups."""
+    sums = LevelSums(features, [key], f"array({key})")
+    schema = record(
+        model=features.schema[key].dataType, n_listings=LONG, terms=ArrayType(_TERMS), weights=_VECTOR, centre=_VECTOR
+    )
+    arrow_schema = to_arrow_schema(schema)
 
-def cell_sums(features: DataFrame, by: Sequence[str] = (), variables: Sequence[str] = NUMERIC) -> DataFrame:
-    """All that a fit needs to know, per ``by`` group and combination of category levels."""
+    def solve_group(group: pa.Table) -> pa.Table:
+        moments = add_moments([Moments(**part) for part in group["moments"].to_pylist()])
+        model = _solve(moments, NUMERIC, NUMERIC)
+        row = (group["model"][0].as_py(), int(moments.total[0, 0]), model.terms, model.weights, model.centre)
+        return pa.Table.from_pylist([dict(zip(schema.names, row))], arrow_schema)
+
+    fits = materialize(sums.task_moments.groupBy("model").applyInArrow(solve_group, schema), "fits")
+    effects = lookup(sums.means, fits.drop("terms"), ["model"], "inner").withColumn("effect", F.expr(_EFFECT))
+    fixed = fits.selectExpr("model", "n_listings", "inline(terms)")
+    return fixed.union(_level_terms(effects, "model", "n_listings")).withColumnRenamed("model", key)
+
+
+def with_score(features: DataFrame, models: Models, key: str = "0") -> DataFrame:
+    """Add ``predicted_log`` by the model that each row's small whole ``key`` names; null if there is none."""
+    numbered = _numbered(models.fits)
+    slopes = [model.slopes() for model in numbered]
+    tiers = [effect for model in numbered for effect in model.tier_effects()]
+    parts = [
+        f"get({_array([model.score_at_zero() for model in numbered])}, _model)",
+        *[f"get({_array([own.get(name) for own in slopes])}, _model) * {name}" for name in sorted(set().union(*slopes))],
+        f"get({_array(tiers)}, _model * {len(TIER_LEVELS)} + {_TIER_NUMBER})",
+        "coalesce(_effect, 0)",
+    ]
+    effects = models.effects.selectExpr("model as _model", "furnishing", "effect as _effect")
+    leveled = lookup(features.withColumn("_model", F.expr(key)), effects, ["_model", "furnishing"])
+    return leveled.selectExpr(*features.columns, f"{' + '.join(parts)} as predicted_log")
+
+
+def design_matrix(features: DataFrame) -> DataFrame:
+    """The rows as a model of them all sees them: ``z_`` scores and a list of 0/1 flags per category."""
+    figures = ["sort_array(collect_set(tier)) as tiers"]
+    for name in NUMERIC:
+        varies = f"min({name}) < max({name})"
+        figures += [
+            f"if({varies}, avg({name}), min({name})) as {name}_mean",
+            f"if({varies}, stddev_pop({name}), 1) as {name}_scale",
+        ]
+    scaling, levels = side_by_side(
+        features.sparkSession,
+        lambda: settle(features.selectExpr(*figures), ()),
+        lambda: with_row_number(features.select("furnishing").distinct(), ["furnishing"], "place"),
+    )
+    own_flag = f"array_insert(array_repeat(0, {max(levels.count() - 1, 0)}), int(place), 1)"
+    return attach(lookup(features, levels, ["furnishing"]), scaling, ()).selectExpr(
+        "listing_id",
+        *[f"({name} - {name}_mean) / {name}_scale as z_{name}" for name in NUMERIC],
+        f"{own_flag} as furnishing_flags",
+        "transform(tiers, level -> int(level = tier)) as tier_flags",
+    )
+
+
+def _cell_sums(features: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
     names = [*variables, LABEL]
     shifted = [f"({name} - {_TYPICAL.get(name, 0.0)}d)" for name in names]
     arrays = {
@@ -82,152 +219,53 @@ def cell_sums(features: DataFrame, by: Sequence[str] = (), variables: Sequence[s
     return features.groupBy(*by, *CATEGORIES).agg(F.expr("count(*) as n"), *aggregates)
 
 
-def collect_cells(features: DataFrame, by: Sequence[str] = (), variables: Sequence[str] = NUMERIC) -> list[Cell]:
-    """The ``cell_sums`` of a fixed number of groups, such as folds."""
-    return collect_bounded(cell_sums(features, by, variables), _MAX_CELLS, "combinations of category levels")
+def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A row with the means of each level, and at the end a row with the task's moments of each model."""
+    so_far = defaultdict(list)
+    for batch in batches:
+        for model in pc.unique(batch["model"]).to_pylist():
+            levels = batch.filter(pc.equal(batch["model"], model))
+            means, moments = level_moments(levels["cells"], len(TIER_LEVELS))
+            so_far[model] = [add_moments([*so_far[model], moments])]
+            columns = [levels["model"], levels["furnishing"], means.tolist(), [None] * len(levels)]
+            yield pa.record_batch(columns, schema=schema)
+    totals = [{"model": model, "moments": tuple(part.tolist() for part in own)} for model, (own,) in so_far.items()]
+    yield pa.RecordBatch.from_pylist(totals, schema)
 
 
-def fit(features: DataFrame) -> LinearModel:
-    """The model of all rows."""
-    return solve(collect_cells(features))
+def _solve(moments: Moments, variables: Sequence[str], chosen: Sequence[str]) -> LinearModel:
+    label = 1 + len(variables)
+    numeric = {name: 1 + variables.index(name) for name in chosen}
+    tiers = {level: column for column, level in enumerate(TIER_LEVELS, label + 1) if moments.total[0, column]}
+    columns = [*numeric.values(), *tiers.values()]
+    coefficients, scale, r2 = smallest_fit(moments, columns)
 
+    mean, centre = moments.total[0] / moments.total[0, 0], moments.between[0] / moments.between[0, 0]
+    weights = np.zeros(len(mean))
+    weights[label], weights[columns] = 1, -coefficients / scale
+    intercept = _TYPICAL[LABEL] + weights @ centre - weights[:label] @ mean[:label]
+    typical = np.array([_TYPICAL.get(name, 0.0) for name in [*variables, LABEL]])
+    means = np.where(moments.lows == moments.highs, moments.lows, mean[1 : label + 1] + typical).tolist()
 
-def fit_each(features: DataFrame, key: str) -> DataFrame:
-    """The terms of a separate model per ``key``, with its ``n_listings``, for any number of groups."""
-    schema = record(record(**{key: features.schema[key].dataType}, n_listings=LONG), without(MODEL_TERMS, "fill"))
-    arrow_schema = to_arrow_schema(schema)
-
-    def solve_group(group: pa.Table) -> pa.Table:
-        cells = group.to_pylist()
-        facts = {key: cells[0][key], "n_listings": sum(cell["n"] for cell in cells)}
-        return pa.Table.from_pylist([facts | term._asdict() for term in solve(cells).terms], arrow_schema)
+    names = [(name, name, None, means[column - 1]) for name, column in numeric.items()]
+    names += [(f"tier_{level}", "tier", level, 0.0) for level in tiers]
+    terms = [Term(*name, *figures) for name, *figures in zip(names, scale.tolist(), coefficients.tolist())]
+    terms.append(Term(INTERCEPT, None, None, 0.0, 1.0, float(intercept)))
+    return LinearModel(tuple(terms), r2, int(moments.between[0, 0]), weights.tolist(), centre.tolist())
 
-    return cell_sums(features, [key]).groupBy(key).applyInArrow(solve_group, schema)
 
+def _level_terms(effects: DataFrame, *keys: str) -> DataFrame:
+    return effects.selectExpr(*keys, "'furnishing_' || furnishing", "'furnishing'", "furnishing", "0d", "1d", "effect")
 
-def solve(
-    cells: Sequence[Cell], variables: Sequence[str] = NUMERIC, chosen: Sequence[str] | None = None
-) -> LinearModel:
-    """Least squares from the ``cell_sums`` over ``variables``, using the ``chosen`` ones or else all.
 
-    Every level gets an indicator, which makes the design collinear. Of the equally good fits the
-    one with the smallest coefficients is taken: each category's then sum to zero, so that an
-    unseen level, which adds nothing, is priced like an average one.
-    """
-    if not cells:
-        return LinearModel()
-    chosen = list(variables if chosen is None else chosen)
-    levels = [(name, level) for name in CATEGORIES for level in sorted({cell[name] for cell in cells})]
-    if len(levels) > _MAX_LEVELS:
-        raise InputError(f"Expected at most {_MAX_LEVELS} category levels, found {len(levels)}.")
-
-    mean, covariance = _moments(cells, [*variables, LABEL], levels)
-    label = len(variables)
-    columns = [variables.index(name) for name in chosen] + list(range(label + 1, len(mean)))
-    is_numeric = np.arange(len(columns)) < len(chosen)
-    spread = np.sqrt(covariance.diagonal()[columns])
-    scale = np.where(is_numeric & (spread > 0), spread, 1.0)
-
-    with_label = covariance[columns, label] / scale
-    coefficients = _smallest_solution(covariance[np.ix_(columns, columns)] / np.outer(scale, scale), with_label)
-    intercept = mean[label] - coefficients[~is_numeric] @ mean[label + 1 :]
-
-    names = [(name, name, None) for name in chosen] + [(f"{name}_{level}", name, level) for name, level in levels]
-    figures = zip((mean[columns] * is_numeric).tolist(), scale.tolist(), coefficients.tolist())
-    terms = [Term(*name, *figure) for name, figure in zip(names, figures)]
-    r2 = float(coefficients @ with_label / covariance[label, label]) if covariance[label, label] else None
-    return LinearModel((*terms, Term(INTERCEPT, None, None, 0.0, 1.0, float(intercept))), r2)
-
-
-def with_score(features: DataFrame, models: LinearModel | Mapping[int, LinearModel], key: str = "0") -> DataFrame:
-    """Add ``predicted_log``, by one model or by the model that each row's small whole ``key`` names.
-
-    It is null for a row without a model. The coefficients become constants of the plan.
-    """
-    models = {0: models} if isinstance(models, LinearModel) else models
-    numbered = [models.get(number, LinearModel()) for number in range(max(models, default=0) + 1)]
-    levels = _all_levels(numbered)
-    slopes = [{term.variable: term.coef_log / term.scale for term in model.numeric_terms()} for model in numbered]
-
-    parts = [_pick([model.score_at_zero() for model in numbered], key)]
-    parts += [f"{_pick([each.get(name) for each in slopes], key)} * {name}" for name in sorted(set().union(*slopes))]
-    for name, known in levels.items():
-        effects = [model.levels(name).get(level, 0.0) for model in numbered for level in [None, *known]]
-        parts.append(_pick(effects, f"{key} * {len(known) + 1} + _{name}_no"))
-    score = f"{' + '.join(parts)} as predicted_log"
-    return _with_level_numbers(features, levels).selectExpr(*features.columns, score)
-
-
-def design_matrix(features: DataFrame, model: LinearModel) -> DataFrame:
-    """The rows as the model sees them: ``z_`` scores and a list of 0/1 flags per category."""
-    levels = _all_levels([model])
-    scores = dict.fromkeys(NUMERIC, "double(null)") | {term.variable: _z_score(term) for term in model.numeric_terms()}
-    flags = {
-        name: ", ".join(f"int(_{name}_no = {number + 1})" for number in range(len(levels[name]))) for name in CATEGORIES
-    }
-    return _with_level_numbers(features, levels).selectExpr(
-        "listing_id",
-        *[f"{score} as z_{name}" for name, score in scores.items()],
-        *[f"cast(array({items}) as array<int>) as {name}_flags" for name, items in flags.items()],
-    )
-
-
-def _moments(
-    cells: Sequence[Cell], names: Sequence[str], levels: Sequence[tuple[str, str]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Means and covariances of the named variables followed by the levels' indicators."""
-    counts, sums, products, lows, highs = (
-        np.array([cell[field] for cell in cells], dtype=float) for field in ("n", "sums", "products", "lows", "highs")
-    )
-    flags = np.array([[cell[name] == level for name, level in levels] for cell in cells], dtype=float)
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = products.sum(axis=0)
-    squares = np.block([[upper + np.triu(upper, 1).T, sums.T @ flags], [flags.T @ sums, flags.T * counts @ flags]])
-
-    mean = np.concatenate([sums.sum(axis=0), counts @ flags]) / counts.sum()
-    covariance = squares / counts.sum() - np.outer(mean, mean)
-    mean[: len(names)] += [_TYPICAL.get(name, 0.0) for name in names]
-    # Rounding error must not pass for variation.
-    constant = np.flatnonzero(lows.min(axis=0) == highs.max(axis=0))
-    mean[constant] = lows[0, constant]
-    flat = np.union1d(constant, np.flatnonzero(covariance.diagonal() <= 0))
-    covariance[flat, :] = covariance[:, flat] = 0
-    return mean, covariance
-
-
-def _smallest_solution(covariance: np.ndarray, with_label: np.ndarray) -> np.ndarray:
-    """The shortest vector that solves the normal equations.
-
-    Collinearity is judged on correlations, so that a level with a single row is not mistaken for it.
-    """
-    spread = np.sqrt(covariance.diagonal())
-    spread = np.where(spread > 0, spread, 1.0)
-    strengths, directions = np.linalg.eigh(covariance / np.outer(spread, spread))
-    directions /= spread[:, None]
-    firm = strengths > _COLLINEAR
-    solution = directions[:, firm] @ (directions[:, firm].T @ with_label / strengths[firm])
-    free, _ = np.linalg.qr(directions[:, ~firm])
-    return np.where(covariance.diagonal() > 0, solution - free @ (free.T @ solution), 0.0)
-
-
-def _all_levels(models: Iterable[LinearModel]) -> dict[str, list[str]]:
-    terms = [term for model in models for term in model.terms]
-    return {name: sorted({term.level for term in terms if term.variable == name}) for name in CATEGORIES}
-
-
-def _with_level_numbers(features: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
-    """Add ``_<category>_no``: the place of the row's level in the list from 1, or 0 if it is not listed."""
-    numbers = {
-        f"_{name}_no": F.array_position(F.lit(known).cast("array<string>"), F.col(name)).cast("int")
-        for name, known in levels.items()
-    }
-    return features.withColumns(numbers)
+def _numbered(fits: Mapping[int, LinearModel]) -> list[LinearModel]:
+    return [fits.get(number, LinearModel()) for number in range(max(fits, default=0) + 1)]
 
 
-def _z_score(term: Term) -> str:
-    return f"({term.variable} - ({term.mean!r}d)) / {term.scale!r}d"
+def _array(values: Sequence[float | None]) -> str:
+    return f"cast(array({', '.join('null' if value is None else f'{value!r}d' for value in values)}) as array<double>)"
 
 
-def _pick(values: Sequence[float | None], place: str) -> str:
-    """SQL for one of the constants, counted from 0; null beyond the last."""
-    return f"get(array({', '.join('double(null)' if value is None else f'{value!r}d' for value in values)}), {place})"
+def _pick(choices: Sequence[str], place: str) -> str:
+    """SQL for one of the choices, counted from 0; null beyond the last."""
+    return f"get(array({', '.join(choices)}), {place})"

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from fairlease.operators.cleaning import DEFAULT_RULES, CleaningRules, filter_area, normalize, screen
 from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy, judge
 from fairlease.operators.features import FILLED, Market, TrainingSet, new_flat_features
-from fairlease.operators.joins import attach, collect_bounded
+from fairlease.operators.joins import attach
 from fairlease.operators.proximity import with_metro_km
-from fairlease.operators.regression import LinearModel, Term, fit, fit_each, with_score
-from fairlease.schemas import DOUBLE, MODEL_LOCALITIES, MODEL_TERMS, record, without
-from fairlease.sources.tables import small_table
-
-_MAX_TERMS = 10_000
+from fairlease.operators.regression import NUMERIC, TIER_LEVELS, LinearModel, Models, Term, fit, fit_each, with_score
+from fairlease.schemas import DOUBLE, MODEL_LOCALITIES, record
+from fairlease.sources.tables import InputError, small_table
 
 
 @dataclass(frozen=True)
@@ -32,23 +30,23 @@ class RentModel:
         return with_score(new_flat_features(with_metro_km(flats, stations), market), linear)
 
     @cached_property
-    def _parts(self) -> tuple[LinearModel, Market]:
-        rows = collect_bounded(self.terms, _MAX_TERMS, "model terms")
+    def _parts(self) -> tuple[Models, Market]:
+        is_level = F.col("variable").eqNullSafe("furnishing")
+        n_fixed = len(NUMERIC) + len(TIER_LEVELS) + 1
+        rows = self.terms.where(~is_level).take(n_fixed + 1)
+        if len({row.feature for row in rows}) < len(rows):
+            raise InputError("These terms are those of several models; choose one.")
         fills = {row.variable: row.fill for row in rows}
         schema = record(**{f"{name}_fill": DOUBLE for name in FILLED})
         market = Market(self.localities, small_table(self.terms.sparkSession, [map(fills.get, FILLED)], schema))
-        return LinearModel(tuple(Term(*(row[name] for name in Term._fields)) for row in rows)), market
+        fixed = LinearModel(tuple(Term(*(row[name] for name in Term._fields)) for row in rows))
+        effects = self.terms.where(is_level).selectExpr("0 as model", "level as furnishing", "coef_log as effect")
+        return Models({0: fixed}, effects), market
 
 
 def train(training: TrainingSet) -> RentModel:
     """Fit the model on all rows of a single market."""
-    return as_rent_model(fit(training.features), training.market)
-
-
-def as_rent_model(linear: LinearModel, market: Market) -> RentModel:
-    """A model that was fitted on the market's training set, together with that market."""
-    terms = small_table(market.fills.sparkSession, linear.terms, without(MODEL_TERMS, "fill"))
-    return _with_market(terms, market)
+    return _with_market(fit(training.features).terms(), training.market)
 
 
 def train_each(training: TrainingSet) -> RentModel:

@@ -1,35 +1,55 @@
 """Metro stations and lines from the elements of a map extract."""
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlease.functions.text import strip
-from fairlease.operators.joins import collect_bounded, lookup
+from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import first_per_key
+from fairlease.sources.scratch import materialize
 
 DEFAULT_LINE_COLOR = "#6366f1"
 
-# The city settings become part of the plan. A longer list is run a share of the cities at a time.
-_MAX_CITIES = 1_000
+_CELL_DEGREES = 2
 
 _IS_STOP = "type = 'node' and (tags['station'] = 'subway' or tags['railway'] in ('station', 'subway_entrance'))"
 _IS_ROUTE = "type = 'relation' and (contains(tags['route'], 'subway') or contains(tags['route'], 'monorail'))"
 
 
 def assign_to_cities(elements: DataFrame, transit_cities: DataFrame) -> DataFrame:
-    """The metro routes, stations and entrances, once for every city whose network and box they match."""
-    spark = elements.sparkSession
-    cities = collect_bounded(transit_cities, _MAX_CITIES, "transit cities in one run")
-    claims = [F.when(_belongs_to(city), city.city_slug) for city in cities if _is_pattern(spark, city.network_pattern)]
-    slugs = F.array(*claims).cast("array<string>")
-    transit = elements.where(f"({_IS_STOP}) or ({_IS_ROUTE})")
-    return transit.select(F.explode(slugs).alias("city_slug"), "*").where("city_slug is not null")
+    """The metro routes, stations and entrances, once for every city whose network and box they match.
+
+    Boxes are filed under the grid cells they cover, and an element meets only those of the cells it lies in.
+    """
+    # A broken pattern would raise an error, and must not stop the other cities.
+    is_pattern = "try_reflect('java.util.regex.Pattern', 'compile', network_pattern) is not null"
+    boxes = (
+        transit_cities.where(f"south <= north and west <= east and {is_pattern}")
+        .withColumn("row", F.expr(f"explode(sequence({_cell('south')}, {_cell('north')}))"))
+        .withColumn("column", F.expr(f"explode(sequence({_cell('west')}, {_cell('east')}))"))
+    )
+    points = "if(type = 'node', array(struct(lat, lon)), flatten(array_compact(members.geometry)))"
+    cell = f"point -> struct({_cell('point.lat')} as row, {_cell('point.lon')} as column)"
+    inside = f"filter({points}, point -> point.lat between south and north and point.lon between west and east)"
+    transit = elements.where(f"(({_IS_STOP}) or ({_IS_ROUTE})) and tags['network'] is not null")
+    placed = transit.selectExpr("*", f"inline(array_distinct(transform({points}, {cell})))")
+    return (
+        lookup(placed, materialize(boxes, "boxes"), ["row", "column"], "inner")
+        # A route may meet a city in several cells; the one that counts holds its first point in the box.
+        .where(f"get(transform({inside}, {cell}), 0) = struct(row, column)")
+        .where("tags['network'] rlike network_pattern")
+        .select("city_slug", *elements.columns)
+    )
 
 
 def build_stations(elements: DataFrame, transit_cities: DataFrame) -> DataFrame:
-    """One station per city and name, ignoring case and padding: the first node so named, with its lines."""
-    stops = assign_to_cities(elements.where("type = 'node'"), transit_cities)
+    """The ``stations_of`` the configured cities in a map extract."""
+    return stations_of(assign_to_cities(elements, transit_cities))
+
+
+def stations_of(assigned: DataFrame) -> DataFrame:
+    """One station per ``city_slug`` and name, ignoring case and padding: the first node so named, with its lines."""
+    stops = assigned.where("type = 'node'")
     name = F.expr("coalesce(nullif(tags['name'], ''), nullif(tags['name:en'], ''))")
     named = stops.where(name.isNotNull() & F.expr("not tags['railway'] <=> 'subway_entrance'")).select(
         "city_slug",
@@ -52,7 +72,12 @@ def as_station_table(stations: DataFrame) -> DataFrame:
 
 
 def build_lines(elements: DataFrame, transit_cities: DataFrame, line_facts: DataFrame) -> DataFrame:
-    """One line per city and ref: the track of its first relation, described by the hand-kept facts if any.
+    """The ``lines_of`` the configured cities in a map extract."""
+    return lines_of(assign_to_cities(elements, transit_cities), line_facts)
+
+
+def lines_of(assigned: DataFrame, line_facts: DataFrame) -> DataFrame:
+    """One line per ``city_slug`` and ref: the track of its first relation, described by the hand-kept facts if any.
 
     A first relation without track gives no line and still hides later ones.
     """
@@ -63,7 +88,7 @@ def build_lines(elements: DataFrame, transit_cities: DataFrame, line_facts: Data
             point -> array(point.lon, point.lat)
         )
     )) as coordinates"""
-    routes = assign_to_cities(elements.where("type = 'relation'"), transit_cities).selectExpr(
+    routes = assigned.where("type = 'relation'").selectExpr(
         "city_slug",
         "coalesce(tags['ref'], tags['colour'], '?') as ref",
         "pos",
@@ -84,20 +109,5 @@ def build_lines(elements: DataFrame, transit_cities: DataFrame, line_facts: Data
     )
 
 
-def _belongs_to(city: Row) -> Column:
-    def in_box(point: str) -> str:
-        south, west, north, east = (f"double('{edge}')" for edge in (city.south, city.west, city.north, city.east))
-        return f"{point}lat >= {south} and {point}lat <= {north} and {point}lon >= {west} and {point}lon <= {east}"
-
-    passes_through = f"exists(members, member -> exists(member.geometry, point -> {in_box('point.')}))"
-    located = F.expr(f"if(type = 'node', {in_box('')}, {passes_through})")
-    return F.expr("tags['network']").rlike(city.network_pattern) & located
-
-
-def _is_pattern(spark: SparkSession, pattern: str) -> bool:
-    """Whether Spark's regular expression engine accepts the pattern; a broken one must not stop other cities."""
-    try:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True
+def _cell(degrees: str) -> str:
+    return f"floor(least(greatest({degrees}, -180), 180) / {_CELL_DEGREES})"

@@ -16,7 +16,7 @@ from fairlease.operators.features import Market, new_flat_features, training_set
 from fairlease.operators.joins import attach, settle
 from fairlease.operators.localities import RATE, profile_localities
 from fairlease.operators.quantiles import medians
-from fairlease.operators.regression import NUMERIC, Cell, LinearModel, collect_cells, solve, with_score
+from fairlease.operators.regression import NUMERIC, LevelSums, LinearModel, Models, with_score
 from fairlease.schemas import DOUBLE, INT, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources.tables import small_table
@@ -36,10 +36,11 @@ TRAINING_PERCENTS = (1, 3, 10, 30, 100)
 
 @dataclass(frozen=True)
 class Validation:
-    """Every listing scored by a model that never saw it, and the model of all listings."""
+    """Every listing scored by a model that never saw it, and the model of all listings with all its terms."""
 
     scored: DataFrame
     full_model: LinearModel
+    terms: DataFrame
 
 
 def with_fold(listings: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -50,8 +51,8 @@ def with_fold(listings: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
 def cross_validate(features: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Validation:
     """Add ``fold`` and the out-of-fold ``predicted_log``. All the models come from one pass over the rows."""
     folded = with_fold(features, folds, seed)
-    cells = collect_cells(folded, ["fold"])
-    return Validation(with_score(folded, _fold_models(cells), "fold"), solve(cells))
+    models = _fold_sums(folded, folds).solve()
+    return Validation(with_score(folded, models, "fold"), models[folds], models.terms(folds))
 
 
 def fold_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -105,13 +106,13 @@ def compare_feature_sets(features: DataFrame, feature_sets: Mapping[str, Sequenc
     filled = attach(features, fill, ()).selectExpr("*", "coalesce(median_rent_per_sqft, plain_fill, 0) as plain_median")
     scored = with_fold(filled)
     variables = sorted({name for chosen in feature_sets.values() for name in chosen})
-    cells = collect_cells(scored, ["fold"], variables)
+    sums = _fold_sums(scored, FOLDS, variables)
 
     fits = []
     for number, (name, chosen) in enumerate(feature_sets.items()):
-        scored = with_score(scored, _fold_models(cells, variables, chosen), "fold")
-        scored = scored.withColumnRenamed("predicted_log", f"score_{number}")
-        fits.append((number, name, solve(cells, variables, chosen).r2))
+        models = sums.solve(chosen)
+        scored = with_score(scored, models, "fold").withColumnRenamed("predicted_log", f"score_{number}")
+        fits.append((number, name, models[FOLDS].r2))
     scores = F.array(*[f"score_{number}" for number, _, _ in fits])
     stacked = scored.select("fold", "label", "price", F.posexplode(scores).alias("number", "predicted_log"))
     specs = small_table(features.sparkSession, fits, record(number=INT, spec=TEXT, in_sample_r2=DOUBLE))
@@ -140,19 +141,24 @@ def leak_free_predictions(listings: DataFrame, folds: int = FOLDS, seed: int = S
     )
 
 
-def learning_curve(listings: DataFrame, percents: Sequence[int] = TRAINING_PERCENTS, seed: int = SEED) -> DataFrame:
-    """Accuracy on one held-out fold after training on growing, nested shares of the other listings.
+def learning_curve(
+    listings: DataFrame, percents: Sequence[int] = TRAINING_PERCENTS, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Cross-validated accuracy after training on growing, nested shares of the other folds' listings.
 
     ``listings`` are ``features.model_listings``. Locality figures are rebuilt from every share, so
     the curve shows what thin localities cost, and where it flattens more listings stop helping.
+    Each figure is the mean over the folds, with the spread of the held-out R² and error beside it.
     """
-    folded = with_fold(listings, seed=seed)
-    trials = folded.withColumn("trial", F.explode(F.lit(list(percents))))
-    training = trials.where(f"fold != 0 and pmod(xxhash64('share', {seed}, listing_id), 100) < trial")
-    scored, market, models = _run_trials(training, trials.where("fold = 0"))
-
-    fits = [(percent, models.get(percent, LinearModel()).r2) for percent in percents]
-    curve = small_table(listings.sparkSession, fits, record(trial=INT, train_r2=DOUBLE))
+    # Every share and held-out fold is a trial of its own.
+    shares = with_fold(listings, folds, seed).select("*", F.posexplode(F.lit(list(percents))).alias("step", "percent"))
+    drawn = shares.where(f"pmod(xxhash64('share', {seed}, listing_id), 100) < percent")
+    trials = f"transform(array_remove(sequence(0, {folds - 1}), fold), held_out -> step * {folds} + held_out)"
+    training = drawn.withColumn("trial", F.expr(f"explode({trials})"))
+    scored, market, models = _run_trials(training, shares.withColumn("trial", F.expr(f"step * {folds} + fold")))
+
+    fits = [(trial, percents[trial // folds] / 100, models[trial].r2) for trial in range(len(percents) * folds)]
+    curve = small_table(listings.sparkSession, fits, record(trial=INT, share=DOUBLE, train_r2=DOUBLE))
     sizes = training.groupBy("trial").agg(F.expr("count(*) as n_train"))
     density = market.localities.groupBy("trial").agg(
         F.expr("count(*) as n_localities"),
@@ -162,39 +168,34 @@ def learning_curve(listings: DataFrame, percents: Sequence[int] = TRAINING_PERCE
     accuracy = _error_sums(scored, ["trial"], "avg(int(n_listings > 0)) as known_locality_share")
     for figures in (sizes, density, accuracy):
         curve = curve.join(figures, "trial", "left")
-    curve = curve.fillna(0, ["n_train", "n_localities", "n_solo", "n"]).orderBy("trial")
-    return curve.selectExpr(
-        "trial / 100 as share",
-        "n_train",
-        "n_localities",
-        "n_solo",
-        "listings_per_locality",
-        "n as n_held_out",
-        "known_locality_share",
-        "train_r2",
-        "r2 as held_out_r2",
-        "mae_rupees",
-        "sqrt(try_divide(rupee_squares, n)) as rmse_rupees",
+    summary = (
+        *[f"avg(coalesce({name}, 0)) as {name}" for name in ("n_train", "n_localities", "n_solo")],
+        "avg(listings_per_locality) as listings_per_locality",
+        "sum(coalesce(n, 0)) as n_held_out",
+        "avg(known_locality_share) as known_locality_share",
+        "avg(train_r2) as train_r2",
+        "avg(r2) as held_out_r2",
+        "stddev_pop(r2) as held_out_r2_std",
+        "avg(mae_rupees) as mae_rupees",
+        "stddev_pop(mae_rupees) as mae_std",
+        "avg(sqrt(try_divide(rupee_squares, n))) as rmse_rupees",
     )
+    return curve.groupBy("share").agg(*map(F.expr, summary)).orderBy("share")
 
 
-def _fold_models(
-    cells: Sequence[Cell], variables: Sequence[str] = NUMERIC, chosen: Sequence[str] | None = None
-) -> dict[int, LinearModel]:
-    folds = sorted({cell["fold"] for cell in cells})
-    return {fold: solve([cell for cell in cells if cell["fold"] != fold], variables, chosen) for fold in folds}
+def _fold_sums(folded: DataFrame, folds: int, variables: Sequence[str] = NUMERIC) -> LevelSums:
+    """Sums for a model per fold, which leaves that fold out, and for the model of all rows, as number ``folds``."""
+    return LevelSums(folded, ["fold"], f"array_remove(sequence(0, {folds}), fold)", variables)
 
 
-def _run_trials(training: DataFrame, flats: DataFrame) -> tuple[DataFrame, Market, dict[int, LinearModel]]:
+def _run_trials(training: DataFrame, flats: DataFrame) -> tuple[DataFrame, Market, Models]:
     """Learn a market and a model per ``trial`` from its training rows alone, and price its flats."""
     by = ["trial"]
     profile, floors = side_by_side(
         training.sparkSession, lambda: profile_localities(training, RATE, by), lambda: floor_fills(training, by)
     )
     learned = training_set(training, profile, floors, by)
-    cells = collect_cells(learned.features, by)
-    trials = sorted({cell["trial"] for cell in cells})
-    models = {trial: solve([cell for cell in cells if cell["trial"] == trial]) for trial in trials}
+    models = LevelSums(learned.features, by, "array(trial)").solve()
     return with_score(new_flat_features(flats, learned.market), models, "trial"), learned.market, models
 
 

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fairlease.functions.json_text import object_or_null
 from fairlease.functions.text import strip
-from fairlease.operators.joins import collect_bounded, lookup
+from fairlease.operators.joins import lookup
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 
 DEFAULT_RISK = "medium"
 NAMELESS_CODE = "NONE"
+ANNOTATIONS = ("flood_risk", "flood_color", "flood_label", "ward_label", "flood_notes")
 
-_MAX_RISK_LEVELS = 1_000
+_LEVEL_BLOCKS = 16
 _RINGS = "array<array<array<double>>>"
 # The grid gives a typical polygon this many rows and columns. Thin rows leave few edges to a cell.
 _TYPICAL_ROWS, _TYPICAL_COLUMNS = 32, 2
@@ -55,19 +56,19 @@ def annotate_wards(wards: DataFrame, ward_risk: DataFrame, risk_levels: DataFram
     """Every ward boundary with its flood risk, map colour, labels and notes."""
     legend = risk_levels.selectExpr("risk as flood_risk", "color as flood_color", "label as flood_label")
     annotated = lookup(wards.join(match_ward_risk(wards, ward_risk), ["ward_id", "city_slug"]), legend, ["flood_risk"])
-    return annotated.select(*wards.columns, "flood_risk", "flood_color", "flood_label", "ward_label", "flood_notes")
+    return annotated.select(*wards.columns, *ANNOTATIONS)
 
 
 def risk_counts(annotated: DataFrame, risk_levels: DataFrame) -> DataFrame:
     """Wards per city and risk level, most severe first, including levels that no ward has."""
-    levels = [level.risk for level in collect_bounded(risk_levels, _MAX_RISK_LEVELS, "risk levels")]
-    tallies = [F.struct(F.lit(risk), F.count_if(F.col("flood_risk") == risk)) for risk in levels]
-    counts = annotated.groupBy("city_slug").agg(
-        F.array(*tallies).cast("array<struct<risk: string, n_wards: bigint>>").alias("tallies")
-    )
-    described = lookup(counts.selectExpr("city_slug", "inline(tallies)"), risk_levels, ["risk"])
-    return described.select("city_slug", "risk", "severity_order", "label", "n_wards").orderBy(
-        "city_slug", "severity_order", "risk"
+    counts = annotated.groupBy("city_slug", F.col("flood_risk").alias("risk")).agg(F.expr("count(*) as n_wards"))
+    # The result has a row for every city and level. They are paired block by block, so neither list need be small.
+    cities = counts.selectExpr("city_slug", f"explode(sequence(0, {_LEVEL_BLOCKS - 1})) as block").distinct()
+    pairs = cities.join(risk_levels.withColumn("block", F.expr(f"pmod(hash(risk), {_LEVEL_BLOCKS})")), "block")
+    return (
+        pairs.join(counts, ["city_slug", "risk"], "left")
+        .selectExpr("city_slug", "risk", "severity_order", "label", "coalesce(n_wards, 0) as n_wards")
+        .orderBy("city_slug", "severity_order", "risk")
     )
 
 

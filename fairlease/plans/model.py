@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs import model as model_jobs
-from fairlease.operators import decisions, regression, scoring, validation
+from fairlease.operators import decisions, regression, validation
 from fairlease.operators.cleaning import screen
 from fairlease.operators.features import TrainingSet, model_listings, training_set_from_raw
 from fairlease.plans.cleaning import cleaned_folder
@@ -19,8 +19,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's design matrix: standardised numbers, and indicators for furnishing and tier."""
-    features = training_set(spark, data_dir).features
-    return regression.design_matrix(features, regression.fit(features))
+    return regression.design_matrix(training_set(spark, data_dir).features)
 
 
 def train_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def city_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature moves rent, largest first."""
-    return decisions.price_drivers(scoring.train(training_set(spark, data_dir)).terms)
+    return decisions.price_drivers(regression.fit(training_set(spark, data_dir).features).terms())
 
 
 def top_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def leak_free_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy after training on growing shares of the listings."""
+    """Cross-validated accuracy, with its spread over the folds, after training on growing shares of the listings."""
     return validation.learning_curve(model_listings(*_inputs(spark, data_dir)))
 
 

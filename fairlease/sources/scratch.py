@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlease.session import changed_settings
 from fairlease.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -64,13 +65,8 @@ def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataF
     files once its table is written; it would otherwise hold them until some later garbage collection.
     """
     path = scratch_path(spark, label)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with scratch_scope(spark):
-            return _store(steps(), path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    with changed_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}), scratch_scope(spark):
+        return _store(steps(), path)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

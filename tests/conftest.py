@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from fairlease.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import generated_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of generated tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_dir():
     """Generated tables with about 12,000 listings."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

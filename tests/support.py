@@ -1,11 +1,13 @@
 """Building small input tables and comparing results."""
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +25,13 @@ NOTHING_IS_SMALL = {
 }
 
 
+def generated_tables(name: str) -> str:
+    """One of the input folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables into the folder; those not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)

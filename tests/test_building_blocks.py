@@ -81,8 +81,9 @@ def test_median_of_values_that_are_all_different_stays_exact(spark, settings, ke
     assert sorted(row.x for row in found.collect()) == sorted(map(statistics.median, expected))
 
 
-def test_numbering_and_totals_run_on_across_ranges(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+@pytest.mark.parametrize("sizes", [{}, NOTHING_IS_SMALL])
+def test_numbering_and_totals_run_on_across_ranges(spark, settings, sizes):
+    settings(sizes | {"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(5_000).selectExpr("id", "id % 3 as rate", "id % 7 as amount")
     expected = sorted(range(5_000), key=lambda number: (-(number % 3), number))
     numbered = ordering.with_row_number(rows, [F.desc("rate"), "id"], "number")

@@ -107,7 +107,7 @@ def test_folds_are_even_and_shuffled(spark, data_dir, clean):
         assert all(abs(size - len(ids) / 5) <= 2 * math.sqrt(len(ids)) for size in sizes)
 
 
-def test_learning_curve_rises_to_the_accuracy_of_a_leak_free_fold(spark, typical_dir):
+def test_learning_curve_rises_to_the_accuracy_of_the_leak_free_folds(spark, typical_dir):
     curve = model.learning_curve(spark, typical_dir).toPandas()
     assert list(curve.share) == [0.01, 0.03, 0.1, 0.3, 1.0]
     assert all(
@@ -118,9 +118,11 @@ def test_learning_curve_rises_to_the_accuracy_of_a_leak_free_fold(spark, typical
 
     raw = table(typical_dir, "raw_listings")
     fold = raw.listing_id.map(dict(model.assign_folds(spark, typical_dir).collect()))
-    study = Study(raw[fold > 0], station_places(typical_dir))
-    expected = accuracy(study.price(tidy(raw[fold == 0], study.stations)))
-    last = curve.iloc[-1]
-    assert (last.n_train, last.held_out_r2, last.mae_rupees, last.rmse_rupees) == pytest.approx(
-        (len(study.rows), *expected.values())
-    )
+    scores = []
+    for held_out in range(5):
+        study = Study(raw[fold.notna() & (fold != held_out)], station_places(typical_dir))
+        scores.append({"n": len(study.rows)} | accuracy(study.price(tidy(raw[fold == held_out], study.stations))))
+    each, last = pd.DataFrame(scores), curve.iloc[-1]
+    assert (last.n_train, last.held_out_r2, last.mae_rupees, last.rmse_rupees) == pytest.approx(list(each.mean()))
+    assert (last.held_out_r2_std, last.mae_std) == pytest.approx(list(each[["r2", "mae_rupees"]].std(ddof=0)))
+    assert last.n_held_out == fold.count()

@@ -165,7 +165,7 @@ def test_headline_figures(spark, data_dir, study, predictions):
         expected[name] for name in ("cv_r2", "mae_rupees", "n_listings", "n_solo")
     ]
     assert (tiles[1].headline, tiles[2].caption) == (
-        f"Rs {expected['mae_rupees']:,}", f"{len(study.localities)} localities"
+        f"₹{expected['mae_rupees']:,}", f"spread over {len(study.localities)} neighbourhoods"
     )
 
 

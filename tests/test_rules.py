@@ -2,13 +2,15 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from fairlease.operators import cleaning, decisions, distributions, localities, market, regression, scoring, validation
 from fairlease.operators.decisions import ABOVE, BELOW, IN_LINE
 from fairlease.operators.features import model_listings, training_set_from_raw
 from fairlease.schemas import DOUBLE, INT, LOCALITIES, LONG, MODEL_TERMS, record
-from fairlease.sources.tables import InputError, small_table
+from fairlease.sources.tables import small_table
 from tests.awkward import listing, station
 from tests.support import column, frame
 
@@ -159,7 +161,24 @@ def test_validation_without_training_rows_gives_nulls_instead_of_errors(spark, c
     assert [row[2:] for row in leak_free] == [("unknown", 0, 50_000, None)] * count
 
 
-def test_free_text_as_a_category_is_refused(spark):
-    numbers = [f"id % 7 as {name}" for name in (*regression.NUMERIC, regression.LABEL)]
-    with pytest.raises(InputError, match="category levels"):
-        regression.fit(spark.range(3_000).selectExpr(*numbers, "string(id) as furnishing", "'mid' as tier"))
+@pytest.mark.parametrize(("n_levels", "n_rows"), [(3_000, 3_400), (40, 40), (30, 400)])
+def test_any_number_of_furnishing_labels_gives_the_smallest_least_squares_fit(spark, n_levels, n_rows):
+    luck = np.random.default_rng(n_rows)
+    level = np.arange(n_rows) % n_levels
+    rows = pd.DataFrame(luck.normal(5, 2, (n_rows, 7)), columns=[*regression.NUMERIC, regression.LABEL])
+    # The level alone fixes the floor, so the two can stand in for each other.
+    rows = rows.assign(floor=level % 7, furnishing=[f"{n:04}" for n in level], tier=luck.choice(["mid", "budget"], n_rows))
+    numbers = rows[list(regression.NUMERIC)]
+    flags = pd.get_dummies(rows[list(regression.CATEGORIES)], dtype=float)
+    design = pd.concat([(numbers - numbers.mean()) / numbers.std(ddof=0), flags], axis=1)
+    smallest = np.linalg.lstsq(design - design.mean(), rows.label - rows.label.mean(), rcond=1e-10)[0]
+    intercept = rows.label.mean() - design.mean() @ smallest
+
+    features = spark.createDataFrame(rows.assign(listing_id=rows.index))
+    models = regression.fit(features)
+    expected = dict(zip(design.columns, smallest)) | {"intercept": intercept}
+    assert dict(models.terms().select("feature", "coef_log").collect()) == pytest.approx(expected, abs=1e-9, rel=0)
+    scores = column(regression.with_score(features, models), "predicted_log")
+    assert scores == pytest.approx(list(design @ smallest + intercept), abs=1e-9, rel=0)
+    last = regression.design_matrix(features).where(f"listing_id = {n_rows - 1}").first()
+    assert [*last[1:7], *last.furnishing_flags, *last.tier_flags] == pytest.approx(list(design.iloc[-1]))
