@@ -7,19 +7,25 @@ and null where the text says nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fairlease.functions.binding import let
+
 # Words for each amenity.
 LIFT = r"lifts?|elevators?"
 BALCONY = r"balcon(?:y|ies)|sit[- ]?outs?|verandah?s?|private\s+terrace"
 PARKING = r"parking|car\s*(?:parks?|ports?)|garages?"
 
 # Words that deny the amenity which follows them, and words that deny the one before them.
-_DENIAL_BEFORE = r"no|not|without|lacks?|lacking|neither|nor"
+_DENIAL_BEFORE = r"no|not|without|lacks?|lacking|neither|nor|(?:does|do|is|are|has|have)n['’]?t"
+_NEXT_LABEL = r"\w+(?: \w+)?\s*[:=]"
 _DENIAL_AFTER = (
-    r"[:-]\s*(?:no|none|nil)\s*(?:[.,;\n]|\z)"
-    r"|(?:is\s+|are\s+)?(?:not\s+(?:available|included|provided)|unavailable)"
+    rf"[:=?-]\s*(?:no|none|nil)\b\s*(?:[.,;|\n]|\z|{_NEXT_LABEL})"
+    r"|(?:[:=-]\s*|is\s+|are\s+)?(?:(?:not|(?:is|are)n['’]?t)\s+(?:available|included|provided)|unavailable)"
 )
-# Words that may stand between a denial and its amenity, as in "no covered parking" or "no lift or balcony".
-_FILLER = rf"an?|any|have|own|car|covered|reserved|private|separate|working|(?:{LIFT}|{BALCONY}|{PARKING}),?\s+n?or"
+# Words that may stand between a denial and its amenity, as in "does not have any covered parking".
+_FILLER = r"(?:(?:an?|any|have|got|offer|come\s+with|own|car|covered|reserved|private|separate|working)\s+){0,4}"
+# An entry of a denied list, such as "no lift, power backup or balcony". Commas alone make no such list.
+_ENTRY = rf"{_FILLER}(?:{LIFT}|{BALCONY}|{PARKING}|gym|pool|garden|security|power\s+back-?up)"
+_OR = r"(?:,?\s+n?or\s+|\s*/\s*)"
 
 _COVERED_PARKING = rf"(?:covered|stilt|basement|underground|podium)\s+(?:car\s+)?(?:{PARKING})|garages?|car\s*ports?"
 _STREET_PARKING = (
@@ -27,11 +33,16 @@ _STREET_PARKING = (
     rf"|(?:{PARKING})\s+(?:is\s+)?(?:only\s+)?on\s+the\s+(?:street|road)"
 )
 
+# What an age must be said of, since children and furniture have ages too.
+_BUILDING = r"(?:building|property|tower|block|society|complex|construction|house|flat|apartment)"
 _YEARS = r"(?:years?|yrs?)"
+_YEARS_OLD = rf"[0-9]+(?:\.[0-9]+)?[\s-]*{_YEARS}[\s-]+old"
+_ROUGHLY = r"(?:(?:about|around|over|just|only)\s+)?"
 _AGE = (
-    rf"(?:(?:built|constructed|completed)\s+(?:about\s+|around\s+|over\s+|just\s+)?(?=[0-9]+\s*{_YEARS}\s+ago)"
-    r"|(?:(?:building|property)\s+age|age\s+of\s+(?:the\s+)?(?:building|property|construction))\s*(?:is\s+|[:-]\s*)?"
-    rf"|(?<![0-9]\.)(?=[0-9]+(?:\.[0-9]+)?[\s-]*{_YEARS}[\s-]+old))"
+    rf"(?:(?:built|constructed|completed)\s+{_ROUGHLY}(?=[0-9]+\s*{_YEARS}\s+ago)"
+    rf"|(?:{_BUILDING}\s+age|age\s+of\s+(?:the\s+)?{_BUILDING})\s*(?:is\s+|[:-]\s*)?"
+    rf"|{_BUILDING}(?:\s+is|\s*[:,-])\s+{_ROUGHLY}(?={_YEARS_OLD})"
+    rf"|(?<![0-9]\.)(?={_YEARS_OLD}\s+(?:residential\s+)?{_BUILDING}))"
     r"([0-9]{1,3})(?![0-9])"
 )
 _NEW_BUILDING = r"newly\s+(?:built|constructed)|new\s+construction|brand[- ]new\s+(?:building|tower|block)"
@@ -39,23 +50,26 @@ _NEW_BUILDING = r"newly\s+(?:built|constructed)|new\s+construction|brand[- ]new\
 
 def offers(text: Column, amenity: str) -> Column:
     """Whether the text offers (true) or denies (false) the amenity; a denial anywhere wins."""
-    denied = rf"(?:{_DENIAL_BEFORE})\s+(?:(?:{_FILLER})\s+){{0,3}}(?:{amenity})\b|(?:{amenity})\s*(?:{_DENIAL_AFTER})"
+    # An amenity that is itself a label, as in "Lift: No Parking: Yes", is not what a "no" before it refers to.
+    this = rf"{_FILLER}(?:{amenity})\b(?!\s*[:=])"
+    last_in_list = rf"(?:(?:{_ENTRY}(?:{_OR}|,\s*)){{0,6}}{_ENTRY}{_OR})?{this}"
+    within_list = rf"(?:{_ENTRY},\s*){{1,6}}{this}(?:,\s*{_ENTRY}){{0,6}}{_OR}"
+    denied = rf"(?:{_DENIAL_BEFORE})\s+(?:{last_in_list}|{within_list})|(?:{amenity})\s*(?:{_DENIAL_AFTER})"
     return F.when(_says(text, amenity), ~text.rlike(rf"(?iU)\b(?:{denied})"))
 
 
 def parking_kind(text: Column) -> Column:
-    """covered, street, unspecified or none; null if parking is not mentioned."""
-    return F.when(
-        _says(text, PARKING),
-        F.when(_says(text, _STREET_PARKING), "street")
-        .when(~offers(text, PARKING), "none")
-        .when(_says(text, _COVERED_PARKING), "covered")
-        .otherwise("unspecified"),
-    )
+    """covered, unspecified, street or none, whichever is the best on offer; null if parking is not mentioned."""
+
+    def best(without_street: Column) -> Column:
+        own = F.when(_says(without_street, _COVERED_PARKING), "covered").otherwise("unspecified")
+        return F.when(offers(without_street, PARKING), own).when(offers(text, _STREET_PARKING), "street").otherwise("none")
+
+    return F.when(_says(text, PARKING), let(F.regexp_replace(text, rf"(?iU)\b(?:{_STREET_PARKING})\b", "street"), best))
 
 
 def building_age_years(text: Column) -> Column:
-    """The age in "13 years old", "built about 16 years ago" or "building age: 4"; 0 for a new building."""
+    """The age in "a 13-year-old tower", "built about 16 years ago" or "building age: 4"; 0 for a new building."""
     stated = F.regexp_extract(text, rf"(?iU)\b{_AGE}", 1).try_cast("int")
     return F.coalesce(stated, F.when(_says(text, _NEW_BUILDING), 0))
 

@@ -43,12 +43,12 @@ class Merge(NamedTuple):
 def extract(spark: SparkSession, input_dir: str, output_dir: str, city_slug: str | None = None) -> Extraction:
     """Turn stored result pages into raw listing CSV files, one folder per city slug that has listings.
 
-    With ``city_slug`` only that slug's pages are read and only its folder is replaced.
+    With ``city_slug`` only that slug's folder is replaced. All pages are still read, because a URL
+    belongs to the slug of its first page anywhere.
     """
     pages, cities = read_checked_inputs(spark, input_dir, "listing_pages", "cities")
-    if city_slug is not None:
-        pages = pages.where(F.col("city_slug") == city_slug)
-    listings = materialize(extraction.extract_listings(spread(pages), cities), "extracted")
+    listings = extraction.extract_listings(spread(pages), cities)
+    listings = materialize(listings if city_slug is None else listings.where(listings.city_slug == city_slug), "extracted")
     write_csv_partitions(listings.drop("page_id"), f"{output_dir}/raw_listings", "city_slug", city_slug)
     prices = listings.groupBy("city_slug").agg(F.expr("count(*) as n_listings"), *profiling.price_figures())
     return Extraction(listings, prices.orderBy("city_slug"), profiling.bedroom_mix(listings, "city_slug"))

@@ -4,10 +4,13 @@ The operators never shuffle a page: only the few fields found in it are. A page
 is stored twice collapses along the way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlease.functions import amenities, json_text, listing_text, markup
+from fairlease.functions.binding import let
 from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import first_per_key, with_running_total
 from fairlease.schemas import EXTRACTED_LISTINGS
@@ -72,29 +75,13 @@ def extract_entities(pages: DataFrame) -> DataFrame:
 
 
 def page_listings(pages: DataFrame) -> DataFrame:
-    """One row per page and URL, from its card, its entity or both; the card wins where they overlap.
-
-    Cards and entities leave the scan as rows of one table, so that a single aggregate both keeps
-    the last of each kind and pairs them up.
-    """
+    """One row per page and URL, from its card, its entity or both; the card wins where they overlap."""
+    return listings_on_pages(pages).distinct()
 
-    def sighting(card: Column | None = None, entity: Column | None = None) -> Column:
-        return F.struct(F.lit(card).alias("card"), F.lit(entity).alias("entity"))
 
-    sightings = F.concat(
-        F.transform(markup.cards("html"), lambda card: sighting(card=card)),
-        F.transform(markup.entities("html"), lambda entity: sighting(entity=entity)),
-    )
-    paired = (
-        pages.select("page_id", "city_slug", _listed(sightings, "seen"))
-        .selectExpr("page_id", "city_slug", "place", "seen.*", "coalesce(seen.card.url, seen.entity.url) as url")
-        .where("url != ''")
-        .groupBy("page_id", "url", "city_slug")
-        .agg(
-            F.expr("max_by(card, if(card is null, null, place)) as card"),
-            F.expr("max_by(entity, if(entity is null, null, place)) as entity"),
-        )
-    )
+def listings_on_pages(pages: DataFrame) -> DataFrame:
+    """``page_listings`` without a shuffle, so that a page stored twice gives its rows twice."""
+    paired = pages.select("page_id", "city_slug", _listed(_paired_sightings(), "ad")).select("*", "ad.*")
     merged = paired.selectExpr(
         "page_id",
         "city_slug",
@@ -119,8 +106,8 @@ def with_city(listings: DataFrame, cities: DataFrame) -> DataFrame:
     return lookup(listings, cities, ["city_slug"]).withColumn("locality", F.expr("coalesce(locality, city)"))
 
 
-def as_raw_listings(listings: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Page listings in the shape of the raw listing table, with the page they came from."""
+def as_raw_listings(listings: DataFrame, source: str = DEFAULT_SOURCE, kept: Sequence[str] = ()) -> DataFrame:
+    """Page listings in the shape of the raw listing table, with the page they came from and the ``kept`` columns."""
     return listings.withColumns(
         {
             "source": F.lit(source),
@@ -130,18 +117,18 @@ def as_raw_listings(listings: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
             "scraped_locality": F.col("locality"),
             "location_exact": F.expr("lat is not null"),
         }
-    ).select(EXTRACTED_LISTINGS.names)
+    ).select(*EXTRACTED_LISTINGS.names, *kept)
 
 
 def extract_listings(pages: DataFrame, cities: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One raw listing per URL, taken whole from the first page that shows it."""
-    firsts = first_per_key(page_listings(pages).drop("has_card", "has_entity"), ["url"], "page_id")
+    firsts = first_per_key(listings_on_pages(pages).drop("has_card", "has_entity"), ["url"], "page_id")
     return as_raw_listings(with_city(firsts, cities), source)
 
 
 def crawl_progress(pages: DataFrame) -> DataFrame:
     """Per page: the listings it holds, those no earlier page holds, and the running total."""
-    found = materialize(page_listings(pages).select("page_id", "url"), "found")
+    found = materialize(listings_on_pages(pages).select("page_id", "url").distinct(), "found")
     new = found.groupBy("url").agg(F.expr("min(page_id) as page_id"))
     facts = pages.selectExpr("page_id", "struct(city_slug, page_no, coalesce(html, '') = '' as failed) as page")
     counts = (
@@ -155,6 +142,33 @@ def crawl_progress(pages: DataFrame) -> DataFrame:
     return with_running_total(progress, "page_id", "n_new", "n_total")
 
 
+def _paired_sightings() -> Column:
+    """For each ``url`` of a page, its last ``card`` and last ``entity``. Sorting makes them neighbours."""
+
+    def sighting(found: Column, place: Column, is_entity: bool) -> Column:
+        card, entity = (F.lit(None), found) if is_entity else (found, F.lit(None))
+        kind = F.struct(found.url.alias("url"), F.lit(is_entity).alias("is_entity"))
+        return F.struct(kind.alias("kind"), place.alias("place"), card.alias("card"), entity.alias("entity"))
+
+    def last_of_each_kind(seen: Column) -> Column:
+        return F.filter(seen, lambda one, at: (one.kind.url != "") & ~one.kind.eqNullSafe(F.get(seen, at + 1).kind))
+
+    def pairs(seen: Column) -> Column:
+        def pair(one: Column, at: Column) -> Column:
+            url, before, after = one.kind.url, F.get(seen, at - 1), F.get(seen, at + 1)
+            card = F.when(before.kind.url == url, before.card).otherwise(one.card)
+            ad = F.struct(url.alias("url"), card.alias("card"), one.entity.alias("entity"))
+            return F.when(~url.eqNullSafe(after.kind.url), ad)
+
+        return F.array_compact(F.transform(seen, pair))
+
+    sightings = F.concat(
+        F.transform(markup.cards("html"), lambda card, place: sighting(card, place, False)),
+        F.transform(markup.entities("html"), lambda entity, place: sighting(entity, place, True)),
+    )
+    return let(let(F.sort_array(sightings), last_of_each_kind), pairs)
+
+
 def _listed(found: Column, name: str) -> Column:
     """One row per element with its ``place``; a page without any gives a row of nulls."""
     # The outer form keeps Spark from evaluating the array a second time to filter out empty ones.

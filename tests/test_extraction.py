@@ -63,6 +63,13 @@ def test_amenities_tell_denial_from_silence(spark):
         "Lift: no. Parking not available. Property age: 4": (4, False, None, "none", False),
         "A 2.5-year-old tower. No pets. Lift to all floors.": (2, True, None, None, None),
         "Uplifting view of Old Park all year, no need for a cooler, 3 years lease": (None, None, None, None, None),
+        "No lift, parking or balcony.": (None, False, False, "none", False),
+        "No lift, parking available, large balcony": (None, False, True, "unspecified", True),
+        "Lift: No Parking: Yes": (None, False, None, "unspecified", True),
+        "Building doesn't have a lift": (None, False, None, None, None),
+        "Covered parking for one car; street parking for guests.": (None, None, None, "covered", True),
+        "No street parking.": (None, None, None, "none", False),
+        "Suitable for a family with a 5 year old child.": (None, None, None, None, None),
         "filler " * 20_000 + "garage": (None, None, None, "covered", True),
         None: (None, None, None, None, None),
     }
@@ -136,6 +143,15 @@ def test_localities_from_pages_equal_those_from_the_extracted_tables(spark, data
     assert_matches_sql(crawl.pages_to_localities(spark, data_dir), extracted, cleaning_sql.LOCALITIES_SQL)
 
 
+def test_a_rerun_for_one_slug_leaves_a_shared_url_with_its_first_page(spark, tmp_path):
+    later = page(2, card(url="a", price="20000") + card(url="b", price="30000"), "birch")
+    inputs = write_tables(tmp_path / "in", listing_pages=[page(1, card(url="a", price="10000")), later], cities=CITIES)
+    for slug in (None, "birch"):
+        crawl_jobs.extract(spark, inputs, f"{tmp_path}/out", slug)
+        exported = read_csv(spark, f"{tmp_path}/out/raw_listings/city_slug=birch", LISTING)
+        assert [(row.url, row.price) for row in exported.collect()] == [("b", 30_000)]
+
+
 def test_extraction_job_writes_replaces_and_reports(spark, tmp_path):
     def run(price: str, city_slug: str | None = None):
         pages = [page(1, card(url="a", price=price, unittype="2 BHK")), page(2, card(url="b", price=price), "birch")]

@@ -60,6 +60,8 @@ def test_cleaning_pushes_its_bands_into_a_pruned_scan(spark, sample_dir, setting
 
 
 def test_extraction_scans_pages_once_and_shuffles_only_what_it_found(spark, sample_dir):
-    plan = plan_of(extraction.page_listings(read_input(spark, sample_dir, "listing_pages")))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert plan.index("Exchange") < plan.index("html")
+    pages, cities = read_input(spark, sample_dir, "listing_pages"), read_input(spark, sample_dir, "cities")
+    for listings in (extraction.page_listings(pages), extraction.extract_listings(pages, cities)):
+        plan = plan_of(listings)
+        assert (plan.count("html:string"), plan.count("Exchange hashpartitioning")) == (1, 1)
+        assert plan.index("Exchange hashpartitioning") < plan.index("html")
