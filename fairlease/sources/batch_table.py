@@ -32,7 +32,7 @@ class BatchTable:
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows as the given batch and return them as stored."""
         stored = self._commit(f"{batch_id}-{_ADDITION}", rows)
-        if self.combine and len(self._live_parts(batch_id + 1)) > max(self.compact_after, batch_id // 2):
+        if len(self._live_parts(batch_id + 1)) > max(self.compact_after, batch_id // 2):
             self.replace(batch_id, self.read(batch_id + 1))
         return stored
 
@@ -40,9 +40,9 @@ class BatchTable:
         """Store the rows as the whole table as of the given batch."""
         return self._commit(f"{batch_id}-{_WHOLE}", rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        rows = self.read_uncombined(before)
+    def read(self, before: int | None = None, keys: str = "true") -> DataFrame:
+        """The table now, or as it was before a batch. ``keys``, an SQL test of the key, is applied before combining."""
+        rows = self.read_uncombined(before).where(keys)
         return self.combine(rows).select(self.schema.names) if self.combine else rows
 
     def read_uncombined(self, before: int | None = None) -> DataFrame:

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairlease.session import changed_settings
 from fairlease.sources.scratch import scratch_scope
 from fairlease.sources.tables import require_path
 
+# Keyed state lives in RocksDB, off the heap, and a checkpoint holds only what the batch changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,7 +49,8 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint").outputMode(mode)
-        return writer.trigger(**trigger).foreachBatch(store_and_tidy_up).start()
+        with changed_settings(stream.sparkSession, _STATE_SETTINGS):
+            return writer.trigger(**trigger).foreachBatch(store_and_tidy_up).start()
 
 
 class LiveTable(NamedTuple):

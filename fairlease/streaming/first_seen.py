@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlease.operators.joins import lookup, narrow_to
+from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import first_per_key
 from fairlease.schemas import BOOLEAN, LONG, record
 from fairlease.sources.batch_table import BatchTable
@@ -24,8 +24,9 @@ PROGRESS = record(batch_id=LONG, n_new=LONG, n_total=LONG)
 class FirstSeenTable:
     """Per ``key`` the row with the lowest ``order``.
 
-    Keys are remembered for ever, so they live in the table itself and not in executor state. A
-    batch stores only its rows that are new, or that arrive late but come earlier in the order.
+    The stream's keyed state remembers every key for ever, so a batch is looked up key by key and the
+    table is never read back. A batch stores only its rows that are new, or that arrive late but come
+    earlier in the order.
     """
 
     spark: SparkSession
@@ -33,14 +34,24 @@ class FirstSeenTable:
     schema: StructType
     key: str
     order: str
+    compact_after: int = BatchTable.compact_after
 
-    def add(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        """Merge in a stored batch. Returns the rows kept from it, marked ``is_new``."""
-        stored = narrow_to(self._rows().read_uncombined(before=batch_id), batch, self.key)
-        known = materialize(stored.groupBy(self.key).agg(F.min(self.order).alias("known_order")), "known")
-        firsts = first_per_key(batch.select(self.schema.names), [self.key], self.order)
-        changes = firsts.join(known, self.key, "left").withColumn("is_new", F.expr("known_order is null"))
-        return self._rows().add(batch_id, changes.where(f"is_new or {self.order} < known_order"))
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The stream, to be run in update mode, of the rows that take the lead for their key, marked ``is_new``."""
+        # In a stream this is the time of the batch, which stays the same when the batch is run again.
+        this_batch = F.current_timestamp()
+        others = stream.drop(self.key, self.order).columns
+        leaders = (
+            stream.withColumn("_batch", this_batch)
+            .groupBy(self.key)
+            .agg(F.min(F.struct(self.order, "_batch", *others)).alias("_leader"), F.min("_batch").alias("_first_batch"))
+        )
+        is_new = (F.col("_first_batch") == this_batch).alias("is_new")
+        return leaders.where(F.col("_leader._batch") == this_batch).select(self.key, "_leader.*", is_new)
+
+    def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """Store one batch of the ``changes``, and return it as stored."""
+        return self._rows().add(batch_id, changes)
 
     def report(self, batch_id: int, added: DataFrame) -> None:
         """Record and log how many keys a batch added, and how many there are now."""
@@ -64,7 +75,7 @@ class FirstSeenTable:
     def _rows(self) -> BatchTable:
         schema = record(self.schema, is_new=BOOLEAN)
         earliest = partial(first_per_key, keys=[self.key], order=self.order)
-        return BatchTable(self.spark, f"{self.path}/rows", schema, earliest)
+        return BatchTable(self.spark, f"{self.path}/rows", schema, earliest, self.compact_after)
 
     def _progress(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/progress", PROGRESS, DataFrame.distinct)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fairlease.operators import cleaning, dedupe, localities, profiling
-from fairlease.operators.joins import lookup, narrow_to
+from fairlease.operators.joins import lookup, narrow_to, settle
 from fairlease.operators.ordering import first_per_key
 from fairlease.operators.proximity import with_metro_km
-from fairlease.schemas import CLEAN_LISTINGS, DOUBLE, LOCALITIES, LONG, RAW_LISTINGS, TEXT, TIME, record, without
+from fairlease.schemas import CLEAN_LISTINGS, DOUBLE, INT, LOCALITIES, LONG, RAW_LISTINGS, TEXT, TIME, record, without
 from fairlease.session import side_by_side
 from fairlease.sources.batch_table import BatchTable
 from fairlease.sources.scratch import materialize
@@ -22,7 +22,10 @@ from fairlease.streaming.first_seen import FirstSeenTable
 
 _KEYED_LISTINGS = record(RAW_LISTINGS, key=TEXT)
 _REJECTED = record(RAW_LISTINGS, rent_per_sqft=DOUBLE, reason=TEXT)
-_VALUE_COUNTS = record(locality=TEXT, measure=TEXT, value=DOUBLE, n=LONG)
+_BUCKETS = 65_536
+_VALUE_COUNTS = record(bucket=INT, locality=TEXT, measure=TEXT, value=DOUBLE, n=LONG)
+_MEDIAN = "median_rent_per_sqft"
+_MEDIAN_COUNTS = record(**{_MEDIAN: DOUBLE}, n=LONG)
 _AD_STATES = record(
     url=TEXT,
     earliest=record(scraped_at=TIME, listing_id=LONG, price=LONG),
@@ -38,10 +41,11 @@ def deduplicate(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     """Keep the sighting with the lowest id of every listing, with or without a URL."""
     table = deduplicated_table(spark, output_dir)
 
-    def store(raw: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, raw.withColumn("key", dedupe.listing_key()))
+    def store(changes: DataFrame, batch_id: int) -> None:
+        table.add(batch_id, changes)
 
-    return LiveTable(feed.start(feed.read(spark, RAW_LISTINGS), output_dir, store), lambda: table.read().drop("key"))
+    changes = table.changes(feed.read(spark, RAW_LISTINGS).withColumn("key", dedupe.listing_key()))
+    return LiveTable(feed.start(changes, output_dir, store, "update"), lambda: table.read().drop("key"))
 
 
 def deduplicated_table(spark: SparkSession, output_dir: str) -> FirstSeenTable:
@@ -76,30 +80,36 @@ def cleaned_tables(spark: SparkSession, output_dir: str) -> tuple[BatchTable, Ba
 def refresh_localities(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> LiveTable:
     """Keep the locality table current, with exact medians.
 
-    Value counts are stored instead of listings. A batch adds its own, summarises the localities it
-    touched afresh, and cuts the tiers over all. Only touched and re-tiered localities are written.
+    Value counts are stored instead of listings, filed by a hash bucket of the locality. A batch adds its
+    own and summarises afresh only the buckets it touched. The tiers are cut on a running histogram of the
+    medians, and only localities that a cut has moved across are re-tiered. Nothing else is shuffled.
     """
     (stations,) = read_checked_inputs(spark, input_dir, "metro_stations")
     counts = BatchTable(spark, f"{output_dir}/value_counts", _VALUE_COUNTS, _add_up_counts)
+    histograms = BatchTable(spark, f"{output_dir}/medians", _MEDIAN_COUNTS)
     table = locality_table(spark, output_dir)
     figures = without(LOCALITIES, "tier").names
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        added = counts.add(batch_id, localities.locality_counts(with_metro_km(cleaning.screen(raw), stations)))
-        touched = added.select("locality").distinct()
-        changed = localities.summarize_counts(counts.read(before=batch_id + 1).join(touched, "locality", "left_semi"))
-        others = table.read(before=batch_id).join(touched, "locality", "left_anti")
-        current = others.selectExpr(*figures, "tier as old_tier").union(changed.selectExpr(*figures, "null"))
-        updates = localities.with_tiers(current).where("not tier <=> old_tier")
-        table.add(batch_id, _stamped(updates, batch_id))
+        own_counts = localities.locality_counts(with_metro_km(cleaning.screen(raw), stations))
+        touched = _in_buckets_of(counts.add(batch_id, _bucketed(own_counts)))
+        fresh = materialize(localities.summarize_counts(counts.read(batch_id + 1, touched)).select(figures), "fresh")
+        moves = fresh.selectExpr(_MEDIAN, "1L").union(table.read(batch_id, touched).selectExpr(_MEDIAN, "-1L"))
+        earlier = histograms.read(before=batch_id)
+        histogram = histograms.replace(batch_id, _add_up_counts(earlier.union(moves)).where("n > 0"))
+        cuts = [settle(localities.tier_cuts(medians, count="n"), ()) for medians in (earlier, histogram)]
+        crossed = _in_buckets_of(table.read_uncombined(batch_id).where(_between_cuts(*cuts)))
+        stale = table.read(batch_id, f"{crossed} and not {touched}").selectExpr(*figures, "tier as old_tier")
+        tiered = localities.apply_tier_cuts(stale.union(fresh.selectExpr("*", "null")), cuts[1])
+        table.add(batch_id, _stamped(_bucketed(tiered.where("not tier <=> old_tier")), batch_id))
 
     query = feed.start(feed.read(spark, RAW_LISTINGS), output_dir, store)
-    return LiveTable(query, lambda: table.read().drop("batch_id"))
+    return LiveTable(query, lambda: table.read().select(LOCALITIES.names))
 
 
 def locality_table(spark: SparkSession, output_dir: str) -> BatchTable:
-    """The table that ``refresh_localities`` keeps; ``batch_id`` is the batch that last changed the locality."""
-    return _latest_versions(spark, f"{output_dir}/localities", LOCALITIES, ["locality"])
+    """The table that ``refresh_localities`` keeps; ``batch_id`` is the batch that last wrote the locality."""
+    return _latest_versions(spark, f"{output_dir}/localities", record(LOCALITIES, bucket=INT), ["locality"])
 
 
 def daily_stats(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -169,4 +179,20 @@ def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _add_up_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("locality", "measure", "value").agg(F.expr("sum(n) as n"))
+    return counts.groupBy(counts.drop("n").columns).agg(F.expr("sum(n) as n"))
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    """Add the locality's ``bucket``. Files are sorted by it, so that a scan for a few buckets skips most pages."""
+    return rows.withColumn("bucket", F.expr(f"pmod(hash(locality), {_BUCKETS})")).sortWithinPartitions("bucket")
+
+
+def _in_buckets_of(rows: DataFrame) -> str:
+    buckets = rows.agg(F.collect_set("bucket")).first()[0]
+    return f"bucket in ({', '.join(map(str, buckets))})" if buckets else "false"
+
+
+def _between_cuts(old: DataFrame, new: DataFrame) -> str:
+    """SQL test for medians that may lie on different sides of the old and the new tier cuts."""
+    moves = [sorted(move) for move in zip(old.first(), new.first()) if None not in move and move[0] != move[1]]
+    return " or ".join(f"{_MEDIAN} between {low - 0.01!r}d and {high + 0.01!r}d" for low, high in moves) or "false"

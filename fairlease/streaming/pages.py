@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs.model import load_model
 from fairlease.operators import extraction, scoring
-from fairlease.operators.joins import narrow_to
 from fairlease.schemas import DOUBLE, EXTRACTED_LISTINGS, INT, LONG, PAGES, TEXT, record
 from fairlease.sources.batch_table import BatchTable
 from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import read_checked_inputs, spread
+from fairlease.sources.tables import read_checked_inputs
 from fairlease.streaming.feed import Feed, LiveTable
 from fairlease.streaming.first_seen import FirstSeenTable
 
@@ -29,10 +28,11 @@ def ingest(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) ->
     (cities,) = read_checked_inputs(spark, input_dir, "cities")
     table = ingested_table(spark, output_dir)
 
-    def store(pages: DataFrame, batch_id: int) -> None:
-        table.report(batch_id, table.add(batch_id, _listings_on(pages, cities)))
+    def store(changes: DataFrame, batch_id: int) -> None:
+        table.report(batch_id, table.add(batch_id, _as_raw_listings(changes, cities, "is_new")))
 
-    return LiveTable(feed.start(feed.read(spark, PAGES), output_dir, store), table.read)
+    changes = table.changes(extraction.listings_on_pages(feed.read(spark, PAGES)))
+    return LiveTable(feed.start(changes, output_dir, store, "update"), table.read)
 
 
 def ingested_table(spark: SparkSession, output_dir: str) -> FirstSeenTable:
@@ -46,13 +46,12 @@ def triage(spark: SparkSession, feed: Feed, input_dir: str, model_dir: str, outp
     model = load_model(spark, model_dir)
     table = triaged_table(spark, output_dir)
 
-    def store(pages: DataFrame, batch_id: int) -> None:
-        listings = _listings_on(pages, cities)
-        repeats = narrow_to(table.read(before=batch_id), listings, "page_id").select("page_id").distinct()
-        unseen = listings.join(repeats, "page_id", "left_anti")
-        table.add(batch_id, scoring.judge_new_listings(unseen, stations, model, TRIAGED.names))
+    def store(unseen: DataFrame, batch_id: int) -> None:
+        listings = _as_raw_listings(unseen, cities)
+        table.add(batch_id, scoring.judge_new_listings(listings, stations, model, TRIAGED.names))
 
-    return LiveTable(feed.start(feed.read(spark, PAGES), output_dir, store), table.read)
+    unseen = extraction.listings_on_pages(feed.read(spark, PAGES)).dropDuplicates(["page_id", "url"])
+    return LiveTable(feed.start(unseen, output_dir, store), table.read)
 
 
 def triaged_table(spark: SparkSession, output_dir: str) -> BatchTable:
@@ -60,7 +59,6 @@ def triaged_table(spark: SparkSession, output_dir: str) -> BatchTable:
     return BatchTable(spark, f"{output_dir}/triaged", TRIAGED)
 
 
-def _listings_on(pages: DataFrame, cities: DataFrame) -> DataFrame:
-    """One raw listing per page and URL, stored so that the pages are parsed once."""
-    listings = materialize(extraction.page_listings(spread(pages)), "page_listings")
-    return extraction.as_raw_listings(extraction.with_city(listings, cities))
+def _as_raw_listings(batch: DataFrame, cities: DataFrame, *kept: str) -> DataFrame:
+    """A batch of page listings with their cities. It is stored first, so that its pages are parsed only once."""
+    return extraction.as_raw_listings(extraction.with_city(materialize(batch, "page_listings"), cities), kept=kept)

@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from fairlease.plans import cleaning_sql, duplicates_sql
 from fairlease.plans.pricing import model_folder
-from fairlease.schemas import LISTING
+from fairlease.schemas import LISTING, RAW_LISTINGS
 from fairlease.sources import files
 from fairlease.streaming import listings, pages
 from fairlease.streaming.feed import Feed
+from fairlease.streaming.first_seen import FirstSeenTable
 from fairlease.streaming.listings_sql import AD_STATES_SQL, DAILY_STATS_SQL
 from tests.awkward import card, listing, page
 from tests.by_hand import pages as pages_by_hand
@@ -103,6 +104,42 @@ def test_deduplicated_feed_equals_the_first_sightings(spark, awkward_dir, tmp_pa
     assert_matches_sql(table.select("listing_id", *LISTING.names), awkward_dir, expected)
 
 
+def test_first_sightings_survive_a_compaction(spark, tmp_path):
+    batches = [{5: "a", 6: "b"}, {3: "a"}, {7: "c", 8: "b"}, {1: "a", 2: "c"}, {4: "a", 9: "d"}]
+    feed = deliver(tmp_path, "raw_listings", *[[listing(n, url=url) for n, url in batch.items()] for batch in batches])
+    table = FirstSeenTable(spark, f"{tmp_path}/out", RAW_LISTINGS, "url", "listing_id", compact_after=2)
+    changes = table.changes(feed.read(spark, RAW_LISTINGS))
+    feed.start(changes, table.path, lambda rows, batch_id: table.add(batch_id, rows), "update").awaitTermination()
+    assert (tmp_path / "out/rows/2-whole").exists()
+    assert {row.listing_id: row.url for row in table.read().collect()} == {1: "a", 2: "c", 6: "b", 9: "d"}
+    assert table.read().count() == 4
+
+
+@pytest.mark.parametrize("job", ["pages", "listings", "localities"])
+def test_a_batch_shuffles_no_more_rows_after_ten_times_the_history(spark, awkward_dir, tmp_path, settings, job):
+    settings(NOTHING_IS_SMALL)
+    context = spark.sparkContext
+
+    def shuffled_rows(numbers: range) -> int:
+        if job == "pages":
+            feed = deliver(tmp_path, "listing_pages", [page(n, card(url=f"{n % 97}/{n}", price="9000")) for n in numbers])
+            live = pages.ingest(spark, feed, awkward_dir, f"{tmp_path}/out")
+        else:
+            feed = deliver(tmp_path, "raw_listings", [listing(n, url=f"{n % 97}/{n}", locality=f"Q {n}") for n in numbers])
+            folders = [awkward_dir] * (job == "localities") + [f"{tmp_path}/out"]
+            live = (listings.refresh_localities if job == "localities" else listings.deduplicate)(spark, feed, *folders)
+        live.query.awaitTermination()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(live.query.runId)))
+        stages = {stage for one in jobs for stage in one.stageIds if tracker.getStageInfo(stage)}
+        return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    _, early, _, late = map(shuffled_rows, [range(300), range(300, 320), range(320, 3200), range(3200, 3220)])
+    assert 20 <= early < 300
+    assert late <= 1.2 * early
+
+
 def test_every_row_of_the_feed_is_cleaned_or_quarantined_once(spark, awkward_dir, tmp_path, interrupted):
     feed = deliver_shuffled(tmp_path, awkward_dir, "raw_listings")
     table = interrupted(lambda: listings.clean(spark, feed, awkward_dir, f"{tmp_path}/out"))
