@@ -26,6 +26,8 @@ JOBS: dict[str, Callable] = {
     "stations": maps.publish_stations,
     "lines": maps.publish_lines,
     "wards": maps.publish_wards,
+    "import-transit": maps.import_transit,
+    "annotate-ward-files": maps.annotate_ward_files,
     "clean": cleaning.clean,
     "clean-by-city": cleaning.clean_by_city,
     "localities": cleaning.rebuild_localities,
@@ -66,6 +68,7 @@ _OPTION_HELP = {
     "city_slug": "handle only this city slug",
     "database": "catalog database for the tables",
     "stage": "run only this stage",
+    "merge_spellings": "give misspelt and abbreviated localities their canonical name",
 }
 
 
@@ -96,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTION_HELP:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
-                command.add_argument(flag, required=required, help=_OPTION_HELP[parameter.name])
+                action = "store_true" if parameter.annotation is bool else "store"
+                command.add_argument(flag, action=action, required=required, help=_OPTION_HELP[parameter.name])
             elif parameter.annotation is Feed:
                 command.add_argument("--feed", required=True, help="folder into which Parquet files are delivered")
                 command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)

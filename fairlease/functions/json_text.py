@@ -45,6 +45,35 @@ def members(marked: Column, *keys: str) -> Column:
     return parsed.cast(f"struct<{', '.join(f'`{key}`: string' for key in keys)}>")
 
 
+def entries(marked: Column) -> Column:
+    """An object's members in order, each a plain ``key`` and a marked ``value``; none if it is no object."""
+    members = F.map_entries(F.from_json(F.when(is_object(marked), marked), "map<string, string>"))
+    plain_keys = F.transform(members, lambda one: F.struct(as_text(one.key).alias("key"), one.value.alias("value")))
+    return F.coalesce(plain_keys, F.array())
+
+
+def as_json(marked: Column) -> Column:
+    """A marked value as plain JSON text without white space."""
+    return F.when(is_text(marked), quoted(as_text(marked))).otherwise(F.coalesce(unmark(marked), F.lit("null")))
+
+
+def quoted(text: Column) -> Column:
+    """Plain text as a JSON string, and null as ``null``."""
+    return let(F.to_json(F.array(text)), lambda listed: listed.substr(F.lit(2), F.length(listed) - 2))
+
+
+def members_except(marked: Column, *keys: str) -> Column:
+    """The other members of an object as JSON text, each followed by a comma, ready for new ones to be added."""
+    kept = F.filter(entries(marked), lambda one: ~one.key.isin(*keys))
+    return F.array_join(F.transform(kept, lambda one: F.format_string("%s:%s,", quoted(one.key), as_json(one.value))), "")
+
+
+def type_name(marked: Column) -> Column:
+    """string, number, boolean, array, object or null."""
+    named = F.when(marked.isNull(), "null").when(marked.isin("true", "false"), "boolean").when(is_text(marked), "string")
+    return named.when(is_array(marked), "array").when(is_object(marked), "object").otherwise("number")
+
+
 def has_key(marked: Column, key: str) -> Column:
     """Whether an object read from marked JSON has the key, even with a null value."""
     return marked.contains(f'"{_MARK}{key}"') & F.array_contains(F.json_object_keys(marked), _MARK + key)

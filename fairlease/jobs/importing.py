@@ -1,6 +1,8 @@
 """The job that turns files left by crawlers and map services into input tables."""
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +11,20 @@ from fairlease.schemas import INPUT_TABLES
 from fairlease.sources import csv_files, map_files, page_files
 from fairlease.sources.tables import InputError, input_path, replace_table
 
+log = logging.getLogger(__name__)
+
 
 def import_files(spark: SparkSession, table: str, source_dir: str, output_dir: str) -> DataFrame:
     """Read a folder of CSV, HTML, JSON or GeoJSON files and store it as one input table, with fresh ids.
 
     ``table`` is raw_listings (16-column CSV), listing_csv_lines (CSV that may be damaged),
     listing_pages (HTML), metro_stations (JSON arrays), osm_elements (map-service responses) or
-    wards (GeoJSON).
+    wards (GeoJSON). Responses that cannot be read are listed in the table ``bad_responses``.
     """
-    if table not in _READERS:
-        raise InputError(f"Cannot import {table!r}; the tables are {', '.join(_READERS)}.")
-    rows = _READERS[table](spark, source_dir)
+    readers = _READERS | {"osm_elements": partial(_elements, output_dir=output_dir)}
+    if table not in readers:
+        raise InputError(f"Cannot import {table!r}; the tables are {', '.join(readers)}.")
+    rows = readers[table](spark, source_dir)
     return replace_table(rows.select(INPUT_TABLES[table].names), input_path(output_dir, table))
 
 
@@ -28,8 +33,11 @@ def _stations(spark: SparkSession, folder: str) -> DataFrame:
     return with_row_number(stations, stations.columns, "station_id")
 
 
-def _elements(spark: SparkSession, folder: str) -> DataFrame:
-    return with_row_number(map_files.read_map_responses(spark, folder), ["pos", "response", "place"], "pos")
+def _elements(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    elements, files = map_files.read_map_responses(spark, folder)
+    if n_bad := replace_table(files.where("reason is not null"), input_path(output_dir, "bad_responses")).count():
+        log.warning("Set aside %d unreadable responses; see bad_responses in %s", n_bad, output_dir)
+    return with_row_number(elements, ["pos", "response", "place"], "pos")
 
 
 def _wards(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +50,5 @@ _READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "listing_csv_lines": csv_files.read_lines,
     "listing_pages": page_files.read_page_files,
     "metro_stations": _stations,
-    "osm_elements": _elements,
     "wards": _wards,
 }

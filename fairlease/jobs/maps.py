@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlease.operators import transit, wards
+from fairlease.operators.joins import lookup
+from fairlease.session import side_by_side
 from fairlease.sources import map_files
 from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import InputError, read_checked_inputs
+from fairlease.sources.tables import InputError, read_checked_inputs, replace_partitions
 
 
 class WardLayer(NamedTuple):
@@ -44,6 +46,55 @@ def publish_wards(spark: SparkSession, input_dir: str, output_dir: str) -> WardL
     return WardLayer(annotated, wards.risk_counts(annotated, levels))
 
 
+def import_transit(
+    spark: SparkSession, source_dir: str, input_dir: str, output_dir: str, city_slug: str | None = None
+) -> DataFrame:
+    """Turn each city's stored map response into its station and line files, or replace just one city's.
+
+    A city whose response is missing, empty or damaged gets empty files and an entry in ``bad_responses``,
+    and the other cities go ahead. Returns each city's ``status`` and what was taken and written.
+    """
+    cities, facts = read_checked_inputs(spark, input_dir, "transit_cities", "line_meta")
+    cities = _chosen(cities, city_slug).select("city_slug")
+    responses = map_files.read_map_responses(spark, source_dir, city_slug)
+    listed = cities.join(responses.files, "city_slug", "left")
+    bad = listed.withColumn("reason", F.expr("if(file_name is null, 'missing or empty', reason)"))
+    bad = replace_partitions(bad.where("reason is not null"), f"{output_dir}/bad_responses", "city_slug", city_slug)
+    good = materialize(cities.join(bad, "city_slug", "left_anti"), "cities")
+
+    taken = lookup(responses.elements, good, ["city_slug"], "left_semi").withColumn("pos", F.coalesce("pos", "place"))
+    stations, lines = side_by_side(
+        spark,
+        lambda: materialize(transit.stations_of(taken), "stations"),
+        lambda: materialize(transit.lines_of(taken, facts), "lines"),
+    )
+    side_by_side(
+        spark,
+        lambda: map_files.write_stations(stations, cities, f"{output_dir}/metro_stations", city_slug),
+        lambda: map_files.write_lines(lines, cities, f"{output_dir}/metro_lines", city_slug),
+    )
+    report = cities.join(good.selectExpr("city_slug", "'ok' as status"), "city_slug", "left")
+    for counts in (
+        taken.groupBy("city_slug").agg(F.expr("count(*) as n_elements")),
+        stations.groupBy("city_slug").agg(F.expr("count(*) as n_stations")),
+        lines.groupBy("city_slug").agg(F.expr("count(*) as n_lines"), F.expr("sum(size(coordinates)) as n_points")),
+    ):
+        report = report.join(counts, "city_slug", "left")
+    return report.fillna("failed", "status").fillna(0)
+
+
+def annotate_ward_files(spark: SparkSession, source_dir: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Add flood risk to a folder of ward GeoJSON files, keeping every other property and member they have.
+
+    Returns the properties of the written files, one per row.
+    """
+    risks, levels = read_checked_inputs(spark, input_dir, "ward_risk", "risk_levels")
+    layers, folder = map_files.read_layers(spark, source_dir), f"{output_dir}/ward_flood_risk"
+    annotated = wards.annotate_wards(layers.features.withColumn("ward_id", F.col("pos")), risks, levels)
+    map_files.write_layers(layers._replace(features=annotated), wards.ANNOTATIONS, folder)
+    return map_files.feature_properties(map_files.read_layers(spark, folder).features)
+
+
 def _chosen(transit_cities: DataFrame, city_slug: str | None) -> DataFrame:
     if city_slug is None:
         return transit_cities

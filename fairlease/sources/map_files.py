@@ -7,17 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fairlease.functions import json_text
+from fairlease.functions.binding import let
 from fairlease.functions.json_text import object_or_null
 from fairlease.functions.numbers import finite
-from fairlease.operators.joins import attach, settle
-from fairlease.operators.ordering import with_row_number
 from fairlease.operators.proximity import usable_stations
 from fairlease.schemas import LONG, MAP_ELEMENTS, STATIONS, TEXT, record, without
-from fairlease.sources.tables import partition_writer, require_path
-
-# One task writes a document and one task reads it back, so a city with more items than this
-# continues in further documents.
-ITEMS_PER_DOCUMENT = 500_000
+from fairlease.sources.scratch import materialize
+from fairlease.sources.tables import InputError, partition_writer, require_path
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -30,9 +27,28 @@ class Envelope(NamedTuple):
 
 
 JSON_ARRAY = Envelope("[", "]")
+MAP_RESPONSE = Envelope('{"elements":[', "]}")
 FEATURE_COLLECTION = Envelope('{"type":"FeatureCollection","features":[', "]}")
 
 
+class Responses(NamedTuple):
+    """The ``elements`` of the readable responses, and all ``files``: ``city_slug``, ``file_name``, and a ``reason`` if bad."""
+
+    elements: DataFrame
+    files: DataFrame
+
+
+class Layers(NamedTuple):
+    """FeatureCollections taken apart, so that they can be put together again with nothing lost.
+
+    ``collections`` has the ``city_slug`` and the other ``members`` of each. ``features`` has ``city_slug``, the
+    struct ``pos`` (``file_name``, ``feature_no``), the property ``name``, and the ``feature`` as marked JSON.
+    """
+
+    collections: DataFrame
+    features: DataFrame
+
+
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The usable stations in a folder of per-city JSON arrays."""
     return usable_stations(_read_city_documents(spark, folder, without(STATIONS, "city_slug")).select(STATIONS.names))
@@ -55,11 +71,67 @@ def read_wards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_map_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per element in a folder of stored responses, with the ``response`` file and its ``place`` there."""
-    responses = _read_documents(spark, folder, record(elements=ArrayType(MAP_ELEMENTS)))
-    elements = responses.selectExpr("_metadata.file_path as response", "posexplode(elements) as (place, element)")
-    return elements.select("element.*", "response", "place").withColumns({"lat": finite("lat"), "lon": finite("lon")})
+def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None = None) -> Responses:
+    """The stored responses in a folder, or one city's. One that is not a whole JSON object is set aside entirely.
+
+    Each element comes with its ``city_slug``, its ``response`` file and its ``place`` there.
+    """
+    parsed = F.from_json(object_or_null(F.col("value")), record(elements=ArrayType(MAP_ELEMENTS)))
+    texts = _read_texts(spark, folder).where(F.lit(True) if city_slug is None else F.col("city_slug") == city_slug)
+    responses = materialize(texts.withColumn("value", parsed), "responses")
+    elements = responses.selectExpr("city_slug", "response", "posexplode(value.elements) as (place, element)")
+    return Responses(
+        elements.select("element.*", "city_slug", "response", "place").withColumns(
+            {"lat": finite("lat"), "lon": finite("lon")}
+        ),
+        responses.selectExpr("city_slug", "file_name", "if(value is null, 'not one whole JSON object', null) as reason"),
+    )
+
+
+def read_layers(spark: SparkSession, folder: str) -> Layers:
+    """The per-city FeatureCollections in a folder, whatever properties and further members they have."""
+    texts = _read_texts(spark, folder)
+    documents = materialize(texts.withColumn("value", json_text.strict(json_text.mark("value"))), "layers")
+    features = json_text.members(F.col("value"), "features").features
+    if broken := documents.where(~json_text.is_array(features).eqNullSafe(True)).select("response").first():
+        raise InputError(f"{broken.response} is not a GeoJSON FeatureCollection.")
+    name = json_text.members(_properties(), "name")["name"]
+    return Layers(
+        documents.select("city_slug", json_text.members_except(F.col("value"), "features").alias("members")),
+        documents.select("*", F.posexplode(json_text.elements(features)).alias("place", "feature")).select(
+            "city_slug",
+            F.expr("struct(file_name, place + 1 as feature_no) as pos"),
+            let(name, lambda marked: F.coalesce(json_text.as_text(marked), marked)).alias("name"),
+            "feature",
+        ),
+    )
+
+
+def feature_properties(features: DataFrame) -> DataFrame:
+    """One row per feature of ``read_layers`` and ``property``, with its JSON ``value_type`` and its ``value`` as text."""
+    value = F.col("value")
+    return features.select("city_slug", "pos.feature_no", F.inline(json_text.entries(_properties()))).select(
+        "city_slug",
+        "feature_no",
+        F.col("key").alias("property"),
+        json_text.type_name(value).alias("value_type"),
+        F.coalesce(json_text.as_text(value), json_text.unmark(value)).alias("value"),
+    )
+
+
+def write_layers(layers: Layers, added: Sequence[str], folder: str) -> None:
+    """One FeatureCollection per city as it was read, with the features' ``added`` columns set as properties."""
+    original = F.col("feature")
+    rebuilt = F.format_string(
+        '{%s"properties":{%s%s}',
+        json_text.members_except(original, "properties"),
+        json_text.members_except(_properties(), *added),
+        F.substr(F.to_json(F.struct(*added), _KEEP_NULLS), F.lit(2)),
+    )
+    item = F.when(json_text.is_object(original), rebuilt).otherwise(json_text.as_json(original))
+    opening = F.format_string('{%s"features":[', F.min("members")).alias("opening")
+    cities = layers.collections.groupBy("city_slug").agg(opening)
+    write_documents(layers.features.select("city_slug", "pos", item.alias("item")), cities, FEATURE_COLLECTION, folder)
 
 
 def write_stations(stations: DataFrame, cities: DataFrame, folder: str, only: str | None = None) -> None:
@@ -92,49 +164,54 @@ def feature(properties: Sequence[str], geometry: Column) -> Column:
 
 
 def write_documents(
-    items: DataFrame,
-    cities: DataFrame,
-    envelope: Envelope,
-    folder: str,
-    only: str | None = None,
-    items_per_document: int = ITEMS_PER_DOCUMENT,
+    items: DataFrame, cities: DataFrame, envelope: Envelope, folder: str, only: str | None = None
 ) -> None:
-    """Write each city's ``item`` texts in ``pos`` order to ``city_slug=…/document=…`` under ``folder``.
+    """Write each city's ``item`` texts in ``pos`` order as one document, in ``city_slug=…`` under ``folder``.
 
-    Every slug in ``cities`` gets a document even without items. Items are streamed out line by
-    line, never gathered in memory. With ``only``, the other cities' files stay as they are.
+    Every slug in ``cities`` gets a document even without items, with its own ``opening`` if there is such a
+    column. Items are sorted with spilling and streamed out line by line, so a city may have any number.
+    With ``only``, the other cities' files stay as they are.
     """
-    paged = _with_document(items, items_per_document)
+    opening = F.col("opening") if "opening" in cities.columns else F.lit(envelope.opening)
     # Each city also gets one row without an item, which sorts first and yields an empty document.
-    rows = paged.unionByName(cities.selectExpr("city_slug", "0L as document"), allowMissingColumns=True)
-    in_order = "over (partition by city_slug, document order by pos)"
+    rows = items.unionByName(cities.select("city_slug", opening.alias("opening")), allowMissingColumns=True)
+    in_order = "over (partition by city_slug order by pos)"
     text = F.concat(
-        F.when(F.expr(f"lag(document) {in_order} is null"), envelope.opening).otherwise(""),
+        F.when(F.expr(f"lag(true) {in_order} is null"), F.coalesce("opening", F.lit(envelope.opening))).otherwise(""),
         F.expr(f"if(lag(pos) {in_order} is null, '', ',')"),
         F.expr("coalesce(item, '')"),
-        F.when(F.expr(f"lead(document) {in_order} is null"), envelope.closing).otherwise(""),
+        F.when(F.expr(f"lead(true) {in_order} is null"), envelope.closing).otherwise(""),
     )
-    lines = rows.withColumn("text", text).sortWithinPartitions("city_slug", "document", "pos")
-    writer = partition_writer(lines.select("city_slug", "document", "text"), folder, ["city_slug", "document"], only)
+    lines = rows.withColumn("text", text).sortWithinPartitions("city_slug", "pos")
+    writer = partition_writer(lines.select("city_slug", "text"), folder, ["city_slug"], only)
     writer.option("maxRecordsPerFile", 0).format("text").save()
 
 
-def _with_document(items: DataFrame, items_per_document: int) -> DataFrame:
-    if items.count() <= items_per_document:
-        return items.withColumn("document", F.expr("0L"))
-    numbered = with_row_number(items, ["city_slug", "pos"], "number")
-    starts = settle(numbered.groupBy("city_slug").agg(F.expr("min(number) as start")), ["city_slug"])
-    document = f"(number - start) div {items_per_document} as document"
-    return attach(numbered, starts, ["city_slug"]).selectExpr(*items.columns, document)
+def _properties() -> Column:
+    return json_text.members(F.col("feature"), "properties").properties
 
 
-def _read_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def _read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response`` path."""
     require_path(spark, folder)
-    return spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST").schema(schema).json(folder)
+    in_folder = F.regexp_extract("_metadata.file_path", "/city_slug=([^/]+)/[^/]+$", 1)
+    # The slug was escaped once for the folder's name and once more for the path.
+    for _ in range(2):
+        in_folder = F.url_decode(F.replace(in_folder, F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.coalesce(F.nullif(in_folder, F.lit("")), _slug_in_file_name()).alias("city_slug"),
+        "_metadata.file_name",
+        F.col("_metadata.file_path").alias("response"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value"),
+    )
+
+
+def _slug_in_file_name() -> Column:
+    return F.regexp_extract("_metadata.file_name", r"([^_.]+)\.", 1)
 
 
 def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Documents with the ``city_slug`` of their folder, or else of a file name like ``wards_<slug>.geojson``."""
-    documents = _read_documents(spark, folder, record(schema, city_slug=TEXT))
-    from_name = F.regexp_extract("_metadata.file_name", r"([^_.]+)\.", 1)
-    return documents.withColumn("city_slug", F.coalesce("city_slug", from_name))
+    require_path(spark, folder)
+    reader = spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST").schema(record(schema, city_slug=TEXT))
+    return reader.json(folder).withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name()))

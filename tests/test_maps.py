@@ -29,7 +29,7 @@ from tests.support import (
 def documents(folder: Path) -> dict[str, list]:
     """The parsed documents of every city folder, in order."""
     return {
-        city.name.removeprefix("city_slug="): [json.loads(file.read_text()) for file in sorted(city.glob("*/part-*"))]
+        city.name.removeprefix("city_slug="): [json.loads(file.read_text()) for file in sorted(city.glob("part-*"))]
         for city in folder.rglob("city_slug=*")
     }
 
@@ -166,10 +166,82 @@ def test_ward_job_writes_geometry_untouched_and_reports_levels(spark, sample_dir
         ]
 
 
-def test_a_city_with_very_many_items_continues_in_further_documents(spark, tmp_path):
-    items = spark.range(8).selectExpr("if(id = 4, 'small', 'large') as city_slug", "id as pos", "string(id) as item")
-    map_files.write_documents(items, items, map_files.JSON_ARRAY, str(tmp_path), items_per_document=3)
-    assert documents(tmp_path) == {"large": [[0, 1, 2], [3, 5, 6], [7]], "small": [[4]]}
+def test_a_city_with_very_many_items_gets_one_ordered_document(spark, tmp_path):
+    items = spark.range(600_001).selectExpr("if(id = 0, 'small', 'large') city_slug", "-id as pos", "string(id) as item")
+    map_files.write_documents(items, items.limit(0), map_files.JSON_ARRAY, str(tmp_path))
+    assert documents(tmp_path) == {"large": [list(range(600_000, 0, -1))], "small": [[0]]}
+
+
+def test_any_number_of_cities_and_risk_levels(spark):
+    corners = [(number // 40 * 3.0, number % 40 * 3.0) for number in range(1001)]
+    cities = [
+        {"city_slug": str(number), "network_pattern": "M", "south": lat, "west": lon, "north": lat + 2, "east": lon + 2}
+        for number, (lat, lon) in enumerate(corners)
+    ]
+    tags = {"network": "Metro", "railway": "station"}
+    stops = [{"pos": n, "type": "node", "lat": lat + 2, "lon": lon, "tags": tags} for n, (lat, lon) in enumerate(corners)]
+    assigned = transit.assign_to_cities(frame(spark, "osm_elements", stops), frame(spark, "transit_cities", cities))
+    assert column(assigned, "city_slug", "pos") == list(map(str, range(1001)))
+
+    levels = frame(spark, "risk_levels", [{"risk": str(number), "severity_order": number} for number in range(1001)])
+    annotated = spark.range(3).selectExpr("'alder' as city_slug", "if(id = 0, '0', '1000') as flood_risk")
+    assert column(wards.risk_counts(annotated, levels), "n_wards", "severity_order") == [1, *[0] * 999, 2]
+
+
+def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
+    # The damaged responses are made up for the test.
+    stop = {"type": "node", "lat": 1, "lon": 2, "tags": {"name": "Mill"}}
+    route = {"type": "relation", "tags": {"ref": "1"}, "members": [{"type": "way", "geometry": [{"lat": 1, "lon": 2}] * 2}]}
+    whole = json.dumps({"elements": [stop, stop, route]})
+    texts = {"good": whole, "bare": "{}", "cut": whole[:-3], "html": "<html>", "twice": whole * 2, "list": "[]", "void": ""}
+    (tmp_path / "responses").mkdir()
+    for slug, text in texts.items():
+        (tmp_path / f"responses/{slug}.json").write_text(text)
+    inputs = write_tables(tmp_path / "in", transit_cities=[{"city_slug": slug} for slug in [*texts, "absent"]])
+
+    def run(slug: str | None = None) -> dict:
+        report = map_jobs.import_transit(spark, f"{tmp_path}/responses", inputs, f"{tmp_path}/out", slug)
+        return {row[0]: row[1:] for row in report.collect()}
+
+    def set_aside() -> dict:
+        return dict(spark.read.parquet(f"{tmp_path}/out/bad_responses").select("city_slug", "file_name").collect())
+
+    bad = {slug: f"{slug}.json" for slug in ("cut", "html", "twice", "list")} | {"void": None, "absent": None}
+    assert run() == dict.fromkeys(bad, ("failed", 0, 0, 0, 0)) | {"good": ("ok", 3, 1, 1, 2), "bare": ("ok", 0, 0, 0, 0)}
+    assert set_aside() == bad
+    stations = documents(tmp_path / "out/metro_stations")
+    assert (stations["cut"], stations["good"][0][0]["name"]) == ([[]], "Mill")
+    assert import_files(spark, "osm_elements", f"{tmp_path}/responses", f"{tmp_path}/tables").count() == 3
+
+    (tmp_path / "responses/cut.json").write_text(whole)
+    assert run("cut") == {"cut": ("ok", 3, 1, 1, 2)}
+    assert documents(tmp_path / "out/metro_stations") == stations | {"cut": stations["good"]}
+    assert set_aside().keys() == bad.keys() - {"cut"}
+
+
+def test_annotated_files_keep_all_else_and_can_be_annotated_again(spark, tmp_path):
+    own = {"name": " a", "zone": "007", "n": 7, "yes": "true", "none": None, 'é"\\': [1.5, {"_x": "\n"}], "flood_risk": 1}
+    first = {"type": "Feature", "id": 3, "geometry": {"type": "Point", "coordinates": [72.123456789, 19]}, "properties": own}
+    layer = {"type": "FeatureCollection", "crs": {"name": "x"}, "features": [first, {"properties": None}]}
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/wards_alder.geojson").write_text(json.dumps(layer, indent=1))
+    risk = {"lookup_order": 1, "city_slug": "alder", "ward": "A", "risk": "high", "label": "Docks", "notes": ""}
+    inputs = write_tables(tmp_path / "in", ward_risk=[risk], risk_levels=[{"risk": "high", "color": "#f00", "label": "H"}])
+    features = [
+        first | {"properties": own | dict(zip(wards.ANNOTATIONS, ["high", "#f00", "H", "Docks", ""]))},
+        {"properties": dict(zip(wards.ANNOTATIONS, ["medium", None, None, "NONE", ""]))},
+    ]
+    for source in ("files", "out/ward_flood_risk"):
+        listed = map_jobs.annotate_ward_files(spark, f"{tmp_path}/{source}", inputs, f"{tmp_path}/out")
+        assert documents(tmp_path / "out") == {"alder": [layer | {"features": features}]}
+    found = {row.property: row[3:] for row in listed.where("feature_no = 1").collect()}
+    assert [found[name] for name in own] == [
+        *[("string", " a"), ("string", "007"), ("number", "7"), ("string", "true"), ("null", None)],
+        *[("array", '[1.5,{"_x":"\\n"}]'), ("string", "high")],
+    ]
+    (tmp_path / "files/birch.geojson").write_text("{}")
+    with pytest.raises(InputError, match="birch.geojson"):
+        map_files.read_layers(spark, f"{tmp_path}/files")
 
 
 def test_files_named_after_their_city_are_read(spark, tmp_path):
