@@ -5,13 +5,14 @@ the links between those heads form the graph whose components are the flats.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlease.functions.binding import let
 from fairlease.functions.geo import EARTH_RADIUS_KM
+from fairlease.functions.numbers import finite
 from fairlease.functions.text import label
 from fairlease.operators.components import connected_components
 from fairlease.operators.joins import lookup
@@ -21,18 +22,30 @@ from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 
 _AXES = ("north", "east", "size", "rent")
-_CELL = ("kind", *(f"cell_{axis}" for axis in _AXES))
+_GRID = tuple(f"cell_{axis}" for axis in _AXES)
+_CELL = ("kind", *_GRID)
+_RANGES = tuple((end, axis) for axis in _AXES for end in ("min", "max"))
+# What two sightings of a flat must agree in, where both state it.
+_TRAITS = ("bhk", "floor", "total_floors", "furnishing")
 # Neighbouring cells meet in blocks of this many cells a side, along all axes but the rent.
 _BLOCK = 3
+# Without a pin, the best match must be this many times closer in area and rent than any other flat.
+_CLEAR_LEAD = 2
+# For that comparison, area and rent are told apart down to this fraction of their tolerance.
+_FINE_STEPS = 8
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """How far two sightings of one flat may differ: metres north or east, and a factor for area and rent."""
+    """How far two sightings of one flat may differ: metres north or east, and a factor for area and rent.
+
+    Matches chain, so a flat's ads may together stretch over ``max_spread`` times these.
+    """
 
     metres: float = 60
     area_factor: float = 1.04
     price_factor: float = 1.15
+    max_spread: float = 4
 
 
 DEFAULT_TOLERANCE = Tolerance()
@@ -56,22 +69,26 @@ def same_flat_clusters(raw: DataFrame) -> DataFrame:
 def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Give every sighting a ``flat_id``, with the flat's sightings, sources and range of prices.
 
-    Sightings match when they share a URL, or agree in city, bedrooms, floors and furnishing and
-    lie within the tolerance in pin, area and rent, however the locality is spelt. Without a pin
-    they must agree exactly in area and rent, and in the locality's plain name.
+    Sightings match when they share a URL, or lie within the tolerance in pin, area and rent and do not
+    contradict each other in bedrooms, floors or furnishing; a missing value contradicts nothing. A flat
+    without any pin joins the one in its locality that is within the tolerance and clearly the closest.
+    A group that has drifted too far, or in which a missing value has bridged a contradiction, is split.
 
     Pinned sightings are put into grid cells one tolerance wide, so a cell's members all match.
-    Neighbouring cells are joined if the ranges of their members come within the tolerance. No
-    match is missed, and a crowded building costs one cell per kind of flat, not a pair per ad.
+    Neighbouring cells are joined if the ranges of their members come within the tolerance. A crowded
+    building thus costs one cell per kind of flat, not a pair per ad.
     """
     raw = raw.withColumn("url", F.expr("nullif(url, '')"))
     rows = materialize(_grid_rows(lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"]), tolerance), "sightings")
     rows = rows.selectExpr("*", *[f"coalesce(floor({axis}), 0) as cell_{axis}" for axis in _AXES])
-    ranges = [F.expr(f"{end}({axis}) as {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cells = rows.where("kind is not null").groupBy(*_CELL).agg(F.expr("min(listing_id) as offer_head"), *ranges)
-    cells = materialize(cells, "cells")
-    headed = lookup(rows.drop(*_AXES), cells.select(*_CELL, "offer_head"), _CELL)
-    clustered = _with_cluster(headed.drop(*_CELL), _touching_cells(cells))
+    ranges = [F.expr(f"{end}({axis}) as {end}_{axis}") for end, axis in _RANGES]
+    cells = rows.where("kind is not null").groupBy(*_CELL, "city", *_TRAITS)
+    cells = materialize(cells.agg(F.expr("min(listing_id) as head"), *ranges), "cells")
+    headed = lookup(rows, cells.selectExpr(*_CELL, "head as offer_head"), _CELL)
+    clustered = materialize(_with_cluster(headed.drop(*_CELL), _touching_cells(cells)), "clustered")
+    joined = connected_components(_pinless_links(clustered)).withColumnRenamed("node", "cluster_id")
+    clustered = lookup(clustered, joined, ["cluster_id"]).withColumn("cluster_id", F.coalesce("component", "cluster_id"))
+    clustered = _without_drift(materialize(clustered.drop("component"), "clustered"), tolerance)
 
     flats = clustered.groupBy("cluster_id").agg(
         F.expr("count(*) as n_sightings"),
@@ -103,46 +120,124 @@ def _with_cluster(rows: DataFrame, further_edges: DataFrame | None = None) -> Da
 
 
 def _grid_rows(raw: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each sighting's place on the four axes, in tolerances, and its ``kind``, a hash of what must agree exactly."""
+    """Each sighting's traits, its place on the four axes in tolerances, and hashes of its locality and its ``kind``.
+
+    Sightings of one kind are equal in all traits and, if they have no pin, in locality, area and rent.
+    """
     steps_per_degree = math.radians(1) * EARTH_RADIUS_KM * 1000 / tolerance.metres
     comparable = "price > 0 and area_sqft > 0 and area_sqft < double('inf')"
-    places = (
-        f"lat * {steps_per_degree}d",
-        f"lng * {steps_per_degree}d",
-        f"ln(area_sqft) * {1 / math.log(tolerance.area_factor)}d",
-        f"ln(price) * {1 / math.log(tolerance.price_factor)}d",
-    )
-    # The hash skips nulls, so the flags keep a value from passing for that of the next column.
-    rooms = F.expr("struct(bhk is null, bhk, floor is null, floor, total_floors)")
-    flat = F.xxhash64("city", label("furnishing"), rooms)
-    unpinned = let(
-        plain_name("locality"), lambda name: F.when(name != "", F.xxhash64(flat, name, "area_sqft", "price"))
-    )
-    return raw.select(
-        "listing_id",
-        "source",
-        "price",
-        "ad_head",
-        F.when(F.expr(comparable), F.when(F.expr(IS_PINNED), flat).otherwise(unpinned)).alias("kind"),
-        *[F.expr(f"if({comparable} and {IS_PINNED}, {place}, null) as {axis}") for axis, place in zip(_AXES, places)],
-    )
+    placed = raw.withColumns(
+        {
+            "ad": F.coalesce("ad_head", "listing_id"),
+            "floor": finite("floor") + 0,
+            "furnishing": F.nullif(label("furnishing"), F.lit("")),
+            "name": plain_name("locality"),
+            "north": F.expr(f"if({comparable} and {IS_PINNED}, lat * {steps_per_degree}d, null)"),
+            "east": F.expr(f"if({comparable} and {IS_PINNED}, lng * {steps_per_degree}d, null)"),
+            "size": F.expr(f"if({comparable}, ln(area_sqft) / {math.log(tolerance.area_factor)}d, null)"),
+            "rent": F.expr(f"if({comparable}, ln(price) / {math.log(tolerance.price_factor)}d, null)"),
+        }
+    ).withColumn("quarter", F.expr("if(name != '' and size is not null, xxhash64(city, name), null)"))
+    traits = f"city, {_gaps()}, {', '.join(_TRAITS)}"
+    kind = f"""case
+        when north is not null then xxhash64({traits})
+        when quarter is not null then xxhash64({traits}, quarter, area_sqft, price)
+    end as kind"""
+    return placed.selectExpr("listing_id", "source", "price", "ad_head", "ad", "city", "quarter", *_TRAITS, *_AXES, kind)
+
+
+def _gaps() -> str:
+    """SQL for a number with one bit set for each missing trait."""
+    return " + ".join(f"if({name} is null, {1 << bit}, 0)" for bit, name in enumerate(_TRAITS))
+
+
+def _meeting_points(rows: DataFrame, partners: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each row once for every set of missing traits among the partners in its block, with a hash of the rest.
+
+    A row and a partner contradict each other in nothing exactly if they have the same ``stated`` hash when
+    each one's ``gaps`` are the other's ``partner_gaps``. That makes the comparison an equality join.
+    """
+    present = partners.groupBy(*block).agg(F.expr(f"collect_set({_gaps()}) as present"))
+    offered = lookup(rows, materialize(present, "gaps"), block, "inner")
+    both_state = [f"if(getbit(gaps | partner_gaps, {bit}) = 0, {name}, null)" for bit, name in enumerate(_TRAITS)]
+    paired = offered.selectExpr(*rows.columns, f"{_gaps()} as gaps", "explode(present) as partner_gaps")
+    return paired.withColumn("stated", F.expr(f"xxhash64({', '.join(both_state)})"))
+
+
+def _meet(one: DataFrame, two: DataFrame, block: Sequence[str]) -> DataFrame:
+    together = one.alias("one").join(two.alias("two"), [*block, "stated"])
+    return together.where("one.gaps = two.partner_gaps and two.gaps = one.partner_gaps")
 
 
 def _touching_cells(cells: DataFrame) -> DataFrame:
-    """Edges between cells whose members' ranges are within one tolerance on every axis.
+    """Edges between compatible cells whose members' ranges are within one tolerance on every axis.
 
-    A block has room for a fixed number of cells, however many sightings they stand for.
+    Cells that a partner's missing traits make indistinguishable, such as the floors of a tower, are no
+    match for it. So a block has room for a fixed number of cells, however many sightings they stand for.
     """
-    blocks = cells.where("min_north is not null")
+    block, blocks = ["city", *_AXES[:-1]], cells.where("min_north is not null")
     for axis in _AXES[:-1]:
         reached = f"sequence(floor((min_{axis} - 0.5d) / {_BLOCK}), floor((max_{axis} + 0.5d) / {_BLOCK}))"
         blocks = blocks.withColumn(axis, F.explode(F.expr(reached)))
+    ranges = [F.expr(f"min({end}_{axis}) as {end}_{axis}") for end, axis in _RANGES]
+    distinct = (
+        _meeting_points(blocks, blocks, block)
+        .groupBy(*block, "stated", "gaps", "partner_gaps", *_GRID)
+        .agg(F.expr("if(count(*) = 1, min(head), null) as head"), *ranges)
+    )
     close = " and ".join(
         f"one.min_{axis} - two.max_{axis} <= 1 and two.min_{axis} - one.max_{axis} <= 1" for axis in _AXES
     )
-    return (
-        blocks.alias("one")
-        .join(blocks.alias("two"), ["kind", *_AXES[:-1]])
-        .where(f"one.offer_head < two.offer_head and {close}")
-        .selectExpr("one.offer_head as a", "two.offer_head as b")
+    touching = _meet(distinct, distinct, block).where(f"one.head < two.head and {close}")
+    return touching.selectExpr("one.head as a", "two.head as b")
+
+
+def _pinless_links(clustered: DataFrame) -> DataFrame:
+    """At most one edge from each flat without a pin, so that it can never tie two pinned flats together."""
+    block, steps = ["quarter", "size_block", "rent_block"], [f"floor({axis} * {_FINE_STEPS})" for axis in _AXES[2:]]
+    located = clustered.where("quarter is not null").select("cluster_id", "quarter", *_TRAITS, "size", "rent")
+    unpinned = clustered.groupBy("cluster_id").agg(F.expr("count(north) as n_pins")).where("n_pins = 0")
+    seekers = lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi").distinct()
+    seekers, targets = materialize(seekers, "seekers"), located
+    for axis in _AXES[2:]:
+        own_block = F.floor(F.col(axis) / _CLEAR_LEAD)
+        seekers = seekers.withColumn(f"{axis}_block", F.explode(F.sequence(own_block - 1, own_block + 1)))
+        targets = targets.withColumn(f"{axis}_block", own_block)
+    # The first and last flat of a fine cell are enough to find a match, or to see that it is ambiguous.
+    flat = "struct(cluster_id, size, rent)"
+    sampled = (
+        _meeting_points(targets, seekers, block)
+        .groupBy(*block, "stated", "gaps", "partner_gaps", *map(F.expr, steps))
+        .agg(F.expr(f"array_distinct(array(min({flat}), max({flat}))) as flats"))
+        .selectExpr("*", "inline(flats)")
+    )
+    rivals = (
+        _meet(_meeting_points(seekers, targets, block), sampled, block)
+        .where("one.cluster_id != two.cluster_id")
+        .groupBy(F.expr("one.cluster_id as a"), F.expr("two.cluster_id as b"))
+        .agg(F.expr("min(greatest(abs(one.size - two.size), abs(one.rent - two.rent))) as distance"))
+    )
+    closest_first = "over (partition by a order by distance, b)"
+    ranked = rivals.selectExpr("*", f"row_number() {closest_first} as place", f"lead(distance) {closest_first} as next")
+    return ranked.where(f"place = 1 and distance <= 1 and coalesce(next > {_CLEAR_LEAD} * distance, true)").select("a", "b")
+
+
+def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Cut each group along the axes on which it is too wide, and by the traits in which it disagrees.
+
+    An ad stays whole, and goes where its first sighting with an area and a rent does.
+    """
+    values = (*_AXES, *_TRAITS)
+    firsts = clustered.groupBy("cluster_id", "ad").agg(
+        F.expr(f"min(struct(size is null, listing_id, {', '.join(values)})) as first")
     )
+    ads = materialize(firsts.select("cluster_id", "ad", *[f"first.{name}" for name in values]), "ads")
+    faults = {axis: f"max({axis}) - min({axis}) > {tolerance.max_spread}" for axis in _AXES}
+    faults |= {name: f"min({name}) != max({name})" for name in _TRAITS}
+    faulty = ads.groupBy("cluster_id").agg(*[F.expr(f"{test} as cut_{name}") for name, test in faults.items()])
+    faulty = materialize(faulty.where(" or ".join(f"cut_{name}" for name in values)), "faulty")
+    slices = [f"if(cut_{axis}, floor({axis}), null)" for axis in _AXES] + [f"if(cut_{n}, {n}, null)" for n in _TRAITS]
+    cut = lookup(ads, faulty, ["cluster_id"], "inner").selectExpr("ad", f"struct(cluster_id, {', '.join(slices)}) as part")
+    heads = materialize(cut.groupBy("part").agg(F.expr("min(ad) as head")), "parts")
+    moved = materialize(lookup(cut, heads, ["part"]).drop("part"), "moved")
+    return lookup(clustered, moved, ["ad"]).withColumn("cluster_id", F.coalesce("head", "cluster_id"))

@@ -33,12 +33,14 @@ _BASE_LETTERS = {letter: unicodedata.normalize("NFD", letter)[0] for letter in m
 _DESIGNATION = r"[0-9]+(?:[a-z]\b)?|\b(?:[a-z]|[ivx]+)\b"
 # In a shorter name one letter is more likely another name than a slip.
 _SHORTEST_MISSPELLING = 5
+_NAME = ("city", "name", "whole_name")
 
 
-def plain_name(text: Column | str) -> Column:
-    """A name without case, accents, punctuation, abbreviations or trailing directions."""
+def plain_name(text: Column | str, whole: bool = False) -> Column:
+    """A name without case, accents, punctuation or abbreviations, and unless ``whole`` without trailing directions."""
     name = F.translate(F.lower(text), "".join(_BASE_LETTERS) + "'’", "".join(_BASE_LETTERS.values()))
-    name = F.regexp_replace(name, rf"(?sU)(?<=\S)(?:\s*+,|\s*?\n|\s++(?:{'|'.join(LANDMARK_WORDS)})\b).*", "")
+    if not whole:
+        name = F.regexp_replace(name, rf"(?sU)(?<=\S)(?:\s*+,|\s*?\n|\s++(?:{'|'.join(LANDMARK_WORDS)})\b).*", "")
     name = F.trim(F.regexp_replace(F.replace(name, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}]++", " "))
     for short, word in ABBREVIATIONS.items():
         name = F.regexp_replace(name, rf"\b{short}\b", word)
@@ -52,27 +54,32 @@ def merge_spellings(raw: DataFrame, max_km: float = 3.0, rarity: float = 5.0) ->
 
     Names merge when their ``plain_name`` is equal (``rule`` "format"), or when a rare one is a
     single slip of the keyboard away from a commoner one (``rule`` "typo"). A slip never changes a
-    number or block letter, and the two names' listings must lie within ``max_km`` of each other. A
-    name counts as rare beside one with ``rarity`` times its listings, or if it has a single listing
-    and both are on the map. The commonest spelling of a merged group is its canonical one.
+    number or block letter. A name counts as rare beside one with ``rarity`` times its listings, or if
+    it has a single listing and both are on the map. After a slip, and wherever trailing words had to
+    be discarded, the two names' listings must lie within ``max_km`` of each other. The commonest
+    spelling of a merged group is its canonical one.
     """
     spellings = materialize(_spellings(raw), "spellings")
-    names = spellings.groupBy("city", "name").agg(
+    names = spellings.groupBy(*_NAME).agg(
         F.expr("min(first_id) as node"),
         F.expr("sum(n_listings) as n"),
         F.expr("try_divide(sum(lat_sum), sum(n_pins)) as lat"),
         F.expr("try_divide(sum(lng_sum), sum(n_pins)) as lng"),
     )
     names = materialize(names, "names")
-    groups = names.join(connected_components(_slips(names, max_km, rarity)), "node", "left")
-    groups = materialize(groups.selectExpr("city", "name", "coalesce(component, node) as merged"), "groups")
-    grouped = lookup(spellings, groups, ["city", "name"])
+    components = connected_components(_shortenings(names, max_km).union(_slips(names, max_km, rarity)))
+    groups = names.join(components, "node", "left").selectExpr(*_NAME, "coalesce(component, node) as merged")
+    grouped = lookup(spellings, materialize(groups, "groups"), _NAME)
     preference = "struct(-n_listings, -length(name), length(locality), locality)"
     leaders = grouped.groupBy("merged").agg(
-        F.expr(f"min_by(struct(locality, name), {preference}) as leader"),
+        F.expr(f"min_by(struct(locality, name, whole_name), {preference}) as leader"),
         F.expr("sum(n_listings) as canonical_n_listings"),
     )
-    rule = "case when locality = leader.locality then 'kept' when name = leader.name then 'format' else 'typo' end"
+    rule = """case
+        when locality = leader.locality then 'kept'
+        when name = leader.name or whole_name = leader.whole_name then 'format'
+        else 'typo'
+    end"""
     return lookup(grouped, materialize(leaders, "leaders"), ["merged"]).selectExpr(
         "city",
         "locality",
@@ -98,8 +105,26 @@ def _spellings(raw: DataFrame) -> DataFrame:
         F.expr(f"sum(if({IS_PINNED}, lat, null)) as lat_sum"),
         F.expr(f"sum(if({IS_PINNED}, lng, null)) as lng_sum"),
     )
-    name = F.coalesce(F.nullif(plain_name("locality"), F.lit("")), "locality")
-    return counted.where("locality is not null").withColumn("name", name)
+    short, whole = (F.coalesce(F.nullif(plain_name("locality", kept), F.lit("")), "locality") for kept in (False, True))
+    return counted.where("locality is not null").withColumns({"name": short, "whole_name": whole})
+
+
+def _shortenings(names: DataFrame, max_km: float) -> DataFrame:
+    """An edge from every name to the one it equals in whole, or once trailing words are discarded if they lie close.
+
+    Without a position, a name with trailing words joins only the bare name, never one with other such words.
+    """
+    forms = names.selectExpr(
+        "city",
+        "explode(array_distinct(array(name, whole_name))) as form",
+        "struct(name = whole_name as is_bare, n, whole_name, node, lat, lng) as own",
+    )
+    return (
+        forms.join(forms.groupBy("city", "form").agg(F.expr("max(own) as rival")), ["city", "form"])
+        .withColumn("km", haversine_km("own.lat", "own.lng", "rival.lat", "rival.lng"))
+        .where(f"own.whole_name = rival.whole_name or coalesce(km <= {max_km}, rival.is_bare)")
+        .selectExpr("own.node as a", "rival.node as b")
+    )
 
 
 def _slips(names: DataFrame, max_km: float, rarity: float) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from fairlease.jobs import cleaning
 from fairlease.operators import matching, spellings
 from fairlease.operators.cleaning import screen
 from fairlease.plans import duplicates
@@ -41,6 +42,34 @@ def test_planted_copies_on_other_portals_are_found(spark):
     assert len(planted) / len(found) > 0.98
 
 
+def test_copies_are_found_although_either_side_lacks_fields_or_the_pin(spark):
+    luck, rows, truth = random.Random(10), [], {}
+    for flat in range(900):
+        lat, lng = 10 + luck.uniform(0, 3_000) * METRE, 70 + luck.uniform(0, 3_000) * METRE
+        area, price = luck.uniform(400, 2_000), luck.uniform(20_000, 200_000)
+        traits = {"bhk": luck.randint(1, 4), "floor": float(luck.randrange(10)), "total_floors": luck.randint(10, 30)}
+        for source in luck.sample(["portal_a", "portal_b", "portal_c"], luck.randint(1, 3)):
+            pin = {"lat": lat + luck.uniform(-25, 25) * METRE, "lng": lng + luck.uniform(-25, 25) * METRE}
+            size = {"area_sqft": area * luck.uniform(0.985, 1.015), "price": round(price * luck.uniform(0.95, 1.05))}
+            gaps = {"total_floors": 0.6, "floor": 0.09, "bhk": 0.05, "lat": 0.05, "furnishing": 0.03}
+            blanks = {name: None for name, share in gaps.items() if luck.random() < share}
+            truth[len(rows)] = flat
+            rows.append(listing(len(rows), source=source, locality=f"Quarter {flat % 3}", **traits, **pin, **size) | blanks)
+    matched = matching.match_flats(frame(spark, "raw_listings", rows))
+    found, planted = pairs_within(dict(matched.select("listing_id", "flat_id").collect())), pairs_within(truth)
+    assert len(found & planted) / len(planted) >= 0.95
+    assert len(found & planted) / len(found) >= 0.98
+
+
+def test_a_price_ladder_is_not_one_flat_and_a_missing_floor_bridges_nothing(spark):
+    ladder = [listing(step, price=round(20_000 * 1.12**step)) for step in range(20)]
+    tower = [listing(30 + number, lat=11.0, floor=floor) for number, floor in enumerate([3.0, None, 4.0, 4.0])]
+    tower += [listing(40, lat=12.0, price=46_000), listing(41, lat=12.0, floor=None), listing(42, lat=12.0, floor=9.0)]
+    matched = matching.match_flats(frame(spark, "raw_listings", ladder + tower))
+    assert matched.where("highest_price > 1.15 * lowest_price").isEmpty()
+    assert column(matched, "flat_id")[20:] == [30, 31, 32, 32, 40, 41, 42]
+
+
 def test_no_pair_within_the_tolerance_is_missed_in_a_crowd(spark):
     luck = random.Random(9)
     rows = [
@@ -121,6 +150,10 @@ def test_spellings_merge_but_sister_localities_do_not(spark):
         "Cite Mill And Dock Rd.": (1, 10.0, "Cité Mill & Dock Road", "format"),
         "Sector 15": (30, 10.0, "Sector 15", "kept"),
         "Sector 16": (1, 10.0, "Sector 16", "kept"),
+        "Sector 5, Alpha Town": (2, 10.0, "Sector 5, Alpha Town", "kept"),
+        "Sector 5, Beta Town": (9, 10.4, "Sector 5, Beta Town", "kept"),
+        "Sector 5, Gamma Town": (1, None, "Sector 5, Gamma Town", "kept"),
+        "Sec 5 Beta Town": (1, None, "Sector 5, Beta Town", "format"),
         "Garden Block A": (30, 10.0, "Garden Block A", "kept"),
         "Garden Block B": (1, 10.0, "Garden Block B", "kept"),
         "Tovikel": (1, 10.0, "Tovikhel", "typo"),
@@ -140,9 +173,9 @@ def test_spellings_merge_but_sister_localities_do_not(spark):
     assert {row.canonical_n_listings for row in merged if row.canonical_locality == "Maranpur West"} == {49}
 
 
-def test_merging_spellings_leaves_fewer_single_listing_localities(spark, typical_dir):
+def test_merging_spellings_leaves_fewer_single_listing_localities(spark, typical_dir, tmp_path):
     listings = screen(read_input(spark, typical_dir, "raw_listings"))
-    respelt = spellings.with_merged_locality(listings, duplicates.merge_locality_spellings(spark, typical_dir))
+    respelt = cleaning.clean(spark, typical_dir, str(tmp_path), merge_spellings=True).listings
     before, after = (rows.groupBy("locality").count().where("count = 1").count() for rows in (listings, respelt))
     assert respelt.count() == listings.count()
     assert after < 0.85 * before
