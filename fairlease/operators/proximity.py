@@ -148,8 +148,8 @@ def _search_with_joins(points: DataFrame, stations: DataFrame) -> DataFrame:
         .selectExpr("_market", "'' as cell", "station_id", f"struct(lat, lng, {vector}) as station")
     )
     cell = F.lit("")
-    for steps in _GRID_STEPS:
-        parent, cell = cell, F.expr(f"concat_ws(' ', floor(x * {steps}), floor(y * {steps}), floor(z * {steps}))")
+    for steps in _GRID_STEPS[_first_level(pins, stations) :]:
+        parent, cell = cell, _grid_cell(steps)
         rivals = _hand_down(rivals, pins, parent, cell)
         if rivals.groupBy("_market", "cell").count().where(f"count > {_RIVALS_PER_CELL}").isEmpty():
             break
@@ -162,6 +162,18 @@ def _search_with_joins(points: DataFrame, stations: DataFrame) -> DataFrame:
     return materialize(nearest, "nearest")
 
 
+def _grid_cell(steps: int) -> Column:
+    return F.expr(f"concat_ws(' ', floor(x * {steps}), floor(y * {steps}), floor(z * {steps}))")
+
+
+def _first_level(pins: DataFrame, stations: DataFrame) -> int:
+    """The finest grid whose occupied cells can be offered all stations for no more than the final join costs."""
+    n_pins, *n_cells = pins.agg(F.count("*"), *[F.approx_count_distinct(_grid_cell(s), 0.2) for s in _GRID_STEPS]).first()
+    n_stations = stations.count()
+    affordable = [cells * n_stations <= _RIVALS_PER_CELL * (n_pins + n_stations) for cells in n_cells]
+    return max([level for level, cheap in enumerate(affordable) if cheap], default=0)
+
+
 def _hand_down(rivals: DataFrame, pins: DataFrame, parent: Column, cell: Column) -> DataFrame:
     """Each cell's share of its parent's stations: those that the one nearest its centre does not beat everywhere."""
     boxes = pins.groupBy("_market", parent.alias("parent"), cell.alias("cell")).agg(
