@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs import cleaning as cleaning_jobs
 from fairlease.jobs import warehouse
-from fairlease.operators import cleaning, profiling
+from fairlease.operators import cleaning, floors, profiling
 from fairlease.operators.localities import RATE, profile_localities
 from fairlease.schemas import LISTING
 from fairlease.sources.scratch import scratch_path
@@ -87,6 +87,11 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.source_coverage(read_input(spark, data_dir, "raw_listings"))
 
 
+def listing_floor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each clean flat lies low, mid or high in its building, with missing heights taken from its pin."""
+    return floors.floor_bands(read_input(spark, data_dir, "raw_listings"))
+
+
 def cleaned_folder(spark: SparkSession, data_dir: str) -> str:
     """Run the cleaning job into a scratch folder, for the jobs that start from its outputs."""
     clean_dir = scratch_path(spark, "clean")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.jobs import model as model_jobs
 from fairlease.jobs import reporting, workflows
-from fairlease.operators import decisions, regression, scoring, validation
+from fairlease.operators import comparables, decisions, regression, scoring, validation
 from fairlease.plans.cleaning import cleaned_folder
 from fairlease.plans.model import kpi_table, training_set
 from fairlease.sources.scratch import scratch_path
+from fairlease.sources.tables import read_input
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,11 @@ def triage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.triage_table(_judged(spark, data_dir))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flat that must be priced by hand, its five nearest comparable flats and the rent they suggest."""
+    return comparables.comparables_for_manual_pricing(read_input(spark, data_dir, "raw_listings"))
+
+
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model breaks: its error by flat size and by how many listings the locality has."""
     return decisions.error_by_segment(_judged(spark, data_dir))

@@ -2,6 +2,8 @@
 
 import pytest
 
+from fairlease.operators.comparables import ComparableRules, comparables_for_manual_pricing
+from fairlease.operators.components import FINISH_EDGES_SETTING
 from fairlease.plans import (
     cleaning,
     cleaning_sql,
@@ -15,7 +17,10 @@ from fairlease.plans import (
     market_sql,
     model,
     model_sql,
+    pricing,
+    pricing_sql,
 )
+from fairlease.sources.tables import read_input
 from tests.support import NOTHING_IS_SMALL, assert_matches_sql
 
 SQL = {
@@ -60,6 +65,8 @@ SQL = {
     market.correlation_matrix: market_sql.CORRELATION_MATRIX_SQL,
     model.model_features: model_sql.MODEL_FEATURES_SQL,
     model.encode_features: model_sql.DESIGN_MATRIX_SQL,
+    cleaning.listing_floor_bands: cleaning_sql.FLOOR_BANDS_SQL,
+    pricing.comparable_listings: pricing_sql.COMPARABLES_SQL,
 }
 WITH_A_PATH_FOR_LARGE_DATA = [
     cleaning.city_locality_tiers,
@@ -82,3 +89,9 @@ def test_query_equals_its_sql(spark, data_dir, query):
 def test_path_for_large_data_equals_the_sql(spark, awkward_dir, settings, query):
     settings(NOTHING_IS_SMALL)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+
+
+def test_comparables_are_found_across_many_small_tiles(spark, sample_dir, settings):
+    settings(NOTHING_IS_SMALL | {FINISH_EDGES_SETTING: 10_000})
+    found = comparables_for_manual_pricing(read_input(spark, sample_dir, "raw_listings"), ComparableRules(tile_size=2))
+    assert_matches_sql(found, sample_dir, pricing_sql.COMPARABLES_SQL)
