@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from fairlease.functions.binding import let
 from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import text_bytes
-from fairlease.llm.shingles import copy_family
+from fairlease.llm.families import one_per_family
+from fairlease.sources.scratch import scratch_scope
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
 # Common words are pooled by rank (1, 2, 3-4, 5-8 and so on), because a document holds too few of each
@@ -81,26 +82,12 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
     vocabularies = _common_words(docs, _frequent_languages(docs, rules))
     if not vocabularies:
         return {}
-    languages = list(vocabularies)
-    profiled = docs.where(F.col("lang").isin(languages)).select(
-        "lang", from_text(copy_family, pa.int64()).alias("family"), _profile(vocabularies.values()).alias("profile")
-    )
-    profile = F.col("profile")
-    own_bins = F.element_at(profile.word_bins, F.array_position(F.lit(languages), F.col("lang")).cast("int"))
-    voters = (
-        profiled.where(~_fails_base_rules(profile, rules) & (_total(own_bins) >= max(rules.min_histogram_words, 1)))
-        .groupBy("lang", "family")
-        .agg(F.min(F.concat(_shares(profile.classes), _shares(own_bins))).alias("shares"))
-    )
-    # Rounding bounds the distinct values that an exact median has to hold.
-    medians = [
-        F.median(F.round(F.col("shares")[number], 4)) for number in range(len(CHARACTER_CLASSES) + WORD_BINS)
-    ]
-    typical = voters.groupBy("lang").agg(F.array(*medians).alias("shares"), F.count("*").alias("n"))
+    with scratch_scope(docs.sparkSession):
+        typical = _typical_shares(docs, vocabularies, rules).where(F.col("n") >= rules.min_reference_documents).collect()
     split = len(CHARACTER_CLASSES)
     return {
         row.lang: LanguageReference(vocabularies[row.lang], row.shares[:split], row.shares[split:])
-        for row in sorted(typical.where(F.col("n") >= rules.min_reference_documents).collect())
+        for row in sorted(typical)
         if any(row.shares[:split]) and any(row.shares[split:])
     }
 
@@ -228,6 +215,20 @@ def _common_words(docs: DataFrame, languages: list[str]) -> dict[str, list[bytes
     return vocabularies
 
 
+def _typical_shares(docs: DataFrame, vocabularies: Mapping[str, Sequence[bytes]], rules: QualityRules) -> DataFrame:
+    """Per language, the median ``shares`` of both histograms over the ``n`` documents that pass the base rules."""
+    languages, profile = list(vocabularies), F.col("profile")
+    profiled = one_per_family(
+        docs.where(F.col("lang").isin(languages)), F.col("lang"), _profile(list(vocabularies.values())).alias("profile")
+    )
+    own_bins = F.element_at(profile.word_bins, F.array_position(F.lit(languages), F.col("lang")).cast("int"))
+    usable = profiled.where(~_fails_base_rules(profile, rules) & (_total(own_bins) >= max(rules.min_histogram_words, 1)))
+    shares = usable.select("lang", F.concat(_shares(profile.classes), _shares(own_bins)).alias("shares"))
+    # Rounding bounds the distinct values that an exact median has to hold.
+    medians = [F.median(F.round(F.col("shares")[number], 4)) for number in range(len(CHARACTER_CLASSES) + WORD_BINS)]
+    return shares.groupBy("lang").agg(F.array(*medians).alias("shares"), F.count("*").alias("n"))
+
+
 def _profile(vocabularies: Sequence[Sequence[bytes]]) -> Column:
     """The base counts, the histogram ``classes``, and in ``word_bins`` a histogram for each vocabulary."""
     numbers = {word: number for number, word in enumerate(sorted(set().union(*vocabularies)), 1)}

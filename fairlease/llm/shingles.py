@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-_FAMILY_WORDS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A value held by more sets than this is counted faster by a matrix product than pair by pair.
 _FEW_HOLDERS = 8
@@ -22,17 +21,12 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = max(min(width, len(words)), 1)
     count = len(words) - width + 1
-    shingles = np.zeros(count, np.uint64)
-    for offset in range(width):
-        shingles = (shingles + hashes[offset : offset + count]) * _MULTIPLIER
+    shingles = hashes[:count] * _MULTIPLIER
+    for offset in range(1, width):
+        shingles += hashes[offset : offset + count]
+        shingles *= _MULTIPLIER
     shingles.sort()
-    return shingles[np.diff(shingles, prepend=~shingles[:1]) != 0]
-
-
-def copy_family(text: bytes) -> int:
-    """A bigint that copies share, and near copies nearly always, so that a statistic can count them once."""
-    shingles = shingle_set(text, _FAMILY_WORDS)
-    return int(shingles.view(np.int64)[0]) if len(shingles) else 0
+    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
 def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -1,11 +1,11 @@
 """Scoring toxicity by weak supervision.
 
 1. Hand labels, if there are any, show which words and stems are toxic in this corpus. These become
-   voters beside the seed lexicons and patterns (``voters``).
+   voters beside the seed lexicons and patterns, from which harmless words are struck (``voters``).
 2. All documents are voted on, and a generative model learns the voters' accuracies and correlations
    from the counts of vote patterns (``label_model``).
-3. Its posterior labels a sample of documents, and a logistic regression over terms is trained on those
-   soft labels. It also picks up terms that no voter knows but that occur beside those they do.
+3. Its posterior, which is the hand label where there is one, labels a sample of documents. A logistic
+   regression on those soft labels also picks up terms that only occur beside those the voters know.
 
 A score depends on the text alone. A null or empty text gets the score of one without any known term. Null
 labels and labels without a document are ignored, and conflicting labels are averaged. Copies and repeated
@@ -25,15 +25,17 @@ from pyspark.sql import functions as F
 
 from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import training_sample
+from fairlease.llm.families import one_per_family
 from fairlease.llm.label_model import LabelModel, fit_label_model
-from fairlease.llm.shingles import copy_family
-from fairlease.llm.voters import SEED_VOTERS, Voter, terms_of, voter_panel
+from fairlease.llm.voters import SEED_VOTERS, SIZE_CLASSES, Voter, terms_of, voter_panel
 from fairlease.sources.scratch import materialize, scratch_scope
 
 # The table of vote patterns, which is collected, has at most two to the power of this many rows per label.
 _MOST_VOTERS = 20
 # A soft label is never quite certain, which keeps the regression's weights finite.
 _DOUBT = 1e-3
+# Terms in fewer documents than this cannot stand out from chance, so they do not count as tested.
+_MIN_TESTABLE = 5
 
 
 @dataclass(frozen=True)
@@ -67,19 +69,23 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, seeds: Collection[Voter] = SEED_VOTERS, training: Training = Training()
 ) -> ToxicityModel:
     """Train on the documents and on ``labels``, rows of ``doc_id`` and ``toxic`` (0 or 1), which may be empty."""
-    if len(voter_panel([], seeds)) > _MOST_VOTERS:
+    if len(voter_panel(seeds)) > _MOST_VOTERS:
         raise ValueError(f"A panel has at most {_MOST_VOTERS} voters; merge the lexicons of related ones.")
     with scratch_scope(docs.sparkSession):
-        labelled = docs.select("doc_id", "text").join(F.broadcast(_label_sample(labels, training)), "doc_id", "left")
-        mined = _telling_terms(_examples(labelled.where("toxic is not null"), F.col("toxic")), training)
-        voters = voter_panel(mined, seeds)
-        label_model = _fit_to_votes(labelled, voters)
-
-        sample = training_sample(docs.select("text"), training.weakly_labelled_documents, "text")
+        known = F.broadcast(_label_sample(labels, training))
+        texts = docs.select("doc_id", "text")
+        by_hand = _term_evidence(_examples(texts.join(known, "doc_id"), F.col("toxic")), training)
+        seeded = by_hand.where(F.col("term").isin(sorted(_lexicons(seeds))))
+        harmless = [row.term for row in seeded.where("n > 1 and not raises_odds").collect()]
+        voters = voter_panel(seeds, _telling_terms(by_hand, training), harmless)
+        label_model = _fit_to_votes(texts.join(known, "doc_id", "left"), voters)
+
+        sample = training_sample(texts, training.weakly_labelled_documents, "text").join(known, "doc_id", "left")
         posterior = from_text(lambda text: label_model.posterior(np.array([_votes(text, voters)]))[0], pa.float64())
-        examples = _examples(sample, posterior)
-        vocabulary = set(_telling_terms(examples, training)).union(*[voter.lexicon for voter in voters])
-        return ToxicityModel(*_fit_classifier(examples, sorted(vocabulary), training), voters, label_model)
+        examples = _examples(sample, F.coalesce("toxic", posterior))
+        telling = _telling_terms(_term_evidence(examples, training), training)
+        vocabulary = sorted(SIZE_CLASSES.union(telling, _lexicons(voters)))
+        return ToxicityModel(*_fit_classifier(examples, vocabulary, training), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,30 +122,40 @@ def _label_sample(labels: DataFrame, training: Training) -> DataFrame:
     return materialize(agreed.orderBy(F.xxhash64("doc_id")).limit(size), "labels")
 
 
+def _lexicons(voters: Collection[Voter]) -> set[str]:
+    return set().union(*[voter.lexicon for voter in voters])
+
+
 def _examples(docs: DataFrame, toxic: Column) -> DataFrame:
     """``terms`` and ``toxic`` for one document of each family of copies, lest all words of a copied text look toxic."""
     listed = from_text(lambda text: " ".join(sorted(_terms(text))), pa.string())
-    described = docs.select(from_text(copy_family, pa.int64()).alias("family"), listed.alias("terms"), toxic.alias("y"))
-    chosen = described.groupBy("family").agg(F.min(F.struct("terms", "y")).alias("one")).select("one.*")
-    return materialize(chosen, "examples").select(F.split("terms", " ").alias("terms"), F.col("y").alias("toxic"))
+    chosen = materialize(one_per_family(docs, listed.alias("terms"), toxic.alias("toxic")), "examples")
+    return chosen.withColumn("terms", F.split("terms", " "))
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> list[str]:
-    occurrences = examples.select(F.explode("terms").alias("term"), "toxic").where("term != ''")
+def _term_evidence(examples: DataFrame, training: Training) -> DataFrame:
+    """Per ``term``: its ``n`` documents, whether it ``raises_odds`` enough, and the ``margin`` of that over chance."""
+    occurrences = examples.select(F.explode("terms").alias("term"), "toxic").where(~F.col("term").isin(*SIZE_CLASSES))
     counted = occurrences.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    counted = materialize(counted, "terms")
-    n_terms, usual = counted.agg(F.count("*"), F.sum("n_toxic") / F.sum("n")).first()
-    if not n_terms or not 0 < usual < 1:
-        return []
+    counted = materialize(counted.where("n > 1"), "terms")
+    n_tested, usual = counted.agg(F.count_if(F.col("n") >= _MIN_TESTABLE), F.sum("n_toxic") / F.sum("n")).first()
+    usual = min(max(usual or 0, _DOUBT), 1 - _DOUBT)
 
     def surprise(found: Column, share: float) -> Column:
         return F.when(found > 0, found * F.log(found / (F.col("n") * share))).otherwise(0)
 
     n_toxic, n_clean = F.col("n_toxic"), F.col("n") - F.col("n_toxic")
-    evidence = surprise(n_toxic, usual) + surprise(n_clean, 1 - usual)
-    raises_odds = n_toxic * (1 - usual) >= training.min_odds_ratio * n_clean * usual
-    telling = counted.where(raises_odds & (evidence >= math.log(n_terms)))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(training.max_terms).collect()]
+    return counted.select(
+        "term",
+        "n",
+        (n_toxic * (1 - usual) >= training.min_odds_ratio * n_clean * usual).alias("raises_odds"),
+        (surprise(n_toxic, usual) + surprise(n_clean, 1 - usual) - math.log(n_tested + 1)).alias("margin"),
+    )
+
+
+def _telling_terms(evidence: DataFrame, training: Training) -> list[str]:
+    telling = evidence.where("raises_odds and margin > 0").orderBy(F.desc("margin"), "term")
+    return [row.term for row in telling.limit(training.max_terms).collect()]
 
 
 def _fit_to_votes(labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -158,7 +174,7 @@ def _fit_to_votes(labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 def _fit_classifier(examples: DataFrame, vocabulary: list[str], training: Training) -> tuple[float, dict[str, float]]:
     """The intercept and the weights. A soft label enters as a toxic and a clean row that share the document's weight."""
     n_examples = examples.count()
-    if not n_examples or not vocabulary:
+    if not n_examples:
         return math.log(_DOUBT), {}
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
     soft = _DOUBT + (1 - 2 * _DOUBT) * F.col("toxic")

@@ -2,11 +2,14 @@
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+SIZE_CLASSES = frozenset(f"#{bits}" for bits in range(32))
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5)
 _STEM_MARK = "*"
 _LEXICON_SHARDS = 4
 
@@ -15,7 +18,7 @@ _LEXICON_SHARDS = 4
 class Voter:
     """Votes toxic, or clean, when it fires, and abstains otherwise.
 
-    It fires on a text that holds ``at_least`` and ``at_most`` different terms of its ``lexicon``, and in
+    It fires on a text that holds ``at_least`` so many different terms of its ``lexicon``, and in
     which its ``pattern``, if it has one, is found. A pattern's lexicon saves searching most texts.
     """
 
@@ -23,19 +26,25 @@ class Voter:
     lexicon: frozenset[str] = frozenset()
     pattern: str | None = None
     at_least: int = 1
-    at_most: float = float("inf")
     says_toxic: bool = True
 
     def fires(self, text: str, terms: set[str]) -> bool:
         """Whether it votes on a text with these ``terms_of``."""
-        in_range = self.at_least <= len(terms & self.lexicon) <= self.at_most
-        return in_range and (self.pattern is None or re.search(self.pattern, text) is not None)
+        has_terms = len(terms & self.lexicon) >= self.at_least
+        return has_terms and (self.pattern is None or re.search(self.pattern, text) is not None)
 
 
 def terms_of(text: str) -> set[str]:
-    """A text's lower-cased words, and the stems of the longer ones, such as ``idio*``, which cover inflections."""
+    """A text's lower-cased words, their stems and its size class.
+
+    Stems, such as ``idio*``, cover inflections and compounds; ``idio**`` says that several words have the
+    stem. The size class, such as ``#7`` for 64 to 127 different words, lets a classifier learn that one
+    doubtful word says less in a long text.
+    """
     words = set(_WORD.findall(text.lower()))
-    return words | {word[:_STEM_LETTERS] + _STEM_MARK for word in words if len(word) > _STEM_LETTERS}
+    stems = Counter([word[:size] + _STEM_MARK for size in _STEM_LETTERS for word in words if len(word) >= size])
+    frequent = [stem + _STEM_MARK for stem, count in stems.items() if count > 1]
+    return words.union(stems, frequent, [f"#{len(words).bit_length()}"])
 
 
 def _lexicon(words: str) -> frozenset[str]:
@@ -67,11 +76,12 @@ SEED_VOTERS = (
 )
 
 
-def voter_panel(mined: Collection[str], seeds: Collection[Voter] = SEED_VOTERS) -> list[Voter]:
-    """The seed voters, voters for terms that labels have shown to be toxic, and one for the lack of any such term.
+def voter_panel(seeds: Collection[Voter], mined: Collection[str] = (), harmless: Collection[str] = ()) -> list[Voter]:
+    """The seed voters without the terms that labels show to be ``harmless``, and voters for those shown to be toxic.
 
-    The mined words are dealt to several voters, so that their agreement can count as evidence.
+    The ``mined`` words are dealt to several voters, so that their agreement can count as evidence.
     """
+    seeds = [replace(seed, lexicon=seed.lexicon.difference(harmless)) if seed.says_toxic else seed for seed in seeds]
     stems = frozenset(term for term in mined if term.endswith(_STEM_MARK))
     words = frozenset(mined) - stems
     abusive = words.union(*[seed.lexicon for seed in seeds if seed.says_toxic and seed.pattern is None])
@@ -84,5 +94,4 @@ def voter_panel(mined: Collection[str], seeds: Collection[Voter] = SEED_VOTERS)
         *[Voter(f"mined_words_{number}", shard) for number, shard in enumerate(shards, 1)],
         Voter("mined_stems", stems),
         Voter("repeated_abuse", abusive, at_least=2),
-        Voter("no_abuse", abusive | stems, at_least=0, at_most=0, says_toxic=False),
     ]
