@@ -99,9 +99,6 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list(placed)).alias("turns"))
     )
     trained = F.filter("turns", lambda turn: turn.trained)
-    return parts.select(
-        "conv_id",
-        "part",
-        F.array_join("turns.written", "").alias("formatted"),
-        F.transform(trained, lambda turn: F.struct(turn.start.alias("start"), turn.end.alias("end"))).alias("loss_mask"),
-    )
+    mask = F.transform(trained, lambda turn: F.struct(turn.start.alias("start"), turn.end.alias("end")))
+    formatted = F.array_join("turns.written", "")
+    return parts.select("conv_id", "part", formatted.alias("formatted"), mask.alias("loss_mask"))

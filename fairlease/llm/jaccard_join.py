@@ -135,8 +135,9 @@ class _Join:
             links = materialize(salted_join(links, names, [end], "inner"), "links")
         leaders = self._nodes.select("digest", F.col("doc").alias("leader"))
         copies = salted_join(self._profiles.select("doc", "digest"), leaders, ["digest"], "inner")
+        ids = F.array_sort(F.array("a_id", "b_id"))
         return (
-            links.select(F.least("a_id", "b_id"), F.expr("if(a_id < b_id, b_id, if(b_id <= a_id, a_id, null))"), "jaccard")
+            links.select(ids[0], ids[1], "jaccard")
             .union(copies.where("doc != leader").select("leader.doc_id", "doc.doc_id", F.lit(1.0)))
             .toDF("doc_id", "other_id", "jaccard")
         )

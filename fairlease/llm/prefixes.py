@@ -76,8 +76,9 @@ def shingle_rarity(docs: DataFrame, shingle_words: int, n_counters: int) -> np.n
         for batch in batches:
             for text in batch[0]:
                 counts[shingle_set(text.as_py(), shingle_words) % np.uint64(n_counters)] += 1
-        stretches = {first: counts[first : first + _COUNTERS_PER_ROW] for first in range(0, n_counters, _COUNTERS_PER_ROW)}
-        yield as_rows({first: stretch for first, stretch in stretches.items() if stretch.any()})
+        firsts = range(0, n_counters, _COUNTERS_PER_ROW)
+        stretches = zip(firsts, np.split(counts, firsts[1:]))
+        yield as_rows({first: stretch for first, stretch in stretches if stretch.any()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}

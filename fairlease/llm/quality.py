@@ -83,12 +83,12 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
     if not vocabularies:
         return {}
     with scratch_scope(docs.sparkSession):
-        typical = _typical_shares(docs, vocabularies, rules).where(F.col("n") >= rules.min_reference_documents).collect()
+        typical = _typical_shares(docs, vocabularies, rules).collect()
     split = len(CHARACTER_CLASSES)
     return {
         row.lang: LanguageReference(vocabularies[row.lang], row.shares[:split], row.shares[split:])
         for row in sorted(typical)
-        if any(row.shares[:split]) and any(row.shares[split:])
+        if row.n >= rules.min_reference_documents and any(row.shares[:split]) and any(row.shares[split:])
     }
 
 
@@ -222,7 +222,8 @@ def _typical_shares(docs: DataFrame, vocabularies: Mapping[str, Sequence[bytes]]
         docs.where(F.col("lang").isin(languages)), F.col("lang"), _profile(list(vocabularies.values())).alias("profile")
     )
     own_bins = F.element_at(profile.word_bins, F.array_position(F.lit(languages), F.col("lang")).cast("int"))
-    usable = profiled.where(~_fails_base_rules(profile, rules) & (_total(own_bins) >= max(rules.min_histogram_words, 1)))
+    wordy_enough = _total(own_bins) >= max(rules.min_histogram_words, 1)
+    usable = profiled.where(~_fails_base_rules(profile, rules) & wordy_enough)
     shares = usable.select("lang", F.concat(_shares(profile.classes), _shares(own_bins)).alias("shares"))
     # Rounding bounds the distinct values that an exact median has to hold.
     medians = [F.median(F.round(F.col("shares")[number], 4)) for number in range(len(CHARACTER_CLASSES) + WORD_BINS)]

@@ -93,13 +93,13 @@ def _repeats(docs: DataFrame, rules: RepeatRules) -> DataFrame:
         anchor = partial(_anchor_batches, rules.min_bytes, rules.anchor_bytes(len(found)))
         columns = "offset int, start int, anchor int, end int, key bigint"
         anchored = materialize(pieces.mapInArrow(anchor, _after_doc(pieces, columns)), "anchors")
-        sorted_parts = (
+        parts = (
             _shared_contexts(pieces, anchored.where("key is not null"), rules)
             .repartition("key", "part")
             .sortWithinPartitions("key", "part")
-            .mapInArrow(partial(_match_batches, rules.min_bytes), _after_doc(pieces, "start int, end int, bytes binary"))
         )
-        outcome = materialize(sorted_parts, "matches")
+        match, columns = partial(_match_batches, rules.min_bytes), "start int, end int, bytes binary"
+        outcome = materialize(parts.mapInArrow(match, _after_doc(pieces, columns)), "matches")
         periodic, matched = anchored.where("key is null"), outcome.where("bytes is null")
         found.append(periodic.select("doc", "start", "end").union(matched.select("doc", "start", "end")))
         pieces = outcome.where("bytes is not null").select("doc", F.col("start").alias("offset"), "bytes")

@@ -172,7 +172,7 @@ def _fit_to_votes(labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: list[str], training: Training) -> tuple[float, dict[str, float]]:
-    """The intercept and the weights. A soft label enters as a toxic and a clean row that share the document's weight."""
+    """The intercept and the weights. A soft label enters as a toxic and a clean row that share a weight of one."""
     n_examples = examples.count()
     if not n_examples:
         return math.log(_DOUBT), {}

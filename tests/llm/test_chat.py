@@ -118,7 +118,7 @@ def test_no_conversations(spark):
     assert chat_digests(table(spark, TURNS, [])).count() == 0
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<b>", "[c]"), ("<a", "<ab", "<c"), ("##a", "#b", "#c"), ("<", "<b", "<c")])
+@pytest.mark.parametrize("markers", [("<a>", "<b>", "[c]"), ("<a", "<ab", "<c"), ("##", "#b", "#c"), ("<", "<b", "<c")])
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError, match="Markers"):
         ChatTemplate(*markers)
