@@ -63,7 +63,8 @@ def parking_kind(text: Column) -> Column:
 
     def best(without_street: Column) -> Column:
         own = F.when(_says(without_street, _COVERED_PARKING), "covered").otherwise("unspecified")
-        return F.when(offers(without_street, PARKING), own).when(offers(text, _STREET_PARKING), "street").otherwise("none")
+        elsewhere = F.when(offers(text, _STREET_PARKING), "street").otherwise("none")
+        return F.when(offers(without_street, PARKING), own).otherwise(elsewhere)
 
     return F.when(_says(text, PARKING), let(F.regexp_replace(text, rf"(?iU)\b(?:{_STREET_PARKING})\b", "street"), best))
 

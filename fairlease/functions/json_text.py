@@ -65,13 +65,20 @@ def quoted(text: Column) -> Column:
 def members_except(marked: Column, *keys: str) -> Column:
     """The other members of an object as JSON text, each followed by a comma, ready for new ones to be added."""
     kept = F.filter(entries(marked), lambda one: ~one.key.isin(*keys))
-    return F.array_join(F.transform(kept, lambda one: F.format_string("%s:%s,", quoted(one.key), as_json(one.value))), "")
+    written = F.transform(kept, lambda one: F.format_string("%s:%s,", quoted(one.key), as_json(one.value)))
+    return F.array_join(written, "")
 
 
 def type_name(marked: Column) -> Column:
     """string, number, boolean, array, object or null."""
-    named = F.when(marked.isNull(), "null").when(marked.isin("true", "false"), "boolean").when(is_text(marked), "string")
-    return named.when(is_array(marked), "array").when(is_object(marked), "object").otherwise("number")
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(is_text(marked), "string")
+        .when(is_array(marked), "array")
+        .when(is_object(marked), "object")
+        .otherwise("number")
+    )
 
 
 def has_key(marked: Column, key: str) -> Column:

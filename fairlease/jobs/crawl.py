@@ -48,7 +48,9 @@ def extract(spark: SparkSession, input_dir: str, output_dir: str, city_slug: str
     """
     pages, cities = read_checked_inputs(spark, input_dir, "listing_pages", "cities")
     listings = extraction.extract_listings(spread(pages), cities)
-    listings = materialize(listings if city_slug is None else listings.where(listings.city_slug == city_slug), "extracted")
+    if city_slug is not None:
+        listings = listings.where(F.col("city_slug") == city_slug)
+    listings = materialize(listings, "extracted")
     write_csv_partitions(listings.drop("page_id"), f"{output_dir}/raw_listings", "city_slug", city_slug)
     prices = listings.groupBy("city_slug").agg(F.expr("count(*) as n_listings"), *profiling.price_figures())
     return Extraction(listings, prices.orderBy("city_slug"), profiling.bedroom_mix(listings, "city_slug"))

@@ -50,7 +50,8 @@ def comparables_for_manual_pricing(
     pinned = listings.dropna(subset=["lat", "lng"]).join(same_flat_clusters(raw).drop("cluster_size"), "listing_id")
     pinned = materialize(pinned.drop("locality"), "pinned")
     alone = listings.groupBy("locality").agg(F.expr("min(listing_id) as listing_id"), F.expr("count(locality) as n"))
-    subjects = pinned.join(alone.where("n = 1"), "listing_id", "left").where(f"bhk >= {policy.manual_bedrooms} or n = 1")
+    is_manual = f"bhk >= {policy.manual_bedrooms} or n = 1"
+    subjects = pinned.join(alone.where("n = 1"), "listing_id", "left").where(is_manual)
     subjects = materialize(subjects.select("listing_id", "cluster_id", *_SPOT), "subjects")
     offers = pinned.groupBy("cluster_id").agg(F.min(F.struct(*pinned.columns)).alias("first")).select("first.*")
 
@@ -120,9 +121,7 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coun
 def _tiled(places: DataFrame, tile_size: int) -> DataFrame:
     """Add a unique ``spot`` number along a Z-order curve, its ``tile``, and the unit vector of the place."""
     # Reading a number's binary digits in base 4 puts a zero between each two.
-    north, east = (
-        f"bigint(conv(bin(bigint(pmod({axis}, 360) * 65536)), 4, 10))" for axis in ("lat", "lng")
-    )
+    north, east = (f"bigint(conv(bin(bigint(pmod({axis}, 360) * 65536)), 4, 10))" for axis in ("lat", "lng"))
     numbered = with_row_number(places, [*_MARKET, F.expr(f"2 * {north} + {east}"), *_SPOT[2:], "listing_id"], "spot")
     vector = [f"{value} as {axis}" for axis, value in unit_vector("lat", "lng").items()]
     return materialize(numbered.selectExpr("*", f"spot div {tile_size} as tile", *vector), "tiled")
@@ -134,7 +133,7 @@ def _boxes(places: DataFrame) -> DataFrame:
 
 
 def _routes(homes: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each ``tile`` with subjects, the tiles of its market to be ``visited``, numbered by ``stop``, nearest first."""
+    """For each ``tile`` with subjects, the tiles of its market to be ``visited``; ``stop`` 1 is the nearest."""
     targets = materialize(targets.withColumnRenamed("tile", "visited"), "boxes")
     pairs = lookup(homes.withColumnRenamed("box", "home"), targets, _MARKET, "inner")
     nearest_first = Window.partitionBy(*_MARKET, "tile").orderBy("gap", F.expr("abs(visited - tile)"), "visited")
@@ -143,7 +142,7 @@ def _routes(homes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _gap_km(one: str, other: str) -> Column:
-    """A distance that no two places in two boxes are nearer than. The boxes are patterns for the names of their ends."""
+    """A lower bound on the distance between two boxes, given as patterns for the names of their ends."""
 
     def beyond(low: str, high: str, axis: str) -> str:
         return f"{low.format(end='min', axis=axis)} - {high.format(end='max', axis=axis)}"

@@ -87,8 +87,8 @@ def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Dat
     headed = lookup(rows, cells.selectExpr(*_CELL, "head as offer_head"), _CELL)
     clustered = materialize(_with_cluster(headed.drop(*_CELL), _touching_cells(cells)), "clustered")
     joined = connected_components(_pinless_links(clustered)).withColumnRenamed("node", "cluster_id")
-    clustered = lookup(clustered, joined, ["cluster_id"]).withColumn("cluster_id", F.coalesce("component", "cluster_id"))
-    clustered = _without_drift(materialize(clustered.drop("component"), "clustered"), tolerance)
+    merged = lookup(clustered, joined, ["cluster_id"]).withColumn("cluster_id", F.coalesce("component", "cluster_id"))
+    clustered = _without_drift(materialize(merged.drop("component"), "clustered"), tolerance)
 
     flats = clustered.groupBy("cluster_id").agg(
         F.expr("count(*) as n_sightings"),
@@ -143,7 +143,8 @@ def _grid_rows(raw: DataFrame, tolerance: Tolerance) -> DataFrame:
         when north is not null then xxhash64({traits})
         when quarter is not null then xxhash64({traits}, quarter, area_sqft, price)
     end as kind"""
-    return placed.selectExpr("listing_id", "source", "price", "ad_head", "ad", "city", "quarter", *_TRAITS, *_AXES, kind)
+    facts = ("listing_id", "source", "price", "ad_head", "ad", "city", "quarter")
+    return placed.selectExpr(*facts, *_TRAITS, *_AXES, kind)
 
 
 def _gaps() -> str:
@@ -219,7 +220,8 @@ def _pinless_links(clustered: DataFrame) -> DataFrame:
     )
     closest_first = "over (partition by a order by distance, b)"
     ranked = rivals.selectExpr("*", f"row_number() {closest_first} as place", f"lead(distance) {closest_first} as next")
-    return ranked.where(f"place = 1 and distance <= 1 and coalesce(next > {_CLEAR_LEAD} * distance, true)").select("a", "b")
+    leads_clearly = f"coalesce(next > {_CLEAR_LEAD} * distance, true)"
+    return ranked.where(f"place = 1 and distance <= 1 and {leads_clearly}").select("a", "b")
 
 
 def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:

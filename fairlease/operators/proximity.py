@@ -168,7 +168,8 @@ def _grid_cell(steps: int) -> Column:
 
 def _first_level(pins: DataFrame, stations: DataFrame) -> int:
     """The finest grid whose occupied cells can be offered all stations for no more than the final join costs."""
-    n_pins, *n_cells = pins.agg(F.count("*"), *[F.approx_count_distinct(_grid_cell(s), 0.2) for s in _GRID_STEPS]).first()
+    occupied = [F.approx_count_distinct(_grid_cell(steps), 0.2) for steps in _GRID_STEPS]
+    n_pins, *n_cells = pins.agg(F.count("*"), *occupied).first()
     n_stations = stations.count()
     affordable = [cells * n_stations <= _RIVALS_PER_CELL * (n_pins + n_stations) for cells in n_cells]
     return max([level for level, cheap in enumerate(affordable) if cheap], default=0)

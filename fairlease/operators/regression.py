@@ -89,7 +89,7 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Models:
-    """A few models by small whole numbers, and the stored table of their ``effect`` per ``model`` and ``furnishing``."""
+    """A few models by small whole numbers, and the table of their ``effect`` per ``model`` and ``furnishing``."""
 
     fits: Mapping[int, LinearModel]
     effects: DataFrame
@@ -171,10 +171,11 @@ def with_score(features: DataFrame, models: Models, key: str = "0") -> DataFrame
     """Add ``predicted_log`` by the model that each row's small whole ``key`` names; null if there is none."""
     numbered = _numbered(models.fits)
     slopes = [model.slopes() for model in numbered]
+    variables = sorted(set().union(*slopes))
     tiers = [effect for model in numbered for effect in model.tier_effects()]
     parts = [
         f"get({_array([model.score_at_zero() for model in numbered])}, _model)",
-        *[f"get({_array([own.get(name) for own in slopes])}, _model) * {name}" for name in sorted(set().union(*slopes))],
+        *[f"get({_array([own.get(name) for own in slopes])}, _model) * {name}" for name in variables],
         f"get({_array(tiers)}, _model * {len(TIER_LEVELS)} + {_TIER_NUMBER})",
         "coalesce(_effect, 0)",
     ]

@@ -175,14 +175,15 @@ EXACT_DISTINCT_COUNTS_SQL = f"""
     FROM raw_listings GROUP BY ALL"""
 
 FLOOR_BANDS_SQL = f"""{clean_tables()}, heights AS (
-        SELECT listing_id, if(floor_missing = 1, NULL, floor) AS floor, if(total_floors >= 1, total_floors, NULL) AS own, (
+        SELECT listing_id, if(floor_missing = 1, NULL, floor) AS floor, (
             SELECT if(count(DISTINCT total_floors) = 1, min(total_floors), NULL) FROM raw
-            WHERE raw.lat = clean.lat AND raw.lng = clean.lng AND raw.lat <> 0 AND raw.lng <> 0 AND raw.total_floors >= 1
-        ) AS building, coalesce(own, building) AS height FROM clean
+            WHERE lat = clean.lat AND lng = clean.lng AND lat <> 0 AND lng <> 0 AND total_floors >= 1
+        ) AS building, if(total_floors >= 1, total_floors, NULL) AS own
+        FROM clean
     )
     SELECT listing_id, floor, height AS total_floors,
         if(own IS NOT NULL, 'own', if(building IS NOT NULL, 'building', 'none')) AS height_source,
         if(floor >= 0 AND floor <= height, floor / height, NULL) AS floor_ratio,
         if(floor_ratio IS NULL, 'unknown', if(3 * floor <= height, 'low', if(1.5 * floor <= height, 'mid', 'high')))
             AS floor_band
-    FROM heights"""
+    FROM (SELECT *, coalesce(own, building) AS height FROM heights)"""

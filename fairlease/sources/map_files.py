@@ -32,7 +32,7 @@ FEATURE_COLLECTION = Envelope('{"type":"FeatureCollection","features":[', "]}")
 
 
 class Responses(NamedTuple):
-    """The ``elements`` of the readable responses, and all ``files``: ``city_slug``, ``file_name``, and a ``reason`` if bad."""
+    """The readable responses' ``elements``, and all ``files``: ``city_slug``, ``file_name``, a ``reason`` if bad."""
 
     elements: DataFrame
     files: DataFrame
@@ -84,7 +84,7 @@ def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None =
         elements.select("element.*", "city_slug", "response", "place").withColumns(
             {"lat": finite("lat"), "lon": finite("lon")}
         ),
-        responses.selectExpr("city_slug", "file_name", "if(value is null, 'not one whole JSON object', null) as reason"),
+        responses.selectExpr("city_slug", "file_name", "nvl2(value, null, 'not one whole JSON object') as reason"),
     )
 
 
@@ -108,7 +108,7 @@ def read_layers(spark: SparkSession, folder: str) -> Layers:
 
 
 def feature_properties(features: DataFrame) -> DataFrame:
-    """One row per feature of ``read_layers`` and ``property``, with its JSON ``value_type`` and its ``value`` as text."""
+    """One row per feature of ``read_layers`` and ``property``, with its ``value_type`` and ``value`` as text."""
     value = F.col("value")
     return features.select("city_slug", "pos.feature_no", F.inline(json_text.entries(_properties()))).select(
         "city_slug",
@@ -192,7 +192,7 @@ def _properties() -> Column:
 
 
 def _read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response`` path."""
+    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response``."""
     require_path(spark, folder)
     in_folder = F.regexp_extract("_metadata.file_path", "/city_slug=([^/]+)/[^/]+$", 1)
     # The slug was escaped once for the folder's name and once more for the path.
@@ -213,5 +213,6 @@ def _slug_in_file_name() -> Column:
 def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Documents with the ``city_slug`` of their folder, or else of a file name like ``wards_<slug>.geojson``."""
     require_path(spark, folder)
-    reader = spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST").schema(record(schema, city_slug=TEXT))
-    return reader.json(folder).withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name()))
+    reader = spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST")
+    documents = reader.schema(record(schema, city_slug=TEXT)).json(folder)
+    return documents.withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name()))

@@ -167,7 +167,7 @@ def test_ward_job_writes_geometry_untouched_and_reports_levels(spark, sample_dir
 
 
 def test_a_city_with_very_many_items_gets_one_ordered_document(spark, tmp_path):
-    items = spark.range(600_001).selectExpr("if(id = 0, 'small', 'large') city_slug", "-id as pos", "string(id) as item")
+    items = spark.range(600_001).selectExpr("if(id = 0, 'small', 'large') city_slug", "-id pos", "string(id) item")
     map_files.write_documents(items, items.limit(0), map_files.JSON_ARRAY, str(tmp_path))
     assert documents(tmp_path) == {"large": [list(range(600_000, 0, -1))], "small": [[0]]}
 
@@ -178,8 +178,8 @@ def test_any_number_of_cities_and_risk_levels(spark):
         {"city_slug": str(number), "network_pattern": "M", "south": lat, "west": lon, "north": lat + 2, "east": lon + 2}
         for number, (lat, lon) in enumerate(corners)
     ]
-    tags = {"network": "Metro", "railway": "station"}
-    stops = [{"pos": n, "type": "node", "lat": lat + 2, "lon": lon, "tags": tags} for n, (lat, lon) in enumerate(corners)]
+    stop = {"type": "node", "tags": {"network": "Metro", "railway": "station"}}
+    stops = [stop | {"pos": n, "lat": lat + 2, "lon": lon} for n, (lat, lon) in enumerate(corners)]
     assigned = transit.assign_to_cities(frame(spark, "osm_elements", stops), frame(spark, "transit_cities", cities))
     assert column(assigned, "city_slug", "pos") == list(map(str, range(1001)))
 
@@ -191,9 +191,11 @@ def test_any_number_of_cities_and_risk_levels(spark):
 def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
     # The damaged responses are made up for the test.
     stop = {"type": "node", "lat": 1, "lon": 2, "tags": {"name": "Mill"}}
-    route = {"type": "relation", "tags": {"ref": "1"}, "members": [{"type": "way", "geometry": [{"lat": 1, "lon": 2}] * 2}]}
+    way = {"type": "way", "geometry": [{"lat": 1, "lon": 2}] * 2}
+    route = {"type": "relation", "tags": {"ref": "1"}, "members": [way]}
     whole = json.dumps({"elements": [stop, stop, route]})
-    texts = {"good": whole, "bare": "{}", "cut": whole[:-3], "html": "<html>", "twice": whole * 2, "list": "[]", "void": ""}
+    texts = {"good": whole, "bare": "{}"}
+    texts |= {"cut": whole[:-3], "html": "<html>", "twice": whole * 2, "list": "[]", "void": ""}
     (tmp_path / "responses").mkdir()
     for slug, text in texts.items():
         (tmp_path / f"responses/{slug}.json").write_text(text)
@@ -207,7 +209,8 @@ def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
         return dict(spark.read.parquet(f"{tmp_path}/out/bad_responses").select("city_slug", "file_name").collect())
 
     bad = {slug: f"{slug}.json" for slug in ("cut", "html", "twice", "list")} | {"void": None, "absent": None}
-    assert run() == dict.fromkeys(bad, ("failed", 0, 0, 0, 0)) | {"good": ("ok", 3, 1, 1, 2), "bare": ("ok", 0, 0, 0, 0)}
+    fine = {"good": ("ok", 3, 1, 1, 2), "bare": ("ok", 0, 0, 0, 0)}
+    assert run() == dict.fromkeys(bad, ("failed", 0, 0, 0, 0)) | fine
     assert set_aside() == bad
     stations = documents(tmp_path / "out/metro_stations")
     assert (stations["cut"], stations["good"][0][0]["name"]) == ([[]], "Mill")
@@ -221,12 +224,14 @@ def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
 
 def test_annotated_files_keep_all_else_and_can_be_annotated_again(spark, tmp_path):
     own = {"name": " a", "zone": "007", "n": 7, "yes": "true", "none": None, 'é"\\': [1.5, {"_x": "\n"}], "flood_risk": 1}
-    first = {"type": "Feature", "id": 3, "geometry": {"type": "Point", "coordinates": [72.123456789, 19]}, "properties": own}
+    point = {"type": "Point", "coordinates": [72.123456789, 19]}
+    first = {"type": "Feature", "id": 3, "geometry": point, "properties": own}
     layer = {"type": "FeatureCollection", "crs": {"name": "x"}, "features": [first, {"properties": None}]}
     (tmp_path / "files").mkdir()
     (tmp_path / "files/wards_alder.geojson").write_text(json.dumps(layer, indent=1))
     risk = {"lookup_order": 1, "city_slug": "alder", "ward": "A", "risk": "high", "label": "Docks", "notes": ""}
-    inputs = write_tables(tmp_path / "in", ward_risk=[risk], risk_levels=[{"risk": "high", "color": "#f00", "label": "H"}])
+    level = {"risk": "high", "color": "#f00", "label": "H"}
+    inputs = write_tables(tmp_path / "in", ward_risk=[risk], risk_levels=[level])
     features = [
         first | {"properties": own | dict(zip(wards.ANNOTATIONS, ["high", "#f00", "H", "Docks", ""]))},
         {"properties": dict(zip(wards.ANNOTATIONS, ["medium", None, None, "NONE", ""]))},

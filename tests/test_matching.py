@@ -54,7 +54,8 @@ def test_copies_are_found_although_either_side_lacks_fields_or_the_pin(spark):
             gaps = {"total_floors": 0.6, "floor": 0.09, "bhk": 0.05, "lat": 0.05, "furnishing": 0.03}
             blanks = {name: None for name, share in gaps.items() if luck.random() < share}
             truth[len(rows)] = flat
-            rows.append(listing(len(rows), source=source, locality=f"Quarter {flat % 3}", **traits, **pin, **size) | blanks)
+            whole = listing(len(rows), source=source, locality=f"Quarter {flat % 3}", **traits, **pin, **size)
+            rows.append(whole | blanks)
     matched = matching.match_flats(frame(spark, "raw_listings", rows))
     found, planted = pairs_within(dict(matched.select("listing_id", "flat_id").collect())), pairs_within(truth)
     assert len(found & planted) / len(planted) >= 0.95

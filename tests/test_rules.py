@@ -167,7 +167,8 @@ def test_any_number_of_furnishing_labels_gives_the_smallest_least_squares_fit(sp
     level = np.arange(n_rows) % n_levels
     rows = pd.DataFrame(luck.normal(5, 2, (n_rows, 7)), columns=[*regression.NUMERIC, regression.LABEL])
     # The level alone fixes the floor, so the two can stand in for each other.
-    rows = rows.assign(floor=level % 7, furnishing=[f"{n:04}" for n in level], tier=luck.choice(["mid", "budget"], n_rows))
+    rows = rows.assign(floor=level % 7, furnishing=[f"{n:04}" for n in level])
+    rows["tier"] = luck.choice(["mid", "budget"], n_rows)
     numbers = rows[list(regression.NUMERIC)]
     flags = pd.get_dummies(rows[list(regression.CATEGORIES)], dtype=float)
     design = pd.concat([(numbers - numbers.mean()) / numbers.std(ddof=0), flags], axis=1)

@@ -121,11 +121,13 @@ def test_a_batch_shuffles_no_more_rows_after_ten_times_the_history(spark, awkwar
     context = spark.sparkContext
 
     def shuffled_rows(numbers: range) -> int:
+        # The URLs of all batches interleave, so that no range of keys sets a batch apart from the history.
+        urls = {number: f"{number % 97}/{number}" for number in numbers}
         if job == "pages":
-            feed = deliver(tmp_path, "listing_pages", [page(n, card(url=f"{n % 97}/{n}", price="9000")) for n in numbers])
+            feed = deliver(tmp_path, "listing_pages", [page(n, card(url=urls[n], price="9000")) for n in numbers])
             live = pages.ingest(spark, feed, awkward_dir, f"{tmp_path}/out")
         else:
-            feed = deliver(tmp_path, "raw_listings", [listing(n, url=f"{n % 97}/{n}", locality=f"Q {n}") for n in numbers])
+            feed = deliver(tmp_path, "raw_listings", [listing(n, url=urls[n], locality=f"Q {n}") for n in numbers])
             folders = [awkward_dir] * (job == "localities") + [f"{tmp_path}/out"]
             live = (listings.refresh_localities if job == "localities" else listings.deduplicate)(spark, feed, *folders)
         live.query.awaitTermination()

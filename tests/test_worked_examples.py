@@ -39,7 +39,8 @@ CITY = {"city_slug": "alder", "network_pattern": "^Alder", "south": 9.0, "west":
 
 
 def stop(pos: int, lat: float = 9.5, **tags: str) -> dict:
-    return {"pos": pos, "type": "node", "lat": lat, "lon": 70.0, "tags": {"network": "Alder", "railway": "station"} | tags}
+    tags = {"network": "Alder", "railway": "station"} | tags
+    return {"pos": pos, "type": "node", "lat": lat, "lon": 70.0, "tags": tags}
 
 
 def route(pos: int, kind: str, lats: list[float], **tags: str) -> dict:
@@ -151,7 +152,7 @@ def test_an_equal_ward_code_wins_and_then_the_first_prefix(answer):
             for number, name in enumerate([" k ", "K/", "K/E", "K/East", "Z", None])
         ],
         "ward_risk": [
-            {"lookup_order": order, "city_slug": "alder", "ward": code, "risk": risk, "label": code.lower(), "notes": ""}
+            {"lookup_order": order, "city_slug": "alder", "ward": code, "risk": risk, "label": code.lower()}
             for order, (code, risk) in enumerate(risks)
         ],
         "risk_levels": [{"risk": risk, "severity_order": order} for order, risk in enumerate(["dire", "high", "low"])],
@@ -164,7 +165,8 @@ def test_an_equal_ward_code_wins_and_then_the_first_prefix(answer):
 
 
 def test_first_sightings(answer):
-    rows = flats({"url": "a"}, {"url": "a", "price": 1}, {"url": "A"}, {"url": ""}, {"url": None}, {"url": "", "lat": None})
+    without_url = [{"url": ""}, {"url": None}, {"url": "", "lat": None}]
+    rows = flats({"url": "a"}, {"url": "a", "price": 1}, {"url": "A"}, *without_url)
     found = answer(duplicates.dedupe_listings, "listing_id", "n_seen", raw_listings=rows)
     assert found == [(1, 2), (3, 1), (4, 2), (6, 1)]
 
