@@ -8,9 +8,8 @@ the first stage and repeated rows in the third, but every stage accepts them, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlease.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality
+from fairlease.llm import decontamination, jaccard_join, line_dedup, quality, queries
 from fairlease.llm.corpus import read_corpus_table, read_documents
-from fairlease.llm.queries import RANK_FILE
 from fairlease.sources.scratch import materialize, materialize_steps
 
 
@@ -35,10 +34,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and the digest of what they decode to, by the ranks in ``TOKENIZER_DIR``."""
-    return byte_bpe.encode(docs, byte_bpe.load_vocabulary(RANK_FILE), round_trip=True).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    """Each document's BPE ``ids`` by the ranks in ``TOKENIZER_DIR``, with digests of them and of their decoding."""
+    return queries.token_ids(docs)
 
 
 STAGES = [

@@ -7,7 +7,7 @@ beside them are indexed anew. The share is bounded, and no word is shuffled: joi
 word of the corpus would cost far more than replaying the common words in each task.
 
 A null or empty text has no ids. Special-token strings are ordinary text. Every row is encoded alone, so
-null ids and repeated rows need no care.
+null ids and repeated rows need no care. The ``regex`` module's Unicode version decides what a letter is.
 """
 
 import base64

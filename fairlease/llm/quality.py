@@ -4,8 +4,9 @@ Each language has two reference histograms, of character classes and of its comm
 document is compared with them by Jensen-Shannon distance. Shouting, symbol soup and keyword lists
 lie far from every reference, whatever their topic. Two base rules on length and repetition come first.
 
-A null or empty text has no words and fails the base rules. A null ``lang`` is judged like any other
-but shapes no reference. Copies and repeated rows each get a verdict, and count once in a reference.
+Documents need a column ``lang``; where it is null they are judged like any other but shape no reference.
+A null or empty text has no words and fails the base rules. Copies and repeated rows each get a verdict,
+and count once in a reference.
 """
 
 import string

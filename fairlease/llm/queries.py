@@ -128,12 +128,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of what they decode to."""
-    vocabulary = byte_bpe.load_vocabulary(RANK_FILE, tokenizer_dir)
-    return byte_bpe.encode(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+    return token_ids(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``bpe_round_trip`` for any documents, with the ``ids`` themselves."""
+    return byte_bpe.encode(docs, byte_bpe.load_vocabulary(RANK_FILE, tokenizer_dir), round_trip=True).select(
         "doc_id",
         _count(F.col("ids"), "tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " "), "ids"),
         _digest(F.col("decoded"), "decoded"),
+        "ids",
     )
 
 
