@@ -239,7 +239,8 @@ def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:
     faulty = ads.groupBy("cluster_id").agg(*[F.expr(f"{test} as cut_{name}") for name, test in faults.items()])
     faulty = materialize(faulty.where(" or ".join(f"cut_{name}" for name in values)), "faulty")
     slices = [f"if(cut_{axis}, floor({axis}), null)" for axis in _AXES] + [f"if(cut_{n}, {n}, null)" for n in _TRAITS]
-    cut = lookup(ads, faulty, ["cluster_id"], "inner").selectExpr("ad", f"struct(cluster_id, {', '.join(slices)}) as part")
+    part = f"struct(cluster_id, {', '.join(slices)}) as part"
+    cut = lookup(ads, faulty, ["cluster_id"], "inner").selectExpr("ad", part)
     heads = materialize(cut.groupBy("part").agg(F.expr("min(ad) as head")), "parts")
     moved = materialize(lookup(cut, heads, ["part"]).drop("part"), "moved")
     return lookup(clustered, moved, ["ad"]).withColumn("cluster_id", F.coalesce("head", "cluster_id"))

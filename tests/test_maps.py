@@ -223,7 +223,8 @@ def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
 
 
 def test_annotated_files_keep_all_else_and_can_be_annotated_again(spark, tmp_path):
-    own = {"name": " a", "zone": "007", "n": 7, "yes": "true", "none": None, 'é"\\': [1.5, {"_x": "\n"}], "flood_risk": 1}
+    own = {"name": " a", "zone": "007", "n": 7, "yes": "true", "none": None}
+    own |= {'é"\\': [1.5, {"_x": "\n"}], "flood_risk": 1}
     point = {"type": "Point", "coordinates": [72.123456789, 19]}
     first = {"type": "Feature", "id": 3, "geometry": point, "properties": own}
     layer = {"type": "FeatureCollection", "crs": {"name": "x"}, "features": [first, {"properties": None}]}
