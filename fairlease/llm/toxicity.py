@@ -13,7 +13,7 @@ rows count once in training. Without labels, the seed voters work alone.
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import training_sample
 from fairlease.llm.families import one_per_family
 from fairlease.llm.label_model import LabelModel, fit_label_model
-from fairlease.llm.voters import SEED_VOTERS, SIZE_CLASSES, Voter, terms_of, voter_panel
+from fairlease.llm.voters import SEED_VOTERS, SIZE_CLASSES, Voter, openings_of, terms_of, voter_panel
 from fairlease.sources.scratch import materialize, scratch_scope
 
 # The table of vote patterns, which is collected, has at most two to the power of this many rows per label.
@@ -81,7 +81,8 @@ def train_toxicity_model(
         label_model = _fit_to_votes(texts.join(known, "doc_id", "left"), voters)
 
         sample = training_sample(texts, training.weakly_labelled_documents, "text").join(known, "doc_id", "left")
-        posterior = from_text(lambda text: label_model.posterior(np.array([_votes(text, voters)]))[0], pa.float64())
+        votes = _ballot(voters)
+        posterior = from_text(lambda text: label_model.posterior(np.array([votes(text)]))[0], pa.float64())
         examples = _examples(sample, F.coalesce("toxic", posterior))
         telling = _telling_terms(_term_evidence(examples, training), training)
         vocabulary = sorted(SIZE_CLASSES.union(telling, _lexicons(voters)))
@@ -99,19 +100,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _score(model: ToxicityModel) -> Column:
-    weights, known = dict(model.weights), frozenset(model.weights)
-    evidence = from_text(lambda text: math.fsum(weights[term] for term in _terms(text) & known), pa.float64())
-    return 1 / (1 + F.exp(-(evidence + model.intercept)))
+    weights, openings = dict(model.weights), openings_of(model.weights)
 
+    def evidence(text: bytes) -> float:
+        return math.fsum(weights.get(term, 0) for term in terms_of(text.decode(errors="replace"), openings))
 
-def _terms(text: bytes) -> set[str]:
-    return terms_of(text.decode(errors="replace"))
+    return 1 / (1 + F.exp(-(from_text(evidence, pa.float64()) + model.intercept)))
 
 
-def _votes(encoded: bytes, voters: Sequence[Voter]) -> list[bool]:
-    text = encoded.decode(errors="replace")
-    terms = terms_of(text)
-    return [voter.fires(text, terms) for voter in voters]
+def _ballot(voters: Sequence[Voter]) -> Callable[[bytes], list[bool]]:
+    """The function that tells which voters fire on a text."""
+    openings = openings_of(_lexicons(voters))
+
+    def votes(encoded: bytes) -> list[bool]:
+        text = encoded.decode(errors="replace")
+        terms = terms_of(text, openings)
+        return [voter.fires(text, terms) for voter in voters]
+
+    return votes
 
 
 def _label_sample(labels: DataFrame, training: Training) -> DataFrame:
@@ -128,7 +134,7 @@ def _lexicons(voters: Collection[Voter]) -> set[str]:
 
 def _examples(docs: DataFrame, toxic: Column) -> DataFrame:
     """``terms`` and ``toxic`` for one document of each family of copies, lest all words of a copied text look toxic."""
-    listed = from_text(lambda text: " ".join(sorted(_terms(text))), pa.string())
+    listed = from_text(lambda text: " ".join(sorted(terms_of(text.decode(errors="replace")))), pa.string())
     chosen = materialize(one_per_family(docs, listed.alias("terms"), toxic.alias("toxic")), "examples")
     return chosen.withColumn("terms", F.split("terms", " "))
 
@@ -159,12 +165,12 @@ def _telling_terms(evidence: DataFrame, training: Training) -> list[str]:
 
 
 def _fit_to_votes(labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    votes = from_text(lambda text: bytes(_votes(text, voters)), pa.binary())
+    votes = from_text(_ballot(voters), pa.list_(pa.bool_()))
     label = F.when(F.col("toxic").isin(0, 1), F.col("toxic")).otherwise(math.nan)
     ballots = labelled.select(F.xxhash64("text"), votes.alias("votes"), label.alias("label")).distinct()
     patterns = sorted(ballots.groupBy("votes", "label").count().collect(), key=repr)
     return fit_label_model(
-        np.array([list(row.votes) for row in patterns], bool).reshape(-1, len(voters)),
+        np.array([row.votes for row in patterns], bool).reshape(-1, len(voters)),
         np.array([voter.says_toxic for voter in voters]),
         np.array([row["count"] for row in patterns], float),
         np.array([row.label for row in patterns], float),

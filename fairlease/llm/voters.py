@@ -3,13 +3,14 @@
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Container, Iterable
 from dataclasses import dataclass, replace
 
 SIZE_CLASSES = frozenset(f"#{bits}" for bits in range(32))
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = (4, 5)
+_OPENING = min(_STEM_LETTERS)
 _STEM_MARK = "*"
 _LEXICON_SHARDS = 4
 
@@ -34,17 +35,26 @@ class Voter:
         return has_terms and (self.pattern is None or re.search(self.pattern, text) is not None)
 
 
-def terms_of(text: str) -> set[str]:
+def terms_of(text: str, openings: Container[str] | None = None) -> set[str]:
     """A text's lower-cased words, their stems and its size class.
 
     Stems, such as ``idio*``, cover inflections and compounds; ``idio**`` says that several words have the
     stem. The size class, such as ``#7`` for 64 to 127 different words, lets a classifier learn that one
-    doubtful word says less in a long text.
+    doubtful word says less in a long text. Given ``openings_of`` some terms, words that cannot yield any
+    of those are skipped.
     """
     words = set(_WORD.findall(text.lower()))
+    size_class = f"#{len(words).bit_length()}"
+    if openings is not None:
+        words = {word for word in words if word[:_OPENING] in openings}
     stems = Counter([word[:size] + _STEM_MARK for size in _STEM_LETTERS for word in words if len(word) >= size])
     frequent = [stem + _STEM_MARK for stem, count in stems.items() if count > 1]
-    return words.union(stems, frequent, [f"#{len(words).bit_length()}"])
+    return words.union(stems, frequent, [size_class])
+
+
+def openings_of(terms: Iterable[str]) -> frozenset[str]:
+    """The first letters of the words that the terms come from."""
+    return frozenset(term[:_OPENING] for term in terms)
 
 
 def _lexicon(words: str) -> frozenset[str]:
