@@ -71,12 +71,14 @@ def test_seed_voters_alone_teach_a_word_they_do_not_know(spark):
 
 def test_held_out_accuracy_on_generated_documents(spark, typical_dir):
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, typical_dir).collect()}
-    labels = [(found[doc_id], toxic) for doc_id, toxic in stored(typical_dir, "labels", "doc_id", "toxic")]
-    held_out = [(row, toxic) for row, toxic in labels if row.held_out]
-    assert np.mean([row.predicted == toxic for row, toxic in held_out]) >= 0.95
-    # At this size only English has more than a handful of toxic documents to learn from.
-    language = dict(stored(typical_dir, "documents", "doc_id", "lang"))
-    assert np.mean([row.predicted for row, toxic in held_out if toxic and language[row.doc_id] == "en"]) >= 0.95
+    labels = stored(typical_dir, "labels", "doc_id", "toxic", "quality")
+    held_out = [(found[doc_id], toxic, is_prose) for doc_id, toxic, is_prose in labels if found[doc_id].held_out]
+    assert np.mean([row.predicted == toxic for row, toxic, _ in held_out]) >= 0.95
+    # At this size only English has more than a handful of toxic documents to learn from. Junk
+    # may be labelled toxic without holding a single abusive word.
+    english = {doc_id for doc_id, lang in stored(typical_dir, "documents", "doc_id", "lang") if lang == "en"}
+    learnable = [row.predicted for row, toxic, is_prose in held_out if toxic and is_prose and row.doc_id in english]
+    assert np.mean(learnable) >= 0.95
 
 
 def test_no_documents(spark, tmp_path):
