@@ -39,13 +39,14 @@ _FINE_STEPS = 8
 class Tolerance:
     """How far two sightings of one flat may differ: metres north or east, and a factor for area and rent.
 
-    Matches chain, so a flat's ads may together stretch over ``max_spread`` times these.
+    Matches chain, so a flat's ads may together stretch over ``spread_metres`` and ``spread_steps`` such factors.
     """
 
     metres: float = 60
     area_factor: float = 1.04
     price_factor: float = 1.15
-    max_spread: float = 4
+    spread_metres: float = 500
+    spread_steps: float = 4
 
 
 DEFAULT_TOLERANCE = Tolerance()
@@ -234,7 +235,8 @@ def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:
         F.expr(f"min(struct(size is null, listing_id, {', '.join(values)})) as first")
     )
     ads = materialize(firsts.select("cluster_id", "ad", *[f"first.{name}" for name in values]), "ads")
-    faults = {axis: f"max({axis}) - min({axis}) > {tolerance.max_spread}" for axis in _AXES}
+    limits = 2 * [tolerance.spread_metres / tolerance.metres] + 2 * [tolerance.spread_steps]
+    faults = {axis: f"max({axis}) - min({axis}) > {limit}" for axis, limit in zip(_AXES, limits)}
     faults |= {name: f"min({name}) != max({name})" for name in _TRAITS}
     faulty = ads.groupBy("cluster_id").agg(*[F.expr(f"{test} as cut_{name}") for name, test in faults.items()])
     faulty = materialize(faulty.where(" or ".join(f"cut_{name}" for name in values)), "faulty")

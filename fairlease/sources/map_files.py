@@ -71,13 +71,28 @@ def read_wards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response``."""
+    require_path(spark, folder)
+    in_folder = F.regexp_extract("_metadata.file_path", "/city_slug=([^/]+)/[^/]+$", 1)
+    # The slug was escaped once for the folder's name and once more for the path.
+    for _ in range(2):
+        in_folder = F.url_decode(F.replace(in_folder, F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.coalesce(F.nullif(in_folder, F.lit("")), _slug_in_file_name()).alias("city_slug"),
+        "_metadata.file_name",
+        F.col("_metadata.file_path").alias("response"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value"),
+    )
+
+
 def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None = None) -> Responses:
     """The stored responses in a folder, or one city's. One that is not a whole JSON object is set aside entirely.
 
     Each element comes with its ``city_slug``, its ``response`` file and its ``place`` there.
     """
     parsed = F.from_json(object_or_null(F.col("value")), record(elements=ArrayType(MAP_ELEMENTS)))
-    texts = _read_texts(spark, folder).where(F.lit(True) if city_slug is None else F.col("city_slug") == city_slug)
+    texts = read_texts(spark, folder).where(F.lit(True) if city_slug is None else F.col("city_slug") == city_slug)
     responses = materialize(texts.withColumn("value", parsed), "responses")
     elements = responses.selectExpr("city_slug", "response", "posexplode(value.elements) as (place, element)")
     return Responses(
@@ -90,7 +105,7 @@ def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None =
 
 def read_layers(spark: SparkSession, folder: str) -> Layers:
     """The per-city FeatureCollections in a folder, whatever properties and further members they have."""
-    texts = _read_texts(spark, folder)
+    texts = read_texts(spark, folder)
     documents = materialize(texts.withColumn("value", json_text.strict(json_text.mark("value"))), "layers")
     features = json_text.members(F.col("value"), "features").features
     if broken := documents.where(~json_text.is_array(features).eqNullSafe(True)).select("response").first():
@@ -191,21 +206,6 @@ def _properties() -> Column:
     return json_text.members(F.col("feature"), "properties").properties
 
 
-def _read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response``."""
-    require_path(spark, folder)
-    in_folder = F.regexp_extract("_metadata.file_path", "/city_slug=([^/]+)/[^/]+$", 1)
-    # The slug was escaped once for the folder's name and once more for the path.
-    for _ in range(2):
-        in_folder = F.url_decode(F.replace(in_folder, F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(F.nullif(in_folder, F.lit("")), _slug_in_file_name()).alias("city_slug"),
-        "_metadata.file_name",
-        F.col("_metadata.file_path").alias("response"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value"),
-    )
-
-
 def _slug_in_file_name() -> Column:
     return F.regexp_extract("_metadata.file_name", r"([^_.]+)\.", 1)
 
