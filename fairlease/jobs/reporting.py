@@ -52,7 +52,7 @@ def export_decisions(
         lambda: write_csv(decisions.prediction_table(judged), f"{export_dir}/predictions"),
         lambda: write_csv(market.locality_ranking(tables.localities), f"{export_dir}/locality_ranking"),
         lambda: write_csv(decisions.price_drivers(validated.terms), f"{export_dir}/price_drivers"),
-        lambda: write_csv(validation.kpi_table(validated, tables.localities).repartition(1), f"{export_dir}/kpis"),
+        lambda: write_csv(validation.kpi_table(validated, tables.localities).coalesce(1), f"{export_dir}/kpis"),
     )
     return decisions.decision_table(judged)
 

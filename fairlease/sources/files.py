@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names: HDFS, an object store or a disk."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,19 @@ def version_of(spark: SparkSession, path: str) -> str:
     return f"{path} files={content.getFileCount()} bytes={content.getLength()} modified={modified}"
 
 
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns of one Parquet file, those of its partition folders included. This starts no Spark job."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    return [schema.getFieldName(number) for number in range(schema.getFieldCount())] + re.findall(r"/(\w+)=", uri)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, such as the mark of a finished step."""
     system, location = _locate(spark, path)

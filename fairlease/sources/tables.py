@@ -69,8 +69,10 @@ def require_columns(path: str, found: Sequence[str], schema: StructType) -> None
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored Parquet table that must have all declared columns; Spark would read absent ones as null."""
     require_path(spark, path)
-    require_columns(path, spark.read.parquet(path).columns, schema)
-    return read_table(spark, path, schema)
+    table = read_table(spark, path, schema)
+    parts = table._jdf.inputFiles()
+    require_columns(path, files.parquet_columns(spark, parts[0]) if len(parts) else [], schema)
+    return table
 
 
 def read_checked_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
