@@ -98,7 +98,8 @@ def test_odd_and_hostile_turns_are_read_back(spark, template):
     rows += [(50, number, "assistant", str(number)) for number in range(700)]
     rows += [(51, None, "user", None), (51, 3, "assistant", "b"), (51, 3, "assistant", "a"), (51, 3, "assistant", "a")]
     rows += [(None, 0, "assistant", "long " * 200_000), (None, None, None, None)]
-    turns = table(spark, TURNS, rows).withColumns({name: F.lit(1) for name in ("record", "layout", "part", "paths")})
+    clashing = ("record", "layout", "part", "paths", "prompt", "response")
+    turns = table(spark, TURNS, rows).withColumns(dict.fromkeys(clashing, F.lit(1)))
     assert_rows(chat_digests(turns, template).drop("formatted_chars"), digests_by_hand(rows))
 
 
