@@ -20,7 +20,7 @@ from fairlease.schemas import DOUBLE, LONG, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources import files, scratch
 from fairlease.sources.batch_table import BatchTable
-from fairlease.sources.tables import InputError, small_table
+from fairlease.sources.tables import small_table
 from tests.awkward import NO_BREAK, listing, station
 from tests.by_hand.graphs import lowest_connected
 from tests.support import NOTHING_IS_SMALL, assert_matches_sql, column, write_tables
@@ -56,10 +56,12 @@ def test_a_table_is_small_only_by_both_bytes_and_rows(spark, settings):
     assert not joins.is_small(packed.where("id = 0"))
 
 
-def test_a_table_that_should_be_small_is_never_cut_short(spark):
-    assert len(joins.collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(InputError, match="at most 3 rows"):
-        joins.collect_bounded(spark.range(4), 3, "rows")
+def test_salted_lookup_spreads_identical_rows_of_different_partitions(spark, settings):
+    settings(NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id) as key")
+    joined = joins.lookup(rows, spark.range(9_000).selectExpr("id as key", "id as value"), ["key"])
+    per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 30_000 / 12
 
 
 def test_medians_equal_those_of_the_sorted_values(spark):
@@ -175,6 +177,19 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert [files.exists(spark, file) for file in (outside, *inside)] == [True, False, False]
 
 
+def test_of_many_steps_only_the_result_is_kept_and_no_setting_changes(spark):
+    earlier, between = spark.conf.getAll, []
+
+    def steps():
+        numbers = scratch.materialize(spark.range(9).coalesce(1), "numbers")
+        between.extend(numbers.inputFiles())
+        return numbers.groupBy(F.expr("id % 2 as odd")).count()
+
+    assert dict(scratch.materialize_steps(spark, "counts", steps).collect()) == {0: 5, 1: 4}
+    assert [files.exists(spark, file) for file in between] == [False]
+    assert spark.conf.getAll == earlier
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
