@@ -38,6 +38,7 @@ from fairlease.operators.joins import salted_join
 from fairlease.sources.scratch import materialize, materialize_steps
 
 _SLICE_BYTES = 4 * 1024 * 1024
+_FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,8 @@ class _Join:
         within = self._nodes.groupBy("group").count().where("count > 1").select(F.col("group").alias("hood"), "group")
         expanded = salted_join(self._nodes, between.union(within).distinct(), ["group"], "inner")
         self._members = materialize(expanded.select("hood", "node", "doc", "weight"), "members")
-        wanted = texts.join(self._members.select("doc", "node").distinct(), "doc").dropDuplicates(["doc"])
+        candidates = self._members.select("doc", "node")
+        wanted = _likely_among(texts, candidates).join(candidates.distinct(), "doc").dropDuplicates(["doc"])
         self._texts = materialize(wanted.select("node", "text"), "texts")
 
     def classes(self) -> DataFrame:
@@ -193,6 +195,15 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _likely_among(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates' texts and few others, picked by a bit filter of fixed size, so that the rest are not shuffled."""
+    slot = F.pmod(F.xxhash64("doc"), F.lit(64 * _FILTER_WORDS))
+    word, bit = F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int")
+    words = candidates.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("bits"))
+    probed = texts.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.bit_get("bits", bit) == 1).select(texts.columns)
+
+
 def _profile(similarity: Similarity, rarity: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches, "text", _SLICE_BYTES):
         texts = docs["text"].to_pylist()
@@ -220,7 +231,12 @@ def _neighbourhoods(profiles: DataFrame, similarity: Similarity, tuning: JoinTun
     band = F.floor(F.log("size") / math.log(100.1 / similarity.min_percent))
     banded = salted_join(postings, repeated, ["token"], "left_semi").withColumn("own_band", band)
     banded = materialize(banded, "postings").withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
-    buckets = banded.groupBy("token", "band").agg(F.count("*").alias("n"), F.min("group").alias("hood")).where("n > 1")
+    buckets = (
+        banded.groupBy("token", "band")
+        .agg(F.count("*").alias("n"), F.min("group").alias("hood"), F.min("own_band").alias("lowest"))
+        .where("n > 1 and lowest = band")
+        .drop("lowest")
+    )
     bucketed = materialize(salted_join(banded, buckets, ["token", "band"], "inner"), "buckets")
 
     is_crowded = F.col("n") > tuning.crowded_bucket
