@@ -70,7 +70,9 @@ def cut_repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> D
 
 def _with_spans(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     spans = materialize_steps(docs.sparkSession, "spans", lambda: _merged(_repeats(docs, rules)))
-    return keyed(docs).join(spans, "doc", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    # The spans grow with the corpus, so they are joined in the same way at every size and never broadcast.
+    joined = keyed(docs).join(spans.hint("merge"), "doc", "left")
+    return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _kept_stretches() -> Column:
