@@ -33,10 +33,10 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
     ``turns_sha256`` covers the role and text of every turn, each followed by a line feed. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask. A digest needs all its text in one row, so
-    this last step, unlike the formatting, joins the parts of a conversation.
+    this query, unlike the formatting itself, brings a conversation together; one shuffle serves both.
     """
     formatted = F.col("formatted")
-    parts = format_conversations(canonical_turns(typed_records(conversations)), template)
+    parts = format_conversations(canonical_turns(typed_records(conversations)).repartition("conv_id"), template)
     spoken = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read_back = F.struct(
         "part",
