@@ -15,6 +15,7 @@ rows count once in training. Without labels, the seed voters work alone.
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from fairlease.llm.corpus import training_sample
 from fairlease.llm.families import one_per_family
 from fairlease.llm.label_model import LabelModel, fit_label_model
 from fairlease.llm.voters import SEED_VOTERS, SIZE_CLASSES, Voter, openings_of, terms_of, voter_panel
-from fairlease.sources.scratch import materialize, scratch_scope
+from fairlease.sources.scratch import materialize, materialize_steps, scratch_scope
 
 # The table of vote patterns, which is collected, has at most two to the power of this many rows per label.
 _MOST_VOTERS = 20
@@ -135,8 +136,8 @@ def _lexicons(voters: Collection[Voter]) -> set[str]:
 def _examples(docs: DataFrame, toxic: Column) -> DataFrame:
     """``terms`` and ``toxic`` for one document of each family of copies, lest all words of a copied text look toxic."""
     listed = from_text(lambda text: " ".join(sorted(terms_of(text.decode(errors="replace")))), pa.string())
-    chosen = materialize(one_per_family(docs, listed.alias("terms"), toxic.alias("toxic")), "examples")
-    return chosen.withColumn("terms", F.split("terms", " "))
+    choose = partial(one_per_family, docs, listed.alias("terms"), toxic.alias("toxic"))
+    return materialize_steps(docs.sparkSession, "examples", choose).withColumn("terms", F.split("terms", " "))
 
 
 def _term_evidence(examples: DataFrame, training: Training) -> DataFrame:
