@@ -7,13 +7,16 @@ beside them are indexed anew. The share is bounded, and no word is shuffled: joi
 word of the corpus would cost far more than replaying the common words in each task.
 
 A null or empty text has no ids. Special-token strings are ordinary text. Every row is encoded alone, so
-null ids and repeated rows need no care. The ``regex`` module's Unicode version decides what a letter is.
+null ids and repeated rows need no care.
 """
 
 import base64
 import os
+import re
+import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -24,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlease.llm.batches import slices
+from fairlease.llm.batches import slices, stretches
 from fairlease.llm.corpus import text_bytes
 
 # The words within which the 50k vocabularies merge: contractions, letters, digits, other marks and white space.
@@ -33,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _DOCUMENTS_PER_BATCH = 256
 # Stand-ins for a token, which take part in no merge.
 _WORD_END, _MERGED_AWAY = -1, -2
+# A code point that no version of Unicode will ever assign.
+_UNASSIGNED = "\uffff"
 
 
 class Vocabulary:
@@ -84,9 +89,9 @@ def encode(
 
     The merges are replayed over about ``replay_bytes`` of text at a time, which sets a task's memory.
     """
+    split = word_splitter(vocabulary.pattern)
 
     def encode_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(vocabulary.pattern).findall
         for share in slices(batches, "text", replay_bytes):
             numbers = defaultdict(count().__next__)
             texts = (text.as_py().decode(errors="replace") for text in share["text"])
@@ -112,6 +117,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """The function that lists a text's matches of a split pattern, as tiktoken finds them.
+
+    The ``regex`` module adopts new Unicode versions long before tiktoken and Arrow do. Letters and digits that
+    Arrow does not know yet are therefore matched as unassigned code points, or they would join other words.
+    """
+    words, too_new = regex.compile(pattern), _newest_characters()
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or too_new is None or not too_new.search(text):
+            return words.findall(text)
+        return [text[slice(*word.span())] for word in words.finditer(too_new.sub(_UNASSIGNED, text))]
+
+    return split
+
+
 def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word."""
     # All words lie in one doubly linked list of tokens, with an end mark before and after each.
@@ -154,6 +175,18 @@ def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArra
     return pa.ListArray.from_arrays(np.cumsum(remains, dtype=np.int32)[marks], tokens[remains])
 
 
+@cache
+def _newest_characters() -> re.Pattern | None:
+    """The pattern of a letter or digit that ``regex`` knows and Arrow does not, if there is any."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    codes = [ord(character) for character in known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()]
+    if not codes:
+        return None
+    ranges = "".join(f"{chr(start)}-{chr(end - 1)}" for start, end in zip(*stretches(np.bincount(codes) > 0)))
+    # One wide range comes first, because it rules out ordinary text many times faster than the list does.
+    return re.compile(f"[{chr(codes[0])}-{chr(codes[-1])}](?<=[{ranges}])")
+
+
 def _every_other(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """In a run such as "aaaa" the pairs overlap, and merging from the left takes every other one."""
     place = np.arange(len(positions))
