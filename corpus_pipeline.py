@@ -3,14 +3,25 @@
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return the columns they were given, whatever their names. Null, empty and very short texts go in
 the first stage and repeated rows in the third, but every stage accepts them, and an empty table.
+
+``run`` gives the tokens and keeps nothing else. For a long run use ``run_resumable``, or this file as a
+script: it keeps every stage's result, and after a stop goes on with the first that is not finished.
 """
 
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairlease.jobs.workflows import run_stages
 from fairlease.llm import decontamination, jaccard_join, line_dedup, quality, queries
 from fairlease.llm.corpus import read_corpus_table, read_documents
+from fairlease.session import build_session
 from fairlease.sources.scratch import materialize, materialize_steps
+from fairlease.sources.tables import InputError, input_path, replace_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +68,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_steps(spark, "tokens", all_stages)
+
+
+def run_resumable(spark: SparkSession, input_dir: str, work_dir: str, only: str | None = None) -> dict[str, int]:
+    """Run the unfinished stages, or ``only`` the named one, and return the number of rows that each of them kept.
+
+    A stage stores its result as the table of its name in ``work_dir``. All stages count as unfinished again
+    once ``documents`` or ``benchmark`` changes, and so do those after a stage that is run anew.
+    """
+    kept: dict[str, int] = {}
+
+    def store(name: str, stage: Callable[..., DataFrame], earlier: str | None) -> None:
+        docs = read_corpus_table(spark, work_dir, earlier) if earlier else read_documents(spark, input_dir)
+        kept[name] = replace_table(stage(spark, docs, input_dir), input_path(work_dir, name)).count()
+
+    predecessors = [None, *(name for name, _ in STAGES)]
+    steps = {name: partial(store, name, stage, earlier) for (name, stage), earlier in zip(STAGES, predecessors)}
+    run_stages(spark, steps, [input_path(input_dir, table) for table in ("documents", "benchmark")], work_dir, only)
+    return kept
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run or resume the pipeline and print what each stage kept. Returns the exit status."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens, resuming after a stop.")
+    parser.add_argument("--input-dir", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--work-dir", required=True, help="folder for the results of all stages")
+    parser.add_argument("--stage", choices=[name for name, _ in STAGES], help="run only this stage")
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    options = parser.parse_args(arguments)
+    try:
+        kept = run_resumable(build_session(options.master), options.input_dir, options.work_dir, options.stage)
+    except InputError as problem:
+        print(f"error: {problem}", file=sys.stderr)
+        return 1
+    print("\n".join(f"{name}: {count} documents" for name, count in kept.items()) or "All stages are finished.")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
