@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import assert_rows, documents, odd_rows, prose, sha, write_corpus
+from tests.llm.support import assert_rows, documents, odd_rows, prose, sha, stored, write_corpus
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -34,3 +34,34 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, number, n_kept):
     assert len(result.collect()) == n_kept
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.tokenize
     assert stage(spark, documents(spark, []), folder).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_the_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    failures = [RuntimeError("stopped")]
+
+    def drop_first(spark, docs, folder):
+        return docs.orderBy("doc_id").offset(1)
+
+    def fail_once(spark, docs, folder):
+        if failures:
+            raise failures.pop()
+        return drop_first(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", fail_once), ("three", drop_first)])
+    folder, work = write_corpus(tmp_path, [(number, "text") for number in range(5)]), f"{tmp_path}/work"
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run_resumable(spark, folder, work)
+    assert corpus_pipeline.run_resumable(spark, folder, work) == {"two": 3, "three": 2}
+    assert sorted(stored(work, "three", "doc_id")) == [(3,), (4,)]
+    assert corpus_pipeline.run_resumable(spark, folder, work) == {}
+
+    assert corpus_pipeline.run_resumable(spark, folder, work, only="two") == {"two": 3}
+    assert corpus_pipeline.run_resumable(spark, folder, work) == {"three": 2}
+
+    write_corpus(tmp_path, [(1, "text")])
+    assert corpus_pipeline.run_resumable(spark, folder, work) == {"one": 0, "two": 0, "three": 0}
+
+
+def test_the_script_names_a_missing_input(spark, tmp_path, capsys):
+    assert corpus_pipeline.main(["--input-dir", str(tmp_path), "--work-dir", f"{tmp_path}/work"]) == 1
+    assert "documents.parquet is missing" in capsys.readouterr().err
