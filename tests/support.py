@@ -1,14 +1,16 @@
 """Building small input tables and comparing results."""
 
+import json
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fairlease.operators.components import FINISH_EDGES_SETTING
@@ -62,6 +64,28 @@ def column(result: DataFrame, name: str, order: str = "listing_id") -> list:
     return [row[name] for row in result.orderBy(order).collect()]
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> int:
+    """How many rows the tasks of an action write to shuffles, read from an event log kept in a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    log_dir.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (log_dir / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

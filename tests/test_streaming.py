@@ -21,7 +21,15 @@ from fairlease.streaming.listings_sql import AD_STATES_SQL, DAILY_STATS_SQL
 from tests.awkward import card, listing, page
 from tests.by_hand import pages as pages_by_hand
 from tests.by_hand.model import Study, plausible, records, tidy
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_same_rows, frame, read_rows, write_rows
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    read_rows,
+    rows_shuffled_by,
+    write_rows,
+)
 
 
 def deliver(folder: Path, table: str, *batches: list[dict]) -> Feed:
@@ -118,24 +126,18 @@ def test_first_sightings_survive_a_compaction(spark, tmp_path):
 @pytest.mark.parametrize("job", ["pages", "listings", "localities"])
 def test_a_batch_shuffles_no_more_rows_after_ten_times_the_history(spark, awkward_dir, tmp_path, settings, job):
     settings(NOTHING_IS_SMALL)
-    context = spark.sparkContext
+    start = {"pages": pages.ingest, "listings": listings.deduplicate, "localities": listings.refresh_localities}[job]
+    folders = [awkward_dir] * (job != "listings") + [f"{tmp_path}/out"]
 
     def shuffled_rows(numbers: range) -> int:
         # The URLs of all batches interleave, so that no range of keys sets a batch apart from the history.
         urls = {number: f"{number % 97}/{number}" for number in numbers}
         if job == "pages":
             feed = deliver(tmp_path, "listing_pages", [page(n, card(url=urls[n], price="9000")) for n in numbers])
-            live = pages.ingest(spark, feed, awkward_dir, f"{tmp_path}/out")
         else:
             feed = deliver(tmp_path, "raw_listings", [listing(n, url=urls[n], locality=f"Q {n}") for n in numbers])
-            folders = [awkward_dir] * (job == "localities") + [f"{tmp_path}/out"]
-            live = (listings.refresh_localities if job == "localities" else listings.deduplicate)(spark, feed, *folders)
-        live.query.awaitTermination()
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(live.query.runId)))
-        stages = {stage for one in jobs for stage in one.stageIds if tracker.getStageInfo(stage)}
-        return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        log_dir = tmp_path / f"events-{numbers.start}"
+        return rows_shuffled_by(spark, lambda: start(spark, feed, *folders).query.awaitTermination(), log_dir)
 
     _, early, _, late = map(shuffled_rows, [range(300), range(300, 320), range(320, 3200), range(3200, 3220)])
     assert early >= 20
