@@ -12,7 +12,7 @@ and count once in a reference.
 import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fairlease.functions.binding import let
-from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import text_bytes
 from fairlease.llm.families import one_per_family
 from fairlease.sources.scratch import scratch_scope
@@ -53,9 +53,9 @@ class QualityRules:
     judged from ``min_class_chars`` characters or ``min_histogram_words`` words on. Because a sample strays
     from its source, a squared distance may also exceed its limit by ``sampling_slack`` over the word count.
 
-    A language gets a reference if it has ``min_language_share`` of all documents, which bounds the number
-    of references, and ``min_reference_documents`` different ones that pass the base rules. Documents
-    of a language without a reference are held to the base rules alone.
+    Every language gets a reference that has ``min_reference_documents`` different documents which pass the
+    base rules and have a word histogram. In any other language the common words are unknown, so its documents
+    must be near some language in their character classes only.
     """
 
     min_words: int = 10
@@ -65,7 +65,6 @@ class QualityRules:
     min_class_chars: int = 80
     min_histogram_words: int = 30
     sampling_slack: float = 4.0
-    min_language_share: float = 0.001
     min_reference_documents: int = 10
 
 
@@ -80,7 +79,7 @@ class LanguageReference:
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, LanguageReference]:
     """The reference of each ``lang``, from all documents. Medians keep a minority of junk from shaping it."""
-    vocabularies = _common_words(docs, _frequent_languages(docs, rules))
+    vocabularies = _common_words(docs, _learnable_languages(docs, rules))
     if not vocabularies:
         return {}
     with scratch_scope(docs.sparkSession):
@@ -136,57 +135,86 @@ def _fails_base_rules(profile: Column, rules: QualityRules) -> Column:
 
 
 def _assessment(references: Mapping[str, LanguageReference], rules: QualityRules) -> Column:
-    languages = F.lit(list(references)).cast("array<string>")
-    class_shares = F.lit([list(one.class_shares) for one in references.values()]).cast("array<array<double>>")
-    word_shares = F.lit([list(one.word_shares) for one in references.values()]).cast("array<array<double>>")
-
-    def excess(distance: Column, limit: float, n_words: Column) -> Column:
-        return distance**2 - limit**2 - F.try_divide(F.lit(rules.sampling_slack), n_words)
-
-    def compare(profile: Column, language: Column, number: Column) -> Column:
-        bins = profile.word_bins[number]
-        long_enough = _total(profile.classes) >= rules.min_class_chars
-        wordy_enough = _total(bins) >= rules.min_histogram_words
-        distances = F.struct(
-            F.when(long_enough, jensen_shannon_distance(profile.classes, class_shares[number])).alias("classes"),
-            F.when(wordy_enough, jensen_shannon_distance(bins, word_shares[number])).alias("words"),
-        )
-
-        def ranked(distance: Column) -> Column:
-            over_classes = excess(distance.classes, rules.max_class_distance, profile.n_words)
-            over_words = excess(distance.words, rules.max_word_distance, _total(bins))
-            return F.struct(
-                F.coalesce(F.greatest(over_classes, over_words) > 0, F.lit(False)).alias("too_far"),
-                F.coalesce(distance.words, distance.classes).alias("remoteness"),
-                language.alias("lang"),
-                distance.alias("distance"),
-            )
-
-        return let(distances, ranked)
-
-    def verdict(profile: Column, nearest: Column) -> Column:
+    def verdict(profile: Column) -> Column:
         base_failed = _fails_base_rules(profile, rules)
-        judged = F.col("lang").isNull() | F.array_contains(languages, F.col("lang"))
         return F.struct(
             *[profile[name].alias(name) for name in _BASE_COUNTS],
             base_failed.alias("base_failed"),
-            (~base_failed & ~F.coalesce(judged & nearest.too_far, F.lit(False))).alias("kept"),
-            F.when(nearest.remoteness.isNotNull(), nearest.lang).alias("nearest_lang"),
-            nearest.distance.classes.alias("class_distance"),
-            nearest.distance.words.alias("word_distance"),
+            (~base_failed & ~profile.too_far).alias("kept"),
+            profile.nearest_lang.alias("nearest_lang"),
+            jensen_shannon_distance(profile.classes, profile.class_shares).alias("class_distance"),
+            jensen_shannon_distance(profile.word_bins, profile.word_shares).alias("word_distance"),
         )
 
-    def assess(profile: Column) -> Column:
-        nearest = F.array_min(F.transform(languages, lambda language, number: compare(profile, language, number)))
-        return let(nearest, lambda found: verdict(profile, found))
+    fields = {"too_far": pa.bool_(), "nearest_lang": pa.string(), "word_bins": pa.list_(pa.int64())}
+    fields |= dict.fromkeys(("class_shares", "word_shares"), pa.list_(pa.float64()))
+    return let(_profile(_nearest_search(references, rules), fields), verdict)
+
+
+def _nearest_search(references: Mapping[str, LanguageReference], rules: QualityRules) -> Callable[..., dict]:
+    """A function that compares a document with all references at once, because its ``lang`` may be null or wrong.
+
+    It gives ``too_far``, ``nearest_lang``, and that language's shares for the histograms that can be judged.
+    """
+    languages = sorted(references)
+    known = {None, *languages}
+    class_shares = np.array([references[language].class_shares for language in languages])
+    word_shares = np.array([references[language].word_shares for language in languages])
+    word_bins = _word_binner([references[language].common_words for language in languages])
+
+    def nearest(profile: dict, words: list[bytes], language: str | None) -> dict:
+        long_enough = sum(profile["classes"]) >= max(rules.min_class_chars, 1)
+        wordy_enough = len(words) >= max(rules.min_histogram_words, 1)
+        if not languages or not (long_enough or wordy_enough):
+            return {"too_far": False}
+        too_far, compared = np.zeros(len(languages), bool), {}
+        if long_enough:
+            compared["class_shares"] = class_shares
+            remoteness = _squared_distances(np.array(profile["classes"]), class_shares)
+            if profile["n_words"]:
+                too_far |= remoteness > rules.max_class_distance**2 + rules.sampling_slack / profile["n_words"]
+        if wordy_enough:
+            compared |= {"word_bins": word_bins(words), "word_shares": word_shares}
+            remoteness = _squared_distances(compared["word_bins"], word_shares)
+            if language in known:
+                too_far |= remoteness > rules.max_word_distance**2 + rules.sampling_slack / len(words)
+        best = np.lexsort((remoteness, too_far))[0]
+        found = {name: values[best].tolist() for name, values in compared.items()}
+        return found | {"too_far": bool(too_far[best]), "nearest_lang": languages[best]}
+
+    return nearest
+
+
+def _squared_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The square of ``jensen_shannon_distance`` for each row of histograms."""
+    p, q = (counts / counts.sum(-1, keepdims=True) for counts in (one, other))
+    mean = (p + q) / 2
+    bits = sum(share * np.log2(np.divide(share, mean, out=np.ones(mean.shape), where=share > 0)) for share in (p, q))
+    return np.abs(bits.sum(-1)) / 2
+
+
+def _word_binner(vocabularies: Sequence[Sequence[bytes]]) -> Callable[[list[bytes]], np.ndarray]:
+    """A function from words to their histogram in each vocabulary. A word costs only where it is common."""
+    n_languages, places = len(vocabularies), defaultdict(list)
+    for language, words in enumerate(vocabularies):
+        for rank, word in enumerate(words):
+            places[word].append(language * WORD_BINS + rank.bit_length())
+    slots = {word: np.array(found) for word, found in places.items()}
+
+    def word_bins(words: list[bytes]) -> np.ndarray:
+        bins = np.zeros((n_languages, WORD_BINS), np.int64)
+        if counts := Counter(filter(slots.__contains__, words)):
+            found = [slots[word] for word in counts]
+            np.add.at(bins.ravel(), np.concatenate(found), np.repeat(list(counts.values()), list(map(len, found))))
+        bins[:, -1] = len(words) - bins.sum(1)
+        return bins
 
-    return let(_profile([reference.common_words for reference in references.values()]), assess)
+    return word_bins
 
 
-def _frequent_languages(docs: DataFrame, rules: QualityRules) -> list[str]:
-    least = max(rules.min_language_share * docs.count(), rules.min_reference_documents)
+def _learnable_languages(docs: DataFrame, rules: QualityRules) -> list[str]:
     counted = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    return sorted(row.lang for row in counted.where(F.col("count") >= least).collect())
+    return sorted(row.lang for row in counted.where(F.col("count") >= rules.min_reference_documents).collect())
 
 
 def _common_words(docs: DataFrame, languages: list[str]) -> dict[str, list[bytes]]:
@@ -218,11 +246,18 @@ def _common_words(docs: DataFrame, languages: list[str]) -> dict[str, list[bytes
 
 def _typical_shares(docs: DataFrame, vocabularies: Mapping[str, Sequence[bytes]], rules: QualityRules) -> DataFrame:
     """Per language, the median ``shares`` of both histograms over the ``n`` documents that pass the base rules."""
-    languages, profile = list(vocabularies), F.col("profile")
-    profiled = one_per_family(
-        docs.where(F.col("lang").isin(languages)), F.col("lang"), _profile(list(vocabularies.values())).alias("profile")
-    )
-    own_bins = F.element_at(profile.word_bins, F.array_position(F.lit(languages), F.col("lang")).cast("int"))
+    bin_of = {
+        language: {word: rank.bit_length() for rank, word in enumerate(words)}
+        for language, words in vocabularies.items()
+    }
+
+    def in_own_language(_: dict, words: list[bytes], language: str) -> dict:
+        found = np.fromiter(map(bin_of[language].get, words, repeat(WORD_BINS - 1)), np.int32)
+        return {"word_bins": np.bincount(found, minlength=WORD_BINS).tolist()}
+
+    measured = _profile(in_own_language, {"word_bins": pa.list_(pa.int64())}).alias("profile")
+    profiled = one_per_family(docs.where(F.col("lang").isin(list(vocabularies))), F.col("lang"), measured)
+    profile, own_bins = F.col("profile"), F.col("profile.word_bins")
     wordy_enough = _total(own_bins) >= max(rules.min_histogram_words, 1)
     usable = profiled.where(~_fails_base_rules(profile, rules) & wordy_enough)
     shares = usable.select("lang", F.concat(_shares(profile.classes), _shares(own_bins)).alias("shares"))
@@ -231,31 +266,28 @@ def _typical_shares(docs: DataFrame, vocabularies: Mapping[str, Sequence[bytes]]
     return shares.groupBy("lang").agg(F.array(*medians).alias("shares"), F.count("*").alias("n"))
 
 
-def _profile(vocabularies: Sequence[Sequence[bytes]]) -> Column:
-    """The base counts, the histogram ``classes``, and in ``word_bins`` a histogram for each vocabulary."""
-    numbers = {word: number for number, word in enumerate(sorted(set().union(*vocabularies)), 1)}
-    bin_of = np.full((len(numbers) + 1, len(vocabularies)), WORD_BINS - 1, np.int32)
-    for language, words in enumerate(vocabularies):
-        for rank, word in enumerate(words):
-            bin_of[numbers[word], language] = rank.bit_length()
-    bin_of += WORD_BINS * np.arange(len(vocabularies), dtype=np.int32)
+def _profile(describe: Callable[..., dict], fields: Mapping[str, pa.DataType]) -> Column:
+    """The base counts, the histogram ``classes``, and the ``fields`` of ``describe(those, bare words, lang)``."""
+    counted = dict.fromkeys(_BASE_COUNTS, pa.int64()) | {"classes": pa.list_(pa.int64())}
+    result_type = pa.struct({**counted, **fields})
     ascii_classes = np.eye(len(CHARACTER_CLASSES), dtype=np.int64)[[_character_class(chr(code)) for code in _ASCII]]
 
-    def measure(text: bytes) -> tuple:
+    def measure(text: bytes, language: str | None) -> dict:
         byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         classes = byte_counts[:128] @ ascii_classes
         for character, count in Counter(text.translate(None, _ASCII).decode(errors="replace")).items():
             classes[_character_class(character)] += count
-        found = np.fromiter(map(numbers.get, _bare_words(text), repeat(0)), np.int32)
-        word_bins = np.bincount(bin_of[found].ravel(), minlength=bin_of.shape[1] * WORD_BINS).reshape(-1, WORD_BINS)
         words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
         n_spaces = byte_counts[9:14].sum() + byte_counts[32]
         counts = len(words), classes.sum() - n_spaces, byte_counts[_SYMBOLS].sum(), len(lines) - len(set(lines))
-        return *counts, _n_repeat_words(words), classes.tolist(), word_bins.tolist()
+        profile = dict(zip(_BASE_COUNTS, (*counts, _n_repeat_words(words))), classes=classes.tolist())
+        return profile | describe(profile, _bare_words(text), language)
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def for_each(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        return pa.array([measure(text.as_py(), lang) for text, lang in zip(texts, languages.to_pylist())], result_type)
 
-    histogram = pa.list_(pa.int64())
-    fields = dict.fromkeys(_BASE_COUNTS, pa.int64()) | {"classes": histogram, "word_bins": pa.list_(histogram)}
-    return from_text(measure, pa.struct(fields))
+    return for_each(text_bytes(), F.col("lang"))
 
 
 def _bare_words(text: bytes) -> list[bytes]:

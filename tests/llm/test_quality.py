@@ -1,7 +1,9 @@
 """Base rules and distances to language references. The junk texts are made up for the tests."""
 
+import codecs
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,10 +42,39 @@ def test_junk_goes_and_prose_stays_whatever_its_language_label(spark, references
         assert_documents(quality.drop_low_quality(documents(spark, CLEAN + JUNK, lang), references), CLEAN)
 
 
-def test_short_texts_and_unknown_languages_are_not_judged(spark, references):
+def test_short_texts_are_not_judged_but_unknown_languages_are(spark, references):
     rows = [(1, "A B C D E F G H I J K", "en"), (2, JUNK[0][1], "xx")]
     report = quality.quality_report(documents(spark, rows), references)
-    assert_rows(report.select("doc_id", "kept", F.isnull("class_distance")), [(1, True, True), (2, True, False)])
+    assert_rows(report.select("doc_id", "kept", F.isnull("class_distance")), [(1, True, True), (2, False, False)])
+
+
+def test_prose_of_an_unknown_language_is_not_held_to_foreign_words(spark, references):
+    foreign = [(1, codecs.encode(prose(random.Random(3), 400), "rot13"))]
+    docs = documents(spark, [*foreign, JUNK[0], JUNK[1], JUNK[3]], "xx")
+    assert_documents(quality.drop_low_quality(docs, references), foreign)
+
+
+def test_a_rare_language_is_judged_however_large_the_corpus(spark):
+    rare = [(300 + number, codecs.encode(text, "rot13")) for number, text in CLEAN[:20]]
+    blanks = documents(spark, [(0, "")]).withColumn("doc_id", F.explode(F.sequence(F.lit(1_000), F.lit(31_000))))
+    references = quality.fit_references(documents(spark, CLEAN).union(blanks).union(documents(spark, rare, "xx")))
+    assert list(references) == ["en", "xx"]
+    mislabelled = CLEAN[:20]
+    docs = documents(spark, rare + mislabelled + JUNK, "xx")
+    assert_documents(quality.drop_low_quality(docs, references), rare + mislabelled)
+
+
+def test_any_number_of_languages_get_a_reference(spark):
+    chance = random.Random(4)
+    languages = ["".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    rows = [
+        (number, " ".join(language + word for word in words(chance, 60)), language)
+        for number, language in enumerate(languages * 12)
+    ]
+    references = quality.fit_references(documents(spark, rows))
+    assert list(references) == languages
+    report = quality.quality_report(documents(spark, rows[::50] + [(-1, JUNK[0][1], languages[-1])]), references)
+    assert_rows(report.where("kept").select("doc_id", "nearest_lang"), [(row[0], row[2]) for row in rows[::50]])
 
 
 def test_a_flood_of_near_copies_does_not_become_the_reference(spark):
