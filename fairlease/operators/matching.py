@@ -7,6 +7,7 @@ the links between those heads form the graph whose components are the flats.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ _TRAITS = ("bhk", "floor", "total_floors", "furnishing")
 _BLOCK = 3
 # Without a pin, the best match must be this many times closer in area and rent than any other flat.
 _CLEAR_LEAD = 2
-# For that comparison, area and rent are told apart down to this fraction of their tolerance.
-_FINE_STEPS = 8
+# The search for it widens over these distances, in tolerances. The first ones only save comparisons in a crowd.
+_REACHES = (_CLEAR_LEAD / 64, _CLEAR_LEAD / 8, _CLEAR_LEAD)
 
 
 @dataclass(frozen=True)
@@ -195,34 +196,47 @@ def _touching_cells(cells: DataFrame) -> DataFrame:
 
 
 def _pinless_links(clustered: DataFrame) -> DataFrame:
-    """At most one edge from each flat without a pin, so that it can never tie two pinned flats together."""
-    block, steps = ["quarter", "size_block", "rent_block"], [f"floor({axis} * {_FINE_STEPS})" for axis in _AXES[2:]]
+    """At most one edge from each flat without a pin, so that it can never tie two pinned flats together.
+
+    A flat stops searching once it has seen two others, or one that no flat out of reach could rival. So the
+    result is that of comparing it with all flats of its locality, though in a crowd it meets only the closest.
+    """
     located = clustered.where("quarter is not null").select("cluster_id", "quarter", *_TRAITS, "size", "rent")
+    located = materialize(located.distinct(), "located")
     unpinned = clustered.groupBy("cluster_id").agg(F.expr("count(north) as n_pins")).where("n_pins = 0")
-    seekers = lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi").distinct()
-    seekers, targets = materialize(seekers, "seekers"), located
+    seekers, found = lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi"), []
+    for reach in _REACHES:
+        seekers = materialize(seekers, "seekers")
+        closest = _closest_flats(seekers, located, reach)
+        settled = materialize(closest.where(f"next is not null or {_CLEAR_LEAD} * distance <= {reach}d"), "settled")
+        seekers = lookup(seekers, settled.selectExpr("a as cluster_id"), ["cluster_id"], "left_anti")
+        found.append(settled)
+    leads_clearly = f"coalesce(next > {_CLEAR_LEAD} * distance, true)"
+    return reduce(DataFrame.union, found).where(f"distance <= 1 and {leads_clearly}").select("a", "b")
+
+
+def _closest_flats(seekers: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+    """For each seeking flat ``a``, the closest other flat ``b`` within reach, its ``distance`` and the ``next``."""
+    block = ["quarter", "size_block", "rent_block"]
     for axis in _AXES[2:]:
-        own_block = F.floor(F.col(axis) / _CLEAR_LEAD)
+        own_block = F.floor(F.col(axis) / reach)
         seekers = seekers.withColumn(f"{axis}_block", F.explode(F.sequence(own_block - 1, own_block + 1)))
         targets = targets.withColumn(f"{axis}_block", own_block)
-    # The first and last flat of a fine cell are enough to find a match, or to see that it is ambiguous.
-    flat = "struct(cluster_id, size, rent)"
-    sampled = (
-        _meeting_points(targets, seekers, block)
-        .groupBy(*block, "stated", "gaps", "partner_gaps", *map(F.expr, steps))
-        .agg(F.expr(f"array_distinct(array(min({flat}), max({flat}))) as flats"))
-        .selectExpr("*", "inline(flats)")
-    )
+    # Flats of exactly the same area and rent are equally close. Of three, two remain even if one is the seeker.
+    same_point = f"over (partition by {', '.join(block)}, stated, gaps, partner_gaps, size, rent order by cluster_id)"
+    offered = _meeting_points(targets, seekers, block).selectExpr("*", f"dense_rank() {same_point} as tie")
+    offered = materialize(offered.where("tie <= 3"), "offered")
     rivals = (
-        _meet(_meeting_points(seekers, targets, block), sampled, block)
+        _meet(_meeting_points(seekers, offered, block), offered, block)
         .where("one.cluster_id != two.cluster_id")
+        .withColumn("distance", F.expr("greatest(abs(one.size - two.size), abs(one.rent - two.rent))"))
+        .where(F.col("distance") <= reach)
         .groupBy(F.expr("one.cluster_id as a"), F.expr("two.cluster_id as b"))
-        .agg(F.expr("min(greatest(abs(one.size - two.size), abs(one.rent - two.rent))) as distance"))
+        .agg(F.expr("min(distance) as distance"))
     )
     closest_first = "over (partition by a order by distance, b)"
     ranked = rivals.selectExpr("*", f"row_number() {closest_first} as place", f"lead(distance) {closest_first} as next")
-    leads_clearly = f"coalesce(next > {_CLEAR_LEAD} * distance, true)"
-    return ranked.where(f"place = 1 and distance <= 1 and {leads_clearly}").select("a", "b")
+    return ranked.where("place = 1").drop("place")
 
 
 def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -115,6 +115,36 @@ def test_what_links_sightings_and_what_does_not(spark):
     assert matched.where("listing_id = 3").first()[-4:] == (3, 2, 50_000, 54_000)
 
 
+def test_a_flat_without_a_pin_sees_every_close_flat_whatever_the_ids(spark):
+    rows = [listing(1, price=50_010), listing(2, lat=11.0), listing(3, lat=None)]
+    ambiguous = [listing(4 + number, lat=lat, locality="Hill Top") for number, lat in enumerate([12.0, 13.0, None])]
+    ambiguous += [listing(7 + number, lat=lat, locality="Old Mill") for number, lat in enumerate([None, 14.0, 15.0])]
+    matched = matching.match_flats(frame(spark, "raw_listings", rows + ambiguous))
+    assert column(matched, "flat_id") == [1, 2, 2, 4, 5, 6, 7, 8, 9]
+
+
+def test_flats_without_a_pin_match_as_if_compared_with_all_others(spark):
+    luck, rows, links = random.Random(11), [], []
+    for spread in (10, 100, 1_000, 5_000):
+        for rent in luck.sample(range(100 * spread), 200):
+            size = {"area_sqft": 1_000 + luck.uniform(0, spread / 2), "price": 50_000 + rent}
+            lat = 10 + len(rows) / 100 if luck.random() < 0.8 else None
+            rows.append(listing(len(rows), locality=f"Sector {spread}", lat=lat, **size))
+
+    def distance(one: dict, other: dict) -> float:
+        factors = {"area_sqft": 1.04, "price": 1.15}
+        return max(abs(math.log(one[name] / other[name], factor)) for name, factor in factors.items())
+
+    for seeker in (row for row in rows if row["lat"] is None):
+        others = [row for row in rows if row["locality"] == seeker["locality"] and row is not seeker]
+        (best, flat), (second, _), *_ = sorted((distance(seeker, row), row["listing_id"]) for row in others)
+        if best <= 1 and second > 2 * best:
+            links.append((seeker["listing_id"], flat))
+    matched = matching.match_flats(frame(spark, "raw_listings", rows))
+    assert len(links) > 20
+    assert dict(matched.select("listing_id", "flat_id").collect()) == lowest_connected(range(len(rows)), links)
+
+
 @pytest.mark.parametrize(
     ("cluster", "size"), [(matching.same_flat_clusters, "cluster_size"), (matching.match_flats, "n_sightings")]
 )
