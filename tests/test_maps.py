@@ -1,6 +1,7 @@
 """Map files, and placing listings in wards."""
 
 import json
+from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
@@ -222,6 +223,45 @@ def test_a_bad_response_is_set_aside_and_stops_no_other_city(spark, tmp_path):
     assert set_aside().keys() == bad.keys() - {"cut"}
 
 
+def test_a_city_with_an_item_per_line_is_parsed_in_splits(spark, tmp_path, settings):
+    item = "to_json(struct(id as pos, struct(string(id) as name) as properties)) as item"
+    items = spark.range(2_000).selectExpr("'alder' as city_slug", "id as pos", item)
+    map_files.write_documents(items, items.limit(1), map_files.MAP_RESPONSE, f"{tmp_path}/responses")
+    map_files.write_documents(items, items.limit(0), map_files.FEATURE_COLLECTION, f"{tmp_path}/layers")
+    settings({"spark.sql.files.maxPartitionBytes": 20_000})
+    elements = map_files.read_map_responses(spark, f"{tmp_path}/responses").elements.select("place", "pos")
+    features = map_files.read_layers(spark, f"{tmp_path}/layers").features.selectExpr("pos.feature_no - 1", "int(name)")
+    for read in (elements, features):
+        rows = read.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted(row[:2] for row in rows) == [(number, number) for number in range(2_000)]
+        assert max(Counter(row.task for row in rows).values()) < 1_000
+
+
+def test_line_breaks_do_not_change_what_a_response_holds(spark, tmp_path):
+    # The damaged responses are made up for the test.
+    run = '{"pos":0}\n,{"pos":1}\n,{"pos":2}\n,{"pos":3}'
+    plain = '{"elements":[' + run + "]}"
+    whole = {
+        "plain": plain,
+        "windows": "\N{BYTE ORDER MARK}" + plain.replace("\n", "\r\n"),
+        "uneven": '{"elements":[' + run + ',{"pos":4}\n,' + run + "]}",
+        "elsewhere": '{"notes":[' + run + '],"elements":[{"pos":7}]}',
+        "nested": '{"elements":[{"pos":8,"parts":[' + run + "]}]}",
+    }
+    damaged = {"cut": plain[:-5], "twice": plain * 2, "trailed": plain + "\nx", "holed": plain.replace("2", "?")}
+    for slug, text in (whole | damaged).items():
+        (tmp_path / f"{slug}.json").write_bytes(text.encode())
+    elements, files = map_files.read_map_responses(spark, str(tmp_path))
+    assert sorted(files.select("city_slug", F.isnull("reason")).collect()) == [
+        (slug, slug in whole) for slug in sorted(whole | damaged)
+    ]
+    assert sorted(elements.select("city_slug", "place", "pos").collect()) == [
+        (slug, place, element["pos"])
+        for slug in sorted(whole)
+        for place, element in enumerate(json.loads(whole[slug].encode())["elements"])
+    ]
+
+
 def test_annotated_files_keep_all_else_and_can_be_annotated_again(spark, tmp_path):
     own = {"name": " a", "zone": "007", "n": 7, "yes": "true", "none": None}
     own |= {'é"\\': [1.5, {"_x": "\n"}], "flood_risk": 1}
