@@ -15,7 +15,7 @@ _TICKETS = 2**62
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``benchmark``, ``labels`` or ``conversations`` of an input folder."""
+    """The table ``documents``, ``benchmark``, ``labels``, ``embeddings`` or ``conversations`` of an input folder."""
     return spark.read.parquet(input_path(data_dir, name))
 
 

@@ -1,6 +1,6 @@
 """Ready-made corpus queries, each a function of a session and an input folder.
 
-Each runs one operator over a whole table and returns a row per document. Long outputs are given as counts
+Each runs one operator over a whole table, and most return a row per document. Long outputs are given as counts
 and SHA-256 digests in lower-case hex, so that runs can be audited and compared without storing texts twice.
 """
 
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from fairlease.llm import (
     byte_bpe,
+    collocations,
     decontamination,
+    embedding_dedup,
     jaccard_join,
+    lexical_search,
     line_dedup,
     personal_data,
     quality,
@@ -142,6 +145,21 @@ def token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and class, linking those of one label whose cosine is at least 0.93."""
+    return embedding_dedup.near_duplicate_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most firmly."""
+    return collocations.strongest(collocations.collocations(read_documents(spark, data_dir)), 2000)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def _digest(value: Column, name: str) -> Column:
     return F.sha2(value, 256).alias(f"{name}_sha256")
 

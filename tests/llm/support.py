@@ -86,9 +86,9 @@ def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def sql_rows(data_dir: str, sql: str) -> list[dict]:
+def sql_rows(data_dir: str, sql: str, tables: Sequence[str] = ("documents", "benchmark")) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql)).to_pylist()
 
