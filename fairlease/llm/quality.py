@@ -4,44 +4,43 @@ Each language has two reference histograms, of character classes and of its comm
 document is compared with them by Jensen-Shannon distance. Shouting, symbol soup and keyword lists
 lie far from every reference, whatever their topic. Two base rules on length and repetition come first.
 
-Documents need a column ``lang``; where it is null they are judged like any other but shape no reference.
-A null or empty text has no words and fails the base rules. Copies and repeated rows each get a verdict,
-and count once in a reference.
+The references are a table. A document is joined to that of its own language, or else to the *pooled* reference of
+the whole corpus, whose word histogram needs no vocabulary. Labels can be wrong, so a document that lies too far off
+is also compared with the other languages whose common words it holds.
+
+``lang`` is trimmed and lower-cased. Where it is absent, null, blank or "und", a document shapes only the pooled
+reference. A null or empty text has no words and fails the base rules, and a very long one is measured whole.
+Copies and repeated rows each get a verdict, and count once in a reference.
 """
 
-import string
-import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fairlease.functions.binding import let
+from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import text_bytes
 from fairlease.llm.families import one_per_family
-from fairlease.sources.scratch import scratch_scope
-
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
-# Common words are pooled by rank (1, 2, 3-4, 5-8 and so on), because a document holds too few of each
-# of the rarer ones to compare. A last bin takes all other words.
-COMMON_WORDS = 64
-WORD_BINS = COMMON_WORDS.bit_length() + 1
-
-_PROSE_PUNCTUATION = ".,;:?!'\"()-"
-_SYMBOLS = list(b"#*$%&|<>")
-_REPEAT_WINDOW = 5
-_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_ASCII = bytes(range(128))
-_NOT_LETTERS = (string.punctuation + string.digits).encode()
-_TO_BARE_WORDS = bytes.maketrans(
-    string.ascii_uppercase.encode() + _NOT_LETTERS, string.ascii_lowercase.encode() + b" " * len(_NOT_LETTERS)
+from fairlease.llm.text_profile import (
+    BASE_COUNTS,
+    CHARACTER_CLASSES,
+    COMMON_WORDS,
+    RECURRENCE_BINS,
+    WORD_BINS,
+    bare_words,
+    base_counts,
+    class_histogram,
+    recurrence_histogram,
+    word_histogram,
 )
+from fairlease.operators.joins import attach, lookup, settle
+from fairlease.sources.scratch import materialize, materialize_steps
+
+_HISTOGRAM = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -49,13 +48,13 @@ class QualityRules:
     """The limits that a document must meet.
 
     Base rules: it has ``min_words`` words, and at most ``max_repeat_percent`` of them lie in five-word
-    windows that it repeats. Then it must be within both distances of some language. A histogram is only
+    windows that it repeats. Then it must be within both distances of some reference. A histogram is only
     judged from ``min_class_chars`` characters or ``min_histogram_words`` words on. Because a sample strays
     from its source, a squared distance may also exceed its limit by ``sampling_slack`` over the word count.
 
-    Every language gets a reference that has ``min_reference_documents`` different documents which pass the
-    base rules and have a word histogram. In any other language the common words are unknown, so its documents
-    must be near some language in their character classes only.
+    A reference rests on at least ``min_reference_documents`` different documents with a word histogram. A language
+    gets one only if its typical document is within both distances of the pooled reference, so that a label which
+    holds mostly junk does not become a language.
     """
 
     min_words: int = 10
@@ -68,47 +67,48 @@ class QualityRules:
     min_reference_documents: int = 10
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """A language's common words by rank, and the median share of each bin over its documents."""
-
-    common_words: Sequence[bytes]
-    class_shares: Sequence[float]
-    word_shares: Sequence[float]
-
-
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, LanguageReference]:
-    """The reference of each ``lang``, from all documents. Medians keep a minority of junk from shaping it."""
-    vocabularies = _common_words(docs, _learnable_languages(docs, rules))
-    if not vocabularies:
-        return {}
-    with scratch_scope(docs.sparkSession):
-        typical = _typical_shares(docs, vocabularies, rules).collect()
-    split = len(CHARACTER_CLASSES)
-    return {
-        row.lang: LanguageReference(vocabularies[row.lang], row.shares[:split], row.shares[split:])
-        for row in sorted(typical)
-        if row.n >= rules.min_reference_documents and any(row.shares[:split]) and any(row.shares[split:])
-    }
-
-
-def quality_report(
-    docs: DataFrame, references: Mapping[str, LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A stored row per ``lang``, null for the pool, with ``class_shares``, ``word_shares`` and ``common_words``.
+
+    The shares are medians over the documents, which keeps a minority of junk from shaping them. A language's common
+    words are those that the most of its documents count among their own commonest.
+    """
+
+    def steps() -> DataFrame:
+        families = materialize_steps(docs.sparkSession, "families", lambda: _families(docs, rules))
+        typical = F.struct(
+            _median_shares("classes", len(CHARACTER_CLASSES)).alias("class_shares"),
+            _median_shares("recurrence", RECURRENCE_BINS).alias("word_shares"),
+        )
+        typical = F.when(F.count("*") >= rules.min_reference_documents, typical)
+        pool = settle(families.agg(typical.alias("pool")).select("pool.*"), ())
+        languages = attach(families.where("lang is not null").groupBy("lang").agg(typical.alias("own")), pool, ())
+        admitted = languages.where(
+            (jensen_shannon_distance(F.col("own.class_shares"), F.col("class_shares")) <= rules.max_class_distance)
+            & (jensen_shannon_distance(F.col("own.word_shares"), F.col("word_shares")) <= rules.max_word_distance)
+        )
+        worded = materialize(admitted.select("lang", "own.class_shares").join(_common_words(families), "lang"), "words")
+        own = worded.join(_typical_words(docs, families, worded), "lang")
+        return own.unionByName(pool.dropna(), allowMissingColumns=True)
+
+    return materialize_steps(docs.sparkSession, "references", steps)
+
+
+def quality_report(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id``, counts, ``base_failed``, ``kept``, and ``nearest_lang`` with the two distances to it.
 
     Words are split at ASCII white space. The counts are ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that repeat an earlier line) and
-    ``n_repeat_words``. A distance is null where the text is too short for it or there is no reference.
+    ``n_repeat_words``. The language is the document's own, null for the pool, unless only another is near enough.
+    A distance is null where the text is too short for it or there is no reference.
     """
-    return docs.select("doc_id", _assessment(references, rules).alias("found")).select("doc_id", "found.*")
+    judged = _judged(docs, F.struct("doc_id"), references, rules)
+    return judged.select("row.doc_id", *BASE_COUNTS, "base_failed", "kept", "nearest.*")
 
 
-def drop_low_quality(
-    docs: DataFrame, references: Mapping[str, LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The documents that are kept, unchanged. Nothing is shuffled."""
-    return docs.where(_assessment(references, rules).kept)
+def drop_low_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that are kept, unchanged."""
+    return _judged(docs, F.struct("*"), references, rules).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -129,186 +129,119 @@ def _shares(counts: Column) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
 
 
-def _fails_base_rules(profile: Column, rules: QualityRules) -> Column:
-    repetitive = 100 * profile.n_repeat_words > rules.max_repeat_percent * profile.n_words
-    return (profile.n_words < rules.min_words) | repetitive
+def _language(docs: DataFrame) -> Column:
+    label = F.lower(F.trim((F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")))
+    return F.when(~label.isin("", "und"), label).alias("lang")
 
 
-def _assessment(references: Mapping[str, LanguageReference], rules: QualityRules) -> Column:
-    def verdict(profile: Column) -> Column:
-        base_failed = _fails_base_rules(profile, rules)
-        return F.struct(
-            *[profile[name].alias(name) for name in _BASE_COUNTS],
-            base_failed.alias("base_failed"),
-            (~base_failed & ~profile.too_far).alias("kept"),
-            profile.nearest_lang.alias("nearest_lang"),
-            jensen_shannon_distance(profile.classes, profile.class_shares).alias("class_distance"),
-            jensen_shannon_distance(profile.word_bins, profile.word_shares).alias("word_distance"),
-        )
+def _families(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """One document of each family of copies, if it has enough words, with all that needs no vocabulary."""
 
-    fields = {"too_far": pa.bool_(), "nearest_lang": pa.string(), "word_bins": pa.list_(pa.int64())}
-    fields |= dict.fromkeys(("class_shares", "word_shares"), pa.list_(pa.float64()))
-    return let(_profile(_nearest_search(references, rules), fields), verdict)
+    def survey(text: bytes) -> tuple | None:
+        if len(words := bare_words(text)) < max(rules.min_histogram_words, 1):
+            return None
+        commonest = b" ".join([word for word, _ in Counter(words).most_common()[:COMMON_WORDS]])
+        return class_histogram(text), recurrence_histogram(words), commonest
 
+    surveyed = from_text(survey, pa.struct({"classes": _HISTOGRAM, "recurrence": _HISTOGRAM, "commonest": pa.binary()}))
+    leaders = one_per_family(docs, _language(docs), F.xxhash64("text").alias("text_id"), surveyed.alias("survey"))
+    return leaders.where("survey is not null").select("lang", "text_id", "survey.*")
 
-def _nearest_search(references: Mapping[str, LanguageReference], rules: QualityRules) -> Callable[..., dict]:
-    """A function that compares a document with all references at once, because its ``lang`` may be null or wrong.
 
-    It gives ``too_far``, ``nearest_lang``, and that language's shares for the histograms that can be judged.
-    """
-    languages = sorted(references)
-    known = {None, *languages}
-    class_shares = np.array([references[language].class_shares for language in languages])
-    word_shares = np.array([references[language].word_shares for language in languages])
-    word_bins = _word_binner([references[language].common_words for language in languages])
-
-    def nearest(profile: dict, words: list[bytes], language: str | None) -> dict:
-        long_enough = sum(profile["classes"]) >= max(rules.min_class_chars, 1)
-        wordy_enough = len(words) >= max(rules.min_histogram_words, 1)
-        if not languages or not (long_enough or wordy_enough):
-            return {"too_far": False}
-        too_far, compared = np.zeros(len(languages), bool), {}
-        if long_enough:
-            compared["class_shares"] = class_shares
-            remoteness = _squared_distances(np.array(profile["classes"]), class_shares)
-            if profile["n_words"]:
-                too_far |= remoteness > rules.max_class_distance**2 + rules.sampling_slack / profile["n_words"]
-        if wordy_enough:
-            compared |= {"word_bins": word_bins(words), "word_shares": word_shares}
-            remoteness = _squared_distances(compared["word_bins"], word_shares)
-            if language in known:
-                too_far |= remoteness > rules.max_word_distance**2 + rules.sampling_slack / len(words)
-        best = np.lexsort((remoteness, too_far))[0]
-        found = {name: values[best].tolist() for name, values in compared.items()}
-        return found | {"too_far": bool(too_far[best]), "nearest_lang": languages[best]}
-
-    return nearest
-
-
-def _squared_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The square of ``jensen_shannon_distance`` for each row of histograms."""
-    p, q = (counts / counts.sum(-1, keepdims=True) for counts in (one, other))
-    mean = (p + q) / 2
-    bits = sum(share * np.log2(np.divide(share, mean, out=np.ones(mean.shape), where=share > 0)) for share in (p, q))
-    return np.abs(bits.sum(-1)) / 2
-
-
-def _word_binner(vocabularies: Sequence[Sequence[bytes]]) -> Callable[[list[bytes]], np.ndarray]:
-    """A function from words to their histogram in each vocabulary. A word costs only where it is common."""
-    n_languages, places = len(vocabularies), defaultdict(list)
-    for language, words in enumerate(vocabularies):
-        for rank, word in enumerate(words):
-            places[word].append(language * WORD_BINS + rank.bit_length())
-    slots = {word: np.array(found) for word, found in places.items()}
-
-    def word_bins(words: list[bytes]) -> np.ndarray:
-        bins = np.zeros((n_languages, WORD_BINS), np.int64)
-        if counts := Counter(filter(slots.__contains__, words)):
-            found = [slots[word] for word in counts]
-            np.add.at(bins.ravel(), np.concatenate(found), np.repeat(list(counts.values()), list(map(len, found))))
-        bins[:, -1] = len(words) - bins.sum(1)
-        return bins
-
-    return word_bins
-
-
-def _learnable_languages(docs: DataFrame, rules: QualityRules) -> list[str]:
-    counted = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    return sorted(row.lang for row in counted.where(F.col("count") >= rules.min_reference_documents).collect())
-
-
-def _common_words(docs: DataFrame, languages: list[str]) -> dict[str, list[bytes]]:
-    """Each language's words that are found in the most documents, the commonest first."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = defaultdict(Counter)
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                counts[language].update(set(_bare_words(text.as_py())))
-            for language, found in counts.items():
-                words, numbers = pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())
-                yield pa.record_batch({"lang": pa.repeat(language, len(found)), "word": words, "n": numbers})
-
-    texts = docs.where(F.col("lang").isin(languages)).select("lang", text_bytes().alias("text"))
-    ranked = (
-        texts.mapInArrow(count_words, "lang string, word binary, n bigint")
-        .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
-    )
-    vocabularies = {language: [] for language in languages}
-    # Spark applies this limit in every task before it gathers a language.
-    for row in sorted(ranked.where(F.col("rank") <= COMMON_WORDS).collect(), key=lambda row: row.rank):
-        vocabularies[row.lang].append(bytes(row.word))
-    return vocabularies
-
-
-def _typical_shares(docs: DataFrame, vocabularies: Mapping[str, Sequence[bytes]], rules: QualityRules) -> DataFrame:
-    """Per language, the median ``shares`` of both histograms over the ``n`` documents that pass the base rules."""
-    bin_of = {
-        language: {word: rank.bit_length() for rank, word in enumerate(words)}
-        for language, words in vocabularies.items()
-    }
-
-    def in_own_language(_: dict, words: list[bytes], language: str) -> dict:
-        found = np.fromiter(map(bin_of[language].get, words, repeat(WORD_BINS - 1)), np.int32)
-        return {"word_bins": np.bincount(found, minlength=WORD_BINS).tolist()}
-
-    measured = _profile(in_own_language, {"word_bins": pa.list_(pa.int64())}).alias("profile")
-    profiled = one_per_family(docs.where(F.col("lang").isin(list(vocabularies))), F.col("lang"), measured)
-    profile, own_bins = F.col("profile"), F.col("profile.word_bins")
-    wordy_enough = _total(own_bins) >= max(rules.min_histogram_words, 1)
-    usable = profiled.where(~_fails_base_rules(profile, rules) & wordy_enough)
-    shares = usable.select("lang", F.concat(_shares(profile.classes), _shares(own_bins)).alias("shares"))
+def _median_shares(histogram: str, n_bins: int) -> Column:
+    total = sum(F.col(histogram)[number] for number in range(n_bins))
     # Rounding bounds the distinct values that an exact median has to hold.
-    medians = [F.median(F.round(F.col("shares")[number], 4)) for number in range(len(CHARACTER_CLASSES) + WORD_BINS)]
-    return shares.groupBy("lang").agg(F.array(*medians).alias("shares"), F.count("*").alias("n"))
-
-
-def _profile(describe: Callable[..., dict], fields: Mapping[str, pa.DataType]) -> Column:
-    """The base counts, the histogram ``classes``, and the ``fields`` of ``describe(those, bare words, lang)``."""
-    counted = dict.fromkeys(_BASE_COUNTS, pa.int64()) | {"classes": pa.list_(pa.int64())}
-    result_type = pa.struct({**counted, **fields})
-    ascii_classes = np.eye(len(CHARACTER_CLASSES), dtype=np.int64)[[_character_class(chr(code)) for code in _ASCII]]
-
-    def measure(text: bytes, language: str | None) -> dict:
-        byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        classes = byte_counts[:128] @ ascii_classes
-        for character, count in Counter(text.translate(None, _ASCII).decode(errors="replace")).items():
-            classes[_character_class(character)] += count
-        words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-        n_spaces = byte_counts[9:14].sum() + byte_counts[32]
-        counts = len(words), classes.sum() - n_spaces, byte_counts[_SYMBOLS].sum(), len(lines) - len(set(lines))
-        profile = dict(zip(_BASE_COUNTS, (*counts, _n_repeat_words(words))), classes=classes.tolist())
-        return profile | describe(profile, _bare_words(text), language)
-
-    @F.arrow_udf(from_arrow_type(result_type))
-    def for_each(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return pa.array([measure(text.as_py(), lang) for text, lang in zip(texts, languages.to_pylist())], result_type)
-
-    return for_each(text_bytes(), F.col("lang"))
-
-
-def _bare_words(text: bytes) -> list[bytes]:
-    return text.translate(_TO_BARE_WORDS).split()
-
-
-def _character_class(character: str) -> int:
-    category = unicodedata.category(character)
-    if category[0] in "LM":
-        name = "capital" if character.isupper() else "letter"
-    elif category[0] == "P" and (character in _PROSE_PUNCTUATION or not character.isascii()):
-        name = "punctuation"
-    else:
-        name = "digit" if category[0] == "N" else "space" if character.isspace() else "symbol"
-    return CHARACTER_CLASSES.index(name)
-
-
-def _n_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*[words[offset:] for offset in range(_REPEAT_WINDOW)]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    repeated = np.fromiter(map(counts.get, windows), np.int64) > 1
-    return int(np.count_nonzero(np.convolve(repeated, np.ones(_REPEAT_WINDOW, np.int8))))
+    return F.array(*[F.median(F.round(F.try_divide(F.col(histogram)[number], total), 4)) for number in range(n_bins)])
+
+
+def _common_words(families: DataFrame) -> DataFrame:
+    votes = families.where("lang is not null").selectExpr("lang", "explode(split(string(commonest), ' ')) as word")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = votes.groupBy("lang", "word").count().where("count > 1").withColumn("rank", rank)
+    # Spark applies this limit in every task before it gathers a language.
+    common = ranked.where(F.col("rank") <= COMMON_WORDS).groupBy("lang")
+    return common.agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ') as common_words"))
+
+
+def _typical_words(docs: DataFrame, families: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def histograms(texts: pa.Array, common_words: pa.Array) -> pa.Array:
+        pairs = zip(texts, common_words.to_pylist())
+        return pa.array([word_histogram(bare_words(text.as_py()), common) for text, common in pairs], _HISTOGRAM)
+
+    texts = lookup(docs.select(_language(docs), "text"), vocabularies, ["lang"], "inner")
+    words = histograms(text_bytes(), F.col("common_words").cast("binary")).alias("words")
+    counted = texts.select("lang", F.xxhash64("text").alias("text_id"), words).distinct()
+    leading = counted.join(families.hint("merge"), ["lang", "text_id"], "left_semi")
+    return leading.groupBy("lang").agg(_median_shares("words", WORD_BINS).alias("word_shares"))
+
+
+def _judged(docs: DataFrame, row: Column, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """``row``, the base counts, ``base_failed``, ``kept`` and ``nearest`` for every document."""
+    texts = lookup(docs.select(row.alias("row"), _language(docs), "text"), references, ["lang"])
+    pool = references.where("lang is null").first()
+    pooled = {name: F.coalesce(name, F.lit(pool[name])) for name in ("class_shares", "word_shares")} if pool else {}
+    measured = texts.withColumns(pooled).withColumn("profile", _profile()).select("*", "profile.*")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    compared = _compared(measured, rules).withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+    doubted = F.expr("if(is_near or base_failed, null, struct(xxhash64(text) as text_id, text, classes)) as doubted")
+    first = materialize(compared.select("row", *BASE_COUNTS, "base_failed", "nearest", doubted), "verdicts")
+
+    doubtful = first.where("doubted is not null")
+    matches = materialize(_other_languages(doubtful.select("doubted.*", "n_words"), references, rules), "matches")
+    retried = lookup(doubtful.select("*", "doubted.text_id"), matches, ["text_id"])
+    retried = retried.withColumns({"kept": F.isnotnull("match"), "nearest": F.coalesce("match", "nearest")})
+    settled = first.where("doubted is null").withColumn("kept", ~F.col("base_failed"))
+    return settled.union(retried.select(settled.columns))
+
+
+def _profile() -> Column:
+    """The base counts and the histograms ``classes`` and ``words``, the latter by the row's ``common_words``."""
+    fields = pa.struct(dict.fromkeys(BASE_COUNTS, pa.int64()) | {"classes": _HISTOGRAM, "words": _HISTOGRAM})
+
+    def measure(text: bytes, common_words: bytes | None) -> dict:
+        words = bare_words(text)
+        histogram = word_histogram(words, common_words) if common_words else recurrence_histogram(words)
+        return base_counts(text) | {"classes": class_histogram(text), "words": histogram}
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def for_each(texts: pa.Array, common_words: pa.Array) -> pa.Array:
+        return pa.array([measure(text.as_py(), own) for text, own in zip(texts, common_words.to_pylist())], fields)
+
+    return for_each(text_bytes(), F.col("common_words").cast("binary"))
+
+
+def _compared(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``nearest``, the distances from each row's histograms to its reference, and whether that ``is_near``."""
+
+    def distance(counts: str, shares: str, fewest: int) -> Column:
+        return F.when(_total(F.col(counts)) >= fewest, jensen_shannon_distance(F.col(counts), F.col(shares)))
+
+    def within(name: str, limit: float, n_words: Column) -> Column:
+        slack = F.try_divide(F.lit(rules.sampling_slack), n_words)
+        return F.coalesce(F.col(name) ** 2 <= limit**2 + slack, F.lit(True))
+
+    nearest = F.struct(
+        F.when(F.isnotnull("common_words"), F.col("lang")).alias("nearest_lang"),
+        distance("classes", "class_shares", rules.min_class_chars).alias("class_distance"),
+        distance("words", "word_shares", rules.min_histogram_words).alias("word_distance"),
+    )
+    in_classes = within("nearest.class_distance", rules.max_class_distance, F.col("n_words"))
+    in_words = within("nearest.word_distance", rules.max_word_distance, _total(F.col("words")))
+    return rows.withColumn("nearest", nearest).withColumn("is_near", in_classes & in_words)
+
+
+def _other_languages(doubtful: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``text_id`` the ``match`` that is nearest in words, among the near languages that it shares a word with."""
+    counted = pa.list_(pa.struct({"word": pa.binary(), "times": pa.int64()}))
+    own_words = from_text(lambda text: list(Counter(bare_words(text)).items()), counted).alias("own")
+    texts = doubtful.dropDuplicates(["text_id"]).select("text_id", "n_words", "classes", own_words)
+    texts = materialize(texts.withColumn("n_bare", _total(F.col("own.times"))), "doubtful")
+    index = references.selectExpr("lang", "posexplode(split(common_words, ' ')) as (rank, word)")
+    index = index.selectExpr("lang", "binary(word) as word", "if(rank = 0, 0, length(bin(rank))) as bin")
+    bins = ", ".join(f"sum(if(bin = {number}, times, 0))" for number in range(WORD_BINS - 1))
+    shared = lookup(texts.selectExpr("text_id", "inline(own)"), index, ["word"], "inner").groupBy("text_id", "lang")
+    shared = shared.agg(F.expr(f"array({bins}) as common")).join(texts.drop("own"), "text_id")
+    histograms = shared.withColumn("words", F.concat("common", F.array(F.col("n_bare") - _total(F.col("common")))))
+    near = _compared(lookup(histograms, references, ["lang"], "inner"), rules).where("is_near")
+    return near.groupBy("text_id").agg(F.expr("min_by(nearest, struct(nearest.word_distance, lang)) as match"))

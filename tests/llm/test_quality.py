@@ -3,14 +3,18 @@
 import codecs
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from fairlease.llm import quality, queries
+from fairlease.llm.text_profile import class_histogram
 from tests.llm import by_hand
 from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, prose, stored, words
+from tests.support import NOTHING_IS_SMALL
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 CHANCE = random.Random(2)
@@ -23,6 +27,45 @@ JUNK = [
 ]
 
 
+def languages_of(references) -> list[str]:
+    return sorted(row.lang for row in references.dropna().collect())
+
+
+def distances_by_hand(text: str, reference) -> tuple[float | None, float | None, bool]:
+    """The class and word distances to one reference, and whether both are within their limits."""
+
+    def distance(counts: list[int], shares: list[float]) -> float:
+        def entropy(values: list[float]) -> float:
+            return -sum(value / sum(values) * math.log2(value / sum(values)) for value in values if value)
+
+        mixed = [count / sum(counts) + share / sum(shares) for count, share in zip(counts, shares, strict=True)]
+        return math.sqrt(abs(entropy(mixed) - (entropy(counts) + entropy(shares)) / 2))
+
+    bare = re.findall(r"[^\t-\r -@\[-`{-~]+", by_hand.lower(text))
+    if reference.lang:
+        ranks = {word: rank for rank, word in enumerate(reference.common_words.split(" "), 1)}
+        bins = Counter(math.ceil(math.log2(ranks.get(word, 65))) for word in bare)
+    else:
+        stretches = [bare[: end + 30][-30:] for end in range(0, len(bare), 30)]
+        bins = Counter(min(stretch.count(word), 3) - 1 for stretch in stretches for word in stretch)
+    counts = [bins[number] for number in range(len(reference.word_shares))]
+    in_classes = distance(class_histogram(text.encode()), reference.class_shares) if len(text) >= 80 else None
+    in_words = distance(counts, reference.word_shares) if len(bare) >= 30 else None
+    limits = (in_classes, 0.25, len(by_hand.split(text))), (in_words, 0.2, sum(counts))
+    return in_classes, in_words, all(found is None or found**2 <= most**2 + 4 / n for found, most, n in limits)
+
+
+def verdict_by_hand(text: str, lang: str | None, references: dict) -> tuple:
+    """Whether the text is kept, the language that decided, and the distances to it."""
+    own = references.get(lang, references[None])
+    *distances, is_near = distances_by_hand(text, own)
+    if is_near or by_hand.base_counts(text)[-1]:
+        return not by_hand.base_counts(text)[-1], own.lang, *distances
+    others = {name: distances_by_hand(text, other) for name, other in references.items() if name}
+    near = sorted((found[1], name) for name, found in others.items() if found[2])
+    return (True, near[0][1], *others[near[0][1]][:2]) if near else (False, own.lang, *distances)
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     return quality.fit_references(documents(spark, CLEAN + JUNK + odd_rows()))
@@ -50,7 +93,7 @@ def test_short_texts_are_not_judged_but_unknown_languages_are(spark, references)
 
 def test_prose_of_an_unknown_language_is_not_held_to_foreign_words(spark, references):
     foreign = [(1, codecs.encode(prose(random.Random(3), 400), "rot13"))]
-    docs = documents(spark, [*foreign, JUNK[0], JUNK[1], JUNK[3]], "xx")
+    docs = documents(spark, [*foreign, *JUNK], "xx")
     assert_documents(quality.drop_low_quality(docs, references), foreign)
 
 
@@ -58,7 +101,7 @@ def test_a_rare_language_is_judged_however_large_the_corpus(spark):
     rare = [(300 + number, codecs.encode(text, "rot13")) for number, text in CLEAN[:20]]
     blanks = documents(spark, [(0, "")]).withColumn("doc_id", F.explode(F.sequence(F.lit(1_000), F.lit(31_000))))
     references = quality.fit_references(documents(spark, CLEAN).union(blanks).union(documents(spark, rare, "xx")))
-    assert list(references) == ["en", "xx"]
+    assert languages_of(references) == ["en", "xx"]
     mislabelled = CLEAN[:20]
     docs = documents(spark, rare + mislabelled + JUNK, "xx")
     assert_documents(quality.drop_low_quality(docs, references), rare + mislabelled)
@@ -72,7 +115,7 @@ def test_any_number_of_languages_get_a_reference(spark):
         for number, language in enumerate(languages * 12)
     ]
     references = quality.fit_references(documents(spark, rows))
-    assert list(references) == languages
+    assert languages_of(references) == languages
     report = quality.quality_report(documents(spark, rows[::50] + [(-1, JUNK[0][1], languages[-1])]), references)
     assert_rows(report.where("kept").select("doc_id", "nearest_lang"), [(row[0], row[2]) for row in rows[::50]])
 
@@ -83,6 +126,35 @@ def test_a_flood_of_near_copies_does_not_become_the_reference(spark):
     assert_documents(quality.drop_low_quality(docs, quality.fit_references(docs)), CLEAN)
 
 
+def test_copies_of_a_clean_text_change_no_reference_and_no_verdict(spark, references):
+    copies = [(1000 + number, max((text for _, text in CLEAN), key=len)) for number in range(150)]
+    docs = documents(spark, CLEAN + JUNK + copies)
+    with_copies = quality.fit_references(docs.union(documents(spark, odd_rows())))
+    assert_rows(with_copies, references.collect())
+    assert_documents(quality.drop_low_quality(docs, with_copies), CLEAN + copies)
+
+
+def test_junk_under_a_label_of_its_own_becomes_no_language(spark, settings):
+    settings(NOTHING_IS_SMALL)
+    chance = random.Random(5)
+    shouting = [" ".join(f"{word.upper()}!!" for word in words(chance, 90)) for _ in range(36)]
+    keywords = [" ".join(word for word in words(chance, 400) if len(word) > 6) for _ in range(24)]
+    labels = ["en", "und", "zz"] * 12 + ["kw"] * 12 + ["EN", " en", "rare", None] * 3
+    docs = documents(spark, CLEAN + list(zip(range(300, 400), shouting + keywords, labels)))
+    references = quality.fit_references(docs)
+    assert languages_of(references) == ["en"]
+    assert_documents(quality.drop_low_quality(docs, references), CLEAN)
+
+
+def test_a_table_without_languages_is_judged_by_the_pool(spark):
+    docs = documents(spark, CLEAN + JUNK).select("doc_id", "text")
+    assert_rows(quality.drop_low_quality(docs, quality.fit_references(docs)), CLEAN)
+
+
+def test_characters_fall_into_their_classes():
+    assert class_histogram("aéनि ÉZ\t7٣.«#€🙂".encode()) == [4, 2, 2, 2, 2, 3]
+
+
 def test_distance_of_known_histograms(spark):
     pairs = [([1, 1], [5, 5]), ([3, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     found = spark.range(1).select(*[quality.jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs]).first()
@@ -90,9 +162,20 @@ def test_distance_of_known_histograms(spark):
 
 
 def test_without_references_the_base_rules_decide(spark):
-    assert quality.fit_references(documents(spark, [])) == {}
-    assert quality.quality_report(documents(spark, []), {}).count() == 0
-    assert_documents(quality.drop_low_quality(documents(spark, [*JUNK, (9, "too short")]), {}), JUNK)
+    none = quality.fit_references(documents(spark, []))
+    assert none.count() == quality.quality_report(documents(spark, []), none).count() == 0
+    assert_documents(quality.drop_low_quality(documents(spark, [*JUNK, (9, "too short")]), none), JUNK)
+
+
+def test_verdicts_and_distances_equal_those_by_hand(spark, typical_dir):
+    rows = stored(typical_dir, "documents", "doc_id", "text", "lang")
+    references = quality.fit_references(documents(spark, rows))
+    by_lang = {row.lang: row for row in references.collect()}
+    # Made up: a fifth of the labels is wrong and a fifth is missing.
+    rows = [(doc_id, text, ["fr", None, lang, lang, lang][doc_id % 5]) for doc_id, text, lang in rows]
+    found = {row.doc_id: row[-4:] for row in quality.quality_report(documents(spark, rows), references).collect()}
+    for doc_id, text, lang in rows:
+        assert found[doc_id] == pytest.approx(verdict_by_hand(text, lang, by_lang), abs=1e-7)
 
 
 def test_generated_documents_agree_with_their_labels(spark, typical_dir):
@@ -101,6 +184,8 @@ def test_generated_documents_agree_with_their_labels(spark, typical_dir):
         assert found[doc_id][1:7] == by_hand.base_counts(text)
     judged = [(good, found[doc_id]) for doc_id, good in stored(typical_dir, "labels", "doc_id", "quality")]
     assert all(row.kept for good, row in judged if good and not row.base_failed)
+    junk = [row.kept for good, row in judged if not good]
+    assert sum(junk) <= 0.1 * len(junk)
     # Shorter junk, much of it half prose, is given the benefit of the sampling slack.
     long_junk = [row.kept for good, row in judged if not good and not row.base_failed and row.n_words >= 150]
     assert len(long_junk) > 15
