@@ -7,16 +7,28 @@ records that have it. A new dataset needs a ``Layout``, not code.
 *Records* are DataFrames of ``conv_id`` and ``record``, a variant; see ``json_records`` and ``typed_records``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from fairlease.operators.joins import lookup
 from fairlease.sources.scratch import materialize
 
-_MIN_DEPTH = 4
+# Records are walked in this many strides of this many levels, which is deeper than a variant can be nested.
+_STRIDES = 32
+_PLAIN_TYPES = (
+    types.StringType,
+    types.NumericType,
+    types.BooleanType,
+    types.BinaryType,
+    types.DateType,
+    types.VariantType,
+)
 
 
 @dataclass(frozen=True)
@@ -41,13 +53,15 @@ class Source:
 class Layout:
     """The turns of one kind of record, in order.
 
-    ``roles`` renames speakers. ``turn_path`` is for datasets with a record per turn, and holds its number.
+    ``roles`` renames speakers. ``turn_path`` is for datasets with a record per turn, and holds its number. In
+    other datasets, the records of one conversation go by their number at ``record_path``, or else as they are stored.
     """
 
     name: str
     sources: tuple[Source, ...]
     roles: Mapping[str, str] = field(default_factory=dict)
     turn_path: str | None = None
+    record_path: str = "turn"
 
     @property
     def required_paths(self) -> list[str]:
@@ -60,6 +74,17 @@ class Layout:
         ]
 
 
+class CanonicalTurns(NamedTuple):
+    """``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The ``unmatched`` records fit no layout.
+
+    Where a record holds several turns, ``turn`` counts within it, and ``of_record`` has the record's ``number`` and
+    its stored ``position``, which breaks ties.
+    """
+
+    turns: DataFrame
+    unmatched: DataFrame
+
+
 _SYSTEM = Source("system", "system", optional=True)
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -73,6 +98,8 @@ LAYOUTS = (
     Layout("prompt_completion", (_SYSTEM, Source("prompt", "user"), Source("completion", "assistant"))),
     Layout("prompt_response", (_SYSTEM, Source("prompt", "user"), Source("response", "assistant"))),
     Layout("question_answer", (Source("question", "user"), Source("answer", "assistant"))),
+    Layout("message_rows", (Source("content", role_path="role"),), _SPEAKERS, turn_path="turn"),
+    Layout("speaker_rows", (Source("value", role_path="from"),), _SPEAKERS, turn_path="turn"),
 )
 
 
@@ -82,8 +109,11 @@ def json_records(rows: DataFrame, column: str) -> DataFrame:
 
 
 def typed_records(rows: DataFrame) -> DataFrame:
-    """Records from a table with ``conv_id`` whose columns, nested or not, are the fields. Null fields are present."""
-    return rows.select("conv_id", F.to_variant_object(F.struct("*")).alias("record"))
+    """Records from a table with ``conv_id`` whose columns, nested or not, are the fields. Null fields are present.
+
+    Map keys, and values of a type that a variant cannot hold, become text.
+    """
+    return rows.select("conv_id", F.to_variant_object(F.struct("*").cast(_variant_ready(rows.schema))).alias("record"))
 
 
 def layout_catalogue(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -91,58 +121,83 @@ def layout_catalogue(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     fits = [
         F.when(F.size(F.array_except(F.lit(layout.required_paths), "paths")) == 0, layout.name) for layout in layouts
     ]
-    shapes = _fingerprinted(records, layouts).groupBy("fingerprint", "paths").agg(F.count("*").alias("n_records"))
+    shapes = _fingerprinted(records).groupBy("fingerprint", "paths").agg(F.count("*").alias("n_records"))
     return shapes.withColumn("layout", F.coalesce(*fits))
 
 
-def with_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The records with ``fingerprint`` and ``layout``. Those with a null layout are the ones to quarantine."""
+def with_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> tuple[DataFrame, DataFrame]:
+    """The records that have a ``layout``, and the others, which are the ones to quarantine, with ``fingerprint``."""
     chosen = materialize(layout_catalogue(records, layouts).select("fingerprint", "layout"), "layouts")
-    return lookup(_fingerprinted(records, layouts).drop("paths"), chosen, ["fingerprint"])
+    placed = _fingerprinted(records).drop("paths").withColumn("position", F.monotonically_increasing_id())
+    known, unknown = chosen.where("layout is not null"), chosen.where("layout is null")
+    unmatched = placed.limit(0) if unknown.isEmpty() else lookup(placed, unknown, ["fingerprint"], "left_semi")
+    return lookup(placed, known, ["fingerprint"], "inner"), unmatched.drop("position")
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``conv_id``, ``turn``, ``role`` and ``text`` for every turn of every record that has a layout.
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> CanonicalTurns:
+    """The turns of every record that has a layout, and the records that have none.
 
     Null roles and texts become empty. Fields that the layout does not name are ignored, and repeated
     records give repeated turns. A text given as a list of parts is the parts' ``text`` fields in a row.
     """
+    matched, unmatched = with_layouts(records, layouts)
     turns = F.coalesce(*[F.when(F.col("layout") == layout.name, _turns(layout)) for layout in layouts])
-    return with_layouts(records, layouts).select("conv_id", F.inline(turns))
+    return CanonicalTurns(matched.select("conv_id", F.inline(turns)), unmatched)
+
 
+def _variant_ready(kind: types.DataType) -> types.DataType:
+    if isinstance(kind, types.StructType):
+        return types.StructType([types.StructField(part.name, _variant_ready(part.dataType)) for part in kind])
+    if isinstance(kind, types.ArrayType):
+        return types.ArrayType(_variant_ready(kind.elementType))
+    if isinstance(kind, types.MapType):
+        return types.MapType(types.StringType(), _variant_ready(kind.valueType))
+    return kind if isinstance(kind, _PLAIN_TYPES) else types.StringType()
 
-def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    depths = [1 + path.count(".") + path.count("[]") for layout in layouts for path in layout.required_paths]
-    paths = F.sort_array(F.array_distinct(_paths(F.col("record"), None, max(_MIN_DEPTH, *depths))))
-    listed = records.select("conv_id", "record", paths.alias("paths"))
+
+def _fingerprinted(records: DataFrame) -> DataFrame:
+    listed = records.select("conv_id", "record", F.sort_array(_paths(F.col("record"))).alias("paths"))
     return listed.withColumn("fingerprint", F.sha2(F.to_json("paths"), 256))
 
 
-def _paths(value: Column, parent: Column | None, depth: int) -> Column:
-    """The paths of the fields and list elements up to ``depth`` levels below a value."""
+def _paths(record: Column) -> Column:
+    """The distinct paths of all fields and list elements. Expressions cannot recurse, so this goes level by level."""
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        fields = F.map_entries(F.try_variant_get(parent.value, "$", "map<string, variant>"))
+        elements = F.try_variant_get(parent.value, "$", "array<variant>")
+        return F.coalesce(
+            F.transform(fields, lambda entry: node(F.concat_ws(".", parent.path, entry.key), entry.value)),
+            F.transform(elements, lambda element: node(F.concat_ws("", parent.path, F.lit("[]")), element)),
+            F.array(),
+        )
+
+    def descend(walk: Column) -> Column:
+        level = F.flatten(F.transform(walk.level, children))
+        return F.struct(F.array_union(walk.paths, walk.level.path).alias("paths"), level.alias("level"))
+
+    def repeated(step: Callable[[Column], Column], walk: Column) -> Column:
+        def go_on(so_far: Column, _: Column) -> Column:
+            return F.when(F.size(so_far.level) > 0, step(so_far)).otherwise(so_far)
 
-    def below(child: Column, path: Column) -> Column:
-        return F.concat(F.array(path), _paths(child, path, depth - 1)) if depth > 1 else F.array(path)
+        return F.aggregate(F.array_repeat(F.lit(0), _STRIDES), walk, go_on)
 
-    above = [] if parent is None else [parent]
-    fields = F.transform(
-        F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")),
-        lambda entry: F.struct(F.concat_ws(".", *above, entry.key).alias("path"), entry.value.alias("value")),
-    )
-    elements = F.transform(
-        F.try_variant_get(value, "$", "array<variant>"),
-        lambda element: F.struct(F.concat(*above, F.lit("[]")).alias("path"), element.alias("value")),
-    )
-    found = F.flatten(F.transform(F.coalesce(fields, elements), lambda child: below(child.value, child.path)))
-    return F.coalesce(found, F.array())
+    start = F.struct(F.array(), F.array(node(F.lit(None), record)))
+    start = start.cast("struct<paths: array<string>, level: array<struct<path: string, value: variant>>>")
+    return F.array_compact(repeated(partial(repeated, descend), start).paths)
 
 
 def _turns(layout: Layout) -> Column:
-    record = F.col("record")
+    record, position = F.col("record"), F.col("position")
+    origin = F.struct(F.coalesce(_field(record, layout.record_path, "bigint"), position).alias("number"), position)
 
     def numbered(turn: Column, index: Column) -> Column:
         number = _field(record, layout.turn_path, "bigint") if layout.turn_path else index.cast("bigint")
-        return F.struct(number.alias("turn"), turn.role.alias("role"), turn.text.alias("text"))
+        of_record = F.when(F.lit(not layout.turn_path), origin).alias("of_record")
+        return F.struct(number.alias("turn"), turn.role.alias("role"), turn.text.alias("text"), of_record)
 
     return F.transform(F.concat(*[_spoken(record, source, layout.roles) for source in layout.sources]), numbered)
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_OF_RECORD = "struct<number:bigint,position:bigint>"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -71,14 +73,17 @@ def format_conversations(
     in code points of the part, of each text of a trained role.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and
-    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Turns that come with
+    the ``of_record`` of ``canonical_turns`` go by their record first, and a part then covers that many records.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+    has_records = ("of_record", _OF_RECORD) in turns.dtypes
+    record = F.col("of_record") if has_records else F.lit(None).cast(_OF_RECORD)
+    number = F.coalesce(record.number, F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     pieces = turns.select(
         "conv_id",
         F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
-        number.alias("turn"),
+        F.struct(number, record.position, F.col("turn").cast("bigint")).alias("turn"),
         role.alias("role"),
         template.escape(text).alias("body"),
     )

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -41,14 +42,17 @@ def test_mixed_layouts_become_canonical_turns(spark):
         {"completion": "b", "prompt": "a"},
         {"question": "Why?", "answer": "So."},
         {"role": "tool", "text": "42", "turn": 7},
+        {"role": "model", "content": "Hm", "turn": 2},
         {"prompt": "no answer"},
         {"messages": []},
         [1, 2],
         "{broken",
         None,
     ]
+    turns, unmatched = canonical_turns(as_records(spark, payloads))
+    assert_rows(unmatched.select("conv_id"), [(number,) for number in range(8, 13)])
     assert_rows(
-        canonical_turns(as_records(spark, payloads)),
+        turns.drop("of_record"),
         [
             *[(0, 0, "user", "Look here"), (0, 1, "assistant", "")],
             *[(1, 0, "system", "Be brief"), (1, 1, "user", "Hi"), (1, 2, "assistant", "Yo")],
@@ -57,6 +61,7 @@ def test_mixed_layouts_become_canonical_turns(spark):
             *[(4, 0, "user", "a"), (4, 1, "assistant", "b")],
             *[(5, 0, "user", "Why?"), (5, 1, "assistant", "So.")],
             (6, 7, "tool", "42"),
+            (7, 2, "assistant", "Hm"),
         ],
     )
 
@@ -76,7 +81,26 @@ def test_a_fingerprint_ignores_order_values_and_list_lengths(spark):
 def test_a_declared_layout_reads_nested_typed_columns(spark):
     rows = spark.sql("SELECT 1L AS conv_id, struct(array(struct(struct('bot' AS name) AS who, 'Hi' AS said)) AS log) c")
     layout = Layout("logs", (Source("said", role_path="who.name", each="c.log"),), {"bot": "assistant"})
-    assert_rows(canonical_turns(typed_records(rows), [layout]), [(1, 0, "assistant", "Hi")])
+    assert_rows(canonical_turns(typed_records(rows), [layout]).turns.drop("of_record"), [(1, 0, "assistant", "Hi")])
+
+
+def test_paths_of_any_depth_enter_the_fingerprint(spark):
+    payloads = ['{"a":[' * 40 + f'{{"{leaf}":1}}' + "]}" * 40 for leaf in "xyx"]
+    catalogue = chat_layouts.layout_catalogue(as_records(spark, payloads))
+    assert_rows(catalogue.select(F.array_max("paths"), "n_records"), [("a[]." * 40 + "x", 2), ("a[]." * 40 + "y", 1)])
+
+
+def test_the_records_of_a_conversation_keep_their_order(spark):
+    exchanges = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "prompt": pa.string(), "response": pa.string()})
+    rows = [(1, None, "z", "y"), (1, None, "b", "a"), (1, None, "b", "a"), (2, 900, "c", "d"), (2, 4, "f", "e")]
+    parts = format_conversations(canonical_turns(typed_records(table(spark, exchanges, rows))).turns)
+    said = parts.orderBy("conv_id", "part").select(ChatTemplate().parse(F.col("formatted")).text).collect()
+    assert "".join(text for (texts,) in said for text in texts) == "zybabafecd"
+
+
+def test_records_without_a_layout_are_counted(spark):
+    found = chat_digests(spark.sql("SELECT 1L AS conv_id, explode(array('a', 'b')) AS utterance"))
+    assert_rows(found, [(1, 0, sha(""), 0, sha(""), 0, 2)])
 
 
 def test_text_and_mask_of_a_small_conversation(spark):
@@ -100,7 +124,8 @@ def test_odd_and_hostile_turns_are_read_back(spark, template):
     rows += [(None, 0, "assistant", "long " * 200_000), (None, None, None, None)]
     clashing = ("record", "layout", "part", "paths", "prompt", "response")
     turns = table(spark, TURNS, rows).withColumns(dict.fromkeys(clashing, F.lit(1)))
-    assert_rows(chat_digests(turns, template).drop("formatted_chars"), digests_by_hand(rows))
+    turns = turns.selectExpr("*", "array(map(1, 2)) of_record", "interval 1 day wait", "null nothing", "now() seen")
+    assert_rows(chat_digests(turns, template).drop("formatted_chars", "n_unmatched"), digests_by_hand(rows))
 
 
 def test_a_long_conversation_is_cut_into_parts(spark):
@@ -111,8 +136,10 @@ def test_a_long_conversation_is_cut_into_parts(spark):
 
 def test_generated_conversations_need_no_python(spark, sample_dir):
     result = chat_digests(spark.read.parquet(f"{sample_dir}/conversations.parquet")).drop("formatted_chars")
-    assert_rows(result, digests_by_hand(stored(sample_dir, "conversations", *TURNS.names)))
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert_rows(result, [(*row, 0) for row in digests_by_hand(stored(sample_dir, "conversations", *TURNS.names))])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    assert re.search(r"hashpartitioning\(conv_id#\w+, part#", plan)
 
 
 def test_no_conversations(spark):
