@@ -36,10 +36,12 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
     ``turns_sha256`` covers the role and text of every turn, each followed by a line feed. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask. A digest needs all its text in one row, so
-    this query, unlike the formatting itself, brings a conversation together; one shuffle serves both.
+    a conversation's parts are brought together at the end, after they were formatted and read back apart.
+    ``n_unmatched`` counts its records that fit no layout.
     """
     formatted = F.col("formatted")
-    parts = format_conversations(canonical_turns(typed_records(conversations)).repartition("conv_id"), template)
+    turns, unmatched = canonical_turns(typed_records(conversations))
+    parts = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
     spoken = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read_back = F.struct(
         "part",
@@ -47,12 +49,13 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
         F.array_join(template.masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
     )
     whole = (
-        parts.withColumn("turns", template.parse(formatted))
+        parts.unionByName(unmatched.select("conv_id"), allowMissingColumns=True)
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.zeroifnull(F.sum(F.array_size("turns"))).alias("n_turns"),
+            F.zeroifnull(F.sum(F.length(formatted))).alias("formatted_chars"),
+            F.count_if(formatted.isNull()).alias("n_unmatched"),
+            F.sort_array(F.collect_list(F.when(formatted.isNotNull(), read_back))).alias("parts"),
         )
     )
     trained = F.array_join("parts.trained", "")
@@ -63,6 +66,7 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
         F.length(trained).cast("long").alias("loss_chars"),
         _digest(trained, "loss"),
         "formatted_chars",
+        "n_unmatched",
     )
 
 
@@ -73,13 +77,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is removed."""
-    return repeated_spans.repeated_span_report(read_documents(spark, data_dir)).select(
+    """What each document loses when every 400-byte string that occurs twice is removed.
+
+    Fifty words are often shorter than that, so ``n_passage_words`` also counts the words that lie in repeated
+    passages of over 50 words, removed or not.
+    """
+    return repeated_spans.repeated_span_report(read_documents(spark, data_dir), passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count(F.col("spans"), "spans"),
         _digest(F.col("kept"), "kept"),
+        "n_passage_words",
     )
 
 

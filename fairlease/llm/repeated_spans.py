@@ -15,7 +15,7 @@ included. A null text is empty, a text shorter than a window stays whole, and a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -23,15 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from fairlease.functions.binding import let
-from fairlease.llm.batches import flat_bytes, slices, stretches
+from fairlease.llm.batches import flat_bytes, from_text, slices, stretches
 from fairlease.llm.corpus import doc_key, keyed, text_bytes
 from fairlease.llm.suffix_sort import Contexts, choose_anchors, echoes, matches
 from fairlease.operators.joins import salted_join
 from fairlease.sources.scratch import materialize, materialize_steps
 
 _SLICE_BYTES = 1024 * 1024
+_CODE_BYTES = 2
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,26 @@ class RepeatRules:
         return self.min_bytes - slack[min(pass_number, 2)]
 
 
-def repeated_span_report(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
-    """``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes."""
-    return _with_spans(docs.select("doc_id", "text"), rules).select(
+def repeated_span_report(
+    docs: DataFrame, rules: RepeatRules = RepeatRules(), passage_words: int | None = None
+) -> DataFrame:
+    """``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
+
+    With ``passage_words``, ``n_passage_words`` counts the words in repeated passages of at least that many words,
+    whatever their length in bytes and the white space between them. That takes a second sort, over short hashes of
+    the words; a collision lengthens a passage by a word about once in 65,000 times.
+    """
+    judged, further = _with_spans(docs.select("doc_id", "text"), rules), []
+    if passage_words:
+        passages = materialize_steps(docs.sparkSession, "passages", lambda: _passages(docs, passage_words, rules))
+        judged = judged.join(passages.hint("merge"), "doc", "left")
+        further.append(F.zeroifnull("n_passage_words").alias("n_passage_words"))
+    return judged.select(
         "row.doc_id",
         F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
         "spans",
         F.array_join(_kept_stretches(), "").cast("binary").alias("kept"),
+        *further,
     )
 
 
@@ -69,10 +84,26 @@ def cut_repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> D
 
 
 def _with_spans(docs: DataFrame, rules: RepeatRules) -> DataFrame:
-    spans = materialize_steps(docs.sparkSession, "spans", lambda: _merged(_repeats(docs, rules)))
+    spans = materialize_steps(docs.sparkSession, "spans", lambda: _merged(_repeats(_whole(docs, text_bytes()), rules)))
     # The spans grow with the corpus, so they are joined in the same way at every size and never broadcast.
     joined = keyed(docs).join(spans.hint("merge"), "doc", "left")
-    return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return joined.select("doc", "row", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _passages(docs: DataFrame, n_words: int, rules: RepeatRules) -> DataFrame:
+    """With a code of fixed width per word, a passage of some words is a window of so many bytes."""
+
+    def codes(text: bytes) -> bytes:
+        return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64).astype(f"<u{_CODE_BYTES}").tobytes()
+
+    coded = materialize(_whole(docs, from_text(codes, pa.binary())), "coded")
+    spans = _merged(_repeats(coded, replace(rules, min_bytes=n_words * _CODE_BYTES)))
+    whole_codes = f"span.end div {_CODE_BYTES} - ceil(span.start / {_CODE_BYTES})"
+    return spans.selectExpr("doc", f"aggregate(spans, 0L, (n, span) -> n + {whole_codes}) as n_passage_words")
+
+
+def _whole(docs: DataFrame, content: Column) -> DataFrame:
+    return docs.select(doc_key(), F.lit(0).alias("offset"), content.alias("bytes"))
 
 
 def _kept_stretches() -> Column:
@@ -87,9 +118,8 @@ def _kept_stretches() -> Column:
     return let(F.coalesce("row.text", F.lit("")).cast("binary"), between_spans)
 
 
-def _repeats(docs: DataFrame, rules: RepeatRules) -> DataFrame:
+def _repeats(pieces: DataFrame, rules: RepeatRules) -> DataFrame:
     """``doc``, ``start`` and ``end`` of overlapping stretches that together cover all repeated windows."""
-    pieces = docs.select(doc_key(), F.lit(0).alias("offset"), text_bytes().alias("bytes"))
     found = []
     while not found or not pieces.isEmpty():
         anchor = partial(_anchor_batches, rules.min_bytes, rules.anchor_bytes(len(found)))

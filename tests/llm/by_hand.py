@@ -45,6 +45,16 @@ def repeated_spans(rows: list[tuple], width: int) -> list[tuple]:
     return result
 
 
+def passage_words(rows: list[tuple], width: int) -> list[int]:
+    """Per row, the words in windows of that many words which occur twice."""
+    texts = [tuple(split(text)) for _, text in rows]
+    seen = Counter(words[at : at + width] for words in texts for at in range(len(words) - width + 1))
+    return [
+        len({at + n for at in range(len(words)) if seen[words[at : at + width]] > 1 for n in range(width)})
+        for words in texts
+    ]
+
+
 def remaining_lines(rows: list[tuple], min_chars: int = 40, min_documents: int = 5) -> list[tuple]:
     """Id, number of lines, number dropped and remaining text."""
     holders = defaultdict(set)

@@ -61,10 +61,22 @@ def test_a_periodic_text_leaves_few_contexts():
 
 
 def test_generated_documents(spark, sample_dir):
-    expected = by_hand.repeated_spans(stored(sample_dir, "documents", "doc_id", "text"), 400)
+    rows = stored(sample_dir, "documents", "doc_id", "text")
+    expected = by_hand.repeated_spans(rows, 400)
     assert any(spans for _, _, spans, _ in expected)
     summary = [(doc_id, size, size - len(kept), len(spans), sha(kept)) for doc_id, size, spans, kept in expected]
-    assert_rows(queries.suffix_dedup(spark, sample_dir), summary)
+    in_passages = by_hand.passage_words(rows, 51)
+    assert_rows(queries.suffix_dedup(spark, sample_dir), [(*row, count) for row, count in zip(summary, in_passages)])
+
+
+def test_passages_of_many_short_words_are_counted_though_not_removed(spark):
+    long, short = ([f"{letter}{number}" for number in range(size)] for letter, size in (("a", 51), ("b", 50)))
+    rows = [(1, " ".join(["x", *long, "y", *short])), (2, "\n ".join([*short, "z", *long])), *odd_rows()]
+    report = repeated_span_report(documents(spark, rows), passage_words=51)
+    expected = by_hand.passage_words(rows, 51)
+    assert expected[:2] == [51, 51]
+    assert_rows(report.select("doc_id", "n_passage_words"), [(row[0], count) for row, count in zip(rows, expected)])
+    assert report.where("doc_id in (1, 2) and size(spans) > 0").isEmpty()
 
 
 def test_no_documents(spark):
