@@ -1,7 +1,7 @@
 """Finding personal data by expanding anchors.
 
 One Aho-Corasick pass over a text finds all anchors: at-signs, digits, URL schemes and cue words such
-as "IBAN". At each, a small parser reads outwards to the boundaries and validates what it has read.
+as "passport". At each, a small parser reads outwards to the boundaries and validates what it has read.
 Each parser resumes where it stopped, so the time is linear even on texts that make patterns backtrack.
 
 Base kinds, each leftmost and not overlapping itself; a candidate that fails its check is dropped whole:
@@ -11,16 +11,19 @@ Base kinds, each leftmost and not overlapping itself; a candidate that fails its
 - ``card``: 16 to 19 digits, single spaces or hyphens allowed between them, that pass the Luhn check;
 - ``phone``: a plus and 8 to 15 digits, with spaces, dots, hyphens or brackets between them.
 
-Kinds that need a scheme or cue: ``login`` (user and password in a URL), ``ipv6``, ``iban`` (checked
-modulo 97), ``account``, ``government_id`` and ``local_phone``.
+Further kinds: ``unicode_email`` (the whole of an address with letters beyond ASCII, of which ``email``
+may mark a part), ``login`` (user and password in a URL), ``ipv6``, ``iban`` (checked modulo 97), and after
+a cue ``account``, ``government_id`` and ``local_phone``.
 
-Every row is scanned alone, so null ids and repeated rows need no care. A null or empty text has no spans.
+Every row is scanned alone, so null ids and repeated rows need no care. A null or empty text has no spans, and
+a very long one is scanned whole, in linear time.
 """
 
 import ipaddress
 import string
+import unicodedata
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from functools import partial
 
 import ahocorasick
@@ -43,12 +46,27 @@ _USER_INFO = _ALPHANUMERIC | set("-._~%!$&'()*+,;=:")
 _PHONE = _DIGITS | set(" ().-")
 _IPV6 = frozenset(string.hexdigits + ":")
 _LONGEST_IPV6 = 39
+# How global, private, link-local and multicast addresses begin.
+_IPV6_OPENINGS = ("2", "3", "fc", "fd", "fe8", "ff0")
+_LONGEST_LOCAL_PART = 64
 _LONGEST_IBAN = 34
 # What may stand between a cue and its value, as in "account no.: 12345678".
 _FILLER = frozenset(" \t:#=.-")
 _FILLER_WORDS = ("number", "num", "no", "nr", "id", "is")
 
 
+class _WithAllLetters(frozenset):
+    """A set of ASCII characters that also holds the letters, marks and digits of all other scripts."""
+
+    def __contains__(self, character: str) -> bool:
+        if character.isascii():
+            return frozenset.__contains__(self, character)
+        return unicodedata.category(character)[0] in "LMN"
+
+
+_WIDE_LOCAL_PART, _WIDE_LABEL = _WithAllLetters(_LOCAL_PART), _WithAllLetters(_LABEL)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, ordered by kind as listed above and then by start."""
     return span_report(docs, anchor_scanner())
@@ -66,9 +84,10 @@ def anchor_scanner() -> Scanner:
         "ip": (_ip, [f"{digit}." for digit in string.digits]),
         "card": (_card, list(string.digits)),
         "phone": (_phone, [f"+{digit}" for digit in string.digits]),
+        "unicode_email": (_unicode_email, ["@"]),
         "login": (_login, ["://"]),
         "ipv6": (_ipv6, ["::", *(f"{one}:{other}" for one in string.hexdigits for other in string.hexdigits)]),
-        "iban": (_iban, _spellings("iban")),
+        "iban": (_iban, [letter + digit for letter in string.ascii_uppercase for digit in string.digits]),
         "account": (partial(_cued_number, _DIGITS | set(" -"), 6, 20), _spellings("account", "acct", "a/c", "routing")),
         "government_id": (
             partial(_cued_number, _CODE | set(" -"), 6, 16),
@@ -102,21 +121,21 @@ def _spellings(*cues: str) -> list[str]:
     return sorted({spell(cue) for cue in cues for spell in (str.lower, str.upper, str.title, str.capitalize)})
 
 
-def _right(text: str, position: int, allowed: frozenset[str]) -> int:
+def _right(text: str, position: int, allowed: Container[str]) -> int:
     """Where the run of allowed characters from ``position`` ends."""
     while position < len(text) and text[position] in allowed:
         position += 1
     return position
 
 
-def _left(text: str, position: int, allowed: frozenset[str], floor: int) -> int:
+def _left(text: str, position: int, allowed: Container[str], floor: int) -> int:
     """Where the run of allowed characters that ends at ``position`` starts, at ``floor`` at the earliest."""
     while position > floor and text[position - 1] in allowed:
         position -= 1
     return position
 
 
-def _joined_runs(text: str, start: int, allowed: frozenset[str], joints: str, most: float = float("inf")) -> list[str]:
+def _joined_runs(text: str, start: int, allowed: Container[str], joints: str, most: float = float("inf")) -> list[str]:
     """Up to ``most`` runs of allowed characters from ``start``, with one of the ``joints`` between each two."""
     runs = []
     while len(runs) < most and (end := _right(text, start, allowed)) > start:
@@ -136,6 +155,14 @@ def _email(text: str, anchor: int, after: int, floor: int) -> Parsed:
     return (after + _extent(labels), start) if start < anchor and len(labels) > 1 else (after, None)
 
 
+def _unicode_email(text: str, anchor: int, after: int, floor: int) -> Parsed:
+    # Some scripts put no spaces between words, so only its greatest length ends a local part.
+    start = _left(text, anchor, _WIDE_LOCAL_PART, max(floor, anchor - _LONGEST_LOCAL_PART))
+    labels = _joined_runs(text, after, _WIDE_LABEL, ".")
+    end = after + _extent(labels)
+    return (end, start) if start < anchor and len(labels) > 1 and not text[start:end].isascii() else (after, None)
+
+
 def _ip(text: str, anchor: int, after: int, floor: int) -> Parsed:
     start = _left(text, anchor, _DIGITS, floor)
     parts = _joined_runs(text, start, _DIGITS, ".", most=4)
@@ -178,8 +205,9 @@ def _ipv6(text: str, anchor: int, after: int, floor: int) -> Parsed:
     if text.startswith(":", start) and not text.startswith("::", start):
         start += 1
     address = text[start:end]
-    # Short forms and forms without digits are far more often scopes in source code.
-    plausible = len(address) <= _LONGEST_IPV6 and address.count(":") >= 3 and _DIGITS & set(address)
+    # Other short forms, and forms without digits, are far more often scopes in source code.
+    is_assigned = address.find(":") == 4 and address.lower().startswith(_IPV6_OPENINGS)
+    plausible = len(address) <= _LONGEST_IPV6 and (address.count(":") >= 3 or is_assigned) and _DIGITS & set(address)
     if not plausible or text[start - 1 : start].isalnum() or text[end : end + 1].isalnum():
         return end, None
     try:
@@ -212,8 +240,11 @@ def _cued_number(
 
 
 def _iban(text: str, anchor: int, after: int, floor: int) -> Parsed:
-    start = _value_after_cue(text, anchor, after)
-    groups = [] if start is None else _joined_runs(text[start : start + 2 * _LONGEST_IBAN], 0, _CODE, " ")
+    """The anchor is the second letter of the country and the first check digit."""
+    start = anchor - 1
+    if start < 0 or text[start - 1 : start].isalnum():
+        return after, None
+    groups = _joined_runs(text[start : start + 2 * _LONGEST_IBAN], 0, _CODE, " ")
     # Words in capitals may follow the number, so the longest reading that passes the check is taken.
     while len(code := "".join(groups)) >= 15:
         well_formed = len(code) <= _LONGEST_IBAN and code[:2].isalpha() and code[2:4].isdigit()

@@ -6,7 +6,8 @@ or more lower-case hex digits). Every other long token is scored by two characte
 random strings and one of ordinary identifiers. Where the log-likelihood ratio favours the first, the
 token is a span of kind ``random``. That finds keys of formats that no rule knows.
 
-Every row is scanned alone, so null ids and repeated rows need no care. A null or empty text has no spans.
+Every row is scanned alone, so null ids and repeated rows need no care. A null or empty text has no spans, and
+a very long one is scanned whole, in linear time.
 """
 
 import re

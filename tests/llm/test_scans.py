@@ -1,15 +1,19 @@
 """Scans for secrets and personal data. Every key, address and number here is made up for the tests."""
 
+import math
 import random
+import re
 import string
 import time
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 
 from fairlease.llm import personal_data, queries, secret_scan
 from tests.llm import by_hand
-from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, prose, sha, stored, table
+from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, prose, sha, stored, table, words
 
 SAMPLES = pa.schema({"token": pa.string(), "is_random": pa.bool_()})
 SCAN = personal_data.anchor_scanner()
@@ -57,6 +61,37 @@ def test_held_out_keys_look_random_and_identifiers_do_not(model):
     assert not [name for name in identifiers.split() if model.looks_random(name)]
 
 
+def test_ratios_and_random_spans_equal_those_of_chains_counted_by_hand(spark):
+    chance, classes = random.Random(12), [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    class_of = {character: members for members in classes for character in members}
+
+    def token(is_random: bool) -> str:
+        size = chance.randint(12, 30)
+        identifier = "_".join(words(chance, 9)).replace("é", "e")[:size]
+        return "".join(chance.choices(list(class_of), k=size)) if is_random else identifier
+
+    samples = [(token(kind), kind) for kind in (True, False) for _ in range(400)]
+    steps = Counter((kind, *step) for text, kind in samples for step in pairwise(text))
+    class_steps = Counter((kind, class_of[one], class_of[other]) for kind, one, other in steps.elements())
+
+    def odds(kind: bool, one: str, other: str) -> float:
+        onward = {members: class_steps[kind, class_of[one], members] + 1 for members in classes}
+        by_class = onward[class_of[other]] / sum(onward.values()) / len(class_of[other])
+        by_character = (steps[kind, one, other] + by_class) / (sum(steps[kind, one, after] for after in class_of) + 1)
+        return 0.4 * by_class + 0.6 * by_character
+
+    def bits(text: str) -> float:
+        return sum(math.log2(odds(True, *step) / odds(False, *step)) for step in pairwise(text))
+
+    model = secret_scan.train_randomness_model(table(spark, SAMPLES, samples))
+    text = " ".join(token(number % 2 == 0) + token(False)[: number % 20] for number in range(200))
+    assert [*map(model.bits, text.split())] == pytest.approx([*map(bits, text.split())])
+    long = [found for found in re.finditer("[^ ]{16,}", text) if len(set(found[0])) >= 6]
+    expected = [("random", *found.span()) for found in long if bits(found[0]) >= max(12, 0.4 * (len(found[0]) - 1))]
+    assert 20 < len(expected) < 100
+    assert secret_scan.scan_for_secrets(text, model) == expected
+
+
 def test_secrets_are_reported_once_and_redacted(spark, model):
     text = "🙂 token: 0123456789abcdef01234567 and q7Zp0XvB3kLm9TfW2yHs8RcJ end"
     docs = documents(spark, [(1, text), *odd_rows()])
@@ -79,6 +114,10 @@ def test_a_model_without_both_kinds_of_sample_finds_nothing(spark):
         ("see https://example.org:8080/a", []),
         ("from 2001:db8::ff00:42:8329, at 12:30:45 in std::abs", [("ipv6", "2001:db8::ff00:42:8329")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32 PLEASE", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("pay DE89370400440532013000 now", [("iban", "DE89370400440532013000")]),
+        ("to jürgen@example.org.", [("email", "rgen@example.org"), ("unicode_email", "jürgen@example.org")]),
+        ("(राम@उदाहरण.भारत)", [("unicode_email", "राम@उदाहरण.भारत")]),
+        ("ping fe80::1 or face::1", [("ipv6", "fe80::1")]),
         ("IBAN GB83WEST12345698765432", []),
         ("Account no.: 1234-5678, thanks", [("account", "1234-5678")]),
         ("accounting 12345678, account 12, hotel 12345678", []),
@@ -90,7 +129,7 @@ def test_schemes_and_cues(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in SCAN(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "1 ", "+1", "+1 ", "a:", "://", "SSN 1 ", "iban ", "token"])
+@pytest.mark.parametrize("unit", "a,a@,é@,1,1.,1 ,+1,+1 ,a:,://,SSN 1 ,iban ,AB12,token".split(","))
 def test_scans_stay_linear_on_hostile_texts(model, unit):
     text, started = unit * 60_000 + "@=", time.process_time()
     SCAN(text)
