@@ -2,10 +2,13 @@
 
 Given the class, each voter depends on at most one other, so the voters form a tree (Chow and Liu, 1968).
 Two that say the same thing are joined by an edge, and their agreement is then not taken for independent
-evidence. Expectation-maximisation learns the tree and its rates from counts of vote patterns.
+evidence. Expectation-maximisation learns the tree and its rates from how often every two voters fire
+together. Those counts add up over tasks, and their size depends on the number of voters alone.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,7 +22,7 @@ class LabelModel:
     """The share of toxic documents, and how the voters behave.
 
     ``rates[c, i, p]`` is how often voter i fires in class c when voter ``parents[i]`` has (p = 1) or has not;
-    the root's parent is -1. ``accuracies`` is how often each voter is right when it fires, and
+    the root's parent is -1, and always fires. ``accuracies`` is how often each voter is right when it fires, and
     ``correlations`` is the matrix of their correlations within the classes.
     """
 
@@ -36,38 +39,56 @@ class LabelModel:
         return (1 + np.tanh((toxic - clean + np.log(self.prior / (1 - self.prior))) / 2)) / 2
 
 
-def fit_label_model(fired: np.ndarray, says_toxic: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to vote patterns, each seen ``counts`` times with a known label or NaN. No label has to be known.
+class Ballots(NamedTuple):
+    """Patterns of which voters ``fired``, each seen ``counts`` times with a known label or NaN."""
+
+    fired: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+
+    def pair_counts(self, says_toxic: np.ndarray, model: LabelModel | None) -> np.ndarray:
+        """Per class, the expected documents on which voters i and j both fire. A further, last voter always fires.
+
+        Without a model, the majority decides an unknown class.
+        """
+        majority = (self.fired & says_toxic).sum(axis=1) > (self.fired & ~says_toxic).sum(axis=1)
+        toxic = np.where(np.isnan(self.labels), model.posterior(self.fired) if model else majority, self.labels)
+        votes = np.column_stack([self.fired, np.ones(len(toxic))])
+        return np.stack([(votes.T * self.counts * share) @ votes for share in (1 - toxic, toxic)])
+
+
+def fit_label_model(
+    pair_counts: Callable[[np.ndarray, LabelModel | None], np.ndarray], says_toxic: np.ndarray
+) -> LabelModel:
+    """Fit to votes, given the sum of ``Ballots.pair_counts`` over all of them. No label has to be known.
 
     ``says_toxic`` tells which way each voter votes when it fires; otherwise it abstains.
     """
-    majority = (fired & says_toxic).sum(axis=1) > (fired & ~says_toxic).sum(axis=1)
-    toxic = np.where(np.isnan(labels), majority, labels)
+    pairs = pair_counts(says_toxic, None)
     for _ in range(_ITERATIONS):
-        model = _most_likely_model(fired, says_toxic, np.stack([counts * (1 - toxic), counts * toxic]))
-        earlier, toxic = toxic, np.where(np.isnan(labels), model.posterior(fired), labels)
-        if np.abs(toxic - earlier).max(initial=0) < _TOLERANCE:
+        model = _most_likely_model(pairs, says_toxic)
+        earlier, pairs = pairs, pair_counts(says_toxic, model)
+        if np.allclose(pairs, earlier, rtol=_TOLERANCE, atol=_TOLERANCE):
             break
     return model
 
 
-def _most_likely_model(fired: np.ndarray, says_toxic: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """``weights[c, n]`` is how many documents of pattern n are taken to be of class c."""
-    states = np.stack([~fired, fired], axis=2).astype(float)
-    together = np.einsum("cn,nia,njb->cijab", weights, states, states, optimize=True) + _PSEUDO_COUNT
+def _most_likely_model(pairs: np.ndarray, says_toxic: np.ndarray) -> LabelModel:
+    both, first, second, sizes = pairs, pairs[:, :, -1:], pairs[:, -1:, :], pairs[:, -1:, -1:]
+    # cells[c, i, j, a, b] counts the documents of class c on which voter i is in state a and voter j in state b.
+    cells = np.array([[sizes - first - second + both, second - both], [first - both, both]]).transpose(2, 3, 4, 0, 1)
+    together = cells[:, :-1, :-1] + _PSEUDO_COUNT
     one, other = together.sum(axis=4, keepdims=True), together.sum(axis=3, keepdims=True)
     information = (together * np.log(together * one.sum(axis=3, keepdims=True) / (one * other))).sum(axis=(0, 3, 4))
     parents = _strongest_tree(information)
 
-    parent_fired = _parent_votes(fired, parents)
-    given = np.stack([~parent_fired, parent_fired], axis=2).astype(float)
-    chances = np.einsum("cn,nip->cip", weights, given)
-    firings = np.einsum("cn,nip->cip", weights, given * fired[:, :, None])
-    rates = (firings + _PSEUDO_COUNT) / (chances + 2 * _PSEUDO_COUNT)
+    # The root's parent, -1, is the voter that always fires.
+    given = cells[:, np.arange(len(parents)), parents] + _PSEUDO_COUNT
+    rates = given[:, :, 1] / given.sum(axis=2)
 
-    class_sizes, votes = weights.sum(axis=1) + 2 * _PSEUDO_COUNT, weights @ fired + _PSEUDO_COUNT
-    centred = fired - (votes / class_sizes[:, None])[:, None, :]
-    covariance = np.einsum("cn,cni,cnj->ij", weights, centred, centred) + _PSEUDO_COUNT * np.eye(len(parents))
+    class_sizes, votes = sizes.ravel() + 2 * _PSEUDO_COUNT, pairs[:, -1, :-1] + _PSEUDO_COUNT
+    covariance = (both - first * second / np.maximum(sizes, _TOLERANCE)).sum(axis=0)[:-1, :-1]
+    covariance += _PSEUDO_COUNT * np.eye(len(parents))
     spread = np.sqrt(covariance.diagonal())
     accuracies = np.where(says_toxic, votes[1], votes[0]) / votes.sum(axis=0)
     prior = float(class_sizes[1] / class_sizes.sum())
@@ -86,4 +107,4 @@ def _strongest_tree(information: np.ndarray) -> np.ndarray:
 
 
 def _parent_votes(fired: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return fired[:, parents] & (parents >= 0)
+    return fired[:, parents] | (parents < 0)

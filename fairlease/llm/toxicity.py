@@ -7,18 +7,20 @@
 3. Its posterior, which is the hand label where there is one, labels a sample of documents. A logistic
    regression on those soft labels also picks up terms that only occur beside those the voters know.
 
-A score depends on the text alone. A null or empty text gets the score of one without any known term. Null
-labels and labels without a document are ignored, and conflicting labels are averaged. Copies and repeated
-rows count once in training. Without labels, the seed voters work alone.
+A score depends on the text alone. A null or empty text gets the score of one without any known term, and a
+very long one is read whole. Null labels and labels without a document are ignored, and conflicting labels are
+averaged. Copies and repeated rows count once in training. Without labels, the seed voters work alone. There may be
+any number of voters and of telling terms; the terms are hashed to a fixed number of slots.
 """
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -27,12 +29,23 @@ from pyspark.sql import functions as F
 from fairlease.llm.batches import from_text
 from fairlease.llm.corpus import training_sample
 from fairlease.llm.families import one_per_family
-from fairlease.llm.label_model import LabelModel, fit_label_model
-from fairlease.llm.voters import SEED_VOTERS, SIZE_CLASSES, Voter, openings_of, terms_of, voter_panel
+from fairlease.llm.label_model import Ballots, LabelModel, fit_label_model
+from fairlease.llm.voters import (
+    OPENING,
+    SEED_VOTERS,
+    SIZE_CLASSES,
+    SLOTS,
+    STEM_MARK,
+    Voter,
+    slots_of,
+    terms_of,
+    voter_panel,
+)
+from fairlease.operators.joins import lookup
+from fairlease.schemas import TEXT, record
 from fairlease.sources.scratch import materialize, materialize_steps, scratch_scope
+from fairlease.sources.tables import small_table
 
-# The table of vote patterns, which is collected, has at most two to the power of this many rows per label.
-_MOST_VOTERS = 20
 # A soft label is never quite certain, which keeps the regression's weights finite.
 _DOUBT = 1e-3
 # Terms in fewer documents than this cannot stand out from chance, so they do not count as tested.
@@ -45,23 +58,28 @@ class Training:
 
     Voters are mined from at most ``labelled_documents`` hand labels, and the regression is trained on about
     ``weakly_labelled_documents``. A term is telling if it multiplies the odds of toxicity by ``min_odds_ratio``,
-    beyond what chance explains among so many terms; the ``max_terms`` most telling are used. ``penalty`` weighs
-    the squared weights against the summed loss.
+    beyond what chance explains among so many terms. ``penalty`` weighs the squared weights against the summed loss.
+    If the distinct vote patterns hold at most ``local_votes`` votes, they are fetched once instead of being summed
+    on the cluster in every iteration; the model is the same.
     """
 
     labelled_documents: int = 30_000
     weakly_labelled_documents: int = 30_000
     min_odds_ratio: float = 20.0
-    max_terms: int = 20_000
     penalty: float = 0.05
+    local_votes: int = 2_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the presence of terms, with the voters and the label model that taught it."""
+    """A linear classifier over the presence of terms, with the voters and the label model that taught it.
+
+    ``weights`` go by ``slots_of`` the terms. Only words with one of the ``openings`` can yield such a term.
+    """
 
     intercept: float
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
+    openings: frozenset[int]
     voters: Sequence[Voter]
     label_model: LabelModel
 
@@ -70,24 +88,26 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, seeds: Collection[Voter] = SEED_VOTERS, training: Training = Training()
 ) -> ToxicityModel:
     """Train on the documents and on ``labels``, rows of ``doc_id`` and ``toxic`` (0 or 1), which may be empty."""
-    if len(voter_panel(seeds)) > _MOST_VOTERS:
-        raise ValueError(f"A panel has at most {_MOST_VOTERS} voters; merge the lexicons of related ones.")
     with scratch_scope(docs.sparkSession):
         known = F.broadcast(_label_sample(labels, training))
-        texts = docs.select("doc_id", "text")
+        texts, seeded = docs.select("doc_id", "text"), set().union(*[seed.lexicon for seed in seeds])
         by_hand = _term_evidence(_examples(texts.join(known, "doc_id"), F.col("toxic")), training)
-        seeded = by_hand.where(F.col("term").isin(sorted(_lexicons(seeds))))
-        harmless = [row.term for row in seeded.where("n > 1 and not raises_odds").collect()]
-        voters = voter_panel(seeds, _telling_terms(by_hand, training), harmless)
-        label_model = _fit_to_votes(texts.join(known, "doc_id", "left"), voters)
+        refuted = by_hand.where(F.col("term").isin(sorted(seeded))).where("n > 1 and not raises_odds")
+        harmless, mined = {row.term for row in refuted.collect()}, _telling_terms(by_hand)
+        is_stem = F.col("term").endswith(STEM_MARK)
+        words, stems, openings = _slots(mined, F.when(~is_stem, _slot()), F.when(is_stem, _slot()), _opening())
+        voters = voter_panel(seeds, words, stems, harmless)
+        votes = _ballot(voters, openings | slots_of(term[:OPENING] for term in seeded))
+        label_model = _fit_to_votes(texts.join(known, "doc_id", "left"), voters, votes, training)
 
         sample = training_sample(texts, training.weakly_labelled_documents, "text").join(known, "doc_id", "left")
-        votes = _ballot(voters)
         posterior = from_text(lambda text: label_model.posterior(np.array([votes(text)]))[0], pa.float64())
         examples = _examples(sample, F.coalesce("toxic", posterior))
-        telling = _telling_terms(_term_evidence(examples, training), training)
-        vocabulary = sorted(SIZE_CLASSES.union(telling, _lexicons(voters)))
-        return ToxicityModel(*_fit_classifier(examples, vocabulary, training), voters, label_model)
+        given = SIZE_CLASSES.union(*[seed.lexicon - harmless if seed.says_toxic else seed.lexicon for seed in seeds])
+        given = small_table(docs.sparkSession, [[term] for term in given], record(term=TEXT))
+        terms = materialize(_telling_terms(_term_evidence(examples, training)).union(mined).union(given), "vocabulary")
+        slots, openings = _slots(terms, _slot(), _opening())
+        return ToxicityModel(*_fit_classifier(examples, terms, sorted(slots), training), openings, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,22 +121,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _score(model: ToxicityModel) -> Column:
-    weights, openings = dict(model.weights), openings_of(model.weights)
+    weights, openings = dict(model.weights), model.openings
 
     def evidence(text: bytes) -> float:
-        return math.fsum(weights.get(term, 0) for term in terms_of(text.decode(errors="replace"), openings))
+        return math.fsum(weights.get(slot, 0) for slot in slots_of(terms_of(text.decode(errors="replace"), openings)))
 
     return 1 / (1 + F.exp(-(from_text(evidence, pa.float64()) + model.intercept)))
 
 
-def _ballot(voters: Sequence[Voter]) -> Callable[[bytes], list[bool]]:
+def _ballot(voters: Sequence[Voter], openings: frozenset[int]) -> Callable[[bytes], list[bool]]:
     """The function that tells which voters fire on a text."""
-    openings = openings_of(_lexicons(voters))
 
     def votes(encoded: bytes) -> list[bool]:
         text = encoded.decode(errors="replace")
-        terms = terms_of(text, openings)
-        return [voter.fires(text, terms) for voter in voters]
+        slots = slots_of(terms_of(text, openings))
+        return [voter.fires(text, slots) for voter in voters]
 
     return votes
 
@@ -129,8 +148,17 @@ def _label_sample(labels: DataFrame, training: Training) -> DataFrame:
     return materialize(agreed.orderBy(F.xxhash64("doc_id")).limit(size), "labels")
 
 
-def _lexicons(voters: Collection[Voter]) -> set[str]:
-    return set().union(*[voter.lexicon for voter in voters])
+def _slot() -> Column:
+    return F.crc32("term") % SLOTS
+
+
+def _opening() -> Column:
+    return F.crc32(F.left("term", F.lit(OPENING))) % SLOTS
+
+
+def _slots(terms: DataFrame, *slots: Column) -> list[frozenset[int]]:
+    """The set of each column's values, which cannot have more than ``SLOTS`` members."""
+    return [frozenset(found) for found in terms.agg(*map(F.collect_set, slots)).first()]
 
 
 def _examples(docs: DataFrame, toxic: Column) -> DataFrame:
@@ -160,36 +188,54 @@ def _term_evidence(examples: DataFrame, training: Training) -> DataFrame:
     )
 
 
-def _telling_terms(evidence: DataFrame, training: Training) -> list[str]:
-    telling = evidence.where("raises_odds and margin > 0").orderBy(F.desc("margin"), "term")
-    return [row.term for row in telling.limit(training.max_terms).collect()]
+def _telling_terms(evidence: DataFrame) -> DataFrame:
+    return evidence.where("raises_odds and margin > 0").select("term")
 
 
-def _fit_to_votes(labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    votes = from_text(_ballot(voters), pa.list_(pa.bool_()))
+def _fit_to_votes(
+    labelled: DataFrame, voters: Sequence[Voter], ballot: Callable[[bytes], list[bool]], training: Training
+) -> LabelModel:
+    votes, says_toxic = from_text(ballot, pa.list_(pa.bool_())), np.array([voter.says_toxic for voter in voters])
     label = F.when(F.col("toxic").isin(0, 1), F.col("toxic")).otherwise(math.nan)
-    ballots = labelled.select(F.xxhash64("text"), votes.alias("votes"), label.alias("label")).distinct()
-    patterns = sorted(ballots.groupBy("votes", "label").count().collect(), key=repr)
-    return fit_label_model(
-        np.array([row.votes for row in patterns], bool).reshape(-1, len(voters)),
-        np.array([voter.says_toxic for voter in voters]),
-        np.array([row["count"] for row in patterns], float),
-        np.array([row.label for row in patterns], float),
-    )
+    distinct = labelled.select(F.xxhash64("text"), votes.alias("votes"), label.alias("label")).distinct()
+    patterns = materialize(distinct.groupBy("votes", "label").count(), "patterns")
+
+    def ballots(rows: pa.Table | pa.RecordBatch) -> Ballots:
+        fired = np.array(pc.list_flatten(rows["votes"]), bool).reshape(-1, len(says_toxic))
+        return Ballots(fired, rows["count"].to_numpy(), rows["label"].to_numpy())
+
+    def summed_on_cluster(directions: np.ndarray, model: LabelModel | None) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = ballots(batch).pair_counts(directions, model).ravel()
+                yield pa.record_batch({"cell": np.arange(len(counts)), "n": counts})
+
+        cells = patterns.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
+        return cells.sort_by("cell")[1].to_numpy().reshape(2, len(directions) + 1, -1)
+
+    if patterns.count() * len(voters) > training.local_votes:
+        return fit_label_model(summed_on_cluster, says_toxic)
+    return fit_label_model(ballots(patterns.toArrow()).pair_counts, says_toxic)
 
 
-def _fit_classifier(examples: DataFrame, vocabulary: list[str], training: Training) -> tuple[float, dict[str, float]]:
+def _fit_classifier(
+    examples: DataFrame, terms: DataFrame, slots: list[int], training: Training
+) -> tuple[float, dict[int, float]]:
     """The intercept and the weights. A soft label enters as a toxic and a clean row that share a weight of one."""
     n_examples = examples.count()
     if not n_examples:
         return math.log(_DOUBT), {}
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+    # Every example has a size class among its terms, so the join loses none.
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    held = lookup(numbered.select("example", "toxic", F.explode("terms").alias("term")), terms, ["term"], "left_semi")
+    slotted = held.groupBy("example", "toxic").agg(F.collect_set(_slot().cast("string")).alias("slots"))
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, slots)), inputCol="slots", outputCol="features")
     soft = _DOUBT + (1 - 2 * _DOUBT) * F.col("toxic")
-    alike = encoder.transform(examples).groupBy("features").agg(F.array(F.sum(1 - soft), F.sum(soft)).alias("weights"))
+    alike = encoder.transform(slotted).groupBy("features").agg(F.array(F.sum(1 - soft), F.sum(soft)).alias("weights"))
     rows = materialize(alike.select("features", F.posexplode("weights").alias("label", "weight")), "rows")
     regression = LogisticRegression(
         weightCol="weight", regParam=training.penalty / n_examples, standardization=False, maxIter=60
     )
     fitted = regression.fit(rows.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
-    weights = {term: weight for term, weight in zip(vocabulary, fitted.coefficients.toArray().tolist()) if weight}
+    weights = {slot: weight for slot, weight in zip(slots, fitted.coefficients.toArray().tolist()) if weight}
     return fitted.intercept, weights

@@ -7,11 +7,13 @@ from collections.abc import Collection, Container, Iterable
 from dataclasses import dataclass, replace
 
 SIZE_CLASSES = frozenset(f"#{bits}" for bits in range(32))
+# Terms and the first letters of words are hashed to this many slots, which bounds any model.
+SLOTS = 2**24
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = (4, 5)
-_OPENING = min(_STEM_LETTERS)
-_STEM_MARK = "*"
+OPENING = min(_STEM_LETTERS)
+STEM_MARK = "*"
 _LEXICON_SHARDS = 4
 
 
@@ -24,37 +26,37 @@ class Voter:
     """
 
     name: str
-    lexicon: frozenset[str] = frozenset()
+    lexicon: frozenset[str | int] = frozenset()
     pattern: str | None = None
     at_least: int = 1
     says_toxic: bool = True
 
-    def fires(self, text: str, terms: set[str]) -> bool:
-        """Whether it votes on a text with these ``terms_of``."""
+    def fires(self, text: str, terms: set[str | int]) -> bool:
+        """Whether it votes on a text with these terms, or with these slots if its lexicon holds slots."""
         has_terms = len(terms & self.lexicon) >= self.at_least
         return has_terms and (self.pattern is None or re.search(self.pattern, text) is not None)
 
 
-def terms_of(text: str, openings: Container[str] | None = None) -> set[str]:
+def terms_of(text: str, openings: Container[int] | None = None) -> set[str]:
     """A text's lower-cased words, their stems and its size class.
 
     Stems, such as ``idio*``, cover inflections and compounds; ``idio**`` says that several words have the
     stem. The size class, such as ``#7`` for 64 to 127 different words, lets a classifier learn that one
-    doubtful word says less in a long text. Given ``openings_of`` some terms, words that cannot yield any
-    of those are skipped.
+    doubtful word says less in a long text. Given the slots of some terms' first ``OPENING`` letters, words
+    that cannot yield any of those are skipped.
     """
     words = set(_WORD.findall(text.lower()))
     size_class = f"#{len(words).bit_length()}"
     if openings is not None:
-        words = {word for word in words if word[:_OPENING] in openings}
-    stems = Counter([word[:size] + _STEM_MARK for size in _STEM_LETTERS for word in words if len(word) >= size])
-    frequent = [stem + _STEM_MARK for stem, count in stems.items() if count > 1]
+        words = {word for word in words if zlib.crc32(word[:OPENING].encode()) % SLOTS in openings}
+    stems = Counter([word[:size] + STEM_MARK for size in _STEM_LETTERS for word in words if len(word) >= size])
+    frequent = [stem + STEM_MARK for stem, count in stems.items() if count > 1]
     return words.union(stems, frequent, [size_class])
 
 
-def openings_of(terms: Iterable[str]) -> frozenset[str]:
-    """The first letters of the words that the terms come from."""
-    return frozenset(term[:_OPENING] for term in terms)
+def slots_of(terms: Iterable[str]) -> frozenset[int]:
+    """The slots of the terms. Spark's ``crc32`` gives the same."""
+    return frozenset(zlib.crc32(term.encode()) % SLOTS for term in terms)
 
 
 def _lexicon(words: str) -> frozenset[str]:
@@ -86,19 +88,16 @@ SEED_VOTERS = (
 )
 
 
-def voter_panel(seeds: Collection[Voter], mined: Collection[str] = (), harmless: Collection[str] = ()) -> list[Voter]:
-    """The seed voters without the terms that labels show to be ``harmless``, and voters for those shown to be toxic.
+def voter_panel(
+    seeds: Collection[Voter], words: frozenset[int], stems: frozenset[int], harmless: Collection[str]
+) -> list[Voter]:
+    """Voters over slots: the seeds without their ``harmless`` terms, and ones for the toxic ``words`` and ``stems``.
 
-    The ``mined`` words are dealt to several voters, so that their agreement can count as evidence.
+    The words are dealt to several voters, so that their agreement can count as evidence.
     """
-    seeds = [replace(seed, lexicon=seed.lexicon.difference(harmless)) if seed.says_toxic else seed for seed in seeds]
-    stems = frozenset(term for term in mined if term.endswith(_STEM_MARK))
-    words = frozenset(mined) - stems
+    seeds = [replace(seed, lexicon=slots_of(seed.lexicon - set(harmless if seed.says_toxic else ()))) for seed in seeds]
     abusive = words.union(*[seed.lexicon for seed in seeds if seed.says_toxic and seed.pattern is None])
-    shards = [
-        frozenset(word for word in words if zlib.crc32(word.encode()) % _LEXICON_SHARDS == shard)
-        for shard in range(_LEXICON_SHARDS)
-    ]
+    shards = [frozenset(word for word in words if word % _LEXICON_SHARDS == shard) for shard in range(_LEXICON_SHARDS)]
     return [
         *seeds,
         *[Voter(f"mined_words_{number}", shard) for number, shard in enumerate(shards, 1)],
