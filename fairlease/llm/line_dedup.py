@@ -4,7 +4,8 @@ Only line hashes are sorted. The verdict is a compressed bitmap per document, wh
 and applied to the texts later.
 
 Texts are split at line feeds; a null or empty text is one empty line. Rows that share a ``doc_id``
-count as one document, and a null ``doc_id`` is the lowest. Repeated rows get the same result.
+count as one document, and a null ``doc_id`` is the lowest. Repeated rows get the same result. Very long
+texts and lines are taken whole.
 """
 
 from dataclasses import dataclass

@@ -8,7 +8,7 @@ from fairlease.llm import queries
 from fairlease.llm.line_dedup import LineRules, apply_bitmaps, drop_shared_lines, keep_bitmaps
 from fairlease.llm.queries_sql import REMAINING_LINES_SQL
 from tests.llm import by_hand
-from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, sql_rows
+from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, sha, sql_rows, stored
 from tests.support import assert_same_rows
 
 LINE = "é" + "x" * 39
@@ -41,6 +41,8 @@ def test_hot_lines_and_odd_rows(spark, rules):
 def test_generated_documents_equal_the_sql_without_python(spark, typical_dir):
     result = queries.shared_line_dedup(spark, typical_dir)
     assert_same_rows(result, sql_rows(typical_dir, REMAINING_LINES_SQL))
+    remaining = by_hand.remaining_lines(stored(typical_dir, "documents", "doc_id", "text"))
+    assert_rows(result, [(*counts, sha(text)) for *counts, text in remaining])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(hash" in plan
     assert "Python" not in plan
