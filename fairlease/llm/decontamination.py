@@ -5,7 +5,8 @@ probed where it is read. Only the hits leave the task, to be verified against th
 
 Words are runs of anything but ASCII punctuation, spaces and controls, with A to Z lower-cased. A
 null text has no words. Benchmark rows that share an ``item_id`` are one item; a null ``item_id``
-marks words but is not listed. Each document is judged alone, whatever its ``doc_id``.
+marks words but is not listed. Each document is judged alone, whatever its ``doc_id``, and a very
+long one is scanned whole.
 """
 
 import math
@@ -43,7 +44,7 @@ def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, sorted ``item_ids`` as text, the word bitmap ``keep``, ``contaminated``."""
-    n_words = F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("long")
+    n_words = F.size(_split(whole_text())).cast("long")
     overlaps = _overlaps(docs, benchmark, rules)
     return (
         docs.select(doc_key(), n_words.alias("n_words"))
@@ -105,7 +106,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules)
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(ascii_lower(whole_text()), f"[{_SEPARATORS}]+"), "").alias("words")
+    return _split(ascii_lower(whole_text())).alias("words")
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:

@@ -13,7 +13,18 @@ from fairlease.llm.decontamination import (
 )
 from fairlease.llm.queries_sql import BENCHMARK_OVERLAP_SQL
 from tests.llm import by_hand
-from tests.llm.support import BENCHMARK, assert_documents, assert_rows, documents, odd_rows, sql_rows, table, words
+from tests.llm.support import (
+    BENCHMARK,
+    assert_documents,
+    assert_rows,
+    documents,
+    odd_rows,
+    sha,
+    sql_rows,
+    stored,
+    table,
+    words,
+)
 from tests.support import assert_same_rows
 
 
@@ -46,7 +57,11 @@ def test_a_twentieth_is_contaminated_and_spans_can_be_cut_instead(spark):
 def test_generated_documents_equal_the_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, BENCHMARK_OVERLAP_SQL)
     assert any(row["contaminated"] for row in expected)
-    assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+    found = queries.benchmark_overlap(spark, sample_dir)
+    assert_same_rows(found, expected)
+    texts = stored(sample_dir, "documents", "doc_id", "text"), stored(sample_dir, "benchmark", "item_id", "text")
+    overlaps = by_hand.benchmark_overlap(*texts)
+    assert_rows(found, [(*counts, len(items), sha(",".join(items)), verdict) for *counts, items, verdict in overlaps])
 
 
 def test_no_documents_or_no_benchmark(spark):
