@@ -14,6 +14,7 @@ arithmetic, and returns only enough links to connect what is connected. No candi
 
 Shingles are compared by 64-bit hashes. A null or wordless text has an empty set and links with nothing.
 Rows that share a ``doc_id`` are judged by their own texts, and a null ``doc_id`` is never the smallest.
+A very long text is compared by all its shingles, in a tile with fewer others.
 """
 
 import math
@@ -67,14 +68,20 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tuning: JoinTuning = JoinTuning()
 ) -> DataFrame:
-    """One row of each component, unchanged: that with the least ``doc_id``, and once if it is repeated."""
+    """One row of each component, unchanged: that with the least ``doc_id``, and once if it is repeated.
 
-    def keepers() -> DataFrame:
-        return _Join(docs, similarity, tuning).classes().where("doc = keeper").select("doc").distinct()
+    Only rows that may have to go are shuffled; the others pass straight through.
+    """
+
+    def contested() -> DataFrame:
+        classes = _Join(docs, similarity, tuning).classes()
+        return classes.groupBy("doc", F.expr("doc = keeper as stays")).count().where("not stays or count > 1")
 
-    kept = keyed(docs).join(materialize_steps(docs.sparkSession, "keepers", keepers), "doc", "left_semi")
+    verdicts = materialize_steps(docs.sparkSession, "contested", contested)
+    rows = _with_likely(keyed(docs), verdicts)
+    kept = rows.where("likely").join(verdicts.where("not stays").hint("merge"), "doc", "left_anti")
     numbered = kept.withColumn("repeat", F.row_number().over(Window.partitionBy("doc").orderBy("doc")))
-    return numbered.where("repeat = 1").select("row.*")
+    return rows.where("not likely").select("row.*").union(numbered.where("repeat = 1").select("row.*"))
 
 
 def similar_pairs(
@@ -113,7 +120,8 @@ class _Join:
         expanded = salted_join(self._nodes, between.union(within).distinct(), ["group"], "inner")
         self._members = materialize(expanded.select("hood", "node", "doc", "weight"), "members")
         candidates = self._members.select("doc", "node")
-        wanted = _likely_among(texts, candidates).join(candidates.distinct(), "doc").dropDuplicates(["doc"])
+        likely = _with_likely(texts, candidates).where("likely")
+        wanted = likely.join(candidates.distinct(), "doc").dropDuplicates(["doc"])
         self._texts = materialize(wanted.select("node", "text"), "texts")
 
     def classes(self) -> DataFrame:
@@ -195,13 +203,13 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _likely_among(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates' texts and few others, picked by a bit filter of fixed size, so that the rest are not shuffled."""
+def _with_likely(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Mark the candidates and few others as ``likely``, by a bit filter of fixed size, to spare the rest a shuffle."""
     slot = F.pmod(F.xxhash64("doc"), F.lit(64 * _FILTER_WORDS))
     word, bit = F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int")
     words = candidates.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("bits"))
-    probed = texts.select("*", word).join(F.broadcast(words), "word")
-    return probed.where(F.bit_get("bits", bit) == 1).select(texts.columns)
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    return probed.select(*rows.columns, F.bit_get("bits", bit).eqNullSafe(1).alias("likely"))
 
 
 def _profile(similarity: Similarity, rarity: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
