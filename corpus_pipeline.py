@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return the columns they were given, whatever their names. Null, empty and very short texts go in
-the first stage and repeated rows in the third, but every stage accepts them, and an empty table.
+the first stage, and repeated rows and emptied texts in the third, but every stage accepts them, and an empty table.
 
 ``run`` gives the tokens and keeps nothing else. For a long run use ``run_resumable``, or this file as a
 script: it keeps every stage's result, and after a stop goes on with the first that is not finished.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fairlease.jobs.workflows import run_stages
 from fairlease.llm import decontamination, jaccard_join, line_dedup, quality, queries
-from fairlease.llm.corpus import read_corpus_table, read_documents
+from fairlease.llm.corpus import WHITE_SPACE, read_corpus_table, read_documents
 from fairlease.session import build_session
 from fairlease.sources.scratch import materialize, materialize_steps
 from fairlease.sources.tables import InputError, input_path, replace_table
@@ -35,8 +35,11 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of documents whose five-word shingles are 80 percent alike."""
-    return jaccard_join.drop_near_duplicates(docs)
+    """Keep the least ``doc_id`` of each group of documents whose five-word shingles are 80 percent alike.
+
+    Texts without a word go too. They are copies that line deduplication has emptied, and can be like nothing.
+    """
+    return jaccard_join.drop_near_duplicates(docs).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
