@@ -26,7 +26,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_rows(result.select("doc_id", "decoded_sha256"), [(doc_id, sha(text)) for doc_id, text in expected])
 
 
-@pytest.mark.parametrize(("number", "n_kept"), list(enumerate([6, 13, 12, 13, 13])))
+def test_every_family_of_copies_leaves_exactly_one_whole_text(spark, tmp_path):
+    chance = random.Random(16)
+    singles = [prose(chance, 200) for _ in range(65)]
+    families = {"\n".join(prose(chance, 40) for _ in range(5)): size for size in (4, 5, 50, 62)}
+    texts = singles + [text for text, size in families.items() for _ in range(size)]
+    chance.shuffle(texts)
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, list(enumerate(texts))))
+    assert_rows(result.select("decoded_sha256"), [(sha(text),) for text in [*singles, *families]])
+
+
+@pytest.mark.parametrize(("number", "n_kept"), list(enumerate([6, 13, 7, 13, 13])))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, number, n_kept):
     _, stage = corpus_pipeline.STAGES[number]
     folder, docs = write_corpus(tmp_path, [], benchmark=[(1, "never seen")]), documents(spark, odd_rows(), lang=None)
