@@ -34,6 +34,12 @@ def strict(marked: Column) -> Column:
     return let(values, lambda parsed: F.when(F.array_position(parsed, "end") == 2, F.get(parsed, 0)))
 
 
+def is_one_value(balanced: Column) -> Column:
+    """Whether plain text, in which no bracket closes that it has not opened, is exactly one strict JSON value."""
+    values = F.from_json(F.concat(F.lit("["), balanced, F.lit("]")), "array<string>", _STRICT)
+    return F.array_size(values).eqNullSafe(1)
+
+
 def elements(marked: Column) -> Column:
     """The elements of an array, each as a marked value; null if the value is no array."""
     return F.when(is_array(marked), F.from_json(marked, "array<string>"))

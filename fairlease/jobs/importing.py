@@ -1,19 +1,27 @@
-"""The job that turns files left by crawlers and map services into input tables."""
+"""Jobs that turn files left by crawlers and map services into tables."""
 
 import logging
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import INPUT_TABLES
-from fairlease.sources import csv_files, map_files, page_files
+from fairlease.sources import csv_files, map_files, page_files, splits
 from fairlease.sources.tables import InputError, input_path, replace_table
 
 log = logging.getLogger(__name__)
 
 
+class MapExtract(NamedTuple):
+    """The stored elements of the sound responses, and the ``file_name`` and ``reason`` of the others."""
+
+    elements: DataFrame
+    bad_files: DataFrame
+
+
 def import_files(spark: SparkSession, table: str, source_dir: str, output_dir: str) -> DataFrame:
     """Read a folder of CSV, HTML, JSON or GeoJSON files and store it as one input table, with fresh ids.
 
@@ -28,6 +36,21 @@ def import_files(spark: SparkSession, table: str, source_dir: str, output_dir: s
     return replace_table(rows.select(INPUT_TABLES[table].names), input_path(output_dir, table))
 
 
+def import_map_extract(spark: SparkSession, source_dir: str, output_dir: str) -> MapExtract:
+    """Load map responses of any size and layout into an element table that keeps their order.
+
+    An element is known by its ``file_name`` and its ``element_no`` there, from 1. A file that is not one
+    complete JSON object adds no element and is listed in ``bad_files``. A rerun replaces both tables.
+    """
+    elements, files = map_files.read_map_responses(spark, source_dir)
+    numbered = elements.selectExpr("file_name", "place + 1 as element_no", "type", "lat", "lon", "tags", "members")
+    bad = files.where("reason is not null").select("file_name", "reason")
+    empty = splits.empty_files(spark, source_dir).selectExpr("file_name", "'empty' as reason")
+    return MapExtract(
+        replace_table(numbered, f"{output_dir}/elements"), replace_table(bad.union(empty), f"{output_dir}/bad_files")
+    )
+
+
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
     stations = map_files.read_stations(spark, folder)
     return with_row_number(stations, stations.columns, "station_id")

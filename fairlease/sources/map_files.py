@@ -1,11 +1,14 @@
-"""JSON and GeoJSON map files: station lists, map-service responses, line layers and ward layers."""
+"""JSON and GeoJSON map files: station lists, map-service responses, line layers and ward layers.
+
+Responses and ward layers are read in splits (see ``json_files``), so a file may have any size and layout.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from fairlease.functions import json_text
 from fairlease.functions.binding import let
@@ -14,13 +17,11 @@ from fairlease.functions.numbers import finite
 from fairlease.operators.joins import lookup
 from fairlease.operators.proximity import usable_stations
 from fairlease.schemas import LONG, MAP_ELEMENTS, STATIONS, TEXT, record, without
-from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import InputError, partition_writer, require_path
+from fairlease.sources.json_files import JsonDocuments, member_text, read_documents
+from fairlease.sources.splits import file_name
+from fairlease.sources.tables import InputError, partition_value, partition_writer, require_path
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_FILE = ("city_slug", "file_name", "response")
-# Stands for the items taken out of a document. Being unmarked, it equals none of the document's own strings.
-_GAP = "gap"
 
 
 class Envelope(NamedTuple):
@@ -61,64 +62,49 @@ def read_stations(spark: SparkSession, folder: str) -> DataFrame:
 def read_wards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feature in a folder of per-city FeatureCollections.
 
-    The geometry stays JSON text, because polygons and multipolygons nest to different depths.
+    The geometry stays the very text that the file has, because polygons and multipolygons nest to different depths.
     """
-    feature = record(properties=record(ward_id=LONG, name=TEXT), geometry=TEXT)
-    collections = _read_city_documents(spark, folder, record(features=ArrayType(feature)))
-    return collections.selectExpr("city_slug", "posexplode(features) as (place, feature)").selectExpr(
+    documents = _read_collections(spark, folder)
+    features = _with_file(documents.items, documents.files)
+    feature = record(properties=record(ward_id=LONG, name=TEXT), geometry=record(type=TEXT))
+    return features.withColumn("feature", F.from_json("text", feature)).select(
         "feature.properties.ward_id",
         "city_slug",
-        "place + 1 as feature_no",
+        F.expr("int(place + 1) as feature_no"),
         "feature.properties.name",
-        "from_json(feature.geometry, 'type string').type as geometry_type",
-        "feature.geometry",
-    )
-
-
-def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The text ``value`` of every file that is not empty, with its ``city_slug``, ``file_name`` and ``response``."""
-    require_path(spark, folder)
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return texts.select(*_file_columns(), F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value"))
-
-
-def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_texts`` with a row per line. Splits are ordered by ``split``; in each, ``line_id`` counts up."""
-    require_path(spark, folder)
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        "value",
+        F.col("feature.geometry.type").alias("geometry_type"),
+        F.nullif(member_text("text", "geometry"), F.lit("null")).alias("geometry"),
     )
 
 
 def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None = None) -> Responses:
     """The stored responses in a folder, or one city's. One that is not a whole JSON object is set aside entirely.
 
-    Each element comes with its ``city_slug``, its ``response`` file and its ``place`` there.
+    Each element comes with its ``city_slug``, its file's ``file_name`` and path ``response``, and its ``place`` there.
     """
-    responses, items = _read_items(spark, folder, "elements", city_slug)
-    elements = items.withColumn("element", F.from_json(json_text.unmark("item"), MAP_ELEMENTS))
-    reason = F.when(~json_text.is_object(F.col("value")).eqNullSafe(True), "not one whole JSON object")
+    responses = read_documents(spark, folder, "elements", None if city_slug is None else _city_slug() == city_slug)
+    elements = _with_file(responses.items, responses.files).withColumn("element", F.from_json("text", MAP_ELEMENTS))
     return Responses(
-        elements.select("element.*", "city_slug", "response", "place").withColumns(
+        elements.select("element.*", "city_slug", "file_name", "response", "place").withColumns(
             {"lat": finite("lat"), "lon": finite("lon")}
         ),
-        responses.select("city_slug", "file_name", reason.alias("reason")),
+        responses.files.select(
+            _city_slug().alias("city_slug"),
+            file_name(),
+            F.expr("if(is_object, null, 'not one whole JSON object') as reason"),
+        ),
     )
 
 
 def read_layers(spark: SparkSession, folder: str) -> Layers:
     """The per-city FeatureCollections in a folder, whatever properties and further members they have."""
-    documents, items = _read_items(spark, folder, "features")
-    features = json_text.members(F.col("value"), "features").features
-    if broken := documents.where(~json_text.is_array(features).eqNullSafe(True)).select("response").first():
-        raise InputError(f"{broken.response} is not a GeoJSON FeatureCollection.")
-    name = json_text.members(_properties(), "name")["name"]
+    documents = _read_collections(spark, folder)
+    parsed, name = json_text.strict(json_text.mark("text")), json_text.members(_properties(), "name")["name"]
+    remainders = _with_file(documents.remainders, documents.files).withColumn("value", parsed)
+    features = _with_file(documents.items, documents.files).withColumn("feature", parsed)
     return Layers(
-        documents.select("city_slug", json_text.members_except(F.col("value"), "features").alias("members")),
-        items.withColumnRenamed("item", "feature").select(
+        remainders.select("city_slug", json_text.members_except(F.col("value"), "features").alias("members")),
+        features.select(
             "city_slug",
             F.expr("struct(file_name, int(place + 1) as feature_no) as pos"),
             let(name, lambda marked: F.coalesce(json_text.as_text(marked), marked)).alias("name"),
@@ -211,78 +197,23 @@ def _properties() -> Column:
     return json_text.members(F.col("feature"), "properties").properties
 
 
-def _read_items(spark: SparkSession, folder: str, key: str, only: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The documents of a folder or ``only`` one city, and each marked ``item`` and its ``place`` in the array ``key``.
+def _read_collections(spark: SparkSession, folder: str) -> JsonDocuments:
+    documents = read_documents(spark, folder, "features")
+    if broken := documents.files.where("not has_array").select("_metadata.file_path").first():
+        raise InputError(f"{broken.file_path} is not a GeoJSON FeatureCollection.")
+    return documents
 
-    A document's ``value`` is marked JSON that may lack the items, or null if the file is not strict JSON. Files
-    laid out as by ``write_documents`` are parsed line by line, in splits. Any other file is read as one value.
-    """
-    chosen = F.lit(True) if only is None else F.col("city_slug") == only
-    after_comma = json_text.strict(json_text.mark(F.substr("value", F.lit(2))))
-    lines = read_text_lines(spark, folder).where(chosen)
-    lines = lines.withColumn("item", F.when(F.col("value").startswith(","), after_comma))
-    lines = materialize(lines.withColumn("value", F.expr("if(item is null, value, null)")), "lines")
-    splits = materialize(_item_splits(lines), "splits")
-
-    listed = json_text.elements(json_text.members(F.col("value"), key)[key])
-    frames = _frames(lines, splits).withColumn("gap", F.array_position(listed, _GAP) - 1)
-    # A file is valid exactly if its frame is. Where the gap lies in another array, the lines were not its items.
-    frames = materialize(frames, "frames").where("value is null or gap >= 0")
-    framed = [row.response for row in frames.select("response").collect()]
-    texts = read_texts(spark, folder).where(chosen & ~F.col("response").isin(framed))
-    others = materialize(texts.withColumn("value", json_text.strict(json_text.mark("value"))), "documents")
-    documents = frames.unionByName(others, allowMissingColumns=True)
-
-    inside = documents.select("*", F.posexplode(listed).alias("place", "item")).where("not place <=> gap")
-    inside = inside.selectExpr(*_FILE, "if(place > gap, place + n_items - 1, place) as place", "item")
-    shifts = splits.join(frames.where("gap >= 0").select("response", "gap"), "response")
-    shifts = materialize(shifts.selectExpr("response", "split", "gap + items_before - first_item as shift"), "shifts")
-    taken_out = lookup(lines.where("item is not null"), shifts, ["response", "split"], "inner")
-    items = inside.union(taken_out.selectExpr(*_FILE, "line_id + shift as place", "item"))
-    return documents.select(*_FILE, "value"), items
-
-
-def _item_splits(lines: DataFrame) -> DataFrame:
-    """The splits of the files whose item lines form one unbroken run, each with the number of ``items_before`` it."""
-    splits = lines.groupBy("response", "split").agg(
-        F.expr("count(*) as n_lines"),
-        F.expr("count(item) as n"),
-        F.expr("min(line_id) as first_line"),
-        F.expr("min(nvl2(item, line_id, null)) as first_item"),
-        F.expr("max(nvl2(item, line_id, null)) as last_item"),
-    )
-    so_far, in_file = "over (partition by response order by split)", "over (partition by response)"
-    counted = splits.selectExpr(
-        "*",
-        f"sum(n_lines) {so_far} - n_lines - first_line as to_line_no",
-        f"sum(n) {so_far} - n as items_before",
-        f"sum(n) {in_file} as n_items",
+
+def _with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows with the ``city_slug``, ``file_name`` and path, ``response``, of their file."""
+    named = files.select(
+        "file", _city_slug().alias("city_slug"), file_name(), F.col("_metadata.file_path").alias("response")
     )
-    span = F.expr(f"max(last_item + to_line_no) {in_file} - min(first_item + to_line_no) {in_file} + 1")
-    unbroken = counted.withColumn("span", span).where("span = n_items")
-    return unbroken.select("response", "split", "first_item", "items_before", "n_items")
-
-
-def _frames(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """The ``value`` of each file among the splits, with ``_GAP`` in place of its ``n_items`` item lines."""
-    around = lookup(lines, splits, ["response", "split"], "inner")
-    around = around.where("value is not null or items_before = 0 and line_id = first_item")
-    text = F.coalesce(json_text.mark("value"), F.lit(f',"{_GAP}"')).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", text))).text
-    frames = around.groupBy(*_FILE, "n_items").agg(F.array_join(in_order, "\n").alias("value"))
-    return frames.withColumn("value", json_text.strict(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))))
-
-
-def _file_columns() -> list[Column]:
-    in_folder = F.regexp_extract("_metadata.file_path", "/city_slug=([^/]+)/[^/]+$", 1)
-    # The slug was escaped once for the folder's name and once more for the path.
-    for _ in range(2):
-        in_folder = F.url_decode(F.replace(in_folder, F.lit("+"), F.lit("%2B")))
-    return [
-        F.coalesce(F.nullif(in_folder, F.lit("")), _slug_in_file_name()).alias("city_slug"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_path").alias("response"),
-    ]
+    return lookup(rows, named, ["file"], "inner")
+
+
+def _city_slug() -> Column:
+    return F.coalesce(partition_value("_metadata.file_path", "city_slug"), _slug_in_file_name())
 
 
 def _slug_in_file_name() -> Column:

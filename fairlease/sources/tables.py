@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from fairlease.sources import files
 
 # Characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class InputError(ValueError):
@@ -90,7 +91,16 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def partition_path(path: str, column: str, value: str) -> str:
     """The folder that holds one partition of a table."""
     escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)
-    return f"{path}/{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{path}/{column}={escaped or _EMPTY_PARTITION}"
+
+
+def partition_value(uri: Column | str, column: str) -> Column:
+    """The value that the last ``partition_path`` of a column in a file's URI stands for; null if there is none."""
+    value = F.nullif(F.regexp_extract(uri, f".*/{column}=([^/]+)/", 1), F.lit(""))
+    # It was escaped once for the folder's name and once more for the URI.
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.replace(value, F.lit(_EMPTY_PARTITION))
 
 
 def partition_writer(rows: DataFrame, path: str, columns: Sequence[str], only: str | None = None) -> DataFrameWriter:
