@@ -1,17 +1,25 @@
 """Headered UTF-8 CSV: exports that survive a round trip, and crawl files that may be damaged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from fairlease.functions.delimiters import CSV_RECORDS
 from fairlease.functions.numbers import parse_double, parse_whole
 from fairlease.functions.times import utc_wall_time
-from fairlease.operators.joins import attach, settle
+from fairlease.operators.joins import attach, lookup, settle, stored_bytes
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import BOOLEAN, DOUBLE, LISTING, TEXT, record
 from fairlease.sources import files
 from fairlease.sources.scratch import materialize
-from fairlease.sources.tables import partition_path, partition_writer, require_path
+from fairlease.sources.splits import cut_files, list_files
+from fairlease.sources.tables import InputError, partition_path, partition_writer, require_path
+
+# An export file of up to this many bytes is read by one task in one pass, and a larger one in splits.
+WHOLE_FILE_SETTING = "spark.fairlease.wholeCsvBytes"
+WHOLE_FILE_BYTES = 512 * 1024 * 1024
 
 # RFC 4180 quoting, with values kept exactly as they are.
 _DIALECT = {
@@ -23,7 +31,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_FILE_TIME = "_metadata.file_modification_time"
 _PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) as place"
 
 
@@ -46,11 +53,10 @@ def write_csv_partitions(rows: DataFrame, path: str, column: str, only: str | No
 def read_csv(spark: SparkSession, path: str, schema: StructType, *further: str) -> DataFrame:
     """Read an export as text and convert it. Empty fields are null; a wrong header or value is an error.
 
-    ``further`` SQL expressions, for example over the file's ``_metadata``, become further columns.
+    ``further`` SQL expressions become further columns. They may use ``_place``, which sorts the rows by file and
+    position, and ``_modified``, the time of the file.
     """
-    require_path(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = reader.schema(record(**dict.fromkeys(schema.names, TEXT))).csv(path)
+    text = _read_fields(spark, path, schema.names)
 
     def checked(name: str, kind: DataType) -> Column:
         complaint = f"if({name} != '', raise_error(concat('Column {name} cannot hold ', {name})), null)"
@@ -62,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *further: str)
 
 def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """Sound crawl exports as raw listings, numbered by file and row, and dated by their file."""
-    listings = read_csv(spark, path, LISTING, _PLACE_IN_FILES, f"{utc_wall_time(_FILE_TIME)} as scraped_at")
+    listings = read_csv(spark, path, LISTING, "_place as place", f"{utc_wall_time('_modified')} as scraped_at")
     return with_row_number(materialize(listings, "listings"), ["place"], "listing_id").drop("place")
 
 
@@ -116,3 +122,34 @@ def parse_lines(lines: DataFrame, schema: StructType = LISTING) -> DataFrame:
     return typed.withColumn("status", F.expr(status)).selectExpr(
         *lines.columns, "status", *[f"if(status = 'ok', {name}, null) as {name}" for name in schema.names]
     )
+
+
+def _read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Every record's fields as text. Spark's reader cannot split a file whose fields may hold line breaks."""
+    require_path(spark, path)
+    schema = record(**dict.fromkeys(names, TEXT))
+    whole = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
+    origin = [F.expr(_PLACE_IN_FILES).alias("_place"), F.col("_metadata.file_modification_time").alias("_modified")]
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+    is_large = F.col("_metadata.file_size") > limit
+    if stored_bytes(whole) <= limit or list_files(spark, path).where(is_large).isEmpty():
+        return whole.select(*names, *origin)
+    return whole.where(~is_large).select(*names, *origin).union(_read_in_splits(spark, path, schema, is_large))
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: StructType, chosen: Column) -> DataFrame:
+    exports, pieces = cut_files(spark, path, CSV_RECORDS, chosen)
+    records = pieces.select("file", "number", F.rtrim("text", F.lit("\r")).alias("text")).where("text != ''")
+    headers = records.groupBy("file").agg(F.expr("min(struct(number, text)) as header"))
+    exports = materialize(exports.join(headers, "file", "left"), "exports")
+    named = F.lower(F.replace("header.text", F.lit('"')))
+    if bad := exports.where(~F.col("is_whole") | (named != ",".join(schema.names).lower())).first():
+        problem = "its header does not conform to the columns" if bad.is_whole else "a quote is never closed"
+        raise InputError(f"Cannot read {bad['_metadata'].file_path}: {problem}.")
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
+    rows = lookup(records, exports, ["file"], "inner").where("number > header.number")
+    return rows.select(
+        F.inline(F.array(F.from_csv("text", schema.toDDL(), options))),
+        F.expr("struct(_metadata.file_path, 0L, number)"),
+        "_metadata.file_modification_time",
+    )

@@ -1,22 +1,35 @@
 """CSV exports and imports. The damaged lines here are made up for the tests."""
 
+import csv
+import io
 import math
 import random
 import re
+from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fairlease.functions.delimiters import csv_delimiters
 from fairlease.jobs.crawl import import_csv
 from fairlease.plans.crawl import read_listing_csv
 from fairlease.schemas import BOOLEAN, DOUBLE, INT, LISTING, LONG, TEXT, record
-from fairlease.sources.csv_files import read_csv, write_csv
+from fairlease.sources.csv_files import WHOLE_FILE_SETTING, read_csv, write_csv
 from fairlease.sources.tables import InputError, small_table
 from tests.support import assert_same_rows, read_rows
 
 MIXED = record(id=LONG, name=TEXT, rooms=INT, rate=DOUBLE, exact=BOOLEAN)
 
 
+@pytest.fixture(params=["whole files", "splits"])
+def either_reader(request, settings):
+    if request.param == "splits":
+        settings({WHOLE_FILE_SETTING: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+        settings({"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.maxPartitionNum": 6})
+
+
 def split_fields(line: str) -> list[str] | None:
     """The fields of a line, or None if its quoting is broken."""
     fields, open_field = [], None
@@ -77,7 +90,7 @@ def test_import_stores_every_line_in_exactly_one_table(spark, awkward_dir, tmp_p
     assert {row.status for row in quarantine.collect()} == {"malformed", "bad_value"}
 
 
-def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, either_reader):
     luck = random.Random(1)
     pieces = [*' \t\n\r",\\#\'\x00a\x85é☂\N{ZERO WIDTH NO-BREAK SPACE}', "\r\n", '""', "null", "NaN"]
     rows = [
@@ -95,7 +108,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", MIXED), table)
 
 
-def test_files_from_other_tools_load(spark, tmp_path):
+def test_files_from_other_tools_load(spark, tmp_path, either_reader):
     (tmp_path / "in.csv").write_bytes(b'id,name,rooms,rate,exact\r\n75000.0,"a, b",2.0,1e2,True\r\n1,"",,,\r\n')
     rows = read_csv(spark, f"{tmp_path}/in.csv", MIXED).collect()
     assert [tuple(row) for row in rows] == [(75_000, "a, b", 2, 100.0, True), (1, None, None, None, None)]
@@ -109,12 +122,44 @@ def test_files_from_other_tools_load(spark, tmp_path):
         ("id,name,rooms,rate,exact\n1,a,2\n", "MALFORMED"),
     ],
 )
-def test_a_damaged_export_is_an_error(spark, tmp_path, content, complaint):
+def test_a_damaged_export_is_an_error(spark, tmp_path, either_reader, content, complaint):
     (tmp_path / "in.csv").write_text(content)
     with pytest.raises(Exception, match=complaint):
         read_csv(spark, f"{tmp_path}/in.csv", MIXED).collect()
 
 
+def test_a_quote_inside_a_bare_field_opens_nothing(spark, tmp_path, either_reader):
+    lines = ["\N{BYTE ORDER MARK}id,\"name\",rooms,rate,exact", '1,5" pipe,,,', "", '2,"a,""\n""",,,', '3,b"",,,']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    found = read_csv(spark, f"{tmp_path}/in.csv", MIXED).select("id", "name")
+    assert sorted(found.collect()) == [(1, '5" pipe'), (2, 'a,"\n"'), (3, 'b""')]
+
+
+def test_record_ends_are_those_of_pythons_reader():
+    luck = random.Random(2)
+    for _ in range(5_000):
+        text = "".join(luck.choices('"",\na', k=luck.randrange(25))) + "a"
+        n_records = len(list(csv.reader(io.StringIO(text))))
+        assert len(csv_delimiters(np.frombuffer(text.encode(), np.uint8), False).places) == n_records - 1, text
+
+
+def test_a_large_export_with_line_breaks_is_read_by_many_tasks_in_order(spark, tmp_path, settings):
+    # Every record holds a line that looks like a record of its own.
+    rows = [(number, f'"\n{number},x,1,1.0,true\n', 1, 1.0, True) for number in range(6_010)]
+    for name, part in (("a.csv", rows[:10]), ("b.csv", rows[10:])):
+        with (tmp_path / name).open("w", newline="") as file:
+            csv.writer(file).writerows([MIXED.names, *part])
+    settings({WHOLE_FILE_SETTING: 30_000, "spark.sql.files.maxPartitionBytes": 30_000})
+    placed = read_csv(spark, str(tmp_path), MIXED, "_place as place")
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:5] for row in sorted(found, key=lambda row: row.place)] == rows
+    assert max(Counter(row.task for row in found).values()) < 1_000
+
+    (tmp_path / "b.csv").write_bytes((tmp_path / "b.csv").read_bytes() + b'7,"cut off')
+    with pytest.raises(InputError, match="b.csv: a quote is never closed"):
+        read_csv(spark, str(tmp_path), MIXED)
+
+
 def test_a_missing_export_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="nowhere is missing"):
         read_csv(spark, f"{tmp_path}/nowhere", MIXED)
