@@ -1,6 +1,12 @@
-"""Jobs that train and save the rent model, and that price flats with the saved one."""
+"""Jobs that train and save the rent model, and that price flats with the saved one.
+
+A model folder holds versions (see ``sources.versions``), so that scoring never mixes the tables of two fits.
+"""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairlease.jobs.cleaning import CleanTables, read_city_inputs, read_clean_tables
 from fairlease.operators import extraction, scoring
@@ -8,20 +14,12 @@ from fairlease.operators.dedupe import unseen_listings
 from fairlease.operators.features import TrainingSet, training_set, training_set_from_raw
 from fairlease.operators.joins import settle
 from fairlease.operators.scoring import RentModel
-from fairlease.schemas import MODEL_LOCALITIES, MODEL_TERMS
-from fairlease.session import side_by_side
+from fairlease.schemas import MODEL_LOCALITIES, MODEL_TERMS, TEXT, record
 from fairlease.sources.scratch import materialize, scratch_scope
-from fairlease.sources.tables import (
-    partition_path,
-    read_checked,
-    read_checked_inputs,
-    read_partition,
-    replace_partitions,
-    replace_table,
-    require_path,
-    spread,
-)
+from fairlease.sources.tables import InputError, read_checked_inputs, replace_table, spread
+from fairlease.sources.versions import VersionedTables
 
+_ALL_CITIES = "cities"
 _VERDICT_COLUMNS = ("url", "locality", "tier", "bhk", "actual_rent", "predicted_rent", "pricing_flag")
 
 
@@ -34,13 +32,9 @@ def train(spark: SparkSession, clean_dir: str, model_dir: str) -> RentModel:
 def train_by_city(spark: SparkSession, input_dir: str, model_dir: str, city: str | None = None) -> RentModel:
     """Fit and save a separate model for every city, or replace just one city's, from the raw listings."""
     models = scoring.train_each(training_set_from_raw(*read_city_inputs(spark, input_dir, city), "city"))
-    return RentModel(
-        *side_by_side(
-            spark,
-            lambda: replace_partitions(models.terms, f"{model_dir}/terms", "city", city),
-            lambda: replace_partitions(models.localities, f"{model_dir}/localities", "city", city),
-        )
-    )
+    # In city order, loading one city skips most of the others' rows.
+    ordered = RentModel(*(table.sortWithinPartitions("city") for table in (models.terms, models.localities)))
+    return save_model(ordered, model_dir, _ALL_CITIES if city is None else _city_label(city))
 
 
 def stored_training_set(tables: CleanTables) -> TrainingSet:
@@ -49,33 +43,33 @@ def stored_training_set(tables: CleanTables) -> TrainingSet:
     return training_set(tables.listings, tables.profiles, settle(floors, ()))
 
 
-def save_model(model: RentModel, model_dir: str) -> RentModel:
-    """Store a model as two Parquet tables, which are all that scoring needs."""
-    return RentModel(
-        *side_by_side(
-            model.terms.sparkSession,
-            lambda: replace_table(model.terms, f"{model_dir}/terms"),
-            lambda: replace_table(model.localities, f"{model_dir}/localities"),
-        )
-    )
+def save_model(model: RentModel, model_dir: str, label: str = "", **further: DataFrame) -> RentModel:
+    """Publish a model's two tables, which are all that scoring needs, and any ``further`` ones as one version."""
+    tables = {"terms": model.terms, "localities": model.localities, **further}
+    stored = VersionedTables(model.terms.sparkSession, model_dir).replace(tables, label)
+    return RentModel(stored["terms"], stored["localities"])
 
 
-def load_model(spark: SparkSession, model_dir: str, city: str | None = None) -> RentModel:
-    """The model saved by ``train``, or one city's from those saved by ``train_by_city``."""
-    terms, localities = f"{model_dir}/terms", f"{model_dir}/localities"
+def load_model(spark: SparkSession, model_dir: str, city: str | None = None, version: str | None = None) -> RentModel:
+    """The current model, or the ``version`` of that number or label. Name a ``city`` for those of ``train_by_city``."""
+    store = VersionedTables(spark, model_dir)
     if city is None:
-        return RentModel(read_checked(spark, terms, MODEL_TERMS), read_checked(spark, localities, MODEL_LOCALITIES))
-    require_path(spark, partition_path(terms, "city", city))
-    return RentModel(
-        read_partition(spark, terms, MODEL_TERMS, "city", city),
-        read_partition(spark, localities, MODEL_LOCALITIES, "city", city),
-    )
-
-
-def estimate_unpriced(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+        chosen = store.find(*filter(None, [version]))
+        return RentModel(*store.read_together(chosen, terms=MODEL_TERMS, localities=MODEL_LOCALITIES))
+    chosen = store.find(version) if version else store.find(_ALL_CITIES, _city_label(city))
+    schemas = {"terms": record(MODEL_TERMS, city=TEXT), "localities": record(MODEL_LOCALITIES, city=TEXT)}
+    own = [table.where(F.col("city") == city).drop("city") for table in store.read_together(chosen, **schemas)]
+    if own[0].isEmpty():
+        raise InputError(f"In {model_dir}, the model of {city} is missing.")
+    return RentModel(*own)
+
+
+def estimate_unpriced(
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, version: str | None = None
+) -> DataFrame:
     """Write a fair rent from the saved model for every raw listing that states no price."""
     raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
-    estimates = scoring.estimate_unpriced(raw, stations, load_model(spark, model_dir))
+    estimates = scoring.estimate_unpriced(raw, stations, load_model(spark, model_dir, version=version))
     return replace_table(estimates, f"{output_dir}/estimates")
 
 
@@ -88,3 +82,7 @@ def judge_crawl(spark: SparkSession, input_dir: str, model_dir: str, output_dir:
     crawl = materialize(extraction.extract_listings(spread(pages), cities), "crawl")
     verdicts = scoring.judge_new_listings(unseen_listings(crawl, raw), stations, model, _VERDICT_COLUMNS)
     return replace_table(verdicts, f"{output_dir}/verdicts")
+
+
+def _city_label(city: str) -> str:
+    return f"city-{hashlib.sha256(city.encode()).hexdigest()[:32]}"

@@ -9,13 +9,17 @@ from fairlease.operators import market, profiling
 from fairlease.operators.ordering import with_running_total
 from fairlease.schemas import CLEAN_LISTINGS, LOCALITIES, LONG, record
 from fairlease.session import side_by_side
+from fairlease.sources import catalog
 from fairlease.sources.csv_files import read_csv, write_csv
-from fairlease.sources.files import qualified
 from fairlease.sources.scratch import materialize, scratch_scope
-from fairlease.sources.tables import InputError, read_checked, read_table, replace_table
+from fairlease.sources.tables import InputError, replace_table
+from fairlease.sources.versions import Version, VersionedTables
 
 WAREHOUSE_LISTINGS = record(record(id=LONG), CLEAN_LISTINGS)
 
+_SCHEMAS = {"listings": WAREHOUSE_LISTINGS, "localities": LOCALITIES}
+_POINTER = "warehouse_version"
+
 
 class Warehouse(NamedTuple):
     """The loaded tables and their row counts."""
@@ -46,7 +50,8 @@ def export_clean_tables(spark: SparkSession, clean_dir: str, export_dir: str) ->
 def load(spark: SparkSession, export_dir: str, warehouse_dir: str, database: str | None = None) -> Warehouse:
     """Load the CSV exports as the SQL tables ``listings`` and ``localities``, stored in ``warehouse_dir``.
 
-    The earlier tables are replaced only if the exports pass all key, value and locality checks.
+    The earlier tables are replaced only if the exports pass all key, value and locality checks, and then both
+    at once: wherever the job stops, readers find the old pair or the new pair.
     """
     listings = read_csv(spark, f"{export_dir}/listings", CLEAN_LISTINGS)
     localities = read_csv(spark, f"{export_dir}/localities", LOCALITIES)
@@ -56,18 +61,28 @@ def load(spark: SparkSession, export_dir: str, warehouse_dir: str, database: str
         )
         _require_sound(staged_listings, staged_localities)
         numbered = with_running_total(staged_listings, "listing_id", "1", "id").select(WAREHOUSE_LISTINGS.names)
-        loaded = side_by_side(
-            spark,
-            lambda: _publish(numbered, "listings", warehouse_dir, database),
-            lambda: _publish(staged_localities, "localities", warehouse_dir, database),
-        )
-    return Warehouse(*loaded, profiling.table_counts({"localities": loaded[1], "listings": loaded[0]}))
+        store = VersionedTables(spark, warehouse_dir)
+        version = store.stage({"listings": numbered, "localities": staged_localities})
+    return _publish(store, version, database)
+
+
+def restore(spark: SparkSession, warehouse_dir: str, version: str, database: str | None = None) -> Warehouse:
+    """Make an earlier load, given by its number, the current one again. No data is copied."""
+    store = VersionedTables(spark, warehouse_dir)
+    earlier = store.find(version)
+    store.read_together(earlier, **_SCHEMAS)
+    return _publish(store, earlier, database)
+
+
+def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """The current pair of tables, for sessions that do not share the catalog."""
+    store = VersionedTables(spark, warehouse_dir)
+    return _counted(*store.read_together(store.find(), **_SCHEMAS))
 
 
 def analyze(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Analyses:
     """Write rent by tier and bedrooms, the locality ranking with gaps, and the metro premium."""
-    listings = read_checked(spark, f"{warehouse_dir}/listings", WAREHOUSE_LISTINGS)
-    localities = read_checked(spark, f"{warehouse_dir}/localities", LOCALITIES)
+    listings, localities, _ = read_warehouse(spark, warehouse_dir)
     by_tier = market.rent_by_tier_and_bedrooms(listings, localities)
     return Analyses(
         *side_by_side(
@@ -87,8 +102,10 @@ def _require_sound(listings: DataFrame, localities: DataFrame) -> None:
         raise InputError(f"The exports break these rules, so nothing was loaded: {', '.join(broken)}.")
 
 
-def _publish(rows: DataFrame, name: str, warehouse_dir: str, database: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    path = qualified(spark, f"{warehouse_dir}/{name}")
-    rows.write.saveAsTable(f"{database}.{name}" if database else name, format="parquet", mode="overwrite", path=path)
-    return read_table(spark, path, rows.schema)
+def _publish(store: VersionedTables, version: Version, database: str | None) -> Warehouse:
+    catalog.switch_to(store, store.publish(version), _SCHEMAS, _POINTER, database)
+    return _counted(*[store.read(version, name, schema) for name, schema in _SCHEMAS.items()])
+
+
+def _counted(listings: DataFrame, localities: DataFrame) -> Warehouse:
+    return Warehouse(listings, localities, profiling.table_counts({"localities": localities, "listings": listings}))

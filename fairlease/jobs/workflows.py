@@ -64,9 +64,9 @@ def published_outputs(spark: SparkSession, work_dir: str) -> DataFrame:
         "clean_listings": stored("clean/listings"),
         "build_localities": stored("clean/localities"),
         "cleaning_audit": stored("clean/log"),
-        "load_warehouse": stored("warehouse/listings"),
+        "load_warehouse": warehouse.read_warehouse(spark, f"{work_dir}/warehouse").listings,
         **{name: stored(f"analyses/{name}") for name in warehouse.Analyses._fields},
-        "train_rent_model": stored("model/terms"),
+        "train_rent_model": model.load_model(spark, f"{work_dir}/model").terms,
         "pricing_decisions": exported("decisions"),
         "price_drivers": exported("price_drivers"),
         "kpi_table": exported("kpis"),
