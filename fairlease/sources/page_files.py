@@ -1,12 +1,19 @@
 """Result pages that a crawler saved as HTML files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairlease.functions.times import utc_wall_time
 from fairlease.operators.joins import lookup
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import PAGES
-from fairlease.sources.tables import require_path
+from fairlease.sources.tables import partition_value, require_path
+
+HTML_FILES = "*.html"
+
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+# An id made from a file's time has this many bits of its name below the seconds.
+_NAME_BITS = 30
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +23,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     that; their content is read once, where it lies. Bytes that are not UTF-8 are replaced.
     """
     require_path(spark, folder)
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.html").format("binaryFile").load(folder)
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=HTML_FILES).format("binaryFile").load(folder)
     listed = files.selectExpr(
         "path",
         "regexp_extract(path, '(.*)/', 1) as folder",
@@ -31,3 +38,27 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         "make_valid_utf8(string(content)) as html",
     )
     return pages.select(PAGES.names)
+
+
+def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int, pattern: str = HTML_FILES) -> DataFrame:
+    """The page table as a stream of the files that arrive as ``<folder>/…/<city slug>/<page id>_…<page number>.html``.
+
+    Folders named ``city_slug=…`` and ``page_id=…`` may give those two instead. A page's id depends on its own file
+    alone, so it is the same in every batch and run. A file that names none gets one from the second in which it was
+    saved and a hash of its slug and name, which sorts it after all numbered pages.
+    """
+    require_path(spark, folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, maxFilesPerTrigger=files_per_batch)
+    in_folders = {name: partition_value("_metadata.file_path", name) for name in ("city_slug", "page_id")}
+    name = F.substring_index("path", "/", -1)
+    slug = F.coalesce(in_folders["city_slug"], F.split_part("path", F.lit("/"), F.lit(-2)))
+    stated_id = F.coalesce(in_folders["page_id"], F.regexp_extract(name, "^([0-9]+)_", 1)).try_cast("long")
+    timed_id = F.unix_seconds("modificationTime") * 2**_NAME_BITS + F.pmod(F.xxhash64(slug, name), F.lit(2**_NAME_BITS))
+    return files.select(
+        F.coalesce(stated_id, timed_id).alias("page_id"),
+        slug.alias("city_slug"),
+        F.coalesce(F.regexp_extract(name, r"([0-9]+)\.html?\z", 1).try_cast("int"), F.lit(1)).alias("page_no"),
+        F.expr(f"{utc_wall_time('modificationTime')} as fetched_at"),
+        F.expr("make_valid_utf8(string(content)) as html"),
+    )

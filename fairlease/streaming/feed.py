@@ -23,7 +23,7 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files are delivered.
+    """A folder into which files are delivered, each complete when it appears. Most jobs take Parquet.
 
     With an ``interval`` such as "1 minute" a job keeps watching it. Without, the job works off
     what is there and ends, and the next run continues from that point.

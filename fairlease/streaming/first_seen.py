@@ -24,9 +24,10 @@ PROGRESS = record(batch_id=LONG, n_new=LONG, n_total=LONG)
 class FirstSeenTable:
     """Per ``key`` the row with the lowest ``order``.
 
-    The stream's keyed state remembers every key for ever, so a batch is looked up key by key and the
-    table is never read back. A batch stores only its rows that are new, or that arrive late but come
-    earlier in the order.
+    The stream's keyed state remembers every key for ever, so a batch is looked up key by key and the table is never
+    read back. For a key it holds two numbers, the lowest order and the count of sightings, however wide the rows
+    are. A key is new if all its sightings are in the present batch, so no clock plays a part. A batch stores only
+    its rows that have their key's lowest order.
     """
 
     spark: SparkSession
@@ -36,22 +37,24 @@ class FirstSeenTable:
     order: str
     compact_after: int = BatchTable.compact_after
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The stream, to be run in update mode, of the rows that take the lead for their key, marked ``is_new``."""
-        # In a stream this is the time of the batch, which stays the same when the batch is run again.
-        this_batch = F.current_timestamp()
-        others = stream.drop(self.key, self.order).columns
-        leaders = (
-            stream.withColumn("_batch", this_batch)
-            .groupBy(self.key)
-            .agg(F.min(F.struct(self.order, "_batch", *others)).alias("_leader"), F.min("_batch").alias("_first_batch"))
+    def remembered(self, stream: DataFrame) -> DataFrame:
+        """A stream, to be run in update mode, of every ``row`` and of what the state then knows of its key."""
+        row = F.when(F.col(self.order).isNotNull(), F.struct(self.order, *stream.drop(self.key, self.order).columns))
+        # Both halves read this one shuffle, so the source is parsed once. The order spreads a hot key.
+        sightings = stream.select(self.key, row.alias("row")).repartition(self.key, f"row.{self.order}")
+        known = sightings.groupBy(self.key).agg(F.expr(f"min(row.{self.order}) lowest"), F.expr("count(row) n_seen"))
+        return sightings.unionByName(known, allowMissingColumns=True)
+
+    def leaders(self, batch: DataFrame) -> DataFrame:
+        """The rows of one ``remembered`` batch that lead their key, marked ``is_new`` if the key is."""
+        keys = batch.groupBy(self.key).agg(
+            F.expr("min(row) as row"), F.expr("min(lowest) as lowest"), F.expr("count(row) = max(n_seen) as is_new")
         )
-        is_new = (F.col("_first_batch") == this_batch).alias("is_new")
-        return leaders.where(F.col("_leader._batch") == this_batch).select(self.key, "_leader.*", is_new)
+        return keys.where(f"row.{self.order} = lowest").select(self.key, "row.*", "is_new")
 
-    def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Store one batch of the ``changes``, and return it as stored."""
-        return self._rows().add(batch_id, changes)
+    def add(self, batch_id: int, leaders: DataFrame) -> DataFrame:
+        """Store one batch's ``leaders``, and return them as stored."""
+        return self._rows().add(batch_id, leaders)
 
     def report(self, batch_id: int, added: DataFrame) -> None:
         """Record and log how many keys a batch added, and how many there are now."""
@@ -62,11 +65,11 @@ class FirstSeenTable:
         log.info("Batch %d: %d new listings, %d in total", batch_id, n_new, n_total)
 
     def read(self) -> DataFrame:
-        """The current rows. Only late arrivals replace anything, and while they are few nothing is shuffled."""
+        """The current rows. Only late and repeated arrivals replace any, and while they are few, few are shuffled."""
         rows = self._rows().read_uncombined()
-        late = rows.where("not is_new").groupBy(self.key).agg(F.min(self.order).alias("late_order"))
-        marked = lookup(rows, materialize(late, "late"), [self.key])
-        return marked.where(f"late_order is null or late_order = {self.order}").select(self.schema.names)
+        late = materialize(first_per_key(rows.where("not is_new"), [self.key], self.order), "late")
+        unchallenged = lookup(rows.where("is_new"), late.select(self.key), [self.key], "left_anti")
+        return unchallenged.unionByName(late).select(self.schema.names)
 
     def progress(self) -> DataFrame:
         """The ``report`` of every batch."""

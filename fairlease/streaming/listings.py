@@ -41,11 +41,11 @@ def deduplicate(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     """Keep the sighting with the lowest id of every listing, with or without a URL."""
     table = deduplicated_table(spark, output_dir)
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, changes)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch_id, table.leaders(batch))
 
-    changes = table.changes(feed.read(spark, RAW_LISTINGS).withColumn("key", dedupe.listing_key()))
-    return LiveTable(feed.start(changes, output_dir, store, "update"), lambda: table.read().drop("key"))
+    sightings = table.remembered(feed.read(spark, RAW_LISTINGS).withColumn("key", dedupe.listing_key()))
+    return LiveTable(feed.start(sightings, output_dir, store, "update"), lambda: table.read().drop("key"))
 
 
 def deduplicated_table(spark: SparkSession, output_dir: str) -> FirstSeenTable:

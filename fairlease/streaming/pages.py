@@ -6,6 +6,7 @@ from fairlease.jobs.model import load_model
 from fairlease.operators import extraction, scoring
 from fairlease.schemas import DOUBLE, EXTRACTED_LISTINGS, INT, LONG, PAGES, TEXT, record
 from fairlease.sources.batch_table import BatchTable
+from fairlease.sources.page_files import HTML_FILES, stream_page_files
 from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import read_checked_inputs
 from fairlease.streaming.feed import Feed, LiveTable
@@ -25,14 +26,19 @@ TRIAGED = record(
 
 def ingest(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> LiveTable:
     """Extract listings from pages as they arrive, keeping each URL from its lowest page and reporting what is new."""
-    (cities,) = read_checked_inputs(spark, input_dir, "cities")
-    table = ingested_table(spark, output_dir)
+    return _ingest(feed.read(spark, PAGES), feed, input_dir, output_dir)
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        table.report(batch_id, table.add(batch_id, _as_raw_listings(changes, cities, "is_new")))
 
-    changes = table.changes(extraction.listings_on_pages(feed.read(spark, PAGES)))
-    return LiveTable(feed.start(changes, output_dir, store, "update"), table.read)
+def ingest_files(
+    spark: SparkSession, feed: Feed, input_dir: str, output_dir: str, pattern: str | None = None
+) -> LiveTable:
+    """Extract listings from HTML files as a crawler saves them, keeping each URL from its earliest page.
+
+    A file lies in the folder of its city slug and is named like 1042_page-3.html, after its place in the crawl
+    and its page number. Files without the first number go by the time they were saved.
+    """
+    pages = stream_page_files(spark, feed.folder, feed.files_per_batch, pattern or HTML_FILES)
+    return _ingest(pages, feed, input_dir, output_dir)
 
 
 def ingested_table(spark: SparkSession, output_dir: str) -> FirstSeenTable:
@@ -59,6 +65,17 @@ def triaged_table(spark: SparkSession, output_dir: str) -> BatchTable:
     return BatchTable(spark, f"{output_dir}/triaged", TRIAGED)
 
 
+def _ingest(pages: DataFrame, feed: Feed, input_dir: str, output_dir: str) -> LiveTable:
+    (cities,) = read_checked_inputs(pages.sparkSession, input_dir, "cities")
+    table = ingested_table(pages.sparkSession, output_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.report(batch_id, table.add(batch_id, _as_raw_listings(table.leaders(batch), cities, "is_new")))
+
+    sightings = table.remembered(extraction.listings_on_pages(pages))
+    return LiveTable(feed.start(sightings, output_dir, store, "update"), table.read)
+
+
 def _as_raw_listings(batch: DataFrame, cities: DataFrame, *kept: str) -> DataFrame:
     """A batch of page listings with their cities. It is stored first, so that its pages are parsed only once."""
     return extraction.as_raw_listings(extraction.with_city(materialize(batch, "page_listings"), cities), kept=kept)

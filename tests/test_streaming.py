@@ -3,6 +3,7 @@
 import logging
 import os
 import random
+import re
 import time
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from fairlease.plans import cleaning_sql, duplicates_sql
 from fairlease.plans.pricing import model_folder
 from fairlease.schemas import LISTING, RAW_LISTINGS
 from fairlease.sources import files
+from fairlease.sources.page_files import stream_page_files
 from fairlease.streaming import listings, pages
 from fairlease.streaming.feed import Feed
 from fairlease.streaming.first_seen import FirstSeenTable
@@ -94,6 +96,70 @@ def test_a_late_earlier_page_replaces_the_listing_without_counting_as_new(spark,
     assert "Batch 2: 0 new listings, 1 in total" in caplog.text
 
 
+def test_the_state_holds_two_numbers_per_key_and_the_feed_is_read_once(spark, tmp_path):
+    rows = [listing(number, url=f"ad/{number % 50}", locality="wide " * 2_000) for number in range(200)]
+    live = listings.deduplicate(spark, deliver(tmp_path, "raw_listings", rows), f"{tmp_path}/out")
+    assert live.wait().count() == 50
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
+    assert sorted(state.select("value.*").collect()) == [(number, 4) for number in range(50)]
+    assert sum(progress.numInputRows for progress in live.query.recentProgress) == len(rows)
+
+
+def test_a_clock_set_back_changes_no_count(spark, awkward_dir, tmp_path):
+    def ingest(page_id: int, *urls: str) -> dict:
+        feed = deliver(tmp_path, "listing_pages", [page(page_id, "".join(card(url=url, price="9") for url in urls))])
+        return dict(pages.ingest(spark, feed, awkward_dir, f"{tmp_path}/out").wait().select("url", "page_id").collect())
+
+    ingest(5, "a", "b")
+    ingest(6)
+    # Made up: the log of a third batch that was begun, in 1970, but never finished.
+    log = tmp_path / "out/checkpoint/offsets"
+    begun = re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', (log / "1").read_text())
+    feed_log = tmp_path / "out/checkpoint/sources/0"
+    listed = (feed_log / "1").read_text().replace("1.parquet", "2.parquet").replace('"batchId":1', '"batchId":2')
+    (feed_log / "2").write_text(listed)
+    (log / "2").write_text(begun.replace('"logOffset":1', '"logOffset":2'))
+    assert ingest(2, "b", "c") == {"a": 5, "b": 2, "c": 2}
+    progress = pages.ingested_table(spark, f"{tmp_path}/out").progress()
+    assert sorted(progress.collect()) == [(0, 2, 2), (1, 0, 2), (2, 1, 3)]
+
+
+def save_page(path: Path, html: str, time_saved: float) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(html.encode())
+    os.utime(path, (time_saved,) * 2)
+
+
+def test_arriving_html_files_equal_the_batch_extraction(spark, awkward_dir, tmp_path, interrupted):
+    stored = read_rows(awkward_dir, "listing_pages")
+    random.Random(4).shuffle(stored)
+    for number, row in enumerate(stored + stored[:3]):
+        name = f"pass {number % 7}/{row['city_slug']}/{row['page_id']}_copy{number}-{row['page_no']}.html"
+        save_page(tmp_path / "feed" / name, row["html"] or "", time.time() + number)
+    save_page(tmp_path / "feed/alder/0_unfinished.html.part", card(url="never", price="9"), time.time())
+    feed = Feed(f"{tmp_path}/feed", files_per_batch=len(stored) // 4 + 1)
+    table = interrupted(lambda: pages.ingest_files(spark, feed, awkward_dir, f"{tmp_path}/out"))
+    assert_same_rows(table, pages_by_hand.listings(awkward_dir))
+
+
+def test_a_page_has_the_same_id_whatever_arrives_with_it(spark, tmp_path):
+    saved = {"alder/page-2.html": 100, "alder/page-3.html": 100, "alder/page-1.html": 160, "new birch/77_p9.html": 200}
+
+    def pages_read(run: str, names: list[str], files_per_batch: int) -> dict:
+        for name in names:
+            save_page(tmp_path / run / name, name, 1_735_689_600 + saved[name])
+        feed, rows = Feed(f"{tmp_path}/{run}"), []
+        stream = stream_page_files(spark, feed.folder, files_per_batch)
+        feed.start(stream, f"{tmp_path}/{run}-out", lambda batch, _: rows.extend(batch.collect())).awaitTermination()
+        return {row.html: row[:3] for row in rows}
+
+    together, apart = pages_read("all", list(saved), 10), pages_read("some", list(saved)[1:], 1)
+    assert apart.items() < together.items()
+    assert together["new birch/77_p9.html"] == (77, "new birch", 9)
+    assert len({page_id for page_id, _, _ in together.values()}) == 4
+    assert max(together, key=together.get) == "alder/page-1.html"
+
+
 def test_triage_judges_every_page_once(spark, awkward_dir, tmp_path, interrupted):
     feed, model_dir = deliver_shuffled(
         tmp_path, awkward_dir, "listing_pages", repeat_first=True
@@ -116,8 +182,9 @@ def test_first_sightings_survive_a_compaction(spark, tmp_path):
     batches = [{5: "a", 6: "b"}, {3: "a"}, {7: "c", 8: "b"}, {1: "a", 2: "c"}, {4: "a", 9: "d"}]
     feed = deliver(tmp_path, "raw_listings", *[[listing(n, url=url) for n, url in batch.items()] for batch in batches])
     table = FirstSeenTable(spark, f"{tmp_path}/out", RAW_LISTINGS, "url", "listing_id", compact_after=2)
-    changes = table.changes(feed.read(spark, RAW_LISTINGS))
-    feed.start(changes, table.path, lambda rows, batch_id: table.add(batch_id, rows), "update").awaitTermination()
+    sightings = table.remembered(feed.read(spark, RAW_LISTINGS))
+    query = feed.start(sightings, table.path, lambda rows, number: table.add(number, table.leaders(rows)), "update")
+    query.awaitTermination()
     assert (tmp_path / "out/rows/2-whole").exists()
     assert {row.listing_id: row.url for row in table.read().collect()} == {1: "a", 2: "c", 6: "b", 9: "d"}
     assert table.read().count() == 4
