@@ -23,8 +23,8 @@ _DENIAL_AFTER = (
 )
 # Words that may stand between a denial and its amenity, as in "does not have any covered parking".
 _FILLER = r"(?:(?:an?|any|have|got|offer|come\s+with|own|car|covered|reserved|private|separate|working)\s+){0,4}"
-# An entry of a denied list, such as "no lift, power backup or balcony". Commas alone make no such list.
-_ENTRY = rf"{_FILLER}(?:{LIFT}|{BALCONY}|{PARKING}|gym|pool|garden|security|power\s+back-?up)"
+# What a denied list such as "no lift, power backup or balcony" is made of. Commas alone make no such list.
+_LISTED = rf"{LIFT}|{BALCONY}|{PARKING}|gym|pool|garden|security|power\s+back-?up"
 _OR = r"(?:,?\s+n?or\s+|\s*/\s*)"
 
 _COVERED_PARKING = rf"(?:covered|stilt|basement|underground|podium)\s+(?:car\s+)?(?:{PARKING})|garages?|car\s*ports?"
@@ -50,12 +50,19 @@ _NEW_BUILDING = r"newly\s+(?:built|constructed)|new\s+construction|brand[- ]new\
 
 def offers(text: Column, amenity: str) -> Column:
     """Whether the text offers (true) or denies (false) the amenity; a denial anywhere wins."""
-    # An amenity that is itself a label, as in "Lift: No Parking: Yes", is not what a "no" before it refers to.
-    this = rf"{_FILLER}(?:{amenity})\b(?!\s*[:=])"
-    last_in_list = rf"(?:(?:{_ENTRY}(?:{_OR}|,\s*)){{0,6}}{_ENTRY}{_OR})?{this}"
-    within_list = rf"(?:{_ENTRY},\s*){{1,6}}{this}(?:,\s*{_ENTRY}){{0,6}}{_OR}"
-    denied = rf"(?:{_DENIAL_BEFORE})\s+(?:{last_in_list}|{within_list})|(?:{amenity})\s*(?:{_DENIAL_AFTER})"
-    return F.when(_says(text, amenity), ~text.rlike(rf"(?iU)\b(?:{denied})"))
+    this, entry = _entry(amenity), _entry(f"{amenity}|{_LISTED}")
+    # Each list is matched once, however long it is, and is then split at its "or"s.
+    listed = rf"(?iU)\b(?:{_DENIAL_BEFORE})\s+({entry}(?:(?:{_OR}|,\s*){entry})*+{_OR}?)"
+
+    def is_denied_in(part: Column, place: Column, n_parts: Column) -> Column:
+        return part.rlike(rf"(?iU)\A{this}") | ((place == 0) & (n_parts > 1) & part.rlike(rf"(?iU),\s*{this}"))
+
+    def denies(parts: Column) -> Column:
+        return F.array_max(F.transform(parts, lambda part, place: is_denied_in(part, place, F.size(parts))))
+
+    lists = F.transform(F.regexp_extract_all(text, F.lit(listed), 1), lambda found: F.split(found, f"(?iU){_OR}"))
+    denied = F.exists(lists, denies) | text.rlike(rf"(?iU)\b(?:{amenity})\s*(?:{_DENIAL_AFTER})")
+    return F.when(_says(text, amenity), ~denied)
 
 
 def parking_kind(text: Column) -> Column:
@@ -75,5 +82,10 @@ def building_age_years(text: Column) -> Column:
     return F.coalesce(stated, F.when(_says(text, _NEW_BUILDING), 0))
 
 
+def _entry(words: str) -> str:
+    """An amenity that is itself a label, as in "Lift: No Parking: Yes", is not what a "no" before it refers to."""
+    return rf"{_FILLER}(?:{words})\b(?!\s*[:=])"
+
+
 def _says(text: Column, words: str) -> Column:
     return text.rlike(rf"(?iU)\b(?:{words})\b")

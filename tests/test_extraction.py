@@ -64,6 +64,10 @@ def test_amenities_tell_denial_from_silence(spark):
         "A 2.5-year-old tower. No pets. Lift to all floors.": (2, True, None, None, None),
         "Uplifting view of Old Park all year, no need for a cooler, 3 years lease": (None, None, None, None, None),
         "No lift, parking or balcony.": (None, False, False, "none", False),
+        "No " + "gym, pool, " * 2_000 + "lift, " + "garden, " * 20 + "garage or balcony": (
+            None, False, False, "none", False
+        ),
+        "No gym or pool, lift, balcony": (None, True, True, None, None),
         "No lift, parking available, large balcony": (None, False, True, "unspecified", True),
         "Lift: No Parking: Yes": (None, False, None, "unspecified", True),
         "Building doesn't have a lift": (None, False, None, None, None),
