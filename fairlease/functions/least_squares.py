@@ -73,10 +73,10 @@ def add_moments(parts: Sequence[Moments]) -> Moments:
     return Moments(total.sum(axis=0), within.sum(axis=0), between.sum(axis=0), lows.min(axis=0), highs.max(axis=0))
 
 
-def smallest_fit(moments: Moments, columns: Sequence[int]) -> Solution:
+def smallest_fit(moments: Moments, columns: Sequence[int], standardised: Sequence[int]) -> Solution:
     """The least-squares fit of the label on the chosen columns and the absorbed levels.
 
-    Variables are standardised and indicators are not. Of the equally good fits, this is the one with the
+    Indicators are not among the ``standardised``. Of the equally good fits, this is the one with the
     least sum of squared coefficients, those of the levels included.
     """
     label = len(moments.lows)
@@ -86,7 +86,7 @@ def smallest_fit(moments: Moments, columns: Sequence[int]) -> Solution:
     variance[1 : 1 + label][moments.lows == moments.highs] = 0
     varies = variance[used] > 0
     spread = np.sqrt(np.where(varies, variance[used], 1))
-    scale = np.where(used < label, spread, 1)
+    scale = np.where(np.isin(used, standardised), spread, 1)
     within, between = (
         matrix[np.ix_(used, used)] * np.outer(varies / scale, varies / scale)
         for matrix in (moments.within / moments.total[0, 0], _scatter(moments.between))

@@ -116,6 +116,7 @@ def _entity(item: Column) -> Column:
         _unless_zero(listing_text.bedrooms(name), listing_text.bedrooms(description)).alias("bhk"),
         F.coalesce(listing_text.furnishing(description), listing_text.furnishing(name)).alias("furnishing"),
         let(json_text.members(members.address, "streetAddress", "addressLocality"), _locality).alias("locality"),
+        description.alias("description"),
     )
     return F.when(valid, entity)
 

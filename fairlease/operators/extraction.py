@@ -38,16 +38,21 @@ def parse_descriptions(texts: DataFrame) -> DataFrame:
 
 
 def parse_amenities(texts: DataFrame) -> DataFrame:
-    """Building age, lift, parking and balcony of every ad. Parking on the street is not the flat's own."""
+    """Building age, lift, parking and balcony of every ad."""
+    return with_amenities(texts.select("text_id", "description")).distinct()
+
+
+def with_amenities(ads: DataFrame) -> DataFrame:
+    """Replace the ``description`` by the amenities that it states. Parking on the street is not the flat's own."""
     text = F.col("description")
-    found = texts.select(
-        "text_id",
+    found = ads.select(
+        *ads.drop("description").columns,
         amenities.building_age_years(text).alias("building_age_years"),
         amenities.offers(text, amenities.LIFT).alias("has_lift"),
         amenities.offers(text, amenities.BALCONY).alias("has_balcony"),
         amenities.parking_kind(text).alias("parking_kind"),
     )
-    return found.distinct().withColumn("has_parking", F.expr("parking_kind in ('covered', 'unspecified')"))
+    return found.withColumn("has_parking", F.expr("parking_kind in ('covered', 'unspecified')"))
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def extract_items(pages: DataFrame) -> DataFrame:
 
 def extract_entities(pages: DataFrame) -> DataFrame:
     """The typed fields of each page's last valid item per URL."""
-    return _last_per_url(pages, markup.entities("html"))
+    return _last_per_url(pages, markup.entities("html"), "description")
 
 
 def page_listings(pages: DataFrame) -> DataFrame:
@@ -79,8 +84,8 @@ def page_listings(pages: DataFrame) -> DataFrame:
     return listings_on_pages(pages).distinct()
 
 
-def listings_on_pages(pages: DataFrame) -> DataFrame:
-    """``page_listings`` without a shuffle, so that a page stored twice gives its rows twice."""
+def listings_on_pages(pages: DataFrame, *further: str) -> DataFrame:
+    """``page_listings`` and ``further`` entity fields without a shuffle; a page stored twice gives its rows twice."""
     paired = pages.select("page_id", "city_slug", _listed(_paired_sightings(), "ad")).select("*", "ad.*")
     merged = paired.selectExpr(
         "page_id",
@@ -97,6 +102,7 @@ def listings_on_pages(pages: DataFrame) -> DataFrame:
         "entity.lng",
         "card is not null as has_card",
         "entity is not null as has_entity",
+        *[f"entity.{name}" for name in further],
     )
     return merged.where("bhk != 0 or price != 0")
 
@@ -120,10 +126,13 @@ def as_raw_listings(listings: DataFrame, source: str = DEFAULT_SOURCE, kept: Seq
     ).select(*EXTRACTED_LISTINGS.names, *kept)
 
 
-def extract_listings(pages: DataFrame, cities: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """One raw listing per URL, taken whole from the first page that shows it."""
-    firsts = first_per_key(listings_on_pages(pages).drop("has_card", "has_entity"), ["url"], "page_id")
-    return as_raw_listings(with_city(firsts, cities), source)
+def extract_listings(
+    pages: DataFrame, cities: DataFrame, source: str = DEFAULT_SOURCE, described: bool = False
+) -> DataFrame:
+    """One raw listing per URL, taken whole from the first page that shows it, if asked with its ``description``."""
+    kept = ["description"] if described else []
+    firsts = first_per_key(listings_on_pages(pages, *kept).drop("has_card", "has_entity"), ["url"], "page_id")
+    return as_raw_listings(with_city(firsts, cities), source, kept)
 
 
 def crawl_progress(pages: DataFrame) -> DataFrame:
@@ -175,6 +184,6 @@ def _listed(found: Column, name: str) -> Column:
     return F.posexplode_outer(found).alias("place", name)
 
 
-def _last_per_url(pages: DataFrame, ads: Column) -> DataFrame:
-    rows = pages.select("page_id", _listed(ads, "ad")).select("page_id", "place", "ad.*")
+def _last_per_url(pages: DataFrame, ads: Column, *left_out: str) -> DataFrame:
+    rows = pages.select("page_id", _listed(ads, "ad")).select("page_id", "place", "ad.*").drop(*left_out)
     return first_per_key(rows.where("url != ''"), ["page_id", "url"], "-place").drop("place")

@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,7 +28,7 @@ from fairlease.operators.joins import attach, lookup, settle
 from fairlease.operators.localities import TIERS
 from fairlease.operators.market import UNKNOWN
 from fairlease.operators.ordering import with_row_number
-from fairlease.schemas import DOUBLE, LONG, MODEL_TERMS, TEXT, record, without
+from fairlease.schemas import DOUBLE, INT, LONG, MODEL_TERMS, TEXT, record, without
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import small_table
@@ -37,6 +38,11 @@ CATEGORIES = ("furnishing", "tier")
 TIER_LEVELS = tuple(sorted([*TIERS, UNKNOWN]))
 LABEL = "label"
 INTERCEPT = "intercept"
+# Optional categories of a few fixed levels. Each level is a 0/1 variable, which is not standardised.
+FLAGGED_LEVELS = dict.fromkeys(("lift", "parking", "balcony"), ("no", UNKNOWN, "yes")) | {
+    "floor_band": ("high", "low", "mid", UNKNOWN)
+}
+FLAGS = {f"{name}_{level}": (name, level) for name, levels in FLAGGED_LEVELS.items() for level in levels}
 
 # Sums are taken around these typical values, which keeps variances precise over billions of rows.
 _TYPICAL = {"log_area": 7.0, "area_sqft": 1_000.0, "median_rps_loo": 100.0, LABEL: 11.0}
@@ -71,6 +77,7 @@ class LinearModel:
     n_levels: int = 0
     weights: Sequence[float] = ()
     centre: Sequence[float] = ()
+    n_rows: int = 0
 
     def score_at_zero(self) -> float | None:
         """The intercept in terms of the raw instead of the standardised variables."""
@@ -78,12 +85,12 @@ class LinearModel:
         return sum(parts) if parts else None
 
     def slopes(self) -> dict[str, float]:
-        """The coefficient of each numeric variable in its own units."""
-        return {term.variable: term.coef_log / term.scale for term in self.terms if term.variable and not term.level}
+        """The coefficient of each numeric variable in its own units, and of each of the ``FLAGS``."""
+        return {term.feature: term.coef_log / term.scale for term in self.terms if term.variable not in (None, "tier")}
 
     def tier_effects(self) -> list[float]:
         """The coefficient of each of the ``TIER_LEVELS``; 0 for one not seen in training."""
-        known = {term.level: term.coef_log for term in self.terms}
+        known = {term.level: term.coef_log for term in self.terms if term.variable == "tier"}
         return [known.get(level, 0.0) for level in TIER_LEVELS]
 
 
@@ -103,6 +110,13 @@ class Models:
         return fixed.coalesce(1).union(_level_terms(self.effects.where(f"model = {number}")))
 
 
+class SparseDesign(NamedTuple):
+    """``rows`` has ``listing_id``, ``features`` and ``label``. ``columns`` names the ``feature`` at each ``index``."""
+
+    rows: DataFrame
+    columns: DataFrame
+
+
 class LevelSums:
     """All that fitting needs to know of the features, stored per model and furnishing level.
 
@@ -175,7 +189,7 @@ def with_score(features: DataFrame, models: Models, key: str = "0") -> DataFrame
     tiers = [effect for model in numbered for effect in model.tier_effects()]
     parts = [
         f"get({_array([model.score_at_zero() for model in numbered])}, _model)",
-        *[f"get({_array([own.get(name) for own in slopes])}, _model) * {name}" for name in variables],
+        *[f"get({_array([own.get(name, 0.0) for own in slopes])}, _model) * {name}" for name in variables],
         f"get({_array(tiers)}, _model * {len(TIER_LEVELS)} + {_TIER_NUMBER})",
         "coalesce(_effect, 0)",
     ]
@@ -186,6 +200,43 @@ def with_score(features: DataFrame, models: Models, key: str = "0") -> DataFrame
 
 def design_matrix(features: DataFrame) -> DataFrame:
     """The rows as a model of them all sees them: ``z_`` scores and a list of 0/1 flags per category."""
+    rows, levels, _ = _standardised(features)
+    own_flag = f"array_insert(array_repeat(0, {max(levels.count() - 1, 0)}), int(place), 1)"
+    return rows.selectExpr(
+        "listing_id",
+        *[f"z_{name}" for name in NUMERIC],
+        f"{own_flag} as furnishing_flags",
+        "transform(tiers, level -> int(level = tier)) as tier_flags",
+    )
+
+
+def sparse_design_matrix(features: DataFrame) -> SparseDesign:
+    """``design_matrix`` as one sparse MLlib vector per row, with its columns in the same order.
+
+    A row holds its scores and one entry per category, so its size does not depend on the number of levels. The
+    columns' names stay in a table, whereas MLlib's own encoder would keep them all in the schema.
+    """
+    rows, levels, scaling = _standardised(features)
+    tiers, first_tier = scaling.first().tiers, len(NUMERIC) + levels.count()
+    furnishing = f"int({len(NUMERIC) - 1} + place)"
+    indices = [*map(str, range(len(NUMERIC))), furnishing, f"int({first_tier - 1} + array_position(tiers, tier))"]
+    values = [*(f"z_{name}" for name in NUMERIC), "1d", "1d"]
+    # Parsing is the one way to make a vector with built-in functions. Type 0 is the sparse form.
+    vector = F.expr(
+        f"struct(0 as type, {first_tier + len(tiers)} as size, "
+        f"array({', '.join(indices)}) as indices, array({', '.join(values)}) as values) as features"
+    )
+    parsed = F.from_json(F.to_json(F.struct(vector)), record(features=VectorUDT()))
+    fixed = [*enumerate(NUMERIC), *enumerate([f"tier_{level}" for level in tiers], first_tier)]
+    columns = small_table(features.sparkSession, fixed, record(index=INT, feature=TEXT))
+    return SparseDesign(
+        rows.select("listing_id", parsed.features.alias("features"), LABEL),
+        columns.union(levels.selectExpr(furnishing, "'furnishing_' || furnishing")),
+    )
+
+
+def _standardised(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with ``z_`` scores and their level's ``place``, the furnishing levels, and the scaling and ``tiers``."""
     figures = ["sort_array(collect_set(tier)) as tiers"]
     for name in NUMERIC:
         varies = f"min({name}) < max({name})"
@@ -198,26 +249,26 @@ def design_matrix(features: DataFrame) -> DataFrame:
         lambda: settle(features.selectExpr(*figures), ()),
         lambda: with_row_number(features.select("furnishing").distinct(), ["furnishing"], "place"),
     )
-    own_flag = f"array_insert(array_repeat(0, {max(levels.count() - 1, 0)}), int(place), 1)"
-    return attach(lookup(features, levels, ["furnishing"]), scaling, ()).selectExpr(
-        "listing_id",
-        *[f"({name} - {name}_mean) / {name}_scale as z_{name}" for name in NUMERIC],
-        f"{own_flag} as furnishing_flags",
-        "transform(tiers, level -> int(level = tier)) as tier_flags",
-    )
+    scores = {f"z_{name}": F.expr(f"({name} - {name}_mean) / {name}_scale") for name in NUMERIC}
+    return attach(lookup(features, levels, ["furnishing"]), scaling, ()).withColumns(scores), levels, scaling
 
 
 def _cell_sums(features: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    names = [*variables, LABEL]
-    shifted = [f"({name} - {_TYPICAL.get(name, 0.0)}d)" for name in names]
+    """Flags divide the cells further. Being constant in a cell, they only multiply its sums."""
+    names, flags = [*variables, LABEL], [name for name in variables if name in FLAGS]
+
+    def total(*factors: str) -> str:
+        shifted = [f"({name} - {_TYPICAL.get(name, 0.0)}d)" for name in factors if name not in flags]
+        return " * ".join([f"sum({' * '.join(shifted) or '1d'})", *(name for name in factors if name in flags)])
+
     arrays = {
-        "sums": [f"sum({value})" for value in shifted],
-        "products": [f"sum({first} * {second})" for first, second in combinations_with_replacement(shifted, 2)],
-        "lows": [f"double(min({name}))" for name in names],
-        "highs": [f"double(max({name}))" for name in names],
+        "sums": [total(name) for name in names],
+        "products": [total(*pair) for pair in combinations_with_replacement(names, 2)],
+        "lows": [f"double({name if name in flags else f'min({name})'})" for name in names],
+        "highs": [f"double({name if name in flags else f'max({name})'})" for name in names],
     }
     aggregates = [F.expr(f"array({', '.join(items)}) as {name}") for name, items in arrays.items()]
-    return features.groupBy(*by, *CATEGORIES).agg(F.expr("count(*) as n"), *aggregates)
+    return features.groupBy(*by, *CATEGORIES, *flags).agg(F.expr("count(*) as n"), *aggregates)
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -237,22 +288,28 @@ def _summarize(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
 def _solve(moments: Moments, variables: Sequence[str], chosen: Sequence[str]) -> LinearModel:
     label = 1 + len(variables)
     numeric = {name: 1 + variables.index(name) for name in chosen}
+    numeric = {name: column for name, column in numeric.items() if name not in FLAGS or moments.total[0, column]}
+    standardised = [column for name, column in numeric.items() if name not in FLAGS]
     tiers = {level: column for column, level in enumerate(TIER_LEVELS, label + 1) if moments.total[0, column]}
     columns = [*numeric.values(), *tiers.values()]
-    coefficients, scale, r2 = smallest_fit(moments, columns)
+    coefficients, scale, r2 = smallest_fit(moments, columns, standardised)
 
     mean, centre = moments.total[0] / moments.total[0, 0], moments.between[0] / moments.between[0, 0]
     weights = np.zeros(len(mean))
     weights[label], weights[columns] = 1, -coefficients / scale
-    intercept = _TYPICAL[LABEL] + weights @ centre - weights[:label] @ mean[:label]
+    intercept = _TYPICAL[LABEL] + weights @ centre - weights[standardised] @ mean[standardised]
     typical = np.array([_TYPICAL.get(name, 0.0) for name in [*variables, LABEL]])
     means = np.where(moments.lows == moments.highs, moments.lows, mean[1 : label + 1] + typical).tolist()
 
-    names = [(name, name, None, means[column - 1]) for name, column in numeric.items()]
+    names = [
+        (name, *FLAGS[name], 0.0) if name in FLAGS else (name, name, None, means[column - 1])
+        for name, column in numeric.items()
+    ]
     names += [(f"tier_{level}", "tier", level, 0.0) for level in tiers]
     terms = [Term(*name, *figures) for name, *figures in zip(names, scale.tolist(), coefficients.tolist())]
     terms.append(Term(INTERCEPT, None, None, 0.0, 1.0, float(intercept)))
-    return LinearModel(tuple(terms), r2, int(moments.between[0, 0]), weights.tolist(), centre.tolist())
+    n_levels, n_rows = int(moments.between[0, 0]), int(moments.total[0, 0])
+    return LinearModel(tuple(terms), r2, n_levels, weights.tolist(), centre.tolist(), n_rows)
 
 
 def _level_terms(effects: DataFrame, *keys: str) -> DataFrame:

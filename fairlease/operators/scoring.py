@@ -12,10 +12,13 @@ from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy, judge
 from fairlease.operators.features import FILLED, Market, TrainingSet, new_flat_features
 from fairlease.operators.joins import attach
 from fairlease.operators.proximity import with_metro_km
-from fairlease.operators.regression import NUMERIC, TIER_LEVELS, LinearModel, Models, Term, fit, fit_each, with_score
+from fairlease.operators.regression import LinearModel, Models, Term, fit, fit_each, with_score
 from fairlease.schemas import DOUBLE, MODEL_LOCALITIES, record
 from fairlease.sources.tables import InputError, small_table
 
+# No model has this many terms besides those of furnishing, so reading more could only find repeats.
+_MORE_THAN_ONE_MODEL = 64
+
 
 @dataclass(frozen=True)
 class RentModel:
@@ -32,8 +35,7 @@ class RentModel:
     @cached_property
     def _parts(self) -> tuple[Models, Market]:
         is_level = F.col("variable").eqNullSafe("furnishing")
-        n_fixed = len(NUMERIC) + len(TIER_LEVELS) + 1
-        rows = self.terms.where(~is_level).take(n_fixed + 1)
+        rows = self.terms.where(~is_level).take(_MORE_THAN_ONE_MODEL)
         if len({row.feature for row in rows}) < len(rows):
             raise InputError("These terms are those of several models; choose one.")
         fills = {row.variable: row.fill for row in rows}
@@ -46,13 +48,13 @@ class RentModel:
 
 def train(training: TrainingSet) -> RentModel:
     """Fit the model on all rows of a single market."""
-    return _with_market(fit(training.features).terms(), training.market)
+    return with_market(fit(training.features).terms(), training.market)
 
 
 def train_each(training: TrainingSet) -> RentModel:
     """Fit a separate model per market. Both tables carry the market's column; select one value to price flats."""
     (key,) = training.market.by
-    return _with_market(fit_each(training.features, key), training.market)
+    return with_market(fit_each(training.features, key), training.market)
 
 
 def estimate_unpriced(
@@ -84,7 +86,8 @@ def judge_new_listings(
     return judged.withColumn("predicted_rent", F.col("estimate")).select(*columns)
 
 
-def _with_market(terms: DataFrame, market: Market) -> RentModel:
+def with_market(terms: DataFrame, market: Market) -> RentModel:
+    """Fitted terms as a model, with the fills and localities of the market that they were fitted in."""
     fill = " ".join(f"when '{name}' then coalesce({name}_fill, 0)" for name in FILLED)
     filled = attach(terms, market.fills, market.by).selectExpr(*terms.columns, f"case variable {fill} end as fill")
     return RentModel(filled, market.localities.select(*market.by, *MODEL_LOCALITIES.names))

@@ -104,18 +104,25 @@ def compare_feature_sets(features: DataFrame, feature_sets: Mapping[str, Sequenc
     """Validate several choices of numeric features on the same folds: one pass to fit, one to score."""
     fill = settle(medians(features.selectExpr("median_rent_per_sqft as plain_fill"), (), ["plain_fill"]), ())
     filled = attach(features, fill, ()).selectExpr("*", "coalesce(median_rent_per_sqft, plain_fill, 0) as plain_median")
-    scored = with_fold(filled)
-    variables = sorted({name for chosen in feature_sets.values() for name in chosen})
-    sums = _fold_sums(scored, FOLDS, variables)
+    folded = with_fold(filled)
+    return score_feature_sets(folded, fit_feature_sets(folded, feature_sets))
 
-    fits = []
-    for number, (name, chosen) in enumerate(feature_sets.items()):
-        models = sums.solve(chosen)
+
+def fit_feature_sets(folded: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> dict[str, Models]:
+    """Per choice of variables the models without each ``fold`` and, as number ``FOLDS``, that of all rows."""
+    sums = _fold_sums(folded, FOLDS, sorted({name for chosen in feature_sets.values() for name in chosen}))
+    return {name: sums.solve(chosen) for name, chosen in feature_sets.items()}
+
+
+def score_feature_sets(folded: DataFrame, fitted: Mapping[str, Models]) -> DataFrame:
+    """The in-sample and out-of-fold accuracy of each ``spec`` of ``fit_feature_sets``."""
+    scored, fits = folded, []
+    for number, (name, models) in enumerate(fitted.items()):
         scored = with_score(scored, models, "fold").withColumnRenamed("predicted_log", f"score_{number}")
         fits.append((number, name, models[FOLDS].r2))
     scores = F.array(*[f"score_{number}" for number, _, _ in fits])
     stacked = scored.select("fold", "label", "price", F.posexplode(scores).alias("number", "predicted_log"))
-    specs = small_table(features.sparkSession, fits, record(number=INT, spec=TEXT, in_sample_r2=DOUBLE))
+    specs = small_table(folded.sparkSession, fits, record(number=INT, spec=TEXT, in_sample_r2=DOUBLE))
     return specs.join(fold_scores(stacked, ["number"]), "number", "left").selectExpr(
         "spec",
         "coalesce(n_listings, 0) as n_listings",

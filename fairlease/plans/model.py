@@ -1,7 +1,9 @@
 """Queries that build, explain and validate the rent model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fairlease.jobs import amenities, retraining
 from fairlease.jobs import model as model_jobs
 from fairlease.operators import decisions, regression, validation
 from fairlease.operators.cleaning import screen
@@ -22,12 +24,41 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.design_matrix(training_set(spark, data_dir).features)
 
 
+def encode_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The design matrix as MLlib's sparse vectors, each given by its ``size``, ``indices`` and ``values``."""
+    rows = regression.sparse_design_matrix(training_set(spark, data_dir).features).rows
+    vectors = rows.withColumn("vector", F.unwrap_udt("features"))
+    return vectors.select("listing_id", "vector.size", "vector.indices", "vector.values")
+
+
 def train_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then run the training job; returns the coefficients and scaling of the saved model."""
     model = model_jobs.train(spark, cleaned_folder(spark, data_dir), scratch_path(spark, "model"))
     return model.terms.select("feature", "mean", "scale", "coef_log")
 
 
+def train_amenity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the amenity job; returns the saved coefficients, and the fit's R² with and without the added features."""
+    saved = amenities.train(spark, data_dir, scratch_path(spark, "model"))
+    fits = {row.spec: row for row in saved.accuracy.collect()}
+    r2, base_r2 = (F.lit(fits[spec].in_sample_r2).cast("double") for spec in ("with_amenities", "base"))
+    return saved.terms.select(
+        "feature",
+        "mean",
+        "scale",
+        "coef_log",
+        F.lit(fits["base"].n_listings).cast("long").alias("n_listings"),
+        r2.alias("in_sample_r2"),
+        # Where the additions explain nothing, rounding must not make the smaller model look better.
+        F.least(base_r2, r2).alias("base_r2"),
+    )
+
+
+def retrain_model_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a model version per month; returns each one's fit and how the one before it priced the month."""
+    return retraining.retrain_monthly(spark, data_dir, scratch_path(spark, "monthly_models"))
+
+
 def city_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a separate rent model for every city; returns all their coefficients."""
     models = model_jobs.train_by_city(spark, data_dir, scratch_path(spark, "city_models"))

@@ -24,3 +24,11 @@ DESIGN_MATRIX_SQL = f"""
             (SELECT list_sort(list(DISTINCT tier)) FROM features) AS tiers
         FROM features
     )"""
+
+SPARSE_DESIGN_MATRIX_SQL = f"""
+    SELECT listing_id, (6 + len(furnishing_flags) + len(tier_flags))::INT AS size,
+        (range(6) || [
+            5 + list_position(furnishing_flags, 1), 5 + len(furnishing_flags) + list_position(tier_flags, 1)
+        ])::INT[] AS indices,
+        [z_log_area, z_bhk, z_floor, z_floor_missing, z_metro_km, z_median_rps_loo, 1, 1] AS "values"
+    FROM ({DESIGN_MATRIX_SQL})"""

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from fairlease.operators.decisions import ABOVE, BELOW, IN_LINE
-from fairlease.operators.regression import NUMERIC
+from fairlease.operators.regression import CATEGORIES, NUMERIC
 from tests.support import read_rows, run_sql
 
 
@@ -47,11 +47,12 @@ class Fit:
     scales: pd.Series
     coefficients: pd.Series
     intercept: float
+    categories: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: pd.DataFrame, numeric=NUMERIC) -> "Fit":
+    def of(cls, rows: pd.DataFrame, numeric=NUMERIC, categories=CATEGORIES) -> "Fit":
         values = rows[list(numeric)].astype(float)
-        fit = cls(values.mean(), values.std(ddof=0).where(values.nunique() > 1, 1.0), pd.Series(), 0.0)
+        fit = cls(values.mean(), values.std(ddof=0).where(values.nunique() > 1, 1.0), pd.Series(), 0.0, categories)
         design, label = fit._design(rows), np.log(1 + rows.price)
         solution = np.linalg.lstsq(design - design.mean(), label - label.mean(), rcond=1e-9)[0]
         fit.coefficients = pd.Series(solution, design.columns)
@@ -75,7 +76,7 @@ class Fit:
         ]
 
     def _design(self, rows: pd.DataFrame) -> pd.DataFrame:
-        flags = pd.get_dummies(rows[["furnishing", "tier"]], dtype=float)
+        flags = pd.get_dummies(rows[list(self.categories)], dtype=float)
         return pd.concat([(rows[self.means.index].astype(float) - self.means) / self.scales, flags], axis=1)
 
 

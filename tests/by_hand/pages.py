@@ -51,6 +51,12 @@ def entities(data_dir: str) -> list[dict]:
     return list(last.values())
 
 
+def descriptions(data_dir: str) -> dict[tuple[int, str], str | None]:
+    """The description of each page's last usable item per URL."""
+    usable = [(place[0], item) for place, item in sorted(items(data_dir).items()) if _converts(item)]
+    return {(page_id, item["url"]): text(item, "description") for page_id, item in usable}
+
+
 def page_listings(data_dir: str) -> list[dict]:
     pages = unique_pages(data_dir)
     city_of = {row["city_slug"]: row["city"] for row in read_rows(data_dir, "cities")}

@@ -65,6 +65,7 @@ SQL = {
     market.correlation_matrix: market_sql.CORRELATION_MATRIX_SQL,
     model.model_features: model_sql.MODEL_FEATURES_SQL,
     model.encode_features: model_sql.DESIGN_MATRIX_SQL,
+    model.encode_sparse_features: model_sql.SPARSE_DESIGN_MATRIX_SQL,
     cleaning.listing_floor_bands: cleaning_sql.FLOOR_BANDS_SQL,
     pricing.comparable_listings: pricing_sql.COMPARABLES_SQL,
 }
