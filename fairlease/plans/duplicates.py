@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlease.jobs import register
 from fairlease.operators import dedupe, matching, spellings
+from fairlease.sources.scratch import scratch_path
 from fairlease.sources.tables import read_input
 
 
@@ -24,3 +26,8 @@ def match_flats_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_locality_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical name of every spelling of a locality, with the rule that merged it."""
     return spellings.merge_spellings(read_input(spark, data_dir, "raw_listings"))
+
+
+def build_flat_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consolidation job: one current record per flat, with its best offer and its locality's tier by flats."""
+    return register.build_flat_register(spark, data_dir, scratch_path(spark, "register")).flats

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairlease.jobs import cleaning, maps
+from fairlease.jobs import cleaning, maps, register
 from fairlease.operators import proximity, transit, wards
 from fairlease.operators.cleaning import screen
 from fairlease.plans.cleaning import cleaned_folder
@@ -43,6 +43,11 @@ def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return wards.listing_flood_risk(screen(spread(raw, "listing_id")), boundaries, risks)
 
 
+def assign_locality_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the zone job: every locality's ward, where most of its listings agree on one, and its flood exposure."""
+    return register.assign_zones(spark, data_dir, scratch_path(spark, "zones"))
+
+
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest metro station, and its distance, for every raw listing."""
     raw, stations = read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "metro_stations")

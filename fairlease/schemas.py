@@ -64,6 +64,26 @@ CLEAN_LISTINGS = record(
 LOCALITIES = record(
     locality=TEXT, n_listings=LONG, median_rent=DOUBLE, median_rent_per_sqft=DOUBLE, avg_metro_km=DOUBLE, tier=TEXT
 )
+FLATS = record(
+    flat_id=LONG,
+    listing_id=LONG,
+    city=TEXT,
+    locality=TEXT,
+    tier=TEXT,
+    bhk=INT,
+    area_sqft=DOUBLE,
+    price=LONG,
+    rent_per_sqft=DOUBLE,
+    lat=DOUBLE,
+    lng=DOUBLE,
+    metro_km=DOUBLE,
+    n_sightings=LONG,
+    n_sources=LONG,
+    best_price=LONG,
+    best_source=TEXT,
+    first_seen=TIME,
+    last_seen=TIME,
+)
 CLEANING_LOG = record(
     step_no=INT,
     step=TEXT,
