@@ -12,7 +12,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fairlease.jobs import cleaning, crawl, importing, maps, model, reporting, warehouse, workflows
+from fairlease.jobs import (
+    amenities,
+    cleaning,
+    crawl,
+    importing,
+    maps,
+    model,
+    register,
+    reporting,
+    retraining,
+    warehouse,
+    workflows,
+)
 from fairlease.session import build_session
 from fairlease.sources.tables import InputError
 from fairlease.streaming import listings, pages
@@ -20,6 +32,7 @@ from fairlease.streaming.feed import Feed, LiveTable
 
 JOBS: dict[str, Callable] = {
     "import-files": importing.import_files,
+    "import-map-extract": importing.import_map_extract,
     "extract": crawl.extract,
     "import-csv": crawl.import_csv,
     "merge-crawl": crawl.merge_crawl,
@@ -33,11 +46,17 @@ JOBS: dict[str, Callable] = {
     "localities": cleaning.rebuild_localities,
     "quarantine": cleaning.quarantine,
     "refresh-metro": cleaning.refresh_metro_distance,
+    "flat-register": register.build_flat_register,
+    "zones": register.assign_zones,
     "export": warehouse.export_clean_tables,
     "load": warehouse.load,
+    "restore": warehouse.restore,
     "analyze": warehouse.analyze,
     "train": model.train,
     "train-by-city": model.train_by_city,
+    "train-amenities": amenities.train,
+    "retrain-monthly": retraining.retrain_monthly,
+    "price-amenities": amenities.price_pages,
     "estimate": model.estimate_unpriced,
     "judge-crawl": model.judge_crawl,
     "decide": reporting.export_decisions,
@@ -45,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "run-all": workflows.run_all,
     "pages-to-localities": workflows.pages_to_localities,
     "stream-pages": pages.ingest,
+    "stream-page-files": pages.ingest_files,
     "stream-triage": pages.triage,
     "stream-dedupe": listings.deduplicate,
     "stream-clean": listings.clean,
@@ -67,6 +87,8 @@ _OPTION_HELP = {
     "city": "handle only this city",
     "city_slug": "handle only this city slug",
     "database": "catalog database for the tables",
+    "version": "number or label of a published version",
+    "pattern": "names of the files to read; by default *.html",
     "stage": "run only this stage",
     "merge_spellings": "give misspelt and abbreviated localities their canonical name",
 }
@@ -102,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
                 action = "store_true" if parameter.annotation is bool else "store"
                 command.add_argument(flag, action=action, required=required, help=_OPTION_HELP[parameter.name])
             elif parameter.annotation is Feed:
-                command.add_argument("--feed", required=True, help="folder into which Parquet files are delivered")
+                command.add_argument("--feed", required=True, help="folder into which files are delivered")
                 command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
                 command.add_argument("--interval", help="keep watching the feed this often, such as '1 minute'")
         command.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
