@@ -2,14 +2,16 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
 from fairlease.llm import queries, toxicity
-from fairlease.llm.label_model import fit_label_model
-from fairlease.llm.voters import SEED_VOTERS, terms_of
+from fairlease.llm.label_model import Ballots, fit_label_model
+from fairlease.llm.voters import SEED_VOTERS, Voter, slots_of, terms_of
 from tests.llm.support import LABELS, assert_documents, documents, odd_rows, stored, table, words, write_corpus
+from tests.support import generated_tables
 
 
 def corpus(slurs: list[str], count: int) -> list[tuple]:
@@ -32,7 +34,7 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     fired = chance.random(rates.shape) < rates
     fired = np.column_stack([fired, fired[:, 4]])
     patterns, counts = np.unique(fired, axis=0, return_counts=True)
-    model = fit_label_model(patterns, np.ones(6, bool), counts, np.full(len(counts), np.nan))
+    model = fit_label_model(Ballots(patterns, counts, np.full(len(counts), np.nan)).pair_counts, np.ones(6, bool))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx([toxic[column].mean() for column in fired.T], abs=0.04)
     assert model.correlations[4, 5] > 0.99
@@ -40,6 +42,57 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     assert model.posterior(np.array([[False] * 4 + [True] * 2]))[0] < 0.05
 
 
+def test_with_known_labels_the_model_is_the_likeliest_of_all_trees():
+    chance = np.random.default_rng(14)
+    toxic = chance.random(4_000) < 0.3
+    fired = chance.random((4_000, 4)) < np.where(toxic[:, None], 0.6, 0.2)
+    for follower, leader in ((3, 0), (1, 3), (2, 3)):
+        fired[:, follower] = np.where(chance.random(4_000) < 0.5, fired[:, leader], fired[:, follower])
+
+    def joint(parents: tuple, label: bool) -> np.ndarray:
+        """Each document's probability together with that label, from plain shares."""
+        own, chances = fired[toxic == label], np.full(len(fired), np.mean(toxic == label))
+        for voter, parent in enumerate(parents):
+            rates = [own[(parent < 0) | (own[:, parent] == state), voter].mean() for state in (False, True)]
+            rate = np.take(rates, fired[:, parent].astype(int))
+            chances *= np.where(fired[:, voter], rate, 1 - rate)
+        return chances
+
+    def is_tree(parents: tuple) -> bool:
+        above = [*parents, -1]
+        return all(above[above[above[above[voter]]]] == -1 for voter in range(4))
+
+    trees = filter(is_tree, product([-1], *[range(4)] * 3))
+    best = max(trees, key=lambda tree: np.log(np.where(toxic, joint(tree, True), joint(tree, False))).sum())
+    model = fit_label_model(Ballots(fired, np.ones(len(fired)), toxic.astype(float)).pair_counts, np.ones(4, bool))
+    assert tuple(model.parents) == best
+    expected = joint(best, True) / (joint(best, True) + joint(best, False))
+    assert model.posterior(fired) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_panel_of_forty_is_fitted_on_the_cluster_as_it_is_locally(spark):
+    slurs = [f"zug{first}{last}" for first in "abcde" for last in "stuvwxyz"]
+    seeds, rows = [Voter(slur, frozenset([slur])) for slur in slurs], corpus(slurs, 300)
+    labels = table(spark, LABELS, [(number, None, int(number % 5 == 0)) for number in range(280)])
+    local, summed = (
+        toxicity.train_toxicity_model(documents(spark, rows), labels, seeds, training).label_model
+        for training in (toxicity.Training(), toxicity.Training(local_votes=0))
+    )
+    assert len(summed.accuracies) > 40
+    assert (summed.prior, *summed.accuracies) == pytest.approx((local.prior, *local.accuracies), abs=1e-4)
+    assert summed.prior == pytest.approx(0.2, abs=0.01)
+
+
+def test_every_telling_term_is_used_however_many_there_are(spark):
+    chance = random.Random(15)
+    slurs = ["".join(letters) for letters in product("bcdfghjkqwxz", repeat=4)][:11_000]
+    rows = [(n, " ".join(chance.sample(slurs, len(slurs)))) for n in range(10)]
+    rows += [(n, " ".join(words(chance, 2_500))) for n in range(10, 400)]
+    labels = table(spark, LABELS, [(number, None, int(number < 10)) for number, _ in rows])
+    model = toxicity.train_toxicity_model(documents(spark, rows), labels)
+    assert slots_of([*slurs, *(f"{slur}*" for slur in slurs)]) <= model.weights.keys()
+
+
 def test_seed_patterns():
     def voting(text: str) -> set[str]:
         return {voter.name for voter in SEED_VOTERS if voter.fires(text, terms_of(text))}
@@ -65,7 +118,7 @@ def test_seed_voters_alone_teach_a_word_they_do_not_know(spark):
     rows = corpus(["idiot", "moron", "stupid", "vile", "crap", "zuggah"], 400)
     docs = documents(spark, rows)
     model = toxicity.train_toxicity_model(docs, table(spark, LABELS, []))
-    assert model.weights["zuggah"] > 0
+    assert all(model.weights[slot] > 0 for slot in slots_of(["zuggah"]))
     assert_documents(toxicity.drop_toxic(docs, model), [row for row in rows if row[0] % 5])
 
 
@@ -81,5 +134,24 @@ def test_held_out_accuracy_on_generated_documents(spark, typical_dir):
     assert np.mean(learnable) >= 0.95
 
 
+@pytest.fixture(scope="module")
+def flagged_shares(spark) -> list[float]:
+    """The shares of the clean and of the toxic held-out documents that are flagged, in all languages, junk included."""
+    data_dir = generated_tables("sf0.1")
+    found = dict(queries.toxicity_scores(spark, data_dir).where("held_out").select("doc_id", "predicted").collect())
+    labels = {doc_id: toxic for doc_id, toxic in stored(data_dir, "labels", "doc_id", "toxic") if doc_id in found}
+    return [np.mean([found[doc_id] for doc_id, toxic in labels.items() if toxic == kind]) for kind in (0, 1)]
+
+
+def test_most_toxic_documents_of_any_kind_are_flagged_and_hardly_any_others(flagged_shares):
+    assert flagged_shares[0] <= 0.01
+    assert flagged_shares[1] >= 0.85
+
+
+@pytest.mark.xfail(strict=True, reason="Recall is 0.87: texts with at most two abusive words are often missed.")
+def test_nine_in_ten_toxic_documents_are_flagged(flagged_shares):
+    assert flagged_shares[1] >= 0.9
+
+
 def test_no_documents(spark, tmp_path):
     assert queries.toxicity_scores(spark, write_corpus(tmp_path, [])).count() == 0
