@@ -67,7 +67,10 @@ def merge_spellings(raw: DataFrame, max_km: float = 3.0, rarity: float = 5.0) ->
         F.expr("try_divide(sum(lng_sum), sum(n_pins)) as lng"),
     )
     names = materialize(names, "names")
-    components = connected_components(_shortenings(names, max_km).union(_slips(names, max_km, rarity)))
+    shortenings = materialize(_shortenings(names, max_km).where("a != b"), "shortenings")
+    # A name that is another's longer form is no slip of a third, or it would tie those two together.
+    slips = _slips(names, max_km, rarity).join(shortenings, "a", "left_anti")
+    components = connected_components(shortenings.union(slips))
     groups = names.join(components, "node", "left").selectExpr(*_NAME, "coalesce(component, node) as merged")
     grouped = lookup(spellings, materialize(groups, "groups"), _NAME)
     preference = "struct(-n_listings, -length(name), length(locality), locality)"
@@ -130,25 +133,36 @@ def _shortenings(names: DataFrame, max_km: float) -> DataFrame:
 def _slips(names: DataFrame, max_km: float, rarity: float) -> DataFrame:
     """An edge from every misspelt name to the commonest name that it can be a slip of.
 
-    Names one slip apart become equal when at most one letter is left out of each. Every such
-    shortened form nominates its commonest name, so a name meets one rival per letter, not all names.
+    A name first meets only the commonest bearer of each spelling one slip away. Only if that one lies too far off
+    does it meet the spelling's other bearers, which differ in their trailing words.
     """
-    shortened = "transform(sequence(1, length(name) + 1), gap -> xxhash64(designation, overlay(name, '', gap, 1)))"
-    forms = (
-        names.where(f"length(name) >= {_SHORTEST_MISSPELLING}")
-        .withColumn("designation", F.regexp_extract_all("name", F.lit(_DESIGNATION), 0))
-        .selectExpr(
-            "city", f"explode({shortened}) as form", "struct(n, length(name) as letters, name, node, lat, lng) as own"
-        )
+    bearers = names.where(f"length(name) >= {_SHORTEST_MISSPELLING}").selectExpr(
+        "city", "name", "struct(n, length(name) as letters, name, node, lat, lng) as own"
     )
-    nominees = forms.groupBy("city", "form").agg(F.expr("max(own) as rival"), F.expr("count(*) as n")).where("n > 1")
-    swapped = "sort_array(split(own.name, '')) = sort_array(split(rival.name, ''))"
-    one_slip = f"levenshtein(own.name, rival.name, 2) = if({swapped}, 2, 1)"
+    commonest = bearers.groupBy("city", "name").agg(F.max("own").alias("own"))
+    km = haversine_km("own.lat", "own.lng", "rival.lat", "rival.lng")
+    is_rare, is_single = F.expr(f"own.n * {rarity} <= rival.n"), F.expr("own.n = 1 and own.lat is not null")
+    fits = F.expr("own < rival") & F.coalesce(km <= max_km, F.lit(True)) & (is_rare | is_single & km.isNotNull())
+
+    met = lookup(bearers, materialize(_one_slip_apart(commonest), "slips"), ["city", "name"], "inner")
+    unsettled = met.where(F.expr("own < rival") & (is_rare | is_single) & ~fits).selectExpr("city", "rival.name", "own")
+    others = lookup(bearers.withColumnRenamed("own", "rival"), materialize(unsettled, "far"), ["city", "name"], "inner")
+    return met.unionByName(others).where(fits).groupBy(F.expr("own.node as a")).agg(F.expr("max(rival).node as b"))
+
+
+def _one_slip_apart(spellings: DataFrame) -> DataFrame:
+    """Each ``name`` of a city with every ``rival`` one slip away.
+
+    Such names become equal when at most one letter is left out of each. No more names can share a shortened form
+    than there are ways to put a letter back.
+    """
+    shortened = "transform(sequence(1, length(name) + 1), gap -> xxhash64(designation, overlay(name, '', gap, 1)))"
+    designated = spellings.withColumn("designation", F.regexp_extract_all("name", F.lit(_DESIGNATION), 0))
+    forms = designated.selectExpr("city", f"explode(array_distinct({shortened})) as form", "own as rival")
+    swapped = "sort_array(split(name, '')) = sort_array(split(rival.name, ''))"
     return (
-        forms.join(nominees, ["city", "form"])
-        .withColumn("km", haversine_km("own.lat", "own.lng", "rival.lat", "rival.lng"))
-        .where(f"own.node != rival.node and {one_slip} and coalesce(km <= {max_km}, true)")
-        .where(f"own.n * {rarity} <= rival.n or own.n = 1 and km is not null")
-        .groupBy(F.expr("own.node as a"))
-        .agg(F.expr("max(rival).node as b"))
+        forms.selectExpr("city", "form", "rival.name")
+        .join(forms, ["city", "form"])
+        .where(f"name != rival.name and levenshtein(name, rival.name, 2) = if({swapped}, 2, 1)")
+        .drop("form")
     )

@@ -204,6 +204,14 @@ def test_spellings_merge_but_sister_localities_do_not(spark):
     assert {row.canonical_n_listings for row in merged if row.canonical_locality == "Maranpur West"} == {49}
 
 
+@pytest.mark.parametrize("distant", ["Ramnagar", "Rajnagar, Hill Side"])
+def test_a_commoner_name_far_away_does_not_hide_the_one_nearby(spark, distant):
+    sightings = [("Ratnagar", 10.0)] + [("Rajnagar", 10.0)] * 10 + [(distant, 10.4)] * 30
+    rows = [listing(number, locality=name, lat=lat) for number, (name, lat) in enumerate(sightings)]
+    merged = spellings.merge_spellings(frame(spark, "raw_listings", rows)).select("locality", "canonical_locality")
+    assert dict(merged.collect()) == {"Ratnagar": "Rajnagar", "Rajnagar": "Rajnagar", distant: distant}
+
+
 def test_merging_spellings_leaves_fewer_single_listing_localities(spark, typical_dir, tmp_path):
     listings = screen(read_input(spark, typical_dir, "raw_listings"))
     respelt = cleaning.clean(spark, typical_dir, str(tmp_path), merge_spellings=True).listings
