@@ -1,13 +1,16 @@
 """The nearest comparable flats of those that the model is not trusted to price.
 
-This is an exact nearest-neighbour join without a radius. The flats of each city and bedroom count are
-laid along a space-filling curve and cut into tiles of equal size, so a crowded building is spread over
-many. A subject searches its own tile first. It then visits ever larger batches of the next nearest tiles,
-skipping those that lie farther off than the comparables it already has.
+This is an exact nearest-neighbour join without a radius. The flats of each city, bedroom count and band of area are
+laid along a space-filling curve and cut into tiles of equal size, so a crowded building is spread over many. A
+subject's neighbours on the curve are comparable to it, which bounds how far its nearest comparables can be. The tiles
+within that reach are found by descending a tree of bounding boxes, so the work grows with the tiles and not with
+their pairs.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +21,15 @@ from fairlease.operators.cleaning import screen
 from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy
 from fairlease.operators.joins import lookup
 from fairlease.operators.matching import same_flat_clusters
-from fairlease.operators.ordering import with_row_number
+from fairlease.operators.ordering import with_row_number, with_running_total
+from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 
 _MARKET = ("city", "bhk")
 # Flats that agree in all of these have the same neighbours.
 _SPOT = (*_MARKET, "lat", "lng", "area_sqft")
-_BATCH_GROWTH = 32
+# A box of the tree holds this many boxes or tiles.
+_FAN_OUT = 16
 # Distances are compared after rounding to two decimals.
 _ROUNDING_KM = 0.006
 
@@ -35,7 +40,7 @@ class ComparableRules:
 
     count: int = 5
     area_parts: int = 5
-    tile_size: int = 512
+    tile_size: int = 64
 
 
 def comparables_for_manual_pricing(
@@ -77,39 +82,53 @@ def comparables_for_manual_pricing(
 
 def _nearest(spots: DataFrame, offers: DataFrame, count: int, rules: ComparableRules) -> DataFrame:
     """Each spot with ``found``, its ``count`` nearest offers of similar area in order."""
-    tiled = _tiled(spots.unionByName(_lowest_ids_per_spot(offers, count), allowMissingColumns=True), rules.tile_size)
-    is_offer = F.col("listing_id").isNotNull()
-    offers = tiled.where(is_offer).select(*_MARKET, F.col("tile").alias("visited"), F.struct("*").alias("offer"))
-    routes = _routes(_boxes(tiled.where(~is_offer)), _boxes(tiled.where(is_offer)))
+    tiled = _tiled(spots.unionByName(_unbeaten(offers, count, rules), allowMissingColumns=True), rules)
+    offers, spots = tiled.where("listing_id is not null"), tiled.where("listing_id is null")
+    stock = offers.select(*_MARKET, F.col("tile").alias("visited"), F.struct("*").alias("offer"))
+
+    def meet(visits: DataFrame) -> DataFrame:
+        met = lookup(visits, stock, [*_MARKET, "visited"], "inner")
+        alike = met.where(f"{rules.area_parts} * abs(offer.area_sqft - area_sqft) <= area_sqft")
+        return alike.withColumn("km", haversine_km("lat", "lng", "offer.lat", "offer.lng"))
+
+    size, span = rules.tile_size, max(count, rules.tile_size // 2)
+    around = f"sequence(greatest(n_before - {span}, 0) div {size}, (n_before + {span}) div {size})"
+    reaches = meet(spots.withColumn("visited", F.explode(F.expr(around)))).groupBy("spot")
+    reaches = reaches.agg(F.expr(f"round(get(sort_array(collect_list(km)), {count - 1}), 2) + {_ROUNDING_KM} as reach"))
+    seekers, boxes = side_by_side(
+        tiled.sparkSession,
+        lambda: materialize(spots.join(reaches, "spot", "left").fillna(float("inf"), "reach"), "seekers"),
+        lambda: materialize(_boxes(offers), "boxes"),
+    )
+
+    routes = _routes(_boxes(seekers, F.max("reach").alias("widest")), boxes, rules)
+    visits = lookup(seekers, routes.select(*_MARKET, "tile", "visited", "box"), [*_MARKET, "tile"], "inner")
     kept = ("listing_id", "cluster_id", "price", "rent_per_sqft")
-    nothing = f"cast(array() as array<struct<km: double, {offers.select('offer.*').select(*kept).schema.toDDL()}>>)"
-    best = tiled.where(~is_offer).selectExpr(*_SPOT, "spot", "tile", *"xyz", f"{nothing} as found")
-
-    reach = f"coalesce(get(found, {count - 1}).km + {_ROUNDING_KM}, double('inf')) as reach"
-    first, size, n_stops = 1, 1, routes.agg(F.max("stop")).first()[0] or 0
-    while first <= n_stops:
-        seekers = best.selectExpr("*", reach).drop("found")
-        widest = seekers.groupBy(*_MARKET, "tile").agg(F.max("reach").alias("widest"))
-        batch = routes.where(F.col("stop").between(first, first + size - 1)).join(widest, [*_MARKET, "tile"])
-        visits = seekers.join(batch.where("gap <= widest"), [*_MARKET, "tile"])
-        distance = haversine_km("lat", "lng", "offer.lat", "offer.lng")
-        met = (
-            lookup(visits.where(_gap_km("{axis}", "box.{end}_{axis}") <= F.col("reach")), offers, [*_MARKET, "visited"])
-            .where(f"{rules.area_parts} * abs(offer.area_sqft - area_sqft) <= area_sqft")
-            .withColumn("km", distance)
-            .where("km <= reach")
-            .select("spot", round_half_even("km", 2).alias("km"), *[f"offer.{name}" for name in kept])
-        )
-        closest = _first_rows(met, ["spot"], ["km", "listing_id"], count)
-        more = closest.groupBy("spot").agg(F.collect_list(F.struct("km", *kept)).alias("more"))
-        merged = F.slice(F.sort_array(F.concat("found", F.coalesce("more", F.array()))), 1, count)
-        best = materialize(best.join(more, "spot", "left").withColumn("found", merged).drop("more"), "nearest")
-        first, size = first + size, size * _BATCH_GROWTH
-    return best.select(*_SPOT, "found")
+    met = meet(visits.where(_may_hold_comparables("{axis}", "reach", rules))).where("km <= reach")
+    met = met.select(*_SPOT, round_half_even("km", 2).alias("km"), *[f"offer.{name}" for name in kept])
+    closest = _first_rows(met, _SPOT, ["km", "listing_id"], count).groupBy(*_SPOT)
+    return materialize(closest.agg(F.sort_array(F.collect_list(F.struct("km", *kept))).alias("found")), "nearest")
 
 
-def _lowest_ids_per_spot(offers: DataFrame, count: int) -> DataFrame:
-    return materialize(_first_rows(offers, _SPOT, ["listing_id"], count), "offers")
+def _band(rules: ComparableRules) -> Column:
+    """Any two areas of one band are close enough to compare."""
+    return F.expr(f"floor(ln(area_sqft) / log1p(1 / {rules.area_parts}))")
+
+
+def _unbeaten(offers: DataFrame, count: int, rules: ComparableRules) -> DataFrame:
+    """Thin out crowded buildings, where all offers are equally far and so the lowest ids win.
+
+    A subject that may take an offer may also take all those from there up to one end of its band. So an offer is
+    never chosen if ``count`` lower ids lie on either side of it, as they do if each of ``count`` lanes has one.
+    """
+    firsts = _first_rows(offers, _SPOT, ["listing_id"], count).withColumn("share", F.spark_partition_id())
+    # Any of a building's offers can beat another, so each task's share of them is thinned apart.
+    building = Window.partitionBy(*_MARKET, "lat", "lng", _band(rules), "share")
+    lanes = [F.expr(f"min(if(pmod(hash(listing_id), {count}) = {lane}, listing_id, null))") for lane in range(count)]
+    sides = [building.orderBy(direction("area_sqft")) for direction in (F.asc, F.desc)]
+    beaten = reduce(and_, [lowest.over(side) < F.col("listing_id") for side in sides for lowest in lanes])
+    marked = materialize(firsts, "offers").withColumn("beaten", beaten)
+    return materialize(marked.where("beaten is not true").select(offers.columns), "offers")
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -118,27 +137,49 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coun
     return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
-def _tiled(places: DataFrame, tile_size: int) -> DataFrame:
-    """Add a unique ``spot`` number along a Z-order curve, its ``tile``, and the unit vector of the place."""
+def _tiled(places: DataFrame, rules: ComparableRules) -> DataFrame:
+    """Add a unique ``spot`` number along a Z-order curve, the offers up to there, their ``tile``, and a unit vector."""
     # Reading a number's binary digits in base 4 puts a zero between each two.
     north, east = (f"bigint(conv(bin(bigint(pmod({axis}, 360) * 65536)), 4, 10))" for axis in ("lat", "lng"))
-    numbered = with_row_number(places, [*_MARKET, F.expr(f"2 * {north} + {east}"), *_SPOT[2:], "listing_id"], "spot")
+    order = [*_MARKET, _band(rules), F.expr(f"2 * {north} + {east}"), *_SPOT[2:], "listing_id"]
+    numbered = materialize(with_row_number(places, order, "spot"), "places")
+    counted = with_running_total(numbered, "spot", "int(listing_id is not null)", "n_before")
     vector = [f"{value} as {axis}" for axis, value in unit_vector("lat", "lng").items()]
-    return materialize(numbered.selectExpr("*", f"spot div {tile_size} as tile", *vector), "tiled")
-
-
-def _boxes(places: DataFrame) -> DataFrame:
-    ends = ", ".join(f"{end}({axis}) as {end}_{axis}" for axis in "xyz" for end in ("min", "max"))
-    return places.groupBy(*_MARKET, "tile").agg(F.expr(f"struct({ends}) as box"))
-
-
-def _routes(homes: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each ``tile`` with subjects, the tiles of its market to be ``visited``; ``stop`` 1 is the nearest."""
-    targets = materialize(targets.withColumnRenamed("tile", "visited"), "boxes")
-    pairs = lookup(homes.withColumnRenamed("box", "home"), targets, _MARKET, "inner")
-    nearest_first = Window.partitionBy(*_MARKET, "tile").orderBy("gap", F.expr("abs(visited - tile)"), "visited")
-    measured = pairs.withColumn("gap", _gap_km("home.{end}_{axis}", "box.{end}_{axis}")).drop("home")
-    return materialize(measured.withColumn("stop", F.row_number().over(nearest_first)), "routes")
+    return materialize(counted.selectExpr("*", f"n_before div {rules.tile_size} as tile", *vector), "tiled")
+
+
+def _boxes(rows: DataFrame, *figures: Column, ends: str = "{axis}") -> DataFrame:
+    """The ``box`` around each tile's places and areas, or around boxes, given a pattern for the names of their ends."""
+    sides = [(end, axis) for axis in (*"xyz", "area_sqft") for end in ("min", "max")]
+    box = ", ".join(f"{end}({ends.format(end=end, axis=axis)}) as {end}_{axis}" for end, axis in sides)
+    return rows.groupBy(*_MARKET, "tile").agg(F.expr(f"struct({box}) as box"), *figures)
+
+
+def _routes(homes: DataFrame, boxes: DataFrame, rules: ComparableRules) -> DataFrame:
+    """For each ``tile`` with subjects, the tiles to be ``visited`` with their ``box``, found from the top down."""
+    widths = [1]
+    extents = boxes.groupBy(*_MARKET).agg(F.expr("max(tile) - min(tile) as extent"))
+    most_tiles = extents.agg(F.max("extent")).first()[0] or 0
+    while widths[0] * _FAN_OUT < most_tiles:
+        widths.insert(0, widths[0] * _FAN_OUT)
+
+    routes = homes.withColumnRenamed("box", "home").withColumn("visited", F.lit(0))
+    for width in widths:
+        level = _boxes(boxes.withColumn("tile", F.expr(f"tile div {width}")), ends="box.{end}_{axis}")
+        parent = "0" if width == widths[0] else f"tile div {_FAN_OUT}"
+        children = level.selectExpr(*_MARKET, f"{parent} as visited", "tile as child", "box")
+        opened = lookup(routes.drop("box"), children, [*_MARKET, "visited"], "inner")
+        near = opened.where(_may_hold_comparables("home.{end}_{axis}", "widest", rules))
+        routes = materialize(near.drop("visited").withColumnRenamed("child", "visited"), "routes")
+    return routes
+
+
+def _may_hold_comparables(home: str, reach: str, rules: ComparableRules) -> Column:
+    """Whether a ``box`` comes close enough, in place and area, to the box whose ends the pattern ``home`` names."""
+    least, most = (home.format(end=end, axis="area_sqft") for end in ("min", "max"))
+    too_large = f"{rules.area_parts} * (box.min_area_sqft - {most}) > {most}"
+    too_small = f"{rules.area_parts} * ({least} - box.max_area_sqft) > {least}"
+    return (_gap_km(home, "box.{end}_{axis}") <= F.col(reach)) & ~F.expr(f"{too_large} or {too_small}")
 
 
 def _gap_km(one: str, other: str) -> Column:
