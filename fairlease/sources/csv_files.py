@@ -50,13 +50,13 @@ def write_csv_partitions(rows: DataFrame, path: str, column: str, only: str | No
         write_csv_partitions(rows, folder, column)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *further: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, *further: str, in_splits: bool = False) -> DataFrame:
     """Read an export as text and convert it. Empty fields are null; a wrong header or value is an error.
 
     ``further`` SQL expressions become further columns. They may use ``_place``, which sorts the rows by file and
-    position, and ``_modified``, the time of the file.
+    position, and ``_modified``, the time of the file. Large files are read in splits, and ``in_splits`` all are.
     """
-    text = _read_fields(spark, path, schema.names)
+    text = _read_fields(spark, path, schema.names, in_splits)
 
     def checked(name: str, kind: DataType) -> Column:
         complaint = f"if({name} != '', raise_error(concat('Column {name} cannot hold ', {name})), null)"
@@ -124,13 +124,13 @@ def parse_lines(lines: DataFrame, schema: StructType = LISTING) -> DataFrame:
     )
 
 
-def _read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str, names: Sequence[str], in_splits: bool) -> DataFrame:
     """Every record's fields as text. Spark's reader cannot split a file whose fields may hold line breaks."""
     require_path(spark, path)
     schema = record(**dict.fromkeys(names, TEXT))
     whole = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
     origin = [F.expr(_PLACE_IN_FILES).alias("_place"), F.col("_metadata.file_modification_time").alias("_modified")]
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+    limit = 0 if in_splits else int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
     is_large = F.col("_metadata.file_size") > limit
     if stored_bytes(whole) <= limit or list_files(spark, path).where(is_large).isEmpty():
         return whole.select(*names, *origin)
