@@ -27,6 +27,7 @@ from fairlease.jobs import (
 )
 from fairlease.session import build_session
 from fairlease.sources.tables import InputError
+from fairlease.sources.versions import list_versions
 from fairlease.streaming import listings, pages
 from fairlease.streaming.feed import Feed, LiveTable
 
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "zones": register.assign_zones,
     "export": warehouse.export_clean_tables,
     "load": warehouse.load,
+    "versions": list_versions,
     "restore": warehouse.restore,
     "analyze": warehouse.analyze,
     "train": model.train,
@@ -80,6 +82,7 @@ _OPTION_HELP = {
     "export_dir": "folder of the CSV exports",
     "model_dir": "folder of the saved model",
     "warehouse_dir": "folder of the warehouse tables",
+    "versions_dir": "folder of a warehouse or of a saved model",
     "table_dir": "folder of the listing table",
     "work_dir": "folder for the outputs of all stages",
     "source_dir": "folder of the files to read",

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlease.schemas import TEXT, record
+from fairlease.schemas import LONG, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources import files
-from fairlease.sources.tables import InputError, read_checked, read_table
+from fairlease.sources.tables import InputError, read_checked, read_table, small_table
 
 # The column in which every stored row carries the name of its version.
 STAMP = "version"
@@ -98,3 +98,9 @@ class VersionedTables:
     @staticmethod
     def _mark_name(version: Version) -> str:
         return f"{version.number:06d}.{version.label}.{version.name}"
+
+
+def list_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """List the published versions of a warehouse or model folder, the current one first."""
+    history = VersionedTables(spark, versions_dir).history()
+    return small_table(spark, reversed(history), record(number=LONG, label=TEXT, name=TEXT))

@@ -11,7 +11,7 @@ from fairlease.operators import scoring
 from fairlease.plans.model import training_set
 from fairlease.sources import files
 from fairlease.sources.tables import InputError
-from fairlease.sources.versions import VersionedTables
+from fairlease.sources.versions import VersionedTables, list_versions
 from tests.awkward import listing
 from tests.support import assert_same_rows, dicts, write_tables
 
@@ -92,6 +92,7 @@ def test_an_earlier_load_is_restored_and_queries_open_only_its_files(spark, expo
     assert pair(*warehouse.restore(spark, f"{tmp_path}/store", "1", database)[:2]) == OLD
     store = VersionedTables(spark, f"{tmp_path}/store")
     first, second, third = store.history()
+    assert list_versions(spark, store.folder).collect() == [third, second, first]
     assert (third.number, third.name) == (3, first.name)
     # Made up: a file that no reader could open.
     files.write_note(spark, f"{store.path(second, 'listings')}/damaged.parquet", "not Parquet")
