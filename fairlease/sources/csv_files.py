@@ -132,7 +132,7 @@ def _read_fields(spark: SparkSession, path: str, names: Sequence[str], in_splits
     origin = [F.expr(_PLACE_IN_FILES).alias("_place"), F.col("_metadata.file_modification_time").alias("_modified")]
     limit = 0 if in_splits else int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
     is_large = F.col("_metadata.file_size") > limit
-    if stored_bytes(whole) <= limit or list_files(spark, path).where(is_large).isEmpty():
+    if stored_bytes(whole) <= limit or list_files(spark, path, is_large).isEmpty():
         return whole.select(*names, *origin)
     return whole.where(~is_large).select(*names, *origin).union(_read_in_splits(spark, path, schema, is_large))
 
@@ -145,11 +145,11 @@ def _read_in_splits(spark: SparkSession, path: str, schema: StructType, chosen:
     named = F.lower(F.replace("header.text", F.lit('"')))
     if bad := exports.where(~F.col("is_whole") | (named != ",".join(schema.names).lower())).first():
         problem = "its header does not conform to the columns" if bad.is_whole else "a quote is never closed"
-        raise InputError(f"Cannot read {bad['_metadata'].file_path}: {problem}.")
+        raise InputError(f"Cannot read {bad.uri}: {problem}.")
     options = {name: str(value) for name, value in _DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
     rows = lookup(records, exports, ["file"], "inner").where("number > header.number")
     return rows.select(
         F.inline(F.array(F.from_csv("text", schema.toDDL(), options))),
-        F.expr("struct(_metadata.file_path, 0L, number)"),
-        "_metadata.file_modification_time",
+        F.expr("struct(uri, 0L, number)"),
+        "modified",
     )

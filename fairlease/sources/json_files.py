@@ -27,7 +27,7 @@ _IS_BLANK = r"text rlike r'\A[ \t\r\n]*+\z'"
 class JsonDocuments(NamedTuple):
     """Documents taken apart. The hash ``file`` links the three tables.
 
-    ``files`` has ``_metadata``, whether the file ``is_object``, one complete and strict JSON object, and whether that
+    ``files`` has the ``uri``, whether the file ``is_object``, one complete and strict JSON object, and whether that
     ``has_array`` under the key. ``items`` has the ``place``, from 0, and the untouched ``text`` of each item.
     ``remainders`` has the ``text`` of each sound document with that array emptied.
     """
@@ -51,7 +51,7 @@ def read_documents(spark: SparkSession, folder: str, key: str, chosen: Column |
     return JsonDocuments(
         documents.selectExpr(
             "file",
-            "_metadata",
+            "uri",
             "is_object is true as is_object",
             "is_object is true and array_no is not null as has_array",
         ),

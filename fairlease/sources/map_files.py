@@ -82,7 +82,8 @@ def read_map_responses(spark: SparkSession, folder: str, city_slug: str | None =
 
     Each element comes with its ``city_slug``, its file's ``file_name`` and path ``response``, and its ``place`` there.
     """
-    responses = read_documents(spark, folder, "elements", None if city_slug is None else _city_slug() == city_slug)
+    chosen = None if city_slug is None else _city_slug("_metadata.file_path") == city_slug
+    responses = read_documents(spark, folder, "elements", chosen)
     elements = _with_file(responses.items, responses.files).withColumn("element", F.from_json("text", MAP_ELEMENTS))
     return Responses(
         elements.select("element.*", "city_slug", "file_name", "response", "place").withColumns(
@@ -199,25 +200,23 @@ def _properties() -> Column:
 
 def _read_collections(spark: SparkSession, folder: str) -> JsonDocuments:
     documents = read_documents(spark, folder, "features")
-    if broken := documents.files.where("not has_array").select("_metadata.file_path").first():
-        raise InputError(f"{broken.file_path} is not a GeoJSON FeatureCollection.")
+    if broken := documents.files.where("not has_array").first():
+        raise InputError(f"{broken.uri} is not a GeoJSON FeatureCollection.")
     return documents
 
 
 def _with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows with the ``city_slug``, ``file_name`` and path, ``response``, of their file."""
-    named = files.select(
-        "file", _city_slug().alias("city_slug"), file_name(), F.col("_metadata.file_path").alias("response")
-    )
+    named = files.select("file", _city_slug().alias("city_slug"), file_name(), F.col("uri").alias("response"))
     return lookup(rows, named, ["file"], "inner")
 
 
-def _city_slug() -> Column:
-    return F.coalesce(partition_value("_metadata.file_path", "city_slug"), _slug_in_file_name())
+def _city_slug(uri: str = "uri") -> Column:
+    return F.coalesce(partition_value(uri, "city_slug"), _slug_in_file_name(uri))
 
 
-def _slug_in_file_name() -> Column:
-    return F.regexp_extract("_metadata.file_name", r"([^_.]+)\.", 1)
+def _slug_in_file_name(uri: str) -> Column:
+    return F.regexp_extract(file_name(uri), r"([^_.]+)\.", 1)
 
 
 def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -225,4 +224,4 @@ def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -
     require_path(spark, folder)
     reader = spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST")
     documents = reader.schema(record(schema, city_slug=TEXT)).json(folder)
-    return documents.withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name()))
+    return documents.withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name("_metadata.file_path")))

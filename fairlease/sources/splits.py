@@ -51,10 +51,19 @@ class CutFiles(NamedTuple):
     pieces: DataFrame
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and Spark's ``_metadata`` of every file under a path that is not empty. No content is read."""
+def list_files(spark: SparkSession, path: str, chosen: Column | None = None) -> DataFrame:
+    """``file``, ``uri`` and time ``modified`` of the non-empty files under a path. No content is read.
+
+    ``chosen`` is a test of Spark's ``_metadata`` of a file.
+    """
     require_path(spark, path)
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(_file(), "_metadata")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.where(F.lit(True) if chosen is None else chosen).select(
+        _file(),
+        # Bare fields would stay marked as metadata, and once stored would be taken for that of the new files.
+        F.coalesce("_metadata.file_path").alias("uri"),
+        F.coalesce("_metadata.file_modification_time").alias("modified"),
+    )
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,19 +71,18 @@ def empty_files(spark: SparkSession, path: str) -> DataFrame:
     files, jvm = list_files(spark, path), spark._jvm
     uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
-    names = DataFrame(listed.toDF(), spark).selectExpr("substring_index(value, '/', -1) as file_name")
-    return names.exceptAll(files.select("_metadata.file_name")).select(file_name("file_name"))
+    return DataFrame(listed.toDF(), spark).select(file_name("value")).exceptAll(files.select(file_name()))
 
 
-def file_name(in_uri: str = "_metadata.file_name") -> Column:
-    """A file's name as it is on disk, whereas Spark gives it as part of a URI."""
-    return F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
+def file_name(uri: str = "uri") -> Column:
+    """The name of a file as it is on disk, without the escapes of its URI."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def cut_files(spark: SparkSession, path: str, syntax: Syntax, chosen: Column | None = None) -> CutFiles:
     """Cut the files under a path, or those ``chosen`` by a test of their ``_metadata``."""
     chosen = F.lit(True) if chosen is None else chosen
-    files = list_files(spark, path).where(chosen)
+    files = list_files(spark, path, chosen)
     stretches = spark.read.text(path, lineSep=syntax.anchor, recursiveFileLookup=True).where(chosen)
     stretches = stretches.select(
         _file(),

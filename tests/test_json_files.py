@@ -65,8 +65,8 @@ def assert_read_like_python(spark, folder: Path, texts: list[str]) -> None:
     for file, place, text in sorted(items.collect()):
         found[file].append((place, json.loads(text)))
     assert files.count() == len(texts)
-    for file, metadata, is_object, has_array in files.collect():
-        text = texts[int(metadata.file_name.removesuffix(".json"))]
+    for file, uri, is_object, has_array in files.collect():
+        text = texts[int(Path(uri).stem)]
         whole = parsed_whole(text)
         is_listed = isinstance((whole or {}).get("elements"), list)
         assert (is_object, has_array) == (whole is not None, is_listed), text
