@@ -102,13 +102,13 @@ def quality_report(docs: DataFrame, references: DataFrame, rules: QualityRules =
     ``n_repeat_words``. The language is the document's own, null for the pool, unless only another is near enough.
     A distance is null where the text is too short for it or there is no reference.
     """
-    judged = _judged(docs, F.struct("doc_id"), references, rules)
+    judged = _judged(docs, F.struct("row.doc_id"), references, rules)
     return judged.select("row.doc_id", *BASE_COUNTS, "base_failed", "kept", "nearest.*")
 
 
 def drop_low_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that are kept, unchanged."""
-    return _judged(docs, F.struct("*"), references, rules).where("kept").select("row.*")
+    return _judged(docs, F.col("row"), references, rules).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -137,15 +137,15 @@ def _language(docs: DataFrame) -> Column:
 def _families(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """One document of each family of copies, if it has enough words, with all that needs no vocabulary."""
 
-    def survey(text: bytes) -> tuple | None:
+    def describe(text: bytes) -> tuple | None:
         if len(words := bare_words(text)) < max(rules.min_histogram_words, 1):
             return None
         commonest = b" ".join([word for word, _ in Counter(words).most_common()[:COMMON_WORDS]])
         return class_histogram(text), recurrence_histogram(words), commonest
 
-    surveyed = from_text(survey, pa.struct({"classes": _HISTOGRAM, "recurrence": _HISTOGRAM, "commonest": pa.binary()}))
-    leaders = one_per_family(docs, _language(docs), F.xxhash64("text").alias("text_id"), surveyed.alias("survey"))
-    return leaders.where("survey is not null").select("lang", "text_id", "survey.*")
+    facts = from_text(describe, pa.struct({"classes": _HISTOGRAM, "recurrence": _HISTOGRAM, "commonest": pa.binary()}))
+    leaders = one_per_family(docs, _language(docs), F.xxhash64("text").alias("text_id"), facts.alias("facts"))
+    return leaders.where("facts is not null").select("lang", "text_id", "facts.*")
 
 
 def _median_shares(histogram: str, n_bins: int) -> Column:
@@ -176,16 +176,17 @@ def _typical_words(docs: DataFrame, families: DataFrame, vocabularies: DataFrame
     return leading.groupBy("lang").agg(_median_shares("words", WORD_BINS).alias("word_shares"))
 
 
-def _judged(docs: DataFrame, row: Column, references: DataFrame, rules: QualityRules) -> DataFrame:
-    """``row``, the base counts, ``base_failed``, ``kept`` and ``nearest`` for every document."""
-    texts = lookup(docs.select(row.alias("row"), _language(docs), "text"), references, ["lang"])
+def _judged(docs: DataFrame, wanted: Column, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """What is ``wanted`` of ``row``, the base counts, ``base_failed``, ``kept`` and ``nearest`` for every document."""
+    rows = docs.select(F.struct("*").alias("row"), _language(docs))
+    texts = lookup(rows, references, ["lang"]).select("*", "row.text")
     pool = references.where("lang is null").first()
     pooled = {name: F.coalesce(name, F.lit(pool[name])) for name in ("class_shares", "word_shares")} if pool else {}
     measured = texts.withColumns(pooled).withColumn("profile", _profile()).select("*", "profile.*")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     compared = _compared(measured, rules).withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
     doubted = F.expr("if(is_near or base_failed, null, struct(xxhash64(text) as text_id, text, classes)) as doubted")
-    first = materialize(compared.select("row", *BASE_COUNTS, "base_failed", "nearest", doubted), "verdicts")
+    first = materialize(compared.select(wanted.alias("row"), *BASE_COUNTS, "base_failed", "nearest", doubted), "judged")
 
     doubtful = first.where("doubted is not null")
     matches = materialize(_other_languages(doubtful.select("doubted.*", "n_words"), references, rules), "matches")
@@ -233,15 +234,14 @@ def _compared(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _other_languages(doubtful: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``text_id`` the ``match`` that is nearest in words, among the near languages that it shares a word with."""
-    counted = pa.list_(pa.struct({"word": pa.binary(), "times": pa.int64()}))
-    own_words = from_text(lambda text: list(Counter(bare_words(text)).items()), counted).alias("own")
-    texts = doubtful.dropDuplicates(["text_id"]).select("text_id", "n_words", "classes", own_words)
-    texts = materialize(texts.withColumn("n_bare", _total(F.col("own.times"))), "doubtful")
+    bare = from_text(lambda text: b" ".join(bare_words(text)), pa.binary()).cast("string").alias("bare")
+    texts = materialize(doubtful.dropDuplicates(["text_id"]).select("text_id", "n_words", "classes", bare), "doubtful")
     index = references.selectExpr("lang", "posexplode(split(common_words, ' ')) as (rank, word)")
-    index = index.selectExpr("lang", "binary(word) as word", "if(rank = 0, 0, length(bin(rank))) as bin")
-    bins = ", ".join(f"sum(if(bin = {number}, times, 0))" for number in range(WORD_BINS - 1))
-    shared = lookup(texts.selectExpr("text_id", "inline(own)"), index, ["word"], "inner").groupBy("text_id", "lang")
-    shared = shared.agg(F.expr(f"array({bins}) as common")).join(texts.drop("own"), "text_id")
+    index = index.withColumn("bin", F.expr("if(rank = 0, 0, length(bin(rank)))"))
+    bins = F.array(*[F.count_if(F.col("bin") == number) for number in range(WORD_BINS - 1)]).alias("common")
+    shared = lookup(texts.selectExpr("text_id", "explode(split(bare, ' ')) as word"), index, ["word"], "inner")
+    sizes = texts.withColumn("n_bare", F.size(F.split("bare", " "))).drop("bare")
+    shared = shared.groupBy("text_id", "lang").agg(bins).join(sizes, "text_id")
     histograms = shared.withColumn("words", F.concat("common", F.array(F.col("n_bare") - _total(F.col("common")))))
     near = _compared(lookup(histograms, references, ["lang"], "inner"), rules).where("is_near")
     return near.groupBy("text_id").agg(F.expr("min_by(nearest, struct(nearest.word_distance, lang)) as match"))
