@@ -1,8 +1,8 @@
-"""Preparing text corpora for language-model training: filters, deduplication, scans and tokenisation.
+"""Preparing text corpora for language-model training: filters, deduplication, scans, search and tokenisation.
 
 Nothing else in the library depends on this subpackage.
 
-The operators take *documents*: any DataFrame with ``doc_id`` and ``text``. A null text counts as
+Most operators take *documents*: any DataFrame with ``doc_id`` and ``text``. A null text counts as
 an empty one, and an empty table gives an empty result. Reports have one row per input row, with
 ``doc_id`` and their own columns. Filters and rewrites return the input's columns. Either way,
 further input columns may have any name.

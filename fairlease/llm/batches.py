@@ -1,17 +1,29 @@
 """Handing texts to Python in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fairlease.llm.corpus import text_bytes
+from fairlease.session import changed_settings
+
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs in a block move few texts at a time. Spark's batches suit short rows, and hold tens of megabytes."""
+    return changed_settings(spark, _SMALL_BATCHES)
 
 
 def from_text(compute: Callable[[bytes], Any], result_type: pa.DataType) -> Column:

@@ -143,9 +143,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return token_ids(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``bpe_round_trip`` for any documents, with the ``ids`` themselves."""
-    return byte_bpe.encode(docs, byte_bpe.load_vocabulary(RANK_FILE, tokenizer_dir), round_trip=True).select(
+def token_ids(docs: DataFrame, tokenizer_dir: str | None = None, **sizes: int) -> DataFrame:
+    """``bpe_round_trip`` for any documents, with the ``ids`` themselves. ``sizes`` go to ``byte_bpe.encode``."""
+    return byte_bpe.encode(docs, byte_bpe.load_vocabulary(RANK_FILE, tokenizer_dir), round_trip=True, **sizes).select(
         "doc_id",
         _count(F.col("ids"), "tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " "), "ids"),
