@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 
 from fairlease.jobs.workflows import run_stages
 from fairlease.llm import decontamination, jaccard_join, line_dedup, quality, queries
+from fairlease.llm.batches import small_batches
 from fairlease.llm.corpus import WHITE_SPACE, read_corpus_table, read_documents
 from fairlease.session import build_session
 from fairlease.sources.scratch import materialize, materialize_steps
 from fairlease.sources.tables import InputError, input_path, replace_table
 
+# By the last stage the executors' heaps are at their full size, which leaves the tokeniser little room.
+_REPLAY_BYTES = 3 * 1024 * 1024
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or far from every language of the corpus."""
-    return quality.drop_low_quality(docs, quality.fit_references(docs))
+    with small_batches(spark):
+        return quality.drop_low_quality(docs, quality.fit_references(docs))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,17 +44,19 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without a word go too. They are copies that line deduplication has emptied, and can be like nothing.
     """
-    return jaccard_join.drop_near_duplicates(docs).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    with small_batches(spark):
+        return jaccard_join.drop_near_duplicates(docs).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is text of the folder's ``benchmark`` table."""
-    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ``ids`` by the ranks in ``TOKENIZER_DIR``, with digests of them and of their decoding."""
-    return queries.token_ids(docs)
+    return queries.token_ids(docs, replay_bytes=_REPLAY_BYTES)
 
 
 STAGES = [
