@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fairlease.functions.delimiters import Course, json_delimiters
 from fairlease.jobs.importing import import_map_extract
