@@ -3,7 +3,11 @@
 The index is partitioned by document, so the commonest term is spread over all tasks and no posting is shuffled.
 One pass over the texts stores *segments* with the posting lists of the queries' terms. Their sizes add up to the
 statistics of the whole corpus. Each task then searches its segments (see ``posting_lists``) and passes on only its
-best documents per query. Queries are taken in blocks of bounded size, with one such run per block.
+best documents per query.
+
+Queries are taken in blocks of bounded size. For several blocks, the texts are split into terms only once: they are
+indexed whole, and each block takes its lists from that index. ``build_index`` and ``search_index`` do the same for
+searches at different times.
 
 Terms are runs of ASCII letters, digits and characters beyond ASCII; only A to Z are lower-cased. A null or empty
 text has none: such a document is not counted and such a query finds nothing. Very long texts are taken whole.
@@ -14,9 +18,9 @@ apart. Other columns play no part, and an empty table on either side gives no ro
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +50,11 @@ _SEGMENTS = pa.schema(
         "postings": pa.binary(),
     }
 )
+# Segments that spell their terms out, instead of numbering them by one block's vocabulary.
+_INDEX = _SEGMENTS.set(_SEGMENTS.get_field_index("terms"), pa.field("terms", pa.list_(pa.binary())))
 _HITS = pa.schema({"query": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
+# Gives the segments with the lists of a vocabulary's terms.
+_SegmentSource = Callable[[pa.Array], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -95,33 +103,68 @@ def search(
 
     A term counts as often as the item has it. Only scores above 0 are returned, equal ones by ascending ``doc_id``.
     """
+    queries, blocks = _in_blocks(items, count, layout)
+
+    def steps() -> DataFrame:
+        if len(blocks) == 1:
+            return _ranked(partial(_from_texts, docs, layout), queries, blocks, count, scoring, layout)
+        index = materialize(build_index(docs, layout), "index")
+        return _ranked(partial(_from_index, index), queries, blocks, count, scoring, layout)
+
+    return materialize_steps(docs.sparkSession, "ranked", steps)
+
+
+def build_index(docs: DataFrame, layout: SearchLayout = SearchLayout()) -> DataFrame:
+    """The posting lists of all terms, one row per segment, to be stored as a table for ``search_index``.
+
+    Nothing is shuffled. A segment holds counts, not scores, so the index of new documents can simply be appended
+    to that of the old ones, and one index serves any ``Bm25``.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_segment(share, None) for share in slices(batches, "text", layout.segment_bytes))
+
+    return _texts(docs).mapInArrow(index, from_arrow_schema(_INDEX))
+
+
+def search_index(
+    index: DataFrame, items: DataFrame, count: int = 20, scoring: Bm25 = Bm25(), layout: SearchLayout = SearchLayout()
+) -> DataFrame:
+    """What ``search`` gives for all the documents in a stored ``build_index`` table, without reading their texts."""
+    return _ranked(partial(_from_index, index), *_in_blocks(items, count, layout), count, scoring, layout)
+
+
+def _in_blocks(items: DataFrame, count: int, layout: SearchLayout) -> tuple[DataFrame, list[int]]:
+    """The distinct items with a number ``query`` and their ``block``, and the blocks, of which there is always one."""
     if count < 1:
         raise ValueError("Ask for at least one document per query.")
-    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), closed_text())
     distinct = items.select("item_id", closed_text()).distinct()
     numbered = materialize(distinct.withColumn("query", F.monotonically_increasing_id()), "queries")
     sized = with_running_total(numbered, "query", f"length(text) + {_QUERY_BYTES}", "end")
     queries = materialize(sized.withColumn("block", F.expr(f"end div {layout.block_bytes}")), "queries")
+    return queries, sorted(row.block for row in queries.select("block").distinct().collect()) or [0]
 
+
+def _ranked(
+    source: _SegmentSource, queries: DataFrame, blocks: list[int], count: int, scoring: Bm25, layout: SearchLayout
+) -> DataFrame:
     def search_block(number: int) -> DataFrame:
         block = queries.where(F.col("block") == number).select("query", "text").toArrow()
-        return materialize_steps(spark, "hits", lambda: _search_block(texts, block, count, scoring, layout))
+        steps = partial(_search_block, source, block, count, scoring, layout)
+        return materialize_steps(queries.sparkSession, "hits", steps)
 
-    numbers = sorted(row.block for row in queries.select("block").distinct().collect())
-    hits = reduce(DataFrame.union, map(search_block, numbers or [0]))
+    hits = reduce(DataFrame.union, map(search_block, blocks))
     named = lookup(hits, queries.select("query", "item_id"), ["query"], "inner")
     return named.select("item_id", "rank", "doc_id", "score")
 
 
-def _search_block(texts: DataFrame, block: pa.Table, count: int, scoring: Bm25, layout: SearchLayout) -> DataFrame:
+def _search_block(
+    source: _SegmentSource, block: pa.Table, count: int, scoring: Bm25, layout: SearchLayout
+) -> DataFrame:
     words = split_words(block["text"].combine_chunks(), _SEPARATORS)
     vocabulary, own_terms = words.distinct, np.split(words.occurrences, np.cumsum(words.per_text)[:-1])
     queries = {query: Counter(terms.tolist()) for query, terms in zip(block["query"].to_pylist(), own_terms)}
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_segment(share, vocabulary) for share in slices(batches, "text", layout.segment_bytes))
-
-    segments = materialize(texts.mapInArrow(index, from_arrow_schema(_SEGMENTS)), "segments")
+    segments = materialize(source(vocabulary), "segments")
     statistics = _statistics(segments, len(vocabulary), scoring)
 
     def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,18 +184,59 @@ def _search_block(texts: DataFrame, block: pa.Table, count: int, scoring: Bm25,
     return best_per_group(hits, "query", [F.desc("score"), "doc_id"], count)
 
 
-def _segment(share: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
-    """One row with some documents' ids and lengths in id order, and the compressed lists of the wanted terms."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), closed_text())
+
+
+def _from_texts(docs: DataFrame, layout: SearchLayout, vocabulary: pa.Array) -> DataFrame:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_segment(share, vocabulary) for share in slices(batches, "text", layout.segment_bytes))
+
+    return _texts(docs).mapInArrow(index, from_arrow_schema(_SEGMENTS))
+
+
+def _from_index(index: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (segment for batch in batches for segment in batch.to_struct_array()):
+            terms, sizes = _numbers(segment["terms"].values, vocabulary), segment["sizes"].values.to_numpy()
+            asked = np.flatnonzero(np.repeat(terms >= 0, sizes))
+            packed = _packed(*(values[asked] for values in _unpacked(segment)))
+            row = segment["doc_ids"].as_py(), segment["lengths"].as_py(), terms[terms >= 0], sizes[terms >= 0], packed
+            yield pa.record_batch([[value] for value in row], _SEGMENTS)
+
+    return index.select(_INDEX.names).mapInArrow(narrow, from_arrow_schema(_SEGMENTS))
+
+
+def _segment(share: pa.RecordBatch, vocabulary: pa.Array | None) -> pa.RecordBatch:
+    """One row with some documents' ids and lengths in id order, and the lists of the wanted terms, or else of all."""
     share = share.sort_by("doc_id")
     words = split_words(share["text"], _SEPARATORS)
-    term = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()[words.occurrences]
+    term = words.occurrences if vocabulary is None else _numbers(words.distinct, vocabulary)[words.occurrences]
     doc = np.repeat(np.arange(len(share), dtype=np.int32), words.per_text)
     asked = np.flatnonzero(term >= 0)
     postings, occurrences = np.unique(term[asked].astype(np.int64) * len(share) + doc[asked], return_counts=True)
     term, doc = np.divmod(postings, len(share))
     terms, sizes = np.unique(term, return_counts=True)
-    packed = pa.compress(np.concatenate([np.diff(doc, prepend=0), occurrences]).astype(np.int32), "zstd", asbytes=True)
-    return pa.record_batch([[share["doc_id"].to_pylist()], [words.per_text], [terms], [sizes], [packed]], _SEGMENTS)
+    named = pa.ListArray.from_arrays([0, len(terms)], words.distinct.cast(pa.binary()) if vocabulary is None else terms)
+    columns = [[share["doc_id"].to_pylist()], [words.per_text], named, [sizes], [_packed(doc, occurrences)]]
+    return pa.record_batch(columns, _INDEX if vocabulary is None else _SEGMENTS)
+
+
+def _numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each term's place in the vocabulary, or -1."""
+    return pc.index_in(terms.cast(vocabulary.type), vocabulary).fill_null(-1).to_numpy()
+
+
+def _packed(docs: np.ndarray, occurrences: np.ndarray) -> bytes:
+    return pa.compress(np.concatenate([np.diff(docs, prepend=0), occurrences]).astype(np.int32), "zstd", asbytes=True)
+
+
+def _unpacked(segment: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The document numbers and occurrences of a segment's lists, end to end."""
+    n_bytes = 8 * int(segment["sizes"].values.to_numpy().sum())
+    numbers = pa.decompress(segment["postings"].as_buffer(), n_bytes, "zstd") if n_bytes else b""
+    gaps, occurrences = np.split(np.frombuffer(numbers, np.int32).astype(np.int64), 2)
+    return np.cumsum(gaps), occurrences
 
 
 def _statistics(segments: DataFrame, n_terms: int, scoring: Bm25) -> _Statistics:
@@ -169,9 +253,7 @@ def _posting_lists(segment: pa.StructScalar, statistics: _Statistics, scoring: B
     lengths, terms, sizes = (segment[name].values.to_numpy() for name in ("lengths", "terms", "sizes"))
     if not len(terms):
         return {}
-    unpacked = pa.decompress(segment["postings"].as_buffer(), 8 * int(sizes.sum()), "zstd")
-    gaps, occurrences = np.frombuffer(unpacked, np.int32).astype(np.int64).reshape(2, -1)
-    docs, starts = np.cumsum(gaps), np.cumsum(sizes) - sizes
+    (docs, occurrences), starts = _unpacked(segment), np.cumsum(sizes) - sizes
     percents = np.array([scoring.length_percent(length, *statistics[:2]) for length in lengths.tolist()])
     impacts = np.repeat(statistics.weights[terms], sizes) * scoring.saturation(occurrences, percents[docs])
     impacts *= segment["doc_ids"].values.is_valid().to_numpy(zero_copy_only=False)[docs]

@@ -61,7 +61,35 @@ def test_search_equals_scoring_every_document(spark, layout):
 
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "-")], [(1, "a")])])
 def test_nothing_is_found_without_documents_or_queries(spark, docs, items):
-    assert lexical_search.search(documents(spark, docs), table(spark, BENCHMARK, items)).collect() == []
+    docs, items = documents(spark, docs), table(spark, BENCHMARK, items)
+    assert lexical_search.search(docs, items).collect() == []
+    assert lexical_search.search_index(lexical_search.build_index(docs), items).collect() == []
+
+
+def test_an_index_that_was_appended_to_answers_for_all_its_documents(spark, tmp_path):
+    docs, items = corpus_and_items()
+    asked, indexed = table(spark, BENCHMARK, items), []
+    for delivery in (docs[::2], docs[1::2]):
+        index = lexical_search.build_index(documents(spark, delivery), SearchLayout(segment_bytes=9000))
+        index.write.mode("append").parquet(str(tmp_path))
+        indexed += delivery
+        found = lexical_search.search_index(spark.read.parquet(str(tmp_path)), asked, count=7)
+        assert_rows(found, score_everything(indexed, items, 7))
+
+
+def test_texts_are_read_once_however_many_blocks_of_queries_there_are(spark):
+    docs, items = corpus_and_items()
+    n_read, texts = spark.sparkContext.accumulator(0), documents(spark, docs).select("doc_id", "text")
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    asked, layout = table(spark, BENCHMARK, items[:4]), SearchLayout(block_bytes=700)
+    found = lexical_search.search(texts.mapInArrow(counted, texts.schema), asked, layout=layout)
+    assert_rows(found, score_everything(docs, items[:4]))
+    assert n_read.value == len(docs)
 
 
 def random_list(chance: np.random.Generator, n_docs: int, length: int, most: int) -> PostingList:
