@@ -1,6 +1,7 @@
 """Where the delimiters of JSON and CSV lie in a stretch of bytes, given whether the stretch starts inside quotes."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -96,8 +97,8 @@ def csv_delimiters(data: np.ndarray, quoted: bool) -> Delimiters:
     return Delimiters(places, np.zeros(len(places), np.int64), bool(inside[-1]))
 
 
-def _is_one_object(course: Course) -> bool:
-    return not course.quoted and (course.depth, course.lowest, course.n_lowest, course.first) == (0, 0, 1, ord("{"))
+def _is_one_value(opener: str, course: Course) -> bool:
+    return not course.quoted and (course.depth, course.lowest, course.n_lowest, course.first) == (0, 0, 1, ord(opener))
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +107,8 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 # One JSON object, cut into the entries of the arrays and objects that are its members.
-JSON_OBJECT = Syntax("{", json_delimiters, 2, _is_one_object)
+JSON_OBJECT = Syntax("{", json_delimiters, 2, partial(_is_one_value, "{"))
+# One JSON array, cut into its entries.
+JSON_LIST = Syntax("{", json_delimiters, 1, partial(_is_one_value, "["))
 # CSV records, which may hold line breaks inside quotes.
 CSV_RECORDS = Syntax("\n", csv_delimiters, 0, lambda course: not course.quoted)

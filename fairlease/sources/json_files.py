@@ -1,4 +1,4 @@
-"""Reading the items of one array out of JSON objects that are too large for a task, whatever their layout.
+"""Reading the items of one array out of JSON documents that are too large for a task, whatever their layout.
 
 ``splits`` cuts a document into the entries of its members and the *frame* around them. Spark's JSON parser then
 checks every entry by itself, and the frame with a place-holder for each member's entries. Together that is exactly
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlease.functions import json_text
-from fairlease.functions.delimiters import JSON_OBJECT, json_delimiters
+from fairlease.functions.delimiters import JSON_LIST, JSON_OBJECT, json_delimiters
 from fairlease.operators.joins import lookup
 from fairlease.sources.scratch import materialize
 from fairlease.sources.splits import cut_files
@@ -37,6 +37,13 @@ class JsonDocuments(NamedTuple):
     remainders: DataFrame
 
 
+class JsonArrays(NamedTuple):
+    """``files`` with their ``uri`` and whether each ``is_array``, and ``items`` like those of ``JsonDocuments``."""
+
+    files: DataFrame
+    items: DataFrame
+
+
 def read_documents(spark: SparkSession, folder: str, key: str, chosen: Column | None = None) -> JsonDocuments:
     """The files of a folder and the items of their member ``key``; of a repeated member, the last counts.
 
@@ -60,6 +67,20 @@ def read_documents(spark: SparkSession, folder: str, key: str, chosen: Column |
     )
 
 
+def read_arrays(spark: SparkSession, folder: str) -> JsonArrays:
+    """The files of a folder, and the items of those that are one complete and strict JSON array."""
+    files, pieces = cut_files(spark, folder, JSON_LIST)
+    is_item = F.expr(f"closed_by in (',', ']') and not {_IS_BLANK}")
+    # White space may stand around the array, and between the brackets of an empty one.
+    is_padding = F.expr(f"{_IS_BLANK} and (closed_by in ('[', '') or closed_by = ']' and number = 1)")
+    is_sound = F.when(is_item, json_text.is_one_value(F.col("text"))).otherwise(is_padding)
+    verdicts = pieces.groupBy("file").agg(F.every(is_sound).alias("is_array"))
+    arrays = files.join(verdicts, "file", "left").selectExpr("file", "uri", "is_array is true as is_array")
+    arrays = materialize(arrays, "arrays")
+    items = lookup(pieces.where(is_item), arrays.where("is_array").select("file"), ["file"], "inner")
+    return JsonArrays(arrays, items.selectExpr("file", "number - 1 as place", "text"))
+
+
 def member_text(objects: str, key: str) -> Column:
     """A member of sound JSON objects exactly as written, which parsing would not leave it; null if there is none."""
 

@@ -1,6 +1,6 @@
 """JSON and GeoJSON map files: station lists, map-service responses, line layers and ward layers.
 
-Responses and ward layers are read in splits (see ``json_files``), so a file may have any size and layout.
+All are read in splits (see ``json_files``), so a file may have any size and layout.
 """
 
 from collections.abc import Sequence
@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fairlease.functions import json_text
 from fairlease.functions.binding import let
@@ -17,9 +16,9 @@ from fairlease.functions.numbers import finite
 from fairlease.operators.joins import lookup
 from fairlease.operators.proximity import usable_stations
 from fairlease.schemas import LONG, MAP_ELEMENTS, STATIONS, TEXT, record, without
-from fairlease.sources.json_files import JsonDocuments, member_text, read_documents
+from fairlease.sources.json_files import JsonDocuments, member_text, read_arrays, read_documents
 from fairlease.sources.splits import file_name
-from fairlease.sources.tables import InputError, partition_value, partition_writer, require_path
+from fairlease.sources.tables import InputError, partition_value, partition_writer
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -55,8 +54,16 @@ class Layers(NamedTuple):
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable stations in a folder of per-city JSON arrays."""
-    return usable_stations(_read_city_documents(spark, folder, without(STATIONS, "city_slug")).select(STATIONS.names))
+    """The usable stations in a folder of per-city JSON arrays.
+
+    A damaged file is an error, because a city's listings would otherwise be measured against another city's stations.
+    """
+    files, items = read_arrays(spark, folder)
+    if broken := files.where("not is_array").first():
+        raise InputError(f"{broken.uri} is not one whole JSON array.")
+    station = F.from_json("text", without(STATIONS, "city_slug"), {"mode": "FAILFAST"})
+    stations = _with_file(items, files).select("city_slug", F.inline(F.array(station)))
+    return usable_stations(stations.select(STATIONS.names))
 
 
 def read_wards(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,16 +219,9 @@ def _with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _city_slug(uri: str = "uri") -> Column:
+    """The slug of a file's folder, or else of a file name like ``wards_<slug>.geojson``."""
     return F.coalesce(partition_value(uri, "city_slug"), _slug_in_file_name(uri))
 
 
 def _slug_in_file_name(uri: str) -> Column:
     return F.regexp_extract(file_name(uri), r"([^_.]+)\.", 1)
-
-
-def _read_city_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Documents with the ``city_slug`` of their folder, or else of a file name like ``wards_<slug>.geojson``."""
-    require_path(spark, folder)
-    reader = spark.read.options(multiLine=True, encoding="UTF-8", mode="FAILFAST")
-    documents = reader.schema(record(schema, city_slug=TEXT)).json(folder)
-    return documents.withColumn("city_slug", F.coalesce("city_slug", _slug_in_file_name("_metadata.file_path")))

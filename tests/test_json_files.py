@@ -14,7 +14,8 @@ import pytest
 from fairlease.functions.delimiters import Course, json_delimiters
 from fairlease.jobs.importing import import_map_extract
 from fairlease.sources import map_files, splits
-from fairlease.sources.json_files import read_documents
+from fairlease.sources.json_files import read_arrays, read_documents
+from fairlease.sources.tables import InputError
 from tests.support import NOTHING_IS_SMALL, rows_shuffled_by
 
 TINY_SPLITS = {
@@ -48,12 +49,12 @@ def damaged(chance: random.Random, text: str) -> str:
     return text[:place] + chance.choice(["", text[place + 1 :], chance.choice('"\\{}[],x') + text[place:]])
 
 
-def parsed_whole(text: str) -> dict | None:
+def parsed_whole(text: str, kind: type = dict) -> dict | list | None:
     try:
         value = json.loads(text.encode(), parse_constant=int)
     except ValueError:
         return None
-    return value if isinstance(value, dict) else None
+    return value if isinstance(value, kind) else None
 
 
 def assert_read_like_python(spark, folder: Path, texts: list[str]) -> None:
@@ -89,6 +90,38 @@ def test_sound_and_damaged_documents_are_read_like_python_reads_them(spark, tmp_
     assert_read_like_python(spark, tmp_path, sound + [damaged(chance, text) for text in sound * 3] + odd)
 
 
+@pytest.mark.parametrize("changes", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_sound_and_damaged_arrays_are_read_like_python_reads_them(spark, tmp_path, settings, changes):
+    settings(changes)
+    chance = random.Random(len(changes))
+    lists = [[hostile_value(chance) for _ in range(chance.randrange(9))] for _ in range(30)]
+    sound = [json.dumps(values, indent=chance.choice([None, 1])) for values in lists]
+    odd = ["[]", " [\n] ", "[,]", "[1,]", "[,1]", "[1 2]", "[1}", "[}", "[][]", "[],", "x[]", "[] x", "{}", "[{", "[]{"]
+    texts = [*sound, *(damaged(chance, text) for text in sound * 3), *odd, "\N{BYTE ORDER MARK}[{}]", " ", "[NaN]"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_bytes(text.encode())
+    files, items = read_arrays(spark, str(tmp_path))
+    found = defaultdict(list)
+    for file, place, text in sorted(items.collect()):
+        found[file].append((place, json.loads(text)))
+    assert files.count() == len(texts)
+    for file, uri, is_array in files.collect():
+        text = texts[int(Path(uri).stem)]
+        whole = parsed_whole(text, list)
+        assert (is_array, found[file]) == (whole is not None, list(enumerate(whole or []))), text
+
+
+def test_a_station_list_on_one_line_is_read_in_splits_and_a_cut_one_is_named(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 0})
+    stations = [{"station_id": n, "name": f'"}},{{{n}]\\', "lat": 1.5, "lng": 2.5, "lines": ["["]} for n in range(1500)]
+    (tmp_path / "alder.json").write_text(json.dumps(stations))
+    found = map_files.read_stations(spark, str(tmp_path)).orderBy("station_id").collect()
+    assert [row.asDict() for row in found] == [one | {"city_slug": "alder", "is_interchange": None} for one in stations]
+    (tmp_path / "birch.json").write_text(json.dumps(stations[:3])[:-1])
+    with pytest.raises(InputError, match="birch.json is not one whole JSON array"):
+        map_files.read_stations(spark, str(tmp_path))
+
+
 def test_courses_add_up_wherever_a_document_is_split():
     chance = random.Random(7)
 
