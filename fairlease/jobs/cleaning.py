@@ -14,8 +14,10 @@ from fairlease.schemas import CLEAN_LISTINGS, CLEANING_LOG, LOCALITIES
 from fairlease.session import side_by_side
 from fairlease.sources import files
 from fairlease.sources.scratch import scratch_scope
+from fairlease.sources.table_sets import TableSet
 from fairlease.sources.tables import read_checked, read_checked_inputs, read_table, replace_partitions, replace_table
 
+_CLEANING, _REFRESH = TableSet("clean"), TableSet("refresh-metro")
 # The note in a clean folder that says how far the last refresh of metro distances got.
 _REFRESH_STEP = "_metro_refresh_step"
 
@@ -72,17 +74,21 @@ def store_clean_tables(
 
     with scratch_scope(raw.sparkSession):
         fills = cleaning.floor_fills(raw, rules=rules)
-        files.write_note(raw.sparkSession, f"{output_dir}/{_REFRESH_STEP}", "none")
-        tables, log = side_by_side(
-            raw.sparkSession,
-            store_listings_and_localities,
-            lambda: replace_table(cleaning.cleaning_log(raw, rules, fills), f"{output_dir}/log"),
-        )
+        with _CLEANING.rewriting(raw.sparkSession, output_dir):
+            files.write_note(raw.sparkSession, f"{output_dir}/{_REFRESH_STEP}", "none")
+            tables, log = side_by_side(
+                raw.sparkSession,
+                store_listings_and_localities,
+                lambda: replace_table(cleaning.cleaning_log(raw, rules, fills), f"{output_dir}/log"),
+            )
     return CleanTables(*tables, log)
 
 
 def read_clean_tables(spark: SparkSession, clean_dir: str) -> CleanTables:
-    """The stored outputs of ``clean``."""
+    """The stored outputs of ``clean``. Those that a stopped job may have left mixed are an error."""
+    _CLEANING.require_finished(spark, clean_dir)
+    if files.read_note(spark, f"{clean_dir}/{_REFRESH_STEP}") == "replacing":
+        raise _REFRESH.unfinished(clean_dir)
     return CleanTables(
         *side_by_side(
             spark,
@@ -137,8 +143,17 @@ def refresh_metro_distance(spark: SparkSession, input_dir: str, clean_dir: str)
     elements, cities = read_checked_inputs(spark, input_dir, "osm_elements", "transit_cities")
     table, refreshed = f"{clean_dir}/listings", f"{clean_dir}/metro_refresh"
     progress = f"{clean_dir}/{_REFRESH_STEP}"
+
+    def replace_with(measured: DataFrame) -> None:
+        side_by_side(
+            spark,
+            lambda: replace_table(measured.select(CLEAN_LISTINGS.names), table),
+            lambda: _store_localities(measured, clean_dir),
+        )
+
+    _CLEANING.require_finished(spark, clean_dir)
     if files.read_note(spark, progress) == "replacing":
-        replace_table(read_table(spark, refreshed, CLEAN_LISTINGS), table)
+        replace_with(read_table(spark, refreshed, CLEAN_LISTINGS))
     files.write_note(spark, progress, "measuring")
 
     listings = read_checked(spark, table, CLEAN_LISTINGS).withColumnRenamed("metro_km", "old_metro_km")
@@ -146,11 +161,7 @@ def refresh_metro_distance(spark: SparkSession, input_dir: str, clean_dir: str)
     measured = replace_table(with_metro_km(listings, stations), refreshed)
 
     files.write_note(spark, progress, "replacing")
-    side_by_side(
-        spark,
-        lambda: replace_table(measured.select(CLEAN_LISTINGS.names), table),
-        lambda: _store_localities(measured, clean_dir),
-    )
+    replace_with(measured)
     files.write_note(spark, progress, "done")
     return measured.selectExpr(
         "listing_id", "old_metro_km", "metro_km as new_metro_km", "not old_metro_km <=> metro_km as changed"

@@ -1,6 +1,7 @@
 """Jobs that export the model's verdicts and prepare the dashboard's tables."""
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from fairlease.schemas import DECISIONS, KPIS, LOCALITY_RANKING, PRICE_DRIVERS
 from fairlease.session import side_by_side
 from fairlease.sources.csv_files import read_csv, write_csv
 from fairlease.sources.scratch import materialize
+from fairlease.sources.table_sets import TableSet
 from fairlease.sources.tables import replace_table
 
 EXPORTS = {
@@ -22,6 +24,8 @@ EXPORTS = {
     "kpis": KPIS,
 }
 
+_DECIDED = TableSet("decide")
+
 
 class Dashboard(NamedTuple):
     """The tables behind the dashboard, stored in subfolders of these names."""
@@ -46,19 +50,25 @@ def export_decisions(
     # The listings are joined and scored once; each export then reads only the columns it needs.
     validated = replace(validated, scored=materialize(validated.scored, "scored"))
     judged = decisions.judge(validated.scored, policy)
-    side_by_side(
-        spark,
-        lambda: write_csv(decisions.decision_table(judged), f"{export_dir}/decisions"),
-        lambda: write_csv(decisions.prediction_table(judged), f"{export_dir}/predictions"),
-        lambda: write_csv(market.locality_ranking(tables.localities), f"{export_dir}/locality_ranking"),
-        lambda: write_csv(decisions.price_drivers(validated.terms), f"{export_dir}/price_drivers"),
-        lambda: write_csv(validation.kpi_table(validated, tables.localities).coalesce(1), f"{export_dir}/kpis"),
-    )
+    exports = {
+        "decisions": lambda: decisions.decision_table(judged),
+        "predictions": lambda: decisions.prediction_table(judged),
+        "locality_ranking": lambda: market.locality_ranking(tables.localities),
+        "price_drivers": lambda: decisions.price_drivers(validated.terms),
+        "kpis": lambda: validation.kpi_table(validated, tables.localities).coalesce(1),
+    }
+
+    def write(name: str) -> None:
+        write_csv(exports[name](), f"{export_dir}/{name}")
+
+    with _DECIDED.rewriting(spark, export_dir):
+        side_by_side(spark, *[partial(write, name) for name in exports])
     return decisions.decision_table(judged)
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
-    """One of the ``EXPORTS`` of ``export_decisions``."""
+    """One of the ``EXPORTS`` of a finished ``export_decisions``."""
+    _DECIDED.require_finished(spark, export_dir)
     return read_csv(spark, f"{export_dir}/{name}", EXPORTS[name])
 
 

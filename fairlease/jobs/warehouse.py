@@ -12,6 +12,7 @@ from fairlease.session import side_by_side
 from fairlease.sources import catalog
 from fairlease.sources.csv_files import read_csv, write_csv
 from fairlease.sources.scratch import materialize, scratch_scope
+from fairlease.sources.table_sets import TableSet
 from fairlease.sources.tables import InputError, replace_table
 from fairlease.sources.versions import Version, VersionedTables
 
@@ -19,6 +20,7 @@ WAREHOUSE_LISTINGS = record(record(id=LONG), CLEAN_LISTINGS)
 
 _SCHEMAS = {"listings": WAREHOUSE_LISTINGS, "localities": LOCALITIES}
 _POINTER = "warehouse_version"
+_EXPORTS = TableSet("export")
 
 
 class Warehouse(NamedTuple):
@@ -40,11 +42,12 @@ class Analyses(NamedTuple):
 def export_clean_tables(spark: SparkSession, clean_dir: str, export_dir: str) -> None:
     """Write the clean listings and localities as headered CSV, columns in their declared order."""
     tables = read_clean_tables(spark, clean_dir)
-    side_by_side(
-        spark,
-        lambda: write_csv(tables.listings, f"{export_dir}/listings"),
-        lambda: write_csv(tables.localities, f"{export_dir}/localities"),
-    )
+    with _EXPORTS.rewriting(spark, export_dir):
+        side_by_side(
+            spark,
+            lambda: write_csv(tables.listings, f"{export_dir}/listings"),
+            lambda: write_csv(tables.localities, f"{export_dir}/localities"),
+        )
 
 
 def load(spark: SparkSession, export_dir: str, warehouse_dir: str, database: str | None = None) -> Warehouse:
@@ -53,6 +56,7 @@ def load(spark: SparkSession, export_dir: str, warehouse_dir: str, database: str
     The earlier tables are replaced only if the exports pass all key, value and locality checks, and then both
     at once: wherever the job stops, readers find the old pair or the new pair.
     """
+    _EXPORTS.require_finished(spark, export_dir)
     listings = read_csv(spark, f"{export_dir}/listings", CLEAN_LISTINGS)
     localities = read_csv(spark, f"{export_dir}/localities", LOCALITIES)
     with scratch_scope(spark):
@@ -74,6 +78,18 @@ def restore(spark: SparkSession, warehouse_dir: str, version: str, database: str
     return _publish(store, earlier, database)
 
 
+def attach(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> Warehouse:
+    """Let the SQL tables ``listings`` and ``localities`` show the current load. Nothing is written to the folder.
+
+    This serves a catalog that has never seen the warehouse, and one that a stopped load left a version behind.
+    """
+    store = VersionedTables(spark, warehouse_dir)
+    current = store.find()
+    tables = store.read_together(current, **_SCHEMAS)
+    catalog.switch_to(store, current, _SCHEMAS, _POINTER, database)
+    return _counted(*tables)
+
+
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """The current pair of tables, for sessions that do not share the catalog."""
     store = VersionedTables(spark, warehouse_dir)
