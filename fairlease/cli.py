@@ -53,11 +53,13 @@ JOBS: dict[str, Callable] = {
     "load": warehouse.load,
     "versions": list_versions,
     "restore": warehouse.restore,
+    "attach": warehouse.attach,
     "analyze": warehouse.analyze,
     "train": model.train,
     "train-by-city": model.train_by_city,
     "train-amenities": amenities.train,
     "retrain-monthly": retraining.retrain_monthly,
+    "restore-model": model.restore_model,
     "price-amenities": amenities.price_pages,
     "estimate": model.estimate_unpriced,
     "judge-crawl": model.judge_crawl,
@@ -82,7 +84,7 @@ _OPTION_HELP = {
     "export_dir": "folder of the CSV exports",
     "model_dir": "folder of the saved model",
     "warehouse_dir": "folder of the warehouse tables",
-    "versions_dir": "folder of a warehouse or of a saved model",
+    "versions_dir": "folder of a warehouse, a saved model or a flat register",
     "table_dir": "folder of the listing table",
     "work_dir": "folder for the outputs of all stages",
     "source_dir": "folder of the files to read",

@@ -64,6 +64,15 @@ def load_model(spark: SparkSession, model_dir: str, city: str | None = None, ver
     return RentModel(*own)
 
 
+def restore_model(spark: SparkSession, model_dir: str, version: str) -> RentModel:
+    """Make an earlier rent model, given by its number or label, the current one again. No data is copied."""
+    store = VersionedTables(spark, model_dir)
+    earlier = store.find(version)
+    restored = RentModel(*store.read_together(earlier, terms=MODEL_TERMS, localities=MODEL_LOCALITIES))
+    store.publish(earlier)
+    return restored
+
+
 def estimate_unpriced(
     spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, version: str | None = None
 ) -> DataFrame:
@@ -73,12 +82,14 @@ def estimate_unpriced(
     return replace_table(estimates, f"{output_dir}/estimates")
 
 
-def judge_crawl(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+def judge_crawl(
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, version: str | None = None
+) -> DataFrame:
     """Write the saved model's verdict on every listing in stored pages whose URL is not a known raw listing."""
     pages, cities, raw, stations = read_checked_inputs(
         spark, input_dir, "listing_pages", "cities", "raw_listings", "metro_stations"
     )
-    model = load_model(spark, model_dir)
+    model = load_model(spark, model_dir, version=version)
     crawl = materialize(extraction.extract_listings(spread(pages), cities), "crawl")
     verdicts = scoring.judge_new_listings(unseen_listings(crawl, raw), stations, model, _VERDICT_COLUMNS)
     return replace_table(verdicts, f"{output_dir}/verdicts")

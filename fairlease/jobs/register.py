@@ -1,6 +1,5 @@
 """Jobs that consolidate ads into flats, and that place localities in wards."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from fairlease.schemas import FLATS
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize, scratch_scope
 from fairlease.sources.tables import read_checked_inputs, replace_table, spread
+from fairlease.sources.versions import VersionedTables
 
 
 class FlatRegister(NamedTuple):
@@ -27,7 +27,7 @@ def build_flat_register(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Turn all portals' sightings into one current record per flat with its best offer.
 
     Localities go by their canonical spelling and are tiered by flats, so that a flat advertised ten times counts
-    once. A rerun replaces all four outputs.
+    once. The four outputs are published as one version, so a rerun replaces all of them or, if it stops, none.
     """
     raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
     with scratch_scope(spark):
@@ -41,8 +41,15 @@ def build_flat_register(spark: SparkSession, input_dir: str, output_dir: str) ->
         by_flats = localities.build_localities(flats)
         tiered = localities.with_locality(flats, by_flats, "tier").select(FLATS.names)
         outputs = FlatRegister(tiered, listing_flats, merged, by_flats)._asdict()
-        writes = [partial(replace_table, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
-        return FlatRegister(*side_by_side(spark, *writes))
+        return FlatRegister(**VersionedTables(spark, output_dir).replace(outputs))
+
+
+def read_flat_register(spark: SparkSession, register_dir: str, version: str | None = None) -> FlatRegister:
+    """The current outputs of ``build_flat_register``, or those of the ``version`` with that number."""
+    store = VersionedTables(spark, register_dir)
+    chosen = store.find(*filter(None, [version]))
+    schemas = {name: store.schema(chosen, name) for name in FlatRegister._fields}
+    return FlatRegister(*store.read_together(chosen, **schemas))
 
 
 def assign_zones(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

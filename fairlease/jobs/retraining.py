@@ -36,7 +36,8 @@ def retrain_monthly(spark: SparkSession, input_dir: str, model_dir: str) -> Data
 
     A month's version, labelled like 2025-01, is fitted on all listings scraped up to the end of that month.
     Its report says how well the version before it priced the month's own listings. A published month is never
-    fitted again, so run the job once a month is complete. Returns the reports of all months.
+    fitted again, so run the job once a month is complete. A version that was restored stays the current one until
+    another month is fitted. Returns the reports of all months.
     """
     raw, stations = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations")
     store = VersionedTables(spark, model_dir)
@@ -50,9 +51,11 @@ def retrain_monthly(spark: SparkSession, input_dir: str, model_dir: str) -> Data
                 _publish_month(raw, stations, month, before, model_dir)
     if not months:
         return small_table(spark, [], MONTH_REPORT)
-    latest = {version.label: version for version in store.history()}
+    *history, current = store.history()
+    latest = {version.label: version for version in [*history, current]}
     versions = [latest[_label(month)] for month in months]
-    if store.find() in versions[:-1]:
+    was_restored = any(version.name == current.name for version in history)
+    if current in versions[:-1] and not was_restored:
         # Late rows have filled in an earlier month, whose model must not become the current one.
         store.publish(versions[-1])
     return spark.read.schema(MONTH_REPORT).parquet(*[store.path(version, "report") for version in versions])

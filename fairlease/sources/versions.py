@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fairlease.schemas import LONG, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources import files
-from fairlease.sources.tables import InputError, read_checked, read_table, small_table
+from fairlease.sources.tables import InputError, read_checked, read_table, require_path, small_table
 
 # The column in which every stored row carries the name of its version.
 STAMP = "version"
@@ -81,6 +81,11 @@ class VersionedTables:
         """The Parquet folder of one of a version's tables."""
         return f"{self.folder}/{table}/{version.name}"
 
+    def schema(self, version: Version, table: str) -> StructType:
+        """The columns that one of a version's tables was stored with."""
+        require_path(self.spark, self.path(version, table))
+        return self.spark.read.parquet(self.path(version, table)).drop(STAMP).schema
+
     def read(self, version: Version, table: str, schema: StructType) -> DataFrame:
         """One table of a version, unchecked."""
         return read_table(self.spark, self.path(version, table), schema)
@@ -101,6 +106,6 @@ class VersionedTables:
 
 
 def list_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
-    """List the published versions of a warehouse or model folder, the current one first."""
+    """List the published versions of a warehouse, model or flat register, the current one first."""
     history = VersionedTables(spark, versions_dir).history()
     return small_table(spark, reversed(history), record(number=LONG, label=TEXT, name=TEXT))

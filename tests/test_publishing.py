@@ -1,18 +1,19 @@
 """Wherever a load or a training stops, readers see one whole version."""
 
 import shutil
+from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from fairlease.jobs import cleaning, model, warehouse
+from fairlease.jobs import cleaning, model, register, reporting, retraining, warehouse
 from fairlease.operators import scoring
 from fairlease.plans.model import training_set
 from fairlease.sources import files
 from fairlease.sources.tables import InputError
 from fairlease.sources.versions import VersionedTables, list_versions
-from tests.awkward import listing
+from tests.awkward import START, listing
 from tests.support import assert_same_rows, dicts, write_tables
 
 OLD, NEW = ("Old Town", 2, 2), ("New Town", 3, 3)
@@ -85,6 +86,93 @@ def test_a_load_stopped_at_any_step_leaves_one_whole_pair(spark, exports, databa
     assert pair(*running[:2]) == OLD
 
 
+def test_attaching_brings_a_new_or_outdated_catalog_to_the_current_load(spark, exports, database, tmp_path):
+    folder, other = f"{tmp_path}/store", f"{database}_other"
+    spark.sql(f"CREATE DATABASE {other}")
+    for export_dir, expected in zip(exports, (OLD, NEW)):
+        warehouse.load(spark, export_dir, folder, database)
+        warehouse.attach(spark, folder, other)
+        assert in_sql(spark, other) == expected
+    assert len(VersionedTables(spark, folder).history()) == 2
+
+
+def stop_before(monkeypatch, module, writer: str, table: str, job) -> None:
+    """Run a job whose other writes succeed, but which dies instead of writing one table."""
+    write = getattr(module, writer)
+
+    def mortal(rows, path):
+        if path.endswith(f"/{table}"):
+            raise InterruptedError
+        return write(rows, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, writer, mortal)
+        job()
+
+
+def test_no_model_is_fitted_to_new_listings_and_old_localities(spark, exports, tmp_path, monkeypatch):
+    folder = shutil.copytree(f"{exports[0]}/clean", f"{tmp_path}/clean")
+    stop_before(monkeypatch, cleaning, "replace_table", "profiles", lambda: cleaning.clean(spark, exports[1], folder))
+    with pytest.raises(InputError, match="'clean' has not finished"):
+        model.train(spark, folder, f"{tmp_path}/model")
+    with pytest.raises(InputError, match="'clean' has not finished"):
+        cleaning.refresh_metro_distance(spark, exports[1], folder)
+    cleaning.clean(spark, exports[1], folder)
+    assert pair(*cleaning.read_clean_tables(spark, folder)[:2]) == NEW
+
+
+def test_half_refreshed_tables_are_refused_until_the_refresh_is_repeated(spark, exports, tmp_path, monkeypatch):
+    folder = shutil.copytree(f"{exports[0]}/clean", f"{tmp_path}/clean")
+
+    def refresh():
+        cleaning.refresh_metro_distance(spark, exports[0], folder)
+
+    stop_before(monkeypatch, cleaning, "replace_table", "localities", refresh)
+    with pytest.raises(InputError, match="'refresh-metro' has not finished"):
+        cleaning.read_clean_tables(spark, folder)
+    refresh()
+    assert pair(*cleaning.read_clean_tables(spark, folder)[:2]) == OLD
+
+
+@pytest.mark.parametrize(
+    ("module", "export", "table", "reader"),
+    [
+        (warehouse, warehouse.export_clean_tables, "localities", warehouse.load),
+        (reporting, reporting.export_decisions, "kpis", reporting.build_dashboard),
+    ],
+    ids=["warehouse", "dashboard"],
+)
+def test_exports_of_a_stopped_run_are_not_published(
+    spark, exports, tmp_path, monkeypatch, module, export, table, reader
+):
+    folder = f"{tmp_path}/exports"
+    stop_before(monkeypatch, module, "write_csv", table, lambda: export(spark, f"{exports[1]}/clean", folder))
+    with pytest.raises(InputError, match="has not finished"):
+        reader(spark, folder, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    export(spark, f"{exports[1]}/clean", folder)
+    assert reader(spark, folder, f"{tmp_path}/out")[0].count() == 3
+
+
+def test_a_stopped_rerun_leaves_the_earlier_flat_register_whole(spark, exports, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/register"
+    running = register.build_flat_register(spark, exports[0], folder)
+    assert stops_at(monkeypatch, 2, folder, lambda: register.build_flat_register(spark, exports[1], folder))
+    stored = register.read_flat_register(spark, folder)
+    assert [row.locality for row in stored.localities.collect()] == ["Old Town"]
+    for table, earlier in zip(stored, running):
+        assert_same_rows(table, earlier)
+
+
+def test_a_restored_model_stays_current_when_retraining_finds_no_new_month(spark, tmp_path):
+    rows = [listing(n, locality=name, scraped_at=START + timedelta(40 * n)) for n, name in enumerate(["First", "Next"])]
+    inputs, folder = write_tables(tmp_path / "in", raw_listings=rows), f"{tmp_path}/model"
+    retraining.retrain_monthly(spark, inputs, folder)
+    model.restore_model(spark, folder, "1")
+    assert retraining.retrain_monthly(spark, inputs, folder).count() == 2
+    assert [row.locality for row in model.load_model(spark, folder).localities.collect()] == ["First"]
+
+
 def test_an_earlier_load_is_restored_and_queries_open_only_its_files(spark, exports, database, tmp_path):
     spark.range(1).write.saveAsTable(f"{database}.listings", path=f"{tmp_path}/plain")
     for export_dir in exports:
