@@ -6,6 +6,9 @@ positions. Every merge is then applied once, in rank order, to all its positions
 beside them are indexed anew. The share is bounded, and no word is shuffled: joining ids back to every
 word of the corpus would cost far more than replaying the common words in each task.
 
+The split pattern is spared repetition too. Texts are first cut into *chunks* where no word can reach across, and the
+pattern sees each distinct chunk once.
+
 A null or empty text has no ids. Special-token strings are ordinary text. Every row is encoded alone, so
 null ids and repeated rows need no care.
 """
@@ -14,6 +17,7 @@ import base64
 import os
 import re
 import sys
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
@@ -27,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlease.llm.batches import slices, stretches
+from fairlease.llm.batches import flat_bytes, slices, stretches
 from fairlease.llm.corpus import text_bytes
 
 # The words within which the 50k vocabularies merge: contractions, letters, digits, other marks and white space.
@@ -93,12 +97,11 @@ def encode(
 
     def encode_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in slices(batches, "text", replay_bytes):
-            numbers = defaultdict(count().__next__)
-            texts = (text.as_py().decode(errors="replace") for text in share["text"])
-            words_of = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
-            encoded = replay_merges([word.encode() for word in numbers], vocabulary)
+            chunks, chunks_of = distinct_chunks(share["text"], vocabulary.pattern)
+            words, words_of = _distinct_words(chunks, split)
+            encoded = _concatenated(replay_merges(words, vocabulary), words_of)
             for first in range(0, len(share), _DOCUMENTS_PER_BATCH):
-                ids = _concatenated(encoded, words_of[first : first + _DOCUMENTS_PER_BATCH])
+                ids = _concatenated(encoded, chunks_of.slice(first, _DOCUMENTS_PER_BATCH))
                 columns = {"doc_id": share["doc_id"].slice(first, len(ids)), "ids": ids}
                 yield pa.record_batch(columns | ({"decoded": _decoded(ids, vocabulary.tokens)} if round_trip else {}))
 
@@ -117,6 +120,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def distinct_chunks(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct chunks of UTF-8 texts, and each text as places among them.
+
+    No match of ``SPLIT_PATTERN`` goes on from another character into white space, or looks back, so a text can be
+    cut there. Nothing is known of other patterns; for them, a text is one chunk.
+    """
+    data, bounds = flat_bytes(texts)
+    is_edge = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        # Printable ASCII is never white space, nor is a character from U+00C0 to U+07FF, which takes two bytes.
+        lead, last, following = data[:-2], data[1:-1], data[2:]
+        is_edge[2:-1] = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))
+        is_edge[2:-1] &= (following == ord(" ")) | (following == ord("\n"))
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    coded = chunks.dictionary_encode()
+    return coded.dictionary, pa.ListArray.from_arrays(np.searchsorted(edges, bounds), coded.indices)
+
+
 def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     """The function that lists a text's matches of a split pattern, as tiktoken finds them.
 
@@ -210,10 +233,19 @@ def _last_parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _concatenated(encoded: pa.ListArray, words_of: Sequence[np.ndarray]) -> pa.ListArray:
-    """Each document's ids, from the numbers of its words."""
-    in_order = encoded.take(np.concatenate(words_of))
-    return pa.ListArray.from_arrays(in_order.offsets.take(np.cumsum([0, *map(len, words_of)])), in_order.values)
+def _distinct_words(chunks: pa.Array, split: Callable[[str], list[str]]) -> tuple[list[bytes], pa.ListArray]:
+    """The distinct words of some chunks, and each chunk as places among them."""
+    numbers, places, ends = defaultdict(count().__next__), array("i"), array("i", [0])
+    for chunk in chunks.to_numpy(zero_copy_only=False):
+        places.extend(map(numbers.__getitem__, split(chunk.decode(errors="replace"))))
+        ends.append(len(places))
+    return [word.encode() for word in numbers], pa.ListArray.from_arrays(np.asarray(ends), np.asarray(places))
+
+
+def _concatenated(encoded: pa.ListArray, parts_of: pa.ListArray) -> pa.ListArray:
+    """The ids of each whole, from the places of its parts among the ``encoded`` ones."""
+    in_order, ends = encoded.take(parts_of.flatten()), parts_of.offsets.to_numpy()
+    return pa.ListArray.from_arrays(in_order.offsets.take(ends - ends[0]), in_order.values)
 
 
 def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
