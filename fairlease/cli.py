@@ -84,7 +84,7 @@ _OPTION_HELP = {
     "export_dir": "folder of the CSV exports",
     "model_dir": "folder of the saved model",
     "warehouse_dir": "folder of the warehouse tables",
-    "versions_dir": "folder of a warehouse, a saved model or a flat register",
+    "versions_dir": "folder of a warehouse, a saved model, a flat register, analyses or a dashboard",
     "table_dir": "folder of the listing table",
     "work_dir": "folder for the outputs of all stages",
     "source_dir": "folder of the files to read",

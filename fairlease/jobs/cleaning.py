@@ -10,14 +10,21 @@ from fairlease.operators.cleaning import DEFAULT_RULES, CleaningRules
 from fairlease.operators.joins import lookup
 from fairlease.operators.localities import PROFILES, build_localities, profile_localities
 from fairlease.operators.proximity import with_metro_km
-from fairlease.schemas import CLEAN_LISTINGS, CLEANING_LOG, LOCALITIES
+from fairlease.schemas import CLEAN_LISTINGS, CLEANING_LOG, LOCALITIES, TEXT, record
 from fairlease.session import side_by_side
 from fairlease.sources import files
 from fairlease.sources.scratch import scratch_scope
 from fairlease.sources.table_sets import TableSet
-from fairlease.sources.tables import read_checked, read_checked_inputs, read_table, replace_partitions, replace_table
-
-_CLEANING, _REFRESH = TableSet("clean"), TableSet("refresh-metro")
+from fairlease.sources.tables import (
+    read_checked,
+    read_checked_inputs,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    replace_table,
+)
+
+_CLEANING, _BY_CITY, _REFRESH = TableSet("clean"), TableSet("clean-by-city"), TableSet("refresh-metro")
 # The note in a clean folder that says how far the last refresh of metro distances got.
 _REFRESH_STEP = "_metro_refresh_step"
 
@@ -122,11 +129,21 @@ def clean_by_city(
     """Clean and tier every city as its own market, or replace the outputs of just one city."""
     raw, stations = read_city_inputs(spark, input_dir, city)
     cleaned = cleaning.clean_listings(raw, stations, "city", rules)
-    listings = replace_partitions(cleaned, f"{output_dir}/listings", "city", city)
-    localities = replace_partitions(build_localities(listings, ["city"]), f"{output_dir}/localities", "city", city)
+    with _BY_CITY.rewriting(spark, output_dir, city):
+        listings = replace_partitions(cleaned, f"{output_dir}/listings", "city", city)
+        localities = replace_partitions(build_localities(listings, ["city"]), f"{output_dir}/localities", "city", city)
     return CityTables(listings, localities)
 
 
+def read_city_tables(spark: SparkSession, clean_dir: str, city: str | None = None) -> CityTables:
+    """The stored outputs of ``clean_by_city`` for one city or all. A city that a stopped job left mixed is an error."""
+    _BY_CITY.require_finished(spark, clean_dir, city)
+    return CityTables(
+        read_partitions(spark, f"{clean_dir}/listings", CLEAN_LISTINGS, "city", city),
+        read_partitions(spark, f"{clean_dir}/localities", record(record(city=TEXT), LOCALITIES), "city", city),
+    )
+
+
 def read_city_inputs(spark: SparkSession, input_dir: str, city: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The raw listings of one city or all, and the stations with the ``city`` that their slug stands for."""
     raw, stations, cities = read_checked_inputs(spark, input_dir, "raw_listings", "metro_stations", "cities")

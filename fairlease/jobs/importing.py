@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlease.operators.ordering import with_row_number
 from fairlease.schemas import INPUT_TABLES
 from fairlease.sources import csv_files, map_files, page_files, splits
-from fairlease.sources.tables import InputError, input_path, replace_table
+from fairlease.sources.table_sets import TableSet
+from fairlease.sources.tables import InputError, input_path, replace_table, require_path
 
 log = logging.getLogger(__name__)
 
+_EXTRACT = TableSet("import-map-extract")
+
 
 class MapExtract(NamedTuple):
     """The stored elements of the sound responses, and the ``file_name`` and ``reason`` of the others."""
@@ -46,9 +49,20 @@ def import_map_extract(spark: SparkSession, source_dir: str, output_dir: str) ->
     numbered = elements.selectExpr("file_name", "place + 1 as element_no", "type", "lat", "lon", "tags", "members")
     bad = files.where("reason is not null").select("file_name", "reason")
     empty = splits.empty_files(spark, source_dir).selectExpr("file_name", "'empty' as reason")
-    return MapExtract(
-        replace_table(numbered, f"{output_dir}/elements"), replace_table(bad.union(empty), f"{output_dir}/bad_files")
-    )
+    with _EXTRACT.rewriting(spark, output_dir):
+        return MapExtract(
+            replace_table(numbered, f"{output_dir}/elements"),
+            replace_table(bad.union(empty), f"{output_dir}/bad_files"),
+        )
+
+
+def read_map_extract(spark: SparkSession, extract_dir: str) -> MapExtract:
+    """The stored outputs of ``import_map_extract``. New elements beside an old list of bad files are an error."""
+    _EXTRACT.require_finished(spark, extract_dir)
+    paths = [f"{extract_dir}/{name}" for name in MapExtract._fields]
+    for path in paths:
+        require_path(spark, path)
+    return MapExtract(*map(spark.read.parquet, paths))
 
 
 def _stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,10 +46,7 @@ def build_flat_register(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 def read_flat_register(spark: SparkSession, register_dir: str, version: str | None = None) -> FlatRegister:
     """The current outputs of ``build_flat_register``, or those of the ``version`` with that number."""
-    store = VersionedTables(spark, register_dir)
-    chosen = store.find(*filter(None, [version]))
-    schemas = {name: store.schema(chosen, name) for name in FlatRegister._fields}
-    return FlatRegister(*store.read_together(chosen, **schemas))
+    return FlatRegister(*VersionedTables(spark, register_dir).read_as_stored(FlatRegister._fields, version))
 
 
 def assign_zones(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ from fairlease.operators import decisions, market, validation
 from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy
 from fairlease.schemas import DECISIONS, KPIS, LOCALITY_RANKING, PRICE_DRIVERS
 from fairlease.session import side_by_side
+from fairlease.sources import catalog
 from fairlease.sources.csv_files import read_csv, write_csv
-from fairlease.sources.scratch import materialize
+from fairlease.sources.scratch import materialize, scratch_scope
 from fairlease.sources.table_sets import TableSet
-from fairlease.sources.tables import replace_table
+from fairlease.sources.versions import VersionedTables
 
 EXPORTS = {
     "decisions": DECISIONS,
@@ -25,10 +26,11 @@ EXPORTS = {
 }
 
 _DECIDED = TableSet("decide")
+_POINTER = "dashboard_version"
 
 
 class Dashboard(NamedTuple):
-    """The tables behind the dashboard, stored in subfolders of these names."""
+    """The tables behind the dashboard."""
 
     all_listings: DataFrame
     predicted_vs_actual: DataFrame
@@ -72,20 +74,30 @@ def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     return read_csv(spark, f"{export_dir}/{name}", EXPORTS[name])
 
 
-def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str) -> Dashboard:
-    """Turn the exports into the dashboard's tiles, rankings, trust chart and drill-down table."""
-    verdicts, ranking, drivers, kpis = (read_export(spark, export_dir, name) for name in EXPORTS)
+def build_dashboard(spark: SparkSession, export_dir: str, output_dir: str, database: str | None = None) -> Dashboard:
+    """Turn the exports into the dashboard's tiles, rankings, trust chart and drill-down table.
 
-    def store_listing_tables() -> tuple[DataFrame, DataFrame]:
-        listings = replace_table(verdicts, f"{output_dir}/all_listings")
-        chart = decisions.predicted_against_actual(listings)
-        return listings, replace_table(chart, f"{output_dir}/predicted_vs_actual")
-
-    listing_tables, *summaries = side_by_side(
-        spark,
-        store_listing_tables,
-        lambda: replace_table(decisions.dashboard_tiles(kpis), f"{output_dir}/tiles"),
-        lambda: replace_table(market.dearest_localities(ranking), f"{output_dir}/top_localities"),
-        lambda: replace_table(decisions.strongest_drivers(drivers), f"{output_dir}/top_price_drivers"),
-    )
-    return Dashboard(*listing_tables, *summaries)
+    The five tables are published as one version, so the tiles never describe other listings than the chart shows.
+    With a database, they also get SQL names there, which one change to the catalog switches together.
+    """
+    verdicts, ranking, drivers, kpis = (read_export(spark, export_dir, name) for name in EXPORTS)
+    store = VersionedTables(spark, output_dir)
+    with scratch_scope(spark):
+        listings = materialize(verdicts, "verdicts")
+        tables = Dashboard(
+            all_listings=listings,
+            predicted_vs_actual=decisions.predicted_against_actual(listings),
+            tiles=decisions.dashboard_tiles(kpis),
+            top_localities=market.dearest_localities(ranking),
+            top_price_drivers=decisions.strongest_drivers(drivers),
+        )
+        version = store.publish(store.stage(tables._asdict()))
+    stored = {name: store.read(version, name, table.schema) for name, table in tables._asdict().items()}
+    if database:
+        catalog.switch_to(store, version, {name: table.schema for name, table in stored.items()}, _POINTER, database)
+    return Dashboard(**stored)
+
+
+def read_dashboard(spark: SparkSession, dashboard_dir: str, version: str | None = None) -> Dashboard:
+    """The current outputs of ``build_dashboard``, or those of the ``version`` with that number."""
+    return Dashboard(*VersionedTables(spark, dashboard_dir).read_as_stored(Dashboard._fields, version))

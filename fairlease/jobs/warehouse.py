@@ -13,7 +13,7 @@ from fairlease.sources import catalog
 from fairlease.sources.csv_files import read_csv, write_csv
 from fairlease.sources.scratch import materialize, scratch_scope
 from fairlease.sources.table_sets import TableSet
-from fairlease.sources.tables import InputError, replace_table
+from fairlease.sources.tables import InputError
 from fairlease.sources.versions import Version, VersionedTables
 
 WAREHOUSE_LISTINGS = record(record(id=LONG), CLEAN_LISTINGS)
@@ -32,7 +32,7 @@ class Warehouse(NamedTuple):
 
 
 class Analyses(NamedTuple):
-    """The answers to the three standing market questions, stored in subfolders of these names."""
+    """The answers to the three standing market questions."""
 
     rent_by_tier_bhk: DataFrame
     locality_rank_gap: DataFrame
@@ -97,17 +97,16 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 
 def analyze(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Analyses:
-    """Write rent by tier and bedrooms, the locality ranking with gaps, and the metro premium."""
+    """Publish rent by tier and bedrooms, the locality ranking with gaps, and the metro premium, as one version."""
     listings, localities, _ = read_warehouse(spark, warehouse_dir)
     by_tier = market.rent_by_tier_and_bedrooms(listings, localities)
-    return Analyses(
-        *side_by_side(
-            spark,
-            lambda: replace_table(by_tier, f"{output_dir}/rent_by_tier_bhk"),
-            lambda: replace_table(market.rank_and_gap(localities), f"{output_dir}/locality_rank_gap"),
-            lambda: replace_table(market.metro_premium(localities), f"{output_dir}/metro_premium"),
-        )
-    )
+    answers = Analyses(by_tier, market.rank_and_gap(localities), market.metro_premium(localities))
+    return Analyses(**VersionedTables(spark, output_dir).replace(answers._asdict()))
+
+
+def read_analyses(spark: SparkSession, analyses_dir: str, version: str | None = None) -> Analyses:
+    """The current outputs of ``analyze``, or those of the ``version`` with that number."""
+    return Analyses(*VersionedTables(spark, analyses_dir).read_as_stored(Analyses._fields, version))
 
 
 def _require_sound(listings: DataFrame, localities: DataFrame) -> None:

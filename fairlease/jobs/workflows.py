@@ -65,12 +65,12 @@ def published_outputs(spark: SparkSession, work_dir: str) -> DataFrame:
         "build_localities": stored("clean/localities"),
         "cleaning_audit": stored("clean/log"),
         "load_warehouse": warehouse.read_warehouse(spark, f"{work_dir}/warehouse").listings,
-        **{name: stored(f"analyses/{name}") for name in warehouse.Analyses._fields},
+        **warehouse.read_analyses(spark, f"{work_dir}/analyses")._asdict(),
         "train_rent_model": model.load_model(spark, f"{work_dir}/model").terms,
         "pricing_decisions": exported("decisions"),
         "price_drivers": exported("price_drivers"),
         "kpi_table": exported("kpis"),
-        "build_dashboard_tables": stored("dashboard/predicted_vs_actual"),
+        "build_dashboard_tables": reporting.read_dashboard(spark, f"{work_dir}/dashboard").predicted_vs_actual,
     }
     return profiling.table_counts(outputs, "output_name")
 

@@ -4,16 +4,20 @@ A job that stops between two of its writes leaves a new table beside an old one,
 next job would publish that mixture as a whole version. So a note beside the tables is blanked before the first write
 and filled in after the last, and readers refuse the tables in between. Unlike ``versions``, this keeps no second
 copy, which suits large working tables that nobody queries while they are rewritten.
+
+A run that replaces only one part, such as a city, keeps a note of its own. Finishing one part therefore never
+vouches for another, and runs for different parts write to different notes.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from fairlease.sources import files
-from fairlease.sources.tables import InputError
+from fairlease.sources.tables import InputError, partition_path
 
 _FINISHED = "finished"
 
@@ -24,20 +28,40 @@ class TableSet(NamedTuple):
     job: str
 
     @contextmanager
-    def rewriting(self, spark: SparkSession, folder: str) -> Iterator[None]:
-        """Keep the set unfinished until the block has ended without an error."""
-        files.write_note(spark, self._note(folder))
+    def rewriting(self, spark: SparkSession, folder: str, part: str | None = None) -> Iterator[None]:
+        """Keep the set, or one ``part`` of it, unfinished until the block has ended without an error."""
+        files.write_note(spark, self._note(folder, part))
         yield
-        files.write_note(spark, self._note(folder), _FINISHED)
+        for note in self._part_notes(spark, folder, part):
+            files.write_note(spark, note, _FINISHED)
+        if part is None:
+            files.write_note(spark, self._note(folder), _FINISHED)
 
-    def require_finished(self, spark: SparkSession, folder: str) -> None:
-        """Fail if the last run has not ended. Tables without a note, such as those of other tools, pass."""
-        if files.read_note(spark, self._note(folder)) not in (None, _FINISHED):
+    def require_finished(self, spark: SparkSession, folder: str, part: str | None = None) -> None:
+        """Fail if a run over the set, or over that ``part``, has not ended. Tables without a note pass."""
+        if _is_open(spark, self._note(folder)):
             raise self.unfinished(folder)
+        for note in self._part_notes(spark, folder, part):
+            if _is_open(spark, note):
+                raise self.unfinished(f"{unquote(note.rpartition('=')[2])!r} in {folder}")
 
     def unfinished(self, folder: str) -> InputError:
         """The error that tells how to mend the set."""
         return InputError(f"The job {self.job!r} has not finished writing {folder}. If it stopped, run it again.")
 
-    def _note(self, folder: str) -> str:
-        return f"{folder}/_{self.job}_state"
+    def _note(self, folder: str, part: str | None = None) -> str:
+        return f"{folder}/_{self.job}_state" if part is None else partition_path(self._parts(folder), "part", part)
+
+    def _parts(self, folder: str) -> str:
+        return f"{folder}/_{self.job}_parts"
+
+    def _part_notes(self, spark: SparkSession, folder: str, part: str | None) -> list[str]:
+        """The note of one part, or those of all parts that were ever written alone."""
+        if part is not None:
+            return [self._note(folder, part)]
+        names = files.names_in(spark, self._parts(folder))
+        return [f"{self._parts(folder)}/{name}" for name in sorted(names) if name.startswith("part=")]
+
+
+def _is_open(spark: SparkSession, note: str) -> bool:
+    return files.read_note(spark, note) not in (None, _FINISHED)

@@ -116,8 +116,16 @@ def replace_partitions(rows: DataFrame, path: str, column: str, only: str | None
     With ``only``, which all rows must have as their value, the other partitions stay as they are.
     """
     partition_writer(rows, path, [column], only).format("parquet").save()
+    return read_partitions(rows.sparkSession, path, rows.schema, column, only)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, only: str | None = None
+) -> DataFrame:
+    """A table that ``replace_partitions`` stored, or ``only`` its rows with that value."""
+    require_path(spark, path)
     # Folder names cannot tell empty text from null.
-    stored = read_table(rows.sparkSession, path, rows.schema).fillna("", column).select(rows.columns)
+    stored = read_table(spark, path, schema).fillna("", column).select(schema.names)
     return stored if only is None else stored.where(F.col(column) == only)
 
 

@@ -8,6 +8,7 @@ with, and every earlier version can be read or made current again.
 
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -100,12 +101,17 @@ class VersionedTables:
             raise InputError(f"Version {version.number} in {self.folder} holds files of another version.")
         return [table.drop(STAMP) for table in tables]
 
+    def read_as_stored(self, tables: Iterable[str], wanted: str | None = None) -> list[DataFrame]:
+        """``read_together`` of the current or the ``wanted`` version, with the columns that it was stored with."""
+        version = self.find(*filter(None, [wanted]))
+        return self.read_together(version, **{name: self.schema(version, name) for name in tables})
+
     @staticmethod
     def _mark_name(version: Version) -> str:
         return f"{version.number:06d}.{version.label}.{version.name}"
 
 
 def list_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
-    """List the published versions of a warehouse, model or flat register, the current one first."""
+    """List the published versions in a folder, such as a warehouse or a model, the current one first."""
     history = VersionedTables(spark, versions_dir).history()
     return small_table(spark, reversed(history), record(number=LONG, label=TEXT, name=TEXT))

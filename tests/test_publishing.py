@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from fairlease.jobs import cleaning, model, register, reporting, retraining, warehouse
+from fairlease.jobs import cleaning, importing, model, register, reporting, retraining, warehouse
 from fairlease.operators import scoring
 from fairlease.plans.model import training_set
 from fairlease.sources import files
@@ -100,10 +100,10 @@ def stop_before(monkeypatch, module, writer: str, table: str, job) -> None:
     """Run a job whose other writes succeed, but which dies instead of writing one table."""
     write = getattr(module, writer)
 
-    def mortal(rows, path):
+    def mortal(rows, path, *partition):
         if path.endswith(f"/{table}"):
             raise InterruptedError
-        return write(rows, path)
+        return write(rows, path, *partition)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(module, writer, mortal)
@@ -154,6 +154,81 @@ def test_exports_of_a_stopped_run_are_not_published(
     assert reader(spark, folder, f"{tmp_path}/out")[0].count() == 3
 
 
+def test_a_stopped_dashboard_keeps_its_tiles_and_chart_in_step(spark, exports, database, tmp_path, monkeypatch):
+    folder, decided = f"{tmp_path}/dashboard", [f"{tmp_path}/old", f"{tmp_path}/new"]
+    for market_dir, export_dir in zip(exports, decided):
+        reporting.export_decisions(spark, f"{market_dir}/clean", export_dir)
+
+    def assert_shown(expected: reporting.Dashboard) -> None:
+        for (name, table), stored in zip(expected._asdict().items(), reporting.read_dashboard(spark, folder)):
+            assert_same_rows(stored, table)
+            assert_same_rows(spark.table(f"{database}.{name}"), table)
+
+    def build(export_dir: str) -> reporting.Dashboard:
+        return reporting.build_dashboard(spark, export_dir, folder, database)
+
+    old = build(decided[0])
+    # Between two of the five tables, and between the last of them and the mark.
+    for step in (2, 5):
+        assert stops_at(monkeypatch, step, folder, lambda: build(decided[1]))
+        assert_shown(old)
+    new = build(decided[1])
+    assert_shown(new)
+    assert (old.predicted_vs_actual.count(), new.predicted_vs_actual.count()) == (2, 3)
+    assert_same_rows(reporting.read_dashboard(spark, folder, "1").tiles, old.tiles)
+
+
+def test_stopped_analyses_all_describe_the_earlier_load(spark, exports, database, tmp_path, monkeypatch):
+    store, folder = f"{tmp_path}/store", f"{tmp_path}/analyses"
+    warehouse.load(spark, exports[0], store, database)
+    old = warehouse.analyze(spark, store, folder)
+    warehouse.load(spark, exports[1], store, database)
+    assert stops_at(monkeypatch, 2, folder, lambda: warehouse.analyze(spark, store, folder))
+    for table, earlier in zip(warehouse.read_analyses(spark, folder), old):
+        assert_same_rows(table, earlier)
+    warehouse.analyze(spark, store, folder)
+    current = warehouse.read_analyses(spark, folder)
+    assert [answers.rent_by_tier_bhk.first().n for answers in (old, current)] == [2, 3]
+
+
+def test_finishing_one_city_does_not_vouch_for_another(spark, tmp_path, monkeypatch):
+    folder, stopped = f"{tmp_path}/out", "Birch/é=50%"
+    inputs = write_tables(tmp_path / "in", raw_listings=[listing(1, city="Alder"), listing(2, city=stopped)])
+
+    def clean(city: str | None = None):
+        return cleaning.clean_by_city(spark, inputs, folder, city)
+
+    stop_before(monkeypatch, cleaning, "replace_partitions", "localities", lambda: clean(stopped))
+    clean("Alder")
+    assert [table.count() for table in cleaning.read_city_tables(spark, folder, "Alder")] == [1, 1]
+    for city in (stopped, None):
+        with pytest.raises(InputError, match=f"has not finished writing '{stopped}'"):
+            cleaning.read_city_tables(spark, folder, city)
+
+    stop_before(monkeypatch, cleaning, "replace_partitions", "localities", clean)
+    clean("Alder")
+    with pytest.raises(InputError, match="'clean-by-city' has not finished"):
+        cleaning.read_city_tables(spark, folder)
+    for written, stored in zip(clean(), cleaning.read_city_tables(spark, folder)):
+        assert_same_rows(stored, written)
+
+
+def test_new_elements_are_not_read_beside_an_old_list_of_bad_files(spark, tmp_path, monkeypatch):
+    source, folder = tmp_path / "alder.json", f"{tmp_path}/out"
+    source.write_text('{"elements": [{"type": "node"}]}')
+
+    def load():
+        importing.import_map_extract(spark, str(source), folder)
+
+    with pytest.raises(InputError, match="is missing"):
+        importing.read_map_extract(spark, folder)
+    stop_before(monkeypatch, importing, "replace_table", "bad_files", load)
+    with pytest.raises(InputError, match="'import-map-extract' has not finished"):
+        importing.read_map_extract(spark, folder)
+    load()
+    assert [table.count() for table in importing.read_map_extract(spark, folder)] == [1, 0]
+
+
 def test_a_stopped_rerun_leaves_the_earlier_flat_register_whole(spark, exports, tmp_path, monkeypatch):
     folder = f"{tmp_path}/register"
     running = register.build_flat_register(spark, exports[0], folder)
