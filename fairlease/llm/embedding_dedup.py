@@ -6,7 +6,8 @@ representative per vector instead of pairs, so a large family of near copies giv
 data. The blocks take turns in passes, each of which shuffles a bounded number of copies of the table.
 
 Nothing is missed, so the arithmetic grows with the square of a label's distinct vectors. On a large table, use
-labels that grow in number with it, such as the cells of a coarse clustering.
+labels that grow in number with it, such as the cells of a coarse clustering. To add a delivery to a stored table,
+``drop_known`` compares only the new vectors with the stored ones, so no stored pair is computed again.
 
 The input is any DataFrame with a whole-number ``vec_id`` and a numeric array ``embedding``; further columns may have
 any name. A row links with nothing if its id or label is null, or if its vector is null, empty, zero or holds a null
@@ -16,7 +17,9 @@ an empty table gives an empty result.
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,16 @@ BLOCK_NUMBERS = 2**21
 
 _FEWEST_BLOCK_ROWS = 128
 _TURNS_PER_PASS = 8
+# Rounding never takes the cosine of two equal vectors below this.
+_EQUAL = 1 - 2**-50
+
+
+class _Keys(NamedTuple):
+    """Whether a row can link at all, the ``scope`` in which it does, and 128 bits that stand for scope and vector."""
+
+    usable: Column
+    scope: Column
+    content: Column
 
 
 def near_duplicate_classes(
@@ -61,27 +74,40 @@ def drop_near_duplicates(
     return _classified(embeddings, F.struct("*"), threshold, within, block_numbers).where("kept").select("row.*")
 
 
+def links_to_stored(
+    new: DataFrame,
+    stored: DataFrame,
+    threshold: float = THRESHOLD,
+    within: str | None = "label",
+    block_numbers: int = BLOCK_NUMBERS,
+) -> DataFrame:
+    """Per ``new`` row: ``vec_id`` and its ``n_links`` to ``stored`` rows, whatever their ids.
+
+    Rows of the same table are not compared with one another.
+    """
+    return _matched(new, F.struct("vec_id"), stored, threshold, within, block_numbers).select("row.vec_id", "n_links")
+
+
+def drop_known(
+    new: DataFrame,
+    stored: DataFrame,
+    threshold: float = THRESHOLD,
+    within: str | None = "label",
+    block_numbers: int = BLOCK_NUMBERS,
+) -> DataFrame:
+    """The ``new`` rows without ``links_to_stored``, with all their columns. They may still resemble one another."""
+    return _matched(new, F.struct("*"), stored, threshold, within, block_numbers).where("n_links = 0").select("row.*")
+
+
 def _classified(rows: DataFrame, row: Column, threshold: float, within: str | None, block_numbers: int) -> DataFrame:
-    if not -1 <= threshold <= 1:
-        raise ValueError("A cosine threshold lies between -1 and 1.")
-    label, vec_id = F.col(within) if within else F.lit(0), F.col("vec_id").cast("long")
-    sound = F.expr("forall(embedding, x -> abs(double(x)) < double('inf')) and exists(embedding, x -> x != 0)")
-    usable = vec_id.isNotNull() & label.isNotNull() & sound
-    scope = F.struct(label.alias("label"), F.size("embedding").alias("width"))
-    # 128 bits that stand for the label and the vector.
-    content = F.struct(*[F.xxhash64(F.lit(seed), scope, "embedding").alias(f"half_{seed}") for seed in (1, 2)])
+    _require_cosine(threshold)
+    keys = _keys(within)
 
     def classes() -> DataFrame:
-        distinct = (
-            rows.where(usable)
-            .groupBy(content.alias("content"), scope.alias("scope"), "embedding")
-            .agg(F.min(vec_id).alias("first_id"), F.count("*").alias("copies"))
-        )
-        distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+        distinct = _distinct(rows, keys)
         return _classes(distinct, _links(distinct, threshold, block_numbers))
 
-    keyed = rows.select(F.when(usable, content).alias("content"), row.alias("row"))
-    return lookup(keyed, materialize_steps(rows.sparkSession, "classes", classes), ["content"]).selectExpr(
+    return _with_figures(rows, row, keys, materialize_steps(rows.sparkSession, "classes", classes)).selectExpr(
         "row",
         "coalesce(n_links, 0) as n_links",
         "coalesce(least_id, row.vec_id) as component_id",
@@ -89,26 +115,98 @@ def _classified(rows: DataFrame, row: Column, threshold: float, within: str | No
     )
 
 
+def _matched(
+    new: DataFrame, row: Column, stored: DataFrame, threshold: float, within: str | None, block_numbers: int
+) -> DataFrame:
+    _require_cosine(threshold)
+    keys = _keys(within)
+
+    def counts() -> DataFrame:
+        guests = _distinct(new, keys)
+        links = _links_across(guests, _distinct(stored, keys), min(threshold, _EQUAL), block_numbers)
+        totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        return guests.join(totals, "node").select("content", "n_links")
+
+    counted = _with_figures(new, row, keys, materialize_steps(new.sparkSession, "known", counts))
+    return counted.selectExpr("row", "coalesce(n_links, 0) as n_links")
+
+
+def _require_cosine(threshold: float) -> None:
+    if not -1 <= threshold <= 1:
+        raise ValueError("A cosine threshold lies between -1 and 1.")
+
+
+def _keys(within: str | None) -> _Keys:
+    label = F.col(within) if within else F.lit(0)
+    sound = F.expr("forall(embedding, x -> abs(double(x)) < double('inf')) and exists(embedding, x -> x != 0)")
+    scope = F.struct(label.alias("label"), F.size("embedding").alias("width"))
+    content = F.struct(*[F.xxhash64(F.lit(seed), scope, "embedding").alias(f"half_{seed}") for seed in (1, 2)])
+    return _Keys(F.col("vec_id").isNotNull() & label.isNotNull() & sound, scope, content)
+
+
+def _distinct(rows: DataFrame, keys: _Keys) -> DataFrame:
+    """The stored distinct vectors, each with its ``first_id``, its ``copies`` and a ``node`` number from 0."""
+    distinct = (
+        rows.where(keys.usable)
+        .groupBy(keys.content.alias("content"), keys.scope.alias("scope"), "embedding")
+        .agg(F.min(F.col("vec_id").cast("long")).alias("first_id"), F.count("*").alias("copies"))
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+
+
+def _with_figures(rows: DataFrame, row: Column, keys: _Keys, figures: DataFrame) -> DataFrame:
+    keyed = rows.select(F.when(keys.usable, keys.content).alias("content"), row.alias("row"))
+    return lookup(keyed, figures, ["content"])
+
+
 def _links(distinct: DataFrame, threshold: float, block_numbers: int) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it is connected to, and a share of its ``n_links``."""
     sizes = materialize(distinct.groupBy("scope").count(), "sizes")
-    n_pairs = sizes.agg(F.sum(F.pow("count", 2))).first()[0] or 0
-    # Larger blocks mean fewer copies, so they are only as small as it takes to give every task a pair of them.
-    even_rows = max(math.ceil(math.sqrt(n_pairs / shuffle_partitions(distinct))), _FEWEST_BLOCK_ROWS)
-    block_rows = f"greatest(least({even_rows}, {block_numbers} div scope.width), 1)"
+    block_rows = _block_rows(sizes, F.pow("count", 2), block_numbers)
     layout = sizes.selectExpr("scope", f"ceil(count / {block_rows}) as n_blocks")
     blocks = lookup(distinct, layout, ["scope"], "inner").withColumn("block", F.expr("pmod(content.half_1, n_blocks)"))
+    firsts = range(0, (layout.agg(F.max("n_blocks")).first()[0] or 0) // 2 + 1, _TURNS_PER_PASS)
+    return _compare_in_passes((_meetings(blocks, first, first + _TURNS_PER_PASS - 1) for first in firsts), threshold)
+
+
+def _links_across(guests: DataFrame, hosts: DataFrame, threshold: float, block_numbers: int) -> DataFrame:
+    """Rows of a guest's ``node`` and a share of its ``n_links``. In turn ``t``, guest block ``t`` visits all hosts."""
+    hosts = hosts.withColumns({"node": F.lit(-1), "is_guest": F.lit(False)})
+    both = guests.withColumn("is_guest", F.lit(True)).unionByName(hosts)
+    sizes = both.groupBy("scope").agg(F.expr("count_if(is_guest) as guests"), F.expr("count_if(not is_guest) as hosts"))
+    sizes = materialize(sizes.where("guests > 0 and hosts > 0"), "sizes")
+    rows = _block_rows(sizes, F.expr("double(guests) * hosts"), block_numbers)
+    layout = sizes.selectExpr("scope", f"ceil(guests / {rows}) as n_turns", f"ceil(hosts / {rows}) as n_blocks")
+    blocks = lookup(both, layout, ["scope"], "inner")
+
+    def meetings(first: int) -> DataFrame:
+        seats = blocks.selectExpr("*", f"explode(sequence({first}, {first + _TURNS_PER_PASS - 1})) as turn")
+        seats = seats.where("if(is_guest, turn = pmod(content.half_1, n_turns) + 1, turn <= n_turns)")
+        visited = "explode(if(is_guest, sequence(0L, n_blocks - 1), array(pmod(content.half_1, n_blocks)))) as host"
+        return seats.selectExpr("scope", visited, "turn", "is_guest", "node", "copies", "embedding")
 
+    firsts = range(1, (layout.agg(F.max("n_turns")).first()[0] or 1) + 1, _TURNS_PER_PASS)
+    return _compare_in_passes(map(meetings, firsts), threshold).where("node >= 0")
+
+
+def _block_rows(sizes: DataFrame, n_pairs: Column, block_numbers: int) -> str:
+    """SQL for the vectors per block of a ``scope``, given the pairs that each row of ``sizes`` stands for."""
+    all_pairs = sizes.agg(F.sum(n_pairs)).first()[0] or 0
+    # Larger blocks mean fewer copies, so they are only as small as it takes to give every task a pair of them.
+    even_rows = max(math.ceil(math.sqrt(all_pairs / shuffle_partitions(sizes))), _FEWEST_BLOCK_ROWS)
+    return f"greatest(least({even_rows}, {block_numbers} div scope.width), 1)"
+
+
+def _compare_in_passes(passes: Iterable[DataFrame], threshold: float) -> DataFrame:
     def compare(meeting: pa.Table) -> pa.Table:
         return _compare(meeting, threshold)
 
-    passes = []
-    for first in range(0, (layout.agg(F.max("n_blocks")).first()[0] or 0) // 2 + 1, _TURNS_PER_PASS):
-        meetings = _meetings(blocks, first, first + _TURNS_PER_PASS - 1)
-        dealt = meetings.repartition(shuffle_partitions(distinct), "scope", "host", "turn")
+    def run(meetings: DataFrame) -> DataFrame:
+        dealt = meetings.repartition(shuffle_partitions(meetings), "scope", "host", "turn")
         found = dealt.groupBy("scope", "host", "turn").applyInArrow(compare, "node long, root long, n_links long")
-        passes.append(materialize(found, "links"))
-    return reduce(DataFrame.union, passes)
+        return materialize(found, "links")
+
+    return reduce(DataFrame.union, map(run, passes))
 
 
 def _meetings(blocks: DataFrame, first_turn: int, last_turn: int) -> DataFrame:

@@ -15,14 +15,14 @@ from tests.support import NOTHING_IS_SMALL, rows_shuffled_by
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.string()})
 
 
-def all_pairs(rows: list[tuple], threshold: float = 0.93) -> list[tuple]:
+def partners_of(rows: list[tuple], threshold: float) -> list[list[int]]:
     def direction(vec_id, vector, label) -> list[float] | None:
         if None in (vec_id, vector, label) or None in vector or not all(map(math.isfinite, vector)) or not any(vector):
             return None
         return [value / math.hypot(*vector) for value in vector]
 
     units = [direction(*row) for row in rows]
-    partners = [
+    return [
         [
             j
             for j, other in enumerate(units)
@@ -31,12 +31,19 @@ def all_pairs(rows: list[tuple], threshold: float = 0.93) -> list[tuple]:
         ]
         for i, one in enumerate(units)
     ]
-    least = [row[0] for row in rows]
+
+
+def all_pairs(rows: list[tuple], threshold: float = 0.93) -> list[tuple]:
+    partners, least = partners_of(rows, threshold), [row[0] for row in rows]
     while (lower := [min([least[i], *(least[j] for j in own)]) for i, own in enumerate(partners)]) != least:
         least = lower
     return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, partners, least)]
 
 
+def links_across(new: list[tuple], stored: list[tuple]) -> list[tuple]:
+    return [(row[0], sum(j >= len(new) for j in own)) for row, own in zip(new, partners_of(new + stored, 0.93))]
+
+
 def odd_vectors() -> list[tuple]:
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(5, 16))
@@ -75,6 +82,33 @@ def test_an_empty_table_has_no_classes(spark):
     assert embedding_dedup.near_duplicate_classes(table(spark, EMBEDDINGS, [])).collect() == []
 
 
+@pytest.mark.parametrize("block_numbers", [embedding_dedup.BLOCK_NUMBERS, 16 * 7])
+def test_links_to_stored_rows_equal_those_of_all_pairs(spark, block_numbers):
+    rows = odd_vectors()
+    new, stored = rows[::3] + rows[-25:], rows[::2]
+    tables = (table(spark, EMBEDDINGS, side) for side in (new, stored))
+    assert_rows(embedding_dedup.links_to_stored(*tables, block_numbers=block_numbers), links_across(new, stored))
+
+
+def test_dropping_known_rows_keeps_all_columns_with_nothing_broadcast(spark, settings):
+    settings(NOTHING_IS_SMALL)
+    new, stored, clashing = odd_vectors()[3:], odd_vectors()[:3], ("content", "row", "n_links", "is_guest")
+    delivery = table(spark, EMBEDDINGS, new).selectExpr("*", *[f"'{name}' as {name}" for name in clashing])
+    unknown = embedding_dedup.drop_known(delivery, table(spark, EMBEDDINGS, stored))
+    assert unknown.columns == delivery.columns
+    expected = [(vec_id, *clashing) for vec_id, n_links in links_across(new, stored) if not n_links]
+    assert_rows(unknown.drop("embedding", "label"), expected)
+
+
+def test_a_delivery_is_all_new_to_an_empty_table_and_all_known_to_its_copy(spark):
+    vectors = np.random.default_rng(4).normal(size=(60, 9)).astype(np.float32).tolist()
+    rows, empty = table(spark, EMBEDDINGS, [(*row, "a") for row in enumerate(vectors)]), table(spark, EMBEDDINGS, [])
+    single_precision = rows.withColumn("embedding", rows.embedding.cast("array<float>"))
+    assert embedding_dedup.drop_known(rows, empty).count() == 60
+    assert embedding_dedup.drop_known(rows, single_precision, threshold=1).count() == 0
+    assert embedding_dedup.links_to_stored(empty, rows).collect() == []
+
+
 @pytest.mark.parametrize("width", [1, 3, 64, 1040, 1500])
 def test_the_true_cosine_lies_within_the_margin(width):
     chance = np.random.default_rng(width)
