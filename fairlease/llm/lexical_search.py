@@ -7,7 +7,7 @@ best documents per query.
 
 Queries are taken in blocks of bounded size. For several blocks, the texts are split into terms only once: they are
 indexed whole, and each block takes its lists from that index. ``build_index`` and ``search_index`` do the same for
-searches at different times.
+searches at different times, and ``without_documents`` takes documents out of such an index again.
 
 Terms are runs of ASCII letters, digits and characters beyond ASCII; only A to Z are lower-cased. A null or empty
 text has none: such a document is not counted and such a query finds nothing. Very long texts are taken whole.
@@ -134,6 +134,26 @@ def search_index(
     return _ranked(partial(_from_index, index), *_in_blocks(items, count, layout), count, scoring, layout)
 
 
+def without_documents(index: DataFrame, removed: DataFrame) -> DataFrame:
+    """A stored index as if no document with a ``doc_id`` of ``removed`` had ever been in it. Store it in a new place.
+
+    Their postings, their share of the statistics and the terms that only they had all go. No text is read, and only
+    the segments that hold such a document are unpacked. Null, repeated and unknown ids change nothing.
+    """
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pruned(segment) for batch in batches for segment in batch.to_struct_array())
+
+    ids = materialize(removed.select(F.col("doc_id").cast("long")).distinct(), "removed")
+    # Segments that share this hash merely learn of some ids that they do not hold.
+    keyed = index.select(*_INDEX.names, F.xxhash64("doc_ids").alias("segment"))
+    members = lookup(keyed.select("segment", F.explode("doc_ids").alias("doc_id")), ids, ["doc_id"], "left_semi")
+    gone = materialize(members.groupBy("segment").agg(F.collect_set("doc_id").alias("gone")), "gone")
+    touched = lookup(keyed, gone, ["segment"], "inner").mapInArrow(prune, from_arrow_schema(_INDEX))
+    untouched = lookup(keyed, gone.select("segment"), ["segment"], "left_anti").select(_INDEX.names)
+    return untouched.union(touched.where(F.size("doc_ids") > 0))
+
+
 def _in_blocks(items: DataFrame, count: int, layout: SearchLayout) -> tuple[DataFrame, list[int]]:
     """The distinct items with a number ``query`` and their ``block``, and the blocks, of which there is always one."""
     if count < 1:
@@ -222,6 +242,18 @@ def _segment(share: pa.RecordBatch, vocabulary: pa.Array | None) -> pa.RecordBat
     return pa.record_batch(columns, _INDEX if vocabulary is None else _SEGMENTS)
 
 
+def _pruned(segment: pa.StructScalar) -> pa.RecordBatch:
+    """A segment of the index without the documents that are ``gone``, and with the others numbered anew."""
+    doc_ids, lengths, terms, sizes = (segment[name].values for name in ("doc_ids", "lengths", "terms", "sizes"))
+    stays = ~pc.is_in(doc_ids, segment["gone"].values).to_numpy(zero_copy_only=False)
+    docs, occurrences = _unpacked(segment)
+    kept = stays[docs]
+    sizes = np.bincount(np.repeat(np.arange(len(terms)), sizes.to_numpy())[kept], minlength=len(terms))
+    lists = doc_ids.filter(stays), lengths.filter(stays), terms.filter(sizes > 0), pa.array(sizes[sizes > 0])
+    postings = _packed((np.cumsum(stays) - 1)[docs[kept]], occurrences[kept])
+    return pa.record_batch([*(pa.ListArray.from_arrays([0, len(own)], own) for own in lists), [postings]], _INDEX)
+
+
 def _numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Each term's place in the vocabulary, or -1."""
     return pc.index_in(terms.cast(vocabulary.type), vocabulary).fill_null(-1).to_numpy()

@@ -13,6 +13,7 @@ from fairlease.llm.lexical_search import SearchLayout
 from fairlease.llm.posting_lists import PostingList, best_documents
 from fairlease.llm.queries_sql import BEST_MATCHES_SQL
 from tests.llm.support import BENCHMARK, assert_rows, documents, odd_rows, prose, sql_rows, table
+from tests.support import NOTHING_IS_SMALL
 
 
 def score_everything(docs: list[tuple], items: list[tuple], count: int = 20) -> list[tuple]:
@@ -77,6 +78,31 @@ def test_an_index_that_was_appended_to_answers_for_all_its_documents(spark, tmp_
         assert_rows(found, score_everything(indexed, items, 7))
 
 
+@pytest.mark.parametrize("changes", [{}, NOTHING_IS_SMALL], ids=["broadcast", "shuffled"])
+def test_removed_documents_leave_no_trace_in_the_index(spark, tmp_path, settings, changes):
+    settings(changes)
+    docs, items = corpus_and_items()
+    removed = [doc for doc in docs if doc[0] is None or doc[0] % 3 == 0 or "x9" in (doc[1] or "")]
+    gone = {doc_id for doc_id, _ in removed} - {None}
+    lexical_search.build_index(documents(spark, docs), SearchLayout(segment_bytes=900)).write.parquet(f"{tmp_path}/all")
+    ids = documents(spark, [*removed, *removed, (123_456_789, "never indexed")])
+    lexical_search.without_documents(spark.read.parquet(f"{tmp_path}/all"), ids).write.parquet(f"{tmp_path}/rest")
+
+    index, rest = spark.read.parquet(f"{tmp_path}/rest"), [doc for doc in docs if doc[0] not in gone]
+    assert_rows(lexical_search.search_index(index, table(spark, BENCHMARK, items)), score_everything(rest, items))
+    segments = index.select("doc_ids", "terms").collect()
+    assert Counter(doc_id for segment in segments for doc_id in segment.doc_ids) == Counter(doc[0] for doc in rest)
+    assert not any(b"x9" in segment.terms for segment in segments)
+
+
+def test_removing_no_document_or_all_of_them(spark, tmp_path):
+    docs = documents(spark, [(1, "a b"), (2, None), (3, "")])
+    lexical_search.build_index(docs, SearchLayout(segment_bytes=1)).write.parquet(f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert sorted(lexical_search.without_documents(index, documents(spark, [])).collect()) == sorted(index.collect())
+    assert lexical_search.without_documents(index, docs).collect() == []
+
+
 def test_texts_are_read_once_however_many_blocks_of_queries_there_are(spark):
     docs, items = corpus_and_items()
     n_read, texts = spark.sparkContext.accumulator(0), documents(spark, docs).select("doc_id", "text")
