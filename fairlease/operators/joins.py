@@ -14,6 +14,7 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 2_000_000
 
 _TINY_BYTES = 1024 * 1024
+_GATHERED_BYTES = 4 * 1024 * 1024
 _KEY_BUCKETS = 65_536
 
 
@@ -53,6 +54,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which are read twice, to a table with few rows per key, dealing hot keys out over many tasks."""
+    dealt, copies, salted_keys = deal_out(rows, table, keys)
+    return dealt.join(copies, salted_keys, how).drop("_salt")
+
+
+def deal_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Divide the ``rows`` of each hot key into shares, and copy the table's rows of that key for every share.
+
+    Returns both sides and the keys by which they now meet.
+    """
     # Counting by a hash bucket of the key finds the hot keys without shuffling the keys themselves.
     same_types = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
     bucket = F.pmod(F.hash(*same_types), F.lit(_KEY_BUCKETS))
@@ -65,14 +75,20 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         .first()[0]
     )
     if not hot:
-        return rows.join(table, list(keys), how)
+        return rows, table, list(keys)
 
     salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
     # Content and partition stay the same when a task is retried, and the partition tells identical rows apart.
     content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return dealt, copies, [*keys, "_salt"]
+
+
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows of stored tables by ``keys``, into partitions small enough to be multiplied without spilling."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, stored_bytes(rows) // _GATHERED_BYTES), *keys)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

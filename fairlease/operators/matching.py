@@ -5,7 +5,6 @@ the links between those heads form the graph whose components are the flats.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,11 +15,11 @@ from fairlease.functions.geo import EARTH_RADIUS_KM
 from fairlease.functions.numbers import finite
 from fairlease.functions.text import label
 from fairlease.operators.components import connected_components
-from fairlease.operators.joins import lookup
+from fairlease.operators.joins import deal_out, gather, lookup
 from fairlease.operators.proximity import HAS_POSITION, IS_PINNED
 from fairlease.operators.spellings import plain_name
 from fairlease.session import side_by_side
-from fairlease.sources.scratch import materialize
+from fairlease.sources.scratch import materialize, materialize_steps
 
 _AXES = ("north", "east", "size", "rent")
 _GRID = tuple(f"cell_{axis}" for axis in _AXES)
@@ -30,6 +29,8 @@ _RANGES = tuple((end, axis) for axis in _AXES for end in ("min", "max"))
 _TRAITS = ("bhk", "floor", "total_floors", "furnishing")
 # Neighbouring cells meet in blocks of this many cells a side, along all axes but the rent.
 _BLOCK = 3
+# A cell is shuffled once for each region that it reaches. A region has this many blocks a side.
+_REGION = {"north": 4, "east": 4, "size": 1}
 # Without a pin, the best match must be this many times closer in area and rent than any other flat.
 _CLEAR_LEAD = 2
 # The search for it widens over these distances, in tolerances. The first ones only save comparisons in a crowd.
@@ -80,26 +81,43 @@ def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Dat
     Neighbouring cells are joined if the ranges of their members come within the tolerance. A crowded
     building thus costs one cell per kind of flat, not a pair per ad.
     """
+    spark = raw.sparkSession
+
+    def steps() -> DataFrame:
+        rows = materialize_steps(spark, "sightings", lambda: _grid_rows(_with_ad_head(raw), tolerance))
+        near = materialize_steps(spark, "near", lambda: connected_components(_cell_links(rows)))
+        pinless = materialize_steps(spark, "pinless", lambda: _pinless_links(_with_group(rows, near)))
+        groups = connected_components(near.toDF("a", "b").union(pinless))
+        flats = materialize_steps(spark, "ads", lambda: _without_drift(_with_group(rows, groups, "inner"), tolerance))
+        return _described(lookup(rows.select("listing_id", "source", "price", "ad_head", "ad"), flats, ["ad"]))
+
+    return materialize_steps(spark, "matched", steps)
+
+
+def _with_ad_head(raw: DataFrame) -> DataFrame:
     raw = raw.withColumn("url", F.expr("nullif(url, '')"))
-    rows = materialize(_grid_rows(lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"]), tolerance), "sightings")
-    rows = rows.selectExpr("*", *[f"coalesce(floor({axis}), 0) as cell_{axis}" for axis in _AXES])
-    ranges = [F.expr(f"{end}({axis}) as {end}_{axis}") for end, axis in _RANGES]
-    cells = rows.where("kind is not null").groupBy(*_CELL, "city", *_TRAITS)
-    cells = materialize(cells.agg(F.expr("min(listing_id) as head"), *ranges), "cells")
-    headed = lookup(rows, cells.selectExpr(*_CELL, "head as offer_head"), _CELL)
-    clustered = materialize(_with_cluster(headed.drop(*_CELL), _touching_cells(cells)), "clustered")
-    joined = connected_components(_pinless_links(clustered)).withColumnRenamed("node", "cluster_id")
-    merged = lookup(clustered, joined, ["cluster_id"]).withColumn("cluster_id", F.coalesce("component", "cluster_id"))
-    clustered = _without_drift(materialize(merged.drop("component"), "clustered"), tolerance)
-
-    flats = clustered.groupBy("cluster_id").agg(
+    return lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"])
+
+
+def _with_group(rows: DataFrame, components: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``cluster_id``, the component of a row's ad. An inner join leaves out the ads that match no other."""
+    grouped = lookup(rows, components.withColumnRenamed("node", "ad"), ["ad"], how)
+    return grouped.selectExpr(*rows.columns, "coalesce(component, ad) as cluster_id")
+
+
+def _described(matched: DataFrame) -> DataFrame:
+    """Each sighting with the figures of its flat. Those that are a flat by themselves need no shuffle for that."""
+    facts, is_alone = ("listing_id", "source", "price"), "cluster_id is null and ad_head is null as is_alone"
+    rows = materialize(matched.selectExpr(*facts, "coalesce(cluster_id, ad) as flat_id", is_alone), "clustered")
+    rent, together = "if(price > 0, price, null)", rows.where("not is_alone")
+    flats = together.groupBy("flat_id").agg(
         F.expr("count(*) as n_sightings"),
         F.expr("count(distinct source) as n_sources"),
-        F.expr("min(if(price > 0, price, null)) as lowest_price"),
-        F.expr("max(if(price > 0, price, null)) as highest_price"),
+        F.expr(f"min({rent}) as lowest_price"),
+        F.expr(f"max({rent}) as highest_price"),
     )
-    described = lookup(clustered, materialize(flats, "flats"), ["cluster_id"])
-    return described.selectExpr("listing_id", "source", "price", "cluster_id as flat_id", *flats.columns[1:])
+    alone = rows.where("is_alone").selectExpr(*facts, "flat_id", "1L", "bigint(source is not null)", rent, rent)
+    return lookup(together, materialize(flats, "flats"), ["flat_id"]).select(*facts, *flats.columns).union(alone)
 
 
 def _heads(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -154,22 +172,51 @@ def _gaps() -> str:
     return " + ".join(f"if({name} is null, {1 << bit}, 0)" for bit, name in enumerate(_TRAITS))
 
 
-def _meeting_points(rows: DataFrame, partners: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each row once for every set of missing traits among the partners in its block, with a hash of the rest.
+def _meeting_points(rows: DataFrame) -> DataFrame:
+    """Each row once for every set of missing traits ``present`` among its partners, with a hash of the rest.
 
     A row and a partner contradict each other in nothing exactly if they have the same ``stated`` hash when
-    each one's ``gaps`` are the other's ``partner_gaps``. That makes the comparison an equality join.
+    each one's ``gaps`` are the other's ``partner_gaps``. That makes the comparison a grouping.
     """
-    present = partners.groupBy(*block).agg(F.expr(f"collect_set({_gaps()}) as present"))
-    offered = lookup(rows, materialize(present, "gaps"), block, "inner")
     both_state = [f"if(getbit(gaps | partner_gaps, {bit}) = 0, {name}, null)" for bit, name in enumerate(_TRAITS)]
-    paired = offered.selectExpr(*rows.columns, f"{_gaps()} as gaps", "explode(present) as partner_gaps")
-    return paired.withColumn("stated", F.expr(f"xxhash64({', '.join(both_state)})"))
-
-
-def _meet(one: DataFrame, two: DataFrame, block: Sequence[str]) -> DataFrame:
-    together = one.alias("one").join(two.alias("two"), [*block, "stated"])
-    return together.where("one.gaps = two.partner_gaps and two.gaps = one.partner_gaps")
+    paired = rows.withColumn("partner_gaps", F.explode("present"))
+    return paired.withColumn("stated", F.expr(f"xxhash64({', '.join(both_state)})")).drop("present", *_TRAITS)
+
+
+def _cell_links(rows: DataFrame) -> DataFrame:
+    """Edges between the ads that share a cell or lie in touching ones."""
+    grid = [f"coalesce(floor({axis}), 0) as cell_{axis}" for axis in _AXES]
+    rows = rows.where("kind is not null").selectExpr("*", *grid)
+    cells = rows.groupBy(*_CELL, "city", *_TRAITS).agg(
+        F.expr("min(ad) as head"),
+        F.expr("min(ad) < max(ad) as is_shared"),
+        *[F.expr(f"min({axis}) as min_{axis}") for axis in _AXES],
+        # A range that is a single point is stored once.
+        *[F.expr(f"nullif(max({axis}), min({axis})) as max_{axis}") for axis in _AXES],
+    )
+    cells = materialize(cells, "cells")
+    shared = materialize(cells.where("is_shared").select(*_CELL, "head"), "shared")
+    within = lookup(rows.select(*_CELL, "ad"), shared, _CELL, "inner").selectExpr("ad as a", "head as b")
+    return within.union(_touching_cells(cells))
+
+
+def _in_blocks(cells: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each pinned cell in every block that it reaches, with a block's cells in one partition, and the block's keys."""
+    highs = {axis: f"coalesce(max_{axis}, min_{axis})" for axis in _AXES}
+    ends = {a: (f"floor((min_{a} - 0.5d) / {_BLOCK})", f"floor(({highs[a]} + 0.5d) / {_BLOCK})") for a in _REGION}
+    region = ["city", *[f"region_{axis}" for axis in _REGION]]
+    rows = cells.dropna(subset=["city", "min_north"])
+    for axis, width in _REGION.items():
+        first, last = (f"floor({end} / {width})" for end in ends[axis])
+        rows = rows.withColumn(f"region_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    rows = gather(rows.drop(*_CELL), region)
+    for axis, width in _REGION.items():
+        (first, last), start = ends[axis], f"region_{axis} * {width}"
+        reached = f"sequence(greatest({first}, {start}), least({last}, {start} + {width - 1}))"
+        rows = rows.withColumn(axis, F.explode(F.expr(reached)))
+    for axis in _AXES:
+        rows = rows.withColumns({f"cell_{axis}": F.floor(f"min_{axis}"), f"max_{axis}": F.expr(highs[axis])})
+    return rows, [*region, *_REGION]
 
 
 def _touching_cells(cells: DataFrame) -> DataFrame:
@@ -178,20 +225,26 @@ def _touching_cells(cells: DataFrame) -> DataFrame:
     Cells that a partner's missing traits make indistinguishable, such as the floors of a tower, are no
     match for it. So a block has room for a fixed number of cells, however many sightings they stand for.
     """
-    block, blocks = ["city", *_AXES[:-1]], cells.where("min_north is not null")
-    for axis in _AXES[:-1]:
-        reached = f"sequence(floor((min_{axis} - 0.5d) / {_BLOCK}), floor((max_{axis} + 0.5d) / {_BLOCK}))"
-        blocks = blocks.withColumn(axis, F.explode(F.expr(reached)))
-    ranges = [F.expr(f"min({end}_{axis}) as {end}_{axis}") for end, axis in _RANGES]
-    distinct = (
-        _meeting_points(blocks, blocks, block)
+    blocks, block = _in_blocks(cells)
+    in_block = f"over (partition by {', '.join(block)})"
+    blocks = blocks.withColumn("gaps", F.expr(_gaps())).selectExpr(
+        "*", f"collect_set(gaps) {in_block} as present", f"min(head) {in_block} < max(head) {in_block} as has_others"
+    )
+    ranges = [f"{end}_{axis}" for end, axis in _RANGES]
+    meetings = (
+        _meeting_points(blocks.where("has_others"))
         .groupBy(*block, "stated", "gaps", "partner_gaps", *_GRID)
-        .agg(F.expr("if(count(*) = 1, min(head), null) as head"), *ranges)
+        .agg(F.expr("count(*) as n_alike"), *[F.min(name).alias(name) for name in ("head", *ranges)])
+        .where("n_alike = 1")
+        .groupBy("stated", *block, F.least("gaps", "partner_gaps"), F.greatest("gaps", "partner_gaps"))
+        .agg(F.collect_list(F.struct("head", "gaps", "partner_gaps", *ranges)).alias("cells"))
+        .where("size(cells) > 1")
     )
     close = " and ".join(
         f"one.min_{axis} - two.max_{axis} <= 1 and two.min_{axis} - one.max_{axis} <= 1" for axis in _AXES
     )
-    touching = _meet(distinct, distinct, block).where(f"one.head < two.head and {close}")
+    pairs = meetings.selectExpr("cells", "explode(cells) as one").selectExpr("one", "explode(cells) as two")
+    touching = pairs.where(f"one.head < two.head and one.gaps = two.partner_gaps and {close}")
     return touching.selectExpr("one.head as a", "two.head as b")
 
 
@@ -201,9 +254,10 @@ def _pinless_links(clustered: DataFrame) -> DataFrame:
     A flat stops searching once it has seen two others, or one that no flat out of reach could rival. So the
     result is that of comparing it with all flats of its locality, though in a crowd it meets only the closest.
     """
-    located = clustered.where("quarter is not null").select("cluster_id", "quarter", *_TRAITS, "size", "rent")
-    located = materialize(located.distinct(), "located")
-    unpinned = clustered.groupBy("cluster_id").agg(F.expr("count(north) as n_pins")).where("n_pins = 0")
+    points = clustered.groupBy("cluster_id", "quarter", *_TRAITS, "size", "rent")
+    points = materialize(points.agg(F.expr("count(north) > 0 as has_pin")), "points")
+    located = points.where("quarter is not null").drop("has_pin")
+    unpinned = points.groupBy("cluster_id").agg(F.expr("any(has_pin) as has_pin")).where("not has_pin")
     seekers, found = lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi"), []
     for reach in _REACHES:
         seekers = materialize(seekers, "seekers")
@@ -222,12 +276,26 @@ def _closest_flats(seekers: DataFrame, targets: DataFrame, reach: float) -> Data
         own_block = F.floor(F.col(axis) / reach)
         seekers = seekers.withColumn(f"{axis}_block", F.explode(F.sequence(own_block - 1, own_block + 1)))
         targets = targets.withColumn(f"{axis}_block", own_block)
+    targets, seekers, block = deal_out(targets, seekers, block)
+    both = targets.withColumn("seeks", F.lit(False)).unionByName(seekers.withColumn("seeks", F.lit(True)))
+    of_seekers, of_targets = (
+        f"collect_set(if({side}, gaps, null)) over (partition by {', '.join(block)})" for side in ("seeks", "not seeks")
+    )
+    both = gather(both, block).withColumn("gaps", F.expr(_gaps()))
+    points = _meeting_points(both.withColumn("present", F.expr(f"if(seeks, {of_targets}, {of_seekers})")))
+    meeting = [*block, "stated", "if(seeks, gaps, partner_gaps)", "if(seeks, partner_gaps, gaps)"]
     # Flats of exactly the same area and rent are equally close. Of three, two remain even if one is the seeker.
-    same_point = f"over (partition by {', '.join(block)}, stated, gaps, partner_gaps, size, rent order by cluster_id)"
-    offered = _meeting_points(targets, seekers, block).selectExpr("*", f"dense_rank() {same_point} as tie")
-    offered = materialize(offered.where("tie <= 3"), "offered")
+    tie = f"dense_rank() over (partition by {', '.join(meeting)}, seeks, size, rent order by cluster_id)"
     rivals = (
-        _meet(_meeting_points(seekers, offered, block), offered, block)
+        points.withColumn("tie", F.expr(tie))
+        .where("seeks or tie <= 3")
+        .groupBy(*map(F.expr, meeting))
+        .agg(
+            F.expr("collect_list(if(seeks, struct(cluster_id, size, rent), null)) as seekers"),
+            F.expr("collect_list(if(seeks, null, struct(cluster_id, size, rent))) as targets"),
+        )
+        .selectExpr("targets", "explode(seekers) as one")
+        .selectExpr("one", "explode(targets) as two")
         .where("one.cluster_id != two.cluster_id")
         .withColumn("distance", F.expr("greatest(abs(one.size - two.size), abs(one.rent - two.rent))"))
         .where(F.col("distance") <= reach)
@@ -240,7 +308,7 @@ def _closest_flats(seekers: DataFrame, targets: DataFrame, reach: float) -> Data
 
 
 def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Cut each group along the axes on which it is too wide, and by the traits in which it disagrees.
+    """Each ``ad`` with its ``cluster_id``, once groups are cut where they are too wide or disagree in a trait.
 
     An ad stays whole, and goes where its first sighting with an area and a rent does.
     """
@@ -259,4 +327,4 @@ def _without_drift(clustered: DataFrame, tolerance: Tolerance) -> DataFrame:
     cut = lookup(ads, faulty, ["cluster_id"], "inner").selectExpr("ad", part)
     heads = materialize(cut.groupBy("part").agg(F.expr("min(ad) as head")), "parts")
     moved = materialize(lookup(cut, heads, ["part"]).drop("part"), "moved")
-    return lookup(clustered, moved, ["ad"]).withColumn("cluster_id", F.coalesce("head", "cluster_id"))
+    return lookup(ads, moved, ["ad"]).selectExpr("ad", "coalesce(head, cluster_id) as cluster_id")

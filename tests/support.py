@@ -66,6 +66,12 @@ def column(result: DataFrame, name: str, order: str = "listing_id") -> list:
 
 def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> int:
     """How many rows the tasks of an action write to shuffles, read from an event log kept in a new folder."""
+    tasks = task_metrics(spark, action, log_dir)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> list[dict]:
+    """The metrics of every task of an action, read from an event log kept in a new folder."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     log_dir.mkdir()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -82,8 +88,7 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir:
         context.removeSparkListener(logger)
         logger.stop()
     events = map(json.loads, (log_dir / "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
