@@ -3,6 +3,8 @@
 import random
 
 from fairlease.jobs.register import build_flat_register
+from fairlease.operators.matching import match_flats
+from fairlease.sources import files, scratch
 from tests.awkward import listing
 from tests.support import assert_same_rows, frame, rows_shuffled_by, write_tables
 
@@ -24,3 +26,11 @@ def town() -> list[dict]:
 def test_the_register_does_not_shuffle_a_flat_for_every_block_and_missing_trait(spark, tmp_path):
     data_dir, out = write_tables(tmp_path / "in", raw_listings=town()), f"{tmp_path}/out"
     assert rows_shuffled_by(spark, lambda: build_flat_register(spark, data_dir, out), tmp_path / "log") < 21 * COUNT
+
+
+def test_matching_keeps_only_its_result_on_disk(spark):
+    with scratch.scratch_scope(spark):
+        matched = match_flats(frame(spark, "raw_listings", town()[:100]))
+        folder = scratch.scratch_path(spark, "unused").rpartition("/")[0]
+        assert len(files.names_in(spark, folder)) == 1
+        assert matched.count() == 100
