@@ -11,7 +11,7 @@ from fairlease.operators.joins import attach, is_small, settle
 from fairlease.operators.localities import RATE, profile_localities, with_leave_one_out_rate, with_locality
 from fairlease.operators.market import UNKNOWN
 from fairlease.operators.proximity import with_metro_km
-from fairlease.operators.quantiles import medians
+from fairlease.operators.quantiles import medians, single_keys
 from fairlease.session import side_by_side
 from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import spread
@@ -84,8 +84,9 @@ def training_set(listings: DataFrame, profile: DataFrame, floors: DataFrame, by:
     """
     narrow = listings.select(*by, *_MODEL_COLUMNS, "metro_km")
     rated = with_leave_one_out_rate(narrow, profile, "tier", "median_rent", by=by)
-    if not is_small(profile):
+    if single_keys(listings, by) == list(by) and not is_small(profile):
         # The join then shuffles the listings, which is worth doing only once for all the passes that follow.
+        # With overlapping markets, joining twice costs less than storing a copy of the listings for each.
         rated = materialize(rated, "rated_listings")
     gaps = rated.selectExpr(*by, "metro_km as metro_km_fill", "median_rps_loo as median_rps_loo_fill")
     fills = medians(gaps, by, ["metro_km_fill", "median_rps_loo_fill"])

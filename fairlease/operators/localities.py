@@ -2,6 +2,9 @@
 
 ``by`` names columns, such as the city, whose values are separate markets. Localities grow in
 number with the data, so nothing here gathers them in one place.
+
+Where markets overlap, as training folds do, a listing's column holds the array of all its markets.
+The listing is then shuffled once, and repeated for each market afterwards.
 """
 
 from collections.abc import Sequence
@@ -10,8 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlease.functions.numbers import divide_half_even, round_half_even
-from fairlease.operators.joins import attach, lookup, settle
-from fairlease.operators.quantiles import count_of, median_of, value_at, value_counts, with_places
+from fairlease.operators.joins import attach, lookup, salted_join, settle
+from fairlease.operators.quantiles import (
+    count_of,
+    in_each_group,
+    median_of,
+    single_keys,
+    value_at,
+    value_counts,
+    with_places,
+)
 from fairlease.schemas import DOUBLE, LOCALITIES, record
 from fairlease.sources.scratch import materialize
 
@@ -119,9 +130,17 @@ def approximate_localities(listings: DataFrame) -> DataFrame:
 
 
 def with_locality(listings: DataFrame, localities: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the named figures of each listing's locality; null where it has none."""
+    """Add the named figures of each listing's locality, in a row for each of its markets; null where it has none."""
     keys = [*by, "locality"]
-    return lookup(listings, localities.select(*keys, *columns), keys)
+    single = single_keys(listings, keys)
+    if single == keys:
+        return lookup(listings, localities.select(*keys, *columns), keys)
+    (market,) = set(keys) - set(single)
+    figures = F.map_from_entries(F.collect_list(F.struct(market, F.struct(*columns))))
+    # These maps take many times their stored size in memory, so they are not broadcast.
+    packed = localities.groupBy(*single).agg(figures.alias("_figures")).hint("merge")
+    placed = in_each_group(salted_join(listings, packed, single), by)
+    return placed.select(*listings.columns, *[F.col("_figures")[F.col(market)][name].alias(name) for name in columns])
 
 
 def with_leave_one_out_rate(

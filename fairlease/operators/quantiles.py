@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from fairlease.operators.joins import attach, is_small, settle
+from fairlease.operators.joins import attach, gather, is_small, settle
 from fairlease.sources.scratch import materialize
 
 # The sketch that brackets a median misplaces it by at most one row in this many.
@@ -29,13 +30,29 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
 
 
+def single_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Those of the keys that name one group. Each of the others is an array of all the groups that a row is in."""
+    return [key for key in keys if not isinstance(rows.schema[key].dataType, ArrayType)]
+
+
+def in_each_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat the rows for every group that an array among their keys lists."""
+    for key in keys:
+        if not single_keys(rows, [key]):
+            rows = rows.withColumn(key, F.explode(key))
+    return rows
+
+
 def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``upto``, the sorted place of a value's last row, and ``total``, the rows of its group.
 
-    The result is partitioned by ``keys``, so aggregating by them needs no further shuffle.
+    The result is partitioned by ``keys``, so aggregating by them needs no further shuffle. Counts that
+    belong to several groups are repeated ``in_each_group`` only after the shuffle.
     """
     ordered = f"partition by {', '.join([*keys, 'measure'])} order by value rows between unbounded preceding"
-    return (counts.repartition(*keys) if keys else counts).selectExpr(
+    if single := single_keys(counts, keys):
+        counts = counts.repartition(*keys) if single == list(keys) else gather(counts, single)
+    return in_each_group(counts, keys).selectExpr(
         "*",
         f"sum(n) over ({ordered} and current row) as upto",
         f"sum(n) over ({ordered} and unbounded following) as total",

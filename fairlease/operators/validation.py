@@ -15,7 +15,7 @@ from fairlease.operators.cleaning import floor_fills
 from fairlease.operators.features import Market, new_flat_features, training_set
 from fairlease.operators.joins import attach, settle
 from fairlease.operators.localities import RATE, profile_localities
-from fairlease.operators.quantiles import medians
+from fairlease.operators.quantiles import in_each_group, medians
 from fairlease.operators.regression import NUMERIC, LevelSums, LinearModel, Models, with_score
 from fairlease.schemas import DOUBLE, INT, TEXT, record
 from fairlease.session import side_by_side
@@ -158,15 +158,19 @@ def learning_curve(
     Each figure is the mean over the folds, with the spread of the held-out R² and error beside it.
     """
     # Every share and held-out fold is a trial of its own.
-    shares = with_fold(listings, folds, seed).select("*", F.posexplode(F.lit(list(percents))).alias("step", "percent"))
-    drawn = shares.where(f"pmod(xxhash64('share', {seed}, listing_id), 100) < percent")
-    trials = f"transform(array_remove(sequence(0, {folds - 1}), fold), held_out -> step * {folds} + held_out)"
-    training = drawn.withColumn("trial", F.expr(f"explode({trials})"))
-    scored, market, models = _run_trials(training, shares.withColumn("trial", F.expr(f"step * {folds} + fold")))
+    folded = with_fold(listings, folds, seed)
+    firsts, draw = range(0, len(percents) * folds, folds), f"pmod(xxhash64('share', {seed}, listing_id), 100)"
+    trains = [
+        f"if({draw} < {percent}, array_remove(sequence({first}, {first + folds - 1}), {first} + fold), array())"
+        for first, percent in zip(firsts, percents)
+    ]
+    training = folded.withColumn("trial", F.concat(*map(F.expr, trains)))
+    held_out = folded.withColumn("trial", F.array(*[first + F.col("fold") for first in firsts]))
+    scored, market, models = _run_trials(training, held_out)
 
     fits = [(trial, percents[trial // folds] / 100, models[trial].r2) for trial in range(len(percents) * folds)]
     curve = small_table(listings.sparkSession, fits, record(trial=INT, share=DOUBLE, train_r2=DOUBLE))
-    sizes = training.groupBy("trial").agg(F.expr("count(*) as n_train"))
+    sizes = in_each_group(training, ["trial"]).groupBy("trial").agg(F.expr("count(*) as n_train"))
     density = market.localities.groupBy("trial").agg(
         F.expr("count(*) as n_localities"),
         F.expr("count_if(n_listings = 1) as n_solo"),
@@ -196,10 +200,15 @@ def _fold_sums(folded: DataFrame, folds: int, variables: Sequence[str] = NUMERIC
 
 
 def _run_trials(training: DataFrame, flats: DataFrame) -> tuple[DataFrame, Market, Models]:
-    """Learn a market and a model per ``trial`` from its training rows alone, and price its flats."""
+    """Learn a market and a model per trial from its training rows alone, and price its flats.
+
+    ``trial`` lists all the trials that a row takes part in. The priced flats have a row for each.
+    """
     by = ["trial"]
     profile, floors = side_by_side(
-        training.sparkSession, lambda: profile_localities(training, RATE, by), lambda: floor_fills(training, by)
+        training.sparkSession,
+        lambda: profile_localities(training, RATE, by),
+        lambda: floor_fills(in_each_group(training, by), by),
     )
     learned = training_set(training, profile, floors, by)
     models = LevelSums(learned.features, by, "array(trial)").solve()

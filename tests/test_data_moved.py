@@ -3,6 +3,7 @@
 import random
 
 from fairlease.jobs.register import build_flat_register
+from fairlease.operators import features, joins, localities, validation
 from fairlease.operators.matching import match_flats
 from fairlease.sources import files, scratch
 from tests.awkward import listing
@@ -34,3 +35,17 @@ def test_matching_keeps_only_its_result_on_disk(spark):
         folder = scratch.scratch_path(spark, "unused").rpartition("/")[0]
         assert len(files.names_in(spark, folder)) == 1
         assert matched.count() == 100
+
+
+def rows_shuffled_by_trials(spark, monkeypatch, log_dir, validate) -> int:
+    """What a validation shuffles if its localities are too many to broadcast, which must not change its rows."""
+    listings = features.model_listings(frame(spark, "raw_listings", town()), frame(spark, "metro_stations", []))
+    expected, found = [row.asDict() for row in validate(listings).collect()], []
+    monkeypatch.setattr(localities, "lookup", lambda rows, table, on: joins.salted_join(rows, table.hint("merge"), on))
+    shuffled = rows_shuffled_by(spark, lambda: found.extend(validate(listings).collect()), log_dir)
+    assert_same_rows([row.asDict() for row in found], expected)
+    return shuffled
+
+
+def test_the_learning_curve_does_not_shuffle_a_listing_for_every_trial(spark, monkeypatch, tmp_path):
+    assert rows_shuffled_by_trials(spark, monkeypatch, tmp_path / "log", validation.learning_curve) < 8 * COUNT
