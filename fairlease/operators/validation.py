@@ -141,8 +141,8 @@ def leak_free_predictions(listings: DataFrame, folds: int = FOLDS, seed: int = S
     own, so all folds are prepared in the same few passes.
     """
     folded = with_fold(listings, folds, seed)
-    training = folded.withColumn("trial", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
-    scored, _, _ = _run_trials(training, folded.withColumn("trial", F.col("fold")))
+    training = folded.withColumn("trial", F.expr(f"array_remove(sequence(0, {folds - 1}), fold)"))
+    scored, _, _ = _run_trials(training, folded.withColumn("trial", F.array("fold")))
     return scored.selectExpr(
         "listing_id", "fold", "tier", "median_rps_loo", "price as actual_rent", "expm1(predicted_log) as predicted_rent"
     )

@@ -49,3 +49,7 @@ def rows_shuffled_by_trials(spark, monkeypatch, log_dir, validate) -> int:
 
 def test_the_learning_curve_does_not_shuffle_a_listing_for_every_trial(spark, monkeypatch, tmp_path):
     assert rows_shuffled_by_trials(spark, monkeypatch, tmp_path / "log", validation.learning_curve) < 8 * COUNT
+
+
+def test_leak_free_predictions_do_not_shuffle_a_listing_for_every_fold(spark, monkeypatch, tmp_path):
+    assert rows_shuffled_by_trials(spark, monkeypatch, tmp_path / "log", validation.leak_free_predictions) < 7 * COUNT
