@@ -19,11 +19,11 @@ from fairlease.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from fairlease.functions.numbers import round_half_even
 from fairlease.operators.cleaning import screen
 from fairlease.operators.decisions import DEFAULT_POLICY, PricingPolicy
-from fairlease.operators.joins import lookup
+from fairlease.operators.joins import deal_out, gather, lookup
 from fairlease.operators.matching import same_flat_clusters
-from fairlease.operators.ordering import with_row_number, with_running_total
+from fairlease.operators.ordering import with_running_count
 from fairlease.session import side_by_side
-from fairlease.sources.scratch import materialize
+from fairlease.sources.scratch import materialize, materialize_steps
 
 _MARKET = ("city", "bhk")
 # Flats that agree in all of these have the same neighbours.
@@ -51,14 +51,11 @@ def comparables_for_manual_pricing(
     A comparable is another flat of the same city and bedrooms and of similar area; all sightings of one flat
     offer only the first. Ties in distance go to the lower id. Listings without coordinates take no part.
     """
-    listings = materialize(screen(raw).select("listing_id", *_SPOT, "locality", "price", "rent_per_sqft"), "listings")
-    pinned = listings.dropna(subset=["lat", "lng"]).join(same_flat_clusters(raw).drop("cluster_size"), "listing_id")
-    pinned = materialize(pinned.drop("locality"), "pinned")
-    alone = listings.groupBy("locality").agg(F.expr("min(listing_id) as listing_id"), F.expr("count(locality) as n"))
-    is_manual = f"bhk >= {policy.manual_bedrooms} or n = 1"
-    subjects = pinned.join(alone.where("n = 1"), "listing_id", "left").where(is_manual)
-    subjects = materialize(subjects.select("listing_id", "cluster_id", *_SPOT), "subjects")
-    offers = pinned.groupBy("cluster_id").agg(F.min(F.struct(*pinned.columns)).alias("first")).select("first.*")
+    pinned = materialize_steps(raw.sparkSession, "pinned", lambda: _pinned_listings(raw, policy))
+    subjects = materialize(pinned.where("is_manual").select("listing_id", "cluster_id", *_SPOT), "subjects")
+    facts = pinned.drop("is_manual", "is_repeated").columns
+    firsts = pinned.where("is_repeated").groupBy("cluster_id").agg(F.min(F.struct(*facts)).alias("first"))
+    offers = pinned.where("not is_repeated").select(facts).union(materialize(firsts.select("first.*"), "firsts"))
 
     # One more than needed is fetched, because one of them may be the subject's own flat.
     nearest = _nearest(subjects.select(*_SPOT).distinct(), offers, rules.count + 1, rules)
@@ -80,21 +77,45 @@ def comparables_for_manual_pricing(
     )
 
 
+def _pinned_listings(raw: DataFrame, policy: PricingPolicy) -> DataFrame:
+    """The clean listings with coordinates and their flat, whether that ``is_repeated``, and if each ``is_manual``."""
+    listings = materialize(screen(raw).select("listing_id", *_SPOT, "locality", "price", "rent_per_sqft"), "listings")
+    alone = listings.groupBy("locality").agg(F.expr("min(listing_id) as listing_id"), F.expr("count(locality) as n"))
+    alone = alone.where("n = 1").drop("locality")
+    pinned = listings.dropna(subset=["lat", "lng"]).drop("locality")
+    return (
+        pinned.join(same_flat_clusters(raw), "listing_id")
+        .join(alone, "listing_id", "left")
+        .selectExpr(
+            *pinned.columns,
+            "cluster_id",
+            "cluster_size > 1 as is_repeated",
+            f"bhk >= {policy.manual_bedrooms} or n = 1 as is_manual",
+        )
+    )
+
+
 def _nearest(spots: DataFrame, offers: DataFrame, count: int, rules: ComparableRules) -> DataFrame:
     """Each spot with ``found``, its ``count`` nearest offers of similar area in order."""
+    spots = materialize(spots.withColumn("spot", F.monotonically_increasing_id()), "spots")
     tiled = _tiled(spots.unionByName(_unbeaten(offers, count, rules), allowMissingColumns=True), rules)
     offers, spots = tiled.where("listing_id is not null"), tiled.where("listing_id is null")
-    stock = offers.select(*_MARKET, F.col("tile").alias("visited"), F.struct("*").alias("offer"))
+    kept = ("listing_id", "cluster_id", "price", "rent_per_sqft")
 
-    def meet(visits: DataFrame) -> DataFrame:
-        met = lookup(visits, stock, [*_MARKET, "visited"], "inner")
+    def meet(visits: DataFrame, *facts: str) -> DataFrame:
+        offer = F.struct(*_SPOT[2:], *facts).alias("offer")
+        stock = offers.select(*_MARKET, F.col("tile").alias("visited"), offer)
+        visits, stock, keys = deal_out(visits, stock, [*_MARKET, "visited"])
+        met = gather(visits, keys).join(stock, keys)
         alike = met.where(f"{rules.area_parts} * abs(offer.area_sqft - area_sqft) <= area_sqft")
         return alike.withColumn("km", haversine_km("lat", "lng", "offer.lat", "offer.lng"))
 
     size, span = rules.tile_size, max(count, rules.tile_size // 2)
     around = f"sequence(greatest(n_before - {span}, 0) div {size}, (n_before + {span}) div {size})"
-    reaches = meet(spots.withColumn("visited", F.explode(F.expr(around)))).groupBy("spot")
-    reaches = reaches.agg(F.expr(f"round(get(sort_array(collect_list(km)), {count - 1}), 2) + {_ROUNDING_KM} as reach"))
+    neighbours = meet(spots.withColumn("visited", F.explode(F.expr(around))))
+    neighbours = neighbours.select("spot", round_half_even("km", 2).alias("km"))
+    reaches = _first_rows(neighbours, ["spot"], ["km"], count).groupBy("spot")
+    reaches = reaches.agg(F.expr(f"if(count(*) = {count}, max(km), null) + {_ROUNDING_KM} as reach"))
     seekers, boxes = side_by_side(
         tiled.sparkSession,
         lambda: materialize(spots.join(reaches, "spot", "left").fillna(float("inf"), "reach"), "seekers"),
@@ -103,8 +124,7 @@ def _nearest(spots: DataFrame, offers: DataFrame, count: int, rules: ComparableR
 
     routes = _routes(_boxes(seekers, F.max("reach").alias("widest")), boxes, rules)
     visits = lookup(seekers, routes.select(*_MARKET, "tile", "visited", "box"), [*_MARKET, "tile"], "inner")
-    kept = ("listing_id", "cluster_id", "price", "rent_per_sqft")
-    met = meet(visits.where(_may_hold_comparables("{axis}", "reach", rules))).where("km <= reach")
+    met = meet(visits.where(_may_hold_comparables("{axis}", "reach", rules)), *kept).where("km <= reach")
     met = met.select(*_SPOT, round_half_even("km", 2).alias("km"), *[f"offer.{name}" for name in kept])
     closest = _first_rows(met, _SPOT, ["km", "listing_id"], count).groupBy(*_SPOT)
     return materialize(closest.agg(F.sort_array(F.collect_list(F.struct("km", *kept))).alias("found")), "nearest")
@@ -120,15 +140,19 @@ def _unbeaten(offers: DataFrame, count: int, rules: ComparableRules) -> DataFram
 
     A subject that may take an offer may also take all those from there up to one end of its band. So an offer is
     never chosen if ``count`` lower ids lie on either side of it, as they do if each of ``count`` lanes has one.
+    A building whose offers fit one tile is left as it is.
     """
-    firsts = _first_rows(offers, _SPOT, ["listing_id"], count).withColumn("share", F.spark_partition_id())
+    housed = offers.withColumn("building", F.hash(*_MARKET, "lat", "lng"))
+    crowds = materialize(housed.groupBy("building").count().where(f"count > {rules.tile_size}"), "crowds")
+    crowded, others = (lookup(housed, crowds, ["building"], how).drop("building") for how in ("left_semi", "left_anti"))
+    firsts = _first_rows(crowded, _SPOT, ["listing_id"], count).withColumn("share", F.spark_partition_id())
     # Any of a building's offers can beat another, so each task's share of them is thinned apart.
     building = Window.partitionBy(*_MARKET, "lat", "lng", _band(rules), "share")
     lanes = [F.expr(f"min(if(pmod(hash(listing_id), {count}) = {lane}, listing_id, null))") for lane in range(count)]
     sides = [building.orderBy(direction("area_sqft")) for direction in (F.asc, F.desc)]
     beaten = reduce(and_, [lowest.over(side) < F.col("listing_id") for side in sides for lowest in lanes])
     marked = materialize(firsts, "offers").withColumn("beaten", beaten)
-    return materialize(marked.where("beaten is not true").select(offers.columns), "offers")
+    return others.union(materialize(marked.where("beaten is not true").select(offers.columns), "offers"))
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -138,14 +162,13 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coun
 
 
 def _tiled(places: DataFrame, rules: ComparableRules) -> DataFrame:
-    """Add a unique ``spot`` number along a Z-order curve, the offers up to there, their ``tile``, and a unit vector."""
+    """Add the number of offers up to each place along a Z-order curve, their ``tile``, and a unit vector."""
     # Reading a number's binary digits in base 4 puts a zero between each two.
     north, east = (f"bigint(conv(bin(bigint(pmod({axis}, 360) * 65536)), 4, 10))" for axis in ("lat", "lng"))
     order = [*_MARKET, _band(rules), F.expr(f"2 * {north} + {east}"), *_SPOT[2:], "listing_id"]
-    numbered = materialize(with_row_number(places, order, "spot"), "places")
-    counted = with_running_total(numbered, "spot", "int(listing_id is not null)", "n_before")
+    counted = with_running_count(places, order, "listing_id is not null", "n_before")
     vector = [f"{value} as {axis}" for axis, value in unit_vector("lat", "lng").items()]
-    return materialize(counted.selectExpr("*", f"n_before div {rules.tile_size} as tile", *vector), "tiled")
+    return counted.selectExpr("*", f"n_before div {rules.tile_size} as tile", *vector)
 
 
 def _boxes(rows: DataFrame, *figures: Column, ends: str = "{axis}") -> DataFrame:

@@ -57,13 +57,18 @@ DEFAULT_TOLERANCE = Tolerance()
 def same_flat_clusters(raw: DataFrame) -> DataFrame:
     """Group the rows that are linked, over any number of steps, by URL or by equal position and price."""
     rows = raw.selectExpr("listing_id", "nullif(url, '') as url", "lat", "lng", "price")
-    ads, offers = side_by_side(
-        raw.sparkSession,
-        lambda: _heads(rows, ["url"], "ad_head"),
-        lambda: _heads(rows.where(HAS_POSITION), ["lat", "lng", "price"], "offer_head"),
-    )
-    headed = lookup(lookup(rows, ads, ["url"]).drop("url"), offers, ["lat", "lng", "price"])
-    clustered = _with_cluster(headed.drop("lat", "lng", "price"))
+    spark, ids = raw.sparkSession, rows.select("listing_id")
+
+    def components() -> DataFrame:
+        ads, offers = side_by_side(
+            spark,
+            lambda: _links_to_heads(rows, ["url"]),
+            lambda: _links_to_heads(rows.where(HAS_POSITION), ["lat", "lng", "price"]),
+        )
+        return connected_components(ads.union(offers)).withColumnRenamed("node", "listing_id")
+
+    labeled = materialize(lookup(ids, materialize_steps(spark, "linked", components), ["listing_id"]), "labeled")
+    clustered = labeled.selectExpr("listing_id", "coalesce(component, listing_id) as cluster_id")
     sizes = clustered.groupBy("cluster_id").agg(F.expr("count(*) as cluster_size")).where("cluster_size > 1")
     sized = lookup(clustered, materialize(sizes, "cluster_sizes"), ["cluster_id"])
     return sized.selectExpr("listing_id", "cluster_id", "coalesce(cluster_size, 1) as cluster_size")
@@ -127,16 +132,10 @@ def _heads(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return materialize(shared.drop("n"), "heads")
 
 
-def _with_cluster(rows: DataFrame, further_edges: DataFrame | None = None) -> DataFrame:
-    """Replace ``ad_head`` and ``offer_head`` by ``cluster_id``, the lowest id among the rows they connect."""
-    kept = rows.drop("ad_head", "offer_head").columns
-    linked = rows.selectExpr(
-        *kept, "coalesce(ad_head, listing_id) as node", "coalesce(offer_head, ad_head, listing_id) as other"
-    )
-    linked = materialize(linked, "linked")
-    edges = linked.selectExpr("node as a", "other as b")
-    components = connected_components(edges.union(further_edges) if further_edges else edges)
-    return lookup(linked, components, ["node"]).selectExpr(*kept, "coalesce(component, node) as cluster_id")
+def _links_to_heads(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """An edge from every row that shares a complete key to the lowest id of that key."""
+    keyed = rows.select("listing_id", *keys).dropna(subset=keys)
+    return lookup(keyed, _heads(keyed, keys, "head"), keys, "inner").selectExpr("listing_id as a", "head as b")
 
 
 def _grid_rows(raw: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -5,9 +5,11 @@ own task, and one total per range tells it where to start.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,23 @@ def with_running_total(table: DataFrame, key: str, amount: str, name: str) -> Da
     return ranged.withColumn(name, F.expr(f"{_range_start(ranged, amount)} + {so_far}")).drop("_range")
 
 
+def with_running_count(rows: DataFrame, order: Sequence[Column | str], test: str, name: str) -> DataFrame:
+    """Add how many rows up to each one pass an SQL ``test``, by any ``order``. Rows are shuffled and stored once."""
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            passed = batch[name].to_numpy()
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(so_far + np.cumsum(passed)))
+            so_far += passed.sum()
+
+    amount = f"if({test}, 1L, 0L)"
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), name: F.expr(amount)})
+    ranged = materialize(ranges.mapInArrow(count_up, ranges.schema), "ranges")
+    return ranged.withColumn(name, F.expr(f"{_range_start(ranged, amount)} + {name}")).drop("_range")
+
+
 def top(rows: DataFrame, ascending: Sequence[str], count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows by the given SQL sort keys, in order and numbered from 1.
 

@@ -4,10 +4,12 @@ import random
 
 from fairlease.jobs.register import build_flat_register
 from fairlease.operators import features, joins, localities, validation
+from fairlease.operators.comparables import comparables_for_manual_pricing
 from fairlease.operators.matching import match_flats
+from fairlease.operators.ordering import with_running_count
 from fairlease.sources import files, scratch
 from tests.awkward import listing
-from tests.support import assert_same_rows, frame, rows_shuffled_by, write_tables
+from tests.support import assert_same_rows, frame, rows_shuffled_by, task_metrics, write_tables
 
 COUNT = 3_000
 
@@ -53,3 +55,23 @@ def test_the_learning_curve_does_not_shuffle_a_listing_for_every_trial(spark, mo
 
 def test_leak_free_predictions_do_not_shuffle_a_listing_for_every_fold(spark, monkeypatch, tmp_path):
     assert rows_shuffled_by_trials(spark, monkeypatch, tmp_path / "log", validation.leak_free_predictions) < 7 * COUNT
+
+
+def test_the_search_for_comparables_shuffles_each_flat_only_a_few_times(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    raw = frame(spark, "raw_listings", town())
+    shuffled = rows_shuffled_by(spark, lambda: comparables_for_manual_pricing(raw).collect(), tmp_path / "log")
+    assert shuffled < 13 * COUNT
+
+
+def test_the_search_for_comparables_stores_each_flat_only_a_few_times(spark, tmp_path):
+    raw = frame(spark, "raw_listings", town())
+    tasks = task_metrics(spark, lambda: comparables_for_manual_pricing(raw).collect(), tmp_path / "log")
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 6 * COUNT
+
+
+def test_a_running_count_carries_over_batches_and_ranges(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    counted = with_running_count(spark.range(500).repartition(3), ["id"], "id % 3 = 0", "n")
+    assert sorted(map(tuple, counted.collect())) == [(number, number // 3 + 1) for number in range(500)]
