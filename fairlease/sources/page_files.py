@@ -1,5 +1,7 @@
 """Result pages that a crawler saved as HTML files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ HTML_FILES = "*.html"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 # An id made from a file's time has this many bits of its name below the seconds.
 _NAME_BITS = 30
+# Opening a page is taken to cost as much as reading and parsing this many bytes.
+_OPEN_COST_BYTES = 32 * 1024
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +52,8 @@ def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int, pa
     saved and a hash of its slug and name, which sorts it after all numbered pages.
     """
     require_path(spark, folder)
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, maxFilesPerTrigger=files_per_batch)
-    in_folders = {name: partition_value("_metadata.file_path", name) for name in ("city_slug", "page_id")}
+    files = _stream_small_files(spark, folder, files_per_batch, pattern)
+    in_folders = {name: partition_value("uri", name) for name in ("city_slug", "page_id")}
     name = F.substring_index("path", "/", -1)
     slug = F.coalesce(in_folders["city_slug"], F.split_part("path", F.lit("/"), F.lit(-2)))
     stated_id = F.coalesce(in_folders["page_id"], F.regexp_extract(name, "^([0-9]+)_", 1)).try_cast("long")
@@ -62,3 +65,28 @@ def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int, pa
         F.expr(f"{utc_wall_time('modificationTime')} as fetched_at"),
         F.expr("make_valid_utf8(string(content)) as html"),
     )
+
+
+def _stream_small_files(spark: SparkSession, folder: str, files_per_batch: int, pattern: str) -> DataFrame:
+    """A stream of whole files whose number of tasks follows their bytes rather than their count.
+
+    By default Spark looks up each file of a batch in a task of its own, and reads only 32 files per task. A source
+    asks the session that made it for these settings in every batch. So it is made in a separate session and handed
+    over through a view, which leaves the caller's settings as they are. Any that the caller has set still hold.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    reading, view = spark.newSession(), f"page_files_{uuid.uuid4().hex}"
+    for name, value in (defaults | spark.conf.getAll).items() - reading.conf.getAll.items():
+        # Names without the prefix are options of the file system.
+        if reading.conf.isModifiable(name) or not name.startswith("spark."):
+            reading.conf.set(name, value)
+    reader = reading.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, maxFilesPerTrigger=files_per_batch)
+    files.withColumn("uri", F.coalesce("_metadata.file_path")).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -30,6 +30,7 @@ from tests.support import (
     frame,
     read_rows,
     rows_shuffled_by,
+    task_metrics,
     write_rows,
 )
 
@@ -273,3 +274,17 @@ def test_a_watching_job_picks_up_later_deliveries(spark, tmp_path):
         assert live.read().count() == 2
     finally:
         live.query.stop()
+
+
+def test_many_small_page_files_share_their_tasks(spark, tmp_path):
+    for number in range(300):
+        save_page(tmp_path / f"feed/alder/{number}_page-1.html", "<p>", time.time())
+    feed, rows, settings_before = Feed(f"{tmp_path}/feed"), [], spark.conf.getAll
+
+    def read_pages() -> None:
+        stream = stream_page_files(spark, feed.folder, feed.files_per_batch)
+        feed.start(stream, f"{tmp_path}/out", lambda batch, _: rows.extend(batch.collect())).awaitTermination()
+
+    assert len(task_metrics(spark, read_pages, tmp_path / "log")) < 20
+    assert sorted(row.page_id for row in rows) == list(range(300))
+    assert spark.conf.getAll == settings_before
