@@ -1,12 +1,13 @@
 """Joins of many rows to a lookup table that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from fairlease.sources.scratch import materialize
+from fairlease.sources.scratch import materialize, materialize_steps
 from fairlease.sources.tables import small_table
 
 BROADCAST_SETTING = "spark.fairlease.broadcastBytes"
@@ -16,6 +17,8 @@ BROADCAST_ROWS = 2_000_000
 _TINY_BYTES = 1024 * 1024
 _GATHERED_BYTES = 4 * 1024 * 1024
 _KEY_BUCKETS = 65_536
+_SIEVE_WORDS = 1 << 19
+_WAVES = 4
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -52,6 +55,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in which most rows find nothing. Nearly all of those are spared the shuffle.
+
+    ``how`` is left, inner or left_semi.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    candidates, others = sieve(rows, table, keys)
+    joined = salted_join(candidates, table, keys, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, part them into those whose key may be in the table and those whose key is not.
+
+    The table's keys are broadcast as a bitmap of bounded size. More keys only let more rows through in vain.
+    """
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "sieve")
+    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(is_set).select(rows.columns), tested.where(~is_set).select(rows.columns)
+
+
+def in_waves(rows: DataFrame, keys: Sequence[str], label: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the result of a ``step`` that treats the rows of each key by themselves.
+
+    Large stored tables go through it one share of the keys after another, so only that share's shuffle is on disk.
+    """
+    if stored_bytes(rows) <= _broadcast_limit(rows):
+        return materialize(step(rows), label)
+    shares = [rows.where(F.pmod(F.xxhash64(*keys), F.lit(_WAVES)) == wave) for wave in range(_WAVES)]
+    stored = [materialize_steps(rows.sparkSession, label, partial(step, share)) for share in shares]
+    return reduce(DataFrame.union, stored)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which are read twice, to a table with few rows per key, dealing hot keys out over many tasks."""
     dealt, copies, salted_keys = deal_out(rows, table, keys)

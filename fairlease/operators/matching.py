@@ -15,7 +15,7 @@ from fairlease.functions.geo import EARTH_RADIUS_KM
 from fairlease.functions.numbers import finite
 from fairlease.functions.text import label
 from fairlease.operators.components import connected_components
-from fairlease.operators.joins import deal_out, gather, lookup
+from fairlease.operators.joins import deal_out, gather, in_waves, is_tiny, lookup, sieve, sparse_lookup
 from fairlease.operators.proximity import HAS_POSITION, IS_PINNED
 from fairlease.operators.spellings import plain_name
 from fairlease.session import side_by_side
@@ -31,6 +31,7 @@ _TRAITS = ("bhk", "floor", "total_floors", "furnishing")
 _BLOCK = 3
 # A cell is shuffled once for each region that it reaches. A region has this many blocks a side.
 _REGION = {"north": 4, "east": 4, "size": 1}
+_REGION_KEYS = ("city", *(f"region_{axis}" for axis in _REGION))
 # Without a pin, the best match must be this many times closer in area and rent than any other flat.
 _CLEAR_LEAD = 2
 # The search for it widens over these distances, in tolerances. The first ones only save comparisons in a crowd.
@@ -91,22 +92,23 @@ def match_flats(raw: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Dat
     def steps() -> DataFrame:
         rows = materialize_steps(spark, "sightings", lambda: _grid_rows(_with_ad_head(raw), tolerance))
         near = materialize_steps(spark, "near", lambda: connected_components(_cell_links(rows)))
-        pinless = materialize_steps(spark, "pinless", lambda: _pinless_links(_with_group(rows, near)))
+        pinless = materialize_steps(spark, "pinless", lambda: _pinless_links(_points(rows, near)))
         groups = connected_components(near.toDF("a", "b").union(pinless))
         flats = materialize_steps(spark, "ads", lambda: _without_drift(_with_group(rows, groups, "inner"), tolerance))
-        return _described(lookup(rows.select("listing_id", "source", "price", "ad_head", "ad"), flats, ["ad"]))
+        sightings = rows.select("listing_id", "source", "price", "ad_head", "ad")
+        return _described(sparse_lookup(sightings, flats, ["ad"]))
 
     return materialize_steps(spark, "matched", steps)
 
 
 def _with_ad_head(raw: DataFrame) -> DataFrame:
     raw = raw.withColumn("url", F.expr("nullif(url, '')"))
-    return lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"])
+    return sparse_lookup(raw, _heads(raw, ["url"], "ad_head"), ["url"])
 
 
 def _with_group(rows: DataFrame, components: DataFrame, how: str = "left") -> DataFrame:
     """Add ``cluster_id``, the component of a row's ad. An inner join leaves out the ads that match no other."""
-    grouped = lookup(rows, components.withColumnRenamed("node", "ad"), ["ad"], how)
+    grouped = sparse_lookup(rows, components.withColumnRenamed("node", "ad"), ["ad"], how)
     return grouped.selectExpr(*rows.columns, "coalesce(component, ad) as cluster_id")
 
 
@@ -186,36 +188,51 @@ def _cell_links(rows: DataFrame) -> DataFrame:
     """Edges between the ads that share a cell or lie in touching ones."""
     grid = [f"coalesce(floor({axis}), 0) as cell_{axis}" for axis in _AXES]
     rows = rows.where("kind is not null").selectExpr("*", *grid)
-    cells = rows.groupBy(*_CELL, "city", *_TRAITS).agg(
+    cells = in_waves(rows, _CELL, "cells", _cells)
+    shared = materialize(cells.where("is_shared").select(*_CELL, "head"), "shared")
+    within = sparse_lookup(rows.select(*_CELL, "ad"), shared, _CELL, "inner").selectExpr("ad as a", "head as b")
+    return within.union(in_waves(_in_regions(cells), _REGION_KEYS, "touching", _touching_cells))
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Each cell's lowest ad, whether it has others, and the range of its members on every axis."""
+    return rows.groupBy(*_CELL, "city", *_TRAITS).agg(
         F.expr("min(ad) as head"),
         F.expr("min(ad) < max(ad) as is_shared"),
         *[F.expr(f"min({axis}) as min_{axis}") for axis in _AXES],
         # A range that is a single point is stored once.
         *[F.expr(f"nullif(max({axis}), min({axis})) as max_{axis}") for axis in _AXES],
     )
-    cells = materialize(cells, "cells")
-    shared = materialize(cells.where("is_shared").select(*_CELL, "head"), "shared")
-    within = lookup(rows.select(*_CELL, "ad"), shared, _CELL, "inner").selectExpr("ad as a", "head as b")
-    return within.union(_touching_cells(cells))
 
 
-def _in_blocks(cells: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each pinned cell in every block that it reaches, with a block's cells in one partition, and the block's keys."""
-    highs = {axis: f"coalesce(max_{axis}, min_{axis})" for axis in _AXES}
-    ends = {a: (f"floor((min_{a} - 0.5d) / {_BLOCK})", f"floor(({highs[a]} + 0.5d) / {_BLOCK})") for a in _REGION}
-    region = ["city", *[f"region_{axis}" for axis in _REGION]]
+def _highest(axis: str) -> str:
+    return f"coalesce(max_{axis}, min_{axis})"
+
+
+def _blocks_reached(axis: str) -> tuple[str, str]:
+    """SQL for the first and the last block that a cell reaches along an axis."""
+    return f"floor((min_{axis} - 0.5d) / {_BLOCK})", f"floor(({_highest(axis)} + 0.5d) / {_BLOCK})"
+
+
+def _in_regions(cells: DataFrame) -> DataFrame:
+    """Each pinned cell in every region that it reaches."""
     rows = cells.dropna(subset=["city", "min_north"])
     for axis, width in _REGION.items():
-        first, last = (f"floor({end} / {width})" for end in ends[axis])
+        first, last = (f"floor({end} / {width})" for end in _blocks_reached(axis))
         rows = rows.withColumn(f"region_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    rows = gather(rows.drop(*_CELL), region)
+    return rows.drop(*_CELL)
+
+
+def _in_blocks(cells: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A region's cells in every block that they reach, with a block's cells in one partition, and the block's keys."""
+    rows = gather(cells, _REGION_KEYS)
     for axis, width in _REGION.items():
-        (first, last), start = ends[axis], f"region_{axis} * {width}"
+        (first, last), start = _blocks_reached(axis), f"region_{axis} * {width}"
         reached = f"sequence(greatest({first}, {start}), least({last}, {start} + {width - 1}))"
         rows = rows.withColumn(axis, F.explode(F.expr(reached)))
     for axis in _AXES:
-        rows = rows.withColumns({f"cell_{axis}": F.floor(f"min_{axis}"), f"max_{axis}": F.expr(highs[axis])})
-    return rows, [*region, *_REGION]
+        rows = rows.withColumns({f"cell_{axis}": F.floor(f"min_{axis}"), f"max_{axis}": F.expr(_highest(axis))})
+    return rows, [*_REGION_KEYS, *_REGION]
 
 
 def _touching_cells(cells: DataFrame) -> DataFrame:
@@ -247,17 +264,25 @@ def _touching_cells(cells: DataFrame) -> DataFrame:
     return touching.selectExpr("one.head as a", "two.head as b")
 
 
-def _pinless_links(clustered: DataFrame) -> DataFrame:
+def _points(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The different localities, traits, areas and rents stated for each flat, and whether one of them ``has_pin``."""
+
+    def distinct(share: DataFrame) -> DataFrame:
+        points = _with_group(share, components).groupBy("cluster_id", "quarter", *_TRAITS, "size", "rent")
+        return points.agg(F.expr("count(north) > 0 as has_pin"))
+
+    return in_waves(rows, ["quarter", "size", "rent"], "points", distinct)
+
+
+def _pinless_links(points: DataFrame) -> DataFrame:
     """At most one edge from each flat without a pin, so that it can never tie two pinned flats together.
 
     A flat stops searching once it has seen two others, or one that no flat out of reach could rival. So the
     result is that of comparing it with all flats of its locality, though in a crowd it meets only the closest.
     """
-    points = clustered.groupBy("cluster_id", "quarter", *_TRAITS, "size", "rent")
-    points = materialize(points.agg(F.expr("count(north) > 0 as has_pin")), "points")
     located = points.where("quarter is not null").drop("has_pin")
     unpinned = points.groupBy("cluster_id").agg(F.expr("any(has_pin) as has_pin")).where("not has_pin")
-    seekers, found = lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi"), []
+    seekers, found = sparse_lookup(located, materialize(unpinned, "unpinned"), ["cluster_id"], "left_semi"), []
     for reach in _REACHES:
         seekers = materialize(seekers, "seekers")
         closest = _closest_flats(seekers, located, reach)
@@ -275,6 +300,8 @@ def _closest_flats(seekers: DataFrame, targets: DataFrame, reach: float) -> Data
         own_block = F.floor(F.col(axis) / reach)
         seekers = seekers.withColumn(f"{axis}_block", F.explode(F.sequence(own_block - 1, own_block + 1)))
         targets = targets.withColumn(f"{axis}_block", own_block)
+    if not is_tiny(targets):
+        targets, _ = sieve(targets, seekers, block)
     targets, seekers, block = deal_out(targets, seekers, block)
     both = targets.withColumn("seeks", F.lit(False)).unionByName(seekers.withColumn("seeks", F.lit(True)))
     of_seekers, of_targets = (

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fairlease.jobs.register import build_flat_register
 from fairlease.operators import features, joins, localities, validation
 from fairlease.operators.comparables import comparables_for_manual_pricing
@@ -39,6 +41,36 @@ def test_matching_keeps_only_its_result_on_disk(spark):
         assert matched.count() == 100
 
 
+def test_matching_does_not_shuffle_every_sighting_for_each_large_lookup(spark, settings, tmp_path):
+    raw = frame(spark, "raw_listings", [*town(), listing(COUNT, url=town()[7]["url"])])
+    expected, found = match_flats(raw), []
+    settings({joins.BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = rows_shuffled_by(spark, lambda: found.append(match_flats(raw)), tmp_path / "log")
+    assert_same_rows(found[0], expected)
+    assert shuffled < 15 * COUNT
+
+
+@pytest.mark.parametrize(("how", "words"), [("left", 1), ("left", 1_024), ("inner", 1_024), ("left_semi", 1)])
+def test_a_sparse_lookup_is_a_join_however_full_its_bitmap_is(spark, settings, monkeypatch, how, words):
+    settings({joins.BROADCAST_SETTING: -1})
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = spark.range(600).selectExpr("id", "if(id % 7 = 0, null, id div 2 - 50) as key")
+    table = spark.range(60).selectExpr("if(id = 0, null, int(id div 2 * 5 - 60)) as key", "id as value")
+    assert_same_rows(joins.sparse_lookup(rows, table, ["key"], how), rows.join(table, ["key"], how))
+
+
+def test_a_wave_has_whole_keys_and_only_a_share_of_the_rows(spark, settings):
+    settings({joins.BROADCAST_SETTING: -1})
+    rows, sizes = spark.range(1_000).selectExpr("nullif(id % 200, 0) as key"), []
+
+    def count(share):
+        sizes.append(share.count())
+        return share.groupBy("key").count()
+
+    assert_same_rows(joins.in_waves(rows, ["key"], "counts", count), rows.groupBy("key").count())
+    assert max(sizes) < 400
+
+
 def rows_shuffled_by_trials(spark, monkeypatch, log_dir, validate) -> int:
     """What a validation shuffles if its localities are too many to broadcast, which must not change its rows."""
     listings = features.model_listings(frame(spark, "raw_listings", town()), frame(spark, "metro_stations", []))
