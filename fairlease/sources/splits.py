@@ -24,11 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlease.functions.delimiters import Course, Syntax
-from fairlease.operators.joins import is_small, lookup
+from fairlease.operators.joins import is_small, lookup, stored_bytes
 from fairlease.session import changed_settings
 from fairlease.sources.scratch import materialize
 from fairlease.sources.tables import require_path
 
+# However few cores there are, a split has about this many bytes at most.
+SPLIT_BYTES = 32 * 1024 * 1024
+
 _FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _SPLIT = ["file", "split"]
 _COURSES = "file long, split long, size long, courses array<array<long>>"
@@ -91,8 +94,9 @@ def cut_files(spark: SparkSession, path: str, syntax: Syntax, chosen: Column | N
         F.col("value").cast("binary"),
     )
     # The size of a split follows the number of cores, which must not change it between the two readings.
-    fewest = spark.conf.get(_FEWEST_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
-    with changed_settings(spark, {_FEWEST_SPLITS_SETTING: fewest}):
+    fewest = int(spark.conf.get(_FEWEST_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    fewest = max(fewest, stored_bytes(stretches) // SPLIT_BYTES + 1)
+    with changed_settings(spark, {_FEWEST_SPLITS_SETTING: str(fewest)}):
         courses = stretches.mapInArrow(partial(_both_courses, syntax), _COURSES)
         starts = materialize(courses.groupBy("file").applyInArrow(lambda own: _chain(syntax, own), _STARTS), "starts")
         started = _with_start(stretches, starts.where("is_whole").drop("is_whole"))
